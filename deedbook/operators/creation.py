@@ -11,13 +11,12 @@ from deedbook.functions.sql import blank, exprs, filled, first_that_applies, one
 from deedbook.model.codes import DOCUMENT_TYPES
 from deedbook.operators.groups import first_per_group, skew_join
 from deedbook.operators.lineage import materialize, materialize_and_measure
-from deedbook.operators.numbering import existing_documents, number_documents
+from deedbook.operators.numbering import PAIR, existing_documents, number_documents
 from deedbook.operators.parties import entities_by_name, with_user_id
 from deedbook.operators.sequences import ordered_groups, running_total
 
 DEFAULT_COMMENT = "Создан по заявке"
 
-PAIR = ["legal_entity_id", "counterparty_id"]
 RESOLVED_IDS = (*PAIR, "user_id", "legal_entity_signatory_id", "counterparty_signatory_id")
 
 _REJECTIONS = {
@@ -63,13 +62,11 @@ def resolve_requests(tables: Mapping[str, DataFrame], requests: DataFrame, as_of
     )
 
 
-def decide_creations(
-    tables: Mapping[str, DataFrame], requests: DataFrame, as_of: datetime, last_document_id: int = 0
-) -> DataFrame:
-    """The resolved requests with their final ``outcome``, as if applied one at a time in ``request_seq`` order.
+def decide_creations(tables: Mapping[str, DataFrame], requests: DataFrame, as_of: datetime) -> tuple[DataFrame, int]:
+    """The resolved requests with their final ``outcome``, as if applied one at a time, and how many they are.
 
-    A CREATED request has its ``document_id``, ``document_number`` and ``planned_file_name``, and names its parent
-    by ``parent_document_id`` if that is stored or by ``parent_seq`` if an earlier request creates it.
+    A CREATED request has its ``document_number``, ``planned_file_name`` and, counting from 1, its ``creation_rank``.
+    It names its parent by ``parent_document_id`` if that is stored, or by ``parent_seq`` if it is new.
     """
     resolved, count = materialize_and_measure(resolve_requests(tables, requests, as_of), "count(*)")
     existing = existing_documents(tables["contract_documents"], tables["contract_links"])
@@ -77,15 +74,15 @@ def decide_creations(
     decided = (
         resolved.selectExpr("* EXCEPT (outcome)", "IF(outcome = 'RESOLVED', 'PARENT_NOT_FOUND', outcome) AS rejection")
         .join(numbered, "request_seq", "left")
-        .selectExpr("* EXCEPT (outcome, rejection)", "coalesce(outcome, rejection) AS outcome")
+        .selectExpr(
+            "* EXCEPT (outcome, rejection, document_number)",
+            "coalesce(outcome, rejection) AS outcome",
+            *only_if("outcome = 'CREATED'", "document_number"),
+        )
     )
-    created = "outcome = 'CREATED'"
-    counted = ordered_groups(decided, [], ["request_seq"], count).scan(position=running_total(f"int({created})"))
-    return counted.rows.selectExpr(
-        "* EXCEPT (position, document_number)",
-        f"IF({created}, {last_document_id} + position, NULL) AS document_id",
-        *only_if(created, "document_number"),
-    ).withColumn("planned_file_name", planned_file_name())
+    ranked = ordered_groups(decided, [], ["request_seq"], count)
+    ranked = ranked.scan(creation_rank=running_total("int(outcome = 'CREATED')")).rows
+    return materialize(ranked.withColumn("planned_file_name", planned_file_name())), count
 
 
 def requested_links(

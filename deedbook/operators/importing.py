@@ -14,7 +14,6 @@ from deedbook.model.form import BANK_FIELDS, BANK_SLOTS, SIGNATORY_FIELDS
 from deedbook.operators.groups import skew_join
 from deedbook.operators.lineage import materialize, materialize_and_measure, union_all
 from deedbook.operators.sequences import ordered_groups, running_total
-from deedbook.operators.validation import rows_of
 from deedbook.session import task_rows
 
 # The text that an import takes from a form: the counterparty's own details, then its signatory's.
@@ -56,14 +55,17 @@ def decide_imports(judged: DataFrame, checked: DataFrame) -> DataFrame:
     number, so a later batch that shares one with it may still be imported.
     """
     gated = judged.selectExpr("*", f"{first_that_applies(_REFUSALS, 'IMPORTED')} AS outcome")
-    claims = rows_of(gated.where("outcome = 'IMPORTED'"), checked).select("load_batch_id", "inn")
+    # A number that was just imported is reported before a broken constraint, so such batches can be beaten too.
+    contenders = gated.where("outcome IN ('IMPORTED', 'IMP-CONSTRAINT')")
+    contenders = contenders.selectExpr("load_batch_id", "outcome = 'IMPORTED' AS can_win")
+    claims = skew_join(checked.select("load_batch_id", "inn"), contenders, "load_batch_id", "inner")
     beaten = beaten_batches(claims).selectExpr("load_batch_id", "true AS is_beaten")
     decided = gated.join(beaten, "load_batch_id", "left")
     return decided.withColumn("outcome", F.expr("IF(is_beaten, 'IMP-EXISTS-IN-CORE', outcome)")).drop("is_beaten")
 
 
 def beaten_batches(claims: DataFrame) -> DataFrame:
-    """The batches that claim an ``inn`` which an earlier batch, itself unbeaten, also claims.
+    """The batches that claim an ``inn`` which an earlier batch takes, because it ``can_win`` and is unbeaten.
 
     Only contested numbers matter. A batch that comes first on all of its numbers is certain to win, and beats
     everyone behind it; dropping those frees their other numbers for the next pass. One pass settles all
@@ -73,16 +75,18 @@ def beaten_batches(claims: DataFrame) -> DataFrame:
     limit = task_rows(claims.sparkSession)
     beaten, before = [claims.select("load_batch_id").limit(0)], None
     while True:
-        rivals = claims.groupBy("inn").agg(*exprs("min(load_batch_id) AS first_batch", "count(*) AS claimants"))
-        contested = skew_join(claims, rivals.where("claimants > 1"), "inn", "inner")
-        contested, count = materialize_and_measure(contested, "count(*)")
+        rivals = claims.groupBy("inn").agg(
+            *exprs("min(load_batch_id) FILTER (WHERE can_win) AS first_batch", "max(load_batch_id) AS last_batch")
+        )
+        contested = skew_join(claims, rivals.where("last_batch > first_batch"), "inn", "inner")
+        contested, count = materialize_and_measure(contested.where("load_batch_id >= first_batch"), "count(*)")
         if count <= limit:
             return union_all([*beaten, _beaten_among_earliest(contested, limit)] if count else beaten)
         losers = _beaten_by_leaders(contested)
         if before and count > before / 2:
             losers = losers.union(_beaten_among_earliest(contested, limit))
         beaten.append(materialize(losers.distinct()))
-        claims = skew_join(contested.select("load_batch_id", "inn"), beaten[-1], "load_batch_id", "left_anti")
+        claims = skew_join(contested.select(claims.columns), beaten[-1], "load_batch_id", "left_anti")
         before = count
 
 
@@ -157,13 +161,13 @@ def _beaten_among_earliest(contested: DataFrame, limit: int) -> DataFrame:
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         claims = sorted(claim for batch in batches for claim in zip(*batch.to_pydict().values()))
         taken, beaten = set(), []
-        for batch_id, own_claims in groupby(claims, itemgetter(0)):
-            numbers = [inn for _, inn in own_claims]
-            if taken.isdisjoint(numbers):
-                taken.update(numbers)
-            else:
+        for (batch_id, can_win), own_claims in groupby(claims, itemgetter(0, 1)):
+            numbers = [inn for _, _, inn in own_claims]
+            if not taken.isdisjoint(numbers):
                 beaten.append(batch_id)
+            elif can_win:
+                taken.update(numbers)
         yield pa.record_batch({"load_batch_id": pa.array(beaten, pa.int64())})
 
-    earliest = contested.select("load_batch_id", "inn").orderBy("load_batch_id", "inn").limit(limit)
+    earliest = contested.select("load_batch_id", "can_win", "inn").orderBy("load_batch_id", "inn").limit(limit)
     return earliest.mapInArrow(walk, "load_batch_id bigint")

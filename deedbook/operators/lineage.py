@@ -16,7 +16,7 @@ from deedbook.sources.folders import scratch_folder
 def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
     """Compute the rows now and return them as a scan of what was written, in their own or another session."""
     folder = scratch_folder(rows.sparkSession)
-    rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
     return (session or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 

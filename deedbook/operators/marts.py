@@ -173,11 +173,6 @@ def latest_events(history: DataFrame) -> DataFrame:
     return evaluate(LATEST_EVENTS, {"document_status_history": history})
 
 
-def latest_attempts(log: DataFrame) -> DataFrame:
-    """Each document's last render attempt by time, then id."""
-    return evaluate(LATEST_ATTEMPTS, {"document_generation_log": log})
-
-
 def active_templates(entities: DataFrame) -> DataFrame:
     """The template in use per own company and document type."""
     return evaluate(ACTIVE_TEMPLATES, {"legal_entities": entities})

@@ -13,17 +13,18 @@ from deedbook.functions.sql import first_that_applies, lookup, matches
 from deedbook.model.codes import NUMBER_SUFFIXES
 from deedbook.model.tables import MAX_NUMBER_LENGTH
 from deedbook.operators.groups import first_per_group, skew_join
-from deedbook.operators.lineage import materialize, materialize_and_measure, union_all
+from deedbook.operators.lineage import materialize_and_measure, union_all
 from deedbook.operators.sequences import number_rows, ordered_groups, running_total
+from deedbook.session import side_by_side
 
-_PAIR = ["legal_entity_id", "counterparty_id"]
-_PARENT = ["parent_document_number", *_PAIR]
-_COUNTER = ["series", "start"]
+PAIR = ["legal_entity_id", "counterparty_id"]
+_PARENT = ["parent_document_number", *PAIR]
+_COUNTER = ["series", "start", "hoping_pair"]
 
 _HAS_SERIAL = "endswith(series, '-')"
 _OUTCOME = first_that_applies(
     {
-        "NUMBER_TOO_LONG": f"""parent_document_number IS NOT NULL AND length(document_number) > {MAX_NUMBER_LENGTH}
+        "NUMBER_TOO_LONG": f"""document_type_code <> 'CONTRACT' AND length(document_number) > {MAX_NUMBER_LENGTH}
             AND ({_HAS_SERIAL} OR serial = turn)""",
         "NUMBER_IN_USE": f"NOT {_HAS_SERIAL} AND serial > 1",
     },
@@ -33,55 +34,68 @@ _OUTCOME = first_that_applies(
 
 def existing_documents(documents: DataFrame, links: DataFrame) -> DataFrame:
     """What numbering needs to know of stored documents. One without a link still occupies its number."""
-    return documents.join(links.select("contract_id", *_PAIR), "contract_id", "left")
+    return documents.join(links.select("contract_id", *PAIR), "contract_id", "left")
 
 
 def number_contracts(requests: DataFrame, existing: DataFrame) -> DataFrame:
     """The ``serial`` and ``document_number`` of each resolved CONTRACT request."""
-    return _draw_numbers(_contract_claims(requests, existing), _used_serials(existing))
+    contracts = _with_series(requests.where("document_type_code = 'CONTRACT'"))
+    return _draw(_contract_claims(contracts, existing), _used_serials(existing, contracts))[0]
 
 
 def number_documents(requests: DataFrame, existing: DataFrame) -> DataFrame:
     """The ``outcome`` and ``document_number`` of each resolved request whose parent, if it needs one, exists.
 
-    A stored parent is given as ``parent_document_id``, and one that an earlier request creates as
-    ``parent_seq``. Requests for children of such new documents wait, and are served one generation per pass.
-    The numbers that they could get are drawn once beforehand, so the passes never touch the stored documents.
-    The length limit on numbers bounds the generations.
+    A stored parent is given as ``parent_document_id``, and one that an earlier request creates as ``parent_seq``.
+
+    Chains of new documents are not built level by level. Requests whose parent is not stored are numbered in the
+    hope that it will be created, all levels at once. Those whose parent then turns out to come later or never are
+    dropped, and their siblings move up. Dropping a request can only delay a number, so no valid request is ever
+    lost, and a pass that drops none has the exact result. The length limit on numbers bounds the passes.
     """
-    claims = union_all([_contract_claims(requests, existing), _child_claims(requests, existing)])
-    drawn = _draw_numbers(claims, _used_serials(existing))
-    waiting = drawn.where("waits").select("request_seq", "series", *_PARENT)
-    offers = drawn.where("waits").select("series", "turn", "document_number", "outcome")
-    generations, unserved = [drawn.where("NOT waits")], waiting.count()
-    while unserved:
-        parents = generations[-1].where("outcome = 'CREATED'")
-        parents = parents.selectExpr("document_number AS parent_document_number", "request_seq AS parent_seq", *_PAIR)
-        ready = waiting.join(parents, _PARENT).where("parent_seq < request_seq")
-        served = number_rows(ready, "turn", ["request_seq"], ["series"], unserved).join(offers, ["series", "turn"])
-        served, count = materialize_and_measure(served, "count(*)")
-        generations.append(served)
-        unserved = unserved - count if count else 0
-    generations[0] = generations[0].selectExpr("*", "bigint(NULL) AS parent_seq")
-    return union_all(generations).select("request_seq", "outcome", "document_number", "parent_document_id", "parent_seq")
-
-
-def _contract_claims(requests: DataFrame, existing: DataFrame) -> DataFrame:
+    requests = _with_series(requests)
+    contracts = _contract_claims(requests.where("document_type_code = 'CONTRACT'"), existing)
+    children = _child_claims(requests.where("document_type_code <> 'CONTRACT'"), existing)
+    drawn, hopeful_count = _draw(union_all([contracts, children]), _used_serials(existing, requests))
+    certain = drawn.where("hoping_pair IS NULL").selectExpr("*", "bigint(NULL) AS parent_seq")
+    hopeful = drawn.where("hoping_pair IS NOT NULL")
+    offers = hopeful.select("series", *PAIR, "turn", "document_number", "outcome")
+    while hopeful_count:
+        parents = union_all([certain, hopeful]).where("outcome = 'CREATED'")
+        parents = parents.selectExpr("document_number AS parent_document_number", "request_seq AS parent_seq", *PAIR)
+        supported = hopeful.join(parents, _PARENT).where("parent_seq < request_seq")
+        hopeful, supported_count = materialize_and_measure(supported, "count(*)")
+        if supported_count == hopeful_count:
+            break
+        hopeful_count, remaining = supported_count, hopeful.select("request_seq", "series", *_PARENT)
+        moved_up = number_rows(remaining, "turn", ["request_seq"], ["series", *PAIR], hopeful_count)
+        hopeful = moved_up.join(offers, ["series", *PAIR, "turn"])
+    numbered = union_all([certain, hopeful])
+    return numbered.select("request_seq", "outcome", "document_number", "parent_document_id", "parent_seq")
+
+
+def _with_series(requests: DataFrame) -> DataFrame:
+    daily = "concat(legal_entity_short_name, '-', date_format(document_date, 'yyMMdd'), '-')"
+    under_parent = f"concat(parent_document_number, {lookup('document_type_code', NUMBER_SUFFIXES)})"
+    return requests.selectExpr("*", f"IF(document_type_code = 'CONTRACT', {daily}, {under_parent}) AS series")
+
+
+def _contract_claims(contracts: DataFrame, existing: DataFrame) -> DataFrame:
     day = ["legal_entity_id", "document_date"]
     counts = existing.where("document_type_code = 'CONTRACT'").groupBy(day).count()
-    return skew_join(requests.where("document_type_code = 'CONTRACT'"), counts, day).selectExpr(
+    return skew_join(contracts, counts, day).selectExpr(
         "request_seq",
-        *_PAIR,
+        *PAIR,
+        "document_type_code",
         "document_date",
-        "string(NULL) AS parent_document_number",
-        "concat(legal_entity_short_name, '-', date_format(document_date, 'yyMMdd'), '-') AS series",
+        "series",
         "coalesce(count, 0) AS start",
-        "false AS waits",
+        "CAST(NULL AS array<bigint>) AS hoping_pair",
     )
 
 
-def _child_claims(requests: DataFrame, existing: DataFrame) -> DataFrame:
-    children = requests.where("document_type_code <> 'CONTRACT'")
+def _child_claims(children: DataFrame, existing: DataFrame) -> DataFrame:
+    """Until it is known to which pair of parties a new parent belongs, each pair that hopes for it counts alone."""
     parents = (
         existing.withColumnRenamed("document_number", "parent_document_number")
         .join(children.select("parent_document_number").distinct(), "parent_document_number", "left_semi")
@@ -93,69 +107,68 @@ def _child_claims(requests: DataFrame, existing: DataFrame) -> DataFrame:
     return skew_join(skew_join(children, parents, _PARENT), addenda, siblings).selectExpr(
         "request_seq",
         *_PARENT,
+        "document_type_code",
         "parent_document_id",
-        f"concat(parent_document_number, {lookup('document_type_code', NUMBER_SUFFIXES)}) AS series",
+        "series",
         "coalesce(count, 0) AS start",
-        "parent_document_id IS NULL AS waits",
+        f"IF(parent_document_id IS NULL, array({', '.join(PAIR)}), NULL) AS hoping_pair",
     )
 
 
-def _used_serials(existing: DataFrame) -> DataFrame:
-    """Every stored number as a series and a serial, whatever the type, link or date of its document."""
+def _used_serials(existing: DataFrame, requests: DataFrame) -> DataFrame:
+    """The stored numbers in the requested series, whatever the type, link or date of their documents."""
     tails = existing.selectExpr("document_number", "substring_index(document_number, '-', -1) AS tail")
     is_serial = matches("tail", "[1-9][0-9]{0,17}")
-    return tails.where("tail <> ''").selectExpr(
+    used = tails.where("tail <> ''").selectExpr(
         f"left(document_number, length(document_number) - IF({is_serial}, length(tail), 0)) AS series",
         f"IF({is_serial}, bigint(tail), 1) AS serial",
     )
+    return skew_join(used, requests.select("series").distinct(), "series", "left_semi").distinct()
 
 
-def _draw_numbers(claims: DataFrame, used: DataFrame) -> DataFrame:
-    """Give every claim its turn, serial, number and outcome.
+def _draw(claims: DataFrame, used: DataFrame) -> tuple[DataFrame, int]:
+    """Give every claim its turn, serial, number and outcome, and count the claims that hope for a parent.
 
     Two counters can feed one series: days a century apart print alike, and a stored number may occur twice.
     They are independent until one reaches a serial that the other has handed out, and act as one counter from
     then on. So such a series is kept up to its first collision, and the rest is drawn again.
     """
-    settled, columns = [], claims.columns
-    while True:
-        drawn = materialize(_draw_independently(claims, used))
-        collisions = _first_collisions(drawn.where("NOT waits"))
-        if collisions.isEmpty():
-            return union_all([*settled, drawn])
-        marked = materialize(skew_join(drawn, collisions, "series"))
-        redo = "coalesce(NOT waits AND request_seq >= collision_seq, false)"
-        settled.append(marked.where(f"NOT {redo}").select(drawn.columns))
-        used = used.unionByName(settled[-1].where("NOT waits").select("series", "serial"))
-        merged_start = F.expr("IF(array_contains(starts, start), array_min(starts), start)")
-        claims = marked.where(redo).withColumn("start", merged_start).select(columns)
-
-
-def _draw_independently(claims: DataFrame, used: DataFrame) -> DataFrame:
+    (claims, claim_count, hopeful_count), (used, used_count) = side_by_side(
+        claims.sparkSession,
+        lambda: materialize_and_measure(claims, "count(*)", "count(hoping_pair)"),
+        lambda: materialize_and_measure(used, "count(*)"),
+    )
+    drawn = _draw_independently(claims, used, claim_count + used_count)
+    # A serial is drawn at most once per counter, so these windows are tiny.
+    rival = "lag(start) OVER (PARTITION BY concat(series, ' ', serial), hoping_pair ORDER BY request_seq) AS rival_start"
+    drawn, collisions = materialize_and_measure(drawn.selectExpr("*", rival), "count(rival_start)")
+    if not collisions:
+        return drawn, hopeful_count
+
+    first = first_per_group(drawn.where("rival_start IS NOT NULL"), ["series"], "request_seq")
+    first = first.selectExpr("series", "request_seq AS collision_seq", "array(start, rival_start) AS starts")
+    marked = skew_join(drawn, first, "series")
+    is_void = "coalesce(hoping_pair IS NULL AND request_seq >= collision_seq, false)"
+    kept = marked.where(f"NOT {is_void}").select(drawn.columns)
+    merged = marked.where(is_void).withColumn("start", F.expr("IF(array_contains(starts, start), starts[0], start)"))
+    used = used.unionByName(kept.where("hoping_pair IS NULL").select("series", "serial"))
+    redrawn, _ = _draw(merged.select(claims.columns), used.join(first, "series", "left_semi"))
+    return kept.unionByName(redrawn), hopeful_count
+
+
+def _draw_independently(claims: DataFrame, used: DataFrame, largest: int) -> DataFrame:
     """Line up each counter's claims with the used serials above its start, and count how many each must skip."""
-    claims = materialize(claims)
     obstacles = skew_join(used, claims.select(_COUNTER).distinct(), "series", "inner").where("serial > start")
-    obstacles = materialize(obstacles.distinct())
-    rows = union_all([claims, obstacles])
-    count = rows.count()
     is_obstacle = "int(serial IS NOT NULL)"
-    ranked = ordered_groups(rows, _COUNTER, ["serial", "waits", "request_seq"], count).scan(
+    ranked = ordered_groups(union_all([claims, obstacles]), _COUNTER, ["serial", "request_seq"], largest).scan(
         turn=running_total("int(serial IS NULL)"), obstacle_rank=running_total(is_obstacle)
     )
     # An obstacle with k free serials below it stands right behind the claim whose turn is k.
     place = "coalesce(serial - start - obstacle_rank, turn)"
-    lined_up = ordered_groups(ranked.rows, _COUNTER, [place, "serial"], count).scan(skipped=running_total(is_obstacle))
-    return (
-        lined_up.rows.where("serial IS NULL")
-        .selectExpr(*claims.columns, "turn", "start + turn + skipped AS serial")
-        .selectExpr("*", f"IF({_HAS_SERIAL}, concat(series, string(serial)), series) AS document_number")
-        .selectExpr("*", f"{_OUTCOME} AS outcome")
+    lined_up = ranked.reordered([place, "serial"]).scan(skipped=running_total(is_obstacle))
+    return lined_up.rows.where("serial IS NULL").selectExpr(*claims.columns, "turn", "skipped").selectExpr(
+        "* EXCEPT (skipped)",
+        "start + turn + skipped AS serial",
+        f"IF({_HAS_SERIAL}, concat(series, serial), series) AS document_number",
+        f"{_OUTCOME} AS outcome",
     )
-
-
-def _first_collisions(drawn: DataFrame) -> DataFrame:
-    """Per series, the first request that drew a serial a second time, and the starts of the two counters."""
-    # A serial is drawn at most once per counter, so these windows are tiny.
-    rival = "lag(start) OVER (PARTITION BY series, serial ORDER BY request_seq)"
-    repeats = drawn.selectExpr("series", "request_seq AS collision_seq", f"array(start, {rival}) AS starts")
-    return first_per_group(repeats.where("starts[1] IS NOT NULL"), ["series"], "collision_seq")

@@ -12,14 +12,14 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from deedbook.functions.sql import exprs
+from deedbook.functions.sql import exprs, quoted
+from deedbook.operators.lineage import materialize
 from deedbook.session import shuffle_partitions, task_rows
 
 _BLOCKS_PER_PARTITION = 4
 _SAMPLES_PER_BLOCK = 20
-_EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
 class Scan(NamedTuple):
@@ -86,6 +86,12 @@ class OrderedGroups:
             rows = rows.withColumns(whole).drop(*(f"_{name}" for name in scans))
         return replace(self, _rows=rows)
 
+    def reordered(self, order: Sequence[str]) -> "OrderedGroups":
+        """The same groups in another order, which may use scanned columns. Uncut groups are only sorted again."""
+        if self._is_cut:
+            return ordered_groups(materialize(self.rows), self._by, order)
+        return replace(self, _order=order)
+
     def _carried(self, scans: dict[str, Scan]) -> DataFrame:
         order, window = _struct(self._order), "PARTITION BY _group ORDER BY _block"
         summaries = (
@@ -185,20 +191,18 @@ def _find_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str], largest
         .orderBy("place")
         .limit(2 * max_blocks)
     )
-    return [cut for (cut,) in cuts.select(F.to_json("place", _EXACT_JSON)).collect()]
+    return [cut for (cut,) in cuts.select(F.to_json("place", {"timestampNTZFormat": _TIME_FORMAT})).collect()]
 
 
 def _with_block(rows: DataFrame, by: Sequence[str], order: Sequence[str], cuts: list[str]) -> DataFrame:
     """Add ``_block``: a number that no other block of any group has, or null in a group without cuts."""
-    place = F.expr(_place(by, order))
-    place_type = rows.select(place).schema.toNullable()[0].dataType
-    bounds = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(place_type), _EXACT_JSON)
-    # Binary search for the number of cuts at or before the row.
-    steps = F.lit([1 << power for power in range(len(cuts).bit_length(), -1, -1)])
-    passed = F.aggregate(
-        steps, F.lit(0), lambda n, step: F.when(F.get(bounds, n + step - 1) <= place, n + step).otherwise(n)
-    )
-    index, group = F.col("_block"), place["grp"]
-    block = F.when(F.get(bounds, index - 1)["grp"] == group, 2 * index)
-    block = block.when(F.get(bounds, index)["grp"] == group, 2 * index + 1)
-    return rows.withColumn("_block", passed).withColumn("_block", block)
+    place, group = _place(by, order), _struct(by)
+    place_type = rows.selectExpr(place).dtypes[0][1]
+    listed = quoted(f"[{','.join(cuts)}]")
+    bounds = f"from_json({listed}, 'array<{place_type}>', map('timestampNTZFormat', {quoted(_TIME_FORMAT)}))"
+    # A binary search for the number of cuts at or before the row.
+    steps = ", ".join(str(1 << power) for power in range(len(cuts).bit_length(), -1, -1))
+    passed = f"aggregate(array({steps}), 0, (_n, _step) -> IF(get({bounds}, _n + _step - 1) <= {place}, _n + _step, _n))"
+    block = f"""CASE {group} WHEN get({bounds}, _passed - 1).grp THEN 2 * _passed
+        WHEN get({bounds}, _passed).grp THEN 2 * _passed + 1 END"""
+    return rows.selectExpr("*", f"{passed} AS _passed").selectExpr("* EXCEPT (_passed)", f"{block} AS _block")

@@ -10,8 +10,8 @@ from deedbook.operators.ids import last_used_ids
 from deedbook.operators.lineage import materialize, materialize_and_measure
 from deedbook.operators.marts import documents_with_parties
 from deedbook.operators.sequences import descending, number_rows
-from deedbook.plans.documents.lifecycle import requests_of_kind
-from deedbook.session import DEFAULT_AS_OF
+from deedbook.plans.documents.requests import requests_of_kind
+from deedbook.session import DEFAULT_AS_OF, in_background
 from deedbook.sources.warehouse import Merge, Tables, Warehouse
 
 
@@ -24,7 +24,8 @@ def resolve_document_requests(spark: SparkSession, folder: str) -> DataFrame:
 def number_contracts(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The number that each requested contract gets: the next free serial of its company and day."""
     tables = Tables(spark, folder)
-    numbered = numbering.number_contracts(_resolved(tables, as_of).where("outcome = 'RESOLVED'"), _existing(tables))
+    resolved = materialize(_resolved(tables, as_of).where("outcome = 'RESOLVED' AND document_type_code = 'CONTRACT'"))
+    numbered = numbering.number_contracts(resolved, _existing(tables))
     return numbered.select("request_seq", "legal_entity_id", "document_date", "serial", "document_number")
 
 
@@ -48,11 +49,11 @@ def upsert_contract_links(
     """Merge the pairs of all acceptable CREATE requests into the links, and return every link with its change."""
     warehouse = Warehouse(spark, folder, output)
     stored = warehouse["contract_links"]
-    decided = creation.decide_creations(warehouse, requests_of_kind(warehouse["document_requests"], "CREATE"), as_of)
-    created = decided.where("outcome = 'CREATED'").select("request_seq", *creation.PAIR)
-    created, count = materialize_and_measure(created, "count(*)")
-    last_id = last_used_ids(warehouse, "contract_links")["contract_links"]
-    requested = creation.requested_links(stored, created, as_of, last_id, count)
+    last = in_background(spark, lambda: last_used_ids(warehouse, "contract_links"))
+    requests = requests_of_kind(warehouse["document_requests"], "CREATE")
+    decided, count = creation.decide_creations(warehouse, requests, as_of)
+    created = decided.where("outcome = 'CREATED'")
+    requested = creation.requested_links(stored, created, as_of, last.result()["contract_links"], count)
     warehouse.commit(Merge("contract_links", requested.where("change <> 'KEPT'")))
     others = stored.join(requested, "contract_id", "left_anti")
     return requested.unionByName(others.selectExpr("*", "'KEPT' AS change", "0L AS accepted_requests"))

@@ -9,8 +9,8 @@ from deedbook.functions.naming import OUTPUT_BASE
 from deedbook.operators import marts, rendering
 from deedbook.operators.ids import assign_ids, last_used_ids
 from deedbook.operators.lineage import materialize_and_measure
-from deedbook.plans.documents.lifecycle import append_to_log
-from deedbook.session import DEFAULT_AS_OF
+from deedbook.plans.documents.requests import LOG, append_to_log
+from deedbook.session import DEFAULT_AS_OF, in_background
 from deedbook.sources.warehouse import Tables, Warehouse
 
 
@@ -36,13 +36,13 @@ def render_queued_documents(
 ) -> DataFrame:
     """Render, save and log every queued document. Those that fail or have no template stay queued."""
     warehouse = Warehouse(spark, folder, output)
-    log = "document_generation_log"
+    last_ids = in_background(spark, lambda: last_used_ids(warehouse, LOG))
     queue = rendering.with_active_template(marts.queued_documents(warehouse), warehouse["legal_entities"])
     queue, count = materialize_and_measure(queue, "count(*)")
     renderable = queue.where("has_active_template").selectExpr("*", "'docx' AS extension")
     attempts = rendering.render_documents(warehouse, renderable, warehouse.folder)
-    numbered = assign_ids(attempts, "generation_id", last_used_ids(warehouse, log)[log], ["document_id"], count)
-    warehouse.commit(append_to_log(warehouse, log, "generated_at", numbered, as_of))
+    numbered = assign_ids(attempts, "generation_id", last_ids.result()[LOG], ["document_id"], count)
+    warehouse.commit(append_to_log(warehouse, LOG, numbered, as_of))
     return queue.select("document_id", "queue_reason").join(attempts, "document_id", "left").selectExpr(
         "document_id",
         "queue_reason",

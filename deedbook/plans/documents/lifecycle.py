@@ -1,33 +1,17 @@
-"""Applying document requests to a warehouse.
+"""The jobs that apply ``document_requests``: one per kind of request, and one for all kinds together."""
 
-Requests act as if one at a time in ``request_seq`` order, yet no kind has to wait for another except creation:
-nothing that a status change, registration or render does can alter the outcome of another kind. So creations
-are settled first, and the other kinds then run side by side, each seeing a new document only from its request on.
-"""
-
-from collections import ChainMap
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from deedbook.functions.sql import one_of, only_if, quoted, timestamp
-from deedbook.model.tables import REQUEST_ARGUMENTS
-from deedbook.operators import creation, rendering, statuses
-from deedbook.operators.groups import skew_join
-from deedbook.operators.ids import last_used_ids
-from deedbook.operators.lineage import materialize, materialize_and_measure, union_all
-from deedbook.operators.parties import named_by
-from deedbook.operators.sequences import ordered_groups, running_total
-from deedbook.session import DEFAULT_AS_OF, side_by_side
-from deedbook.sources.warehouse import Append, Change, Merge, Warehouse
 
-FIRST_EVENT_COMMENT = "Документ заведён в реестре"
+from deedbook.functions.sql import only_if, quoted
+from deedbook.operators.rendering import ATTEMPT_COLUMNS
+from deedbook.plans.documents.requests import apply_requests
+from deedbook.session import DEFAULT_AS_OF
+from deedbook.sources.warehouse import Warehouse
 
-_ADDS_EVENT = one_of("outcome", ["CREATED", "APPLIED"])
-_ADDS_ATTEMPT = one_of("outcome", ["LOGGED", "SUCCESS", "ERROR"])
-_RENDER_RESULT = (*rendering.ATTEMPT_COLUMNS, "body_text", "error_message")
+_RENDER_RESULT = (*ATTEMPT_COLUMNS, "body_text", "error_message")
 
 
 def create_documents(
@@ -103,128 +87,7 @@ def replay_document_requests(
     )
 
 
-def requests_of_kind(requests: DataFrame, kind: str) -> DataFrame:
-    """The requests of one kind with that kind's arguments, each request once."""
-    chosen = requests.where(f"request_kind = {quoted(kind)}")
-    chosen = chosen.selectExpr("request_seq", "requested_at", "request_kind", "username", *REQUEST_ARGUMENTS[kind])
-    return chosen.dropDuplicates(["request_seq"])
-
-
-def apply_requests(
-    warehouse: Warehouse,
-    requests: DataFrame,
-    as_of: datetime,
-    kinds: Sequence[str] | None = None,
-    formats: Sequence[str] = ("DOCX",),
-) -> None:
-    """Decide the requests of the given kinds, or all requests, and commit their effects in one step.
-
-    Requests that an earlier commit decided are skipped, so a restart applies none twice.
-    """
-    if "request_outcomes" in warehouse:
-        wanted = requests.where(one_of("request_kind", kinds)) if kinds else requests
-        requests, count = materialize_and_measure(warehouse.unseen(wanted, "request_outcomes"), "count(*)")
-        if not count:
-            return
-    tables, decided, changes = warehouse, [], []
-    if kinds is None:
-        unknown = requests.where(f"NOT {one_of('request_kind', REQUEST_ARGUMENTS)}").dropDuplicates(["request_seq"])
-        kinds, decided = list(REQUEST_ARGUMENTS), [unknown.selectExpr("*", "'UNKNOWN_KIND' AS outcome")]
-    if "CREATE" in kinds:
-        creations, tables, changes = _create(warehouse, requests_of_kind(requests, "CREATE"), as_of)
-        decided.append(creations)
-    deciders = {
-        "STATUS": lambda: _decide_statuses(tables, requests_of_kind(requests, "STATUS")),
-        "REGISTER": lambda: rendering.decide_registrations(tables, requests_of_kind(requests, "REGISTER")),
-        "RENDER": lambda: rendering.decide_render_requests(
-            tables, requests_of_kind(requests, "RENDER"), warehouse.folder, formats
-        ),
-    }
-    decided += side_by_side(warehouse.spark, *(decide for kind, decide in deciders.items() if kind in kinds))
-    outcomes, count = materialize_and_measure(union_all(decided), "count(*)")
-    warehouse.commit(*changes, *recorded(tables, outcomes, count, kinds, as_of))
-
-
-def recorded(
-    tables: Mapping[str, DataFrame], outcomes: DataFrame, count: int, kinds: Sequence[str], as_of: datetime
-) -> list[Change]:
-    """The ledger rows, rejections, events, archive flags and attempts of ``count`` decided requests."""
-    now = timestamp(as_of)
-    logs = {}
-    if {"CREATE", "STATUS"} & set(kinds):
-        logs["document_status_history"] = ("status_history_id", _ADDS_EVENT)
-    if {"REGISTER", "RENDER"} & set(kinds):
-        logs["document_generation_log"] = ("generation_id", _ADDS_ATTEMPT)
-    last = last_used_ids(tables, *logs)
-    counted = ordered_groups(outcomes, [], ["request_seq"], count)
-    counted = counted.scan(**{name: running_total(f"int({adds})") for name, adds in logs.values()})
-    numbered = counted.rows.withColumns(
-        {name: F.expr(f"IF({adds}, {last[log]} + {name}, NULL)") for log, (name, adds) in logs.items()}
-    )
-    rejected = outcomes.where(f"NOT {_ADDS_EVENT} AND NOT {_ADDS_ATTEMPT}")
-    changes = [
-        Append("request_outcomes", numbered),
-        Append("rejected_requests", rejected.selectExpr("*", "outcome AS reason", f"{now} AS rejected_at")),
-    ]
-    if "document_status_history" in logs:
-        events = numbered.where(_ADDS_EVENT).selectExpr("*", "new_status_code AS status_code", "user_id AS changed_by")
-        changes.append(append_to_log(tables, "document_status_history", "status_date", events, as_of))
-    if "document_generation_log" in logs:
-        attempts = numbered.where(_ADDS_ATTEMPT).selectExpr("*", "user_id AS generated_by")
-        changes.append(append_to_log(tables, "document_generation_log", "generated_at", attempts, as_of))
-    if "STATUS" in kinds:
-        changes.append(_archive(tables, outcomes))
-    return changes
-
-
-def append_to_log(tables: Mapping[str, DataFrame], log: str, time: str, rows: DataFrame, as_of: datetime) -> Change:
-    """Append rows to a log, stamped with the run time.
-
-    A document whose stored rows are timed even later gets their time instead, so that new rows always sort last.
-    """
-    now = timestamp(as_of)
-    ahead = tables[log].where(f"{time} > {now}").groupBy("document_id").agg(F.max(time).alias(time))
-    return Append(log, skew_join(rows, ahead, "document_id").withColumn(time, F.expr(f"coalesce({time}, {now})")))
-
-
 def _apply_one_kind(warehouse: Warehouse, kind: str, as_of: datetime) -> DataFrame:
-    apply_requests(warehouse, warehouse["document_requests"], as_of, kinds=[kind])
-    return warehouse["request_outcomes"].where(f"request_kind = {quoted(kind)}")
-
-
-def _create(
-    warehouse: Warehouse, requests: DataFrame, as_of: datetime
-) -> tuple[DataFrame, Mapping[str, DataFrame], list[Change]]:
-    """The decided requests, the tables as later requests see them, and the new documents and links."""
-    last = last_used_ids(warehouse, "contract_documents", "contract_links")
-    decided = creation.decide_creations(warehouse, requests, as_of, last["contract_documents"])
-    decided, count = materialize_and_measure(decided, "count(*)")
-    created = decided.where("outcome = 'CREATED'")
-    links = creation.requested_links(warehouse["contract_links"], created, as_of, last["contract_links"], count)
-    documents = materialize(creation.new_documents(created, links))
-    added = {
-        "contract_documents": documents,
-        "contract_links": links.where("change = 'INSERTED'").select(warehouse["contract_links"].columns),
-        "document_status_history": documents.selectExpr("document_id", "'GENERATED' AS status_code"),
-    }
-    tables = ChainMap({name: union_all([warehouse[name], rows]) for name, rows in added.items()}, warehouse)
-    with_first_event = decided.selectExpr(
-        "* EXCEPT (comment)",
-        "IF(outcome = 'CREATED', 'GENERATED', NULL) AS new_status_code",
-        "IF(outcome = 'CREATED', 'INTERNAL', NULL) AS delivery_channel_code",
-        f"IF(outcome = 'CREATED', {quoted(FIRST_EVENT_COMMENT)}, comment) AS comment",
-    )
-    changes = [Append("contract_documents", documents), Merge("contract_links", links.where("change <> 'KEPT'"))]
-    return with_first_event, tables, changes
-
-
-def _decide_statuses(tables: Mapping[str, DataFrame], requests: DataFrame) -> DataFrame:
-    documents = named_by(tables["contract_documents"].drop("comment"), requests, "document_number", "document_id")
-    standings = statuses.document_standings(documents, tables["document_status_history"])
-    return statuses.decide_status_requests(requests, standings, tables["app_users"])
-
-
-def _archive(tables: Mapping[str, DataFrame], outcomes: DataFrame) -> Change:
-    archived = outcomes.where("outcome = 'APPLIED' AND new_status_code = 'ARCHIVED'")
-    documents = tables["contract_documents"].join(archived, "document_id", "left_semi")
-    return Merge("contract_documents", documents.withColumn("is_archived", F.lit(True)))
+    of_kind = f"request_kind = {quoted(kind)}"
+    apply_requests(warehouse, warehouse["document_requests"].where(of_kind), as_of, kinds=[kind])
+    return warehouse["request_outcomes"].where(of_kind)

@@ -46,13 +46,13 @@ def named_registry(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_A
 
 
 def latest_status(spark: SparkSession, folder: str) -> DataFrame:
-    """The last status event of every document in the history, with display names and who made it."""
-    return with_code_names(marts.evaluate(marts.REGISTRY_STATUSES, Tables(spark, folder)))
+    """The last status event of every document in the history, and who made it."""
+    return marts.evaluate(marts.REGISTRY_STATUSES, Tables(spark, folder))
 
 
 def latest_generation(spark: SparkSession, folder: str) -> DataFrame:
-    """The last render attempt of every document in the log, with its display name and who made it."""
-    return with_code_names(marts.evaluate(marts.REGISTRY_ATTEMPTS, Tables(spark, folder)))
+    """The last render attempt of every document in the log, and who made it."""
+    return marts.evaluate(marts.REGISTRY_ATTEMPTS, Tables(spark, folder))
 
 
 def current_signatories(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedbook.plans.documents.lifecycle import apply_requests
+from deedbook.plans.documents.requests import apply_requests
 from deedbook.plans.intake.imports import onboard_uploads
 from deedbook.plans.registry.marts import publish_marts
 from deedbook.session import DEFAULT_AS_OF

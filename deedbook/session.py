@@ -1,7 +1,7 @@
 """Session defaults and helpers for running Spark actions."""
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from datetime import datetime
 from typing import Any
 
@@ -45,14 +45,18 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, "100000"))
 
 
-def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Submit independent Spark actions at once and return their results in order.
+def in_background(spark: SparkSession, action: Callable[[], Any]) -> Future:
+    """Start a Spark action now, to be waited for later. It inherits the caller's job group and is cancelled with it."""
+    pool = ThreadPoolExecutor(1)
+    running = pool.submit(inheritable_thread_target(spark)(action))
+    pool.shutdown(wait=False)
+    return running
+
 
-    The actions inherit the caller's job group, so cancelling it cancels them. If one fails, the error is
-    raised after all have ended.
-    """
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions at once and return their results. An error is raised after all have ended."""
     if len(actions) < 2:
         return [action() for action in actions]
-    with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    running = [in_background(spark, action) for action in actions]
+    wait(running)
     return [action.result() for action in running]

@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
@@ -79,7 +80,12 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new, empty folder in the shared folder. It is removed again when the application ends."""
-    folder = Folder(spark, f"{shared_root(spark)}/deedbook-scratch/{uuid.uuid4().hex}")
+    """An unused place in the shared folder for an intermediate result, removed when the application ends."""
+    return f"{_scratch_root(spark, shared_root(spark))}/{uuid.uuid4().hex}"
+
+
+@lru_cache(maxsize=16)
+def _scratch_root(spark: SparkSession, shared: str) -> str:
+    folder = Folder(spark, f"{shared}/deedbook-scratch/{uuid.uuid4().hex}")
     folder.create_for_this_run()
     return str(folder)

@@ -36,7 +36,7 @@ def stream_generation_queue(
         return [Merge(queue, failed, removed=attempted.where("latest.generation_status_code <> 'ERROR'"))]
 
     latest = "max(struct(generated_at, generation_id, generation_status_code, error_message)) AS latest"
-    attempts = read_stream(spark, folder, "document_generation_log", pace)
+    attempts = read_stream(spark, "document_generation_log", folder, pace)
     per_document = attempts.groupBy("document_id").agg(*exprs(latest, _ERROR_COUNT))
     run_stream("generation_queue", per_document, warehouse, changes_for, pace)
     return warehouse[queue]
@@ -49,7 +49,7 @@ def stream_generation_errors(
     warehouse = Warehouse(spark, folder, output)
     table = "hourly_generation_errors"
     hours = (
-        read_stream(spark, folder, "document_generation_log", pace)
+        read_stream(spark, "document_generation_log", folder, pace)
         .groupBy(F.window("generated_at", "1 hour"))
         .agg(*exprs("count(*) AS attempt_count", _ERROR_COUNT))
         .selectExpr(

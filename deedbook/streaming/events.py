@@ -23,7 +23,7 @@ def stream_current_status(
     warehouse = Warehouse(spark, folder, output)
     latest = "max(struct(status_date, status_history_id, status_code, delivery_channel_code)) AS latest"
     current = (
-        read_stream(spark, folder, "document_status_history", pace)
+        read_stream(spark, "document_status_history", folder, pace)
         .groupBy("document_id")
         .agg(*exprs(latest, "count(*) AS event_count"))
         .selectExpr(
@@ -72,7 +72,7 @@ def stream_unanswered_sends(
             Merge("unanswered_sends", changed.where("NOT is_answered"), removed=changed.where("is_answered")),
         ]
 
-    stream = read_stream(spark, folder, "document_status_history", pace)
+    stream = read_stream(spark, "document_status_history", folder, pace)
     stream = stream.where(one_of("status_code", ["SENT", *ANSWER_STATUSES])).selectExpr(
         "status_history_id", "document_id", "delivery_channel_code", "status_date", "status_code = 'SENT' AS is_send"
     )

@@ -20,7 +20,7 @@ def stream_ingest_workbooks(
 ) -> DataFrame:
     """Stage each upload once, however often and late it arrives, and return the intake per day and outcome."""
     warehouse = Warehouse(spark, folder, output)
-    uploads = read_stream(spark, folder, "form_uploads", pace)
+    uploads = read_stream(spark, "form_uploads", folder, pace)
     run_stream("ingest_workbooks", uploads, warehouse, lambda rows: staging_changes(warehouse, rows, as_of), pace)
     day = F.col("uploaded_at").cast("date").alias("upload_date")
     return (
@@ -71,5 +71,5 @@ def stream_validate_batches(
         )
         return [Merge("inn_tallies", tallies), Merge("batch_verdicts", verdicts)]
 
-    run_stream("validate_batches", read_stream(spark, folder, "requisites_raw", pace), warehouse, changes_for, pace)
+    run_stream("validate_batches", read_stream(spark, "requisites_raw", folder, pace), warehouse, changes_for, pace)
     return warehouse["batch_verdicts"]

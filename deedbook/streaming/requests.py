@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from deedbook.functions.sql import exprs
 from deedbook.operators import creation, numbering, statuses
 from deedbook.operators.groups import first_per_group
+from deedbook.operators.ids import last_used_ids
 from deedbook.operators.lineage import materialize, materialize_and_measure, union_all
-from deedbook.plans.documents.lifecycle import recorded, requests_of_kind
-from deedbook.session import DEFAULT_AS_OF
+from deedbook.plans.documents.requests import effects_of, requests_of_kind
+from deedbook.session import DEFAULT_AS_OF, in_background
 from deedbook.sources.warehouse import Append, Change, Merge, Replace, Warehouse
 from deedbook.streaming.runner import Pace, read_stream, run_stream
 
@@ -32,14 +33,16 @@ def stream_status_requests(
         warehouse.commit(Replace("document_standings", start.selectExpr("*", "0 AS applied_count", "0 AS rejected_count")))
 
     def changes_for(rows: DataFrame) -> list[Change]:
+        last_ids = in_background(spark, lambda: last_used_ids(warehouse, "document_status_history"))
         requests = requests_of_kind(warehouse.unseen(rows, "request_outcomes"), "STATUS")
         named = rows.select("document_number").distinct()
         standings = materialize(warehouse["document_standings"].join(named, "document_number", "left_semi"))
         decided = statuses.decide_status_requests(requests, standings, warehouse["app_users"])
         decided, count = materialize_and_measure(decided, "count(*)")
-        return [Merge("document_standings", _moved(standings, decided)), *recorded(warehouse, decided, count, ["STATUS"], as_of)]
+        effects = effects_of(warehouse, decided, count, ["STATUS"], last_ids.result(), as_of)
+        return [Merge("document_standings", _moved(standings, decided)), *effects]
 
-    stream = read_stream(spark, folder, "document_requests", pace).where("request_kind = 'STATUS'")
+    stream = read_stream(spark, "document_requests", folder, pace).where("request_kind = 'STATUS'")
     run_stream("status_requests", stream, warehouse, changes_for, pace)
     return warehouse["document_standings"].where("applied_count > 0 OR rejected_count > 0").drop("document_number")
 
@@ -52,12 +55,12 @@ def stream_number_contracts(
 
     def changes_for(rows: DataFrame) -> list[Change]:
         requests = requests_of_kind(warehouse.unseen(rows, "numbered_contracts"), "CREATE")
-        resolved = creation.resolve_requests(warehouse, requests, as_of).where("outcome = 'RESOLVED'")
+        resolved = materialize(creation.resolve_requests(warehouse, requests, as_of).where("outcome = 'RESOLVED'"))
         stored = numbering.existing_documents(warehouse["contract_documents"], warehouse["contract_links"])
         handed_out = warehouse["numbered_contracts"].selectExpr("*", "'CONTRACT' AS document_type_code")
         return [Append("numbered_contracts", numbering.number_contracts(resolved, union_all([stored, handed_out])))]
 
-    stream = read_stream(spark, folder, "document_requests", pace)
+    stream = read_stream(spark, "document_requests", folder, pace)
     stream = stream.where("request_kind = 'CREATE' AND document_type_code = 'CONTRACT'")
     run_stream("number_contracts", stream, warehouse, changes_for, pace)
     return warehouse["numbered_contracts"]

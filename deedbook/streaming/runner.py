@@ -17,7 +17,7 @@ class Pace:
     interval: str | None = None
 
 
-def read_stream(spark: SparkSession, folder: str, table: str, pace: Pace) -> DataFrame:
+def read_stream(spark: SparkSession, table: str, folder: str, pace: Pace) -> DataFrame:
     """An exported table as a stream of its files, oldest first."""
     reader = spark.readStream.schema(declared_schema(table))
     if pace.files_per_batch:
