@@ -142,6 +142,7 @@ LEDGERS = {
         """raw_id bigint, field_name string, error_code string, load_batch_id bigint, row_number int, severity string,
         error_message string, created_at timestamp_ntz""",
     ),
+    "raw_row_states": Table(("raw_id",), "raw_id bigint, processing_status string, processed_counterparty_id bigint"),
     "rejected_batches": Table(("load_batch_id",), "load_batch_id bigint, reason string, rejected_at timestamp_ntz"),
     "onboarding_outcomes": Table(
         ("load_batch_id",),
@@ -218,6 +219,10 @@ LIVE = {
     ),
 }
 
+# Validation and import change two columns of a raw row and never its form. Those two are written to a narrow table
+# of their own, which readers lay over the wide rows.
+OVERLAYS = {"requisites_raw": "raw_row_states"}
+
 NESTED = {
     "bank_accounts": Nested("counterparties", "bank_accounts"),
     "legal_entity_signatories": Nested("legal_entities", "signatories"),

@@ -93,27 +93,14 @@ def beaten_batches(claims: DataFrame) -> DataFrame:
 def new_counterparties(
     rows: DataFrame, last_ids: Mapping[str, int], order: Sequence[str], count: int | None = None
 ) -> DataFrame:
-    """Valid staged rows, each with the ids of the counterparty and signatory that it becomes.
+    """Valid staged rows as the core tables store them: trimmed, with a signatory and a list of accounts.
 
-    Ids count on from ``last_ids`` in the given order. ``accounts_before`` is the last bank account id in use
-    before the row's own. ``count`` is an upper bound on the number of rows, if one is known.
-    """
-    numbered = ordered_groups(rows, [], order, count).scan(
-        position=running_total(), accounts=running_total(_ACCOUNT_COUNT)
-    )
-    return numbered.rows.selectExpr(
-        "* EXCEPT (position, accounts)",
-        f"{last_ids['counterparties']} + position AS counterparty_id",
-        f"{last_ids['counterparty_signatories']} + position AS signatory_id",
-        f"{last_ids['bank_accounts']} + accounts - ({_ACCOUNT_COUNT}) AS accounts_before",
-    )
-
-
-def counterparty_records(numbered: DataFrame) -> DataFrame:
-    """The rows of ``new_counterparties`` as the core tables store them: trimmed, and with a list of accounts.
-
-    An account keeps its slot as ``account_order``, so a firm can have a first and a third but no second.
+    Ids count on from ``last_ids`` in the given order; ``count`` is an upper bound on the number of rows, if one is
+    known. An account keeps its slot as ``account_order``, so a firm can have a first and a third but no second.
     """
+    numbered = ordered_groups(rows, [], order, count)
+    numbered = numbered.scan(position=running_total(), accounts=running_total(_ACCOUNT_COUNT)).rows
+    accounts_before = f"{last_ids['bank_accounts']} + accounts - ({_ACCOUNT_COUNT})"
     texts = {field: blank_to_null(field) for field in IMPORTED_FIELDS} | {
         "legal_form": "trim(legal_form)",
         "ogrn": blank_to_null(f"IF({_IS_ENTREPRENEUR}, ogrnip, ogrn)"),
@@ -126,26 +113,26 @@ def counterparty_records(numbered: DataFrame) -> DataFrame:
     account = ", ".join(f"slot.{name} AS {name}" for name in [*BANK_FIELDS, "account_order"])
     return numbered.selectExpr(
         "raw_id",
-        "counterparty_id",
+        "load_batch_id",
+        f"{last_ids['counterparties']} + position AS counterparty_id",
         *(f"{text} AS {field}" for field, text in texts.items()),
-        "signatory_id",
+        f"{last_ids['counterparty_signatories']} + position AS signatory_id",
         "true AS is_active",
         f"""transform(filter(array({slots}), slot -> slot.account_number <> ''),
-            (slot, index) -> struct(accounts_before + index + 1 AS bank_account_id, {account})) AS bank_accounts""",
+            (slot, index) -> struct({accounts_before} + index + 1 AS bank_account_id, {account})) AS bank_accounts""",
     )
 
 
-def count_imports(decided: DataFrame, checked: DataFrame) -> DataFrame:
-    """Per batch its outcome and how many counterparties, entrepreneur details and accounts it adds."""
-    added = checked.groupBy("load_batch_id").agg(
+def count_imports(decided: DataFrame, records: DataFrame) -> DataFrame:
+    """Per batch its outcome and how many counterparties, entrepreneur details and accounts its records add."""
+    added = records.groupBy("load_batch_id").agg(
         *exprs(
             "count(*) AS imported_rows",
-            f"count_if({_IS_ENTREPRENEUR}) AS entrepreneur_details",
-            f"sum({_ACCOUNT_COUNT}) AS bank_accounts",
+            "count(passport_data) AS entrepreneur_details",
+            "sum(size(bank_accounts)) AS bank_accounts",
         )
     )
-    counts = [f"IF(outcome = 'IMPORTED', {count}, 0) AS {count}" for count in added.columns[1:]]
-    return decided.join(added, "load_batch_id", "left").selectExpr("load_batch_id", "outcome", *counts)
+    return decided.select("load_batch_id", "outcome").join(added, "load_batch_id", "left").fillna(0)
 
 
 def _beaten_by_leaders(contested: DataFrame) -> DataFrame:

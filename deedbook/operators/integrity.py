@@ -30,6 +30,10 @@ def _lengths(table: str, owner: str = "") -> list[Rule]:
     ]
 
 
+def _on_any_account(rule: Rule) -> Rule:
+    return rule._replace(condition=f"exists(bank_accounts, account -> {rule.condition})")
+
+
 _ACCOUNT_CONSTRAINTS = [
     *_lengths("bank_accounts", "account."),
     *(_check(name, digits(f"account.{name}", length)) for name, length in BANK_DIGITS.items()),
@@ -47,7 +51,7 @@ CONSTRAINTS = {
         _check("inn", digits("inn", 10, 12)),
         _check("kpp", digits("kpp", 9)),
         _check("ogrn", digits("ogrn", 13, 15)),
-        *(rule._replace(condition=f"exists(bank_accounts, account -> {rule.condition})") for rule in _ACCOUNT_CONSTRAINTS),
+        *map(_on_any_account, _ACCOUNT_CONSTRAINTS),
     ],
     "load_batches": [
         *_lengths("load_batches"),

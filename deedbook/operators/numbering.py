@@ -140,8 +140,8 @@ def _draw(claims: DataFrame, used: DataFrame) -> tuple[DataFrame, int]:
     )
     drawn = _draw_independently(claims, used, claim_count + used_count)
     # A serial is drawn at most once per counter, so these windows are tiny.
-    rival = "lag(start) OVER (PARTITION BY concat(series, ' ', serial), hoping_pair ORDER BY request_seq) AS rival_start"
-    drawn, collisions = materialize_and_measure(drawn.selectExpr("*", rival), "count(rival_start)")
+    rival = "lag(start) OVER (PARTITION BY concat(series, ' ', serial), hoping_pair ORDER BY request_seq)"
+    drawn, collisions = materialize_and_measure(drawn.selectExpr("*", f"{rival} AS rival_start"), "count(rival_start)")
     if not collisions:
         return drawn, hopeful_count
 

@@ -13,13 +13,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedbook.functions.sql import exprs, quoted
+from deedbook.functions.sql import exprs
 from deedbook.operators.lineage import materialize
 from deedbook.session import shuffle_partitions, task_rows
 
 _BLOCKS_PER_PARTITION = 4
 _SAMPLES_PER_BLOCK = 20
-_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+_EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 class Scan(NamedTuple):
@@ -118,6 +118,7 @@ def ordered_groups(
     """
     cuts = _find_cuts(rows, by, order, largest)
     if cuts or not by:
+        # Without the explicit shuffle, rows that are already partitioned by group would stay in one task.
         rows = _with_block(rows, by, order, cuts).repartition(*by, "_block")
     return OrderedGroups(rows, by, order, bool(cuts))
 
@@ -139,7 +140,9 @@ def nulls_last(*columns: str) -> list[str]:
     return [key for column in columns for key in (f"{column} IS NULL", column)]
 
 
-def collapse_runs(rows: DataFrame, key: str, time: str, row_id: str, values: Sequence[str]) -> DataFrame:
+def collapse_runs(
+    rows: DataFrame, key: str, time: str, row_id: str, values: Sequence[str], largest: int | None = None
+) -> DataFrame:
     """Turn each key's events, ordered by time and id, into one period per run of equal values.
 
     Returns the key, ``run_number`` from 1, the values, ``valid_from``, ``valid_to`` (the start of the next run,
@@ -147,7 +150,7 @@ def collapse_runs(rows: DataFrame, key: str, time: str, row_id: str, values: Seq
     """
     state = _struct(values)
     events = (
-        ordered_groups(rows, [key], [time, row_id])
+        ordered_groups(rows, [key], [time, row_id], largest)
         .scan(state_before=previous(state), next_time=following(time))
         .scan(run_number=running_total(f"int(NOT {state} <=> state_before)"))
         .rows
@@ -191,18 +194,23 @@ def _find_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str], largest
         .orderBy("place")
         .limit(2 * max_blocks)
     )
-    return [cut for (cut,) in cuts.select(F.to_json("place", {"timestampNTZFormat": _TIME_FORMAT})).collect()]
+    return [cut for (cut,) in cuts.select(F.to_json("place", _EXACT_JSON)).collect()]
 
 
 def _with_block(rows: DataFrame, by: Sequence[str], order: Sequence[str], cuts: list[str]) -> DataFrame:
     """Add ``_block``: a number that no other block of any group has, or null in a group without cuts."""
-    place, group = _place(by, order), _struct(by)
-    place_type = rows.selectExpr(place).dtypes[0][1]
-    listed = quoted(f"[{','.join(cuts)}]")
-    bounds = f"from_json({listed}, 'array<{place_type}>', map('timestampNTZFormat', {quoted(_TIME_FORMAT)}))"
-    # A binary search for the number of cuts at or before the row.
-    steps = ", ".join(str(1 << power) for power in range(len(cuts).bit_length(), -1, -1))
-    passed = f"aggregate(array({steps}), 0, (_n, _step) -> IF(get({bounds}, _n + _step - 1) <= {place}, _n + _step, _n))"
-    block = f"""CASE {group} WHEN get({bounds}, _passed - 1).grp THEN 2 * _passed
-        WHEN get({bounds}, _passed).grp THEN 2 * _passed + 1 END"""
-    return rows.selectExpr("*", f"{passed} AS _passed").selectExpr("* EXCEPT (_passed)", f"{block} AS _block")
+    place = F.expr(_place(by, order))
+    place_type = rows.select(place).dtypes[0][1]
+    listed = F.from_json(F.lit(f"[{','.join(cuts)}]"), f"array<{place_type}>", _EXACT_JSON)
+    # A binary search for the number of cuts at or before the row. Its steps are written out because Spark
+    # compiles these, whereas it interprets a lambda several times more slowly.
+    steps, passed = [], "0"
+    for stride in (1 << power for power in reversed(range(len(cuts).bit_length()))):
+        steps.append(f"{passed} + IF(get(_cuts, {passed} + {stride - 1}) <= _place, {stride}, 0) AS _passed_{stride}")
+        passed = f"_passed_{stride}"
+    block = f"""CASE _place.grp WHEN get(_cuts, {passed} - 1).grp THEN 2 * {passed}
+        WHEN get(_cuts, {passed}).grp THEN 2 * {passed} + 1 END"""
+    searched = rows.withColumns({"_place": place.cast(place_type), "_cuts": listed}).selectExpr("*", *steps)
+    found = searched.selectExpr(*rows.columns, f"{block} AS _found")
+    # A filter cannot be pushed through a generator, so the optimizer never inlines the search into one.
+    return found.selectExpr("* EXCEPT (_found)", "explode(array(_found)) AS _block")

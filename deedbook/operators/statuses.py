@@ -27,9 +27,12 @@ def document_standings(documents: DataFrame, history: DataFrame) -> DataFrame:
 def first_sendings(history: DataFrame) -> DataFrame:
     """Per sent document: ``sent_at`` and the channel of its first SENT event, and the first ``signed_at`` after it."""
     sent = first_per_group(history.where("status_code = 'SENT'"), ["document_id"], "status_date, status_history_id")
-    sent = sent.selectExpr("document_id", "delivery_channel_code", "status_date AS sent_at", "status_history_id AS sent_id")
+    sent = sent.selectExpr(
+        "document_id", "delivery_channel_code", "status_date AS sent_at", "status_history_id AS sent_id"
+    )
     signed = history.where("status_code = 'SIGNED'").select("document_id", "status_date", "status_history_id")
-    answers = skew_join(signed, sent, "document_id", "inner").where("(status_date, status_history_id) > (sent_at, sent_id)")
+    is_later = "(status_date, status_history_id) > (sent_at, sent_id)"
+    answers = skew_join(signed, sent, "document_id", "inner").where(is_later)
     first_answers = answers.groupBy("document_id").agg(F.min("status_date").alias("signed_at"))
     return sent.drop("sent_id").join(first_answers, "document_id", "left")
 

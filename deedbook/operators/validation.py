@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from deedbook.functions.sql import exprs, filled, first_that_applies, quoted
 from deedbook.model.rules import ALL_RULES, ERROR, FIELD_RULES, INN_RULES, WARNING, Rule
 from deedbook.operators.groups import skew_join
+from deedbook.operators.lineage import materialize
 
 FINDING_COLUMNS = ("raw_id", "field_name", "error_code", "load_batch_id", "row_number", "severity")
 ROW_COUNTERS = ("total_rows", "valid_rows", "warning_rows", "invalid_rows")
 BATCH_STATUS = "IF(invalid_rows > 0, 'INVALID', 'VALIDATED')"
 
 _MAX_RULES = 63
+_INN_IN_BATCH = ["load_batch_id", "inn"]
 
 
 def apply_rules(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -26,19 +28,21 @@ def apply_rules(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def with_inn_flags(rows: DataFrame, counterparties: DataFrame) -> DataFrame:
-    """Add the flags that the tax number rules read. Numbers are compared exactly and untrimmed.
-
-    Repeats are counted by aggregation rather than by a window, because a dummy number can fill a huge batch.
-    """
-    repeated = rows.where(filled("inn")).groupBy("load_batch_id", "inn").count().where("count > 1")
-    repeated = repeated.selectExpr("load_batch_id", "inn", "true AS inn_is_repeated")
+    """Add the flags that the tax number rules read. Numbers are compared exactly and untrimmed."""
     stored = counterparties.select("inn").distinct().selectExpr("inn", "true AS inn_is_stored")
-    return skew_join(skew_join(rows, stored, "inn"), repeated, ["load_batch_id", "inn"])
+    return skew_join(skew_join(rows, stored, "inn"), _repeated_inns(rows), _INN_IN_BATCH)
+
 
+def check_rows(raw: DataFrame, counterparties: DataFrame, batches: DataFrame | None = None) -> DataFrame:
+    """Apply the whole catalog to all rows, or to those of the given batches.
 
-def check_rows(raw: DataFrame, counterparties: DataFrame) -> DataFrame:
-    """Apply the whole catalog. Adds ``rule_hits``, the counts by severity and the new ``processing_status``."""
-    flagged = with_inn_flags(apply_rules(raw, FIELD_RULES), counterparties)
+    Adds ``rule_hits``, the counts by severity and the new ``processing_status``.
+    """
+    rows = apply_rules(raw, FIELD_RULES)
+    if batches is not None:
+        # Spark would push a semi join below the rules, and so shuffle whole forms in place of their hits.
+        rows = skew_join(rows, batches.select("load_batch_id"), "load_batch_id", "inner")
+    flagged = with_inn_flags(rows, counterparties)
     rows = flagged.withColumn("rule_hits", F.expr(f"rule_hits | {_hit_bits(INN_RULES, len(FIELD_RULES))}"))
     counted = rows.selectExpr(
         "* EXCEPT (processing_status)",
@@ -49,6 +53,15 @@ def check_rows(raw: DataFrame, counterparties: DataFrame) -> DataFrame:
     return counted.selectExpr("*", f"{status} AS processing_status")
 
 
+def without_errors(raw: DataFrame) -> DataFrame:
+    """The rows that ``check_rows`` would not call INVALID, found without looking for warnings.
+
+    The repeated numbers are usually few. Once they are written Spark knows that, and leaves the wide rows in place.
+    """
+    sound = raw.where(f"{_hit_bits([rule for rule in FIELD_RULES if rule.severity == ERROR])} = 0")
+    return skew_join(sound, materialize(_repeated_inns(raw)), _INN_IN_BATCH, "left_anti")
+
+
 def hit_rules(rules: Sequence[Rule] = ALL_RULES) -> str:
     """SQL for the list of rules set in ``rule_hits``, each with its field, code, severity and message."""
     described = ", ".join(
@@ -97,6 +110,12 @@ def open_batches(batches: DataFrame) -> DataFrame:
     return batches.where("load_status <> 'IMPORTED'")
 
 
+def _repeated_inns(rows: DataFrame) -> DataFrame:
+    """Counted by aggregation rather than by a window, because one dummy number can fill a huge batch."""
+    repeated = rows.where(filled("inn")).groupBy(_INN_IN_BATCH).count().where("count > 1")
+    return repeated.selectExpr(*_INN_IN_BATCH, "true AS inn_is_repeated")
+
+
 def _hit_bits(rules: Sequence[Rule], first_bit: int = 0) -> str:
     if first_bit + len(rules) > _MAX_RULES:
         raise ValueError(f"One pass applies at most {_MAX_RULES} rules; split the catalog.")

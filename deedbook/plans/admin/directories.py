@@ -1,9 +1,10 @@
-"""Sorted lists of users, own signatories and templates."""
+"""Sorted lists of users, own companies, their signatories and their templates."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from deedbook.functions.sql import one_of
 from deedbook.model.codes import USER_ROLES
+from deedbook.operators.presentation import with_code_names
 from deedbook.operators.sequences import nulls_last, number_rows
 from deedbook.sources.warehouse import Tables
 
@@ -20,6 +21,17 @@ def active_users(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def user_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """All users, active or not, with the display name of their role."""
+    return with_code_names(Tables(spark, folder)["app_users"])
+
+
+def entity_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """The own companies by short name."""
+    entities = Tables(spark, folder)["legal_entities"].select("legal_entity_id", "short_name", "full_name")
+    return number_rows(entities, "sort_position", ["short_name", "legal_entity_id"])
+
+
 def signatory_directory(spark: SparkSession, folder: str) -> DataFrame:
     """Who signs or signed for each own company, active signatories first."""
     signatories = _with_entity_name(Tables(spark, folder), "legal_entity_signatories")

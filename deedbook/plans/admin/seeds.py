@@ -72,10 +72,11 @@ def upsert_users(warehouse: Warehouse, offered: DataFrame, as_of: datetime) -> D
     users = warehouse["app_users"]
     offered = first_per_group(offered.where(one_of("role_code", USER_ROLES)), ["username"], "position DESC")
     kept = users.join(offered, "username", "left_anti").selectExpr("*", "'KEPT' AS change")
-    updated = offered.join(users.select("username", "user_id", "created_at"), "username")
-    inserted = offered.join(users, "username", "left_anti").selectExpr("*", f"{timestamp(as_of)} AS created_at")
-    inserted = assign_ids(inserted, "user_id", greatest_ids(warehouse, "app_users")["app_users"], ["position"])
-    changed = union_all([updated.selectExpr("*", "'UPDATED' AS change"), inserted.selectExpr("*", "'INSERTED' AS change")])
+    updated = offered.join(users.selectExpr("username", "user_id", "created_at", "'UPDATED' AS change"), "username")
+    inserted = offered.join(users, "username", "left_anti")
+    inserted = inserted.selectExpr("*", f"{timestamp(as_of)} AS created_at", "'INSERTED' AS change")
+    last_id = greatest_ids(warehouse, "app_users")["app_users"]
+    changed = materialize(union_all([updated, assign_ids(inserted, "user_id", last_id, ["position"])]))
     warehouse.commit(Merge("app_users", changed))
     return union_all([kept, changed]).select(
         "username", "user_id", "full_name", "role_code", "email", "is_active", "created_at", "change"
@@ -127,26 +128,7 @@ def upsert_templates(warehouse: Warehouse, offered: DataFrame) -> DataFrame:
     ``template_version``, ``is_active`` and ``content``; a null content keeps the stored file. An offer that would
     give a company a second active template of one type is refused.
     """
-    stored, slot = warehouse["document_templates"], ["legal_entity_id", "document_type_code"]
-    entities = entities_by_name(warehouse["legal_entities"])
-    in_use = stored.where("is_active").groupBy(slot).agg(F.expr("collect_list(struct(template_path)) AS in_use"))
-    same_path = first_per_group(stored, ["template_path"], "template_id DESC, legal_entity_id, list_position")
-    refusals = {
-        "UNKNOWN_ENTITY": "legal_entity_id IS NULL",
-        "UNKNOWN_TYPE": f"NOT {one_of('document_type_code', DOCUMENT_TYPES)}",
-        "ACTIVE_CONFLICT": "is_active AND exists(in_use, other -> NOT other.template_path <=> template_path)",
-    }
-    rivals = f"count_if(is_active AND refusal IS NULL) OVER (PARTITION BY {', '.join(slot)} ORDER BY position)"
-    verdict = first_that_applies({"ACTIVE_CONFLICT": f"is_active AND {rivals} > 1", "INSERTED": "old IS NULL"}, "UPDATED")
-    decided = (
-        first_per_group(offered, ["template_path"], "position DESC")
-        .join(entities.selectExpr("short_name AS legal_entity_short_name", "legal_entity_id"), "legal_entity_short_name", "left")
-        .join(in_use, slot, "left")
-        .join(same_path.selectExpr("template_path", "struct(*) AS old"), "template_path", "left")
-        .selectExpr("*", f"{first_that_applies(refusals, None)} AS refusal")
-        .selectExpr("*", f"coalesce(refusal, {verdict}) AS outcome")
-    )
-    decided, count = materialize_and_measure(decided, "count(*)")
+    decided, count = materialize_and_measure(_decide_templates(warehouse, offered), "count(*)")
     last_id = greatest_ids(warehouse, "document_templates")["document_templates"]
     counted = ordered_groups(decided, [], ["position"], count).scan(added=running_total("int(outcome = 'INSERTED')"))
     is_accepted = "outcome IN ('INSERTED', 'UPDATED')"
@@ -169,6 +151,30 @@ def _stored_codes(tables: Tables, dictionary: str) -> DataFrame:
     return codes.selectExpr("*", f"{quoted(dictionary)} AS dictionary", "true AS is_stored")
 
 
+def _decide_templates(tables: Tables, offered: DataFrame) -> DataFrame:
+    """The offers with their company, their ``outcome``, and as ``old`` the stored template with the same path."""
+    stored, slot = tables["document_templates"], ["legal_entity_id", "document_type_code"]
+    entities = entities_by_name(tables["legal_entities"])
+    entities = entities.selectExpr("short_name AS legal_entity_short_name", "legal_entity_id")
+    in_use = stored.where("is_active").groupBy(slot).agg(F.expr("collect_list(struct(template_path)) AS in_use"))
+    same_path = first_per_group(stored, ["template_path"], "template_id DESC, legal_entity_id, list_position")
+    against_stored = {
+        "UNKNOWN_ENTITY": "legal_entity_id IS NULL",
+        "UNKNOWN_TYPE": f"NOT {one_of('document_type_code', DOCUMENT_TYPES)}",
+        "ACTIVE_CONFLICT": "is_active AND exists(in_use, other -> NOT other.template_path <=> template_path)",
+    }
+    so_far = f"count_if(is_active AND refusal IS NULL) OVER (PARTITION BY {', '.join(slot)} ORDER BY position)"
+    among_offers = {"ACTIVE_CONFLICT": f"is_active AND {so_far} > 1", "INSERTED": "old IS NULL"}
+    return (
+        first_per_group(offered, ["template_path"], "position DESC")
+        .join(entities, "legal_entity_short_name", "left")
+        .join(in_use, slot, "left")
+        .join(same_path.selectExpr("template_path", "struct(*) AS old"), "template_path", "left")
+        .selectExpr("*", f"{first_that_applies(against_stored, None)} AS refusal")
+        .selectExpr("*", f"coalesce(refusal, {first_that_applies(among_offers, 'UPDATED')}) AS outcome")
+    )
+
+
 def _with_templates(tables: Tables, accepted: DataFrame) -> DataFrame:
     """The own companies with the accepted templates in their lists, in place of the versions they replace."""
     replaced = accepted.select("old.legal_entity_id", "old.list_position")

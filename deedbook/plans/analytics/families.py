@@ -47,17 +47,13 @@ def effective_editions(spark: SparkSession, folder: str) -> DataFrame:
         "document_type_code = IF(parent_document_id IS NULL, 'CONTRACT', 'NEW_EDITION')"
     )
     traced = trace_roots(versions.selectExpr("document_id AS node", "parent_document_id AS parent"))
+    latest = "max(struct(document_date, document_id, document_number, depth))"
     in_force = "is_actual AND NOT is_archived AND current_status_code = 'SIGNED'"
     return (
         document_standings(versions, tables["document_status_history"])
         .join(traced.withColumnRenamed("node", "document_id"), "document_id")
         .groupBy("root")
-        .agg(
-            *exprs(
-                "count(*) - 1 AS edition_count",
-                f"max(struct(document_date, document_id, document_number, depth)) FILTER (WHERE {in_force}) AS effective",
-            )
-        )
+        .agg(*exprs("count(*) - 1 AS edition_count", f"{latest} FILTER (WHERE {in_force}) AS effective"))
         .selectExpr(
             "root AS document_id",
             "edition_count",

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedbook.functions.sql import blank_to_null, first_that_applies, timestamp
 from deedbook.model.form import CHANGEABLE_FIELDS
-from deedbook.operators import importing
 from deedbook.operators.groups import first_per_group, skew_join
 from deedbook.operators.ids import greatest_ids, last_used_ids
+from deedbook.operators.importing import new_counterparties
 from deedbook.operators.lineage import materialize, materialize_and_measure, union_all
 from deedbook.operators.sequences import collapse_runs
-from deedbook.operators.validation import check_rows
+from deedbook.operators.validation import without_errors
 from deedbook.session import DEFAULT_AS_OF, side_by_side
 from deedbook.sources.warehouse import Append, Merge, Replace, Tables, Warehouse
 
@@ -45,9 +45,8 @@ def upsert_counterparties(
     """
     warehouse = Warehouse(spark, folder, output)
     stored = _by_inn(warehouse)
-    raw = warehouse["requisites_raw"].selectExpr("*", "processing_status = 'IMPORTED' AS is_imported")
-    candidates = check_rows(raw, warehouse["counterparties"])
-    candidates = candidates.where("error_count = 0 AND NOT is_imported AND legal_form IS NOT NULL")
+    candidates = without_errors(warehouse["requisites_raw"])
+    candidates = candidates.where("processing_status <> 'IMPORTED' AND legal_form IS NOT NULL")
     winners = (
         first_per_group(candidates, ["inn"], "created_at DESC, raw_id DESC")
         .join(stored.selectExpr("inn", "counterparty_id AS stored_id", f"{_DETAILS} AS old"), "inn", "left")
@@ -59,14 +58,13 @@ def upsert_counterparties(
         lambda: greatest_ids(warehouse, "counterparties"),
         lambda: last_used_ids(warehouse, "counterparty_signatories", "bank_accounts"),
     )
-    numbered = importing.new_counterparties(winners.where("old IS NULL"), last_counterparty | last_others, ["raw_id"], count)
-    inserted = materialize(importing.counterparty_records(numbered))
+    unknown, known = winners.where("old IS NULL"), winners.where("old IS NOT NULL")
+    inserted = materialize(new_counterparties(unknown, last_counterparty | last_others, ["raw_id"], count))
+    change = "IF(old = new, 'KEPT', 'UPDATED') AS change"
     merged = union_all(
         [
             inserted.selectExpr("inn", "counterparty_id", "raw_id", f"{_DETAILS} AS new", "'INSERTED' AS change"),
-            winners.where("old IS NOT NULL").selectExpr(
-                "inn", "stored_id AS counterparty_id", "raw_id", "old", "new", "IF(old = new, 'KEPT', 'UPDATED') AS change"
-            ),
+            known.selectExpr("inn", "stored_id AS counterparty_id", "raw_id", "old", "new", change),
         ]
     )
     updates = merged.where("change = 'UPDATED'").select("counterparty_id", "new.*")
@@ -85,15 +83,16 @@ def upsert_counterparties(
         Append("audit_log", audit),
     )
     others = stored.join(winners, "inn", "left_anti").selectExpr("*", f"{_DETAILS} AS new", "'KEPT' AS change")
-    return union_all([merged, others]).selectExpr("inn", "counterparty_id", "new.*", "change", "raw_id AS source_raw_id")
+    everyone = union_all([merged, others])
+    return everyone.selectExpr("inn", "counterparty_id", "new.*", "change", "raw_id AS source_raw_id")
 
 
 def counterparty_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store and return the versions of each firm's details over all its valid forms, for point-in-time lookups."""
     warehouse = Warehouse(spark, folder, output)
-    valid = check_rows(warehouse["requisites_raw"], warehouse["counterparties"]).where("error_count = 0")
-    forms = materialize(valid.selectExpr("inn", "created_at", "raw_id", *_TRIMMED))
-    versions = collapse_runs(forms, "inn", "created_at", "raw_id", CHANGEABLE_FIELDS).selectExpr(
+    forms = without_errors(warehouse["requisites_raw"]).selectExpr("inn", "created_at", "raw_id", *_TRIMMED)
+    forms, count = materialize_and_measure(forms, "count(*)")
+    versions = collapse_runs(forms, "inn", "created_at", "raw_id", CHANGEABLE_FIELDS, count).selectExpr(
         "inn",
         "run_number AS version",
         *CHANGEABLE_FIELDS,

@@ -47,8 +47,8 @@ def import_lineage(spark: SparkSession, folder: str) -> DataFrame:
         "passport_data IS NOT NULL AS has_passport",
     )
     imported = tables["requisites_raw"].where("processing_status = 'IMPORTED'")
-    traced = skew_join(imported.join(tables["load_batches"], "load_batch_id", "left"), stored, "processed_counterparty_id")
-    return traced.selectExpr(
+    imported = imported.join(tables["load_batches"], "load_batch_id", "left")
+    return skew_join(imported, stored, "processed_counterparty_id").selectExpr(
         "raw_id",
         "load_batch_id",
         "source_file_name",

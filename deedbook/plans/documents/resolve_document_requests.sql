@@ -10,8 +10,10 @@ FROM (
             WHEN user_id IS NULL THEN 'UNKNOWN_USER'
             WHEN own_signatory_count IS NULL THEN 'NO_ENTITY_SIGNATORY'
             WHEN counterparty_signatory_id IS NULL THEN 'NO_COUNTERPARTY_SIGNATORY'
-            WHEN document_type_code = 'CONTRACT' AND parent_document_number NOT SIMILAR TO ' *' THEN 'PARENT_NOT_ALLOWED'
-            WHEN document_type_code <> 'CONTRACT' AND coalesce(parent_document_number, '') SIMILAR TO ' *' THEN 'PARENT_REQUIRED'
+            WHEN document_type_code = 'CONTRACT' AND parent_document_number NOT SIMILAR TO ' *'
+                THEN 'PARENT_NOT_ALLOWED'
+            WHEN document_type_code <> 'CONTRACT' AND coalesce(parent_document_number, '') SIMILAR TO ' *'
+                THEN 'PARENT_REQUIRED'
             ELSE 'RESOLVED'
         END AS outcome
     FROM (SELECT DISTINCT * FROM document_requests WHERE request_kind = 'CREATE')

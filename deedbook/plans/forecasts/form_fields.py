@@ -1,4 +1,4 @@
-"""Which field a value belongs to, judged by the value alone, to rescue cells under unknown labels."""
+"""Which field a value belongs to, told from the value alone, to rescue cells under unknown labels."""
 
 import re
 from datetime import datetime
@@ -13,11 +13,13 @@ from deedbook.functions.sql import lookup, timestamp
 from deedbook.model.form import FIELD_OF_LABEL
 from deedbook.operators.forms import form_cells
 from deedbook.operators.lineage import materialize_and_measure
+from deedbook.plans.intake.uploads import uploads_of
 from deedbook.sources.folders import output_folder
 from deedbook.sources.warehouse import Tables
 
 # Bank slots hold the same kinds of value, and so do the two addresses.
-KIND_OF_LABEL = {label: re.sub(r"_\d$|^(legal|mailing)_(?=address)", "", name) for label, name in FIELD_OF_LABEL.items()}
+_SLOT_OR_ADDRESS_TYPE = re.compile(r"_\d$|^(legal|mailing)_(?=address)")
+KIND_OF_LABEL = {label: _SLOT_OR_ADDRESS_TYPE.sub("", name) for label, name in FIELD_OF_LABEL.items()}
 
 # A value's shape has one character per run of capitals, small letters or digits: "ООО «Лес»" is "A «Aa»".
 _SHAPE = r"regexp_replace(regexp_replace(regexp_replace(value, r'\p{Lu}+', 'A'), r'\p{Ll}+', 'a'), '[0-9]+', '9')"
@@ -32,7 +34,7 @@ def suggest_form_fields(
     spark: SparkSession, folder: str, output: str | None = None, cutoff: datetime = datetime(2025, 12, 1)
 ) -> DataFrame:
     """A ``suggested_kind`` for each filled cell uploaded from the cut-off on, beside the kind that its label gives."""
-    cells = form_cells(Tables(spark, folder)["form_uploads"]).where("value <> ''")
+    cells = form_cells(uploads_of(Tables(spark, folder))).where("value <> ''")
     cells = cells.selectExpr(
         "*", f"{lookup('label', KIND_OF_LABEL)} AS known_kind", f"uploaded_at < {timestamp(cutoff)} AS is_past"
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from deedbook.functions.sql import one_of
 from deedbook.model.codes import COUNTERPARTY_TYPES, DOCUMENT_TYPES, REWORK_STATUSES
-from deedbook.operators.lineage import materialize, union_all
+from deedbook.operators.lineage import materialize_and_measure, union_all
 from deedbook.sources.folders import output_folder
 from deedbook.sources.warehouse import Tables
 
@@ -23,6 +23,9 @@ FEATURES = {
     "has_parent": "string(parent_document_id IS NOT NULL)",
 }
 
+# Pulls the effect of a rarely seen company or type towards zero, and matters less the more documents there are.
+_SHRINKAGE = 5
+
 
 def predict_rework(
     spark: SparkSession, folder: str, output: str | None = None, cutoff: date = date(2025, 1, 1)
@@ -47,8 +50,11 @@ def train_rework_model(documents: DataFrame) -> LogisticRegressionModel:
     """
     cells = _with_features(documents).groupBy(*FEATURES, F.col("is_reworked").cast("double").alias("label")).count()
     prior = documents.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label", "0.5D AS count")
-    cells = materialize(union_all([cells, prior]).repartition(1).sortWithinPartitions(*FEATURES, "label"))
-    return LogisticRegression(weightCol="count", regParam=1e-3, maxIter=50, tol=1e-5).fit(_encode(cells))
+    # One sorted partition fixes the order of floating-point sums, and so the model.
+    cells = union_all([cells, prior]).repartition(1).sortWithinPartitions(*FEATURES, "label")
+    cells, total = materialize_and_measure(cells, "sum(count)")
+    regression = LogisticRegression(weightCol="count", regParam=_SHRINKAGE / total, standardization=False, tol=1e-5)
+    return regression.fit(_encode(cells))
 
 
 def score_rework(documents: DataFrame, model_folder: str) -> DataFrame:

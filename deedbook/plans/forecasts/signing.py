@@ -27,7 +27,11 @@ def predict_signing_days(
     parties = tables["contract_links"].join(tables["counterparties"], "counterparty_id")
     sent = tables["contract_documents"].join(parties, "contract_id")
     sent = sent.join(first_sendings(tables["document_status_history"]), "document_id").selectExpr(
-        "document_id", *FEATURES, "sent_at", "signed_at", f"{seconds_between('sent_at', 'signed_at')} / 86400 AS actual_days"
+        "document_id",
+        *FEATURES,
+        "sent_at",
+        "signed_at",
+        f"{seconds_between('sent_at', 'signed_at')} / 86400 AS actual_days",
     )
     sent, model_folder = materialize(sent), output_folder(spark, output)
     train_signing_model(sent.where(f"signed_at < {timestamp(cutoff)}")).write.parquet(model_folder)

@@ -1,11 +1,10 @@
 """Importing staged batches into the core tables, and the whole intake from upload to counterparty."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from deedbook.functions.sql import timestamp
 from deedbook.model.form import BANK_FIELDS
@@ -16,24 +15,18 @@ from deedbook.operators.lineage import materialize, materialize_and_measure, uni
 from deedbook.operators.marts import counterparty_completeness
 from deedbook.plans.intake.uploads import staging_changes
 from deedbook.plans.intake.validation import check_batches, choose_batches, refusals, replace_findings
-from deedbook.session import DEFAULT_AS_OF, side_by_side
+from deedbook.session import DEFAULT_AS_OF, in_background, side_by_side
 from deedbook.sources.warehouse import Append, Change, Merge, Tables, Warehouse
 
-_IMPORT_ORDER = ["load_batch_id", "raw_id"]
 _IS_IMPORTED = "outcome = 'IMPORTED'"
 
 
-class Verdicts(NamedTuple):
-    """Batches with their counters and import outcome, their checked rows, and how many rows these are."""
+class _Verdicts(NamedTuple):
+    """Batches with their counters and import outcome, their checked rows, and how many rows are to be imported."""
 
     batches: DataFrame
     rows: DataFrame
-    row_count: int
-
-    def number_imported_rows(self, last_ids: dict[str, int]) -> DataFrame:
-        """The rows of the imported batches with their new ids."""
-        imported = validation.rows_of(self.batches.where(_IS_IMPORTED), self.rows)
-        return importing.new_counterparties(imported, last_ids, _IMPORT_ORDER, self.row_count)
+    imported_rows: int
 
 
 def import_batches(
@@ -43,15 +36,17 @@ def import_batches(
     batch_ids: Sequence[int] | None = None,
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Validate and import the chosen batches, or all, and return each one's outcome and what it added."""
+    """Validate and import the chosen batches, or all, and return each one's outcome and what it added.
+
+    Each imported row becomes a counterparty with its entrepreneur details, bank accounts and one active signatory.
+    """
     warehouse = Warehouse(spark, folder, output)
     batches, unknown = choose_batches(warehouse, batch_ids)
-    verdicts = _judge(warehouse, validation.open_batches(batches))
-    changes, _ = _import_changes(warehouse, verdicts, as_of, unknown)
-    warehouse.commit(*changes)
+    verdicts = _decide(warehouse, validation.open_batches(batches))
+    records = materialize(_records(warehouse, verdicts, _ids_to_count_on_from(warehouse, verdicts)))
+    warehouse.commit(*_import_changes(warehouse, verdicts, records, as_of, unknown))
     done = batches.where("load_status = 'IMPORTED'").selectExpr("load_batch_id", "'IMP-ALREADY-IMPORTED' AS outcome")
-    outcomes = union_all([verdicts.batches.select("load_batch_id", "outcome"), done, unknown])
-    return importing.count_imports(outcomes, verdicts.rows)
+    return importing.count_imports(union_all([verdicts.batches, done, unknown]), records)
 
 
 def import_counterparty_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,14 +68,17 @@ def onboard_counterparties(
     onboard_uploads(warehouse, warehouse["form_uploads"], as_of)
     readiness = counterparty_completeness(warehouse).select("counterparty_id", "is_ready_for_contract")
     imports = warehouse["onboarding_outcomes"].withColumnRenamed("outcome", "import_outcome")
-    imports = imports.join(readiness, "counterparty_id", "left")
-    return warehouse["upload_outcomes"].join(imports, "load_batch_id", "left").selectExpr(
-        "upload_id",
-        "coalesce(import_outcome, outcome) AS outcome",
-        "inn",
-        "error_count",
-        "warning_count",
-        "is_ready_for_contract",
+    return (
+        warehouse["upload_outcomes"]
+        .join(imports.join(readiness, "counterparty_id", "left"), "load_batch_id", "left")
+        .selectExpr(
+            "upload_id",
+            "coalesce(import_outcome, outcome) AS outcome",
+            "inn",
+            "error_count",
+            "warning_count",
+            "is_ready_for_contract",
+        )
     )
 
 
@@ -92,52 +90,63 @@ def onboard_uploads(warehouse: Warehouse, uploads: DataFrame, as_of: datetime) -
     """
     warehouse.commit(*staging_changes(warehouse, uploads, as_of))
     waiting = warehouse.unseen(warehouse["upload_outcomes"].where("outcome = 'STAGED'"), "onboarding_outcomes")
-    if waiting.isEmpty():
+    (first_id,) = waiting.selectExpr("min(load_batch_id)").first()
+    if first_id is None:
         return
-    verdicts = _judge(warehouse, warehouse["load_batches"].join(waiting, "load_batch_id", "left_semi"))
-    changes, imported = _import_changes(warehouse, verdicts, as_of)
-    traced = verdicts.batches.join(imported.select("load_batch_id", "counterparty_id"), "load_batch_id", "left")
-    warehouse.commit(*changes, Append("onboarding_outcomes", traced))
+    # The bound reaches the scans of both staging tables, which then skip everything staged earlier.
+    recent = warehouse["load_batches"].where(f"load_batch_id >= {first_id}")
+    verdicts = _decide(warehouse, recent.join(waiting, "load_batch_id", "left_semi"))
+    records = materialize(_records(warehouse, verdicts, _ids_to_count_on_from(warehouse, verdicts)))
+    traced = verdicts.batches.join(records.select("load_batch_id", "counterparty_id"), "load_batch_id", "left")
+    warehouse.commit(*_import_changes(warehouse, verdicts, records, as_of), Append("onboarding_outcomes", traced))
 
 
-def _judge(tables: Tables, batches: DataFrame) -> Verdicts:
-    checked, count = materialize_and_measure(check_batches(tables, batches), "count(*)")
+def _decide(tables: Tables, batches: DataFrame) -> _Verdicts:
+    checked = materialize(check_batches(tables, batches))
     decided = importing.decide_imports(validation.judge_batches(batches, checked), checked)
-    return Verdicts(materialize(decided), checked, count)
+    decided, first_id, imported_rows = materialize_and_measure(
+        decided, "coalesce(min(load_batch_id), 0)", f"coalesce(sum(IF({_IS_IMPORTED}, total_rows, 0)), 0)"
+    )
+    # True of every row, but Spark passes the bound on to the tables that the batches are joined with.
+    return _Verdicts(decided.where(f"load_batch_id >= {first_id}"), checked, imported_rows)
 
 
-def _dry_run(tables: Tables) -> DataFrame:
-    verdicts, last_ids = side_by_side(
+def _ids_to_count_on_from(tables: Tables, verdicts: _Verdicts) -> dict[str, int]:
+    counterparties, others = side_by_side(
         tables.spark,
-        lambda: _judge(tables, validation.open_batches(tables["load_batches"])),
-        lambda: greatest_ids(tables, *IMPORT_TARGETS),
+        lambda: last_id_with_room(tables, "counterparties", verdicts.imported_rows),
+        lambda: last_used_ids(tables, "counterparty_signatories", "bank_accounts"),
     )
-    return importing.counterparty_records(verdicts.number_imported_rows(last_ids))
+    return {"counterparties": counterparties, **others}
+
+
+def _records(tables: Tables, verdicts: _Verdicts, last_ids: Mapping[str, int]) -> DataFrame:
+    forms = validation.rows_of(verdicts.batches.where(_IS_IMPORTED), tables["requisites_raw"])
+    return importing.new_counterparties(forms, last_ids, ["load_batch_id", "raw_id"], verdicts.imported_rows)
+
+
+def _dry_run(tables: Tables) -> DataFrame:
+    last_ids = in_background(tables.spark, lambda: greatest_ids(tables, *IMPORT_TARGETS))
+    verdicts = _decide(tables, validation.open_batches(tables["load_batches"]))
+    return _records(tables, verdicts, last_ids.result())
 
 
 def _import_changes(
-    warehouse: Warehouse, verdicts: Verdicts, as_of: datetime, *also_refused: DataFrame
-) -> tuple[list[Change], DataFrame]:
-    """Everything that an import writes, and the imported rows with their new ids."""
-    last_ids, last_ids["counterparties"] = side_by_side(
-        warehouse.spark,
-        lambda: last_used_ids(warehouse, "counterparty_signatories", "bank_accounts"),
-        lambda: last_id_with_room(warehouse, "counterparties", verdicts.row_count),
-    )
-    imported = materialize(verdicts.number_imported_rows(last_ids))
-    records = importing.counterparty_records(imported)
+    warehouse: Warehouse, verdicts: _Verdicts, records: DataFrame, as_of: datetime, *also_refused: DataFrame
+) -> list[Change]:
     refused = verdicts.batches.where(f"NOT {_IS_IMPORTED}")
-    marks = {"processing_status": F.lit("IMPORTED"), "processed_counterparty_id": F.col("counterparty_id")}
-    raw = union_all([imported.withColumns(marks), validation.rows_of(refused, verdicts.rows)])
+    imported = records.selectExpr(
+        "raw_id", "'IMPORTED' AS processing_status", "counterparty_id AS processed_counterparty_id"
+    )
     batches = verdicts.batches.selectExpr(
         "* EXCEPT (load_status, imported_at)",
         f"IF({_IS_IMPORTED}, 'IMPORTED', load_status) AS load_status",
         f"IF({_IS_IMPORTED}, {timestamp(as_of)}, imported_at) AS imported_at",
     )
-    changes = [
+    return [
         Append("counterparties", records),
         Append("counterparty_signatories", records),
-        Merge("requisites_raw", raw),
+        Merge("raw_row_states", union_all([imported, validation.rows_of(refused, verdicts.rows)])),
         Merge("load_batches", batches),
         replace_findings(warehouse, verdicts.batches, verdicts.rows, as_of),
         Merge(
@@ -146,4 +155,3 @@ def _import_changes(
             removed=validation.rows_of(verdicts.batches, warehouse["rejected_batches"]),
         ),
     ]
-    return changes, imported

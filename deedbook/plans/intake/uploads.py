@@ -13,17 +13,17 @@ from deedbook.operators.lineage import materialize, materialize_and_measure
 from deedbook.operators.sequences import ordered_groups, running_total
 from deedbook.session import DEFAULT_AS_OF, side_by_side
 from deedbook.sources.warehouse import Append, Change, Replace, Tables, Warehouse
-from deedbook.sources.workbooks import read_upload_folder
+from deedbook.sources.workbooks import read_upload_folder, spread_over_cores
 
 
 def read_workbook_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Every labelled row of every sheet of every upload, with its normalized label and cleaned value."""
-    return forms.workbook_cells(Tables(spark, folder)["form_uploads"])
+    return forms.workbook_cells(uploads_of(Tables(spark, folder)))
 
 
 def parse_forms(spark: SparkSession, folder: str) -> DataFrame:
     """One record of form fields per upload whose chosen sheet can be read. Values are neither cut nor checked."""
-    uploads = Tables(spark, folder)["form_uploads"].select("upload_id", "sheet_name", "content")
+    uploads = uploads_of(Tables(spark, folder)).select("upload_id", "sheet_name", "content")
     return forms.form_records(uploads).where("problem IS NULL").selectExpr("upload_id", *forms.RECORD_COLUMNS)
 
 
@@ -34,7 +34,7 @@ def preview_form_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 def unknown_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The labels that match no field and how many values they hide, as candidates for the label lists."""
-    cells = forms.form_cells(Tables(spark, folder)["form_uploads"])
+    cells = forms.form_cells(uploads_of(Tables(spark, folder)))
     return (
         cells.where(f"NOT {one_of('label', FIELD_OF_LABEL)}")
         .groupBy("label")
@@ -95,12 +95,17 @@ def ingest_workbook_files(
     return warehouse["upload_outcomes"].drop("uploaded_at", "byte_count")
 
 
+def uploads_of(tables: Tables) -> DataFrame:
+    """The uploads table, ready to be unpacked on all cores."""
+    return spread_over_cores(tables["form_uploads"])
+
+
 def staging_changes(tables: Tables, uploads: DataFrame, as_of: datetime) -> list[Change]:
     """The changes that give each usable upload a batch with one raw row, and quarantine the others.
 
     Uploads that an earlier commit dealt with are skipped, so staging them again changes nothing.
     """
-    uploads = tables.unseen(uploads, "upload_outcomes")
+    uploads = tables.unseen(spread_over_cores(uploads), "upload_outcomes")
     (screened, count), last = side_by_side(
         tables.spark,
         lambda: materialize_and_measure(forms.screen_uploads(uploads, tables["app_users"]), "count(*)"),

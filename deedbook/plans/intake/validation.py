@@ -1,6 +1,6 @@
 """Checking staged forms against the quality rules."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +12,12 @@ from deedbook.model.codes import LOAD_STATUSES
 from deedbook.operators import validation
 from deedbook.operators.groups import skew_join
 from deedbook.operators.lineage import materialize, materialize_and_measure
-from deedbook.operators.presentation import BATCH_HEADERS
+from deedbook.operators.presentation import BATCH_HEADERS, FINDING_HEADERS, localize
 from deedbook.operators.sequences import descending, number_rows
 from deedbook.operators.validation import FINDING_COLUMNS, ROW_COUNTERS
 from deedbook.session import DEFAULT_AS_OF
+from deedbook.sources.folders import output_folder
+from deedbook.sources.reports import write_report
 from deedbook.sources.warehouse import Change, Merge, Replace, Tables, Warehouse
 
 
@@ -79,7 +81,7 @@ def validate_batches(
     judged = validation.judge_batches(batches, checked)
     changes = [
         replace_findings(warehouse, batches, checked, as_of),
-        Merge("requisites_raw", checked),
+        Merge("raw_row_states", checked),
         Merge("load_batches", judged),
     ]
     if batch_ids is not None:
@@ -104,6 +106,26 @@ def findings_report(spark: SparkSession, folder: str, batch_ids: Sequence[int] |
     )
 
 
+def export_findings_report(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    file_format: str = "parquet",
+    as_of: datetime = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Write the findings of the open batches into the new folder ``output`` under Russian headers, for the senders.
+
+    Returns the same rows under their plain column names.
+    """
+    tables = Tables(spark, folder)
+    headers = {"load_batch_id": BATCH_HEADERS["load_batch_id"], **FINDING_HEADERS}
+    found = validation.findings(check_batches(tables, validation.open_batches(tables["load_batches"])))
+    found = materialize(found.withColumn("created_at", F.expr(timestamp(as_of))).select(*headers))
+    in_order = found.orderBy("load_batch_id", "severity", "field_name", "row_number", "error_code")
+    write_report(localize(in_order, headers), output_folder(spark, output), file_format)
+    return found
+
+
 def batch_summary(spark: SparkSession, folder: str, batch_ids: Sequence[int] | None = None) -> DataFrame:
     """Status, counters and times of the chosen batches, or of all. Open batches are validated afresh."""
     tables = Tables(spark, folder)
@@ -111,9 +133,10 @@ def batch_summary(spark: SparkSession, folder: str, batch_ids: Sequence[int] | N
 
 
 def recent_batches(spark: SparkSession, folder: str, count: int = 7) -> DataFrame:
-    """The summaries of the newest batches, with a readable status. Only their own rows are validated."""
+    """The summaries of the newest batches, with a readable status. Their ids reach the scan of the raw rows."""
     tables = Tables(spark, folder)
-    newest = _summarize(tables, tables["load_batches"].orderBy(F.desc("load_batch_id")).limit(count))
+    ids = tables["load_batches"].select("load_batch_id").orderBy(F.desc("load_batch_id")).take(count)
+    newest = _summarize(tables, choose_batches(tables, [batch_id for (batch_id,) in ids])[0])
     return number_rows(newest, "sort_position", [descending("load_batch_id")], largest=count).selectExpr(
         "load_batch_id",
         "sort_position",
@@ -137,9 +160,22 @@ def choose_batches(tables: Tables, batch_ids: Sequence[int] | None) -> tuple[Dat
     return batches, chosen.join(batches, "load_batch_id", "left_anti")
 
 
-def check_batches(tables: Tables, batches: DataFrame) -> DataFrame:
-    """The raw rows of the batches, checked against all rules."""
-    return validation.check_rows(validation.rows_of(batches, tables["requisites_raw"]), tables["counterparties"])
+def check_batches(tables: Mapping[str, DataFrame], batches: DataFrame) -> DataFrame:
+    """What the rules say of each raw row of the batches. The forms are left behind before the first shuffle."""
+    checked = validation.check_rows(tables["requisites_raw"], tables["counterparties"], batches)
+    return checked.selectExpr(
+        "raw_id",
+        "load_batch_id",
+        "row_number",
+        "inn",
+        "inn_is_stored",
+        "legal_form",
+        "rule_hits",
+        "error_count",
+        "warning_count",
+        "processing_status",
+        "processed_counterparty_id",
+    )
 
 
 def replace_findings(warehouse: Warehouse, batches: DataFrame, checked: DataFrame, as_of: datetime) -> Change:

@@ -5,7 +5,8 @@ FROM (
         SELECT DISTINCT regexp_replace(document_number, '-[0-9]+$', '') AS series,
             regexp_extract(document_number, '[0-9]+$')::BIGINT AS serial
         FROM contract_documents
-        WHERE document_type_code IN ('CONTRACT', 'ADDITIONAL_AGREEMENT') AND document_number SIMILAR TO '(?s).*-[1-9][0-9]{0,8}'
+        WHERE document_type_code IN ('CONTRACT', 'ADDITIONAL_AGREEMENT')
+            AND document_number SIMILAR TO '(?s).*-[1-9][0-9]{0,8}'
     )
 )
 WHERE serial > below + 1

@@ -32,8 +32,10 @@ WITH cells AS (
 )
 SELECT table_name, row_id, column_name, rule
 FROM cells
-JOIN (FROM (SELECT DISTINCT part, column_name FROM cells), allowed WHERE part SIMILAR TO parts AND column_name SIMILAR TO column_names)
-    USING (part, column_name)
+JOIN (
+    FROM (SELECT DISTINCT part, column_name FROM cells)
+    JOIN allowed ON part SIMILAR TO parts AND column_name SIMILAR TO column_names
+) USING (part, column_name)
 WHERE value NOT SIMILAR TO pattern
 UNION
 SELECT table_name, row_id, column_name, 'NOT_NULL' FROM cells WHERE value IS NULL

@@ -1,5 +1,7 @@
-SELECT field_name, count(*) FILTER (value IS NULL) AS null_count, count(*) FILTER (value SIMILAR TO ' *') AS blank_count,
-    count(*) FILTER (value NOT SIMILAR TO ' *') AS filled_count, max(length(value)) FILTER (value NOT SIMILAR TO ' *') AS max_length,
+SELECT field_name, count(*) FILTER (value IS NULL) AS null_count,
+    count(*) FILTER (value SIMILAR TO ' *') AS blank_count,
+    count(*) FILTER (value NOT SIMILAR TO ' *') AS filled_count,
+    max(length(value)) FILTER (value NOT SIMILAR TO ' *') AS max_length,
     count(DISTINCT value) FILTER (value NOT SIMILAR TO ' *') AS distinct_count
 FROM (
     SELECT * EXCLUDE (raw_id, load_batch_id, row_number, source_sheet_name, counterparty_type, processing_status,

@@ -1,6 +1,7 @@
 """The quality of staged forms beyond a single batch: typing errors, trends and a profile of every field."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deedbook.functions import check_digits
 from deedbook.functions.sql import exprs, filled, month_of
@@ -22,8 +23,8 @@ MISTYPED = {
 def verify_check_digits(spark: SparkSession, folder: str) -> DataFrame:
     """Tax, registration and account numbers that have the right form but whose check digits reveal a typo."""
     checks = ", ".join(f"'{field}', IF({condition}, {field}, NULL)" for field, condition in MISTYPED.items())
-    raw = Tables(spark, folder)["requisites_raw"]
-    return raw.selectExpr("raw_id", f"stack({len(MISTYPED)}, {checks}) AS (field_name, value)").where("value IS NOT NULL")
+    failures = f"stack({len(MISTYPED)}, {checks}) AS (field_name, value)"
+    return Tables(spark, folder)["requisites_raw"].selectExpr("raw_id", failures).where("value IS NOT NULL")
 
 
 def quality_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,7 +58,7 @@ def approx_staging_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per form field: exact counts of null, blank and filled values, the greatest length, and about how many differ."""
     values = Tables(spark, folder)["requisites_raw"].unpivot([], list(FORM_FIELDS), "field_name", "value")
     values = values.selectExpr("*", f"IF({filled('value')}, value, NULL) AS text")
-    return values.groupBy("field_name").agg(
+    profile = values.groupBy("field_name").agg(
         *exprs(
             "count(*) - count(value) AS null_count",
             "count(value) - count(text) AS blank_count",
@@ -66,3 +67,5 @@ def approx_staging_profile(spark: SparkSession, folder: str) -> DataFrame:
             f"hll_sketch_estimate(hll_sketch_agg(text, {SKETCH_BITS})) AS distinct_estimate",
         )
     )
+    fields = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(FORM_FIELDS))).alias("field_name"))
+    return fields.join(profile, "field_name", "left").fillna(0, profile.drop("max_length").columns)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from deedbook.functions.sql import exprs
 from deedbook.model.tables import id_column
 from deedbook.operators import marts
-from deedbook.operators.ids import greatest_ids
 from deedbook.operators.lineage import materialize, union_all
 from deedbook.session import DEFAULT_AS_OF
 from deedbook.sources.warehouse import Merge, Replace, Tables, Warehouse
@@ -40,7 +39,7 @@ def refresh_registry(
 def build_registry(warehouse: Warehouse, tables: Mapping[str, DataFrame], as_of: datetime) -> None:
     """Store the full registry of the tables together with the greatest id of each log."""
     registry = marts.evaluate(marts.TRACED_REGISTRY, tables, as_of)
-    warehouse.commit(Replace(REGISTRY, registry), marks={REGISTRY: greatest_ids(tables, *_LOGS)})
+    warehouse.commit(Replace(REGISTRY, registry), marks={REGISTRY: _high_water_marks(tables)})
 
 
 def merge_increments(warehouse: Warehouse, tables: Mapping[str, DataFrame], as_of: datetime) -> DataFrame:
@@ -73,7 +72,7 @@ def merge_increments(warehouse: Warehouse, tables: Mapping[str, DataFrame], as_o
             "stored.generation_status_code AS previous_generation_status_code",
         )
     )
-    reached = {log: max(marks[log], greatest) for log, greatest in greatest_ids(increments, *_LOGS).items()}
+    reached = {log: max(marks[log], greatest) for log, greatest in _high_water_marks(increments).items()}
     if reached != marks:
         warehouse.commit(Merge(REGISTRY, merged.selectExpr(*fresh.columns)), marks={REGISTRY: reached})
     return merged.selectExpr(
@@ -86,3 +85,9 @@ def merge_increments(warehouse: Warehouse, tables: Mapping[str, DataFrame], as_o
         "last_status_date",
         "generation_status_code",
     )
+
+
+def _high_water_marks(logs: Mapping[str, DataFrame]) -> dict[str, int]:
+    """The greatest id of each log; for an empty one, a value below any id."""
+    marks = (logs[log].selectExpr(f"'{log}' AS log", f"max({id_column(log)}) AS mark") for log in _LOGS)
+    return {log: -(2**63) if mark is None else mark for log, mark in union_all(marks).collect()}

@@ -24,7 +24,8 @@ FROM (
         full_name NOT SIMILAR TO ' *' AS has_full_name,
         le AND inn SIMILAR TO '[0-9]{10}' OR ie AND inn SIMILAR TO '[0-9]{12}' AS has_valid_inn,
         le AND coalesce(kpp, '') SIMILAR TO '[0-9]{9}' OR ie AND kpp IS NULL AS has_valid_kpp,
-        le AND coalesce(ogrn, '') SIMILAR TO '[0-9]{13}' OR ie AND coalesce(ogrn, '') SIMILAR TO '[0-9]{15}' AS has_valid_ogrn,
+        le AND coalesce(ogrn, '') SIMILAR TO '[0-9]{13}'
+            OR ie AND coalesce(ogrn, '') SIMILAR TO '[0-9]{15}' AS has_valid_ogrn,
         coalesce(legal_address, '') NOT SIMILAR TO ' *' AS has_legal_address,
         coalesce(mailing_address, '') NOT SIMILAR TO ' *' AS has_mailing_address,
         counterparty_id IN (SELECT counterparty_id FROM counterparty_signatories WHERE is_active)

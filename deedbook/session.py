@@ -26,6 +26,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The workflow runs many more distinct stages than the default cache of generated classes holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The rule catalog makes generated methods too long for the JVM to compile; have Spark split those instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

@@ -14,7 +14,7 @@ from xml.sax.saxutils import escape
 from deedbook.sources.office import main_part, open_package, related_parts
 
 _PLACEHOLDER = re.compile(r"\{\{([^{}]*)\}\}")
-_ILLEGAL_IN_XML = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f￾￿]")
+_ILLEGAL_IN_XML = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]")
 
 # Stands on both sides of a field name in prepared text; XML cannot contain it.
 _MARK = "\0"
@@ -99,7 +99,7 @@ def _run_encoder(prefix: str) -> Callable[[str], str]:
         "\n": f"</{prefix}t><{prefix}br/>{reopen}",
         "\r": "&#13;",
     }
-    return lambda value: escape(_ILLEGAL_IN_XML.sub("�", value), special)
+    return lambda value: escape(_ILLEGAL_IN_XML.sub("\ufffd", value), special)
 
 
 def _fill(pieces: list[str], fields: Mapping[str, str], encode: Callable[[str], str]) -> str:

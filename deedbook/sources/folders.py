@@ -3,10 +3,14 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
+_SCOPE_PROPERTY = "deedbook.scratch"
+
 
 class Folder:
     """A folder on any file system that Spark can read."""
@@ -22,8 +26,8 @@ class Folder:
 
     @property
     def uri(self) -> str:
-        """The location as an escaped URI, for readers other than Spark."""
-        return self._path.toUri().toASCIIString()
+        """The location as an escaped URI, with the scheme by which programs other than Spark know it."""
+        return re.sub("^s3a:", "s3:", self._path.toUri().toASCIIString())
 
     def has(self, name: str) -> bool:
         """Whether the folder holds an entry of that name."""
@@ -48,13 +52,6 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(f"{self}/{name} was written by another job")
 
-    def create_for_this_run(self) -> None:
-        """Make the folder, which must be new, and have it removed when the application ends."""
-        if self._files.exists(self._path):
-            raise FileExistsError(str(self))
-        self._files.mkdirs(self._path)
-        self._files.deleteOnExit(self._path)
-
     def _child(self, name: str):
         return self._new_path(self._path, name)
 
@@ -80,12 +77,40 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """An unused place in the shared folder for an intermediate result, removed when the application ends."""
-    return f"{_scratch_root(spark, shared_root(spark))}/{uuid.uuid4().hex}"
+    """An unused place in the shared folder for an intermediate result.
+
+    It is removed when the application ends or, inside a ``scratch_scope``, when that does.
+    """
+    scope = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY)
+    return f"{scope or _session_scratch(spark, shared_root(spark))}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results that this thread makes inside the block, so that endless jobs leave none."""
+    context, scratch = spark.sparkContext, _Scratch(spark, shared_root(spark))
+    outer = context.getLocalProperty(_SCOPE_PROPERTY)
+    context.setLocalProperty(_SCOPE_PROPERTY, str(scratch))
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE_PROPERTY, outer)
+        scratch.remove()
+
+
+class _Scratch(Folder):
+    """A new folder under a random name. These are the only folders that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent}/deedbook-scratch/{uuid.uuid4().hex}")
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
 
 
 @lru_cache(maxsize=16)
-def _scratch_root(spark: SparkSession, shared: str) -> str:
-    folder = Folder(spark, f"{shared}/deedbook-scratch/{uuid.uuid4().hex}")
-    folder.create_for_this_run()
-    return str(folder)
+def _session_scratch(spark: SparkSession, parent: str) -> str:
+    return str(_Scratch(spark, parent))

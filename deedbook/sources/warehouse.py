@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from deedbook.model.tables import EXPORTED, NESTED, TABLES, id_column
+from deedbook.model.tables import EXPORTED, INBOX, NESTED, OVERLAYS, TABLES, id_column
 from deedbook.operators.groups import first_per_group
 from deedbook.session import side_by_side
 from deedbook.sources.folders import Folder, output_folder
@@ -74,7 +74,8 @@ class Tables(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = self._unnest(name) if name in NESTED else self._read(name)
+            rows = self._unnest(name) if name in NESTED else self._read(name)
+            self._opened[name] = self._overlay(rows, OVERLAYS[name]) if OVERLAYS.get(name) in self else rows
         return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:
@@ -131,6 +132,12 @@ class Tables(Mapping[str, DataFrame]):
         newest = changes if len(stored["changes"]) == 1 else first_per_group(changes, key, "_version DESC")
         return rows.join(changes, key, "left_anti").to(schema).union(newest.where("NOT _removed").to(schema))
 
+    def _overlay(self, rows: DataFrame, overlay: str) -> DataFrame:
+        key, *columns = self[overlay].columns
+        newer = {column: F.expr(f"IF(_newer IS NULL, {column}, _newer.{column})") for column in columns}
+        joined = rows.join(self[overlay].select(key, F.struct(columns).alias("_newer")), key, "left")
+        return joined.withColumns(newer).drop("_newer")
+
     def _unnest(self, name: str) -> DataFrame:
         owner, column = NESTED[name]
         elements = self[owner].selectExpr(id_column(owner), f"posexplode({column}) AS (list_position, element)")
@@ -140,15 +147,20 @@ class Tables(Mapping[str, DataFrame]):
 class Warehouse(Tables):
     """Tables that jobs can change. Everything is written under ``output``; ``source`` stays untouched.
 
-    If ``output`` already holds a warehouse, work goes on from its last commit. Otherwise it starts from the
-    tables of ``source``. Without ``output``, a new folder in the cluster's shared folder is used.
+    If ``output`` already holds a warehouse, work goes on from its last commit, and only the waiting uploads and
+    requests are taken from ``source``. Otherwise all tables are. Without ``output``, a new folder in the cluster's
+    shared folder is used.
     """
 
     def __init__(self, spark: SparkSession, source: str, output: str | None = None) -> None:
         self.folder = str(Folder(spark, output_folder(spark, output)))
         self._log = _commit_log(spark, self.folder)
-        super().__init__(spark, self.folder if self._log.has(_manifest_name(1)) else source)
         self._commits = _count_commits(self._log)
+        super().__init__(spark, source)
+        if self._commits:
+            inbox = {name: stored for name, stored in self._manifest["tables"].items() if name in INBOX}
+            self._manifest = _last_manifest(spark, self.folder)
+            self._manifest["tables"].update(inbox)
 
     @property
     def version(self) -> int:

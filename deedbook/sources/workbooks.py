@@ -38,6 +38,12 @@ def read_upload_folder(spark: SparkSession, folder: str, username: str, sheet_na
     )
 
 
+def spread_over_cores(scan: DataFrame) -> DataFrame:
+    """Shuffle a scan of uploads only if it has too few splits. Workbooks compress so well that one can take minutes."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def read_sheets(uploads: DataFrame) -> DataFrame:
     """Replace each upload's ``content`` by its ``sheets`` in tab order; null if it is no readable workbook."""
     sheets_type = DataType.fromDDL(_SHEETS)
@@ -48,10 +54,6 @@ def read_sheets(uploads: DataFrame) -> DataFrame:
             sheets = pa.array([_sheets_or_none(content.as_py()) for content in batch["content"]], arrow_type)
             yield batch.drop_columns("content").append_column("sheets", sheets)
 
-    # Workbooks compress so well that a few small files can hold minutes of work; spread those over all cores.
-    cores = uploads.sparkSession.sparkContext.defaultParallelism
-    if len(uploads.inputFiles()) < cores:
-        uploads = uploads.repartition(cores)
     schema = StructType([*uploads.drop("content").schema, StructField("sheets", sheets_type)])
     return uploads.mapInArrow(unpack, schema)
 

@@ -24,7 +24,8 @@ def stream_generation_queue(
     documents = documents_with_parties(warehouse).where("is_actual AND NOT is_archived")
     documents = documents.select("document_id", "document_number")
     if queue not in warehouse:
-        warehouse.commit(Replace(queue, documents.selectExpr("*", "'NOT_GENERATED' AS queue_reason", "0 AS error_count")))
+        waiting = documents.selectExpr("*", "'NOT_GENERATED' AS queue_reason", "0 AS error_count")
+        warehouse.commit(Replace(queue, waiting))
 
     def changes_for(attempted: DataFrame) -> list[Change]:
         failed = documents.join(attempted.where("latest.generation_status_code = 'ERROR'"), "document_id").selectExpr(

@@ -30,7 +30,8 @@ def stream_status_requests(
     if "document_standings" not in warehouse:
         documents = first_per_group(warehouse["contract_documents"], ["document_number"], "document_id")
         start = statuses.document_standings(documents, warehouse["document_status_history"])
-        warehouse.commit(Replace("document_standings", start.selectExpr("*", "0 AS applied_count", "0 AS rejected_count")))
+        start = start.selectExpr("*", "0 AS applied_count", "0 AS rejected_count")
+        warehouse.commit(Replace("document_standings", start))
 
     def changes_for(rows: DataFrame) -> list[Change]:
         last_ids = in_background(spark, lambda: last_used_ids(warehouse, "document_status_history"))

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from deedbook.operators.lineage import materialize_and_measure
+from deedbook.sources.folders import scratch_scope
 from deedbook.sources.warehouse import Change, Warehouse, declared_schema
 
 
@@ -41,10 +42,11 @@ def run_stream(
     checkpoint = f"{warehouse.folder}/_streams/{name}"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        # A stateful stream saves its state only if the micro-batch is computed, even one that is then skipped.
-        rows, count = materialize_and_measure(batch, "count(*)", session=warehouse.spark)
-        if count and batch_id > warehouse.marks.get(checkpoint, -1):
-            warehouse.commit(*changes_for(rows), marks={checkpoint: batch_id})
+        with scratch_scope(warehouse.spark):
+            # A stateful stream saves its state only if the micro-batch is computed, even one that is then skipped.
+            rows, count = materialize_and_measure(batch, "count(*)", session=warehouse.spark)
+            if count and batch_id > warehouse.marks.get(checkpoint, -1):
+                warehouse.commit(*changes_for(rows), marks={checkpoint: batch_id})
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)

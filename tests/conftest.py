@@ -55,7 +55,19 @@ def awkward(strained, tmp_path_factory):
 
 @pytest.fixture(scope="module", params=["sample", "awkward"])
 def export(request):
-    """Each of the two exports, with the ``JOBS`` of the test module already under way."""
-    chosen = request.getfixturevalue(request.param)
-    chosen.start(*getattr(request.module, "JOBS", []))
-    return chosen
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def jobs_under_way(request):
+    """Start the jobs whose results the selected tests will ask for, since a small job leaves most cores idle."""
+    for item in request.session.items:
+        parameters = item.callspec.params if hasattr(item, "callspec") else {}
+        if "export" in parameters:
+            jobs = [parameters["job"]] if "job" in parameters else item.module.JOBS
+            request.getfixturevalue(parameters["export"]).start(*jobs)
+
+
+def pytest_collection_modifyitems(items):
+    """Run the modules that only wait for those jobs last."""
+    items.sort(key=lambda item: hasattr(item.module, "JOBS"))

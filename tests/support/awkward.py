@@ -15,6 +15,7 @@ from tests.support.office import docx, xlsx
 
 BIG = 5_000_000_000
 FIRMS = 24
+OVERLONG_NUMBER = "Д" * 250
 DAYS = [date(2025, 6, 2), date(2025, 6, 2), date(1925, 6, 2), date(2024, 12, 31), date(2025, 3, 30)]
 MOMENTS = [
     datetime(2024, 11, 30, 23, 59, 59, 999999),
@@ -43,7 +44,8 @@ class Dice(random.Random):
 
     def form(self, number):
         form = (rows.entrepreneur_form if number % 4 == 0 else rows.company_form)(number)
-        form |= self.mostly({}, rows.bank_slot(2), rows.bank_slot(3), {"legal_form": None}, {"legal_form": " "}, chance=0.4)
+        variations = [rows.bank_slot(2), rows.bank_slot(3), {"legal_form": None}, {"legal_form": " "}]
+        form |= self.mostly({}, *variations, chance=0.4)
         return self.spoiled(form, ["counterparty_type", *FORM_FIELDS], self.choice([0, 0, 0, 0.03, 0.2]))
 
 
@@ -60,8 +62,10 @@ def _parties(dice):
         firm = rows.counterparty(number)
         if number % 4 == 0:
             firm |= rows.entrepreneur_form(number, ogrn=f"{number:015d}")
-        names = ["Учёт <А&Б>", "учет а/б", "Северная Лесная Компания", "СЕВЕРНАЯ лесная компания-2", " . ", "ИП 96", "щ" * 130]
-        accounts = [[], None, [None, rows.account(1)], [rows.account(90, 2)], [rows.account(91, bik=" "), rows.account(92)]]
+        names = ["Учёт <А&Б>", "учет а/б", "Северная Лесная Компания", "СЕВЕРНАЯ лесная компания-2"]
+        names += [" . ", "ИП 96", "щ" * 130]
+        accounts = [[], None, [None, rows.account(1)], [rows.account(90, 2)]]
+        accounts += [[rows.account(91, bik=" "), rows.account(92)]]
         firm |= {
             "short_name": dice.mostly(firm["short_name"], *names, chance=0.7),
             "inn": dice.mostly(firm["inn"], "0000000001", "12345", chance=0.08),
@@ -71,7 +75,6 @@ def _parties(dice):
             "bank_accounts": dice.mostly(firm["bank_accounts"], *accounts, chance=0.35),
         }
         firms.append(dice.spoiled(firm, ["short_name", "kpp", "ogrn", "legal_address", "passport_data"], 0.08))
-    firms[1]["short_name"] = "Ю" * 225
     letter = docx(
         ["{", "{ counterparty_short_name }} | {{counterparty_legal_address}", "} | {{ nobody }}"],
         "{{ document_date_ru }} {{ counterparty_bik_1 }} {{ legal_entity_signatory_full_name_nom }}",
@@ -130,7 +133,8 @@ def _intake(dice):
     uploads = []
     for number in range(40):
         sheet = rows.form_sheet(dice.form(dice.randint(20, 40)))
-        sheet += dice.sample([("ИНН :", "1"), ("Сайт", None, "см."), (7, 0.1), (" БИК", "9"), (":", "x"), ("Банк", 1e20)], 2)
+        strays = [("ИНН :", "1"), ("Сайт", None, "см."), (7, 0.1), ("\u00a0БИК", "9"), (":", "x"), ("Банк", 1e20)]
+        sheet += dice.sample(strays, 2)
         sheets = dice.mostly({"Лист1": sheet}, {"Тип": sheet, "Лист1": [("Заметки",)]}, {"Лист1": []}, chance=0.2)
         uploads.append(
             rows.upload(
@@ -150,8 +154,9 @@ def _documents(dice, tables):
     names = {entity["legal_entity_id"]: entity["short_name"] for entity in tables["legal_entities"]}
     documents = []
     for document_id in range(BIG, BIG + 90):
-        link, day = dice.mostly(dice.choice(tables["contract_links"]), *tables["contract_links"][:2], chance=0.5), dice.choice(DAYS)
-        number = f"{names.get(link['legal_entity_id'], 'ВЛН')}-{day:%y%m%d}-{dice.mostly(dice.randint(1, 25), '07', '')}"
+        link = dice.mostly(dice.choice(tables["contract_links"]), *tables["contract_links"][:2], chance=0.5)
+        day, serial = dice.choice(DAYS), dice.mostly(dice.randint(1, 25), "07", "")
+        number = f"{names.get(link['legal_entity_id'], 'ВЛН')}-{day:%y%m%d}-{serial}"
         document = rows.document(document_id, number, contract_id=link["contract_id"], document_date=day)
         if documents and dice.random() < 0.55:
             parent, kind = dice.choice(documents[-3:]), dice.choice([*NUMBER_SUFFIXES, "NEW_EDITION", "ANNEX"])
@@ -168,7 +173,9 @@ def _documents(dice, tables):
             "is_archived": dice.random() < 0.15,
         }
         documents.append(document)
-    return [*documents, rows.document(5, "Д" * 95), rows.document(6, "Д" * 97), rows.document(7, "Д" * 97 + "-ПДС")]
+    long_numbers = ["Д" * 95, "Д" * 97, "Д" * 97 + "-ПДС"]
+    overlong = rows.document(4, OVERLONG_NUMBER)
+    return [*documents, overlong, *(rows.document(n, number) for n, number in enumerate(long_numbers, 5))]
 
 
 def _child_number(dice, parent_number, kind):
@@ -220,23 +227,26 @@ def _requests(dice, tables):
     favourites, requests = [known[0], *known[-7:]], []
     for _ in range(700):
         number, pair = dice.choice(dice.choice([known, known[-4:], favourites]))
-        pair = dice.mostly(pair, pairs[2], ("ГРВ", inns[1]), ("влн", inns[1]), ("ВЛН", f"{dice.randint(3, 40):010d}"), chance=0.2)
+        other_pairs = [pairs[2], ("ГРВ", inns[1]), ("влн", inns[1]), ("ВЛН", f"{dice.randint(3, 40):010d}")]
+        pair = dice.mostly(pair, *other_pairs, chance=0.2)
         parties = {"legal_entity_short_name": pair[0], "counterparty_inn": pair[1]}
         kind = dice.choice([*DOCUMENT_TYPES, "CONTRACT", "ADDITIONAL_AGREEMENT", "ADDITIONAL_AGREEMENT"])
-        status = dice.mostly(dice.choice(["SENT", "SIGNED", "GENERATED"]), "ARCHIVED", "ARCHIVED", "sent", None, chance=0.2)
+        status = dice.choice(["SENT", "SIGNED", "GENERATED"])
+        status = dice.mostly(status, "ARCHIVED", "ARCHIVED", "sent", None, chance=0.2)
         parent = dice.mostly(None if kind == "CONTRACT" else number, " ", number)
         creation = rows.create(dice.mostly(kind, None, "ANNEX", chance=0.03), parent, **parties)
-        request = dice.choice(
-            [
-                *[creation | {"document_date": dice.choice([None, None, *DAYS])}] * 5,
-                *[rows.change(dice.mostly(number, None), status, delivery_channel_code=dice.choice([*DELIVERY_CHANNELS, None]))] * 3,
-                rows.register(number, generation_status_code=dice.choice([None, "ERROR", "SKIPPED", ""]), error_message="сбой"),
-                rows.render(number, dice.mostly("docx", "PDF", None, chance=0.2), request_kind=dice.mostly("RENDER", "PRINT")),
-            ]
-        )
+        creation["document_date"] = dice.choice([None, None, *DAYS])
+        change = rows.change(dice.mostly(number, None), status)
+        change["delivery_channel_code"] = dice.choice([*DELIVERY_CHANNELS, None])
+        report = rows.register(number, error_message="сбой")
+        report["generation_status_code"] = dice.choice([None, "ERROR", "SKIPPED", ""])
+        render = rows.render(number, dice.mostly("docx", "PDF", None, chance=0.2))
+        render["request_kind"] = dice.mostly("RENDER", "PRINT")
+        request = dice.choice([creation] * 5 + [change] * 3 + [report, render])
         requests.append(request | {"username": dice.mostly("anna", None, "ANNA", "manager", chance=0.08)})
         if request["request_kind"] == "CREATE" and kind != "CONTRACT":
             known.append((_child_number(dice, number, kind), pair))
+    requests += [rows.register(OVERLONG_NUMBER), rows.register(OVERLONG_NUMBER, username="nobody")]
     requests = rows.in_sequence(*requests, start=BIG)
     requests += dice.sample(requests, 30)
     dice.shuffle(requests)

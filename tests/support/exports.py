@@ -23,7 +23,7 @@ class Export:
 
     def __init__(self, spark, folder, outputs):
         self.spark, self.folder, self._outputs = spark, str(folder), outputs
-        self._pool, self._runs = ThreadPoolExecutor(4), {}
+        self._pool, self._runs = ThreadPoolExecutor(3), {}
 
     @cached_property
     def tables(self):
@@ -36,7 +36,10 @@ class Export:
                 self._runs[job] = self._pool.submit(self.run_again, job)
 
     def result(self, job):
-        self.start(job)
+        """The job's rows. One that is still queued is run at once."""
+        if job not in self._runs or self._runs[job].cancel():
+            with ThreadPoolExecutor(1) as pool:
+                self._runs[job] = pool.submit(self.run_again, job)
         return self._runs[job].result()
 
     def run_again(self, job):

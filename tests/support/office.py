@@ -10,6 +10,7 @@ from xml.sax.saxutils import escape, quoteattr
 
 SHEET_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 WORD_NS = "http://schemas.openxmlformats.org/wordprocessingml/2006/main"
+PACKAGE_NS = "http://schemas.openxmlformats.org/package/2006/relationships"
 LINK_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 
@@ -30,7 +31,7 @@ def links(*targets):
         f'<Relationship Id="r{index}" Type="{LINK_NS}/{kind}" Target="{target}"/>'
         for index, (kind, target) in enumerate(targets)
     )
-    return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{listed}</Relationships>'
+    return f'<Relationships xmlns="{PACKAGE_NS}">{listed}</Relationships>'
 
 
 def xlsx(sheets, shared=()):

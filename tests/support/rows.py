@@ -79,7 +79,8 @@ def raw(raw_id, load_batch_id, form, **changes):
 
 
 def account(bank_account_id, account_order=1, **changes):
-    return {"bank_account_id": bank_account_id, "account_order": account_order} | _bank_details(bank_account_id) | changes
+    row = {"bank_account_id": bank_account_id, "account_order": account_order}
+    return row | _bank_details(bank_account_id) | changes
 
 
 def counterparty(counterparty_id=1, **changes):

@@ -2,6 +2,7 @@
 
 import random
 import re
+from datetime import date
 from itertools import combinations
 
 import pyarrow as pa
@@ -74,6 +75,37 @@ def test_chains_of_new_documents_end_at_the_length_limit_and_fall_with_their_roo
     assert_same_rows(create_documents(spark, folder), expected)
 
 
+def test_numbering_in_many_small_crowded_offices(spark, tmp_path):
+    """Each company has few numbers to go around, shared by three centuries and two counterparties."""
+    dice, office = random.Random(0), {"legal_entities": [], "contract_links": [], "contract_documents": []}
+    requests = []
+
+    def day():
+        return date(dice.choice([1925, 2025, 2025, 2125]), 6, 2)
+
+    def number(name):
+        suffixes = dice.choices(["-ДС-1", "-ДС-1", "-ДС-2", "-ДС-3", "-РЕД"], k=dice.choice([0, 0, 1, 1, 2, 3]))
+        return f"{name}-250602-{dice.choice([1, 2, 2, 3, 3, 6])}{''.join(suffixes)}"
+
+    for company in range(50):
+        name, first_id = f"К{company}", 100 * company
+        office["legal_entities"].append(rows.entity(company, name, templates=[]))
+        office["contract_links"] += [rows.link(first_id + firm, company, firm) for firm in (1, 2)]
+        for document_id in range(first_id, first_id + dice.randrange(12)):
+            details = {"contract_id": first_id + dice.choice([1, 2]), "document_date": day()}
+            details["document_type_code"] = dice.choice(["CONTRACT", "ADDITIONAL_AGREEMENT"])
+            details["parent_document_id"] = dice.randint(first_id, document_id)
+            office["contract_documents"].append(rows.document(document_id, number(name), **details))
+        for kind in dice.choices(["CONTRACT", "ADDITIONAL_AGREEMENT", "NEW_EDITION"], [2, 6, 2], k=70):
+            parties = {"legal_entity_short_name": name, "counterparty_inn": f"{dice.choice([1, 1, 1, 2]):010d}"}
+            parent = None if kind == "CONTRACT" else number(name)
+            requests.append(rows.create(kind, parent, document_date=day(), **parties))
+    office["counterparties"] = [rows.counterparty(firm) for firm in (1, 2)]
+    office["counterparty_signatories"] = [rows.signatory(firm, firm) for firm in (1, 2)]
+    folder = write_export(tmp_path, **rows.small_office(**office, document_requests=rows.in_sequence(*requests)))
+    assert_same_rows(create_documents(spark, folder), Clerk(read_export(folder)).answer())
+
+
 @pytest.mark.parametrize("threshold", [0.7, 0.8])
 def test_similar_names_are_all_found(spark, threshold):
     dice, names = random.Random(0), ["Ёж-1"] * 300 + ["еж 1", "ёж", "", None]

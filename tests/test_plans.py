@@ -32,6 +32,17 @@ def test_field_rules_need_one_scan_of_their_own_columns_and_no_shuffle(unbroadca
     assert "Exchange" not in plan and "legal_address" not in plan
 
 
+def test_validation_shuffles_rule_hits_and_not_forms(unbroadcast, sample, capsys):
+    validation.batch_summary(unbroadcast, sample.folder).explain("formatted")
+    shuffled = " ".join(re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out))
+    assert "rule_hits" in shuffled and "email_address" not in shuffled
+
+
+def test_recent_batches_push_their_ids_into_every_scan_of_the_raw_rows(unbroadcast, sample):
+    scans = re.findall(r"FileScan.*requisites_raw.*", plan_of(validation.recent_batches(unbroadcast, sample.folder)))
+    assert scans and all("In(load_batch_id" in scan for scan in scans)
+
+
 def test_forms_are_unpacked_once(unbroadcast, sample):
     assert plan_of(uploads.preview_form_fields(unbroadcast, sample.folder)).count("MapInArrow") == 1
 
@@ -47,7 +58,8 @@ def test_forms_are_unpacked_once(unbroadcast, sample):
     ],
 )
 def test_reports_force_no_broadcast_and_need_no_python_or_single_task(unbroadcast, sample, report):
-    assert not re.search("Broadcast|Python|Arrow|SinglePartition|Cartesian", plan_of(report(unbroadcast, sample.folder)))
+    plan = plan_of(report(unbroadcast, sample.folder))
+    assert not re.search("Broadcast|Python|Arrow|SinglePartition|Cartesian", plan)
 
 
 def test_logs_are_reduced_before_the_shuffle_and_unused_columns_are_not_read(unbroadcast, sample):

@@ -6,8 +6,9 @@ import pytest
 
 from deedbook.plans.documents import drafting, files, lifecycle
 from deedbook.plans.registry.marts import mart_generation_queue
-from tests.support.clerk import NOW, Clerk, record
-from tests.support.exports import assert_same_rows, column_of, rows_of, stated
+from deedbook.sources.warehouse import Tables
+from tests.support.clerk import NOW, Clerk, once, record
+from tests.support.exports import assert_same_rows, column_of, rows_of, stated, write_export
 from tests.support.office import read_docx
 
 JOBS = [
@@ -52,7 +53,8 @@ def test_creation_stores_documents_with_links_parents_and_first_events(export):
     job = lifecycle.create_documents
     expected = [row for row in Clerk(export.tables).answer("CREATE") if row["outcome"] == "CREATED"]
     links = {link["contract_id"]: link for link in rows_of(export.written(job)["contract_links"])}
-    documents = [row | links[row["contract_id"]] for row in added_rows(export, job, "contract_documents", "document_id")]
+    documents = added_rows(export, job, "contract_documents", "document_id")
+    documents = [row | links[row["contract_id"]] for row in documents]
     assert_same_rows(documents, expected, ignoring=["contract_id", "comment", "created_at", "is_active"])
     assert all(row["is_active"] and row["comment"] is not None for row in documents)
 
@@ -84,7 +86,8 @@ def test_links_are_merged(export):
     for link in sorted(export.tables["contract_links"], key=lambda link: link["contract_id"]):
         count = accepted.pop((link["legal_entity_id"], link["counterparty_id"]), 0)
         change = "REACTIVATED" if count and not link["is_active"] else "KEPT"
-        expected.append(link | {"is_active": link["is_active"] or count > 0, "change": change, "accepted_requests": count})
+        is_active = link["is_active"] or count > 0
+        expected.append(link | {"is_active": is_active, "change": change, "accepted_requests": count})
     last_id = max(row["contract_id"] for row in export.tables["contract_links"] + export.tables["contract_documents"])
     for contract_id, ((entity, firm), count) in enumerate(accepted.items(), last_id + 1):
         link = {"contract_id": contract_id, "legal_entity_id": entity, "counterparty_id": firm, "created_at": NOW}
@@ -165,3 +168,13 @@ def test_a_restart_applies_no_request_twice(export):
     first = export.result(job)
     assert_same_rows(export.run_again(job), first)
     assert len(list((export.output(job) / "_commits").glob("*.json"))) == 1
+
+
+def test_cutting_the_requests_into_consecutive_runs_gives_the_same_tables(spark, awkward, tmp_path):
+    job, requests = lifecycle.replay_document_requests, once(awkward.tables["document_requests"], "request_seq")
+    for name, part in {"monday": requests[:300], "tuesday": requests[280:]}.items():
+        folder = write_export(tmp_path / name, **awkward.tables | {"document_requests": part})
+        outcomes = job(spark, folder, str(tmp_path / "out"))
+    assert_same_rows(outcomes, awkward.result(job))
+    for table in ("contract_links", "contract_documents", "document_status_history", "document_generation_log"):
+        assert_same_rows(Tables(spark, str(tmp_path / "out"))[table], awkward.written(job)[table])

@@ -27,7 +27,7 @@ from tests.support.office import RawXml, docx, read_docx, read_pdf, xlsx
     [
         (normalize_label, {None: "", " Расчётный\xa0\n счёт:: ": "расчетный счет", "ИНН :": "инн ", ":": ""}),
         (normalize_search_text, {None: "", " УЧЁТ \t Лес\n": "учет лес"}),
-        (clean_value, {None: None, "": None, "N/A": None, " N/A": "N/A", "\xa0 ": "", "\t0 1　\n": "0 1"}),
+        (clean_value, {None: None, "": None, "N/A": None, " N/A": "N/A", "\xa0 ": "", "\t0 1\u3000\n": "0 1"}),
         (sanitize_path_part, {None: "", " . ": "Без названия", "..": "Без названия", 'a/b\\"c" \n d.': "a_b__c_ d"}),
         (
             lambda _: F.expr(check_digits.mistyped_inn("text")),
@@ -98,7 +98,7 @@ def test_tables_and_tabs_are_kept_and_control_characters_break_no_file():
     cell = "<w:p><w:pPr><w:tabs><w:tab/></w:tabs></w:pPr><w:r><w:t>ИНН</w:t><w:tab/><w:t>{{ a }}</w:t></w:r></w:p>"
     template = Template(docx("до", RawXml(f"<w:tbl><w:tr><w:tc>{cell}</w:tc></w:tr></w:tbl>"), ""))
     assert template.text({"a": "1\x07"}) == "до\nИНН\t1\x07\n"
-    assert read_docx(template.docx({"a": "1\x07"})) == "до\nИНН\t1�\n"
+    assert read_docx(template.docx({"a": "1\x07"})) == "до\nИНН\t1\ufffd\n"
 
 
 def test_a_long_pdf_keeps_every_word_and_repeats_header_and_footer():

@@ -12,7 +12,7 @@ from deedbook.plans.intake import imports, uploads, validation
 from deedbook.plans.registry import marts
 from deedbook.sources.warehouse import Merge, Tables, Warehouse
 from tests.support import rows
-from tests.support.exports import assert_same_rows, column_of, rows_of, write_export
+from tests.support.exports import assert_same_rows, column_of, rows_of, write_export, write_table
 from tests.support.office import read_docx, read_pdf, xlsx
 
 
@@ -87,8 +87,8 @@ def test_validating_chosen_batches_replaces_only_their_findings(spark, tmp_path)
     }
     assert by(stored["rejected_batches"], "load_batch_id", "reason") == {99: "IMP-BATCH-NOT-FOUND"}
 
-    outcomes = imports.import_batches(spark, folder, output, batch_ids=[1, 2, 99])
-    assert by(outcomes, "load_batch_id", "outcome") == {1: "IMP-NOT-VALIDATED", 2: "IMPORTED", 99: "IMP-BATCH-NOT-FOUND"}
+    outcomes = by(imports.import_batches(spark, folder, output, batch_ids=[1, 2, 99]), "load_batch_id", "outcome")
+    assert outcomes == {1: "IMP-NOT-VALIDATED", 2: "IMPORTED", 99: "IMP-BATCH-NOT-FOUND"}
 
 
 def test_workbooks_are_staged_once_from_a_folder(spark, tmp_path):
@@ -152,7 +152,7 @@ def test_the_marts(spark, tmp_path):
     assert (named[1], named[2]) == (("Требует правок", None), (None, "Ошибка"))
 
 
-def test_from_a_form_to_an_archived_contract_despite_a_stop(spark, tmp_path, monkeypatch):
+def test_from_a_form_to_an_archived_contract_despite_a_stop(spark, tmp_path):
     day = {"document_date": date(2026, 5, 29), "counterparty_inn": "0000000002"}
     requests = rows.in_sequence(
         rows.change("АБВ-260529-3", "SENT"),
@@ -171,12 +171,11 @@ def test_from_a_form_to_an_archived_contract_despite_a_stop(spark, tmp_path, mon
     )
     folder, output = write_export(tmp_path / "in", **office), tmp_path / "out put"
 
-    def stop(*arguments, **options):
-        raise InterruptedError
-
-    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(workflow, "apply_requests", stop)
+    requests_file = tmp_path / "in" / "document_requests.parquet"
+    requests_file.write_text("deliberately corrupted")
+    with pytest.raises(Exception, match="document_requests"):
         workflow.run_forms_to_documents(spark, folder, str(output))
+    write_table(requests_file, "document_requests", requests)
     registry = workflow.run_forms_to_documents(spark, folder, str(output))
 
     assert by(registry.where("is_new"), "document_number", "current_status_code", "is_archived", "queue_reason") == {

@@ -1,7 +1,9 @@
 """Commits, shared folders, seeds and the tables that are kept up to date."""
 
 from datetime import date, datetime
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pytest
@@ -14,8 +16,10 @@ from deedbook.operators.presentation import COUNTERPARTY_HEADERS
 from deedbook.plans.admin import deployment, seeds
 from deedbook.plans.analytics.history import monthly_status_snapshots
 from deedbook.plans.counterparties.changes import upsert_counterparties
+from deedbook.plans.intake.validation import export_findings_report
 from deedbook.plans.registry.exports import export_completeness_report
 from deedbook.plans.registry.incremental import REGISTRY, refresh_registry
+from deedbook.session import in_background
 from deedbook.sources import folders, warehouse
 from deedbook.sources.reports import read_report
 from deedbook.sources.warehouse import Append, Merge, Tables, Warehouse
@@ -80,6 +84,14 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_scratch_scope_removes_its_own_results_and_no_others(spark):
+    kept = materialize(spark.range(3))
+    with folders.scratch_scope(spark):
+        inside = in_background(spark, lambda: materialize(spark.range(3))).result().inputFiles()
+    assert inside and not any(Path(urlparse(file).path).exists() for file in inside)
+    assert kept.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
@@ -150,7 +162,8 @@ def test_one_month_of_snapshots_is_replaced_alone(spark, tmp_path):
     def snapshots(name, status, **options):
         history = [rows.event(month, 1, status, datetime(2025, month, 9)) for month in (1, 3)]
         tables = rows.small_office(contract_documents=[rows.document(1)], document_status_history=history)
-        result = monthly_status_snapshots(spark, write_export(tmp_path / name, **tables), str(tmp_path / "out"), **options)
+        folder = write_export(tmp_path / name, **tables)
+        result = monthly_status_snapshots(spark, folder, str(tmp_path / "out"), **options)
         return sorted((row["month"].month, row["status_code"]) for row in rows_of(result))
 
     assert snapshots("first", "SENT") == [(1, "SENT"), (3, "SENT")]
@@ -178,6 +191,14 @@ def test_an_exported_report_reads_back_unchanged_and_in_order(spark, tmp_path, f
     assert read_report(spark, output, expected.schema, file_format).collect() == expected.collect()
 
 
+def test_findings_are_exported_under_russian_headers(sample):
+    found = sample.result(export_findings_report)
+    assert_same_rows(found, stated(sample.folder, "findings_report"), ignoring=["error_message", "created_at"])
+    written = sample.spark.read.parquet(str(sample.output(export_findings_report)))
+    assert written.columns == ["Номер импорта", "Строка", "Поле", "Тип", "Код", "Описание", "Создано"]
+    assert_same_rows(written.toDF(*found[0]), found)
+
+
 def test_the_command_line_runs_a_job_with_options(spark, office, tmp_path, capsys):
     main(["search_ready_counterparties", str(tmp_path / "in"), "--texts", "ЕЛКА 1", "сосна", "--show", "5"])
     printed = capsys.readouterr().out
