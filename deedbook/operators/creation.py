@@ -11,7 +11,7 @@ from deedbook.functions.sql import blank, exprs, filled, first_that_applies, one
 from deedbook.model.codes import DOCUMENT_TYPES
 from deedbook.operators.groups import first_per_group, skew_join
 from deedbook.operators.lineage import materialize, materialize_and_measure
-from deedbook.operators.numbering import PAIR, existing_documents, number_documents
+from deedbook.operators.numbering import PAIR, Existing, number_documents
 from deedbook.operators.parties import entities_by_name, with_user_id
 from deedbook.operators.sequences import ordered_groups, running_total
 
@@ -69,8 +69,7 @@ def decide_creations(tables: Mapping[str, DataFrame], requests: DataFrame, as_of
     It names its parent by ``parent_document_id`` if that is stored, or by ``parent_seq`` if it is new.
     """
     resolved, count = materialize_and_measure(resolve_requests(tables, requests, as_of), "count(*)")
-    existing = existing_documents(tables["contract_documents"], tables["contract_links"])
-    numbered = number_documents(resolved.where("outcome = 'RESOLVED'"), existing)
+    numbered = number_documents(resolved.where("outcome = 'RESOLVED'"), Existing.stored_in(tables))
     decided = (
         resolved.selectExpr("* EXCEPT (outcome)", "IF(outcome = 'RESOLVED', 'PARENT_NOT_FOUND', outcome) AS rejection")
         .join(numbered, "request_seq", "left")
@@ -93,7 +92,7 @@ def requested_links(
     A stored link keeps its id and becomes active. New links get ids in the order of their first request.
     """
     pairs = created.groupBy(PAIR).agg(*exprs("min(request_seq) AS first_seq", "count(*) AS accepted_requests"))
-    matched = first_per_group(pairs.join(links, PAIR, "left"), PAIR, "contract_id")
+    matched = pairs.join(first_per_group(links, PAIR, "contract_id"), PAIR, "left")
     counted = ordered_groups(matched, [], ["first_seq"], count).scan(position=running_total("int(contract_id IS NULL)"))
     change = first_that_applies({"INSERTED": "contract_id IS NULL", "REACTIVATED": "NOT is_active"}, "KEPT")
     return materialize(

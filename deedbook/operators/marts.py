@@ -95,6 +95,12 @@ TRACED_REGISTRY = f"""
 
 CONTRACT_STATUS = f"SELECT * EXCEPT (status_history_id, generation_id) FROM ({TRACED_REGISTRY})"
 
+# The registry for reports that name no user, and so need not look any up.
+_NO_USERS = "(SELECT 0L AS user_id, '' AS username WHERE false)"
+DOCUMENT_STATES = f"""
+    SELECT * EXCEPT (status_changed_by, generated_by, mart_updated_at)
+    FROM ({Template(CONTRACT_STATUS).safe_substitute(app_users=_NO_USERS)})"""
+
 QUEUED_DOCUMENTS = f"""
     SELECT document.*, generation_status_code AS last_generation_status_code, generated_at AS last_generated_at,
         generated_file_name AS last_generated_file_name, generated_file_path AS last_generated_file_path,
@@ -193,6 +199,11 @@ def contract_status(tables: Mapping[str, DataFrame], as_of: datetime | None = No
     return evaluate(CONTRACT_STATUS, tables, as_of)
 
 
+def document_states(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The registry without its user names and time stamp."""
+    return evaluate(DOCUMENT_STATES, tables)
+
+
 def generation_queue(tables: Mapping[str, DataFrame], as_of: datetime | None = None) -> DataFrame:
     """Actual, unarchived documents that were never rendered or whose latest attempt failed."""
     return evaluate(GENERATION_QUEUE, tables, as_of)

@@ -1,11 +1,15 @@
 """Numbering a whole table of new documents exactly as if they were created one at a time.
 
 A number is a *series* followed by a serial. Contracts have one series per company and day, addenda one per
-parent. Counting *starts* at the number of such documents that exist, and skips serials in use. So the request
-whose *turn* is n gets the n-th free serial above the start, which two ordered scans find without probing. The
-types of which a parent can have only one are series whose only serial is 1 and is not printed.
+parent. Counting *starts* at the number of such documents that exist, and skips serials in use. Each request is a
+*claim* on its series, and the claim whose *turn* is n gets the n-th free serial above the start: with 1 and 4 stored,
+the start is 2 and the next two serials are 3 and 5. Two ordered scans find these without probing. A type of which
+a parent can have only one is a series whose only serial is 1 and is not printed.
 """
 
+from collections.abc import Mapping
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +23,7 @@ from deedbook.session import side_by_side
 
 PAIR = ["legal_entity_id", "counterparty_id"]
 _PARENT = ["parent_document_number", *PAIR]
-_COUNTER = ["series", "start", "hoping_pair"]
+_COUNTER = ["series", "start", "is_pending"]
 
 _HAS_SERIAL = "endswith(series, '-')"
 _OUTCOME = first_that_applies(
@@ -32,78 +36,96 @@ _OUTCOME = first_that_applies(
 )
 
 
-def existing_documents(documents: DataFrame, links: DataFrame) -> DataFrame:
-    """What numbering needs to know of stored documents. One without a link still occupies its number."""
-    return documents.join(links.select("contract_id", *PAIR), "contract_id", "left")
+class Existing(NamedTuple):
+    """The documents that exist. All of them occupy their numbers; those with a link also have parties."""
+
+    documents: DataFrame
+    linked: DataFrame
+
+    @classmethod
+    def stored_in(cls, tables: Mapping[str, DataFrame]) -> "Existing":
+        """The stored documents."""
+        documents = tables["contract_documents"]
+        return cls(documents, documents.join(tables["contract_links"].select("contract_id", *PAIR), "contract_id"))
 
+    def including(self, more: DataFrame) -> "Existing":
+        """These documents and further ones that come with their parties."""
+        return Existing(union_all([self.documents, more]), union_all([self.linked, more]))
 
-def number_contracts(requests: DataFrame, existing: DataFrame) -> DataFrame:
+
+def number_contracts(requests: DataFrame, existing: Existing) -> DataFrame:
     """The ``serial`` and ``document_number`` of each resolved CONTRACT request."""
     contracts = _with_series(requests.where("document_type_code = 'CONTRACT'"))
     return _draw(_contract_claims(contracts, existing), _used_serials(existing, contracts))[0]
 
 
-def number_documents(requests: DataFrame, existing: DataFrame) -> DataFrame:
+def number_documents(requests: DataFrame, existing: Existing) -> DataFrame:
     """The ``outcome`` and ``document_number`` of each resolved request whose parent, if it needs one, exists.
 
     A stored parent is given as ``parent_document_id``, and one that an earlier request creates as ``parent_seq``.
-
-    Chains of new documents are not built level by level. Requests whose parent is not stored are numbered in the
-    hope that it will be created, all levels at once. Those whose parent then turns out to come later or never are
-    dropped, and their siblings move up. Dropping a request can only delay a number, so no valid request is ever
-    lost, and a pass that drops none has the exact result. The length limit on numbers bounds the passes.
     """
     requests = _with_series(requests)
     contracts = _contract_claims(requests.where("document_type_code = 'CONTRACT'"), existing)
     children = _child_claims(requests.where("document_type_code <> 'CONTRACT'"), existing)
-    drawn, hopeful_count = _draw(union_all([contracts, children]), _used_serials(existing, requests))
-    certain = drawn.where("hoping_pair IS NULL").selectExpr("*", "bigint(NULL) AS parent_seq")
-    hopeful = drawn.where("hoping_pair IS NOT NULL")
-    offers = hopeful.select("series", *PAIR, "turn", "document_number", "outcome")
-    while hopeful_count:
-        parents = union_all([certain, hopeful]).where("outcome = 'CREATED'")
-        parents = parents.selectExpr("document_number AS parent_document_number", "request_seq AS parent_seq", *PAIR)
-        supported = hopeful.join(parents, _PARENT).where("parent_seq < request_seq")
-        hopeful, supported_count = materialize_and_measure(supported, "count(*)")
-        if supported_count == hopeful_count:
-            break
-        hopeful_count, remaining = supported_count, hopeful.select("request_seq", "series", *_PARENT)
-        moved_up = number_rows(remaining, "turn", ["request_seq"], ["series", *PAIR], hopeful_count)
-        hopeful = moved_up.join(offers, ["series", *PAIR, "turn"])
-    numbered = union_all([certain, hopeful])
+    drawn, pending_count = _draw(union_all([contracts, children]), _used_serials(existing, requests))
+    numbered = drawn.where("NOT is_pending").selectExpr("*", "bigint(NULL) AS parent_seq")
+    if pending_count:
+        numbered = union_all([numbered, _under_new_parents(drawn.where("is_pending"), pending_count, numbered)])
     return numbered.select("request_seq", "outcome", "document_number", "parent_document_id", "parent_seq")
 
 
+def _under_new_parents(pending: DataFrame, count: int, settled: DataFrame) -> DataFrame:
+    """Number the claims whose parent is not stored, keeping those for which an earlier request creates it.
+
+    Chains are not built level by level. All claims are numbered at once as if their parents existed, each pair of
+    parties on its own. Those whose parent then turns out to come later or never are dropped, and their siblings
+    move up. Dropping a claim can only delay a number, so no valid claim is ever lost, and a pass that drops none
+    has the exact result. The length limit on numbers bounds the passes.
+    """
+    offers = pending.select("series", "turn", "document_number", "outcome")
+    while True:
+        claims = pending.select("request_seq", "series", *_PARENT)
+        ranked = number_rows(claims, "turn", ["request_seq"], ["series", *PAIR], count)
+        numbered = ranked.join(offers, ["series", "turn"])
+        parents = union_all([settled, numbered]).where("outcome = 'CREATED'")
+        parents = parents.selectExpr("document_number AS parent_document_number", "request_seq AS parent_seq", *PAIR)
+        supported = numbered.join(parents, _PARENT).where("parent_seq < request_seq")
+        pending, remaining = materialize_and_measure(supported, "count(*)")
+        if remaining in (0, count):
+            return pending
+        count = remaining
+
+
 def _with_series(requests: DataFrame) -> DataFrame:
     daily = "concat(legal_entity_short_name, '-', date_format(document_date, 'yyMMdd'), '-')"
     under_parent = f"concat(parent_document_number, {lookup('document_type_code', NUMBER_SUFFIXES)})"
     return requests.selectExpr("*", f"IF(document_type_code = 'CONTRACT', {daily}, {under_parent}) AS series")
 
 
-def _contract_claims(contracts: DataFrame, existing: DataFrame) -> DataFrame:
+def _contract_claims(contracts: DataFrame, existing: Existing) -> DataFrame:
     day = ["legal_entity_id", "document_date"]
-    counts = existing.where("document_type_code = 'CONTRACT'").groupBy(day).count()
-    return skew_join(contracts, counts, day).selectExpr(
+    stored = existing.linked.where("document_type_code = 'CONTRACT'")
+    stored = stored.join(contracts.select("document_date").distinct(), "document_date", "left_semi")
+    return skew_join(contracts, stored.groupBy(day).count(), day).selectExpr(
         "request_seq",
         *PAIR,
         "document_type_code",
         "document_date",
         "series",
         "coalesce(count, 0) AS start",
-        "CAST(NULL AS array<bigint>) AS hoping_pair",
+        "false AS is_pending",
     )
 
 
-def _child_claims(children: DataFrame, existing: DataFrame) -> DataFrame:
-    """Until it is known to which pair of parties a new parent belongs, each pair that hopes for it counts alone."""
+def _child_claims(children: DataFrame, existing: Existing) -> DataFrame:
     parents = (
-        existing.withColumnRenamed("document_number", "parent_document_number")
+        existing.linked.withColumnRenamed("document_number", "parent_document_number")
         .join(children.select("parent_document_number").distinct(), "parent_document_number", "left_semi")
         .groupBy(_PARENT)
         .agg(F.min("document_id").alias("parent_document_id"))
     )
     siblings = ["parent_document_id", "document_type_code"]
-    addenda = existing.where("document_type_code = 'ADDITIONAL_AGREEMENT'").groupBy(siblings).count()
+    addenda = existing.documents.where("document_type_code = 'ADDITIONAL_AGREEMENT'").groupBy(siblings).count()
     return skew_join(skew_join(children, parents, _PARENT), addenda, siblings).selectExpr(
         "request_seq",
         *_PARENT,
@@ -111,13 +133,13 @@ def _child_claims(children: DataFrame, existing: DataFrame) -> DataFrame:
         "parent_document_id",
         "series",
         "coalesce(count, 0) AS start",
-        f"IF(parent_document_id IS NULL, array({', '.join(PAIR)}), NULL) AS hoping_pair",
+        "parent_document_id IS NULL AS is_pending",
     )
 
 
-def _used_serials(existing: DataFrame, requests: DataFrame) -> DataFrame:
+def _used_serials(existing: Existing, requests: DataFrame) -> DataFrame:
     """The stored numbers in the requested series, whatever the type, link or date of their documents."""
-    tails = existing.selectExpr("document_number", "substring_index(document_number, '-', -1) AS tail")
+    tails = existing.documents.selectExpr("document_number", "substring_index(document_number, '-', -1) AS tail")
     is_serial = matches("tail", "[1-9][0-9]{0,17}")
     used = tails.where("tail <> ''").selectExpr(
         f"left(document_number, length(document_number) - IF({is_serial}, length(tail), 0)) AS series",
@@ -127,33 +149,33 @@ def _used_serials(existing: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def _draw(claims: DataFrame, used: DataFrame) -> tuple[DataFrame, int]:
-    """Give every claim its turn, serial, number and outcome, and count the claims that hope for a parent.
+    """Give every claim its turn, serial, number and outcome, and count the claims whose parent is not stored.
 
     Two counters can feed one series: days a century apart print alike, and a stored number may occur twice.
     They are independent until one reaches a serial that the other has handed out, and act as one counter from
     then on. So such a series is kept up to its first collision, and the rest is drawn again.
     """
-    (claims, claim_count, hopeful_count), (used, used_count) = side_by_side(
+    (claims, claim_count, pending_count), (used, used_count) = side_by_side(
         claims.sparkSession,
-        lambda: materialize_and_measure(claims, "count(*)", "count(hoping_pair)"),
+        lambda: materialize_and_measure(claims, "count(*)", "count_if(is_pending)"),
         lambda: materialize_and_measure(used, "count(*)"),
     )
     drawn = _draw_independently(claims, used, claim_count + used_count)
     # A serial is drawn at most once per counter, so these windows are tiny.
-    rival = "lag(start) OVER (PARTITION BY concat(series, ' ', serial), hoping_pair ORDER BY request_seq)"
+    rival = "lag(start) OVER (PARTITION BY concat(series, ' ', serial), is_pending ORDER BY request_seq)"
     drawn, collisions = materialize_and_measure(drawn.selectExpr("*", f"{rival} AS rival_start"), "count(rival_start)")
     if not collisions:
-        return drawn, hopeful_count
+        return drawn, pending_count
 
     first = first_per_group(drawn.where("rival_start IS NOT NULL"), ["series"], "request_seq")
     first = first.selectExpr("series", "request_seq AS collision_seq", "array(start, rival_start) AS starts")
     marked = skew_join(drawn, first, "series")
-    is_void = "coalesce(hoping_pair IS NULL AND request_seq >= collision_seq, false)"
+    is_void = "coalesce(NOT is_pending AND request_seq >= collision_seq, false)"
     kept = marked.where(f"NOT {is_void}").select(drawn.columns)
     merged = marked.where(is_void).withColumn("start", F.expr("IF(array_contains(starts, start), starts[0], start)"))
-    used = used.unionByName(kept.where("hoping_pair IS NULL").select("series", "serial"))
+    used = used.unionByName(kept.where("NOT is_pending").select("series", "serial"))
     redrawn, _ = _draw(merged.select(claims.columns), used.join(first, "series", "left_semi"))
-    return kept.unionByName(redrawn), hopeful_count
+    return kept.unionByName(redrawn), pending_count
 
 
 def _draw_independently(claims: DataFrame, used: DataFrame, largest: int) -> DataFrame:
@@ -166,9 +188,9 @@ def _draw_independently(claims: DataFrame, used: DataFrame, largest: int) -> Dat
     # An obstacle with k free serials below it stands right behind the claim whose turn is k.
     place = "coalesce(serial - start - obstacle_rank, turn)"
     lined_up = ranked.reordered([place, "serial"]).scan(skipped=running_total(is_obstacle))
-    return lined_up.rows.where("serial IS NULL").selectExpr(*claims.columns, "turn", "skipped").selectExpr(
-        "* EXCEPT (skipped)",
-        "start + turn + skipped AS serial",
-        f"IF({_HAS_SERIAL}, concat(series, serial), series) AS document_number",
-        f"{_OUTCOME} AS outcome",
+    number = f"IF({_HAS_SERIAL}, concat(series, serial), series)"
+    return (
+        lined_up.rows.where("serial IS NULL")
+        .selectExpr(*claims.columns, "turn", "start + turn + skipped AS serial")
+        .selectExpr("*", f"{number} AS document_number", f"{_OUTCOME} AS outcome")
     )

@@ -10,7 +10,7 @@ from deedbook.functions.sql import first_that_applies, one_of, only_if
 from deedbook.model.codes import GENERATION_STATUSES
 from deedbook.model.form import BANK_FIELDS, SIGNATORY_FIELDS
 from deedbook.model.tables import MAX_FILE_NAME_LENGTH
-from deedbook.operators.groups import skew_join
+from deedbook.operators.groups import first_per_group, skew_join
 from deedbook.operators.lineage import materialize
 from deedbook.operators.marts import active_templates, documents_with_parties
 from deedbook.operators.parties import named_by, with_document, with_user_id
@@ -68,22 +68,19 @@ def with_template_fields(tables: Mapping[str, DataFrame], documents: DataFrame)
     ``documents`` already has its parties and template. The signatories are those fixed when the document was
     created, whether or not they still sign.
     """
-    signatories = tables["counterparty_signatories"].selectExpr(
-        "signatory_id AS counterparty_signatory_id", f"struct({', '.join(SIGNATORY_FIELDS)}) AS counterparty_signatory"
+    details = f"struct({', '.join(SIGNATORY_FIELDS)})"
+    theirs = tables["counterparty_signatories"].selectExpr(
+        "signatory_id AS counterparty_signatory_id", f"{details} AS counterparty_signatory"
     )
-    own_signatory = "get(filter(signatories, own -> own.signatory_id = legal_entity_signatory_id), 0)"
-    texts = ", ".join(f"coalesce(string({value}), '') AS {name}" for name, value in CONTEXT_FIELDS.items())
-    return (
-        skew_join(documents, signatories, "counterparty_signatory_id")
-        .join(tables["legal_entities"].select("legal_entity_id", "signatories"), "legal_entity_id")
-        .withColumns(
-            {
-                "legal_entity_signatory": F.expr(own_signatory),
-                "printed_date": naming.format_document_date(F.col("document_date")),
-            }
-        )
-        .selectExpr(*documents.columns, f"struct({texts}) AS fields")
+    ours = first_per_group(tables["legal_entity_signatories"], ["legal_entity_id", "signatory_id"], "list_position")
+    ours = ours.selectExpr(
+        "legal_entity_id", "signatory_id AS legal_entity_signatory_id", f"{details} AS legal_entity_signatory"
     )
+    signed = skew_join(documents, theirs, "counterparty_signatory_id")
+    signed = skew_join(signed, ours, ["legal_entity_id", "legal_entity_signatory_id"])
+    dated = signed.withColumn("printed_date", naming.format_document_date(F.col("document_date")))
+    texts = ", ".join(f"coalesce(string({value}), '') AS {name}" for name, value in CONTEXT_FIELDS.items())
+    return dated.selectExpr(*documents.columns, f"struct({texts}) AS fields")
 
 
 def with_output_path(documents: DataFrame, base: str = naming.OUTPUT_BASE) -> DataFrame:

@@ -92,7 +92,7 @@ def signing_funnel(spark: SparkSession, folder: str) -> DataFrame:
 
 def action_backlog(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The open documents that need action, per company, status and how long they have been waiting."""
-    waiting = marts.contract_status(Tables(spark, folder)).where("is_actual AND NOT is_archived AND requires_action")
+    waiting = marts.document_states(Tables(spark, folder)).where("is_actual AND NOT is_archived AND requires_action")
     age = f"date_diff(CAST({timestamp(as_of)} AS date), CAST(last_status_date AS date))"
     band = first_that_applies({name: f"{age} <= {days}" for name, days in AGE_BANDS.items()}, OLDEST_BAND)
     return waiting.groupBy("legal_entity_id", "current_status_code", F.expr(band).alias("age_band")).agg(
@@ -110,7 +110,8 @@ def monthly_status_snapshots(
 ) -> DataFrame:
     """Store and return how many documents of each company stood in each status at the end of every month.
 
-    The table is partitioned by month. Given ``months``, by their first days, only those are replaced.
+    The counts are those of ``folder``. The table under ``output`` is partitioned by month; given ``months``, by
+    their first days, only those are replaced.
 
     A document is not copied into every month that it lives through. It adds one to a status when it enters and
     takes one away when it leaves, and the running sums of these few totals give the counts.

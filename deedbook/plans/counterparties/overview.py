@@ -14,7 +14,7 @@ def counterparty_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Each counterparty's readiness, active links, documents by state and waiting renders."""
     tables = Tables(spark, folder)
     links = tables["contract_links"].where("is_active").groupBy("counterparty_id")
-    documents = marts.contract_status(tables).groupBy("counterparty_id")
+    documents = marts.document_states(tables).groupBy("counterparty_id")
     documents = documents.agg(
         *exprs(
             "count(*) AS document_count",

@@ -25,7 +25,7 @@ def number_contracts(spark: SparkSession, folder: str, as_of: datetime = DEFAULT
     """The number that each requested contract gets: the next free serial of its company and day."""
     tables = Tables(spark, folder)
     resolved = materialize(_resolved(tables, as_of).where("outcome = 'RESOLVED' AND document_type_code = 'CONTRACT'"))
-    numbered = numbering.number_contracts(resolved, _existing(tables))
+    numbered = numbering.number_contracts(resolved, numbering.Existing.stored_in(tables))
     return numbered.select("request_seq", "legal_entity_id", "document_date", "serial", "document_number")
 
 
@@ -34,7 +34,7 @@ def number_child_documents(spark: SparkSession, folder: str, as_of: datetime = D
     tables = Tables(spark, folder)
     resolved = materialize(_resolved(tables, as_of).where("outcome = 'RESOLVED'"))
     children = resolved.where("document_type_code <> 'CONTRACT'").select("request_seq")
-    numbered = numbering.number_documents(resolved, _existing(tables))
+    numbered = numbering.number_documents(resolved, numbering.Existing.stored_in(tables))
     return children.join(numbered, "request_seq", "left").selectExpr(
         "request_seq",
         "coalesce(outcome, 'PARENT_NOT_FOUND') AS outcome",
@@ -75,7 +75,3 @@ def parent_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 def _resolved(tables: Tables, as_of: datetime) -> DataFrame:
     return creation.resolve_requests(tables, requests_of_kind(tables["document_requests"], "CREATE"), as_of)
-
-
-def _existing(tables: Tables) -> DataFrame:
-    return numbering.existing_documents(tables["contract_documents"], tables["contract_links"])

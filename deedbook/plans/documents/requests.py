@@ -22,7 +22,7 @@ from deedbook.operators.lineage import materialize, materialize_and_measure, uni
 from deedbook.operators.parties import named_by
 from deedbook.operators.sequences import ordered_groups, running_total
 from deedbook.session import in_background, side_by_side
-from deedbook.sources.warehouse import Append, Change, Merge, Warehouse
+from deedbook.sources.warehouse import Append, Change, Merge, Warehouse, declared_schema
 
 HISTORY, LOG = "document_status_history", "document_generation_log"
 FIRST_EVENT_COMMENT = "Документ заведён в реестре"
@@ -64,8 +64,10 @@ def apply_requests(
 ) -> None:
     """Decide the requests of the given kinds and commit all their effects in one step.
 
-    Requests that an earlier commit decided are skipped, so a restart applies none twice.
+    Requests that an earlier commit decided are skipped, so a restart applies none twice. Argument columns that no
+    request uses may be left out.
     """
+    requests = requests.to(declared_schema("document_requests"))
     if "request_outcomes" in warehouse:
         requests, count = materialize_and_measure(warehouse.unseen(requests, "request_outcomes"), "count(*)")
         if not count:

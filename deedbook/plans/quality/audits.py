@@ -2,16 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedbook.functions.sql import matches
+from deedbook.functions.sql import matches, one_of
+from deedbook.model.codes import FINAL_STATUSES
 from deedbook.operators import marts
 from deedbook.operators.groups import skew_join
 from deedbook.operators.sequences import ordered_groups, previous
 from deedbook.sources.warehouse import Tables
 
-_IS_OPEN = "NOT is_archived AND NOT is_final_status <=> true"
+_IS_OPEN = f"NOT is_archived AND NOT {one_of('status_code', FINAL_STATUSES)}"
 DOCUMENT_ISSUES = {
-    "NO_STATUS": "current_status_code IS NULL",
-    "ARCHIVE_FLAG_MISMATCH": "is_archived <> (current_status_code = 'ARCHIVED')",
+    "NO_STATUS": "status_code IS NULL",
+    "ARCHIVE_FLAG_MISMATCH": "is_archived <> (status_code = 'ARCHIVED')",
     "DATED_BEFORE_PARENT": "document_date < parent_date",
     "PARENT_ARCHIVED": "NOT is_archived AND parent_is_archived",
     "COUNTERPARTY_NOT_READY": f"{_IS_OPEN} AND NOT is_ready_for_contract",
@@ -22,18 +23,15 @@ DOCUMENT_ISSUES = {
 def audit_documents(spark: SparkSession, folder: str) -> DataFrame:
     """One row per registry document and issue: a state that contradicts itself, or a check that was bypassed."""
     tables = Tables(spark, folder)
-    documents = tables["contract_documents"]
-    parents = documents.selectExpr(
+    parents = tables["contract_documents"].selectExpr(
         "document_id AS parent_document_id", "document_date AS parent_date", "is_archived AS parent_is_archived"
     )
     signatories = tables["counterparty_signatories"].where("is_active")
     signatories = signatories.selectExpr("signatory_id AS counterparty_signatory_id", "counterparty_id AS signs_for")
-    # Inner joins keep the many documents without a parent or signatory from piling up on the null key.
-    with_parent = documents.select("document_id", "parent_document_id").join(parents, "parent_document_id")
-    with_signatory = documents.select("document_id", "counterparty_signatory_id")
-    with_signatory = with_signatory.join(signatories, "counterparty_signatory_id")
-    registry = marts.contract_status(tables)
-    registry = registry.join(with_parent, "document_id", "left").join(with_signatory, "document_id", "left")
+    current = marts.latest_events(tables["document_status_history"]).select("document_id", "status_code")
+    registry = marts.documents_with_parties(tables).join(current, "document_id", "left")
+    registry = registry.join(parents, "parent_document_id", "left")
+    registry = registry.join(signatories, "counterparty_signatory_id", "left")
     readiness = marts.counterparty_completeness(tables).select("counterparty_id", "is_ready_for_contract")
     issues = ", ".join(f"IF({condition}, '{issue}', NULL)" for issue, condition in DOCUMENT_ISSUES.items())
     return (

@@ -31,7 +31,7 @@ def export_registry_report(
     spark: SparkSession, folder: str, output: str | None = None, file_format: str = "parquet"
 ) -> DataFrame:
     """Export the document registry, newest documents first."""
-    return _export(marts.contract_status(Tables(spark, folder)), REGISTRY_HEADERS, output, file_format)
+    return _export(marts.document_states(Tables(spark, folder)), REGISTRY_HEADERS, output, file_format)
 
 
 def export_queue_report(

@@ -17,7 +17,7 @@ def search_registry(
     spark: SparkSession, folder: str, texts: Sequence[str] = ("УЧЕТ signed", "тёс -дс- .pdf", "100%")
 ) -> DataFrame:
     """Search every text column of the registry report, newest documents first."""
-    rows = marts.contract_status(Tables(spark, folder)).selectExpr(*REGISTRY_HEADERS)
+    rows = marts.document_states(Tables(spark, folder)).selectExpr(*REGISTRY_HEADERS)
     return ranked_search(rows, texts, _text_columns(rows), _NEWEST_FIRST)
 
 
@@ -33,7 +33,7 @@ def search_documents(
     spark: SparkSession, folder: str, texts: Sequence[str] = ("ВЛН-25 contract", "-ред success")
 ) -> DataFrame:
     """Pick documents to render or update, archived ones included. The own company is shown but not searched."""
-    rows = marts.contract_status(Tables(spark, folder)).selectExpr(
+    rows = marts.document_states(Tables(spark, folder)).selectExpr(
         "document_id",
         "document_number",
         "document_type_code",

@@ -7,10 +7,11 @@ from contextlib import suppress
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from deedbook.operators.groups import skew_join
 from deedbook.session import shuffle_partitions
 from deedbook.sources.docx import Template
 from deedbook.sources.folders import Folder
@@ -25,6 +26,8 @@ MAX_FILE_NAME_BYTES = 255
 
 _RESULTS = ("body_text", "error_message")
 _ENTRY_OVERHEAD_BYTES = 200
+# A rendered text can be a thousand times larger than its fields, so results are handed back in small batches.
+_CHUNK = 256
 
 
 def render_files(documents: DataFrame, templates: DataFrame, folder: str) -> DataFrame:
@@ -38,22 +41,20 @@ def render_files(documents: DataFrame, templates: DataFrame, folder: str) -> Dat
     """
     spark = documents.sparkSession
     kept = [field for field in documents.schema if field.name != "fields"]
-    templates = templates.select(*TEMPLATE_KEY, "content")
-    entry_bytes = f"{_ENTRY_OVERHEAD_BYTES} + coalesce(length(content), 0) + octet_length(document_type_code)"
-    if (templates.agg(F.sum(F.expr(entry_bytes))).first()[0] or 0) <= MAX_BROADCAST_BYTES:
-        listed = templates.where("document_type_code IS NOT NULL").collect()
-        contents = spark.sparkContext.broadcast({(entity, kind): content for entity, kind, content in listed})
-    else:
-        contents, documents = None, documents.join(templates, TEMPLATE_KEY)
+    templates = templates.select(*TEMPLATE_KEY, "content").dropna(subset=TEMPLATE_KEY)
+    contents = _broadcast_if_small(templates)
+    if contents is None:
+        documents = skew_join(documents, templates, TEMPLATE_KEY, "inner")
     root = Folder(spark, folder).uri
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, key, template = _Files(root), None, None
-        for batch in batches:
+        for batch in (whole.slice(start, _CHUNK) for whole in batches for start in range(0, len(whole), _CHUNK)):
             results = []
             for document in batch.to_pylist():
-                if key != (key := tuple(document[column] for column in TEMPLATE_KEY)):
-                    template = _prepare(contents.value[key] if contents else document["content"])
+                wanted = tuple(document[column] for column in TEMPLATE_KEY)
+                if wanted != key:
+                    key, template = wanted, _prepare(contents.value[wanted] if contents else document["content"])
                 results.append(_render_one(template, document["fields"], document["generated_file_path"], files))
             batch = batch.select([field.name for field in kept])
             for index, name in enumerate(_RESULTS):
@@ -67,19 +68,22 @@ def render_files(documents: DataFrame, templates: DataFrame, folder: str) -> Dat
 
 
 class _Files:
-    """Saves files under a root so that each appears whole, replacing an older one in one step."""
+    """Saves files under a root so that each appears whole, replacing an older one in one step.
+
+    Drafts are written apart from the documents, so even a killed task leaves no partial file among them.
+    """
 
     def __init__(self, root: str) -> None:
         self._system, self._root = FileSystem.from_uri(root)
+        self._drafts = posixpath.join(self._root, "_drafts")
         self._folders: set[str] = set()
 
     def save(self, path: str, content: bytes) -> None:
         target = posixpath.join(self._root, path)
-        folder = posixpath.dirname(target)
-        if folder not in self._folders:
+        for folder in {self._drafts, posixpath.dirname(target)} - self._folders:
             self._system.create_dir(folder)
             self._folders.add(folder)
-        draft = f"{folder}/.{uuid.uuid4().hex}.draft"
+        draft = posixpath.join(self._drafts, uuid.uuid4().hex)
         try:
             with self._system.open_output_stream(draft) as file:
                 file.write(content)
@@ -90,6 +94,15 @@ class _Files:
             raise
 
 
+def _broadcast_if_small(templates: DataFrame) -> Broadcast | None:
+    entry_bytes = f"{_ENTRY_OVERHEAD_BYTES} + octet_length(document_type_code) + coalesce(length(content), 0)"
+    (total_bytes,) = templates.selectExpr(f"coalesce(sum({entry_bytes}), 0)").first()
+    if total_bytes > MAX_BROADCAST_BYTES:
+        return None
+    contents = {(entity, kind): content for entity, kind, content in templates.collect()}
+    return templates.sparkSession.sparkContext.broadcast(contents)
+
+
 def _prepare(content: bytes | None) -> Template | str:
     """The prepared template, or what is wrong with it."""
     if content is None:

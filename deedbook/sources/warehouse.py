@@ -64,6 +64,11 @@ def declared_schema(table: str) -> StructType:
     return StructType.fromDDL(TABLES[table].schema)
 
 
+def empty_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows, in a form that the optimizer knows to be empty."""
+    return spark.range(1).limit(0).select().to(schema)
+
+
 class Tables(Mapping[str, DataFrame]):
     """The tables of a folder by name. The folder is an export, or a warehouse as of its last commit."""
 
@@ -109,9 +114,9 @@ class Tables(Mapping[str, DataFrame]):
         return StructType.fromJson(self._manifest["tables"][name]["schema"])
 
     def _scan(self, name: str, schema: StructType, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(schema)
         if not folders:
-            return self.spark.range(1).limit(0).select().to(schema)
+            return empty_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema)
         if TABLES[name].partition_by:
             return reduce(DataFrame.unionByName, map(reader.parquet, folders)).to(schema)
         return reader.parquet(*folders)

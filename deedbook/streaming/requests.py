@@ -11,7 +11,7 @@ from deedbook.functions.sql import exprs
 from deedbook.operators import creation, numbering, statuses
 from deedbook.operators.groups import first_per_group
 from deedbook.operators.ids import last_used_ids
-from deedbook.operators.lineage import materialize, materialize_and_measure, union_all
+from deedbook.operators.lineage import materialize, materialize_and_measure
 from deedbook.plans.documents.requests import effects_of, requests_of_kind
 from deedbook.session import DEFAULT_AS_OF, in_background
 from deedbook.sources.warehouse import Append, Change, Merge, Replace, Warehouse
@@ -57,9 +57,9 @@ def stream_number_contracts(
     def changes_for(rows: DataFrame) -> list[Change]:
         requests = requests_of_kind(warehouse.unseen(rows, "numbered_contracts"), "CREATE")
         resolved = materialize(creation.resolve_requests(warehouse, requests, as_of).where("outcome = 'RESOLVED'"))
-        stored = numbering.existing_documents(warehouse["contract_documents"], warehouse["contract_links"])
         handed_out = warehouse["numbered_contracts"].selectExpr("*", "'CONTRACT' AS document_type_code")
-        return [Append("numbered_contracts", numbering.number_contracts(resolved, union_all([stored, handed_out])))]
+        existing = numbering.Existing.stored_in(warehouse).including(handed_out)
+        return [Append("numbered_contracts", numbering.number_contracts(resolved, existing))]
 
     stream = read_stream(spark, "document_requests", folder, pace)
     stream = stream.where("request_kind = 'CREATE' AND document_type_code = 'CONTRACT'")

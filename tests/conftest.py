@@ -14,6 +14,8 @@ QUICK_START = {
     "spark.driver.memory": "8g",
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     "spark.buffer.pageSize": "1m",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.ui.retainedExecutions": "10",
     "spark.sql.shuffle.partitions": "4",

@@ -16,6 +16,8 @@ from deedbook.operators.presentation import COUNTERPARTY_HEADERS
 from deedbook.plans.admin import deployment, seeds
 from deedbook.plans.analytics.history import monthly_status_snapshots
 from deedbook.plans.counterparties.changes import upsert_counterparties
+from deedbook.plans.documents.requests import apply_requests
+from deedbook.plans.intake.imports import onboard_uploads
 from deedbook.plans.intake.validation import export_findings_report
 from deedbook.plans.registry.exports import export_completeness_report
 from deedbook.plans.registry.incremental import REGISTRY, refresh_registry
@@ -24,7 +26,7 @@ from deedbook.sources import folders, warehouse
 from deedbook.sources.reports import read_report
 from deedbook.sources.warehouse import Append, Merge, Tables, Warehouse
 from tests.support import rows
-from tests.support.exports import assert_same_rows, column_of, rows_of, stated, write_export
+from tests.support.exports import assert_same_rows, column_of, rows_of, stated, write_export, write_table
 
 
 @pytest.fixture
@@ -131,6 +133,19 @@ def test_seeding_templates_keeps_one_active_per_type_and_the_stored_file(spark,
     assert_same_rows(office["document_templates"], expected, ignoring=["legal_entity_id", "list_position"])
 
 
+def test_a_first_contract_can_be_made_starting_from_nothing(spark, tmp_path):
+    folder, output = str(tmp_path / "in"), str(tmp_path / "out")
+    write_table(tmp_path / "in" / "form_uploads.parquet", "form_uploads", [rows.upload(1, rows.company_form())])
+    assert sorted(column_of(deployment.create_empty_export(spark, folder), "row_count")) == [0] * 11 + [1]
+    office = Warehouse(spark, folder, output)
+    seeds.upsert_users(office, offer(spark, rows.user(email="")).drop("user_id", "created_at"), rows.NOON)
+    seeds.add_own_entities(office, offer(spark, {"short_name": "АБВ", "full_name": "АО", "full_name_nom": "Д."}))
+    onboard_uploads(office, office["form_uploads"], rows.NOON)
+    request = offer(spark, *rows.in_sequence(rows.create())).drop("parent_document_number")
+    apply_requests(office, request, rows.NOON, kinds=["CREATE"])
+    assert tuple(office["contract_documents"].select("document_id", "document_number").first()) == (1, "АБВ-250602-1")
+
+
 def test_seeding_code_lists_twice_keeps_their_ids(sample):
     job = seeds.seed_dictionaries
     before = sample.written(job)
