@@ -7,18 +7,19 @@ from pyspark.sql import functions as F
 
 from deedbook.model.form import MISSING_VALUE_MARKERS
 
-# Java's \s misses the no-break space and its Unicode relatives, which pasted text is full of.
-WHITE_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
+# Spark's trim knows only the plain space, and its \s misses the no-break space that pasted text is full of.
+WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x10000))))
+_WHITE_SPACE_RUN = r"[\p{IsWhite_Space}\x1c-\x1f]+"
 
 
 def strip(text: Column) -> Column:
     """The text without white space of any kind at its ends."""
-    return F.regexp_replace(text, rf"\A{WHITE_SPACE}+|(?<!{WHITE_SPACE}){WHITE_SPACE}++\z", "")
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def single_spaced(text: Column) -> Column:
     """The text with every run of white space turned into one space, and none at its ends."""
-    return F.trim(F.regexp_replace(text, f"{WHITE_SPACE}+", " "))
+    return F.trim(F.regexp_replace(text, _WHITE_SPACE_RUN, " "))
 
 
 def fold_case(text: Column) -> Column:

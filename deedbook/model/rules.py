@@ -1,7 +1,7 @@
 """The quality rules for staged counterparty forms.
 
 Rules are independent of each other. An error keeps the row's whole batch from being imported; a warning does
-not. Emptiness is judged after trimming spaces but formats are not, so a padded number is malformed.
+not. Emptiness is tested after trimming spaces but formats are not, so a padded number is malformed.
 """
 
 from typing import NamedTuple

@@ -48,13 +48,13 @@ _REFUSALS = {
 }
 
 
-def decide_imports(judged: DataFrame, checked: DataFrame) -> DataFrame:
-    """Add to freshly judged batches the ``outcome`` of importing them one at a time by ascending id.
+def decide_imports(validated: DataFrame, checked: DataFrame) -> DataFrame:
+    """Add to freshly validated batches the ``outcome`` of importing them one at a time by ascending id.
 
     A batch is imported whole or not at all, and no tax number is imported twice. A refused batch takes no
     number, so a later batch that shares one with it may still be imported.
     """
-    gated = judged.selectExpr("*", f"{first_that_applies(_REFUSALS, 'IMPORTED')} AS outcome")
+    gated = validated.selectExpr("*", f"{first_that_applies(_REFUSALS, 'IMPORTED')} AS outcome")
     # A number that was just imported is reported before a broken constraint, so such batches can be beaten too.
     contenders = gated.where("outcome IN ('IMPORTED', 'IMP-CONSTRAINT')")
     contenders = contenders.selectExpr("load_batch_id", "outcome = 'IMPORTED' AS can_win")

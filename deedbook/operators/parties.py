@@ -22,7 +22,8 @@ def entities_by_name(entities: DataFrame) -> DataFrame:
 
 def current_signatories(signatories: DataFrame, owner: str) -> DataFrame:
     """For each value of the ``owner`` column, who signs now: the active signatory with the highest id."""
-    return first_per_group(signatories.where("is_active"), [owner], "signatory_id DESC")
+    order = "signatory_id DESC, list_position" if "list_position" in signatories.columns else "signatory_id DESC"
+    return first_per_group(signatories.where("is_active"), [owner], order)
 
 
 def named_by(rows: DataFrame, requests: DataFrame, name: str, row_id: str) -> DataFrame:

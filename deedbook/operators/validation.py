@@ -93,7 +93,7 @@ def count_by_status(checked: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def judge_batches(batches: DataFrame, checked: DataFrame) -> DataFrame:
+def roll_up_batches(batches: DataFrame, checked: DataFrame) -> DataFrame:
     """The batches with fresh counters and status. Any error makes a batch INVALID; an empty one is VALIDATED."""
     counts = count_by_status(checked, "load_batch_id")
     counted = batches.drop(*ROW_COUNTERS).join(counts, "load_batch_id", "left").fillna(0, counts.columns[1:])

@@ -103,7 +103,7 @@ def onboard_uploads(warehouse: Warehouse, uploads: DataFrame, as_of: datetime) -
 
 def _decide(tables: Tables, batches: DataFrame) -> _Verdicts:
     checked = materialize(check_batches(tables, batches))
-    decided = importing.decide_imports(validation.judge_batches(batches, checked), checked)
+    decided = importing.decide_imports(validation.roll_up_batches(batches, checked), checked)
     decided, first_id, imported_rows = materialize_and_measure(
         decided, "coalesce(min(load_batch_id), 0)", f"coalesce(sum(IF({_IS_IMPORTED}, total_rows, 0)), 0)"
     )

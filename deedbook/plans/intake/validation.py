@@ -78,16 +78,16 @@ def validate_batches(
     if batch_ids is None:
         batches = validation.open_batches(batches)
     checked = materialize(check_batches(warehouse, batches))
-    judged = validation.judge_batches(batches, checked)
+    validated = validation.roll_up_batches(batches, checked)
     changes = [
         replace_findings(warehouse, batches, checked, as_of),
         Merge("raw_row_states", checked),
-        Merge("load_batches", judged),
+        Merge("load_batches", validated),
     ]
     if batch_ids is not None:
         changes.append(Merge("rejected_batches", refusals(unknown, as_of)))
     warehouse.commit(*changes)
-    return judged.select("load_batch_id", "load_status", *ROW_COUNTERS, "error_count", "warning_count")
+    return validated.select("load_batch_id", "load_status", *ROW_COUNTERS, "error_count", "warning_count")
 
 
 def findings_report(spark: SparkSession, folder: str, batch_ids: Sequence[int] | None = None) -> DataFrame:
@@ -196,8 +196,8 @@ def _findings(raw: DataFrame, catalog: Sequence[rules.Rule]) -> DataFrame:
 def _summarize(tables: Tables, batches: DataFrame) -> DataFrame:
     """An imported batch keeps its status and gets no counters, as all its rows would now be flagged as known."""
     flagged = batches.selectExpr("*", "load_status <> 'IMPORTED' AS is_open")
-    judged = validation.judge_batches(flagged, check_batches(tables, batches))
-    return judged.selectExpr(
+    validated = validation.roll_up_batches(flagged, check_batches(tables, batches))
+    return validated.selectExpr(
         "* EXCEPT (load_status, valid_rows, warning_rows, invalid_rows)",
         "IF(is_open, load_status, 'IMPORTED') AS load_status",
         *only_if("is_open", "valid_rows", "warning_rows", "invalid_rows"),

@@ -17,6 +17,11 @@ def open_package(content: bytes) -> zipfile.ZipFile:
     return package
 
 
+def read_xml(package: zipfile.ZipFile, part: str) -> ElementTree.Element:
+    """The root element of a part."""
+    return ElementTree.fromstring(package.read(part))
+
+
 def related_parts(package: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
     """What a part points at, as relationship id -> (kind, part name). The empty name means the package."""
     folder, name = posixpath.split(part)
@@ -28,10 +33,12 @@ def related_parts(package: zipfile.ZipFile, part: str) -> dict[str, tuple[str, s
             link.get("Type").rpartition("/")[2],
             posixpath.normpath(posixpath.join("/", folder, link.get("Target"))).lstrip("/"),
         )
-        for link in ElementTree.fromstring(package.read(listing))
+        for link in read_xml(package, listing)
     }
 
 
 def main_part(package: zipfile.ZipFile, usual: str) -> str:
     """The name of the workbook or document part, which is nearly always the usual one."""
-    return dict(related_parts(package, "").values()).get("officeDocument", usual)
+    if usual in package.namelist():
+        return usual
+    return dict(related_parts(package, "").values())["officeDocument"]

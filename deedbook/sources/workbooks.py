@@ -5,7 +5,6 @@ to fields are Spark expressions in ``deedbook.operators.forms``.
 """
 
 from collections.abc import Iterator
-from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
 import pyarrow as pa
@@ -14,10 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructField, StructType
 
-from deedbook.sources.office import main_part, open_package, related_parts
+from deedbook.sources.office import main_part, open_package, read_xml, related_parts
 
 _SHEETS = """array<struct<name string, has_value_column boolean,
     cells array<struct<row_index int, label string, value string>>>>"""
+_FORM_COLUMNS = {"A": 1, "B": 2}
 _LAST_ROW = 1_048_576
 
 
@@ -70,55 +70,50 @@ def _sheets_or_none(content: bytes | None) -> list[tuple] | None:
 
 def _sheets(content: bytes) -> list[tuple]:
     with open_package(content) as package:
-        workbook = main_part(package, "xl/workbook.xml")
-        parts = related_parts(package, workbook)
+        workbook_part = main_part(package, "xl/workbook.xml")
+        workbook, parts = read_xml(package, workbook_part), related_parts(package, workbook_part)
+        # The strict and the transitional file format differ in this prefix of all their tags.
+        ns = workbook.tag.removesuffix("workbook")
         strings_part = dict(parts.values()).get("sharedStrings")
-        strings = [_text(item) for item in ElementTree.fromstring(package.read(strings_part))] if strings_part else []
+        strings = [_text(item, ns) for item in read_xml(package, strings_part)] if strings_part else []
         sheets = []
-        for tab in ElementTree.fromstring(package.read(workbook)).find("{*}sheets"):
+        for tab in workbook.find(f"{ns}sheets"):
             link = next(value for name, value in tab.items() if name.endswith("}id"))
-            sheet = ElementTree.fromstring(package.read(parts[link][1]))
-            sheets.append((tab.attrib["name"], *_first_two_columns(sheet, strings)))
+            sheets.append((tab.attrib["name"], *_first_two_columns(read_xml(package, parts[link][1]), strings, ns)))
         return sheets
 
 
-def _first_two_columns(sheet: Element, strings: list[str]) -> tuple[bool, list[tuple]]:
+def _first_two_columns(sheet: Element, strings: list[str], ns: str) -> tuple[bool, list[tuple]]:
     """Whether anything stands right of column A, and the rows that have a label."""
     rows, row_index, has_value_column = {}, 0, False
-    for row in sheet.iterfind("{*}sheetData/{*}row"):
+    for row in sheet.iter(f"{ns}row"):
         row_index, column, texts = int(row.get("r", row_index + 1)), 0, {}
         if not 1 <= row_index <= _LAST_ROW:
             raise ValueError(f"no sheet has a row {row_index}")
         for cell in row:
             letters = cell.get("r", "").rstrip("0123456789")
-            column = {"A": 1, "B": 2, "": column + 1}.get(letters, 3)
-            if text := _cell_text(cell, strings):
+            column = _FORM_COLUMNS.get(letters, 3) if letters else column + 1
+            if text := _cell_text(cell, strings, ns):
                 texts[column] = text
                 has_value_column |= column > 1
         if 1 in texts:
             rows[row_index] = (row_index, texts[1], texts.get(2))
-    return has_value_column, [rows[index] for index in sorted(rows)]
+    return has_value_column, sorted(rows.values())
 
 
-def _cell_text(cell: Element, strings: list[str]) -> str | None:
-    kind = cell.get("t", "n")
-    for child in cell:
-        if child.tag.endswith("}is"):
-            return _text(child)
-        if child.tag.endswith("}v") and child.text:
-            if kind == "s":
-                return strings[int(child.text)]
-            if kind == "n":
-                number = float(child.text)
-                return str(int(number)) if number.is_integer() else repr(number)
-            return str(child.text == "1") if kind == "b" else child.text
-    return None
+def _cell_text(cell: Element, strings: list[str], ns: str) -> str | None:
+    kind, stored = cell.get("t", "n"), cell.findtext(f"{ns}v")
+    if not stored:
+        inline = cell.find(f"{ns}is")
+        return None if inline is None else _text(inline, ns)
+    if kind == "s":
+        return strings[int(stored)]
+    if kind == "n":
+        number = float(stored)
+        return str(int(number)) if number.is_integer() else repr(number)
+    return str(stored == "1") if kind == "b" else stored
 
 
-def _text(item: Element) -> str:
+def _text(item: Element, ns: str) -> str:
     """A plain or rich string, without the phonetic hints that may accompany it."""
-    return "".join(
-        _text(child) if child.tag.endswith("}r") else child.text or ""
-        for child in item
-        if child.tag.endswith(("}t", "}r"))
-    )
+    return item.findtext(f"{ns}t", "") + "".join([run.findtext(f"{ns}t", "") for run in item.findall(f"{ns}r")])

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep warehouse tables current as files arrive in an export folder.
 
 By default a job works off what has arrived, stops, and returns its table; a ``Pace`` can keep it running. Started
-again with the same ``output``, it goes on from where it was. No job has a watermark: a row counts however late it
-comes, and results do not depend on how the stream is cut.
+again with the same ``output``, it goes on from where it was; no other job should write there. No job has a
+watermark: a row counts however late it comes, and results do not depend on how the stream is cut.
 """

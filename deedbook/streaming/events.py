@@ -59,14 +59,15 @@ def stream_unanswered_sends(
         earlier_answers = _of_documents(warehouse["send_answers"], sends).selectExpr("*", "false AS is_send")
         timeline, count = materialize_and_measure(union_all([events, alerts, earlier_answers]), "count(*)")
         ordered = ordered_groups(timeline, ["document_id"], ["status_date", "status_history_id"], count)
-        judged = ordered.scan(answered_at=following("IF(is_send, NULL, status_date)")).rows.where("is_send")
-        judged = judged.selectExpr(
+        sendings = ordered.scan(answered_at=following("IF(is_send, NULL, status_date)")).rows.where("is_send")
+        sendings = sendings.selectExpr(
             "*",
             "status_date AS sent_at",
             f"status_date + INTERVAL {HOURS_TO_ANSWER} HOURS AS deadline",
             "coalesce(answered_at <= deadline, false) AS is_answered",
         )
-        changed = materialize(judged.where("is_answered = (is_stored IS NOT NULL)"))
+        # Only stored alerts that are now answered, and new sendings that are not, change the table.
+        changed = materialize(sendings.where("IF(is_stored, is_answered, NOT is_answered)"))
         return [
             Append("send_answers", answers),
             Merge("unanswered_sends", changed.where("NOT is_answered"), removed=changed.where("is_answered")),

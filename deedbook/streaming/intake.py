@@ -1,4 +1,4 @@
-"""Staging uploads and judging batches while rows arrive."""
+"""Staging uploads and validating batches while rows arrive."""
 
 from datetime import datetime
 
