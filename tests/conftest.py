@@ -1,6 +1,8 @@
 """Sessions and exports that all tests share."""
 
+import inspect
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -9,6 +11,8 @@ from deedbook.session import TASK_ROWS_SETTING, build_session
 from tests.support.awkward import awkward_tables
 from tests.support.exports import Export, write_export
 
+STARTED = pytest.StashKey[Future]()
+
 # With a handful of rows per job, start-up is all that counts.
 QUICK_START = {
     "spark.driver.memory": "8g",
@@ -61,15 +65,33 @@ def export(request):
 
 
 @pytest.fixture(scope="session", autouse=True)
-def jobs_under_way(request):
-    """Start the jobs whose results the selected tests will ask for, since a small job leaves most cores idle."""
+def head_start(request, tmp_path_factory):
+    """A small Spark job leaves most cores idle, so start what the selected tests will wait for right away.
+
+    That is every test marked ``scenario``, and the ``JOBS`` of each module whose tests take an ``export``.
+    """
+    pool = ThreadPoolExecutor(3)
     for item in request.session.items:
-        parameters = item.callspec.params if hasattr(item, "callspec") else {}
-        if "export" in parameters:
-            jobs = [parameters["job"]] if "job" in parameters else item.module.JOBS
-            request.getfixturevalue(parameters["export"]).start(*jobs)
+        given = dict(item.callspec.params) if hasattr(item, "callspec") else {}
+        if item.get_closest_marker("scenario"):
+            given["tmp_path"] = tmp_path_factory.mktemp("scenario")
+            names = inspect.signature(item.function).parameters
+            arguments = [given[name] if name in given else request.getfixturevalue(name) for name in names]
+            item.stash[STARTED] = pool.submit(item.function, *arguments)
+        elif "export" in given:
+            request.getfixturevalue(given["export"]).start(*[given["job"]] if "job" in given else item.module.JOBS)
+    yield
+    pool.shutdown(cancel_futures=True)
 
 
 def pytest_collection_modifyitems(items):
-    """Run the modules that only wait for those jobs last."""
-    items.sort(key=lambda item: hasattr(item.module, "JOBS"))
+    """Run the tests that only wait last."""
+    items.sort(key=lambda item: (bool(item.get_closest_marker("scenario")), hasattr(item.module, "JOBS")))
+
+
+def pytest_pyfunc_call(pyfuncitem):
+    """A scenario that was started early passes or fails with that run."""
+    if STARTED not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[STARTED].result()
+    return True

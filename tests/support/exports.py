@@ -36,10 +36,7 @@ class Export:
                 self._runs[job] = self._pool.submit(self.run_again, job)
 
     def result(self, job):
-        """The job's rows. One that is still queued is run at once."""
-        if job not in self._runs or self._runs[job].cancel():
-            with ThreadPoolExecutor(1) as pool:
-                self._runs[job] = pool.submit(self.run_again, job)
+        self.start(job)
         return self._runs[job].result()
 
     def run_again(self, job):

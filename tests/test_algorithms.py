@@ -17,6 +17,8 @@ from tests.support import rows
 from tests.support.clerk import Clerk
 from tests.support.exports import assert_same_rows, column_of, read_export, write_export
 
+pytestmark = pytest.mark.scenario
+
 
 def frame(session, values, *columns):
     return session.createDataFrame(pa.table(list(zip(*values)), columns))

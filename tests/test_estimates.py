@@ -109,6 +109,7 @@ def test_a_rerun_on_other_partitions_predicts_the_same(spark, larger, job):
     assert {tuple(row) for row in again} == {tuple(row.values()) for row in larger.result(job)}
 
 
+@pytest.mark.scenario
 def test_models_answer_without_any_past(spark, tmp_path):
     office = rows.small_office(
         contract_documents=[rows.document(1)],

@@ -170,6 +170,7 @@ def test_a_restart_applies_no_request_twice(export):
     assert len(list((export.output(job) / "_commits").glob("*.json"))) == 1
 
 
+@pytest.mark.scenario
 def test_cutting_the_requests_into_consecutive_runs_gives_the_same_tables(spark, awkward, tmp_path):
     job, requests = lifecycle.replay_document_requests, once(awkward.tables["document_requests"], "request_seq")
     for name, part in {"monday": requests[:300], "tuesday": requests[280:]}.items():

@@ -15,6 +15,8 @@ from tests.support import rows
 from tests.support.exports import assert_same_rows, column_of, rows_of, write_export, write_table
 from tests.support.office import read_docx, read_pdf, xlsx
 
+pytestmark = pytest.mark.scenario
+
 
 def by(result, key, *names):
     """Key -> the named values of its row."""

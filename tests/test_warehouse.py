@@ -133,6 +133,7 @@ def test_seeding_templates_keeps_one_active_per_type_and_the_stored_file(spark,
     assert_same_rows(office["document_templates"], expected, ignoring=["legal_entity_id", "list_position"])
 
 
+@pytest.mark.scenario
 def test_a_first_contract_can_be_made_starting_from_nothing(spark, tmp_path):
     folder, output = str(tmp_path / "in"), str(tmp_path / "out")
     write_table(tmp_path / "in" / "form_uploads.parquet", "form_uploads", [rows.upload(1, rows.company_form())])
@@ -185,6 +186,7 @@ def test_one_month_of_snapshots_is_replaced_alone(spark, tmp_path):
     assert snapshots("corrected", "SIGNED", months=[date(2025, 3, 1)]) == [(1, "SENT"), (3, "SIGNED")]
 
 
+@pytest.mark.scenario
 def test_a_refreshed_registry_equals_a_rebuild_without_the_older_log_rows(spark, awkward, tmp_path):
     logs, output = ("document_status_history", "document_generation_log"), str(tmp_path / "out")
     older = write_export(tmp_path / "older", **awkward.tables | {log: awkward.tables[log][:100] for log in logs})
