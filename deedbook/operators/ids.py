@@ -25,17 +25,6 @@ def last_used_ids(tables: Mapping[str, DataFrame], *names: str) -> dict[str, int
     return _maxima(tables, names, columns + [key for key in FOREIGN_KEYS if key.target in names])
 
 
-def last_id_with_room(tables: Mapping[str, DataFrame], name: str, room: int) -> int:
-    """The greatest stored id, unless a dangling foreign key points at one of the ``room`` ids after it."""
-    stored = greatest_ids(tables, name)[name]
-    in_the_way = [
-        tables[key.table].where(F.col(key.column).between(stored + 1, stored + room)).select()
-        for key in FOREIGN_KEYS
-        if key.target == name and key.table in tables
-    ]
-    return last_used_ids(tables, name)[name] if in_the_way and union_all(in_the_way).count() else stored
-
-
 def assign_ids(rows: DataFrame, name: str, after: int, order: Sequence[str], count: int | None = None) -> DataFrame:
     """Add the id column ``name``, counting on from ``after`` without gaps in the given order.
 

@@ -14,7 +14,8 @@ from deedbook.operators.groups import first_per_group, skew_join
 from deedbook.operators.lineage import materialize
 from deedbook.operators.marts import active_templates, documents_with_parties
 from deedbook.operators.parties import named_by, with_document, with_user_id
-from deedbook.sources.document_files import TEMPLATE_KEY, render_files
+from deedbook.session import side_by_side
+from deedbook.sources.document_files import TEMPLATE_KEY, TemplateFiles, render_files
 
 # The fields that a template can name, each with the expression that supplies it.
 CONTEXT_FIELDS = {
@@ -45,6 +46,7 @@ CONTEXT_FIELDS = {
     "template_path": "template_path",
 }
 
+FORMATS = ("DOCX", "PDF")
 ATTEMPT_COLUMNS = ("document_id", "template_id", "generated_file_name", "generated_file_path")
 
 _UNRENDERABLE = {
@@ -89,7 +91,14 @@ def with_output_path(documents: DataFrame, base: str = naming.OUTPUT_BASE) -> Da
     return named.withColumn("generated_file_path", naming.output_file_path(F.col("generated_file_name"), base))
 
 
-def render_documents(tables: Mapping[str, DataFrame], documents: DataFrame, folder: str) -> DataFrame:
+def template_files(tables: Mapping[str, DataFrame]) -> TemplateFiles:
+    """The files of the active templates."""
+    return TemplateFiles(active_templates(tables["legal_entities"]))
+
+
+def render_documents(
+    tables: Mapping[str, DataFrame], documents: DataFrame, templates: TemplateFiles, folder: str
+) -> DataFrame:
     """Save one file under ``folder`` per row of documents that have their parties, a template and an ``extension``.
 
     Returns one attempt per row, with ``generation_status_code`` SUCCESS and a ``body_text``, or ERROR and an
@@ -97,7 +106,7 @@ def render_documents(tables: Mapping[str, DataFrame], documents: DataFrame, fold
     """
     jobs = with_output_path(with_template_fields(tables, documents))
     jobs = jobs.select(*ATTEMPT_COLUMNS, *TEMPLATE_KEY, "extension", "fields")
-    rendered = render_files(jobs, active_templates(tables["legal_entities"]), folder).drop(*TEMPLATE_KEY)
+    rendered = render_files(jobs, templates, folder).drop(*TEMPLATE_KEY)
     status = "IF(error_message IS NULL, 'SUCCESS', 'ERROR') AS generation_status_code"
     return materialize(rendered.selectExpr("*", status))
 
@@ -107,9 +116,16 @@ def decide_render_requests(
 ) -> DataFrame:
     """Render what the requests ask for, and add to each its ``outcome`` and the attempt that served it.
 
-    However many requests name a document, it is rendered once per format.
+    However many requests name a document, it is rendered once per format. A request for a format that is not among
+    ``formats`` is rejected.
     """
-    documents = materialize(_requested_documents(tables, requests))
+    if not set(formats) <= set(FORMATS):
+        raise ValueError(f"Only {' and '.join(FORMATS)} can be rendered.")
+    documents, templates = side_by_side(
+        requests.sparkSession,
+        lambda: materialize(_requested_documents(tables, requests)),
+        lambda: template_files(tables),
+    )
     rejections = {"UNSUPPORTED_FORMAT": f"NOT {one_of('upper(output_format)', formats)}", **_UNRENDERABLE}
     screened = with_document(with_user_id(requests, tables["app_users"]), documents).selectExpr(
         *requests.columns,
@@ -119,7 +135,7 @@ def decide_render_requests(
         *only_if("rejection IS NULL", "document_id"),
     )
     wanted = screened.where("rejection IS NULL").select("document_id", "extension").distinct()
-    attempts = render_documents(tables, documents.join(wanted, "document_id"), folder)
+    attempts = render_documents(tables, documents.join(wanted, "document_id"), templates, folder)
     return screened.join(attempts, ["document_id", "extension"], "left").selectExpr(
         "* EXCEPT (rejection, extension)", "coalesce(rejection, generation_status_code) AS outcome"
     )

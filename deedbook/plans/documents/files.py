@@ -37,13 +37,15 @@ def render_queued_documents(
     """Render, save and log every queued document. Those that fail or have no template stay queued."""
     warehouse = Warehouse(spark, folder, output)
     last_ids = in_background(spark, lambda: last_used_ids(warehouse, LOG))
+    templates = in_background(spark, lambda: rendering.template_files(warehouse))
     queue = rendering.with_active_template(marts.queued_documents(warehouse), warehouse["legal_entities"])
     queue, count = materialize_and_measure(queue, "count(*)")
     renderable = queue.where("has_active_template").selectExpr("*", "'docx' AS extension")
-    attempts = rendering.render_documents(warehouse, renderable, warehouse.folder)
+    attempts = rendering.render_documents(warehouse, renderable, templates.result(), warehouse.folder)
     numbered = assign_ids(attempts, "generation_id", last_ids.result()[LOG], ["document_id"], count)
     warehouse.commit(append_to_log(warehouse, LOG, numbered, as_of))
-    return queue.select("document_id", "queue_reason").join(attempts, "document_id", "left").selectExpr(
+    worked_off = queue.select("document_id", "queue_reason").join(attempts, "document_id", "left")
+    return worked_off.selectExpr(
         "document_id",
         "queue_reason",
         "coalesce(generation_status_code, 'NO_ACTIVE_TEMPLATE') AS outcome",

@@ -1,6 +1,6 @@
 """Importing staged batches into the core tables, and the whole intake from upload to counterparty."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -9,24 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from deedbook.functions.sql import timestamp
 from deedbook.model.form import BANK_FIELDS
 from deedbook.operators import importing, validation
-from deedbook.operators.ids import greatest_ids, last_id_with_room, last_used_ids
+from deedbook.operators.ids import greatest_ids, last_used_ids
 from deedbook.operators.importing import IMPORT_TARGETS, IMPORTED_FIELDS
 from deedbook.operators.lineage import materialize, materialize_and_measure, union_all
 from deedbook.operators.marts import counterparty_completeness
 from deedbook.plans.intake.uploads import staging_changes
 from deedbook.plans.intake.validation import check_batches, choose_batches, refusals, replace_findings
-from deedbook.session import DEFAULT_AS_OF, in_background, side_by_side
+from deedbook.session import DEFAULT_AS_OF, in_background
 from deedbook.sources.warehouse import Append, Change, Merge, Tables, Warehouse
 
 _IS_IMPORTED = "outcome = 'IMPORTED'"
 
 
-class _Verdicts(NamedTuple):
-    """Batches with their counters and import outcome, their checked rows, and how many rows are to be imported."""
+class _Import(NamedTuple):
+    """Batches with their counters and outcome, their checked rows, and the counterparties that they add."""
 
     batches: DataFrame
-    rows: DataFrame
-    imported_rows: int
+    checked: DataFrame
+    records: DataFrame
 
 
 def import_batches(
@@ -42,15 +42,17 @@ def import_batches(
     """
     warehouse = Warehouse(spark, folder, output)
     batches, unknown = choose_batches(warehouse, batch_ids)
-    verdicts = _decide(warehouse, validation.open_batches(batches))
-    records = materialize(_records(warehouse, verdicts, _ids_to_count_on_from(warehouse, verdicts)))
-    warehouse.commit(*_import_changes(warehouse, verdicts, records, as_of, unknown))
+    planned = _plan_import(warehouse, validation.open_batches(batches))
+    warehouse.commit(*_import_changes(warehouse, planned, as_of, unknown))
     done = batches.where("load_status = 'IMPORTED'").selectExpr("load_batch_id", "'IMP-ALREADY-IMPORTED' AS outcome")
-    return importing.count_imports(union_all([verdicts.batches, done, unknown]), records)
+    return importing.count_imports(union_all([planned.batches, done, unknown]), planned.records)
 
 
 def import_counterparty_records(spark: SparkSession, folder: str) -> DataFrame:
-    """A dry run of the import: the counterparties it would create, each with its details and signatory."""
+    """A dry run of the import: the counterparties it would create, each with its details and signatory.
+
+    Ids count on from the greatest stored one. The real import starts higher if a dangling foreign key does.
+    """
     return _dry_run(Tables(spark, folder)).selectExpr("raw_id", "counterparty_id", *IMPORTED_FIELDS)
 
 
@@ -93,65 +95,53 @@ def onboard_uploads(warehouse: Warehouse, uploads: DataFrame, as_of: datetime) -
     (first_id,) = waiting.selectExpr("min(load_batch_id)").first()
     if first_id is None:
         return
-    # The bound reaches the scans of both staging tables, which then skip everything staged earlier.
-    recent = warehouse["load_batches"].where(f"load_batch_id >= {first_id}")
-    verdicts = _decide(warehouse, recent.join(waiting, "load_batch_id", "left_semi"))
-    records = materialize(_records(warehouse, verdicts, _ids_to_count_on_from(warehouse, verdicts)))
-    traced = verdicts.batches.join(records.select("load_batch_id", "counterparty_id"), "load_batch_id", "left")
-    warehouse.commit(*_import_changes(warehouse, verdicts, records, as_of), Append("onboarding_outcomes", traced))
+    recent = _starting_at(warehouse["load_batches"], first_id)
+    planned = _plan_import(warehouse, recent.join(waiting, "load_batch_id", "left_semi"))
+    traced = planned.batches.join(planned.records.select("load_batch_id", "counterparty_id"), "load_batch_id", "left")
+    warehouse.commit(*_import_changes(warehouse, planned, as_of), Append("onboarding_outcomes", traced))
 
 
-def _decide(tables: Tables, batches: DataFrame) -> _Verdicts:
+def _plan_import(tables: Tables, batches: DataFrame, dry_run: bool = False) -> _Import:
+    find_last_ids = greatest_ids if dry_run else last_used_ids
+    last_ids = in_background(tables.spark, lambda: find_last_ids(tables, *IMPORT_TARGETS))
     checked = materialize(check_batches(tables, batches))
     decided = importing.decide_imports(validation.roll_up_batches(batches, checked), checked)
-    decided, first_id, imported_rows = materialize_and_measure(
+    decided, first_id, row_count = materialize_and_measure(
         decided, "coalesce(min(load_batch_id), 0)", f"coalesce(sum(IF({_IS_IMPORTED}, total_rows, 0)), 0)"
     )
-    # True of every row, but Spark passes the bound on to the tables that the batches are joined with.
-    return _Verdicts(decided.where(f"load_batch_id >= {first_id}"), checked, imported_rows)
+    forms = validation.rows_of(decided.where(_IS_IMPORTED), _starting_at(tables["requisites_raw"], first_id))
+    records = importing.new_counterparties(forms, last_ids.result(), ["load_batch_id", "raw_id"], row_count)
+    return _Import(decided, checked, records if dry_run else materialize(records))
 
 
-def _ids_to_count_on_from(tables: Tables, verdicts: _Verdicts) -> dict[str, int]:
-    counterparties, others = side_by_side(
-        tables.spark,
-        lambda: last_id_with_room(tables, "counterparties", verdicts.imported_rows),
-        lambda: last_used_ids(tables, "counterparty_signatories", "bank_accounts"),
-    )
-    return {"counterparties": counterparties, **others}
-
-
-def _records(tables: Tables, verdicts: _Verdicts, last_ids: Mapping[str, int]) -> DataFrame:
-    forms = validation.rows_of(verdicts.batches.where(_IS_IMPORTED), tables["requisites_raw"])
-    return importing.new_counterparties(forms, last_ids, ["load_batch_id", "raw_id"], verdicts.imported_rows)
+def _dry_run(tables: Tables) -> DataFrame:
+    return _plan_import(tables, validation.open_batches(tables["load_batches"]), dry_run=True).records
 
 
-def _dry_run(tables: Tables) -> DataFrame:
-    last_ids = in_background(tables.spark, lambda: greatest_ids(tables, *IMPORT_TARGETS))
-    verdicts = _decide(tables, validation.open_batches(tables["load_batches"]))
-    return _records(tables, verdicts, last_ids.result())
+def _starting_at(rows: DataFrame, first_id: int) -> DataFrame:
+    """A bound that changes no result, but lets the scans of the staging tables skip everything staged earlier."""
+    return rows.where(f"load_batch_id >= {first_id}")
 
 
-def _import_changes(
-    warehouse: Warehouse, verdicts: _Verdicts, records: DataFrame, as_of: datetime, *also_refused: DataFrame
-) -> list[Change]:
-    refused = verdicts.batches.where(f"NOT {_IS_IMPORTED}")
-    imported = records.selectExpr(
+def _import_changes(warehouse: Warehouse, planned: _Import, as_of: datetime, *also_refused: DataFrame) -> list[Change]:
+    refused = planned.batches.where(f"NOT {_IS_IMPORTED}")
+    imported = planned.records.selectExpr(
         "raw_id", "'IMPORTED' AS processing_status", "counterparty_id AS processed_counterparty_id"
     )
-    batches = verdicts.batches.selectExpr(
+    batches = planned.batches.selectExpr(
         "* EXCEPT (load_status, imported_at)",
         f"IF({_IS_IMPORTED}, 'IMPORTED', load_status) AS load_status",
         f"IF({_IS_IMPORTED}, {timestamp(as_of)}, imported_at) AS imported_at",
     )
     return [
-        Append("counterparties", records),
-        Append("counterparty_signatories", records),
-        Merge("raw_row_states", union_all([imported, validation.rows_of(refused, verdicts.rows)])),
+        Append("counterparties", planned.records),
+        Append("counterparty_signatories", planned.records),
+        Merge("raw_row_states", union_all([imported, validation.rows_of(refused, planned.checked)])),
         Merge("load_batches", batches),
-        replace_findings(warehouse, verdicts.batches, verdicts.rows, as_of),
+        replace_findings(warehouse, planned.batches, planned.checked, as_of),
         Merge(
             "rejected_batches",
             refusals(union_all([refused, *also_refused]), as_of),
-            removed=validation.rows_of(verdicts.batches, warehouse["rejected_batches"]),
+            removed=validation.rows_of(planned.batches, warehouse["rejected_batches"]),
         ),
     ]

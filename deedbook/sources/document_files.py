@@ -30,21 +30,32 @@ _ENTRY_OVERHEAD_BYTES = 200
 _CHUNK = 256
 
 
-def render_files(documents: DataFrame, templates: DataFrame, folder: str) -> DataFrame:
+class TemplateFiles:
+    """The files of the templates in use, sent to each executor once if together they are small enough."""
+
+    def __init__(self, templates: DataFrame) -> None:
+        self.rows = templates.select(*TEMPLATE_KEY, "content").dropna(subset=TEMPLATE_KEY)
+        self.broadcast: Broadcast | None = None
+        entry_bytes = f"{_ENTRY_OVERHEAD_BYTES} + octet_length(document_type_code) + coalesce(length(content), 0)"
+        (total_bytes,) = self.rows.selectExpr(f"coalesce(sum({entry_bytes}), 0)").first()
+        if total_bytes <= MAX_BROADCAST_BYTES:
+            contents = {(entity, kind): content for entity, kind, content in self.rows.collect()}
+            self.broadcast = templates.sparkSession.sparkContext.broadcast(contents)
+
+
+def render_files(documents: DataFrame, templates: TemplateFiles, folder: str) -> DataFrame:
     """Fill each document's template and save the result at its path under ``folder``.
 
     ``documents`` has the ``TEMPLATE_KEY``, a struct ``fields`` of texts, and a ``generated_file_path`` whose
-    extension picks the format. ``templates`` has the key and the ``content``. The result has the documents'
-    other columns, and either ``body_text`` or, if the document failed, ``error_message``.
+    extension picks the format. The result has the documents' other columns, and either ``body_text`` or, if the
+    document failed, ``error_message``.
 
     Files are written when the result is computed, so materialize it. A retried task writes the same files again.
     """
-    spark = documents.sparkSession
+    spark, contents = documents.sparkSession, templates.broadcast
     kept = [field for field in documents.schema if field.name != "fields"]
-    templates = templates.select(*TEMPLATE_KEY, "content").dropna(subset=TEMPLATE_KEY)
-    contents = _broadcast_if_small(templates)
     if contents is None:
-        documents = skew_join(documents, templates, TEMPLATE_KEY, "inner")
+        documents = skew_join(documents, templates.rows, TEMPLATE_KEY, "inner")
     root = Folder(spark, folder).uri
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,15 +105,6 @@ class _Files:
             raise
 
 
-def _broadcast_if_small(templates: DataFrame) -> Broadcast | None:
-    entry_bytes = f"{_ENTRY_OVERHEAD_BYTES} + octet_length(document_type_code) + coalesce(length(content), 0)"
-    (total_bytes,) = templates.selectExpr(f"coalesce(sum({entry_bytes}), 0)").first()
-    if total_bytes > MAX_BROADCAST_BYTES:
-        return None
-    contents = {(entity, kind): content for entity, kind, content in templates.collect()}
-    return templates.sparkSession.sparkContext.broadcast(contents)
-
-
 def _prepare(content: bytes | None) -> Template | str:
     """The prepared template, or what is wrong with it."""
     if content is None:

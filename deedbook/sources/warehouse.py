@@ -9,9 +9,9 @@ and the export that a warehouse started from is read where it lies. One job writ
 import copy
 import json
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import cache, partial, reduce
+from functools import cache, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -179,26 +179,7 @@ class Warehouse(Tables):
         manifest = copy.deepcopy(self._manifest)
         manifest["version"] += 1
         manifest["marks"].update(marks or {})
-        writes = []
-        for change in changes:
-            stored = manifest["tables"].setdefault(change.table, {"parts": [], "changes": []})
-            folder = f"{self.folder}/{change.table}/{manifest['version']}-{uuid.uuid4().hex}"
-            if TABLES[change.table].schema:
-                rows = change.rows.to(declared_schema(change.table))
-            else:
-                rows, stored["schema"] = change.rows, change.rows.schema.toNullable().jsonValue()
-            match change:
-                case Append():
-                    stored["parts"].append(folder)
-                case Replace():
-                    stored.update(parts=[folder], changes=[])
-                case Merge():
-                    rows = _change_rows(rows, change, manifest["version"])
-                    if len(stored["changes"]) >= MAX_CHANGE_FOLDERS:
-                        rows = rows.unionByName(self._changes(change.table))
-                        rows, stored["changes"] = first_per_group(rows, TABLES[change.table].key, "_version DESC"), []
-                    stored["changes"].append(folder)
-            writes.append(partial(rows.write.partitionBy(*TABLES[change.table].partition_by).parquet, folder))
+        writes = [self._plan_write(change, manifest) for change in changes]
         side_by_side(self.spark, *writes)
         self._log.publish_text(_manifest_name(self._commits + 1), json.dumps(manifest, indent=1))
         self._manifest, self._opened, self._commits = manifest, {}, self._commits + 1
@@ -207,14 +188,37 @@ class Warehouse(Tables):
         """Rewrite the tables as one folder each, so that reads no longer have to apply their changes."""
         self.commit(*(Replace(table, self[table]) for table in tables))
 
-
-def _change_rows(rows: DataFrame, merge: Merge, version: int) -> DataFrame:
-    changes = rows.withColumn("_removed", F.lit(False))
-    if merge.removed is not None:
-        key = list(TABLES[merge.table].key)
-        gone = merge.removed.select(key).join(rows, key, "left_anti").withColumn("_removed", F.lit(True))
-        changes = changes.unionByName(gone, allowMissingColumns=True)
-    return changes.withColumn("_version", F.lit(version).cast("bigint"))
+    def _plan_write(self, change: Change, manifest: dict) -> Callable[[], None]:
+        """Enter a new folder for the change in the coming manifest, and return the action that fills it."""
+        table, rows = TABLES[change.table], change.rows
+        stored = manifest["tables"].setdefault(change.table, {"parts": [], "changes": []})
+        folder = f"{self.folder}/{change.table}/{manifest['version']}-{uuid.uuid4().hex}"
+        if table.schema:
+            rows = rows.to(declared_schema(change.table))
+        else:
+            stored["schema"] = rows.schema.toNullable().jsonValue()
+        match change:
+            case Append():
+                stored["parts"].append(folder)
+            case Replace():
+                stored.update(parts=[folder], changes=[])
+            case Merge() if not stored["parts"] and not stored["changes"]:
+                stored["parts"].append(folder)
+            case Merge():
+                rows = _change_rows(rows, change.removed, list(table.key), manifest["version"])
+                if len(stored["changes"]) >= MAX_CHANGE_FOLDERS:
+                    rows = first_per_group(rows.unionByName(self._changes(change.table)), table.key, "_version DESC")
+                    stored["changes"].clear()
+                stored["changes"].append(folder)
+        return lambda: rows.write.partitionBy(*table.partition_by).parquet(folder)
+
+
+def _change_rows(rows: DataFrame, removed: DataFrame | None, key: list[str], version: int) -> DataFrame:
+    changes = rows.selectExpr("*", f"{version}L AS _version", "false AS _removed")
+    if removed is None:
+        return changes
+    gone = removed.join(rows, key, "left_anti").selectExpr(*key, f"{version}L AS _version", "true AS _removed")
+    return changes.unionByName(gone, allowMissingColumns=True)
 
 
 def _commit_log(spark: SparkSession, folder: str) -> Folder:
