@@ -24,7 +24,7 @@ _REJECTIONS = {
     "UNKNOWN_COUNTERPARTY": "counterparty_id IS NULL",
     "UNKNOWN_TYPE": f"NOT {one_of('document_type_code', DOCUMENT_TYPES)}",
     "UNKNOWN_USER": "user_id IS NULL",
-    "NO_ENTITY_SIGNATORY": "coalesce(array_size(own_signatories), 0) = 0",
+    "NO_ENTITY_SIGNATORY": "has_own_signatory IS NOT TRUE",
     "NO_COUNTERPARTY_SIGNATORY": "counterparty_signatory_id IS NULL",
     "PARENT_NOT_ALLOWED": f"document_type_code = 'CONTRACT' AND {filled('parent_document_number')}",
     "PARENT_REQUIRED": f"document_type_code <> 'CONTRACT' AND {blank('parent_document_number')}",
@@ -39,7 +39,8 @@ def resolve_requests(tables: Mapping[str, DataFrame], requests: DataFrame, as_of
     entities = entities_by_name(tables["legal_entities"]).selectExpr(
         "short_name AS legal_entity_short_name",
         "legal_entity_id",
-        "filter(signatories, signatory -> signatory.is_active).signatory_id AS own_signatories",
+        "array_contains(signatories.is_active, true) AS has_own_signatory",
+        "array_max(filter(signatories, signatory -> signatory.is_active).signatory_id) AS legal_entity_signatory_id",
     )
     signatories = tables["counterparty_signatories"].where("is_active").groupBy("counterparty_id")
     counterparties = (
@@ -55,9 +56,8 @@ def resolve_requests(tables: Mapping[str, DataFrame], requests: DataFrame, as_of
     found = skew_join(with_user_id(requests, tables["app_users"]), entities, "legal_entity_short_name")
     found = skew_join(found, counterparties, "counterparty_inn")
     return found.selectExpr(
-        "* EXCEPT (own_signatories, document_date)",
+        "* EXCEPT (has_own_signatory, document_date)",
         f"coalesce(document_date, CAST({timestamp(as_of)} AS date)) AS document_date",
-        "array_max(own_signatories) AS legal_entity_signatory_id",
         f"{first_that_applies(_REJECTIONS, 'RESOLVED')} AS outcome",
     )
 

@@ -71,7 +71,8 @@ def validate_batches(
     """Validate the chosen batches, or all that are not imported, and return each one's status and counters.
 
     Their findings are replaced and their rows and counters updated; other batches stay as they are. A chosen id
-    that names no batch is recorded in ``rejected_batches``.
+    that names no batch is recorded in ``rejected_batches``. Choosing an imported batch validates it again, with
+    a warning on every row, and it keeps its links to the counterparties.
     """
     warehouse = Warehouse(spark, folder, output)
     batches, unknown = choose_batches(warehouse, batch_ids)

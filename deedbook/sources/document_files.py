@@ -4,14 +4,15 @@ import posixpath
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import suppress
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from deedbook.operators.groups import skew_join
+from deedbook.operators.lineage import union_all
 from deedbook.session import shuffle_partitions
 from deedbook.sources.docx import Template
 from deedbook.sources.folders import Folder
@@ -19,63 +20,44 @@ from deedbook.sources.pdf import text_pdf
 
 TEMPLATE_KEY = ["legal_entity_id", "document_type_code"]
 
-# Templates up to this total size are sent to each executor once; larger sets are joined to the documents.
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 # The limit of common file systems.
 MAX_FILE_NAME_BYTES = 255
 
-_RESULTS = ("body_text", "error_message")
-_ENTRY_OVERHEAD_BYTES = 200
 # A rendered text can be a thousand times larger than its fields, so results are handed back in small batches.
 _CHUNK = 256
 
 
-class TemplateFiles:
-    """The files of the templates in use, sent to each executor once if together they are small enough."""
-
-    def __init__(self, templates: DataFrame) -> None:
-        self.rows = templates.select(*TEMPLATE_KEY, "content").dropna(subset=TEMPLATE_KEY)
-        self.broadcast: Broadcast | None = None
-        entry_bytes = f"{_ENTRY_OVERHEAD_BYTES} + octet_length(document_type_code) + coalesce(length(content), 0)"
-        (total_bytes,) = self.rows.selectExpr(f"coalesce(sum({entry_bytes}), 0)").first()
-        if total_bytes <= MAX_BROADCAST_BYTES:
-            contents = {(entity, kind): content for entity, kind, content in self.rows.collect()}
-            self.broadcast = templates.sparkSession.sparkContext.broadcast(contents)
-
-
-def render_files(documents: DataFrame, templates: TemplateFiles, folder: str) -> DataFrame:
+def render_files(documents: DataFrame, templates: DataFrame, folder: str) -> DataFrame:
     """Fill each document's template and save the result at its path under ``folder``.
 
-    ``documents`` has the ``TEMPLATE_KEY``, a struct ``fields`` of texts, and a ``generated_file_path`` whose
-    extension picks the format. The result has the documents' other columns, and either ``body_text`` or, if the
-    document failed, ``error_message``.
+    ``documents`` has ``document_id``, the ``TEMPLATE_KEY``, a struct ``fields`` of texts, and a
+    ``generated_file_path`` whose extension picks the format. ``templates`` has one ``content`` for each of these
+    keys. The result has the documents' other columns, and either ``body_text`` or an ``error_message``.
+
+    Documents are dealt evenly to tasks whatever their template, since one template may serve a third of them.
+    A task receives each template that it needs once, as a row right before the documents that use it. So templates
+    are neither broadcast nor copied to every document, and a task holds one at a time.
 
     Files are written when the result is computed, so materialize it. A retried task writes the same files again.
     """
-    spark, contents = documents.sparkSession, templates.broadcast
-    kept = [field for field in documents.schema if field.name != "fields"]
-    if contents is None:
-        documents = skew_join(documents, templates.rows, TEMPLATE_KEY, "inner")
-    root = Folder(spark, folder).uri
+    tasks, root = shuffle_partitions(documents.sparkSession), Folder(documents.sparkSession, folder).uri
+    results = documents.selectExpr("* EXCEPT (fields)", "'' AS body_text", "'' AS error_message").schema.toNullable()
+    arrow_results = to_arrow_schema(results)
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, key, template = _Files(root), None, None
-        for batch in (whole.slice(start, _CHUNK) for whole in batches for start in range(0, len(whole), _CHUNK)):
-            results = []
-            for document in batch.to_pylist():
-                wanted = tuple(document[column] for column in TEMPLATE_KEY)
-                if wanted != key:
-                    key, template = wanted, _prepare(contents.value[wanted] if contents else document["content"])
-                results.append(_render_one(template, document["fields"], document["generated_file_path"], files))
-            batch = batch.select([field.name for field in kept])
-            for index, name in enumerate(_RESULTS):
-                batch = batch.append_column(name, pa.array([result[index] for result in results], pa.string()))
-            yield batch
-
-    # Spread by file, not by template, since one template may serve a third of all documents. The sort lets a
-    # task prepare each template once and hold only one at a time.
-    spread = documents.repartition(shuffle_partitions(spark), "generated_file_path").sortWithinPartitions(TEMPLATE_KEY)
-    return spread.mapInArrow(render, StructType([*kept, *(StructField(name, StringType()) for name in _RESULTS)]))
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for chunk in batched(_rendered(rows, _Files(root)), _CHUNK):
+            yield pa.RecordBatch.from_pylist(chunk, arrow_results)
+
+    dealt = documents.withColumn("task", F.expr(f"pmod(hash(document_id), {tasks})"))
+    needed = dealt.select("task", *TEMPLATE_KEY).distinct()
+    needed = needed.join(templates.select(*TEMPLATE_KEY, "content"), TEMPLATE_KEY, "left")
+    return (
+        union_all([needed, dealt])
+        .repartitionById(tasks, "task")
+        .sortWithinPartitions(*TEMPLATE_KEY, F.col("fields").isNotNull())
+        .mapInArrow(render, results)
+    )
 
 
 class _Files:
@@ -105,12 +87,22 @@ class _Files:
             raise
 
 
+def _rendered(rows: Iterator[dict], files: _Files) -> Iterator[dict]:
+    template = None
+    for row in rows:
+        if row["fields"] is None:
+            template = _prepare(row["content"])
+        else:
+            body, error = _render_one(template, row["fields"], row["generated_file_path"], files)
+            yield row | {"body_text": body, "error_message": error}
+
+
 def _prepare(content: bytes | None) -> Template | str:
     """The prepared template, or what is wrong with it."""
     if content is None:
         return "The template has no file."
     try:
-        return Template(bytes(content))
+        return Template(content)
     except MemoryError:
         raise
     except Exception as error:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# CSV as spreadsheets expect it, and without loss: spaces are kept, and null differs from empty text.
+# CSV is quoted as spreadsheets expect. Spaces are kept, and null is written as \N to tell it from empty text.
 _FORMAT_OPTIONS = {
     "parquet": {},
     "json": {"ignoreNullFields": False},

@@ -84,6 +84,10 @@ def head_start(request, tmp_path_factory):
     pool.shutdown(cancel_futures=True)
 
 
+def pytest_configure(config):
+    config.addinivalue_line("markers", "scenario: needs only session fixtures and tmp_path, and may run beside others")
+
+
 def pytest_collection_modifyitems(items):
     """Run the tests that only wait last."""
     items.sort(key=lambda item: (bool(item.get_closest_marker("scenario")), hasattr(item.module, "JOBS")))

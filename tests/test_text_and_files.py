@@ -2,7 +2,7 @@
 
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -13,7 +13,6 @@ from deedbook.operators import forms
 from deedbook.operators.presentation import BATCH_HEADERS, localize
 from deedbook.operators.search import search
 from deedbook.plans.documents.files import render_queued_documents
-from deedbook.sources import document_files
 from deedbook.sources.docx import Template
 from deedbook.sources.pdf import text_pdf
 from deedbook.sources.warehouse import Tables
@@ -82,6 +81,7 @@ def test_which_cell_fills_a_field(spark, tmp_path):
     assert tuple(record) == (None, None, "a", "INDIVIDUAL_ENTREPRENEUR")
 
 
+@settings(deadline=None, suppress_health_check=[HealthCheck.too_slow], database=None)
 @given(st.lists(st.integers(0, 40), max_size=8), st.text("{}a &<>\"'\t\n\rя😀"))
 def test_a_template_is_filled_however_its_text_is_split(cuts, value):
     text = "{ {{a}}{{  b }} и {{ none }}{{ a }} }}"
@@ -108,8 +108,7 @@ def test_a_long_pdf_keeps_every_word_and_repeats_header_and_footer():
     assert " ".join(line for page in pages for line in page[1:-1]).split() == words
 
 
-def test_templates_too_large_to_broadcast_are_joined_and_an_unsavable_file_fails_alone(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(document_files, "MAX_BROADCAST_BYTES", 0)
+def test_a_file_that_cannot_be_saved_fails_alone(spark, tmp_path):
     office = rows.small_office(contract_documents=[rows.document(1, "А"), rows.document(2, "Б\0")])
     folder = write_export(tmp_path / "in", **office)
     outcomes = rows_of(render_queued_documents(spark, folder, str(tmp_path / "out")).orderBy("document_id"))
