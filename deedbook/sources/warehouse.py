@@ -11,7 +11,7 @@ import json
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import cache, reduce
+from functools import cache
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,7 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from deedbook.model.tables import EXPORTED, INBOX, NESTED, OVERLAYS, TABLES, id_column
 from deedbook.operators.groups import first_per_group
+from deedbook.operators.lineage import union_all
 from deedbook.session import side_by_side
 from deedbook.sources.folders import Folder, output_folder
 
@@ -116,10 +117,10 @@ class Tables(Mapping[str, DataFrame]):
     def _scan(self, name: str, schema: StructType, folders: list[str]) -> DataFrame:
         if not folders:
             return empty_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema)
-        if TABLES[name].partition_by:
-            return reduce(DataFrame.unionByName, map(reader.parquet, folders)).to(schema)
-        return reader.parquet(*folders)
+        # Spark discovers partitions only under a single root, and an exported table may have some.
+        alone = len(folders) if TABLES[name].partition_by else 1
+        scans = [[folder] for folder in folders[:alone]] + [folders[alone:]]
+        return union_all(self.spark.read.schema(schema).parquet(*paths) for paths in scans if paths)
 
     def _changes(self, name: str) -> DataFrame:
         schema = StructType(self._schema(name).fields + _CHANGE_FIELDS)
@@ -135,7 +136,8 @@ class Tables(Mapping[str, DataFrame]):
             return rows
         changes = self._changes(name)
         newest = changes if len(stored["changes"]) == 1 else first_per_group(changes, key, "_version DESC")
-        return rows.join(changes, key, "left_anti").to(schema).union(newest.where("NOT _removed").to(schema))
+        current = union_all([rows.join(changes, key, "left_anti"), newest.where("NOT _removed")])
+        return current.selectExpr(*schema.names)
 
     def _overlay(self, rows: DataFrame, overlay: str) -> DataFrame:
         key, *columns = self[overlay].columns

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
@@ -13,6 +14,7 @@ from deedbook.streaming import attempts, events, intake, requests
 from deedbook.streaming.runner import Pace
 from tests.support.clerk import Clerk, once, stage
 from tests.support.exports import assert_same_rows, column_of, rows_of, stated, write_export, write_table
+from tests.support.rows import event
 
 STREAMED_TABLES = {
     requests.stream_status_requests: "document_requests",
@@ -110,3 +112,29 @@ def test_status_requests_carry_each_document_forward(runs, awkward):
 def test_no_number_is_handed_out_twice(runs, awkward):
     expected = [row for row in Clerk(awkward.tables).answer("CREATE") if row["document_type_code"] == "CONTRACT"]
     assert_same_rows(runs[requests.stream_number_contracts].result()[0], expected)
+
+
+@pytest.mark.scenario
+def test_a_running_stream_takes_up_files_as_they_arrive(spark, tmp_path):
+    session, folder, output = spark.newSession(), tmp_path / "in", str(tmp_path / "out")
+
+    def deliver(number, status):
+        draft = tmp_path / f"{number}.parquet"
+        write_table(draft, "document_status_history", [event(number, 1, status)])
+        draft.rename(folder / "document_status_history.parquet" / draft.name)
+
+    (folder / "document_status_history.parquet").mkdir(parents=True)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(events.stream_current_status, session, str(folder), output, Pace(interval="1 second"))
+        while not session.streams.active and not running.done():
+            time.sleep(0.2)
+        for query in session.streams.active:
+            try:
+                for number, status in enumerate(["SENT", "SIGNED"]):
+                    deliver(number, status)
+                    # The first call may return for a listing that began before the file was there.
+                    query.processAllAvailable()
+                    query.processAllAvailable()
+            finally:
+                query.stop()
+    assert tuple(running.result().select("current_status_code", "event_count").first()) == ("SIGNED", 2)

@@ -59,6 +59,13 @@ def test_later_changes_win_also_after_folding_and_compaction(spark, office, tmp_
     assert usernames(Tables(spark, str(tmp_path / "in"))) == ["anna"]
 
 
+def test_an_exported_table_may_be_partitioned(spark, office, tmp_path):
+    office["app_users"].write.partitionBy("role_code").parquet(str(tmp_path / "split" / "app_users.parquet"))
+    split = Warehouse(spark, str(tmp_path / "split"))
+    split.commit(Append("app_users", users(spark, boris=2)))
+    assert dict(split["app_users"].select("username", "role_code").collect()) == {"anna": "MANAGER", "boris": None}
+
+
 def test_a_failed_commit_shows_none_of_its_tables(spark, office):
     failing = office["contract_links"].withColumn("contract_id", F.expr("1 DIV (contract_id - contract_id)"))
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
