@@ -4,8 +4,8 @@ They are written as Spark SQL, with ``$name`` for a table, so that one definitio
 functions below and the permanent views of a deployed warehouse.
 
 The logs are reduced to one row per document before anything is joined, so no join multiplies rows. The
-``row_number() = 1`` filters run map-side first, which shrinks a hot document before the shuffle. Parties are
-joined among themselves first, so the far larger documents table is shuffled once for all three. No join is
+``row_number() = 1`` filters run map-side first, which shrinks a hot document before the shuffle. Links and
+parties are joined among themselves, and their wide rows meet the documents last, after all filters. No join is
 hinted: Spark broadcasts a side only after checking its size, and splits skewed partitions otherwise.
 """
 
@@ -42,19 +42,18 @@ ACTIVE_TEMPLATES = """
         WHERE template.is_active)
     WHERE recency = 1"""
 
-# Documents whose link, own company and counterparty all exist, with the details of both parties.
-DOCUMENTS_WITH_PARTIES = """
-    SELECT * FROM $contract_documents
-    JOIN (
-        SELECT contract_id, legal_entity_id, own.short_name AS legal_entity_short_name,
-            own.full_name AS legal_entity_full_name, counterparty_id, counterparty_type,
-            other.full_name AS counterparty_full_name, other.short_name AS counterparty_short_name,
-            inn, kpp, ogrn, legal_address, mailing_address, phone_number, email_address,
-            get(filter(bank_accounts, account -> account.account_order = 1), 0) AS first_account
-        FROM $contract_links
-        JOIN $legal_entities AS own USING (legal_entity_id)
-        JOIN $counterparties AS other USING (counterparty_id)
-    ) USING (contract_id)"""
+# The links whose own company and counterparty both exist, with the details of the two.
+PARTIES = """
+    SELECT contract_id, legal_entity_id, own.short_name AS legal_entity_short_name,
+        own.full_name AS legal_entity_full_name, counterparty_id, counterparty_type,
+        other.full_name AS counterparty_full_name, other.short_name AS counterparty_short_name,
+        inn, kpp, ogrn, legal_address, mailing_address, phone_number, email_address,
+        get(filter(bank_accounts, account -> account.account_order = 1), 0) AS first_account
+    FROM $contract_links
+    JOIN $legal_entities AS own USING (legal_entity_id)
+    JOIN $counterparties AS other USING (counterparty_id)"""
+
+DOCUMENTS_WITH_PARTIES = f"SELECT * FROM $contract_documents JOIN ({PARTIES}) USING (contract_id)"
 
 # What the latest event and the latest attempt contribute to a registry row.
 REGISTRY_STATUSES = f"""
@@ -87,11 +86,14 @@ _DOCUMENT_HEAD = """document_id, document_number, document_date, document_type_c
 
 # Registry rows together with the ids of the log rows they show.
 TRACED_REGISTRY = f"""
-    SELECT *, {", ".join(f"{condition} AS {flag}" for flag, condition in REGISTRY_FLAGS.items())},
+    SELECT {_DOCUMENT_HEAD}, kpp, ogrn, is_actual, is_archived,
+        event.* EXCEPT (document_id), attempt.* EXCEPT (document_id),
+        {", ".join(f"{condition} AS {flag}" for flag, condition in REGISTRY_FLAGS.items())},
         $as_of AS mart_updated_at
-    FROM (SELECT {_DOCUMENT_HEAD}, kpp, ogrn, is_actual, is_archived FROM ({DOCUMENTS_WITH_PARTIES}))
-    LEFT JOIN ({REGISTRY_STATUSES}) USING (document_id)
-    LEFT JOIN ({REGISTRY_ATTEMPTS}) USING (document_id)"""
+    FROM $contract_documents
+    LEFT JOIN ({REGISTRY_STATUSES}) AS event USING (document_id)
+    LEFT JOIN ({REGISTRY_ATTEMPTS}) AS attempt USING (document_id)
+    JOIN ({PARTIES}) USING (contract_id)"""
 
 CONTRACT_STATUS = f"SELECT * EXCEPT (status_history_id, generation_id) FROM ({TRACED_REGISTRY})"
 
@@ -102,12 +104,14 @@ DOCUMENT_STATES = f"""
     FROM ({Template(CONTRACT_STATUS).safe_substitute(app_users=_NO_USERS)})"""
 
 QUEUED_DOCUMENTS = f"""
-    SELECT document.*, generation_status_code AS last_generation_status_code, generated_at AS last_generated_at,
-        generated_file_name AS last_generated_file_name, generated_file_path AS last_generated_file_path,
-        error_message AS last_generation_error, {QUEUE_REASON} AS queue_reason
-    FROM ({DOCUMENTS_WITH_PARTIES}) AS document
-    LEFT JOIN ({LATEST_ATTEMPTS}) USING (document_id)
-    WHERE is_actual AND NOT is_archived AND {QUEUE_REASON} IS NOT NULL"""
+    SELECT * FROM (
+        SELECT document.*, generation_status_code AS last_generation_status_code, generated_at AS last_generated_at,
+            generated_file_name AS last_generated_file_name, generated_file_path AS last_generated_file_path,
+            error_message AS last_generation_error, {QUEUE_REASON} AS queue_reason
+        FROM $contract_documents AS document
+        LEFT JOIN ({LATEST_ATTEMPTS}) USING (document_id)
+        WHERE is_actual AND NOT is_archived AND {QUEUE_REASON} IS NOT NULL)
+    JOIN ({PARTIES}) USING (contract_id)"""
 
 GENERATION_QUEUE = f"""
     SELECT {_DOCUMENT_HEAD}, template_id, template_name, template_path, template_version,

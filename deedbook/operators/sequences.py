@@ -67,6 +67,8 @@ class OrderedGroups:
     _by: Sequence[str]
     _order: Sequence[str]
     _is_cut: bool
+    # The same rows, but before the shuffle for as long as no scan has added to them; blocks are summarized map-side.
+    _to_summarize: DataFrame
 
     @property
     def rows(self) -> DataFrame:
@@ -84,7 +86,7 @@ class OrderedGroups:
             # One row per block, and there are at most twice as many blocks as cuts.
             rows = rows.join(F.broadcast(self._carried(scans)), "_block", "left")
             rows = rows.withColumns(whole).drop(*(f"_{name}" for name in scans))
-        return replace(self, _rows=rows)
+        return replace(self, _rows=rows, _to_summarize=rows)
 
     def reordered(self, order: Sequence[str]) -> "OrderedGroups":
         """The same groups in another order, which may use scanned columns. Uncut groups are only sorted again."""
@@ -93,18 +95,13 @@ class OrderedGroups:
         return replace(self, _order=order)
 
     def _carried(self, scans: dict[str, Scan]) -> DataFrame:
+        """Per block, what each scan takes over from the other blocks of the group."""
         order, window = _struct(self._order), "PARTITION BY _group ORDER BY _block"
-        summaries = (
-            self._rows.where("_block IS NOT NULL")
-            .groupBy("_block")
-            .agg(
-                F.expr(f"any_value({_struct(self._by)}) AS _group"),
-                *exprs(*(f"{s.block_summary.format(value=s.value, order=order)} AS {n}" for n, s in scans.items())),
-            )
-        )
-        return summaries.selectExpr(
-            "_block", *(f"{s.across_blocks.format(value=name, window=window)} AS _{name}" for name, s in scans.items())
-        )
+        summaries, carried = [F.expr(f"any_value({_struct(self._by)}) AS _group")], ["_block"]
+        for name, scan in scans.items():
+            summaries.append(F.expr(scan.block_summary.format(value=scan.value, order=order)).alias(name))
+            carried.append(f"{scan.across_blocks.format(value=name, window=window)} AS _{name}")
+        return self._to_summarize.where("_block IS NOT NULL").groupBy("_block").agg(*summaries).selectExpr(*carried)
 
 
 def ordered_groups(
@@ -117,10 +114,11 @@ def ordered_groups(
     read several times, so materialize them if they are costly.
     """
     cuts = _find_cuts(rows, by, order, largest)
-    if cuts or not by:
-        # Without the explicit shuffle, rows that are already partitioned by group would stay in one task.
-        rows = _with_block(rows, by, order, cuts).repartition(*by, "_block")
-    return OrderedGroups(rows, by, order, bool(cuts))
+    if by and not cuts:
+        return OrderedGroups(rows, by, order, False, rows)
+    blocked = _with_block(rows, by, order, cuts)
+    # Without the explicit shuffle, rows that are already partitioned by group would stay in one task.
+    return OrderedGroups(blocked.repartition(*by, "_block"), by, order, bool(cuts), blocked)
 
 
 def number_rows(

@@ -70,6 +70,7 @@ def upsert_users(warehouse: Warehouse, offered: DataFrame, as_of: datetime) -> D
     and creation time and takes all other values, nulls too.
     """
     users = warehouse["app_users"]
+    offered = offered.select("position", "username", "full_name", "role_code", "email", "is_active")
     offered = first_per_group(offered.where(one_of("role_code", USER_ROLES)), ["username"], "position DESC")
     kept = users.join(offered, "username", "left_anti").selectExpr("*", "'KEPT' AS change")
     updated = offered.join(users.selectExpr("username", "user_id", "created_at", "'UPDATED' AS change"), "username")

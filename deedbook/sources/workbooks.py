@@ -25,7 +25,8 @@ def read_upload_folder(spark: SparkSession, folder: str, username: str, sheet_na
     """The workbooks anywhere under a folder, as rows of ``form_uploads`` sent by one user.
 
     The id is a hash of the file's path and modification time, so a file keeps it from run to run and is staged
-    once. It is negative, which keeps it apart from the ids of the uploads table.
+    once. It is negative, which keeps it apart from the ids of the uploads table. Spark does not list files that
+    are empty or whose names begin with a dot or an underscore.
     """
     files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.[xX][lL][sS]*", recursiveFileLookup=True)
     return files.select(

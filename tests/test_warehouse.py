@@ -146,7 +146,7 @@ def test_a_first_contract_can_be_made_starting_from_nothing(spark, tmp_path):
     write_table(tmp_path / "in" / "form_uploads.parquet", "form_uploads", [rows.upload(1, rows.company_form())])
     assert sorted(column_of(deployment.create_empty_export(spark, folder), "row_count")) == [0] * 11 + [1]
     office = Warehouse(spark, folder, output)
-    seeds.upsert_users(office, offer(spark, rows.user(email="")).drop("user_id", "created_at"), rows.NOON)
+    seeds.upsert_users(office, offer(spark, rows.user(email="")), rows.NOON)
     seeds.add_own_entities(office, offer(spark, {"short_name": "АБВ", "full_name": "АО", "full_name_nom": "Д."}))
     onboard_uploads(office, office["form_uploads"], rows.NOON)
     request = offer(spark, *rows.in_sequence(rows.create())).drop("parent_document_number")
