@@ -6,7 +6,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
-from types import UnionType
+from types import ModuleType, UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -16,24 +16,33 @@ from deedbook.session import build_session
 from deedbook.sources.reports import write_report
 from deedbook.streaming.runner import Pace
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 _PARSERS = {datetime: datetime.fromisoformat, date: date.fromisoformat}
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of ``plans`` and ``streaming`` that starts from a session and a folder, by name."""
+def jobs() -> Jobs:
+    """Every job of ``plans`` and ``streaming``, by name."""
     found = {}
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-                is_own = function.__module__ == module.name and not name.startswith("_")
-                if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]:
-                    found[name] = function
+            found |= jobs_of(importlib.import_module(module.name))
     return found
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def jobs_of(module: ModuleType) -> Jobs:
+    """The module's own public functions that start from a session and a folder, by name."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
+    }
+
+
+def main(arguments: Sequence[str] | None = None, available: Jobs | None = None) -> None:
     """Run one job and show or save the rows that it returns."""
-    available = jobs()
+    available = available or jobs()
     options = vars(_parser(available).parse_args(arguments))
     job, shown, target, file_format = (options.pop(name) for name in ("job", "show", "save", "save_as"))
     if "interval" in options:
@@ -45,7 +54,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(shown, truncate=40)
 
 
-def _parser(available: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
+def _parser(available: Jobs) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="deedbook", description="Run a job or report.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in available.items():
