@@ -15,7 +15,6 @@ copies nor a stock phrase gathers in one task. The texts are shuffled once; all
 """
 
 import re
-from functools import partial
 from itertools import chain, compress
 
 import ahocorasick
