@@ -2,8 +2,9 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +15,12 @@ from deedbook.operators.lineage import materialize_and_measure, union_all
 from deedbook.sources.folders import output_folder
 from deedbook.sources.warehouse import Tables
 
-# What is known when a document is created. Every feature has a fixed number of values, which bounds the number
-# of their combinations whatever the size of the data.
+# What is known when a document is created. The combinations of these grow with the number of our own companies,
+# and not with that of documents.
 FEATURES = {
     "type": f"IF({one_of('document_type_code', DOCUMENT_TYPES)}, document_type_code, 'OTHER')",
     "party_type": f"IF({one_of('counterparty_type', COUNTERPARTY_TYPES)}, counterparty_type, 'OTHER')",
-    "company": "string(pmod(legal_entity_id, 1021))",
+    "company": "string(legal_entity_id)",
     "has_parent": "string(parent_document_id IS NOT NULL)",
 }
 
@@ -42,7 +43,7 @@ def predict_rework(
     return score_rework(documents.where(~is_past), model_folder).select("document_id", "is_reworked", "risk")
 
 
-def train_rework_model(documents: DataFrame) -> LogisticRegressionModel:
+def train_rework_model(documents: DataFrame) -> PipelineModel:
     """Fit a logistic regression in one pass over the documents.
 
     Documents with the same features and outcome become one weighted row, so the optimizer iterates over a small
@@ -54,12 +55,14 @@ def train_rework_model(documents: DataFrame) -> LogisticRegressionModel:
     cells = union_all([cells, prior]).repartition(1).sortWithinPartitions(*FEATURES, "label")
     cells, total = materialize_and_measure(cells, "sum(count)")
     regression = LogisticRegression(weightCol="count", regParam=_SHRINKAGE / total, standardization=False, tol=1e-5)
-    return regression.fit(_encode(cells))
+    traits = sorted(trait for (trait,) in _with_traits(cells).select(F.explode("traits")).distinct().collect())
+    one_hot = CountVectorizerModel.from_vocabulary(traits, "traits", "features")
+    return Pipeline(stages=[one_hot, regression]).fit(_with_traits(cells))
 
 
 def score_rework(documents: DataFrame, model_folder: str) -> DataFrame:
     """Add the ``risk`` that a saved model gives each document."""
-    scored = LogisticRegressionModel.load(model_folder).transform(_encode(_with_features(documents)))
+    scored = PipelineModel.load(model_folder).transform(_with_traits(_with_features(documents)))
     return scored.withColumn("risk", vector_to_array(F.col("probability"))[1])
 
 
@@ -67,5 +70,5 @@ def _with_features(documents: DataFrame) -> DataFrame:
     return documents.withColumns({name: F.expr(feature) for name, feature in FEATURES.items()})
 
 
-def _encode(rows: DataFrame) -> DataFrame:
-    return FeatureHasher(numFeatures=4096, inputCols=list(FEATURES), outputCol="features").transform(rows)
+def _with_traits(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("traits", F.array([F.concat_ws("=", F.lit(name), name) for name in FEATURES]))

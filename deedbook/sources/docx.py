@@ -6,6 +6,7 @@ string join. Everything that is not a placeholder, formatting included, is kept
 
 import io
 import re
+import shutil
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from xml.dom import minidom
@@ -34,9 +35,10 @@ class Template:
             kinds = {part: kind for kind, part in related_parts(package, body).values() if kind in _TEXT_PARTS}
             for part, kind in ({body: "body"} | kinds).items():
                 self._prepare(part, kind, minidom.parseString(package.read(part)))
-            for part in package.namelist():
-                if part not in self._xml:
-                    _add_part(unchanged, part, package.read(part))
+            for part in package.infolist():
+                if part.filename not in self._xml:
+                    with package.open(part) as old, unchanged.open(_entry(part.filename, part.file_size), "w") as new:
+                        shutil.copyfileobj(old, new)
         self._fixed_parts = fixed.getvalue()
 
     def text(self, fields: Mapping[str, str], kind: str = "body") -> str:
@@ -48,7 +50,7 @@ class Template:
         file = io.BytesIO(self._fixed_parts)
         with zipfile.ZipFile(file, "a") as package:
             for part, (pieces, encode) in self._xml.items():
-                _add_part(package, part, _fill(pieces, fields, encode).encode())
+                package.writestr(_entry(part), _fill(pieces, fields, encode), compresslevel=1)
         return file.getvalue()
 
     def _prepare(self, part: str, kind: str, xml: minidom.Document) -> None:
@@ -108,6 +110,8 @@ def _fill(pieces: list[str], fields: Mapping[str, str], encode: Callable[[str],
     return "".join(filled)
 
 
-def _add_part(package: zipfile.ZipFile, name: str, content: bytes) -> None:
+def _entry(name: str, size: int = 0) -> zipfile.ZipInfo:
     """Parts carry no time of writing, so a retried task produces the same bytes."""
-    package.writestr(zipfile.ZipInfo(name), content, zipfile.ZIP_DEFLATED, compresslevel=1)
+    entry = zipfile.ZipInfo(name)
+    entry.compress_type, entry.file_size = zipfile.ZIP_DEFLATED, size
+    return entry

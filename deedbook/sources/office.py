@@ -3,18 +3,22 @@
 import io
 import posixpath
 import zipfile
+from collections.abc import Iterator
 from xml.etree import ElementTree
 
-# A file that unpacks to more than this is no form or template but a way to exhaust an executor's memory.
-MAX_UNPACKED_BYTES = 256 * 1024 * 1024
-
 
 def open_package(content: bytes) -> zipfile.ZipFile:
-    """The file's parts. Raises if it is no zip archive or an oversized one."""
-    package = zipfile.ZipFile(io.BytesIO(content))
-    if sum(part.file_size for part in package.infolist()) > MAX_UNPACKED_BYTES:
-        raise ValueError("the file unpacks to an unreasonable size")
-    return package
+    """The file's parts, each unpacked only when it is read. Raises if the file is no zip archive."""
+    return zipfile.ZipFile(io.BytesIO(content))
+
+
+def stream_xml(package: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
+    """The elements with a tag, one at a time. Each is emptied after use, so a part may be far larger than memory."""
+    with package.open(part) as file:
+        for _, element in ElementTree.iterparse(file):
+            if element.tag == tag:
+                yield element
+                element.clear()
 
 
 def read_xml(package: zipfile.ZipFile, part: str) -> ElementTree.Element:

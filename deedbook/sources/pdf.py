@@ -19,8 +19,9 @@ _GLYPHS_PER_FONT = 100
 
 
 def text_pdf(body: str, header: str = "", footer: str = "") -> bytes:
-    """The text as a PDF file."""
+    """The text as a PDF file. Pages grow beyond A4 if header and footer would leave the body under half of one."""
     pages = _paginate(body, header, footer)
+    height = _PAGE_HEIGHT + (len(pages[0]) - _LINES) * _LINE_HEIGHT
     alphabet = sorted({character for page in pages for line in page for character in line})
     codes = {character: divmod(index, _GLYPHS_PER_FONT) for index, character in enumerate(alphabet)}
     objects = [b"<< /Type /Catalog /Pages 2 0 R >>", b""]
@@ -33,9 +34,10 @@ def text_pdf(body: str, header: str = "", footer: str = "") -> bytes:
     for start in range(0, len(alphabet), _GLYPHS_PER_FONT):
         glyphs = alphabet[start : start + _GLYPHS_PER_FONT]
         fonts.append(f"/F{len(fonts)} {add(_font(glyphs, add(_stream(_unicode_map(glyphs)))))}")
-    kids = [add(f"<< /Type /Page /Parent 2 0 R /Contents {add(_stream(_draw(page, codes)))} >>") for page in pages]
+    contents = (add(_stream(_draw(page, height, codes))) for page in pages)
+    kids = [add(f"<< /Type /Page /Parent 2 0 R /Contents {content} >>") for content in contents]
     objects[1] = (
-        f"<< /Type /Pages /Kids [{' '.join(kids)}] /Count {len(kids)} /MediaBox [0 0 {_PAGE_WIDTH} {_PAGE_HEIGHT}] "
+        f"<< /Type /Pages /Kids [{' '.join(kids)}] /Count {len(kids)} /MediaBox [0 0 {_PAGE_WIDTH} {height}] "
         f"/Resources << /Font << {' '.join(fonts)} >> >> >>"
     ).encode()
     return _assemble(objects)
@@ -46,15 +48,13 @@ def _paginate(body: str, header: str, footer: str) -> list[list[str]]:
         return [line for paragraph in text.split("\n") for line in textwrap.wrap(paragraph, _COLUMNS) or [""]]
 
     top, bottom, text = [*lines(header), ""], ["", *lines(footer)], lines(body)
-    room = _LINES - len(top) - len(bottom)
-    if room < _LINES // 2:
-        top, bottom, text, room = [], [], top + text + bottom, _LINES
+    room = max(_LINES - len(top) - len(bottom), _LINES // 2)
     text += [""] * (-len(text) % room)
     return [top + text[start : start + room] + bottom for start in range(0, len(text), room)]
 
 
-def _draw(page: list[str], codes: dict[str, tuple[int, int]]) -> str:
-    commands = [f"BT {_LINE_HEIGHT} TL {_MARGIN} {_PAGE_HEIGHT - _MARGIN} Td"]
+def _draw(page: list[str], height: int, codes: dict[str, tuple[int, int]]) -> str:
+    commands = [f"BT {_LINE_HEIGHT} TL {_MARGIN} {height - _MARGIN} Td"]
     for line in page:
         commands.append("T*")
         for font, glyphs in groupby(map(codes.get, line), itemgetter(0)):
