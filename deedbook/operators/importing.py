@@ -1,20 +1,16 @@
 """Deciding which validated batches are imported, and turning their rows into counterparties."""
 
-from collections.abc import Iterator, Mapping, Sequence
-from itertools import groupby
-from operator import itemgetter
+from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.functions.sql import blank_to_null, exprs, filled, first_that_applies
 from deedbook.model.codes import ENTREPRENEUR
 from deedbook.model.form import BANK_FIELDS, BANK_SLOTS, SIGNATORY_FIELDS
+from deedbook.operators.claims import beaten_batches
 from deedbook.operators.groups import skew_join
-from deedbook.operators.lineage import materialize, materialize_and_measure, union_all
 from deedbook.operators.sequences import ordered_groups, running_total
-from deedbook.session import task_rows
 
 # The text that an import takes from a form: the counterparty's own details, then its signatory's.
 IMPORTED_FIELDS = (
@@ -64,32 +60,6 @@ def decide_imports(validated: DataFrame, checked: DataFrame) -> DataFrame:
     return decided.withColumn("outcome", F.expr("IF(is_beaten, 'IMP-EXISTS-IN-CORE', outcome)")).drop("is_beaten")
 
 
-def beaten_batches(claims: DataFrame) -> DataFrame:
-    """The batches that claim an ``inn`` which an earlier batch takes, because it ``can_win`` and is unbeaten.
-
-    Only contested numbers matter. A batch that comes first on all of its numbers is certain to win, and beats
-    everyone behind it; dropping those frees their other numbers for the next pass. One pass settles all
-    single-row batches, however many share a number. A chain of batches would shrink by only two links per
-    pass, so when progress slows, or little is left, a bounded number of the earliest claims is walked in order.
-    """
-    limit = task_rows(claims.sparkSession)
-    beaten, before = [claims.select("load_batch_id").limit(0)], None
-    while True:
-        rivals = claims.groupBy("inn").agg(
-            *exprs("min(load_batch_id) FILTER (WHERE can_win) AS first_batch", "max(load_batch_id) AS last_batch")
-        )
-        contested = skew_join(claims, rivals.where("last_batch > first_batch"), "inn", "inner")
-        contested, count = materialize_and_measure(contested.where("load_batch_id >= first_batch"), "count(*)")
-        if count <= limit:
-            return union_all([*beaten, _beaten_among_earliest(contested, limit)] if count else beaten)
-        losers = _beaten_by_leaders(contested)
-        if before and count > before / 2:
-            losers = losers.union(_beaten_among_earliest(contested, limit))
-        beaten.append(materialize(losers.distinct()))
-        claims = skew_join(contested.select(claims.columns), beaten[-1], "load_batch_id", "left_anti")
-        before = count
-
-
 def new_counterparties(
     rows: DataFrame, last_ids: Mapping[str, int], order: Sequence[str], count: int | None = None
 ) -> DataFrame:
@@ -133,28 +103,3 @@ def count_imports(decided: DataFrame, records: DataFrame) -> DataFrame:
         )
     )
     return decided.select("load_batch_id", "outcome").join(added, "load_batch_id", "left").fillna(0)
-
-
-def _beaten_by_leaders(contested: DataFrame) -> DataFrame:
-    leaders = contested.groupBy("load_batch_id").agg(F.expr("every(load_batch_id = first_batch) AS leads"))
-    leaders = leaders.where("leads").selectExpr("load_batch_id AS first_batch")
-    behind = contested.where("load_batch_id > first_batch")
-    return skew_join(behind, leaders, "first_batch", "left_semi").select("load_batch_id")
-
-
-def _beaten_among_earliest(contested: DataFrame, limit: int) -> DataFrame:
-    """A batch's fate depends only on earlier batches, so the earliest claims can be settled on their own."""
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        claims = sorted(claim for batch in batches for claim in zip(*batch.to_pydict().values()))
-        taken, beaten = set(), []
-        for (batch_id, can_win), own_claims in groupby(claims, itemgetter(0, 1)):
-            numbers = [inn for _, _, inn in own_claims]
-            if not taken.isdisjoint(numbers):
-                beaten.append(batch_id)
-            elif can_win:
-                taken.update(numbers)
-        yield pa.record_batch({"load_batch_id": pa.array(beaten, pa.int64())})
-
-    earliest = contested.select("load_batch_id", "can_win", "inn").orderBy("load_batch_id", "inn").limit(limit)
-    return earliest.mapInArrow(walk, "load_batch_id bigint")
