@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,6 +16,16 @@ def first_per_group(rows: DataFrame, by: Sequence[str], order: str) -> DataFrame
     return ranked.where("_place = 1").drop("_place")
 
 
+def in_range_of(rows: DataFrame, column: str) -> Column:
+    """Whether ``column`` lies between its least and greatest value in the rows, which are read now.
+
+    Before a join with a few recent rows this changes no result, but lets a scan skip the files of all older ones.
+    """
+    least, greatest = rows.select(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    kind = rows.schema[column].dataType
+    return F.col(column).between(F.lit(least).cast(kind), F.lit(greatest).cast(kind))
+
+
 def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join so that adaptive execution can split the partitions of hot keys on the left.
 

@@ -29,6 +29,11 @@ def materialize_and_measure(rows: DataFrame, *aggregates: str, session: SparkSes
     return written, *(values[f"metric_{index}"] for index in range(len(aggregates)))
 
 
+def materialize_by(rows: DataFrame, *key: str) -> DataFrame:
+    """Materialize the rows in the order of a key, so that a scan for a range of it skips the other files."""
+    return materialize(rows.orderBy(*key))
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. A column that a part lacks is null in its rows."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)

@@ -33,6 +33,11 @@ class Folder:
         """Whether the folder holds an entry of that name."""
         return self._files.exists(self._child(name))
 
+    def stamp(self, name: str) -> list[int]:
+        """The size, number of files and modification time of an entry, which change when it is written again."""
+        summary, status = self._files.getContentSummary(self._child(name)), self._files.getFileStatus(self._child(name))
+        return [summary.getLength(), summary.getFileCount(), status.getModificationTime()]
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._child(name))

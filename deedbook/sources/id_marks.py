@@ -1,0 +1,21 @@
+"""The last ids that jobs handed out, kept as marks so that the next job need not search whole tables for them."""
+
+from deedbook.model.tables import FOREIGN_KEYS
+from deedbook.operators.ids import last_used_ids
+from deedbook.sources.warehouse import Mark, Warehouse
+
+
+def marked_last_ids(warehouse: Warehouse, *names: str) -> dict[str, int]:
+    """``last_used_ids``, read from a table's mark unless it or a table that points at it has changed since."""
+    found = {}
+    for name in names:
+        holders = [name, *(key.table for key in FOREIGN_KEYS if key.target == name)]
+        last_id, version = warehouse.marks.get(f"last_id:{name}", (None, -1))
+        if version >= max(map(warehouse.changed_in, holders)):
+            found[name] = last_id
+    return found | last_used_ids(warehouse, *(name for name in names if name not in found))
+
+
+def last_id_mark(warehouse: Warehouse, name: str, last_id: int) -> Mark:
+    """The mark for the commit that appends the rows up to this id."""
+    return Mark(f"last_id:{name}", [last_id, warehouse.version + 1])

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from deedbook.model.tables import EXPORTED, INBOX, NESTED, OVERLAYS, TABLES, id_column
-from deedbook.operators.groups import first_per_group
+from deedbook.model.tables import EXPORTED, NESTED, OVERLAYS, TABLES, id_column
+from deedbook.operators.groups import first_per_group, in_range_of
 from deedbook.operators.lineage import union_all
 from deedbook.session import side_by_side
 from deedbook.sources.folders import Folder, output_folder
@@ -30,6 +30,10 @@ _CHANGE_FIELDS = [StructField("_version", LongType()), StructField("_removed", B
 # stream's tables cheap.
 MAX_CHANGE_FOLDERS = 16
 
+# Appended folders are folded like the digits of a counter in this base. After n appends a table has O(log n)
+# folders, and no row has been rewritten more than log n times.
+APPEND_FOLDING = 8
+
 
 @dataclass(frozen=True)
 class Append:
@@ -56,7 +60,19 @@ class Replace:
     rows: DataFrame
 
 
-Change = Append | Merge | Replace
+@dataclass(frozen=True)
+class Mark:
+    """Note how far a job has come."""
+
+    name: str
+    value: Any
+
+
+Change = Append | Merge | Replace | Mark
+
+
+class StaleTableError(ValueError):
+    """A table has changed both in a warehouse and in the source that the warehouse started from."""
 
 
 @cache
@@ -103,11 +119,17 @@ class Tables(Mapping[str, DataFrame]):
         """The folder that holds a table as it was last written whole."""
         return self._manifest["tables"][name]["parts"][0]
 
+    def changed_in(self, name: str) -> int:
+        """The version in which the rows of a table last changed; 0 if they are those that the first job found."""
+        sources = (NESTED[name].owner,) if name in NESTED else (name, OVERLAYS.get(name))
+        return max(self._manifest["tables"].get(source, {}).get("version", 0) for source in sources)
+
     def unseen(self, rows: DataFrame, ledger: str) -> DataFrame:
-        """The rows whose key the ledger table does not hold yet."""
+        """The rows whose key the ledger table does not hold yet. Its files outside their range are skipped."""
         if ledger not in self:
             return rows
-        return rows.join(self[ledger], list(TABLES[ledger].key), "left_anti")
+        (key,) = TABLES[ledger].key
+        return rows.join(self[ledger].where(in_range_of(rows, key)), key, "left_anti")
 
     def _schema(self, name: str) -> StructType:
         if TABLES[name].schema:
@@ -122,19 +144,18 @@ class Tables(Mapping[str, DataFrame]):
         scans = [[folder] for folder in folders[:alone]] + [folders[alone:]]
         return union_all(self.spark.read.schema(schema).parquet(*paths) for paths in scans if paths)
 
-    def _changes(self, name: str) -> DataFrame:
-        schema = StructType(self._schema(name).fields + _CHANGE_FIELDS)
-        return self._scan(name, schema, self._manifest["tables"][name]["changes"])
+    def _changes(self, name: str, stored: dict) -> DataFrame:
+        return self._scan(name, StructType(self._schema(name).fields + _CHANGE_FIELDS), stored["changes"])
 
-    def _read(self, name: str) -> DataFrame:
+    def _read(self, name: str, stored: dict | None = None) -> DataFrame:
         if name in EXPORTED and name not in self:
             raise KeyError(f"The export holds no {name}.parquet")
-        stored = self._manifest["tables"].get(name, {"parts": [], "changes": []})
+        stored = stored or self._manifest["tables"].get(name, {"parts": [], "changes": []})
         schema, key = self._schema(name), list(TABLES[name].key)
         rows = self._scan(name, schema, stored["parts"])
         if not stored["changes"]:
             return rows
-        changes = self._changes(name)
+        changes = self._changes(name, stored)
         newest = changes if len(stored["changes"]) == 1 else first_per_group(changes, key, "_version DESC")
         current = union_all([rows.join(changes, key, "left_anti"), newest.where("NOT _removed")])
         return current.selectExpr(*schema.names)
@@ -154,9 +175,10 @@ class Tables(Mapping[str, DataFrame]):
 class Warehouse(Tables):
     """Tables that jobs can change. Everything is written under ``output``; ``source`` stays untouched.
 
-    If ``output`` already holds a warehouse, work goes on from its last commit, and only the waiting uploads and
-    requests are taken from ``source``. Otherwise all tables are. Without ``output``, a new folder in the cluster's
-    shared folder is used.
+    If ``output`` already holds a warehouse, work goes on from its last commit. A table that no job has written there,
+    such as the waiting uploads and requests, is read from ``source`` as it is now. One that jobs have written cannot
+    also follow the source, so ``StaleTableError`` is raised if its rows there are no longer the same. Without
+    ``output``, a new folder in the cluster's shared folder is used.
     """
 
     def __init__(self, spark: SparkSession, source: str, output: str | None = None) -> None:
@@ -164,10 +186,17 @@ class Warehouse(Tables):
         self._log = _commit_log(spark, self.folder)
         self._commits = _count_commits(self._log)
         super().__init__(spark, source)
+        export = Folder(spark, source)
+        if self._commits and str(export) == self.folder:
+            return
+        origins = copy.deepcopy(self._manifest["tables"])
+        for name, origin in origins.items():
+            if origin["parts"] == [f"{export}/{name}.parquet"]:
+                origin["stamp"] = export.stamp(f"{name}.parquet")
         if self._commits:
-            inbox = {name: stored for name, stored in self._manifest["tables"].items() if name in INBOX}
             self._manifest = _last_manifest(spark, self.folder)
-            self._manifest["tables"].update(inbox)
+            self._follow(origins)
+        self._manifest["origins"] = self._manifest.get("origins", {}) | origins
 
     @property
     def version(self) -> int:
@@ -180,8 +209,8 @@ class Warehouse(Tables):
             return
         manifest = copy.deepcopy(self._manifest)
         manifest["version"] += 1
-        manifest["marks"].update(marks or {})
-        writes = [self._plan_write(change, manifest) for change in changes]
+        manifest["marks"].update(marks or {}, **{mark.name: mark.value for mark in changes if isinstance(mark, Mark)})
+        writes = [self._plan_write(change, manifest) for change in changes if not isinstance(change, Mark)]
         side_by_side(self.spark, *writes)
         self._log.publish_text(_manifest_name(self._commits + 1), json.dumps(manifest, indent=1))
         self._manifest, self._opened, self._commits = manifest, {}, self._commits + 1
@@ -190,10 +219,33 @@ class Warehouse(Tables):
         """Rewrite the tables as one folder each, so that reads no longer have to apply their changes."""
         self.commit(*(Replace(table, self[table]) for table in tables))
 
+    def _follow(self, origins: dict[str, dict]) -> None:
+        """Take up the source's tables that differ from those of the last commit, or refuse to go on."""
+        tables, known, version = self._manifest["tables"], self._manifest.get("origins", {}), self.version + 1
+        for name, origin in origins.items():
+            stored, before = tables.get(name, {"parts": [], "changes": []}), known.get(name)
+            if origin == before:
+                continue
+            if not any(folder.startswith(f"{self.folder}/{name}/") for folder in stored["parts"] + stored["changes"]):
+                tables[name] = copy.deepcopy(origin) | {"version": version}
+                self._manifest["version"] = version
+            elif before and not self._have_same_rows(name, before, origin):
+                raise StaleTableError(
+                    f"{name} has changed in the source since jobs wrote to it in {self.folder}. Use a new output."
+                )
+
+    def _have_same_rows(self, name: str, before: dict, now: dict) -> bool:
+        """A table that was rewritten in place cannot be compared with what it was, and counts as changed."""
+        if (before["parts"], before["changes"]) == (now["parts"], now["changes"]):
+            return False
+        checksum = "count(*)", "sum(CAST(xxhash64(to_json(struct(*))) AS decimal(38)))"
+        return len({self._read(name, stored).selectExpr(*checksum).first() for stored in (before, now)}) == 1
+
     def _plan_write(self, change: Change, manifest: dict) -> Callable[[], None]:
         """Enter a new folder for the change in the coming manifest, and return the action that fills it."""
         table, rows = TABLES[change.table], change.rows
         stored = manifest["tables"].setdefault(change.table, {"parts": [], "changes": []})
+        stored["version"] = manifest["version"]
         folder = f"{self.folder}/{change.table}/{manifest['version']}-{uuid.uuid4().hex}"
         if table.schema:
             rows = rows.to(declared_schema(change.table))
@@ -201,20 +253,31 @@ class Warehouse(Tables):
             stored["schema"] = rows.schema.toNullable().jsonValue()
         match change:
             case Append():
+                stored["appends"] = stored.get("appends", 0) + 1
+                if carried := _carried_folders(stored["appends"]):
+                    folded = self._manifest["tables"][change.table]["parts"][-carried:]
+                    rows = rows.unionByName(self._scan(change.table, self._schema(change.table), folded))
+                    stored["parts"] = [part for part in stored["parts"] if part not in folded]
                 stored["parts"].append(folder)
             case Replace():
-                stored.update(parts=[folder], changes=[])
+                stored.update(parts=[folder], changes=[], appends=0)
             case Merge() if not stored["parts"] and not stored["changes"]:
                 stored["parts"].append(folder)
             case Merge():
                 rows = _change_rows(rows, change.removed, list(table.key), manifest["version"])
                 if len(stored["changes"]) >= MAX_CHANGE_FOLDERS:
-                    rows = first_per_group(rows.unionByName(self._changes(change.table)), table.key, "_version DESC")
+                    rows = rows.unionByName(self._changes(change.table, stored))
+                    rows = first_per_group(rows, table.key, "_version DESC")
                     stored["changes"].clear()
                 stored["changes"].append(folder)
         return lambda: rows.write.partitionBy(*table.partition_by).parquet(folder)
 
 
+def _carried_folders(appends: int) -> int:
+    """How many earlier folders the append with this number takes in: one less than the base for each carry."""
+    return 0 if appends % APPEND_FOLDING else APPEND_FOLDING - 1 + _carried_folders(appends // APPEND_FOLDING)
+
+
 def _change_rows(rows: DataFrame, removed: DataFrame | None, key: list[str], version: int) -> DataFrame:
     changes = rows.selectExpr("*", f"{version}L AS _version", "false AS _removed")
     if removed is None:
