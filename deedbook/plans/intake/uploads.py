@@ -5,15 +5,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from deedbook.functions.sql import exprs, one_of, only_if, timestamp
-from deedbook.model.form import FIELD_OF_LABEL
+from deedbook.model.form import FIELD_OF_LABEL, FORM_FIELDS
 from deedbook.operators import forms
 from deedbook.operators.groups import skew_join
-from deedbook.operators.ids import last_used_ids
 from deedbook.operators.lineage import materialize, materialize_and_measure
 from deedbook.operators.sequences import ordered_groups, running_total
 from deedbook.session import DEFAULT_AS_OF, side_by_side
+from deedbook.sources.id_marks import last_id_mark, marked_last_ids
+from deedbook.sources.upload_folders import list_uploads, with_content
 from deedbook.sources.warehouse import Append, Change, Replace, Tables, Warehouse
-from deedbook.sources.workbooks import read_upload_folder, spread_over_cores
+from deedbook.sources.workbooks import spread_over_cores
 
 
 def read_workbook_cells(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,9 +90,10 @@ def ingest_workbook_files(
     output: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Stage the workbook files under the folder ``workbooks`` in a user's name, each file once."""
+    """Stage the files under the folder ``workbooks`` in a user's name. Each gets one outcome, whatever it holds."""
     warehouse = Warehouse(spark, folder, output)
-    warehouse.commit(*staging_changes(warehouse, read_upload_folder(spark, workbooks, username, sheet_name), as_of))
+    waiting = warehouse.unseen(list_uploads(spark, workbooks, username, sheet_name), "upload_outcomes")
+    warehouse.commit(*_stage(warehouse, with_content(waiting, workbooks), as_of))
     return warehouse["upload_outcomes"].drop("uploaded_at", "byte_count")
 
 
@@ -100,31 +102,38 @@ def uploads_of(tables: Tables) -> DataFrame:
     return spread_over_cores(tables["form_uploads"])
 
 
-def staging_changes(tables: Tables, uploads: DataFrame, as_of: datetime) -> list[Change]:
+def staging_changes(warehouse: Warehouse, uploads: DataFrame, as_of: datetime) -> list[Change]:
     """The changes that give each usable upload a batch with one raw row, and quarantine the others.
 
     Uploads that an earlier commit dealt with are skipped, so staging them again changes nothing.
     """
-    uploads = tables.unseen(spread_over_cores(uploads), "upload_outcomes")
-    (screened, count), last = side_by_side(
-        tables.spark,
-        lambda: materialize_and_measure(forms.screen_uploads(uploads, tables["app_users"]), "count(*)"),
-        lambda: last_used_ids(tables, "load_batches", "requisites_raw"),
+    return _stage(warehouse, warehouse.unseen(spread_over_cores(uploads), "upload_outcomes"), as_of)
+
+
+def _stage(warehouse: Warehouse, uploads: DataFrame, as_of: datetime) -> list[Change]:
+    is_staged, now = "outcome = 'STAGED'", timestamp(as_of)
+    screening = forms.screen_uploads(uploads, warehouse["app_users"])
+    (screened, count, staged_count), last = side_by_side(
+        warehouse.spark,
+        lambda: materialize_and_measure(screening, "count(*)", f"count_if({is_staged})"),
+        lambda: marked_last_ids(warehouse, "load_batches", "requisites_raw"),
     )
     if not count:
         return []
-    is_staged = "outcome = 'STAGED'"
-    numbered = ordered_groups(screened, [], ["upload_id"], count).scan(position=running_total(f"int({is_staged})"))
-    numbered = numbered.rows.selectExpr(
+    # The uploads are numbered once and without their forms, which only the raw rows need.
+    details = ("source_sheet_name", "counterparty_type", "inn", "full_name", "filled_fields", "uploaded_by")
+    other_fields = [name for name in FORM_FIELDS if name not in details]
+    in_order = ordered_groups(screened.drop(*other_fields), [], ["upload_id"], count)
+    numbered = materialize(in_order.scan(position=running_total(f"int({is_staged})")).rows).selectExpr(
         "*", f"{last['load_batches']} + position AS load_batch_id", f"{last['requisites_raw']} + position AS raw_id"
     )
-    staged, now = numbered.where(is_staged), timestamp(as_of)
+    staged = numbered.where(is_staged)
     batches = staged.selectExpr(
         "*", "'UPLOADED' AS load_status", "1 AS total_rows", "0 AS valid_rows", "0 AS warning_rows", "0 AS invalid_rows"
     )
-    raw = staged.selectExpr("*", "1 AS row_number", "'RAW' AS processing_status", f"{now} AS created_at")
-    rejected = screened.where(f"NOT {is_staged}").selectExpr("*", "outcome AS reason", f"{now} AS rejected_at")
-    details = ("source_sheet_name", "counterparty_type", "inn", "full_name", "filled_fields", "uploaded_by")
+    raw = screened.select("upload_id", *other_fields).join(staged, "upload_id")
+    raw = raw.selectExpr("*", "1 AS row_number", "'RAW' AS processing_status", f"{now} AS created_at")
+    rejected = numbered.where(f"NOT {is_staged}").selectExpr("*", "outcome AS reason", f"{now} AS rejected_at")
     outcomes = numbered.selectExpr(
         "upload_id", "outcome", "uploaded_at", "byte_count", *only_if(is_staged, *details, "load_batch_id")
     )
@@ -133,4 +142,5 @@ def staging_changes(tables: Tables, uploads: DataFrame, as_of: datetime) -> list
         Append("requisites_raw", raw),
         Append("rejected_uploads", rejected),
         Append("upload_outcomes", outcomes),
+        *(last_id_mark(warehouse, table, last_id + staged_count) for table, last_id in last.items()),
     ]

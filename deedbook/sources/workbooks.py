@@ -8,35 +8,16 @@ from collections.abc import Iterator
 from xml.etree.ElementTree import Element
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructField, StructType
 
-from deedbook.sources.office import main_part, open_package, read_xml, related_parts
+from deedbook.sources.office import main_part, open_package, read_xml, related_parts, stream_xml
 
 _SHEETS = """array<struct<name string, has_value_column boolean,
     cells array<struct<row_index int, label string, value string>>>>"""
 _FORM_COLUMNS = {"A": 1, "B": 2}
-_LAST_ROW = 1_048_576
-
-
-def read_upload_folder(spark: SparkSession, folder: str, username: str, sheet_name: str | None = None) -> DataFrame:
-    """The workbooks anywhere under a folder, as rows of ``form_uploads`` sent by one user.
-
-    The id is a hash of the file's path and modification time, so a file keeps it from run to run and is staged
-    once. It is negative, which keeps it apart from the ids of the uploads table. Spark does not list files that
-    are empty or whose names begin with a dot or an underscore.
-    """
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.[xX][lL][sS]*", recursiveFileLookup=True)
-    return files.select(
-        F.expr("xxhash64(path, modificationTime) | shiftleft(1L, 63) AS upload_id"),
-        F.expr("substring_index(path, '/', -1) AS source_file_name"),
-        F.lit(username).cast("string").alias("username"),
-        F.expr("CAST(modificationTime AS timestamp_ntz) AS uploaded_at"),
-        F.lit(sheet_name).cast("string").alias("sheet_name"),
-        "content",
-    )
+_ROW_INDEXES = range(-(2**31), 2**31)
 
 
 def spread_over_cores(scan: DataFrame) -> DataFrame:
@@ -76,20 +57,21 @@ def _sheets(content: bytes) -> list[tuple]:
         # The strict and the transitional file format differ in this prefix of all their tags.
         ns = workbook.tag.removesuffix("workbook")
         strings_part = dict(parts.values()).get("sharedStrings")
-        strings = [_text(item, ns) for item in read_xml(package, strings_part)] if strings_part else []
+        strings = [_text(item, ns) for item in stream_xml(package, strings_part, f"{ns}si")] if strings_part else []
         sheets = []
         for tab in workbook.find(f"{ns}sheets"):
             link = next(value for name, value in tab.items() if name.endswith("}id"))
-            sheets.append((tab.attrib["name"], *_first_two_columns(read_xml(package, parts[link][1]), strings, ns)))
+            rows = stream_xml(package, parts[link][1], f"{ns}row")
+            sheets.append((tab.attrib["name"], *_first_two_columns(rows, strings, ns)))
         return sheets
 
 
-def _first_two_columns(sheet: Element, strings: list[str], ns: str) -> tuple[bool, list[tuple]]:
+def _first_two_columns(sheet: Iterator[Element], strings: list[str], ns: str) -> tuple[bool, list[tuple]]:
     """Whether anything stands right of column A, and the rows that have a label."""
     rows, row_index, has_value_column = {}, 0, False
-    for row in sheet.iter(f"{ns}row"):
+    for row in sheet:
         row_index, column, texts = int(row.get("r", row_index + 1)), 0, {}
-        if not 1 <= row_index <= _LAST_ROW:
+        if row_index not in _ROW_INDEXES:
             raise ValueError(f"no sheet has a row {row_index}")
         for cell in row:
             letters = cell.get("r", "").rstrip("0123456789")
