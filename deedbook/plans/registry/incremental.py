@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from deedbook.functions.sql import exprs
 from deedbook.model.tables import id_column
 from deedbook.operators import marts
+from deedbook.operators.groups import in_range_of
 from deedbook.operators.lineage import materialize, union_all
 from deedbook.session import DEFAULT_AS_OF
 from deedbook.sources.warehouse import Merge, Replace, Tables, Warehouse
@@ -43,11 +44,12 @@ def build_registry(warehouse: Warehouse, tables: Mapping[str, DataFrame], as_of:
 
 
 def merge_increments(warehouse: Warehouse, tables: Mapping[str, DataFrame], as_of: datetime) -> DataFrame:
-    """Merge the log rows past the marks into the stored registry, and move the marks in the same commit.
+    """Merge the log rows past the marks and all changes of documents into the stored registry, in one commit.
 
     Older log rows are not read: the filter on the id reaches the Parquet scan, and the stored row remembers the
-    time and id of what it shows, so a back-dated row in the increment is seen to be older. A document enters
-    the registry, and has its own columns refreshed, when it gets a log row.
+    time and id of what it shows, so a back-dated row in the increment is seen to be older. Only a document that
+    enters the registry has its older rows looked up. Documents and their parties carry no mark, so they are compared
+    with the stored rows.
     """
     marks = warehouse.marks[REGISTRY]
     increments = {log: tables[log].where(f"{id_column(log)} > {marks[log]}") for log in _LOGS}
@@ -55,15 +57,24 @@ def merge_increments(warehouse: Warehouse, tables: Mapping[str, DataFrame], as_o
     counts = arrivals.groupBy("document_id").agg(
         *exprs("count(status_history_id) AS new_events", "count(generation_id) AS new_attempts")
     )
-    fresh = marts.evaluate(marts.TRACED_REGISTRY, ChainMap(increments, tables), as_of)
     stored = warehouse[REGISTRY].selectExpr("document_id", "struct(*) AS stored")
+    listed = marts.documents_with_parties(tables).select("document_id")
+    entering = materialize(listed.join(stored, "document_id", "left_anti"))
+    may_enter, logs = in_range_of(entering, "document_id"), {}
+    for log, increment in increments.items():
+        older = tables[log].where(f"{id_column(log)} <= {marks[log]}").where(may_enter)
+        logs[log] = increment.unionByName(older.join(entering, "document_id", "left_semi"))
+    fresh = marts.evaluate(marts.TRACED_REGISTRY, ChainMap(logs, tables), as_of)
 
     newest = {}
     for part, (time, row_id) in _LOGS.values():
         is_outdated = f"{row_id} IS NULL OR (stored.{time}, stored.{row_id}) > ({time}, {row_id})"
         for column in marts.evaluate(part, tables).drop("document_id").columns:
             newest[column] = F.expr(f"IF({is_outdated}, stored.{column}, {column})")
-    merged = fresh.join(counts, "document_id").join(stored, "document_id", "left").withColumns(newest)
+    own_columns = [name for name in fresh.columns if name not in {*newest, *marts.REGISTRY_FLAGS, "mart_updated_at"}]
+    is_unchanged = " AND ".join(["new_events IS NULL", *(f"{name} <=> stored.{name}" for name in own_columns)])
+    merged = fresh.join(counts, "document_id", "left").join(stored, "document_id", "left")
+    merged = merged.where(f"NOT ({is_unchanged})").withColumns(newest)
     merged = merged.withColumns({flag: F.expr(condition) for flag, condition in marts.REGISTRY_FLAGS.items()})
     merged = materialize(
         merged.selectExpr(
@@ -73,9 +84,10 @@ def merge_increments(warehouse: Warehouse, tables: Mapping[str, DataFrame], as_o
         )
     )
     reached = {log: max(marks[log], greatest) for log, greatest in _high_water_marks(increments).items()}
-    if reached != marks:
-        warehouse.commit(Merge(REGISTRY, merged.selectExpr(*fresh.columns)), marks={REGISTRY: reached})
-    return merged.selectExpr(
+    gone = stored.join(listed, "document_id", "left_anti")
+    if reached != marks or not merged.isEmpty() or not gone.isEmpty():
+        warehouse.commit(Merge(REGISTRY, merged.select(fresh.columns), removed=gone), marks={REGISTRY: reached})
+    return merged.where("new_events IS NOT NULL").selectExpr(
         "document_id",
         "new_events",
         "new_attempts",
