@@ -128,6 +128,15 @@ CORE = {
 # An export folder holds each of these tables as ``<name>.parquet``, a file or a folder of files.
 EXPORTED = INBOX | STAGING | CORE
 
+_REQUEST_OUTCOMES = Table(
+    ("request_seq",),
+    """request_seq bigint, request_kind string, outcome string, document_id bigint, document_number string,
+    planned_file_name string, new_status_code string, previous_status_code string, status_history_id bigint,
+    generation_id bigint, template_id bigint, generation_status_code string, generated_file_name string,
+    generated_file_path string, body_text string, error_message string""",
+)
+_REJECTED_REQUESTS = Table(("request_seq",), f"{_REQUEST}, reason string, rejected_at timestamp_ntz")
+
 # What the jobs decided and why. The outcome tables also tell a restarted job what is already done.
 LEDGERS = {
     "upload_outcomes": Table(
@@ -148,18 +157,18 @@ LEDGERS = {
         ("load_batch_id",),
         "load_batch_id bigint, outcome string, error_count bigint, warning_count bigint, counterparty_id bigint",
     ),
-    "request_outcomes": Table(
-        ("request_seq",),
-        """request_seq bigint, request_kind string, outcome string, document_id bigint, document_number string,
-        planned_file_name string, new_status_code string, previous_status_code string, status_history_id bigint,
-        generation_id bigint, template_id bigint, generation_status_code string, generated_file_name string,
-        generated_file_path string, body_text string, error_message string""",
+    "request_outcomes": _REQUEST_OUTCOMES,
+    "rejected_requests": _REJECTED_REQUESTS,
+    "pdf_request_outcomes": _REQUEST_OUTCOMES,
+    "rejected_pdf_requests": _REJECTED_REQUESTS,
+    "file_clashes": Table(
+        (), "generated_file_path string, document_id bigint, saved_document_id bigint, found_at timestamp_ntz"
     ),
-    "rejected_requests": Table(("request_seq",), f"{_REQUEST}, reason string, rejected_at timestamp_ntz"),
     "audit_log": Table(
-        (),
-        """table_name string, record_id bigint, operation string, old_data string, new_data string,
-        source_raw_id bigint, changed_at timestamp_ntz""",
+        ("audit_id",),
+        """audit_id bigint, table_name string, record_id bigint, operation string, old_data string, new_data string,
+        source_raw_id bigint, request_seq bigint, document_number string, changed_by bigint,
+        changed_at timestamp_ntz""",
     ),
 }
 
@@ -194,8 +203,8 @@ LIVE = {
     ),
     "document_standings": Table(
         ("document_id",),
-        """document_id bigint, document_number string, current_status_code string, is_archived boolean,
-        applied_count bigint, rejected_count bigint, last_applied_seq bigint""",
+        """document_id bigint, document_number string, current_status_code string, last_status_date timestamp_ntz,
+        is_archived boolean, applied_count bigint, rejected_count bigint, last_applied_seq bigint""",
     ),
     "numbered_contracts": Table(
         ("request_seq",), "request_seq bigint, legal_entity_id bigint, document_date date, document_number string"

@@ -11,7 +11,7 @@ from deedbook.functions.sql import blank, exprs, filled, first_that_applies, one
 from deedbook.model.codes import DOCUMENT_TYPES
 from deedbook.operators.groups import first_per_group, skew_join
 from deedbook.operators.lineage import materialize, materialize_and_measure
-from deedbook.operators.numbering import PAIR, Existing, number_documents
+from deedbook.operators.numbering import PAIR, number_documents
 from deedbook.operators.parties import entities_by_name, with_user_id
 from deedbook.operators.sequences import ordered_groups, running_total
 
@@ -31,19 +31,10 @@ _REJECTIONS = {
 }
 
 
-def resolve_requests(tables: Mapping[str, DataFrame], requests: DataFrame, as_of: datetime) -> DataFrame:
-    """Add to creation requests the ``RESOLVED_IDS`` and an ``outcome``: RESOLVED, or the first thing wrong.
-
-    Each side's signatory is its active one with the highest id. A request without a date gets the run's.
-    """
-    entities = entities_by_name(tables["legal_entities"]).selectExpr(
-        "short_name AS legal_entity_short_name",
-        "legal_entity_id",
-        "array_contains(signatories.is_active, true) AS has_own_signatory",
-        "array_max(filter(signatories, signatory -> signatory.is_active).signatory_id) AS legal_entity_signatory_id",
-    )
+def signing_counterparties(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The counterparty of each ``counterparty_inn``, with its names and who signs for it."""
     signatories = tables["counterparty_signatories"].where("is_active").groupBy("counterparty_id")
-    counterparties = (
+    return (
         first_per_group(tables["counterparties"], ["inn"], "counterparty_id")
         .selectExpr(
             "inn AS counterparty_inn",
@@ -53,8 +44,24 @@ def resolve_requests(tables: Mapping[str, DataFrame], requests: DataFrame, as_of
         )
         .join(signatories.agg(F.max("signatory_id").alias("counterparty_signatory_id")), "counterparty_id", "left")
     )
+
+
+def resolve_requests(
+    tables: Mapping[str, DataFrame], requests: DataFrame, as_of: datetime, counterparties: DataFrame | None = None
+) -> DataFrame:
+    """Add to creation requests the ``RESOLVED_IDS`` and an ``outcome``: RESOLVED, or the first thing wrong.
+
+    Each side's signatory is its active one with the highest id. A request without a date gets the run's.
+    ``counterparties`` are the ``signing_counterparties``, if the caller has prepared them.
+    """
+    entities = entities_by_name(tables["legal_entities"]).selectExpr(
+        "short_name AS legal_entity_short_name",
+        "legal_entity_id",
+        "array_contains(signatories.is_active, true) AS has_own_signatory",
+        "array_max(filter(signatories, signatory -> signatory.is_active).signatory_id) AS legal_entity_signatory_id",
+    )
     found = skew_join(with_user_id(requests, tables["app_users"]), entities, "legal_entity_short_name")
-    found = skew_join(found, counterparties, "counterparty_inn")
+    found = skew_join(found, counterparties or signing_counterparties(tables), "counterparty_inn")
     return found.selectExpr(
         "* EXCEPT (has_own_signatory, document_date)",
         f"coalesce(document_date, CAST({timestamp(as_of)} AS date)) AS document_date",
@@ -66,58 +73,69 @@ def decide_creations(tables: Mapping[str, DataFrame], requests: DataFrame, as_of
     """The resolved requests with their final ``outcome``, as if applied one at a time, and how many they are.
 
     A CREATED request has its ``document_number``, ``planned_file_name`` and, counting from 1, its ``creation_rank``.
-    It names its parent by ``parent_document_id`` if that is stored, or by ``parent_seq`` if it is new.
+    It names its parent by ``parent_document_id`` if that is stored, or by ``parent_seq`` if it is new. The first one
+    of each pair of parties also has their ``link`` as stored, and a ``link_rank`` that counts the new links so far.
     """
     resolved, count = materialize_and_measure(resolve_requests(tables, requests, as_of), "count(*)")
-    numbered = number_documents(resolved.where("outcome = 'RESOLVED'"), Existing.stored_in(tables))
+    numbered = number_documents(resolved.where("outcome = 'RESOLVED'"), tables)
     decided = (
         resolved.selectExpr("* EXCEPT (outcome)", "IF(outcome = 'RESOLVED', 'PARENT_NOT_FOUND', outcome) AS rejection")
-        .join(numbered, "request_seq", "left")
+        .join(numbered.drop(*PAIR), "request_seq", "left")
+        .join(_first_of_pairs(numbered.where("outcome = 'CREATED'"), tables["contract_links"]), "request_seq", "left")
         .selectExpr(
             "* EXCEPT (outcome, rejection, document_number)",
             "coalesce(outcome, rejection) AS outcome",
             *only_if("outcome = 'CREATED'", "document_number"),
         )
     )
-    ranked = ordered_groups(decided, [], ["request_seq"], count)
-    ranked = ranked.scan(creation_rank=running_total("int(outcome = 'CREATED')")).rows
-    return materialize(ranked.withColumn("planned_file_name", planned_file_name())), count
+    ranked = ordered_groups(decided, [], ["request_seq"], count, is_costly=True).scan(
+        creation_rank=running_total("int(outcome = 'CREATED')"),
+        link_rank=running_total("int(link IS NOT NULL AND link.contract_id IS NULL)"),
+    )
+    return materialize(ranked.rows.withColumn("planned_file_name", planned_file_name())), count
 
 
-def requested_links(
-    links: DataFrame, created: DataFrame, as_of: datetime, last_contract_id: int, count: int | None = None
-) -> DataFrame:
-    """The link of each pair with a created document, as it is afterwards, with its ``change``.
+def with_new_ids(decided: DataFrame, last_ids: Mapping[str, int]) -> DataFrame:
+    """Add the ``document_id`` of each created document, and the ``link_id`` where a request has the ``link``."""
+    link_id = f"coalesce(link.contract_id, {last_ids['contract_links']} + link_rank)"
+    return decided.selectExpr(
+        "*",
+        f"IF(outcome = 'CREATED', {last_ids['contract_documents']} + creation_rank, NULL) AS document_id",
+        f"IF(link IS NULL, NULL, {link_id}) AS link_id",
+    )
+
+
+def requested_links(created: DataFrame, as_of: datetime) -> DataFrame:
+    """The link of each pair with a created document, as it is afterwards, with its ``change`` and first request.
 
     A stored link keeps its id and becomes active. New links get ids in the order of their first request.
     """
-    pairs = created.groupBy(PAIR).agg(*exprs("min(request_seq) AS first_seq", "count(*) AS accepted_requests"))
-    matched = pairs.join(first_per_group(links, PAIR, "contract_id"), PAIR, "left")
-    counted = ordered_groups(matched, [], ["first_seq"], count).scan(position=running_total("int(contract_id IS NULL)"))
-    change = first_that_applies({"INSERTED": "contract_id IS NULL", "REACTIVATED": "NOT is_active"}, "KEPT")
-    return materialize(
-        counted.rows.selectExpr(
-            *PAIR,
-            f"coalesce(contract_id, {last_contract_id} + position) AS contract_id",
-            f"coalesce(created_at, {timestamp(as_of)}) AS created_at",
-            "true AS is_active",
-            f"{change} AS change",
-            "accepted_requests",
-        )
+    change = first_that_applies({"INSERTED": "link.contract_id IS NULL", "REACTIVATED": "NOT link.is_active"}, "KEPT")
+    return created.where("link IS NOT NULL").selectExpr(
+        *PAIR,
+        "link_id AS contract_id",
+        f"coalesce(link.created_at, {timestamp(as_of)}) AS created_at",
+        "true AS is_active",
+        f"{change} AS change",
+        "link.accepted_requests",
+        "request_seq",
     )
 
 
-def new_documents(created: DataFrame, links: DataFrame) -> DataFrame:
+def new_documents(created: DataFrame) -> DataFrame:
     """The rows that created requests add to ``contract_documents``, each with its request as ``created_seq``."""
-    new_parents = created.selectExpr("request_seq AS parent_seq", "document_id AS new_parent_id")
-    linked = created.join(links.select(*PAIR, "contract_id"), PAIR).join(new_parents, "parent_seq", "left")
+    links = created.where("link IS NOT NULL").selectExpr(*PAIR, "link_id AS contract_id")
+    new_parents = created.selectExpr("request_seq AS parent_key", "document_id AS new_parent_id")
+    # Most documents have no new parent. They look themselves up, so that they do not all meet under a null key.
+    keyed = skew_join(created, links, PAIR, "inner").selectExpr("*", "coalesce(parent_seq, request_seq) AS parent_key")
+    linked = keyed.join(new_parents, "parent_key")
     return linked.selectExpr(
         "document_id",
         "contract_id",
         "document_type_code",
         "document_number",
         "document_date",
-        "coalesce(parent_document_id, new_parent_id) AS parent_document_id",
+        "IF(parent_seq IS NULL, parent_document_id, new_parent_id) AS parent_document_id",
         "counterparty_signatory_id",
         "legal_entity_signatory_id",
         "true AS is_actual",
@@ -125,3 +143,10 @@ def new_documents(created: DataFrame, links: DataFrame) -> DataFrame:
         f"coalesce(comment, {quoted(DEFAULT_COMMENT)}) AS comment",
         "request_seq AS created_seq",
     )
+
+
+def _first_of_pairs(created: DataFrame, links: DataFrame) -> DataFrame:
+    """The first request of each pair of parties, with their stored ``link``, whose fields are null if there is none."""
+    pairs = created.groupBy(PAIR).agg(*exprs("min(request_seq) AS request_seq", "count(*) AS accepted_requests"))
+    matched = first_per_group(pairs.join(links, PAIR, "left"), PAIR, "contract_id")
+    return matched.selectExpr("request_seq", "struct(contract_id, created_at, is_active, accepted_requests) AS link")

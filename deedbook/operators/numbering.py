@@ -8,7 +8,6 @@ a parent can have only one is a series whose only serial is 1 and is not printed
 """
 
 from collections.abc import Mapping
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +18,6 @@ from deedbook.model.tables import MAX_NUMBER_LENGTH
 from deedbook.operators.groups import first_per_group, skew_join
 from deedbook.operators.lineage import materialize_and_measure, union_all
 from deedbook.operators.sequences import number_rows, ordered_groups, running_total
-from deedbook.session import side_by_side
 
 PAIR = ["legal_entity_id", "counterparty_id"]
 _PARENT = ["parent_document_number", *PAIR]
@@ -36,42 +34,52 @@ _OUTCOME = first_that_applies(
 )
 
 
-class Existing(NamedTuple):
-    """The documents that exist. All of them occupy their numbers; those with a link also have parties."""
+def index_documents(documents: DataFrame) -> DataFrame:
+    """Each document once for every ``role`` in which it can bear on a new number, under the ``lookup`` for that role.
 
-    documents: DataFrame
-    linked: DataFrame
+    Its number makes it a PARENT, and is a ``serial`` that is USED in some series, whatever its type, link or date.
+    A contract also COUNTS on its date.
+    """
+    is_serial = matches("tail", "[1-9][0-9]{0,17}")
+    series = f"left(document_number, length(document_number) - IF({is_serial}, length(tail), 0))"
+    lookups = {
+        "PARENT": "document_number",
+        "USED": f"IF(tail <> '', {series}, NULL)",
+        "COUNTS": "IF(document_type_code = 'CONTRACT', string(document_date), NULL)",
+    }
+    tails = documents.selectExpr("*", "substring_index(document_number, '-', -1) AS tail")
+    kept = [name for name in ("document_id", "contract_id", "document_date", *PAIR) if name in documents.columns]
+    return _by_role(tails, lookups, *kept, f"IF({is_serial}, bigint(tail), 1) AS serial")
 
-    @classmethod
-    def stored_in(cls, tables: Mapping[str, DataFrame]) -> "Existing":
-        """The stored documents."""
-        documents = tables["contract_documents"]
-        return cls(documents, documents.join(tables["contract_links"].select("contract_id", *PAIR), "contract_id"))
 
-    def including(self, more: DataFrame) -> "Existing":
-        """These documents and further ones that come with their parties."""
-        return Existing(union_all([self.documents, more]), union_all([self.linked, more]))
+def with_parties(index: DataFrame, links: DataFrame) -> DataFrame:
+    """Add the parties of each indexed document's link; null if it has none."""
+    return skew_join(index, links.select("contract_id", *PAIR), "contract_id")
 
 
-def number_contracts(requests: DataFrame, existing: Existing) -> DataFrame:
-    """The ``serial`` and ``document_number`` of each resolved CONTRACT request."""
+def number_contracts(requests: DataFrame, index: DataFrame) -> DataFrame:
+    """The ``serial`` and ``document_number`` of each resolved CONTRACT request, given an index with the parties."""
     contracts = _with_series(requests.where("document_type_code = 'CONTRACT'"))
-    return _draw(_contract_claims(contracts, existing), _used_serials(existing, contracts))[0]
+    known, count = materialize_and_measure(_bearing_on(contracts, index), "count(*)")
+    return _draw(_contract_claims(contracts, known), _used_serials(known), count)[0]
 
 
-def number_documents(requests: DataFrame, existing: Existing) -> DataFrame:
+def number_documents(requests: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """The ``outcome`` and ``document_number`` of each resolved request whose parent, if it needs one, exists.
 
     A stored parent is given as ``parent_document_id``, and one that an earlier request creates as ``parent_seq``.
+    The stored documents are narrowed at once to those that bear on the requests.
     """
-    requests = _with_series(requests)
-    contracts = _contract_claims(requests.where("document_type_code = 'CONTRACT'"), existing)
-    children = _child_claims(requests.where("document_type_code <> 'CONTRACT'"), existing)
-    drawn, pending_count = _draw(union_all([contracts, children]), _used_serials(existing, requests))
+    requests, documents = _with_series(requests), tables["contract_documents"]
+    known = with_parties(_bearing_on(requests, index_documents(documents)), tables["contract_links"])
+    known, count = materialize_and_measure(known, "count(*)")
+    contracts = _contract_claims(requests.where("document_type_code = 'CONTRACT'"), known)
+    children = _child_claims(requests.where("document_type_code <> 'CONTRACT'"), known, documents)
+    drawn, pending_count = _draw(union_all([contracts, children]), _used_serials(known), count)
     numbered = drawn.where("NOT is_pending").selectExpr("*", "bigint(NULL) AS parent_seq")
     if pending_count:
         numbered = union_all([numbered, _under_new_parents(drawn.where("is_pending"), pending_count, numbered)])
-    return numbered.select("request_seq", "outcome", "document_number", "parent_document_id", "parent_seq")
+    return numbered.select("request_seq", "outcome", "document_number", "parent_document_id", "parent_seq", *PAIR)
 
 
 def _under_new_parents(pending: DataFrame, count: int, settled: DataFrame) -> DataFrame:
@@ -102,11 +110,23 @@ def _with_series(requests: DataFrame) -> DataFrame:
     return requests.selectExpr("*", f"IF(document_type_code = 'CONTRACT', {daily}, {under_parent}) AS series")
 
 
-def _contract_claims(contracts: DataFrame, existing: Existing) -> DataFrame:
+def _by_role(rows: DataFrame, lookups: Mapping[str, str], *columns: str) -> DataFrame:
+    roles = ", ".join(f"struct('{role}' AS role, {key} AS lookup)" for role, key in lookups.items())
+    return rows.selectExpr(*columns, f"inline(array({roles}))").where("lookup IS NOT NULL")
+
+
+def _bearing_on(requests: DataFrame, index: DataFrame) -> DataFrame:
+    lookups = {
+        "PARENT": "parent_document_number",
+        "USED": "series",
+        "COUNTS": "IF(document_type_code = 'CONTRACT', string(document_date), NULL)",
+    }
+    return skew_join(index, _by_role(requests, lookups).distinct(), ["role", "lookup"], "left_semi")
+
+
+def _contract_claims(contracts: DataFrame, known: DataFrame) -> DataFrame:
     day = ["legal_entity_id", "document_date"]
-    stored = existing.linked.where("document_type_code = 'CONTRACT'")
-    stored = stored.join(contracts.select("document_date").distinct(), "document_date", "left_semi")
-    return skew_join(contracts, stored.groupBy(day).count(), day).selectExpr(
+    return skew_join(contracts, known.where("role = 'COUNTS'").groupBy(day).count(), day).selectExpr(
         "request_seq",
         *PAIR,
         "document_type_code",
@@ -117,16 +137,15 @@ def _contract_claims(contracts: DataFrame, existing: Existing) -> DataFrame:
     )
 
 
-def _child_claims(children: DataFrame, existing: Existing) -> DataFrame:
-    parents = (
-        existing.linked.withColumnRenamed("document_number", "parent_document_number")
-        .join(children.select("parent_document_number").distinct(), "parent_document_number", "left_semi")
-        .groupBy(_PARENT)
-        .agg(F.min("document_id").alias("parent_document_id"))
+def _child_claims(children: DataFrame, known: DataFrame, documents: DataFrame) -> DataFrame:
+    parents = known.where("role = 'PARENT'").selectExpr(
+        "lookup AS parent_document_number", *PAIR, "document_id AS parent_document_id"
     )
     siblings = ["parent_document_id", "document_type_code"]
-    addenda = existing.documents.where("document_type_code = 'ADDITIONAL_AGREEMENT'").groupBy(siblings).count()
-    return skew_join(skew_join(children, parents, _PARENT), addenda, siblings).selectExpr(
+    addenda = documents.where("document_type_code = 'ADDITIONAL_AGREEMENT'")
+    addenda = skew_join(addenda, parents, "parent_document_id", "left_semi").groupBy(siblings).count()
+    lowest = parents.groupBy(_PARENT).agg(F.min("parent_document_id").alias("parent_document_id"))
+    return skew_join(skew_join(children, lowest, _PARENT), addenda, siblings).selectExpr(
         "request_seq",
         *_PARENT,
         "document_type_code",
@@ -137,29 +156,18 @@ def _child_claims(children: DataFrame, existing: Existing) -> DataFrame:
     )
 
 
-def _used_serials(existing: Existing, requests: DataFrame) -> DataFrame:
-    """The stored numbers in the requested series, whatever the type, link or date of their documents."""
-    tails = existing.documents.selectExpr("document_number", "substring_index(document_number, '-', -1) AS tail")
-    is_serial = matches("tail", "[1-9][0-9]{0,17}")
-    used = tails.where("tail <> ''").selectExpr(
-        f"left(document_number, length(document_number) - IF({is_serial}, length(tail), 0)) AS series",
-        f"IF({is_serial}, bigint(tail), 1) AS serial",
-    )
-    return skew_join(used, requests.select("series").distinct(), "series", "left_semi").distinct()
+def _used_serials(known: DataFrame) -> DataFrame:
+    return known.where("role = 'USED'").selectExpr("lookup AS series", "serial").distinct()
 
 
-def _draw(claims: DataFrame, used: DataFrame) -> tuple[DataFrame, int]:
+def _draw(claims: DataFrame, used: DataFrame, used_count: int) -> tuple[DataFrame, int]:
     """Give every claim its turn, serial, number and outcome, and count the claims whose parent is not stored.
 
     Two counters can feed one series: days a century apart print alike, and a stored number may occur twice.
     They are independent until one reaches a serial that the other has handed out, and act as one counter from
     then on. So such a series is kept up to its first collision, and the rest is drawn again.
     """
-    (claims, claim_count, pending_count), (used, used_count) = side_by_side(
-        claims.sparkSession,
-        lambda: materialize_and_measure(claims, "count(*)", "count_if(is_pending)"),
-        lambda: materialize_and_measure(used, "count(*)"),
-    )
+    claims, claim_count, pending_count = materialize_and_measure(claims, "count(*)", "count_if(is_pending)")
     drawn = _draw_independently(claims, used, claim_count + used_count)
     # A serial is drawn at most once per counter, so these windows are tiny.
     rival = "lag(start) OVER (PARTITION BY concat(series, ' ', serial), is_pending ORDER BY request_seq)"
@@ -174,7 +182,8 @@ def _draw(claims: DataFrame, used: DataFrame) -> tuple[DataFrame, int]:
     kept = marked.where(f"NOT {is_void}").select(drawn.columns)
     merged = marked.where(is_void).withColumn("start", F.expr("IF(array_contains(starts, start), starts[0], start)"))
     used = used.unionByName(kept.where("NOT is_pending").select("series", "serial"))
-    redrawn, _ = _draw(merged.select(claims.columns), used.join(first, "series", "left_semi"))
+    used, used_count = materialize_and_measure(used.join(first, "series", "left_semi"), "count(*)")
+    redrawn, _ = _draw(merged.select(claims.columns), used, used_count)
     return kept.unionByName(redrawn), pending_count
 
 
@@ -182,9 +191,8 @@ def _draw_independently(claims: DataFrame, used: DataFrame, largest: int) -> Dat
     """Line up each counter's claims with the used serials above its start, and count how many each must skip."""
     obstacles = skew_join(used, claims.select(_COUNTER).distinct(), "series", "inner").where("serial > start")
     is_obstacle = "int(serial IS NOT NULL)"
-    ranked = ordered_groups(union_all([claims, obstacles]), _COUNTER, ["serial", "request_seq"], largest).scan(
-        turn=running_total("int(serial IS NULL)"), obstacle_rank=running_total(is_obstacle)
-    )
+    line = ordered_groups(union_all([claims, obstacles]), _COUNTER, ["serial", "request_seq"], largest, is_costly=True)
+    ranked = line.scan(turn=running_total("int(serial IS NULL)"), obstacle_rank=running_total(is_obstacle))
     # An obstacle with k free serials below it stands right behind the claim whose turn is k.
     place = "coalesce(serial - start - obstacle_rank, turn)"
     lined_up = ranked.reordered([place, "serial"]).scan(skipped=running_total(is_obstacle))

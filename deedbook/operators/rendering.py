@@ -1,12 +1,13 @@
 """Gathering what templates print, rendering documents in bulk, and checking reports of renders made elsewhere."""
 
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.functions import naming
-from deedbook.functions.sql import first_that_applies, one_of, only_if
+from deedbook.functions.sql import exprs, first_that_applies, one_of, only_if, timestamp
 from deedbook.model.codes import GENERATION_STATUSES
 from deedbook.model.form import BANK_FIELDS, SIGNATORY_FIELDS
 from deedbook.model.tables import MAX_FILE_NAME_LENGTH
@@ -14,7 +15,7 @@ from deedbook.operators.groups import first_per_group, skew_join
 from deedbook.operators.lineage import materialize
 from deedbook.operators.marts import active_templates, documents_with_parties
 from deedbook.operators.parties import named_by, with_document, with_user_id
-from deedbook.sources.document_files import TEMPLATE_KEY, render_files
+from deedbook.sources.document_files import SAVING_ORDER, TEMPLATE_KEY, render_files
 
 # The fields that a template can name, each with the expression that supplies it.
 CONTEXT_FIELDS = {
@@ -46,6 +47,7 @@ CONTEXT_FIELDS = {
 }
 
 FORMATS = ("DOCX", "PDF")
+ATTEMPT_KEY = ["document_id", "extension"]
 ATTEMPT_COLUMNS = ("document_id", "template_id", "generated_file_name", "generated_file_path")
 
 _UNRENDERABLE = {
@@ -95,26 +97,41 @@ def render_documents(tables: Mapping[str, DataFrame], documents: DataFrame, fold
 
     Returns one attempt per row, with ``generation_status_code`` SUCCESS and a ``body_text``, or ERROR and an
     ``error_message``. The files exist when this returns.
+
+    Numbers such as A/1 and A_1 lead to one path. The documents with one path are saved by one task in a fixed order,
+    so the file always ends up as the same one of them; ``file_clashes`` tells which.
     """
     jobs = with_output_path(with_template_fields(tables, documents))
     jobs = jobs.select(*ATTEMPT_COLUMNS, *TEMPLATE_KEY, "extension", "fields")
-    rendered = render_files(jobs, active_templates(tables["legal_entities"]), folder).drop(*TEMPLATE_KEY)
+    rendered = render_files(jobs, active_templates(tables["legal_entities"]), folder)
     status = "IF(error_message IS NULL, 'SUCCESS', 'ERROR') AS generation_status_code"
     return materialize(rendered.selectExpr("*", status))
 
 
+def file_clashes(attempts: DataFrame, as_of: datetime) -> DataFrame:
+    """The rendered documents whose file another one replaced in the same run, each with that ``saved_document_id``."""
+    saved = attempts.where("generation_status_code = 'SUCCESS'")
+    last = f"max(struct({', '.join(SAVING_ORDER)})).document_id AS saved_document_id"
+    shared = saved.groupBy("generated_file_path").agg(*exprs(last, "count(*) AS documents")).where("documents > 1")
+    replaced = saved.join(shared, "generated_file_path").where("document_id <> saved_document_id")
+    found_at = f"{timestamp(as_of)} AS found_at"
+    return replaced.selectExpr("generated_file_path", "document_id", "saved_document_id", found_at)
+
+
 def decide_render_requests(
     tables: Mapping[str, DataFrame], requests: DataFrame, folder: str, formats: Sequence[str]
-) -> DataFrame:
-    """Render what the requests ask for, and add to each its ``outcome`` and the attempt that served it.
+) -> tuple[DataFrame, DataFrame]:
+    """Render what the requests ask for. Returns each with its ``outcome``, and the attempts that served them.
 
     However many requests name a document, it is rendered once per format. A request for a format that is not among
-    ``formats`` is rejected.
+    ``formats`` is rejected. A request has the columns of its attempt but for the bulky ``body_text``, which the
+    ``ATTEMPT_KEY`` leads to.
     """
     if not set(formats) <= set(FORMATS):
         raise ValueError(f"Only {' and '.join(FORMATS)} can be rendered.")
-    documents = materialize(_requested_documents(tables, requests))
-    rejections = {"UNSUPPORTED_FORMAT": f"NOT {one_of('upper(output_format)', formats)}", **_UNRENDERABLE}
+    is_supported = one_of("upper(output_format)", formats)
+    documents = materialize(_requested_documents(tables, requests.where(is_supported)))
+    rejections = {"UNSUPPORTED_FORMAT": f"NOT {is_supported}", **_UNRENDERABLE}
     screened = with_document(with_user_id(requests, tables["app_users"]), documents).selectExpr(
         *requests.columns,
         "user_id",
@@ -122,11 +139,11 @@ def decide_render_requests(
         f"{first_that_applies(rejections, None)} AS rejection",
         *only_if("rejection IS NULL", "document_id"),
     )
-    wanted = screened.where("rejection IS NULL").select("document_id", "extension").distinct()
+    screened = materialize(screened)
+    wanted = screened.where("rejection IS NULL").select(ATTEMPT_KEY).distinct()
     attempts = render_documents(tables, documents.join(wanted, "document_id"), folder)
-    return screened.join(attempts, ["document_id", "extension"], "left").selectExpr(
-        "* EXCEPT (rejection, extension)", "coalesce(rejection, generation_status_code) AS outcome"
-    )
+    served = skew_join(screened, attempts.drop("body_text", *TEMPLATE_KEY), ATTEMPT_KEY)
+    return served.selectExpr("* EXCEPT (rejection)", "coalesce(rejection, generation_status_code) AS outcome"), attempts
 
 
 def decide_registrations(tables: Mapping[str, DataFrame], requests: DataFrame) -> DataFrame:

@@ -105,15 +105,18 @@ class OrderedGroups:
 
 
 def ordered_groups(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], largest: int | None = None
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], largest: int | None = None, is_costly: bool = False
 ) -> OrderedGroups:
     """Arrange rows for scans within the groups of the ``by`` columns; no columns make one group.
 
     ``order`` lists SQL expressions that sort ascending, nulls first, and tell the rows of a group apart.
-    ``largest`` is a known upper bound on the size of a group, which can save counting the rows. The rows are
-    read several times, so materialize them if they are costly.
+    ``largest`` is a known upper bound on the number of rows, which saves counting them. Rows that have to be cut are
+    read several times; ``is_costly`` has them materialized first in that case.
     """
-    cuts = _find_cuts(rows, by, order, largest)
+    total, cuts = rows.count() if largest is None else largest, []
+    if total > task_rows(rows.sparkSession):
+        rows = materialize(rows) if is_costly else rows
+        cuts = _find_cuts(rows, by, order, total)
     if by and not cuts:
         return OrderedGroups(rows, by, order, False, rows)
     blocked = _with_block(rows, by, order, cuts)
@@ -172,17 +175,11 @@ def _place(by: Sequence[str], order: Sequence[str]) -> str:
     return f"named_struct('grp', {_struct(by)}, 'at', {_struct(order)})"
 
 
-def _find_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str], largest: int | None) -> list[str]:
+def _find_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str], total: int) -> list[str]:
     """The places, sorted and as JSON, at which a new block of a large group begins."""
     spark = rows.sparkSession
-    min_block_rows = task_rows(spark)
-    if largest is not None and largest <= min_block_rows:
-        return []
-    total = rows.count()
-    if total <= min_block_rows:
-        return []
     max_blocks = _BLOCKS_PER_PARTITION * shuffle_partitions(spark)
-    block_rows = max(min_block_rows, total // max_blocks)
+    block_rows = max(task_rows(spark), total // max_blocks)
     samples = min(_SAMPLES_PER_BLOCK, block_rows)
     cuts = (
         rows.selectExpr(f"{_place(by, order)} AS place")

@@ -1,9 +1,11 @@
 """Where documents stand, and deciding a whole table of status requests as if they came one at a time."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedbook.functions.sql import first_that_applies, one_of
+from deedbook.functions.sql import first_that_applies, one_of, timestamp
 from deedbook.model.codes import DELIVERY_CHANNELS, DOCUMENT_STATUSES
 from deedbook.operators.groups import first_per_group, skew_join
 from deedbook.operators.lineage import materialize_and_measure
@@ -19,8 +21,10 @@ _UNKNOWN_ARGUMENTS = {
 
 
 def document_standings(documents: DataFrame, history: DataFrame) -> DataFrame:
-    """Add each document's ``current_status_code``, which is NO_STATUS if it has no event."""
-    current = latest_events(history).selectExpr("document_id", "status_code AS current_status_code")
+    """Add each document's ``current_status_code``, which is NO_STATUS if it has no event, and ``last_status_date``."""
+    current = latest_events(history).selectExpr(
+        "document_id", "status_code AS current_status_code", "status_date AS last_status_date"
+    )
     return documents.join(current, "document_id", "left").fillna({"current_status_code": "NO_STATUS"})
 
 
@@ -37,11 +41,14 @@ def first_sendings(history: DataFrame) -> DataFrame:
     return sent.drop("sent_id").join(first_answers, "document_id", "left")
 
 
-def decide_status_requests(requests: DataFrame, standings: DataFrame, users: DataFrame) -> DataFrame:
+def decide_status_requests(
+    requests: DataFrame, standings: DataFrame, users: DataFrame, as_of: datetime | None
+) -> DataFrame:
     """Add ``outcome``, ``document_id``, ``user_id`` and, where the outcome is APPLIED, ``previous_status_code``.
 
-    ``standings`` gives ``document_id``, ``is_archived`` and ``current_status_code`` per ``document_number``.
-    Any change of status is allowed until a document is archived; repeating the current status is not.
+    ``standings`` has one of the ``document_standings`` per ``document_number``. Any change of status is allowed
+    until a document is archived; repeating the current status is not. New events are dated ``as_of``, so a stored
+    event of a later date stays current whatever is applied. Without ``as_of`` they follow all stored events.
 
     Each verdict depends on the earlier ones, yet no loop is needed. Until the archiving, a sound request leaves
     the document in the requested status whether it is applied or refused as a repeat, so the status before any
@@ -53,7 +60,8 @@ def decide_status_requests(requests: DataFrame, standings: DataFrame, users: Dat
     matched = matched.selectExpr("*", f"IF({is_sound}, new_status_code, NULL) AS sound_status")
     matched, count = materialize_and_measure(matched, "count(*)")
 
-    status_before = "coalesce(last_sound_status, current_status_code)"
+    stays_current = f"coalesce(last_status_date > {timestamp(as_of)}, false)" if as_of else "false"
+    status_before = f"IF({stays_current}, current_status_code, coalesce(last_sound_status, current_status_code))"
     archives = f"int(sound_status <=> 'ARCHIVED' AND {status_before} <> 'ARCHIVED')"
     archived_in_run = f"archivings > {archives}"
     replayed = (
@@ -65,7 +73,7 @@ def decide_status_requests(requests: DataFrame, standings: DataFrame, users: Dat
         "UNKNOWN_DOCUMENT": "document_id IS NULL",
         "DOCUMENT_ARCHIVED": f"(is_archived OR {archived_in_run}) AND new_status_code <> 'ARCHIVED'",
         **_UNKNOWN_ARGUMENTS,
-        "SAME_STATUS": f"{archived_in_run} OR new_status_code = {status_before}",
+        "SAME_STATUS": f"{archived_in_run} AND NOT {stays_current} OR new_status_code = {status_before}",
     }
     return replayed.rows.selectExpr("*", f"{first_that_applies(rejections, 'APPLIED')} AS outcome").selectExpr(
         *requests.columns,

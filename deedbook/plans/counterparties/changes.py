@@ -12,6 +12,7 @@ from deedbook.operators.importing import new_counterparties
 from deedbook.operators.lineage import materialize, materialize_and_measure, union_all
 from deedbook.operators.sequences import collapse_runs
 from deedbook.operators.validation import without_errors
+from deedbook.plans.documents.effects import append_to_audit_log
 from deedbook.session import DEFAULT_AS_OF, side_by_side
 from deedbook.sources.warehouse import Append, Merge, Replace, Tables, Warehouse
 
@@ -80,7 +81,7 @@ def upsert_counterparties(
         Append("counterparties", inserted),
         Merge("counterparties", warehouse["counterparties"].drop(*CHANGEABLE_FIELDS).join(updates, "counterparty_id")),
         Append("counterparty_signatories", inserted),
-        Append("audit_log", audit),
+        append_to_audit_log(warehouse, audit, ["source_raw_id"]),
     )
     others = stored.join(winners, "inn", "left_anti").selectExpr("*", f"{_DETAILS} AS new", "'KEPT' AS change")
     everyone = union_all([merged, others])

@@ -25,7 +25,8 @@ def number_contracts(spark: SparkSession, folder: str, as_of: datetime = DEFAULT
     """The number that each requested contract gets: the next free serial of its company and day."""
     tables = Tables(spark, folder)
     resolved = materialize(_resolved(tables, as_of).where("outcome = 'RESOLVED' AND document_type_code = 'CONTRACT'"))
-    numbered = numbering.number_contracts(resolved, numbering.Existing.stored_in(tables))
+    index = numbering.with_parties(numbering.index_documents(tables["contract_documents"]), tables["contract_links"])
+    numbered = numbering.number_contracts(resolved, index)
     return numbered.select("request_seq", "legal_entity_id", "document_date", "serial", "document_number")
 
 
@@ -34,7 +35,7 @@ def number_child_documents(spark: SparkSession, folder: str, as_of: datetime = D
     tables = Tables(spark, folder)
     resolved = materialize(_resolved(tables, as_of).where("outcome = 'RESOLVED'"))
     children = resolved.where("document_type_code <> 'CONTRACT'").select("request_seq")
-    numbered = numbering.number_documents(resolved, numbering.Existing.stored_in(tables))
+    numbered = numbering.number_documents(resolved, tables)
     return children.join(numbered, "request_seq", "left").selectExpr(
         "request_seq",
         "coalesce(outcome, 'PARENT_NOT_FOUND') AS outcome",
@@ -49,11 +50,10 @@ def upsert_contract_links(
     """Merge the pairs of all acceptable CREATE requests into the links, and return every link with its change."""
     warehouse = Warehouse(spark, folder, output)
     stored = warehouse["contract_links"]
-    last = in_background(spark, lambda: last_used_ids(warehouse, "contract_links"))
+    last = in_background(spark, lambda: last_used_ids(warehouse, "contract_links", "contract_documents"))
     requests = requests_of_kind(warehouse["document_requests"], "CREATE")
-    decided, count = creation.decide_creations(warehouse, requests, as_of)
-    created = decided.where("outcome = 'CREATED'")
-    requested = creation.requested_links(stored, created, as_of, last.result()["contract_links"], count)
+    decided, _ = creation.decide_creations(warehouse, requests, as_of)
+    requested = creation.requested_links(creation.with_new_ids(decided, last.result()), as_of).drop("request_seq")
     warehouse.commit(Merge("contract_links", requested.where("change <> 'KEPT'")))
     others = stored.join(requested, "contract_id", "left_anti")
     return requested.unionByName(others.selectExpr("*", "'KEPT' AS change", "0L AS accepted_requests"))

@@ -9,9 +9,9 @@ from deedbook.functions.naming import OUTPUT_BASE
 from deedbook.operators import marts, rendering
 from deedbook.operators.ids import assign_ids, last_used_ids
 from deedbook.operators.lineage import materialize_and_measure
-from deedbook.plans.documents.requests import LOG, append_to_log
+from deedbook.plans.documents.effects import LOG, stamped
 from deedbook.session import DEFAULT_AS_OF, in_background
-from deedbook.sources.warehouse import Tables, Warehouse
+from deedbook.sources.warehouse import Append, Tables, Warehouse
 
 
 def document_context(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,7 +42,9 @@ def render_queued_documents(
     renderable = queue.where("has_active_template").selectExpr("*", "'docx' AS extension")
     attempts = rendering.render_documents(warehouse, renderable, warehouse.folder)
     numbered = assign_ids(attempts, "generation_id", last_ids.result()[LOG], ["document_id"], count)
-    warehouse.commit(append_to_log(warehouse, LOG, numbered, as_of))
+    # Behind a stored attempt of a later date, a success would leave its document in the queue for good.
+    logged = stamped(warehouse, LOG, numbered, as_of, after_stored=True)
+    warehouse.commit(Append(LOG, logged), Append("file_clashes", rendering.file_clashes(attempts, as_of)))
     worked_off = queue.select("document_id", "queue_reason").join(attempts, "document_id", "left")
     return worked_off.selectExpr(
         "document_id",

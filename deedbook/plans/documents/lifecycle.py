@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedbook.functions.sql import only_if, quoted
 from deedbook.operators.rendering import ATTEMPT_COLUMNS
-from deedbook.plans.documents.requests import apply_requests
+from deedbook.plans.documents.requests import Ledger, apply_requests
 from deedbook.session import DEFAULT_AS_OF
 from deedbook.sources.warehouse import Warehouse
 
+PDF_LEDGER = Ledger("pdf_request_outcomes", "rejected_pdf_requests")
+
 _RENDER_RESULT = (*ATTEMPT_COLUMNS, "body_text", "error_message")
 
 
@@ -62,14 +64,13 @@ def generate_pdf_documents(
 ) -> DataFrame:
     """Apply the RENDER requests that ask for PDF or name no format, saving a plain-text PDF of each document.
 
-    Requests for other formats are left for ``generate_documents``, which should run afterwards.
+    The job has a ledger of its own, so it may run before or after the jobs that refuse PDF as unsupported.
     """
     warehouse = Warehouse(spark, folder, output)
     requests = warehouse["document_requests"].fillna({"output_format": "PDF"})
     requests = requests.where("request_kind = 'RENDER' AND upper(output_format) = 'PDF'")
-    apply_requests(warehouse, requests, as_of, kinds=["RENDER"], formats=["PDF"])
-    outcomes = warehouse["request_outcomes"].join(requests.select("request_seq").distinct(), "request_seq")
-    return outcomes.select("request_seq", "outcome", *_RENDER_RESULT)
+    apply_requests(warehouse, requests, as_of, kinds=["RENDER"], formats=["PDF"], ledger=PDF_LEDGER)
+    return warehouse[PDF_LEDGER.outcomes].select("request_seq", "outcome", *_RENDER_RESULT)
 
 
 def replay_document_requests(
@@ -87,6 +88,20 @@ def replay_document_requests(
     )
 
 
+def record_audit_trail(
+    spark: SparkSession, folder: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Apply the requests of all kinds, and enter every row that they insert or change in ``audit_log``.
+
+    An entry has the whole row before and after as JSON, and the user who asked. It is committed with its change.
+    """
+    warehouse = Warehouse(spark, folder, output)
+    apply_requests(warehouse, warehouse["document_requests"], as_of, audited=True)
+    entries = warehouse["audit_log"].where("request_seq IS NOT NULL")
+    what = ["request_seq", "table_name", "operation", "document_number", "record_id"]
+    return entries.select(*what, "old_data", "new_data", "changed_by", "changed_at")
+
+
 def _apply_one_kind(warehouse: Warehouse, kind: str, as_of: datetime) -> DataFrame:
     of_kind = f"request_kind = {quoted(kind)}"
     apply_requests(warehouse, warehouse["document_requests"].where(of_kind), as_of, kinds=[kind])

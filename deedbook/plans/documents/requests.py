@@ -9,23 +9,21 @@ from collections import ChainMap
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from deedbook.functions.sql import one_of, quoted, timestamp
-from deedbook.model.tables import REQUEST_ARGUMENTS, id_column
+from deedbook.functions.sql import one_of, quoted
+from deedbook.model.tables import REQUEST_ARGUMENTS
 from deedbook.operators import creation, rendering, statuses
 from deedbook.operators.groups import skew_join
 from deedbook.operators.ids import last_used_ids
 from deedbook.operators.lineage import materialize, materialize_and_measure, union_all
 from deedbook.operators.parties import named_by
-from deedbook.operators.sequences import ordered_groups, running_total
+from deedbook.plans.documents import effects
+from deedbook.plans.documents.effects import HISTORY, LOG, Effect
 from deedbook.session import in_background, side_by_side
-from deedbook.sources.warehouse import Append, Change, Merge, Warehouse, declared_schema
-
-HISTORY, LOG = "document_status_history", "document_generation_log"
-FIRST_EVENT_COMMENT = "Документ заведён в реестре"
+from deedbook.sources.warehouse import Append, Warehouse, declared_schema
 
 # The tables in which each kind of request makes new ids. OTHER stands for every kind that is not known.
 _APPENDS_TO = {
@@ -37,12 +35,20 @@ _APPENDS_TO = {
 }
 ALL_KINDS = tuple(_APPENDS_TO)
 
-# Per log: the column of its time, and the outcomes that add a row to it. Every other outcome is a rejection.
-_TIME = {HISTORY: "status_date", LOG: "generated_at"}
-_ADDS_ROW = {
-    HISTORY: one_of("outcome", ["CREATED", "APPLIED"]),
-    LOG: one_of("outcome", ["LOGGED", "SUCCESS", "ERROR"]),
-}
+
+class Ledger(NamedTuple):
+    """The tables that hold what became of requests. A request is decided once for each ledger."""
+
+    outcomes: str = "request_outcomes"
+    rejections: str = "rejected_requests"
+
+
+class _Decided(NamedTuple):
+    """The requests of one kind with their outcomes, how many they are, and any render attempts that served them."""
+
+    outcomes: DataFrame
+    count: int
+    attempts: DataFrame | None = None
 
 
 def requests_of_kind(requests: DataFrame, kind: str) -> DataFrame:
@@ -61,93 +67,75 @@ def apply_requests(
     as_of: datetime,
     kinds: Sequence[str] = ALL_KINDS,
     formats: Sequence[str] = ("DOCX",),
+    ledger: Ledger = Ledger(),
+    after_stored: bool = False,
+    audited: bool = False,
 ) -> None:
     """Decide the requests of the given kinds and commit all their effects in one step.
 
-    Requests that an earlier commit decided are skipped, so a restart applies none twice. Argument columns that no
-    request uses may be left out.
+    Requests that the ledger holds are skipped, so a restart applies none twice. Argument columns that no request
+    uses may be left out. New events and attempts are dated ``as_of``; ``after_stored`` moves them behind any stored
+    ones of a later date. If ``audited``, the same commit enters every inserted or changed row in ``audit_log``.
     """
     requests = requests.to(declared_schema("document_requests"))
-    if "request_outcomes" in warehouse:
-        requests, count = materialize_and_measure(warehouse.unseen(requests, "request_outcomes"), "count(*)")
+    if ledger.outcomes in warehouse:
+        requests, count = materialize_and_measure(warehouse.unseen(requests, ledger.outcomes), "count(*)")
         if not count:
             return
     targets = sorted({table for kind in kinds for table in _APPENDS_TO[kind]})
     last_ids = in_background(warehouse.spark, lambda: last_used_ids(warehouse, *targets))
     later_kinds = [kind for kind in kinds if kind != "CREATE"]
 
-    tables, decided, changes = warehouse, [], []
+    tables, decided, made = warehouse, [], []
     if "CREATE" in kinds:
         creations, count = creation.decide_creations(warehouse, requests_of_kind(requests, "CREATE"), as_of)
-        creations = _with_document_and_first_event(creations, last_ids.result()["contract_documents"])
-        created, last_link = creations.where("outcome = 'CREATED'"), last_ids.result()["contract_links"]
-        links = creation.requested_links(warehouse["contract_links"], created, as_of, last_link, count)
-        documents = creation.new_documents(created, links)
+        creations = _with_first_event(creation.with_new_ids(creations, last_ids.result()))
+        created = creations.where("outcome = 'CREATED'")
+        links, documents = creation.requested_links(created, as_of), creation.new_documents(created)
         if later_kinds:
             documents = materialize(documents)
             tables = _including(warehouse, documents, links)
-        decided = [(creations, count)]
-        changes = [Append("contract_documents", documents), Merge("contract_links", links.where("change <> 'KEPT'"))]
-
-    def decide(kind: str) -> tuple[DataFrame, int]:
-        outcomes = _decide(tables, kind, requests_of_kind(requests, kind), warehouse.folder, formats)
-        return materialize_and_measure(outcomes, "count(*)")
-
+        decided = [_Decided(creations, count)]
+        made = [
+            Effect("contract_documents", documents.withColumnRenamed("created_seq", "request_seq")),
+            Effect("contract_links", links.where("change = 'INSERTED'")),
+            Effect("contract_links", links.where("change = 'REACTIVATED'"), "is_active"),
+        ]
+
+    decide = partial(_decide, tables, requests, warehouse.folder, formats, None if after_stored else as_of)
     decided += side_by_side(warehouse.spark, *(partial(decide, kind) for kind in later_kinds))
-    outcomes, total = union_all(rows for rows, _ in decided), sum(count for _, count in decided)
-    warehouse.commit(*changes, *effects_of(tables, outcomes, total, kinds, last_ids.result(), as_of))
-
-
-def effects_of(
-    tables: Mapping[str, DataFrame],
-    outcomes: DataFrame,
-    count: int,
-    kinds: Sequence[str],
-    last_ids: Mapping[str, int],
-    as_of: datetime,
-) -> list[Change]:
-    """The ledger rows, rejections, events, attempts and archive flags of ``count`` decided requests."""
-    logs = [log for log in _ADDS_ROW if log in last_ids]
-    counted = ordered_groups(outcomes, [], ["request_seq"], count)
-    counted = counted.scan(**{id_column(log): running_total(f"int({_ADDS_ROW[log]})") for log in logs})
-    numbered = counted.rows.withColumns(
-        {id_column(log): F.expr(f"IF({_ADDS_ROW[log]}, {last_ids[log]} + {id_column(log)}, NULL)") for log in logs}
-    )
-    rejected = outcomes.where(f"NOT ({' OR '.join(_ADDS_ROW.values())})")
-    rejected = rejected.selectExpr("*", "outcome AS reason", f"{timestamp(as_of)} AS rejected_at")
-    changes = [Append("request_outcomes", numbered), Append("rejected_requests", rejected)]
-    if HISTORY in logs:
-        events = numbered.where(_ADDS_ROW[HISTORY]).selectExpr(
-            "* EXCEPT (comment)",
-            "new_status_code AS status_code",
-            "user_id AS changed_by",
-            f"IF(outcome = 'CREATED', {quoted(FIRST_EVENT_COMMENT)}, comment) AS comment",
-        )
-        changes.append(append_to_log(tables, HISTORY, events, as_of))
-    if LOG in logs:
-        attempts = numbered.where(_ADDS_ROW[LOG]).selectExpr("*", "user_id AS generated_by")
-        changes.append(append_to_log(tables, LOG, attempts, as_of))
+    outcomes = union_all(part.outcomes for part in decided)
+    if later_kinds:
+        numbered = effects.with_log_ids(outcomes, sum(part.count for part in decided), last_ids.result())
+    else:
+        event_id = f"IF(outcome = 'CREATED', {last_ids.result()[HISTORY]} + creation_rank, NULL)"
+        numbered = outcomes.selectExpr("*", f"{event_id} AS status_history_id")
+    made += effects.log_effects(tables, numbered, as_of, after_stored)
     if "STATUS" in kinds:
-        archivings = outcomes.where("outcome = 'APPLIED' AND new_status_code = 'ARCHIVED'")
-        archived = tables["contract_documents"].join(archivings, "document_id", "left_semi")
-        changes.append(Merge("contract_documents", archived.withColumn("is_archived", F.lit(True))))
-    return changes
+        made.append(effects.archivings(tables, outcomes))
 
+    changes = [Append(ledger.rejections, effects.rejections(outcomes, as_of)), *(effect.change for effect in made)]
+    for attempts in (part.attempts for part in decided if part.attempts is not None):
+        numbered = skew_join(numbered, attempts.select(*rendering.ATTEMPT_KEY, "body_text"), rendering.ATTEMPT_KEY)
+        changes.append(Append("file_clashes", rendering.file_clashes(attempts, as_of)))
+    if audited:
+        trail = effects.audit_trail(made, outcomes, as_of)
+        changes.append(effects.append_to_audit_log(warehouse, trail, ["request_seq", "table_name"]))
+    warehouse.commit(Append(ledger.outcomes, numbered), *changes)
 
-def append_to_log(tables: Mapping[str, DataFrame], log: str, rows: DataFrame, as_of: datetime) -> Change:
-    """Append rows to one of the two logs, stamped with the run time.
 
-    A document whose stored rows are timed even later gets their time instead, so that new rows always sort last.
-    """
-    now, time = timestamp(as_of), _TIME[log]
-    ahead = tables[log].where(f"{time} > {now}").groupBy("document_id").agg(F.max(time).alias(time))
-    return Append(log, skew_join(rows, ahead, "document_id").withColumn(time, F.expr(f"coalesce({time}, {now})")))
+def named_standings(tables: Mapping[str, DataFrame], requests: DataFrame) -> DataFrame:
+    """Where the documents stand that the requests name. Only their events are ranked, not the whole history."""
+    documents = tables["contract_documents"]
+    narrow = documents.select(documents.colRegex("`document_id|document_number|is_archived|created_seq`"))
+    named = materialize(named_by(narrow, requests, "document_number", "document_id"))
+    own_events = skew_join(tables[HISTORY], named.select("document_id"), "document_id", "left_semi")
+    return statuses.document_standings(named, own_events)
 
 
-def _with_document_and_first_event(creations: DataFrame, last_document_id: int) -> DataFrame:
+def _with_first_event(creations: DataFrame) -> DataFrame:
     return creations.selectExpr(
         "*",
-        f"IF(outcome = 'CREATED', {last_document_id} + creation_rank, NULL) AS document_id",
         "IF(outcome = 'CREATED', 'GENERATED', NULL) AS new_status_code",
         "IF(outcome = 'CREATED', 'INTERNAL', NULL) AS delivery_channel_code",
     )
@@ -164,16 +152,22 @@ def _including(tables: Mapping[str, DataFrame], documents: DataFrame, links: Dat
 
 
 def _decide(
-    tables: Mapping[str, DataFrame], kind: str, requests: DataFrame, folder: str, formats: Sequence[str]
-) -> DataFrame:
+    tables: Mapping[str, DataFrame],
+    all_requests: DataFrame,
+    folder: str,
+    formats: Sequence[str],
+    event_time: datetime | None,
+    kind: str,
+) -> _Decided:
+    requests, attempts = requests_of_kind(all_requests, kind), None
     match kind:
         case "STATUS":
-            named = named_by(tables["contract_documents"].drop("comment"), requests, "document_number", "document_id")
-            standings = statuses.document_standings(named, tables[HISTORY])
-            return statuses.decide_status_requests(requests, standings, tables["app_users"])
+            standings = named_standings(tables, requests)
+            outcomes = statuses.decide_status_requests(requests, standings, tables["app_users"], event_time)
         case "REGISTER":
-            return rendering.decide_registrations(tables, requests)
+            outcomes = rendering.decide_registrations(tables, requests)
         case "RENDER":
-            return rendering.decide_render_requests(tables, requests, folder, formats)
+            outcomes, attempts = rendering.decide_render_requests(tables, requests, folder, formats)
         case _:
-            return requests.selectExpr("*", "'UNKNOWN_KIND' AS outcome")
+            outcomes = requests.selectExpr("*", "'UNKNOWN_KIND' AS outcome")
+    return _Decided(*materialize_and_measure(outcomes, "count(*)"), attempts)

@@ -30,8 +30,8 @@ def audit_documents(spark: SparkSession, folder: str) -> DataFrame:
     signatories = signatories.selectExpr("signatory_id AS counterparty_signatory_id", "counterparty_id AS signs_for")
     current = marts.latest_events(tables["document_status_history"]).select("document_id", "status_code")
     registry = marts.documents_with_parties(tables).join(current, "document_id", "left")
-    registry = registry.join(parents, "parent_document_id", "left")
-    registry = registry.join(signatories, "counterparty_signatory_id", "left")
+    registry = skew_join(registry, parents, "parent_document_id")
+    registry = skew_join(registry, signatories, "counterparty_signatory_id")
     readiness = marts.counterparty_completeness(tables).select("counterparty_id", "is_ready_for_contract")
     issues = ", ".join(f"IF({condition}, '{issue}', NULL)" for issue, condition in DOCUMENT_ISSUES.items())
     return (

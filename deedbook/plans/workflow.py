@@ -26,7 +26,7 @@ def run_forms_to_documents(
     """
     warehouse = Warehouse(spark, folder, output)
     onboard_uploads(warehouse, warehouse["form_uploads"], as_of)
-    apply_requests(warehouse, warehouse["document_requests"], as_of, formats=formats)
+    apply_requests(warehouse, warehouse["document_requests"], as_of, formats=formats, after_stored=True)
     publish_marts(warehouse, as_of)
 
     created = warehouse["request_outcomes"].where("outcome = 'CREATED'").select("document_id", "request_seq")

@@ -2,7 +2,7 @@
 
 import posixpath
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import suppress
 from itertools import batched
 
@@ -19,6 +19,7 @@ from deedbook.sources.folders import Folder
 from deedbook.sources.pdf import text_pdf
 
 TEMPLATE_KEY = ["legal_entity_id", "document_type_code"]
+SAVING_ORDER = [*TEMPLATE_KEY, "document_id"]
 
 # The limit of common file systems.
 MAX_FILE_NAME_BYTES = 255
@@ -32,9 +33,10 @@ def render_files(documents: DataFrame, templates: DataFrame, folder: str) -> Dat
 
     ``documents`` has ``document_id``, the ``TEMPLATE_KEY``, a struct ``fields`` of texts, and a
     ``generated_file_path`` whose extension picks the format. ``templates`` has one ``content`` for each of these
-    keys. The result has the documents' other columns, and either ``body_text`` or an ``error_message``.
+    keys. The result has the documents' other columns, and either ``body_text`` or an ``error_message`` about the
+    document. A fault of the storage is raised instead, so that Spark tries again.
 
-    Documents are dealt evenly to tasks whatever their template, since one template may serve a third of them.
+    Documents are dealt to tasks by path and not by template, since one template may serve a third of them.
     A task receives each template that it needs once, as a row right before the documents that use it. So templates
     are neither broadcast nor copied to every document, and a task holds one at a time.
 
@@ -49,13 +51,13 @@ def render_files(documents: DataFrame, templates: DataFrame, folder: str) -> Dat
         for chunk in batched(_rendered(rows, _Files(root)), _CHUNK):
             yield pa.RecordBatch.from_pylist(chunk, arrow_results)
 
-    dealt = documents.withColumn("task", F.expr(f"pmod(hash(document_id), {tasks})"))
+    dealt = documents.withColumn("task", F.expr(f"pmod(hash(generated_file_path), {tasks})"))
     needed = dealt.select("task", *TEMPLATE_KEY).distinct()
     needed = needed.join(templates.select(*TEMPLATE_KEY, "content"), TEMPLATE_KEY, "left")
     return (
         union_all([needed, dealt])
         .repartitionById(tasks, "task")
-        .sortWithinPartitions(*TEMPLATE_KEY, F.col("fields").isNotNull())
+        .sortWithinPartitions(SAVING_ORDER)
         .mapInArrow(render, results)
     )
 
@@ -81,7 +83,7 @@ class _Files:
             with self._system.open_output_stream(draft) as file:
                 file.write(content)
             self._system.move(draft, target)
-        except (OSError, ValueError):
+        except OSError:
             with suppress(OSError):
                 self._system.delete_file(draft)
             raise
@@ -93,7 +95,7 @@ def _rendered(rows: Iterator[dict], files: _Files) -> Iterator[dict]:
         if row["fields"] is None:
             template = _prepare(row["content"])
         else:
-            body, error = _render_one(template, row["fields"], row["generated_file_path"], files)
+            body, error = _render_one(template, row, files)
             yield row | {"body_text": body, "error_message": error}
 
 
@@ -109,20 +111,17 @@ def _prepare(content: bytes | None) -> Template | str:
         return f"The template is no readable DOCX file: {error}"
 
 
-def _render_one(
-    template: Template | str, fields: Mapping[str, str], path: str, files: _Files
-) -> tuple[str | None, str | None]:
+def _render_one(template: Template | str, document: dict, files: _Files) -> tuple[str | None, str | None]:
+    fields, path = document["fields"], document["generated_file_path"]
     if isinstance(template, str):
         return None, template
-    if len(posixpath.basename(path).encode()) > MAX_FILE_NAME_BYTES:
-        return None, f"The file name is longer than {MAX_FILE_NAME_BYTES} bytes."
+    if any(len(name.encode()) > MAX_FILE_NAME_BYTES for name in path.split("/")):
+        return None, f"A name in the file's path is longer than {MAX_FILE_NAME_BYTES} bytes."
+    if "\0" in path:
+        return None, "The file's path holds a null character."
     body = template.text(fields)
     if path.endswith(".pdf"):
-        content = text_pdf(body, template.text(fields, "header"), template.text(fields, "footer"))
+        files.save(path, text_pdf(body, template.text(fields, "header"), template.text(fields, "footer")))
     else:
-        content = template.docx(fields)
-    try:
-        files.save(path, content)
-    except (OSError, ValueError) as error:
-        return None, f"The file could not be saved: {error}"
+        files.save(path, template.docx(fields))
     return body, None

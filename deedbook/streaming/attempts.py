@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedbook.functions.sql import exprs
+from deedbook.operators.groups import in_range_of
+from deedbook.operators.lineage import materialize_by
 from deedbook.operators.marts import documents_with_parties
 from deedbook.sources.warehouse import Change, Merge, Replace, Warehouse
 from deedbook.streaming.runner import Pace, read_stream, run_stream
@@ -22,13 +24,15 @@ def stream_generation_queue(
     warehouse = Warehouse(spark, folder, output)
     queue = "live_generation_queue"
     documents = documents_with_parties(warehouse).where("is_actual AND NOT is_archived")
-    documents = documents.select("document_id", "document_number")
+    documents = materialize_by(documents.select("document_id", "document_number"), "document_id")
     if queue not in warehouse:
         waiting = documents.selectExpr("*", "'NOT_GENERATED' AS queue_reason", "0 AS error_count")
         warehouse.commit(Replace(queue, waiting))
 
     def changes_for(attempted: DataFrame) -> list[Change]:
-        failed = documents.join(attempted.where("latest.generation_status_code = 'ERROR'"), "document_id").selectExpr(
+        errors = attempted.where("latest.generation_status_code = 'ERROR'")
+        failed = documents.where(in_range_of(errors, "document_id")).join(errors, "document_id")
+        failed = failed.selectExpr(
             "*",
             "'RETRY_REQUIRED' AS queue_reason",
             "latest.generated_at AS last_generated_at",

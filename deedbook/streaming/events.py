@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedbook.functions.sql import exprs, one_of, timestamp
 from deedbook.model.codes import ACTION_STATUSES, ANSWER_STATUSES
-from deedbook.operators.groups import skew_join
+from deedbook.operators.groups import in_range_of, skew_join
 from deedbook.operators.lineage import materialize, materialize_and_measure, union_all
 from deedbook.operators.sequences import following, ordered_groups
 from deedbook.session import DEFAULT_AS_OF
@@ -53,10 +53,11 @@ def stream_unanswered_sends(
 
     def changes_for(events: DataFrame) -> list[Change]:
         sends, answers = events.where("is_send"), events.where("NOT is_send")
-        alerts = _of_documents(warehouse["unanswered_sends"], answers).selectExpr(
+        alerts = _within_hours(warehouse["unanswered_sends"], "sent_at", answers, -HOURS_TO_ANSWER).selectExpr(
             "* EXCEPT (sent_at, deadline)", "sent_at AS status_date", "true AS is_send", "true AS is_stored"
         )
-        earlier_answers = _of_documents(warehouse["send_answers"], sends).selectExpr("*", "false AS is_send")
+        earlier_answers = _within_hours(warehouse["send_answers"], "status_date", sends, HOURS_TO_ANSWER)
+        earlier_answers = earlier_answers.selectExpr("*", "false AS is_send")
         timeline, count = materialize_and_measure(union_all([events, alerts, earlier_answers]), "count(*)")
         ordered = ordered_groups(timeline, ["document_id"], ["status_date", "status_history_id"], count)
         sendings = ordered.scan(answered_at=following("IF(is_send, NULL, status_date)")).rows.where("is_send")
@@ -81,5 +82,8 @@ def stream_unanswered_sends(
     return warehouse["unanswered_sends"].where(f"deadline < {timestamp(as_of)}")
 
 
-def _of_documents(rows: DataFrame, events: DataFrame) -> DataFrame:
-    return skew_join(rows, events.select("document_id").distinct(), "document_id", "left_semi")
+def _within_hours(rows: DataFrame, time: str, events: DataFrame, hours: int) -> DataFrame:
+    """The rows of the events' documents, without those whose time is too far from all events to matter."""
+    reach = events.selectExpr(f"explode(array(status_date, status_date + INTERVAL {hours} HOURS)) AS {time}")
+    documents = events.select("document_id").distinct()
+    return skew_join(rows.where(in_range_of(reach, time)), documents, "document_id", "left_semi")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from deedbook.functions.sql import exprs
 from deedbook.model.codes import ENTREPRENEUR
+from deedbook.operators.groups import in_range_of
 from deedbook.operators.lineage import materialize, union_all
 from deedbook.operators.validation import BATCH_STATUS, ROW_COUNTERS, check_rows, count_by_status
 from deedbook.plans.intake.uploads import staging_changes
@@ -45,12 +46,15 @@ def stream_validate_batches(
     tax number, and a verdict moves by the difference between their old and new values; no row is read again.
     """
     warehouse = Warehouse(spark, folder, output)
-    key = ["load_batch_id", "inn"]
+    key, known_numbers = ["load_batch_id", "inn"], materialize(warehouse["counterparties"].select("inn").distinct())
 
     def changes_for(rows: DataFrame) -> list[Change]:
+        is_near = in_range_of(rows, "load_batch_id")
+        known = known_numbers.join(rows.select("inn").distinct(), "inn", "left_semi")
         # Rows without a tax number are invalid anyway, so they may share a tally.
-        checked = check_rows(rows, warehouse["counterparties"]).fillna({"inn": ""})
-        stored = warehouse["inn_tallies"].selectExpr(*key, *(f"{name} AS old_{name}" for name in ROW_COUNTERS))
+        checked = check_rows(rows, known).fillna({"inn": ""})
+        stored = warehouse["inn_tallies"].where(is_near)
+        stored = stored.selectExpr(*key, *(f"{name} AS old_{name}" for name in ROW_COUNTERS))
         tallies = count_by_status(checked, *key).join(stored, key, "left").fillna(0)
         tallies = tallies.withColumns(
             {
@@ -64,7 +68,7 @@ def stream_validate_batches(
         moves = tallies.selectExpr("load_batch_id", *(f"{name} - old_{name} AS {name}" for name in ROW_COUNTERS))
         touched = tallies.select("load_batch_id").distinct()
         verdicts = (
-            union_all([moves, warehouse["batch_verdicts"].join(touched, "load_batch_id", "left_semi")])
+            union_all([moves, warehouse["batch_verdicts"].where(is_near).join(touched, "load_batch_id", "left_semi")])
             .groupBy("load_batch_id")
             .agg(*exprs(*(f"sum({name}) AS {name}" for name in ROW_COUNTERS)))
             .selectExpr("*", f"{BATCH_STATUS} AS load_status")

@@ -7,13 +7,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedbook.functions.sql import exprs
+from deedbook.functions.sql import exprs, timestamp
 from deedbook.operators import creation, numbering, statuses
-from deedbook.operators.groups import first_per_group
-from deedbook.operators.ids import last_used_ids
-from deedbook.operators.lineage import materialize, materialize_and_measure
-from deedbook.plans.documents.requests import effects_of, requests_of_kind
+from deedbook.operators.groups import first_per_group, in_range_of
+from deedbook.operators.lineage import materialize, materialize_and_measure, union_all
+from deedbook.plans.documents import effects
+from deedbook.plans.documents.effects import HISTORY
+from deedbook.plans.documents.requests import requests_of_kind
 from deedbook.session import DEFAULT_AS_OF, in_background
+from deedbook.sources.id_marks import last_id_mark, marked_last_ids
 from deedbook.sources.warehouse import Append, Change, Merge, Replace, Warehouse
 from deedbook.streaming.runner import Pace, read_stream, run_stream
 
@@ -29,23 +31,33 @@ def stream_status_requests(
     warehouse = Warehouse(spark, folder, output)
     if "document_standings" not in warehouse:
         documents = first_per_group(warehouse["contract_documents"], ["document_number"], "document_id")
-        start = statuses.document_standings(documents, warehouse["document_status_history"])
+        start = statuses.document_standings(documents, warehouse[HISTORY])
         start = start.selectExpr("*", "0 AS applied_count", "0 AS rejected_count")
         warehouse.commit(Replace("document_standings", start))
 
     def changes_for(rows: DataFrame) -> list[Change]:
-        last_ids = in_background(spark, lambda: last_used_ids(warehouse, "document_status_history"))
+        last_ids = in_background(spark, lambda: marked_last_ids(warehouse, HISTORY))
         requests = requests_of_kind(warehouse.unseen(rows, "request_outcomes"), "STATUS")
         named = rows.select("document_number").distinct()
         standings = materialize(warehouse["document_standings"].join(named, "document_number", "left_semi"))
-        decided = statuses.decide_status_requests(requests, standings, warehouse["app_users"])
-        decided, count = materialize_and_measure(decided, "count(*)")
-        effects = effects_of(warehouse, decided, count, ["STATUS"], last_ids.result(), as_of)
-        return [Merge("document_standings", _moved(standings, decided)), *effects]
+        decided = statuses.decide_status_requests(requests, standings, warehouse["app_users"], as_of)
+        decided, count, applied = materialize_and_measure(decided, "count(*)", "count_if(outcome = 'APPLIED')")
+        numbered = effects.with_log_ids(decided, count, last_ids.result())
+        (events,) = effects.log_effects(warehouse, numbered, as_of)
+        nearby = {"contract_documents": warehouse["contract_documents"].where(in_range_of(standings, "document_id"))}
+        return [
+            Merge("document_standings", _moved(standings, decided, as_of)),
+            Append("request_outcomes", numbered),
+            Append("rejected_requests", effects.rejections(decided, as_of)),
+            events.change,
+            effects.archivings(nearby, decided).change,
+            last_id_mark(warehouse, HISTORY, last_ids.result()[HISTORY] + applied),
+        ]
 
     stream = read_stream(spark, "document_requests", folder, pace).where("request_kind = 'STATUS'")
     run_stream("status_requests", stream, warehouse, changes_for, pace)
-    return warehouse["document_standings"].where("applied_count > 0 OR rejected_count > 0").drop("document_number")
+    named = warehouse["document_standings"].where("applied_count > 0 OR rejected_count > 0")
+    return named.drop("document_number", "last_status_date")
 
 
 def stream_number_contracts(
@@ -53,13 +65,17 @@ def stream_number_contracts(
 ) -> DataFrame:
     """Hand out contract numbers into ``numbered_contracts``. A number never changes and is never given twice."""
     warehouse = Warehouse(spark, folder, output)
+    parties = materialize(creation.signing_counterparties(warehouse))
+    index = numbering.index_documents(warehouse["contract_documents"]).where("role <> 'PARENT'")
+    index = materialize(numbering.with_parties(index, warehouse["contract_links"]))
 
     def changes_for(rows: DataFrame) -> list[Change]:
         requests = requests_of_kind(warehouse.unseen(rows, "numbered_contracts"), "CREATE")
-        resolved = materialize(creation.resolve_requests(warehouse, requests, as_of).where("outcome = 'RESOLVED'"))
+        named = parties.join(rows.select("counterparty_inn").distinct(), "counterparty_inn", "left_semi")
+        resolved = creation.resolve_requests(warehouse, requests, as_of, named).where("outcome = 'RESOLVED'")
         handed_out = warehouse["numbered_contracts"].selectExpr("*", "'CONTRACT' AS document_type_code")
-        existing = numbering.Existing.stored_in(warehouse).including(handed_out)
-        return [Append("numbered_contracts", numbering.number_contracts(resolved, existing))]
+        taken = union_all([index, numbering.index_documents(handed_out)])
+        return [Append("numbered_contracts", numbering.number_contracts(materialize(resolved), taken))]
 
     stream = read_stream(spark, "document_requests", folder, pace)
     stream = stream.where("request_kind = 'CREATE' AND document_type_code = 'CONTRACT'")
@@ -67,19 +83,21 @@ def stream_number_contracts(
     return warehouse["numbered_contracts"]
 
 
-def _moved(standings: DataFrame, decided: DataFrame) -> DataFrame:
+def _moved(standings: DataFrame, decided: DataFrame, as_of: datetime) -> DataFrame:
     """The standings of the documents that the decided requests named, after those requests."""
-    effects = decided.groupBy("document_id").agg(
+    moves = decided.groupBy("document_id").agg(
         *exprs(
             "count_if(outcome = 'APPLIED') AS applied",
             "count_if(outcome <> 'APPLIED') AS rejected",
             "max(struct(request_seq, new_status_code)) FILTER (WHERE outcome = 'APPLIED') AS last",
         )
     )
-    return standings.join(effects, "document_id").selectExpr(
+    stays = f"applied = 0 OR last_status_date > {timestamp(as_of)}"
+    return standings.join(moves, "document_id").selectExpr(
         "document_id",
         "document_number",
-        "coalesce(last.new_status_code, current_status_code) AS current_status_code",
+        f"IF({stays}, current_status_code, last.new_status_code) AS current_status_code",
+        f"IF({stays}, last_status_date, {timestamp(as_of)}) AS last_status_date",
         "is_archived OR last.new_status_code <=> 'ARCHIVED' AS is_archived",
         "applied_count + applied AS applied_count",
         "rejected_count + rejected AS rejected_count",
