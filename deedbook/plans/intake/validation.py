@@ -12,7 +12,7 @@ from deedbook.model.codes import LOAD_STATUSES
 from deedbook.operators import validation
 from deedbook.operators.groups import skew_join
 from deedbook.operators.lineage import materialize, materialize_and_measure
-from deedbook.operators.presentation import BATCH_HEADERS, FINDING_HEADERS, localize
+from deedbook.operators.presentation import CORRECTION_LIST, lay_out
 from deedbook.operators.sequences import descending, number_rows
 from deedbook.operators.validation import FINDING_COLUMNS, ROW_COUNTERS
 from deedbook.session import DEFAULT_AS_OF
@@ -20,6 +20,9 @@ from deedbook.sources.folders import output_folder
 from deedbook.sources.reports import write_report
 from deedbook.sources.warehouse import Change, Merge, Replace, Tables, Warehouse
 
+_FINDING_ORDER = ["severity <> 'ERROR'", "field_name", "raw_id", "error_code"]
+_VERDICT_COUNTERS = ("valid_rows", "warning_rows", "invalid_rows")
+
 
 def check_identity_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Missing, malformed and misplaced types, names and registration numbers in staged forms."""
@@ -68,16 +71,14 @@ def validate_batches(
     batch_ids: Sequence[int] | None = None,
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Validate the chosen batches, or all that are not imported, and return each one's status and counters.
+    """Validate the chosen batches, or all, unless they are imported, and return each one's status and counters.
 
     Their findings are replaced and their rows and counters updated; other batches stay as they are. A chosen id
-    that names no batch is recorded in ``rejected_batches``. Choosing an imported batch validates it again, with
-    a warning on every row, and it keeps its links to the counterparties.
+    that names no batch is recorded in ``rejected_batches``.
     """
     warehouse = Warehouse(spark, folder, output)
     batches, unknown = choose_batches(warehouse, batch_ids)
-    if batch_ids is None:
-        batches = validation.open_batches(batches)
+    batches = validation.open_batches(batches)
     checked = materialize(check_batches(warehouse, batches))
     validated = validation.roll_up_batches(batches, checked)
     changes = [
@@ -100,13 +101,27 @@ def findings_report(spark: SparkSession, folder: str, batch_ids: Sequence[int] |
     totals = found.groupBy("load_batch_id").agg(
         *exprs("count_if(severity = 'ERROR') AS batch_errors", "count_if(severity = 'WARNING') AS batch_warnings")
     )
-    order = ["severity <> 'ERROR'", "field_name", "raw_id", "error_code"]
-    ranked = number_rows(found, "sort_position", order, ["load_batch_id"], count)
+    ranked = number_rows(found, "sort_position", _FINDING_ORDER, ["load_batch_id"], count)
     return skew_join(ranked, totals, "load_batch_id").select(
         *FINDING_COLUMNS, "sort_position", "batch_errors", "batch_warnings", "error_message"
     )
 
 
+def stored_findings(spark: SparkSession, folder: str, batch_ids: Sequence[int] | None = None) -> DataFrame:
+    """The findings that a warehouse holds for the chosen batches, or all, in the order of ``findings_report``.
+
+    Nothing is validated, so an imported batch shows the warnings that it was imported with.
+    """
+    tables = Tables(spark, folder)
+    batches = choose_batches(tables, batch_ids)[0].select("load_batch_id", "load_status")
+    found = skew_join(tables["validation_findings"], batches, "load_batch_id", "inner")
+    found, count = materialize_and_measure(found, "count(*)")
+    return number_rows(found, "sort_position", _FINDING_ORDER, ["load_batch_id"], count).select(
+        *("raw_id", "field_name", "error_code", "load_batch_id", "load_status", "row_number", "severity"),
+        *("sort_position", "error_message", "created_at"),
+    )
+
+
 def export_findings_report(
     spark: SparkSession,
     folder: str,
@@ -114,16 +129,20 @@ def export_findings_report(
     file_format: str = "parquet",
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Write the findings of the open batches into the new folder ``output`` under Russian headers, for the senders.
+    """Write what the senders of the open batches have to correct into the new folder ``output``, in Russian.
 
-    Returns the same rows under their plain column names.
+    Returns the findings that the list is made from.
     """
     tables = Tables(spark, folder)
-    headers = {"load_batch_id": BATCH_HEADERS["load_batch_id"], **FINDING_HEADERS}
-    found = validation.findings(check_batches(tables, validation.open_batches(tables["load_batches"])))
-    found = materialize(found.withColumn("created_at", F.expr(timestamp(as_of))).select(*headers))
-    in_order = found.orderBy("load_batch_id", "severity", "field_name", "row_number", "error_code")
-    write_report(localize(in_order, headers), output_folder(spark, output), file_format)
+    batches = validation.open_batches(tables["load_batches"])
+    found = validation.findings(check_batches(tables, batches)).selectExpr(
+        *("load_batch_id", "row_number", "field_name", "severity", "error_code", "error_message"),
+        f"{timestamp(as_of)} AS created_at",
+    )
+    found = materialize(found)
+    named = skew_join(found, batches.select("load_batch_id", "source_file_name"), "load_batch_id")
+    form_by_form = named.orderBy("load_batch_id", "row_number", "severity", "field_name", "error_code")
+    write_report(lay_out(form_by_form, CORRECTION_LIST), output_folder(spark, output), file_format)
     return found
 
 
@@ -144,7 +163,8 @@ def recent_batches(spark: SparkSession, folder: str, count: int = 7) -> DataFram
         "source_file_name",
         "load_status",
         f"{lookup('load_status', LOAD_STATUSES)} AS status_label",
-        *ROW_COUNTERS,
+        "total_rows",
+        *only_if("load_status <> 'IMPORTED'", *_VERDICT_COUNTERS),
         "uploaded_at",
         "imported_at",
     )
@@ -195,11 +215,11 @@ def _findings(raw: DataFrame, catalog: Sequence[rules.Rule]) -> DataFrame:
 
 
 def _summarize(tables: Tables, batches: DataFrame) -> DataFrame:
-    """An imported batch keeps its status and gets no counters, as all its rows would now be flagged as known."""
-    flagged = batches.selectExpr("*", "load_status <> 'IMPORTED' AS is_open")
+    """An imported batch keeps its status and stored counters, as all its rows would now be flagged as known."""
+    kept = ("load_status", *_VERDICT_COUNTERS)
+    flagged = batches.selectExpr("*", f"struct({', '.join(kept)}) AS stored")
     validated = validation.roll_up_batches(flagged, check_batches(tables, batches))
-    return validated.selectExpr(
-        "* EXCEPT (load_status, valid_rows, warning_rows, invalid_rows)",
-        "IF(is_open, load_status, 'IMPORTED') AS load_status",
-        *only_if("is_open", "valid_rows", "warning_rows", "invalid_rows"),
-    ).select(*BATCH_HEADERS)
+    shown = {name: F.expr(f"IF(stored.load_status = 'IMPORTED', stored.{name}, {name})") for name in kept}
+    return validated.withColumns(shown).select(
+        "load_batch_id", "source_file_name", "load_status", *ROW_COUNTERS, "uploaded_at", "imported_at"
+    )

@@ -1,6 +1,5 @@
 -- uses: mart_contract_status
-SELECT row_number() OVER (ORDER BY document_id DESC) AS sort_position, document_id, document_number,
-    document_type_code, legal_entity_short_name, counterparty_short_name, counterparty_full_name, inn,
-    current_status_code, delivery_channel_code, last_status_date, generation_status_code, generated_file_name,
-    generated_file_path, is_generated, requires_action
+SELECT row_number() OVER (ORDER BY document_id DESC) AS sort_position, document_id, document_type_code,
+    document_number, counterparty_short_name, counterparty_full_name, legal_entity_short_name,
+    document_date, current_status_code, last_status_date, requires_action, generation_status_code, generated_file_path
 FROM mart_contract_status

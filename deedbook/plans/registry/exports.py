@@ -1,49 +1,71 @@
 """The marts as sorted report files with Russian labels and headers.
 
-Each job writes into the new folder ``output``, as ``parquet``, ``csv`` or ``json``, and returns the same rows
-under their plain column names with their position in the report.
+Each job writes into the new folder ``output``, as ``parquet``, ``csv`` or ``json``, and returns the mart's
+columns that the report draws on, with each row's position in it.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedbook.operators import marts
 from deedbook.operators.lineage import materialize_and_measure
-from deedbook.operators.presentation import COUNTERPARTY_HEADERS, QUEUE_HEADERS, REGISTRY_HEADERS, localize
+from deedbook.operators.presentation import COUNTERPARTY_HEADERS, PROGRESS_SHEET, RENDER_WORKLIST, lay_out, localize
 from deedbook.operators.sequences import descending, number_rows
 from deedbook.plans.registry.marts import with_missing_fields_as_text
 from deedbook.sources.folders import output_folder
 from deedbook.sources.reports import write_report
 from deedbook.sources.warehouse import Tables
 
+_DOCUMENT_COLUMNS = (
+    "document_id",
+    "document_type_code",
+    "document_number",
+    "counterparty_short_name",
+    "counterparty_full_name",
+    "legal_entity_short_name",
+)
+
 
 def export_completeness_report(
     spark: SparkSession, folder: str, output: str | None = None, file_format: str = "parquet"
 ) -> DataFrame:
     """Export what each counterparty lacks and whether it is ready, newest counterparties first."""
     completeness = with_missing_fields_as_text(marts.counterparty_completeness(Tables(spark, folder)))
-    return _export(completeness, COUNTERPARTY_HEADERS, output, file_format)
+    rows = completeness.select(*COUNTERPARTY_HEADERS)
+    return _export(rows, partial(localize, headers=COUNTERPARTY_HEADERS), output, file_format)
 
 
 def export_registry_report(
     spark: SparkSession, folder: str, output: str | None = None, file_format: str = "parquet"
 ) -> DataFrame:
-    """Export the document registry, newest documents first."""
-    return _export(marts.document_states(Tables(spark, folder)), REGISTRY_HEADERS, output, file_format)
+    """Export how far each document has come and whose move it is, newest documents first."""
+    rows = marts.document_states(Tables(spark, folder)).select(
+        *_DOCUMENT_COLUMNS,
+        *("document_date", "current_status_code", "last_status_date", "requires_action"),
+        *("generation_status_code", "generated_file_path"),
+    )
+    return _export(rows, partial(lay_out, layout=PROGRESS_SHEET), output, file_format)
 
 
 def export_queue_report(
     spark: SparkSession, folder: str, output: str | None = None, file_format: str = "parquet"
 ) -> DataFrame:
-    """Export the generation queue, newest documents first."""
-    return _export(marts.generation_queue(Tables(spark, folder)), QUEUE_HEADERS, output, file_format)
+    """Export the next step for each document that waits to be rendered, newest documents first."""
+    rows = marts.generation_queue(Tables(spark, folder)).select(
+        *_DOCUMENT_COLUMNS,
+        *("has_active_template", "queue_reason", "template_name", "last_generated_at", "last_generation_error"),
+    )
+    return _export(rows, partial(lay_out, layout=RENDER_WORKLIST), output, file_format)
 
 
-def _export(mart: DataFrame, headers: Mapping[str, str], output: str | None, file_format: str) -> DataFrame:
-    key = next(iter(headers))
-    rows, count = materialize_and_measure(mart.selectExpr(*headers), "count(*)")
-    write_report(localize(rows.orderBy(F.desc(key)), headers), output_folder(mart.sparkSession, output), file_format)
+def _export(
+    rows: DataFrame, present: Callable[[DataFrame], DataFrame], output: str | None, file_format: str
+) -> DataFrame:
+    key = rows.columns[0]
+    rows, count = materialize_and_measure(rows, "count(*)")
+    write_report(present(rows.orderBy(F.desc(key))), output_folder(rows.sparkSession, output), file_format)
     ranked = number_rows(localize(rows), "sort_position", [descending(key)], largest=count)
-    return ranked.selectExpr("sort_position", *headers)
+    return ranked.select("sort_position", *rows.columns)

@@ -9,6 +9,7 @@ from deedbook.model.form import SIGNATORY_FIELDS
 from deedbook.operators import marts, parties
 from deedbook.operators.lineage import union_all
 from deedbook.operators.presentation import with_code_names
+from deedbook.operators.rendering import with_active_template
 from deedbook.session import DEFAULT_AS_OF
 from deedbook.sources.warehouse import Replace, Tables, Warehouse
 
@@ -45,6 +46,28 @@ def named_registry(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_A
     return with_code_names(marts.contract_status(Tables(spark, folder), as_of))
 
 
+def named_generation_queue(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The generation queue with the display names of each document's type and last render status."""
+    return with_code_names(marts.generation_queue(Tables(spark, folder), as_of))
+
+
+def outdated_renders(spark: SparkSession, folder: str) -> DataFrame:
+    """Unfinished documents whose last good file came from a template that has since been replaced."""
+    tables, log = Tables(spark, folder), "document_generation_log"
+    successes = {log: tables[log].where("generation_status_code = 'SUCCESS'")}
+    last_good = marts.evaluate(marts.LATEST_ATTEMPTS, successes).selectExpr(
+        "document_id", "template_id AS rendered_template_id", "generated_at", "generated_file_path"
+    )
+    unfinished = marts.document_states(tables).where("is_actual AND NOT is_archived AND is_final_status IS NOT TRUE")
+    rendered = unfinished.drop("generated_at", "generated_file_path").join(last_good, "document_id")
+    outdated = with_active_template(rendered, tables["legal_entities"]).where("template_id <> rendered_template_id")
+    return outdated.selectExpr(
+        *("document_id", "document_number", "document_type_code", "legal_entity_id", "current_status_code"),
+        *("rendered_template_id", "template_id AS active_template_id", "generated_at", "generated_file_path"),
+        f"{marts.IS_QUEUED} AS is_queued",
+    )
+
+
 def latest_status(spark: SparkSession, folder: str) -> DataFrame:
     """The last status event of every document in the history, and who made it."""
     return marts.evaluate(marts.REGISTRY_STATUSES, Tables(spark, folder))

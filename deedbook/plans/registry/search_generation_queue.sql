@@ -1,8 +1,9 @@
--- uses: export_queue_report
+-- uses: mart_generation_queue
 SELECT search_text, document_id,
     row_number() OVER (PARTITION BY search_text ORDER BY document_id DESC) AS sort_position,
-    report.* EXCLUDE (sort_position, document_id)
-FROM export_queue_report AS report, (VALUES
+    document_number, document_type_code, legal_entity_short_name, counterparty_short_name, template_name,
+    has_active_template, last_generation_status_code, queue_reason, last_generation_error
+FROM mart_generation_queue, (VALUES
     ('retry ПОВРЕЖДЕН', ['retry', 'поврежден']), ('влн not_generated', ['влн', 'not_generated'])
 ) AS searches(search_text, words)
 WHERE list_bool_and([

@@ -5,19 +5,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from deedbook.operators import marts
-from deedbook.operators.presentation import QUEUE_HEADERS, REGISTRY_HEADERS
 from deedbook.operators.search import ranked_search
 from deedbook.operators.sequences import descending, nulls_last
 from deedbook.sources.warehouse import Tables
 
 _NEWEST_FIRST = [descending("document_id")]
+_DOCUMENT_COLUMNS = (
+    "document_id",
+    "document_number",
+    "document_type_code",
+    "legal_entity_short_name",
+    "counterparty_short_name",
+)
 
 
 def search_registry(
     spark: SparkSession, folder: str, texts: Sequence[str] = ("УЧЕТ signed", "тёс -дс- .pdf", "100%")
 ) -> DataFrame:
-    """Search every text column of the registry report, newest documents first."""
-    rows = marts.document_states(Tables(spark, folder)).selectExpr(*REGISTRY_HEADERS)
+    """Search the registry by number, type, parties, status and file, newest documents first."""
+    rows = marts.document_states(Tables(spark, folder)).select(
+        *_DOCUMENT_COLUMNS,
+        *("counterparty_full_name", "inn", "current_status_code", "delivery_channel_code", "last_status_date"),
+        *("generation_status_code", "generated_file_name", "generated_file_path", "is_generated", "requires_action"),
+    )
     return ranked_search(rows, texts, _text_columns(rows), _NEWEST_FIRST)
 
 
@@ -25,7 +35,11 @@ def search_generation_queue(
     spark: SparkSession, folder: str, texts: Sequence[str] = ("retry ПОВРЕЖДЕН", "влн not_generated")
 ) -> DataFrame:
     """Search the generation queue, error messages included, newest documents first."""
-    rows = marts.generation_queue(Tables(spark, folder)).selectExpr(*QUEUE_HEADERS)
+    rows = marts.generation_queue(Tables(spark, folder)).select(
+        *_DOCUMENT_COLUMNS,
+        *("template_name", "has_active_template"),
+        *("last_generation_status_code", "queue_reason", "last_generation_error"),
+    )
     return ranked_search(rows, texts, _text_columns(rows), _NEWEST_FIRST)
 
 
@@ -33,16 +47,8 @@ def search_documents(
     spark: SparkSession, folder: str, texts: Sequence[str] = ("ВЛН-25 contract", "-ред success")
 ) -> DataFrame:
     """Pick documents to render or update, archived ones included. The own company is shown but not searched."""
-    rows = marts.document_states(Tables(spark, folder)).selectExpr(
-        "document_id",
-        "document_number",
-        "document_type_code",
-        "legal_entity_short_name",
-        "counterparty_short_name",
-        "inn",
-        "current_status_code",
-        "generation_status_code",
-        "generated_file_name",
+    rows = marts.document_states(Tables(spark, folder)).select(
+        *_DOCUMENT_COLUMNS, "inn", "current_status_code", "generation_status_code", "generated_file_name"
     )
     return ranked_search(rows, texts, _text_columns(rows.drop("legal_entity_short_name")), _NEWEST_FIRST)
 
