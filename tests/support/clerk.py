@@ -6,16 +6,19 @@ from collections import defaultdict
 from datetime import datetime
 from itertools import count
 
-from deedbook.model.codes import (
+from tests.support.literals import (
+    BANK_FIELDS,
     DELIVERY_CHANNELS,
     DOCUMENT_STATUSES,
-    DOCUMENT_TYPES,
     FILING,
     GENERATION_STATUSES,
+    LABELS,
+    LIMITS,
+    MISSING_VALUE_MARKERS,
     NUMBER_SUFFIXES,
     OTHER_FILING,
+    SIGNATORY_FIELDS,
 )
-from deedbook.model.form import BANK_FIELDS, FORM_FIELDS, MISSING_VALUE_MARKERS, SIGNATORY_FIELDS
 from tests.support.office import read_docx, read_xlsx
 
 NOW = datetime(2026, 1, 1)
@@ -76,8 +79,8 @@ def parse_form(upload):
     name, rows = chosen_sheet(upload)
     values = {label: value for _, label, value in rows}
     form = {
-        field: next((values[label] for label in spec.labels if label in values), None)
-        for field, spec in FORM_FIELDS.items()
+        field: next((values[label] for label in labels if label in values), None)
+        for field, labels in LABELS.items()
     }
     is_entrepreneur = "ип" in (form["legal_form"] or "").lower() or "ип" in name.lower()
     kind = "INDIVIDUAL_ENTREPRENEUR" if is_entrepreneur else "LEGAL_ENTITY"
@@ -90,11 +93,11 @@ def stage(upload, users):
         form = parse_form(upload)
         user = need(find(once(users, "user_id"), username=upload["username"]), "UNKNOWN_USER")
         sized = [(upload["source_file_name"], 255), (form["source_sheet_name"], 255)]
-        sized += [(form[field] or "", spec.limit) for field, spec in FORM_FIELDS.items() if spec.limit]
+        sized += [(form[field] or "", limit) for field, limit in LIMITS.items()]
         need(all(len(text) <= limit for text, limit in sized), "VALUE_TOO_LONG")
     except Refused as refusal:
         return record(upload_id=upload["upload_id"], outcome=str(refusal))
-    filled = sum(form[field] is not None for field in FORM_FIELDS)
+    filled = sum(form[field] is not None for field in LABELS)
     return record(**form, outcome="STAGED", filled_fields=filled, uploaded_by=user["user_id"])
 
 
@@ -121,9 +124,12 @@ def safe(text):
 
 
 class Clerk:
-    """Answers document requests in order, keeping its own copy of the tables up to date."""
+    """Answers document requests in order, keeping its own copy of the tables up to date.
 
-    def __init__(self, tables):
+    New events are dated ``NOW``, unless they are to come ``after_stored`` ones of any date.
+    """
+
+    def __init__(self, tables, after_stored=False):
         tables = copy.deepcopy(tables)
         self.entities = once(tables["legal_entities"], "legal_entity_id")
         self.firms = once(tables["counterparties"], "counterparty_id")
@@ -144,6 +150,7 @@ class Clerk:
                 counterparty_id=link["counterparty_id"],
                 current_status_code=event["status_code"],
                 delivery_channel_code=event["delivery_channel_code"],
+                is_ahead=not after_stored and (event["status_date"] or NOW) > NOW,
                 generation_status_code=attempts.get(stored["document_id"]),
             )
         used = [*events, *attempts, *(d[n] or 0 for d in self.documents for n in ("document_id", "parent_document_id"))]
@@ -171,7 +178,7 @@ class Clerk:
         kind, parent_number = request["document_type_code"], request["parent_document_number"]
         entity = need(find(self.entities, short_name=request["legal_entity_short_name"]), "UNKNOWN_ENTITY")
         firm = need(find(self.firms, inn=request["counterparty_inn"]), "UNKNOWN_COUNTERPARTY")
-        need(kind in DOCUMENT_TYPES, "UNKNOWN_TYPE")
+        need(kind in FILING, "UNKNOWN_TYPE")
         self._user(request)
         ours = need(newest_active(entity["signatories"], "signatory_id"), "NO_ENTITY_SIGNATORY")
         theirs = [row for row in self.signatories if row["counterparty_id"] == firm["counterparty_id"]]
@@ -218,7 +225,8 @@ class Clerk:
         self._user(request)
         before = document["current_status_code"] or "NO_STATUS"
         need(status != before, "SAME_STATUS")
-        document.update(current_status_code=status, delivery_channel_code=channel)
+        if not document["is_ahead"]:
+            document.update(current_status_code=status, delivery_channel_code=channel)
         document["is_archived"] |= status == "ARCHIVED"
         return {"outcome": "APPLIED", "previous_status_code": before, "document_id": document["document_id"]}
 
@@ -245,7 +253,7 @@ class Clerk:
 
     def fill(self, document, template):
         name = safe(self._title(document, safe)) + ".docx"
-        folder = FILING.get(document["document_type_code"], OTHER_FILING).folder
+        _, folder = FILING.get(document["document_type_code"], OTHER_FILING)
         text, fields = read_docx(template["content"] or b""), self._fields(document, template)
         works = text is not None and len(name.encode()) <= 255
         document["generation_status_code"] = "SUCCESS" if works else "ERROR"
@@ -297,7 +305,7 @@ class Clerk:
         return document, template
 
     def _title(self, document, clean):
-        prefix = FILING.get(document["document_type_code"], OTHER_FILING).prefix
+        prefix, _ = FILING.get(document["document_type_code"], OTHER_FILING)
         name = document["firm"]["short_name"] or document["firm"]["full_name"]
         return f"{prefix} {document['document_number']} ({clean(name)})"
 

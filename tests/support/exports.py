@@ -2,6 +2,7 @@
 
 import inspect
 import math
+import tomllib
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
@@ -17,11 +18,14 @@ from deedbook.model.tables import EXPORTED
 from deedbook.sources.warehouse import Tables, declared_schema
 from deedbook.statements import statement
 
+SHAPES = tomllib.loads(Path(__file__).with_name("result_shapes.toml").read_text(encoding="utf-8"))
+
 
 class Export:
     """An export folder with the session to read it in. Each job runs once, whichever tests look at it."""
 
-    def __init__(self, spark, folder, outputs):
+    def __init__(self, spark, folder, outputs, repeated_keys=()):
+        self._repeated_keys = repeated_keys
         self.spark, self.folder, self._outputs = spark, str(folder), outputs
         self._pool, self._runs = ThreadPoolExecutor(3), {}
 
@@ -41,7 +45,8 @@ class Export:
 
     def run_again(self, job):
         writes = "output" in inspect.signature(job).parameters
-        return rows_of(job(self.spark, self.folder, **({"output": str(self.output(job))} if writes else {})))
+        result = job(self.spark, self.folder, **({"output": str(self.output(job))} if writes else {}))
+        return shaped_rows(job, result, self._repeated_keys)
 
     def output(self, job):
         return self._outputs / job.__name__
@@ -93,16 +98,37 @@ def rows_of(result):
     return result.toArrow().to_pylist() if isinstance(result, DataFrame) else list(result)
 
 
+def shaped_rows(job, result, repeated_keys=()):
+    """The rows of a job's result, once its columns, their types and its key have proved to be the declared ones."""
+    shape, rows = SHAPES[job.__name__], rows_of(result)
+    assert result.dtypes == [tuple(column.split()) for column in shape["columns"].split(",")]
+    if shape["key"] and shape["key"] not in repeated_keys:
+        assert len({tuple(map(row.get, shape["key"])) for row in rows}) == len(rows)
+    return rows
+
+
 def column_of(result, name):
     return [row[name] for row in rows_of(result)]
 
 
+def by(result, key, *names):
+    """Key -> the named values of its row."""
+    return {row[key]: row[names[0]] if len(names) == 1 else tuple(map(row.get, names)) for row in rows_of(result)}
+
+
 def assert_same_rows(actual, expected, ignoring=()):
-    """Compare in any order, on the actual columns but those ignored. Floats may differ in their last digits."""
+    """Both have the same columns and, in any order, the same rows. Floats may differ in their last digits."""
+    actual, expected = rows_of(actual), rows_of(expected)
+    assert_as_modelled(actual, expected, ignoring)
+    assert actual[0].keys() - set(ignoring) == expected[0].keys() - set(ignoring)
+
+
+def assert_as_modelled(actual, expected, ignoring=(), may_be_empty=False):
+    """There are rows, and they agree with expected ones that know more than the actual columns."""
     actual, expected = rows_of(actual), rows_of(expected)
-    assert len(actual) == len(expected)
-    if not actual:
+    if may_be_empty and actual == expected == []:
         return
+    assert len(actual) == len(expected) > 0
     names = [name for name in actual[0] if name not in ignoring]
     floats = [name for name in names if any(isinstance(row[name], float) for row in actual)]
 

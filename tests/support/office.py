@@ -26,6 +26,15 @@ def package(parts):
     return file.getvalue()
 
 
+def with_huge_part(content, name):
+    """The package with one more part, which unpacks to 300 MiB."""
+    file = io.BytesIO(content)
+    with zipfile.ZipFile(file, "a", zipfile.ZIP_DEFLATED, compresslevel=1) as archive, archive.open(name, "w") as part:
+        for _ in range(300):
+            part.write(bytes(1 << 20))
+    return file.getvalue()
+
+
 def links(*targets):
     listed = "".join(
         f'<Relationship Id="r{index}" Type="{LINK_NS}/{kind}" Target="{target}"/>'

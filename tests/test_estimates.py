@@ -15,7 +15,7 @@ from deedbook.plans.forecasts.signing import predict_signing_days
 from deedbook.plans.quality.staging import approx_staging_profile
 from tests.conftest import Export
 from tests.support import rows
-from tests.support.exports import assert_same_rows, run_sql, stated, write_export
+from tests.support.exports import assert_as_modelled, run_sql, stated, write_export
 
 JOBS = [approx_staging_profile, approx_monthly_activity, approx_signing_times]
 MODELS = [predict_rework, predict_signing_days, suggest_form_fields]
@@ -30,7 +30,7 @@ def larger(spark, tmp_path_factory):
 
 
 def assert_counts_are_close(estimated, exact, key, *things):
-    assert_same_rows(estimated, exact, ignoring=[f"{thing}_estimate" for thing in things])
+    assert_as_modelled(estimated, exact, ignoring=[f"{thing}_estimate" for thing in things])
     both = pd.DataFrame(estimated).merge(pd.DataFrame(exact), on=key)
     for thing in things:
         truth = both[f"{thing}_count"]
@@ -77,7 +77,7 @@ def test_rework_risk_ranks_better_than_the_type_alone(larger):
     )
     past = pd.DataFrame(row for row in documents if row["document_date"] < date(2025, 1, 1))
     recent = [row for row in documents if row["document_date"] >= date(2025, 1, 1)]
-    assert_same_rows(larger.result(predict_rework), recent, ignoring=["risk"])
+    assert_as_modelled(larger.result(predict_rework), recent, ignoring=["risk"])
     scored = pd.DataFrame(larger.result(predict_rework)).merge(pd.DataFrame(recent))
     baseline = scored.document_type_code.map(past.groupby("document_type_code").is_reworked.mean())
     assert scored.risk.between(0, 1).all()

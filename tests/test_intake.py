@@ -12,7 +12,7 @@ from deedbook.plans.intake import imports, uploads
 from deedbook.plans.quality.integrity import find_orphans
 from tests.support import clerk, rows
 from tests.support.clerk import NOW, Clerk, once, record
-from tests.support.exports import assert_same_rows, column_of, rows_of, stated, write_export
+from tests.support.exports import assert_as_modelled, assert_same_rows, column_of, rows_of, stated, write_export
 from tests.support.office import read_xlsx
 
 JOBS = [
@@ -133,14 +133,15 @@ def test_staging(export, staged):
     accepted = [form for form in staged if form["outcome"] == "STAGED"]
     accepted = [form | {"load_batch_id": batch} for batch, form in enumerate(accepted, last + 1)]
     rejected = [form for form in staged if form["outcome"] != "STAGED"]
-    assert_same_rows(export.result(job), accepted + rejected)
+    assert_as_modelled(export.result(job), accepted + rejected)
 
     written, is_new = export.written(job), f"load_batch_id > {last}"
     batches = written["load_batches"].where(is_new).select("load_batch_id", "uploaded_by", "load_status", "total_rows")
-    assert_same_rows(batches, [form | {"load_status": "UPLOADED", "total_rows": 1} for form in accepted])
+    assert_as_modelled(batches, [form | {"load_status": "UPLOADED", "total_rows": 1} for form in accepted])
     raw = [form | {"row_number": 1, "processing_status": "RAW", "created_at": NOW} for form in accepted]
-    assert_same_rows(written["requisites_raw"].where(is_new), raw, ignoring=["raw_id"])
-    assert_same_rows(written["rejected_uploads"].selectExpr("upload_id", "reason AS outcome"), rejected)
+    assert_as_modelled(written["requisites_raw"].where(is_new), raw, ignoring=["raw_id"])
+    quarantined = written["rejected_uploads"].selectExpr("upload_id", "reason AS outcome")
+    assert_as_modelled(quarantined, rejected, may_be_empty=True)
 
 
 def test_import_outcomes(export, batch_outcomes, imported):
@@ -157,11 +158,11 @@ def test_dry_runs(export, imported):
     firms = export.tables["counterparties"]
     first_id = max(column_of(firms, "counterparty_id")) + 1
     records = [as_stored(row) | {"counterparty_id": number} for number, row in enumerate(imported, first_id)]
-    assert_same_rows(export.result(imports.import_counterparty_records), records)
+    assert_as_modelled(export.result(imports.import_counterparty_records), records)
 
     accounts = export.result(imports.import_bank_accounts)
     expected = [firm | account for firm in records for account in firm["bank_accounts"]]
-    assert_same_rows(accounts, expected, ignoring=["bank_account_id"])
+    assert_as_modelled(accounts, expected, ignoring=["bank_account_id"])
     stored = [account["bank_account_id"] for firm in firms for account in firm["bank_accounts"] or [] if account]
     assert len({id for id in column_of(accounts, "bank_account_id") if id > max(stored)}) == len(accounts)
 
@@ -182,7 +183,7 @@ def test_an_import_is_stored_whole_and_repeats_nothing(export, batch_outcomes, i
 
 
 def test_onboarding(export, onboarded):
-    assert_same_rows(export.result(imports.onboard_counterparties), onboarded)
+    assert_as_modelled(export.result(imports.onboard_counterparties), onboarded)
 
 
 def test_the_whole_workflow(export, onboarded):
@@ -190,10 +191,10 @@ def test_the_whole_workflow(export, onboarded):
     forms = [as_stored(form) for form in onboarded if form["outcome"] == "IMPORTED"]
     firms = [form | {"counterparty_id": -n, "signatory_id": -n, "is_active": True} for n, form in enumerate(forms, 1)]
     grown = {name: export.tables[name] + firms for name in ("counterparties", "counterparty_signatories")}
-    office = Clerk(export.tables | grown)
+    office = Clerk(export.tables | grown, after_stored=True)
     office.answer()
-    assert_same_rows(export.result(job), office.registry())
+    assert_as_modelled(export.result(job), office.registry())
     assert_same_rows(find_orphans(export.spark, str(export.output(job))), stated(export.folder, "find_orphans"))
 
-    assert_same_rows(export.run_again(job), office.registry())
+    assert_as_modelled(export.run_again(job), office.registry())
     assert len(list((export.output(job) / "_commits").glob("*.json"))) == 4

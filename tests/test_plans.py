@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from deedbook.operators.groups import skew_join
 from deedbook.operators.sequences import number_rows
 from deedbook.plans.analytics.history import action_backlog
-from deedbook.plans.documents import drafting, files
+from deedbook.plans.documents import drafting, files, requests
 from deedbook.plans.intake import uploads, validation
 from deedbook.plans.registry import marts
+from deedbook.sources.warehouse import Tables
 
 
 def plan_of(rows):
@@ -68,6 +69,18 @@ def test_logs_are_reduced_before_the_shuffle_and_unused_columns_are_not_read(unb
     assert not re.search("comment|generated_file_path|bank_accounts|templates", plan)
 
 
+def test_the_history_is_narrowed_to_the_named_documents_before_it_is_ranked(unbroadcast, sample):
+    tables = Tables(unbroadcast, sample.folder)
+    plan = plan_of(requests.named_standings(tables, tables["document_requests"]))
+    assert re.search(r"WindowGroupLimit .* Partial\n(.*\n)*.*LeftSemi(.*\n)*.*document_status_history", plan)
+
+
+def test_a_ledger_is_read_only_in_the_range_of_the_new_keys(unbroadcast, sample):
+    new = unbroadcast.range(500, 510).selectExpr("id AS request_seq")
+    plan = plan_of(Tables(unbroadcast, sample.folder).unseen(new, "document_requests"))
+    assert "GreaterThanOrEqual(request_seq,500), LessThanOrEqual(request_seq,509)" in plan
+
+
 def test_cuts_are_a_constant_of_the_plan(strained):
     assert "json" not in plan_of(number_rows(strained.range(500), "place", ["id"])).lower()
 

@@ -1,6 +1,8 @@
 """Document requests applied in bulk give what applying them one at a time gives, and store it."""
 
+import json
 from collections import Counter
+from datetime import date
 
 import pytest
 
@@ -8,11 +10,12 @@ from deedbook.plans.documents import drafting, files, lifecycle
 from deedbook.plans.registry.marts import mart_generation_queue
 from deedbook.sources.warehouse import Tables
 from tests.support.clerk import NOW, Clerk, once, record
-from tests.support.exports import assert_same_rows, column_of, rows_of, stated, write_export
+from tests.support.exports import assert_as_modelled, assert_same_rows, by, column_of, rows_of, stated, write_export
 from tests.support.office import read_docx
 
 JOBS = [
     lifecycle.replay_document_requests,
+    lifecycle.record_audit_trail,
     lifecycle.create_documents,
     drafting.upsert_contract_links,
     drafting.number_child_documents,
@@ -46,7 +49,7 @@ def test_the_awkward_export_meets_every_outcome(awkward):
 
 
 def test_creation(export):
-    assert_same_rows(export.result(lifecycle.create_documents), Clerk(export.tables).answer("CREATE"))
+    assert_as_modelled(export.result(lifecycle.create_documents), Clerk(export.tables).answer("CREATE"))
 
 
 def test_creation_stores_documents_with_links_parents_and_first_events(export):
@@ -55,7 +58,7 @@ def test_creation_stores_documents_with_links_parents_and_first_events(export):
     links = {link["contract_id"]: link for link in rows_of(export.written(job)["contract_links"])}
     documents = added_rows(export, job, "contract_documents", "document_id")
     documents = [row | links[row["contract_id"]] for row in documents]
-    assert_same_rows(documents, expected, ignoring=["contract_id", "comment", "created_at", "is_active"])
+    assert_as_modelled(documents, expected, ignoring=["contract_id", "comment", "created_at", "is_active"])
     assert all(row["is_active"] and row["comment"] is not None for row in documents)
 
     events = added_rows(export, job, "document_status_history", "status_history_id")
@@ -68,14 +71,14 @@ def test_creation_stores_documents_with_links_parents_and_first_events(export):
 
 def test_contract_numbers(export):
     expected = [row for row in Clerk(export.tables).answer("CREATE") if row["document_type_code"] == "CONTRACT"]
-    assert_same_rows(export.result(drafting.number_contracts), expected)
+    assert_as_modelled(export.result(drafting.number_contracts), expected)
 
 
 def test_child_numbers(export):
     numbered = {"CREATED", "PARENT_NOT_FOUND", "NUMBER_IN_USE", "NUMBER_TOO_LONG"}
     outcomes = Clerk(export.tables).answer("CREATE")
     expected = [row for row in outcomes if row["outcome"] in numbered and row["document_type_code"] != "CONTRACT"]
-    assert_same_rows(export.result(drafting.number_child_documents), expected)
+    assert_as_modelled(export.result(drafting.number_child_documents), expected)
 
 
 def test_links_are_merged(export):
@@ -92,40 +95,41 @@ def test_links_are_merged(export):
     for contract_id, ((entity, firm), count) in enumerate(accepted.items(), last_id + 1):
         link = {"contract_id": contract_id, "legal_entity_id": entity, "counterparty_id": firm, "created_at": NOW}
         expected.append(link | {"is_active": True, "change": "INSERTED", "accepted_requests": count})
-    assert_same_rows(export.result(job), expected)
-    assert_same_rows(export.written(job)["contract_links"], expected)
+    assert_as_modelled(export.result(job), expected)
+    assert_as_modelled(export.written(job)["contract_links"], expected)
 
 
 def test_status_changes(export):
     job, clerk = lifecycle.update_document_statuses, Clerk(export.tables)
     expected = clerk.answer("STATUS")
-    assert_same_rows(export.result(job), expected, ignoring=["status_history_id"])
+    assert_as_modelled(export.result(job), expected, ignoring=["status_history_id"])
     assert_ids_rise(export.result(job), "status_history_id", export.tables["document_status_history"])
 
     events = added_rows(export, job, "document_status_history", "status_history_id")
     applied = [(row["document_id"], row["new_status_code"]) for row in expected if row["outcome"] == "APPLIED"]
     assert [(event["document_id"], event["status_code"]) for event in events] == applied
-    assert_same_rows(export.written(job)["contract_documents"], clerk.documents)
+    assert set(column_of(events, "status_date")) == {NOW}
+    assert_as_modelled(export.written(job)["contract_documents"], clerk.documents)
 
 
 def test_registrations(export):
     job = lifecycle.register_generations
     outcomes = export.result(job)
-    assert_same_rows(outcomes, Clerk(export.tables).answer("REGISTER"), ignoring=["generation_id"])
+    assert_as_modelled(outcomes, Clerk(export.tables).answer("REGISTER"), ignoring=["generation_id"])
     assert_ids_rise(outcomes, "generation_id", export.tables["document_generation_log"])
     logged = [row for row in outcomes if row["outcome"] == "LOGGED"]
     attempts = added_rows(export, job, "document_generation_log", "generation_id")
-    assert_same_rows(attempts, logged, ignoring=["generated_by", "generated_at"])
+    assert_as_modelled(attempts, [row | {"generated_at": NOW} for row in logged], ignoring=["generated_by"])
 
 
 def test_render_requests(export):
     job = lifecycle.generate_documents
     outcomes = export.result(job)
-    assert_same_rows(outcomes, Clerk(export.tables).answer("RENDER"), ignoring=["error_message"])
+    assert_as_modelled(outcomes, Clerk(export.tables).answer("RENDER"), ignoring=["error_message"])
     assert all(bool(row["error_message"]) == (row["outcome"] == "ERROR") for row in outcomes)
     tried = [row | {"generation_status_code": row["outcome"]} for row in outcomes if row["outcome"] in ACCEPTED]
     attempts = added_rows(export, job, "document_generation_log", "generation_id")
-    assert_same_rows(attempts, tried, ignoring=["generation_id", "generated_by", "generated_at"])
+    assert_as_modelled(attempts, tried, ignoring=["generation_id", "generated_by", "generated_at"])
 
 
 def test_the_queue_is_worked_off(export):
@@ -135,22 +139,23 @@ def test_the_queue_is_worked_off(export):
         template = clerk.template_of(document)
         row = record(**(clerk.fill(document, template) if template else {"outcome": "NO_ACTIVE_TEMPLATE"}))
         expected.append(row | {"document_id": document["document_id"], "queue_reason": document["queue_reason"]})
-    assert_same_rows(export.result(job), expected)
+    assert_as_modelled(export.result(job), expected)
     assert len(expected) == len(stated(export.folder, "mart_generation_queue"))
 
     still_queued = mart_generation_queue(export.spark, str(export.output(job))).select("document_id")
-    assert_same_rows(still_queued, [row for row in expected if row["outcome"] != "SUCCESS"])
+    assert_as_modelled(still_queued, [row for row in expected if row["outcome"] != "SUCCESS"])
 
 
 @pytest.mark.parametrize("job", [lifecycle.generate_documents, files.render_queued_documents])
 def test_exactly_the_successful_documents_are_saved(export, job):
-    texts = {row["generated_file_path"]: set() for row in export.result(job) if row["outcome"] == "SUCCESS"}
-    for row in export.result(job):
-        texts.get(row["generated_file_path"], set()).add(row["body_text"])
+    replaced = column_of(export.written(job)["file_clashes"], "document_id")
+    rendered = [row for row in export.result(job) if row["outcome"] == "SUCCESS" and row["document_id"] not in replaced]
+    texts = {row["generated_file_path"]: row["body_text"] for row in rendered}
+    assert len(texts) == len(set(column_of(rendered, "document_id")))
     saved = [path for path in (export.output(job) / "generated_documents").rglob("*") if path.is_file()]
     assert {str(path.relative_to(export.output(job))) for path in saved} == set(texts)
     for path in saved:
-        assert read_docx(path.read_bytes()) in texts[str(path.relative_to(export.output(job)))]
+        assert read_docx(path.read_bytes()) == texts[str(path.relative_to(export.output(job)))]
         assert "{{" not in read_docx(path.read_bytes(), "word/header1.xml")
         assert "{{" not in read_docx(path.read_bytes(), "word/footer1.xml")
 
@@ -158,13 +163,37 @@ def test_exactly_the_successful_documents_are_saved(export, job):
 def test_all_kinds_together(export):
     job = lifecycle.replay_document_requests
     expected = Clerk(export.tables).answer()
-    assert_same_rows(export.result(job), expected)
+    assert_as_modelled(export.result(job), expected)
     rejected = export.written(job)["rejected_requests"].selectExpr("request_seq", "request_kind", "reason AS outcome")
-    assert_same_rows(rejected, [row for row in expected if row["outcome"] not in ACCEPTED])
-
-
-def test_a_restart_applies_no_request_twice(export):
-    job = lifecycle.replay_document_requests
+    assert_as_modelled(rejected, [row for row in expected if row["outcome"] not in ACCEPTED])
+
+
+def test_the_audit_trail_leads_from_the_stored_tables_to_the_final_ones(export):
+    def as_json(rows):
+        def text(moment):
+            return moment.isoformat() if type(moment) is date else moment.isoformat(timespec="microseconds")
+
+        return {next(iter(row.values())): json.loads(json.dumps(row, default=text)) for row in rows_of(rows)}
+
+    job, requesters = lifecycle.record_audit_trail, by(export.tables["document_requests"], "request_seq", "username")
+    trail = sorted(export.result(job), key=lambda entry: entry["request_seq"])
+    tables = {name: as_json(export.tables[name]) for name in set(column_of(trail, "table_name"))}
+    usernames = by(export.tables["app_users"], "user_id", "username")
+    for entry in trail:
+        before, after = tables[entry["table_name"]].get(entry["record_id"]), json.loads(entry["new_data"])
+        assert after != before == json.loads(entry["old_data"] or "null")
+        assert entry["operation"] == ("UPDATE" if before else "INSERT")
+        assert (usernames[entry["changed_by"]], entry["changed_at"]) == (requesters[entry["request_seq"]], NOW)
+        tables[entry["table_name"]][entry["record_id"]] = after
+    final = export.written(lifecycle.replay_document_requests)
+    assert len(tables) == 4 and tables == {name: as_json(final[name]) for name in tables}
+    accepted = [row for row in Clerk(export.tables).answer() if row["outcome"] in ACCEPTED]
+    assert by(trail, "request_seq", "document_number") == by(accepted, "request_seq", "document_number")
+    assert sorted(column_of(export.written(job)["audit_log"], "audit_id")) == list(range(1, len(trail) + 1))
+
+
+@pytest.mark.parametrize("job", [lifecycle.replay_document_requests, lifecycle.record_audit_trail])
+def test_a_restart_applies_no_request_twice(export, job):
     first = export.result(job)
     assert_same_rows(export.run_again(job), first)
     assert len(list((export.output(job) / "_commits").glob("*.json"))) == 1

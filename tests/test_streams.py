@@ -13,7 +13,15 @@ from deedbook.sources.warehouse import Tables, Warehouse
 from deedbook.streaming import attempts, events, intake, requests
 from deedbook.streaming.runner import Pace
 from tests.support.clerk import Clerk, once, stage
-from tests.support.exports import assert_same_rows, column_of, rows_of, stated, write_export, write_table
+from tests.support.exports import (
+    assert_as_modelled,
+    assert_same_rows,
+    column_of,
+    shaped_rows,
+    stated,
+    write_export,
+    write_table,
+)
 from tests.support.rows import event
 
 STREAMED_TABLES = {
@@ -50,7 +58,7 @@ def run_interrupted(spark, job, tables, folder):
         if number == 0:
             with pytest.raises(StreamingQueryException, match="InterruptedError"):
                 job(spark, source, output)
-    return rows_of(job(spark, source, output, pace=Pace(files_per_batch=1))), Tables(spark, output)
+    return shaped_rows(job, job(spark, source, output, pace=Pace(files_per_batch=1))), Tables(spark, output)
 
 
 @pytest.fixture(scope="module")
@@ -102,7 +110,7 @@ def test_status_requests_carry_each_document_forward(runs, awkward):
         counts = {"applied_count": len(applied), "rejected_count": len(named) - len(applied)}
         row = clerk.by_number[number][0] | counts | {"last_applied_seq": max(applied, default=None)}
         expected.append(row | {"current_status_code": row["current_status_code"] or "NO_STATUS"})
-    assert_same_rows(result, expected)
+    assert_as_modelled(result, expected)
     applied = sum(column_of(expected, "applied_count"))
     ids = column_of(stored["document_status_history"], "status_history_id")
     assert len(ids) == len(set(ids)) == len(awkward.tables["document_status_history"]) + applied
@@ -111,7 +119,7 @@ def test_status_requests_carry_each_document_forward(runs, awkward):
 
 def test_no_number_is_handed_out_twice(runs, awkward):
     expected = [row for row in Clerk(awkward.tables).answer("CREATE") if row["document_type_code"] == "CONTRACT"]
-    assert_same_rows(runs[requests.stream_number_contracts].result()[0], expected)
+    assert_as_modelled(runs[requests.stream_number_contracts].result()[0], expected)
 
 
 @pytest.mark.scenario

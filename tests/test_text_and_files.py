@@ -1,5 +1,9 @@
 """Scalar functions, search, and the corners of the file formats."""
 
+import io
+import zipfile
+from itertools import islice
+
 import pyarrow as pa
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -9,16 +13,18 @@ from pyspark.sql import functions as F
 from deedbook.functions import check_digits
 from deedbook.functions.naming import sanitize_path_part
 from deedbook.functions.text import clean_value, normalize_label, normalize_search_text
+from deedbook.model import codes, form
 from deedbook.operators import forms
-from deedbook.operators.presentation import BATCH_HEADERS, localize
+from deedbook.operators.presentation import localize
 from deedbook.operators.search import search
-from deedbook.plans.documents.files import render_queued_documents
+from deedbook.plans.intake.uploads import ingest_workbooks
 from deedbook.sources.docx import Template
+from deedbook.sources.office import open_package, stream_xml
 from deedbook.sources.pdf import text_pdf
 from deedbook.sources.warehouse import Tables
-from tests.support import rows
-from tests.support.exports import column_of, rows_of, write_export
-from tests.support.office import RawXml, docx, read_docx, read_pdf, xlsx
+from tests.support import literals, rows
+from tests.support.exports import column_of, write_export
+from tests.support.office import RawXml, docx, package, read_docx, read_pdf, with_huge_part, xlsx
 
 
 @pytest.mark.parametrize(
@@ -49,7 +55,7 @@ def test_search_is_literal_and_takes_words_from_any_column(spark):
 
 def test_localizing_keeps_unknown_codes(spark):
     batches = spark.createDataFrame(pa.table({"load_status": ["INVALID", "LOST"]}))
-    assert column_of(localize(batches, BATCH_HEADERS), "Статус загрузки") == ["Есть ошибки", "LOST"]
+    assert column_of(localize(batches, {"load_status": "Итог"}), "Итог") == ["Есть ошибки", "LOST"]
 
 
 def test_every_way_of_storing_a_cell(spark, tmp_path):
@@ -108,11 +114,35 @@ def test_a_long_pdf_keeps_every_word_and_repeats_header_and_footer():
     assert " ".join(line for page in pages for line in page[1:-1]).split() == words
 
 
-def test_a_file_that_cannot_be_saved_fails_alone(spark, tmp_path):
-    office = rows.small_office(contract_documents=[rows.document(1, "А"), rows.document(2, "Б\0")])
-    folder = write_export(tmp_path / "in", **office)
-    outcomes = rows_of(render_queued_documents(spark, folder, str(tmp_path / "out")).orderBy("document_id"))
-    assert column_of(outcomes, "body_text") == ["№ А с Общество «Ёлка 1»", None]
-    assert [path.name for path in (tmp_path / "out/generated_documents/АБВ/Договоры").iterdir()] == [
-        "Договор А (Ёлка 1).docx"
-    ]
+def test_a_header_longer_than_a_page_is_still_on_each():
+    header = [f"верх {line}" for line in range(70)]
+    pages = read_pdf(text_pdf("\n".join(map(str, range(100))), "\n".join(header), "низ"))
+    assert len(pages) > 1 and all(page[:70] == header and page[-1] == "низ" for page in pages)
+
+
+@pytest.mark.scenario
+def test_a_huge_picture_spoils_neither_form_nor_template(spark, tmp_path):
+    scanned = with_huge_part(rows.upload(1, rows.company_form())["content"], "xl/media/scan.bmp")
+    far_down = xlsx({"Лист": RawXml('<row r="2000000"><c><v>1</v></c><c><v>2</v></c></row>')})
+    uploads = [rows.upload(1, scanned), rows.upload(2, far_down)]
+    folder = write_export(tmp_path, **rows.small_office(form_uploads=uploads))
+    assert column_of(ingest_workbooks(spark, folder), "outcome") == ["STAGED", "STAGED"]
+    filled = Template(with_huge_part(docx("№ {{ a }}"), "word/media/logo.bmp")).docx({"a": "1"})
+    assert read_docx(filled) == "№ 1"
+    assert zipfile.ZipFile(io.BytesIO(filled)).getinfo("word/media/logo.bmp").file_size == 300 << 20
+
+
+def test_a_part_is_streamed_and_its_elements_are_let_go():
+    # Deliberately cut off, so that only a reader that streams gets to see the first rows.
+    content = package({"part": "<rows>" + "<row><c/></row>" * 50_000})
+    first, second = islice(stream_xml(open_package(content), "part", "row"), 2)
+    assert (len(first), len(second)) == (0, 1)
+
+
+def test_labels_limits_codes_and_file_names_are_those_of_the_business():
+    assert {name: (limit, "; ".join(labels)) for name, (limit, labels) in form.FORM_FIELDS.items()} == literals.FORM
+    assert list(form.MISSING_VALUE_MARKERS) == literals.MISSING_VALUE_MARKERS
+    for name in ("FILING", "OTHER_FILING", "NUMBER_SUFFIXES"):
+        assert getattr(codes, name) == getattr(literals, name)
+    for name in ("DOCUMENT_STATUSES", "DELIVERY_CHANNELS", "GENERATION_STATUSES"):
+        assert list(getattr(codes, name)) == getattr(literals, name)

@@ -7,22 +7,16 @@ import pytest
 from deedbook.model.rules import ALL_RULES, ERROR
 from deedbook.operators.validation import check_rows, findings
 from deedbook.plans import workflow
-from deedbook.plans.documents import lifecycle
 from deedbook.plans.intake import imports, uploads, validation
 from deedbook.plans.registry import marts
 from deedbook.sources.warehouse import Merge, Tables, Warehouse
 from tests.support import rows
-from tests.support.exports import assert_same_rows, column_of, rows_of, write_export, write_table
-from tests.support.office import read_docx, read_pdf, xlsx
+from tests.support.exports import by, column_of, rows_of, shaped_rows, write_export, write_table
+from tests.support.office import read_docx, xlsx
 
 pytestmark = pytest.mark.scenario
 
 
-def by(result, key, *names):
-    """Key -> the named values of its row."""
-    return {row[key]: row[names[0]] if len(names) == 1 else tuple(map(row.get, names)) for row in rows_of(result)}
-
-
 def test_every_rule_fires_alone_on_its_own_defect(spark, tmp_path):
     """A row that is clean but for one field raises exactly the finding of that field."""
     raw, expected = [], {}
@@ -93,20 +87,43 @@ def test_validating_chosen_batches_replaces_only_their_findings(spark, tmp_path)
     assert outcomes == {1: "IMP-NOT-VALIDATED", 2: "IMPORTED", 99: "IMP-BATCH-NOT-FOUND"}
 
 
-def test_workbooks_are_staged_once_from_a_folder(spark, tmp_path):
-    inbox = tmp_path / "входящие формы" / "май"
-    inbox.mkdir(parents=True)
-    (inbox / "Карточка №1.xlsx").write_bytes(xlsx({"Лист2": rows.form_sheet(rows.entrepreneur_form(7))}))
-    (inbox / "broken.XLSX").write_bytes(b"deliberately no workbook")
-    (inbox / "notes.txt").write_text("no workbook either")
+def test_every_file_of_a_folder_gets_one_outcome(spark, tmp_path):
+    inbox = tmp_path / "входящие формы" / "_май"
+    (inbox / "empty folder").mkdir(parents=True)
+    forms, others = ["Карточка №1.xlsx", "_b.xlsx", ".c.xlsx", "d.gz"], ["broken.XLSX", "empty.xlsx", "../notes.txt"]
+    for name in forms:
+        (inbox / name).write_bytes(xlsx({"Лист2": rows.form_sheet(rows.entrepreneur_form(7))}))
+    for name, content in zip(others, ["deliberately no workbook", "", "no workbook either"]):
+        (inbox / name).write_text(content)
     folder, output = write_export(tmp_path / "in", app_users=[rows.user()]), str(tmp_path / "out")
     for _ in range(2):
         outcomes = uploads.ingest_workbook_files(spark, folder, str(inbox.parent), "anna", output=output)
-        assert by(outcomes, "outcome", "counterparty_type", "inn", "load_batch_id") == {
-            "STAGED": ("INDIVIDUAL_ENTREPRENEUR", "000000000007", 1),
-            "UNREADABLE": (None, None, None),
-        }
-    assert column_of(Tables(spark, output)["load_batches"], "source_file_name") == ["Карточка №1.xlsx"]
+        assert sorted(outcomes.select("outcome", "inn", "load_batch_id").collect()) == [
+            *(("STAGED", "000000000007", batch) for batch in (1, 2, 3, 4)),
+            *[("UNREADABLE", None, None)] * 3,
+        ]
+    assert sorted(column_of(Tables(spark, output)["load_batches"], "source_file_name")) == sorted(forms)
+    assert Tables(spark, output)["rejected_uploads"].count() == 3
+
+
+def test_an_imported_batch_keeps_its_status_counters_and_warnings(spark, tmp_path):
+    raw = [rows.raw(1, 1, rows.company_form(2, email_address=None)), rows.raw(2, 2, rows.company_form(2, kpp=None))]
+    folder = write_export(tmp_path / "in", load_batches=map(rows.batch, [1, 2]), requisites_raw=raw)
+    output = str(tmp_path / "out")
+    imports.import_batches(spark, folder, output)
+    validated = validation.validate_batches(spark, folder, output, batch_ids=[1, 2])
+    assert column_of(validated, "load_batch_id") == [2]
+    assert by(Tables(spark, output)["requisites_raw"], "raw_id", "processing_status") == {1: "IMPORTED", 2: "INVALID"}
+    counters = ("load_status", "valid_rows", "warning_rows", "invalid_rows")
+    assert by(validation.batch_summary(spark, output), "load_batch_id", *counters)[1] == ("IMPORTED", 0, 1, 0)
+    assert by(validation.recent_batches(spark, output), "load_batch_id", *counters)[1] == ("IMPORTED", None, None, None)
+    stored = shaped_rows(validation.stored_findings, validation.stored_findings(spark, output))
+    assert by(stored, "error_code", "load_batch_id", "load_status", "sort_position") == {
+        "EMAIL_MISSING": (1, "IMPORTED", 1),
+        "KPP_REQUIRED_FOR_LEGAL_ENTITY": (2, "INVALID", 1),
+        "COUNTERPARTY_ALREADY_EXISTS": (2, "INVALID", 2),
+    }
+    assert column_of(validation.stored_findings(spark, output, batch_ids=[1]), "error_code") == ["EMAIL_MISSING"]
 
 
 def test_the_marts(spark, tmp_path):
@@ -119,7 +136,7 @@ def test_the_marts(spark, tmp_path):
             rows.counterparty(3, **entrepreneur),
         ],
         counterparty_signatories=[rows.signatory(n, firm) for n, firm in enumerate([1, 1, 2, 3])],
-        contract_documents=map(rows.document, [1, 2, 3, 4]),
+        contract_documents=[*map(rows.document, [1, 3, 4]), rows.document(2, document_type_code="ANNEX")],
         document_status_history=[
             rows.event(1, 1, "SENT"),
             rows.event(2, 1, "NEEDS_CORRECTION"),
@@ -150,8 +167,19 @@ def test_the_marts(spark, tmp_path):
         2: (False, ["mailing_address", "bank_account"], 0, 1),
         3: (False, [], 1, 1),
     }
-    named = by(marts.named_registry(session, folder), "document_id", "current_status_name", "generation_status_name")
-    assert (named[1], named[2]) == (("Требует правок", None), (None, "Ошибка"))
+    registry = shaped_rows(marts.named_registry, marts.named_registry(session, folder))
+    queue = shaped_rows(marts.named_generation_queue, marts.named_generation_queue(session, folder))
+    names = ("document_type_name", "current_status_name", "delivery_channel_name", "generation_status_name")
+    assert by(registry, "document_id", *names) == {
+        1: ("Договор", "Требует правок", "Электронный документооборот", None),
+        2: (None, None, None, "Ошибка"),
+        3: ("Договор", None, None, "Успешно"),
+        4: ("Договор", None, None, "Пропущено"),
+    }
+    assert by(queue, "document_id", "document_type_code", "document_type_name", "last_generation_status_name") == {
+        1: ("CONTRACT", "Договор", None),
+        2: ("ANNEX", None, "Ошибка"),
+    }
 
 
 def test_from_a_form_to_an_archived_contract_despite_a_stop(spark, tmp_path):
@@ -194,18 +222,3 @@ def test_from_a_form_to_an_archived_contract_despite_a_stop(spark, tmp_path):
     assert (stored["load_batches"].count(), stored["counterparties"].count()) == (1, 2)
     saved = output / "generated_documents/АБВ/Договоры/Договор АБВ-260529-3 (ТЛК).docx"
     assert read_docx(saved.read_bytes()) == "№ АБВ-260529-3 с Общество «Ёлка 2»"
-
-
-def test_pdf_is_the_default_format_and_replaces_an_older_file(spark, tmp_path):
-    number = rows.document(1)["document_number"]
-    requests = rows.in_sequence(*(rows.render(number, f) for f in ("pdf", None, "DOCX")), rows.render("?", "PDF"))
-    office = rows.small_office(contract_documents=[rows.document(1)], document_requests=requests)
-    saved = tmp_path / f"out/generated_documents/АБВ/Договоры/Договор {number} (Ёлка 1).pdf"
-    saved.parent.mkdir(parents=True)
-    saved.write_text("an older file")
-    outcomes = lifecycle.generate_pdf_documents(spark, write_export(tmp_path / "in", **office), str(tmp_path / "out"))
-    assert by(outcomes, "request_seq", "outcome") == {1: "SUCCESS", 2: "SUCCESS", 4: "UNKNOWN_DOCUMENT"}
-    assert read_pdf(saved.read_bytes())[0][:3] == ["АБВ", "", f"№ {number} с Общество «Ёлка 1»"]
-    assert list(saved.parent.iterdir()) == [saved]
-    log = Tables(spark, str(tmp_path / "out"))["document_generation_log"].select("generated_file_name", "generated_by")
-    assert_same_rows(log, [{"generated_file_name": saved.name, "generated_by": 1}] * 2)

@@ -1,5 +1,6 @@
 """Commits, shared folders, seeds and the tables that are kept up to date."""
 
+import csv
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -16,17 +17,28 @@ from deedbook.operators.presentation import COUNTERPARTY_HEADERS
 from deedbook.plans.admin import deployment, seeds
 from deedbook.plans.analytics.history import monthly_status_snapshots
 from deedbook.plans.counterparties.changes import upsert_counterparties
+from deedbook.plans.documents.lifecycle import create_documents
 from deedbook.plans.documents.requests import apply_requests
 from deedbook.plans.intake.imports import onboard_uploads
-from deedbook.plans.intake.validation import export_findings_report
-from deedbook.plans.registry.exports import export_completeness_report
+from deedbook.plans.intake.validation import classify_staged_rows, export_findings_report, validate_batches
+from deedbook.plans.registry import exports
 from deedbook.plans.registry.incremental import REGISTRY, refresh_registry
 from deedbook.session import in_background
 from deedbook.sources import folders, warehouse
+from deedbook.sources.id_marks import last_id_mark, marked_last_ids
 from deedbook.sources.reports import read_report
-from deedbook.sources.warehouse import Append, Merge, Tables, Warehouse
+from deedbook.sources.warehouse import Append, Merge, StaleTableError, Tables, Warehouse
 from tests.support import rows
-from tests.support.exports import assert_same_rows, column_of, rows_of, stated, write_export, write_table
+from tests.support.exports import (
+    assert_as_modelled,
+    assert_same_rows,
+    by,
+    column_of,
+    rows_of,
+    stated,
+    write_export,
+    write_table,
+)
 
 
 @pytest.fixture
@@ -59,6 +71,53 @@ def test_later_changes_win_also_after_folding_and_compaction(spark, office, tmp_
     assert usernames(Tables(spark, str(tmp_path / "in"))) == ["anna"]
 
 
+def test_appended_folders_stay_few(spark, office, monkeypatch):
+    monkeypatch.setattr(warehouse, "APPEND_FOLDING", 3)
+    for user_id in range(2, 21):
+        office.commit(Append("app_users", users(spark, someone=user_id)))
+    assert sorted(column_of(office["app_users"], "user_id")) == list(range(1, 21))
+    # The export's folder, and one for each unit in the digits of 19 in base 3.
+    assert len({file.rpartition("/")[0] for file in office["app_users"].inputFiles()}) == 4
+
+
+def test_a_marked_id_counts_until_another_job_changes_its_tables(spark, office):
+    office.commit(Append("app_users", users(spark, boris=2)), last_id_mark(office, "app_users", 50))
+    office.commit(Append("contract_links", office["contract_links"].limit(0)))
+    assert marked_last_ids(office, "app_users", "contract_links") == {"app_users": 50, "contract_links": 1}
+    office.commit(Append("app_users", users(spark, vera=70)))
+    assert marked_last_ids(office, "app_users") == {"app_users": 70}
+
+
+@pytest.mark.scenario
+@pytest.mark.parametrize("newer", ["another folder", "in"])
+def test_a_newer_export_is_taken_up_or_refused_aloud(spark, tmp_path, newer):
+    def export(name, *batches):
+        raw = [rows.raw(batch, batch, rows.company_form(batch)) for batch in batches]
+        return write_export(tmp_path / name, load_batches=map(rows.batch, batches), requisites_raw=raw)
+
+    folder, reports, state = export("in", 1), str(tmp_path / "reports"), str(tmp_path / "state")
+    classify_staged_rows(spark, folder, reports)
+    validate_batches(spark, folder, state)
+    folder = export(newer, 1, 2)
+    assert sorted(column_of(classify_staged_rows(spark, folder, reports), "raw_id")) == [1, 2]
+    with pytest.raises(StaleTableError, match="load_batches"):
+        validate_batches(spark, folder, state)
+
+
+@pytest.mark.scenario
+def test_deploying_again_shows_what_jobs_have_changed_since(spark, tmp_path):
+    office = rows.small_office(contract_documents=[rows.document(1)], document_requests=rows.in_sequence(rows.create()))
+    folder, output = write_export(tmp_path / "in", **office), str(tmp_path / "out")
+    deployment.deploy_warehouse(spark, folder, output, "again_")
+    assert spark.table("again_mart.contract_status").count() == 1
+    untouched = Tables(spark, output).location("counterparties")
+    create_documents(spark, folder, output)
+    counts = by(deployment.deploy_warehouse(spark, folder, output, "again_"), "object_name", "row_count")
+    assert (counts["contract_documents"], counts["contract_status"]) == (2, 2)
+    assert column_of(spark.table("again_mart.contract_status"), "mart_updated_at") == [datetime(2026, 1, 1)] * 2
+    assert Tables(spark, output).location("counterparties") == untouched
+
+
 def test_an_exported_table_may_be_partitioned(spark, office, tmp_path):
     office["app_users"].write.partitionBy("role_code").parquet(str(tmp_path / "split" / "app_users.parquet"))
     split = Warehouse(spark, str(tmp_path / "split"))
@@ -137,7 +196,7 @@ def test_seeding_templates_keeps_one_active_per_type_and_the_stored_file(spark,
         outcomes = column_of(seeds.upsert_templates(office, offered).orderBy("template_path"), "outcome")
         assert outcomes == ["UPDATED", "ACTIVE_CONFLICT", third, "ACTIVE_CONFLICT", "UNKNOWN_TYPE"]
     expected = [rows.template(1, **own), rows.template(3, "NEW_EDITION", **own) | {"template_id": 2}]
-    assert_same_rows(office["document_templates"], expected, ignoring=["legal_entity_id", "list_position"])
+    assert_as_modelled(office["document_templates"], expected, ignoring=["legal_entity_id", "list_position"])
 
 
 @pytest.mark.scenario
@@ -178,7 +237,7 @@ def test_merging_forms_is_audited_and_changes_nothing_the_second_time(sample):
         "IF(old_data IS NULL, 'INSERTED', 'UPDATED') AS change",
         "get_json_object(new_data, '$.full_name') AS full_name",
     )
-    assert_same_rows(audit, changed)
+    assert_as_modelled(audit, changed)
 
 
 def test_one_month_of_snapshots_is_replaced_alone(spark, tmp_path):
@@ -205,22 +264,77 @@ def test_a_refreshed_registry_equals_a_rebuild_without_the_older_log_rows(spark,
     assert_same_rows(registry, stated(awkward.folder, "mart_contract_status"))
 
 
+@pytest.mark.scenario
+def test_a_refreshed_registry_follows_documents_that_get_no_log_row(spark, tmp_path):
+    history, output = [rows.event(1, 4, "SENT"), rows.event(2, 1, "SIGNED")], str(tmp_path / "out")
+    before = map(rows.document, [1, 2, 3])
+    after = [rows.document(1, is_archived=True), *map(rows.document, [3, 4, 5])]
+    for name, documents in {"before": before, "after": after}.items():
+        office = rows.small_office(contract_documents=documents, document_status_history=history)
+        assert refresh_registry(spark, write_export(tmp_path / name, **office), output).isEmpty()
+    registry = Tables(spark, output)[REGISTRY].drop("status_history_id", "generation_id")
+    assert_same_rows(registry, stated(tmp_path / "after", "mart_contract_status"))
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "csv", "json"])
 def test_an_exported_report_reads_back_unchanged_and_in_order(spark, tmp_path, file_format):
     names = [None, "", ' "А", Б\\ ', "две\nстроки"]
     firms = [rows.counterparty(number, short_name=name) for number, name in enumerate(names, 1)]
     folder, output = write_export(tmp_path / "in", **rows.small_office(counterparties=firms)), str(tmp_path / "out")
-    report = export_completeness_report(spark, folder, output, file_format).orderBy("sort_position")
+    report = exports.export_completeness_report(spark, folder, output, file_format).orderBy("sort_position")
     expected = report.drop("sort_position").withColumnsRenamed(COUNTERPARTY_HEADERS)
     assert read_report(spark, output, expected.schema, file_format).collect() == expected.collect()
 
 
-def test_findings_are_exported_under_russian_headers(sample):
+def test_classified_rows_are_stored_in_two_tables(sample):
+    classified, written = stated(sample.folder, "classify_staged_rows"), sample.written(classify_staged_rows)
+    assert_same_rows(written["invalid_rows"], [row for row in classified if row["error_count"]])
+    assert_same_rows(written["importable_rows"], [row for row in classified if not row["error_count"]])
+
+
+def test_all_findings_of_open_batches_are_exported(sample):
     found = sample.result(export_findings_report)
-    assert_same_rows(found, stated(sample.folder, "findings_report"), ignoring=["error_message", "created_at"])
-    written = sample.spark.read.parquet(str(sample.output(export_findings_report)))
-    assert written.columns == ["Номер импорта", "Строка", "Поле", "Тип", "Код", "Описание", "Создано"]
-    assert_same_rows(written.toDF(*found[0]), found)
+    assert_as_modelled(found, stated(sample.folder, "findings_report"), ignoring=["error_message", "created_at"])
+    assert sample.spark.read.parquet(str(sample.output(export_findings_report))).count() == len(found)
+
+
+@pytest.mark.scenario
+def test_each_report_file_has_its_captions_and_order(spark, tmp_path):
+    office = rows.small_office(
+        load_batches=[rows.batch(7)],
+        requisites_raw=[rows.raw(1, 7, rows.company_form(2, email_address=None, kpp=None))],
+        contract_documents=[rows.document(1, "А"), rows.document(2, "Б", document_type_code="ANNEX")],
+        document_status_history=[rows.event(1, 1, "NEEDS_CORRECTION")],
+        document_generation_log=[rows.attempt(1, 1, "ERROR", error_message="Нет места")],
+    )
+    folder, noon = write_export(tmp_path / "in", **office), "2025-06-02 12:00:00.000000"
+
+    def lines(job):
+        job(spark, folder, str(tmp_path / job.__name__), "csv")
+        files = [file.read_text().splitlines() for file in sorted((tmp_path / job.__name__).glob("*.csv"))]
+        return [files[0][0], *(line for file in files for line in file[1:])]
+
+    assert lines(exports.export_registry_report) == [
+        "Документ,С кем заключается,От чьего имени,От какого числа,На каком этапе,С какого времени,Ход за нами,"
+        "Где взять готовый файл",
+        r"ANNEX № Б,Ёлка 1,АБВ,2025-06-02,\N,\N,нет,\N",
+        rf"Договор № А,Ёлка 1,АБВ,2025-06-02,Требует правок,{noon},да,\N",
+    ]
+    assert lines(exports.export_queue_report) == [
+        "Документ,С кем заключается,От чьего имени,Следующий шаг,По какому бланку,Когда пробовали,Что помешало",
+        r"ANNEX № Б,Ёлка 1,АБВ,Назначить бланк,\N,\N,\N",
+        f"Договор № А,Ёлка 1,АБВ,Устранить сбой и повторить,Бланк,{noon},Нет места",
+    ]
+    captions, *corrections = csv.reader(lines(export_findings_report))
+    assert captions == ["Присланный файл", "Анкета по счёту", "Пункт анкеты", "Что не так", "Что сделать"]
+    assert [(file, item, action) for file, _, item, _, action in corrections] == [
+        ("form.xlsx (загрузка 7)", "кпп", "Исправить и прислать заново"),
+        ("form.xlsx (загрузка 7)", "e-mail", "Проверить, исправлять не обязательно"),
+    ]
+    assert lines(exports.export_completeness_report)[0] == (
+        "ID,Тип,Форма,Сокр. наименование,Полное наименование,ИНН,Активных подписантов,Банковских счетов,Не хватает,"
+        "Готов к договору"
+    )
 
 
 def test_the_command_line_runs_a_job_with_options(spark, office, tmp_path, capsys):
