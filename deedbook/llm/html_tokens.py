@@ -12,10 +12,11 @@ from typing import NamedTuple
 # Kinds of HTML elements, by the HTML standard.
 RAW_TEXT = {"iframe", "noembed", "noframes", "noscript", "script", "style", "textarea", "title"}
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-BLOCKS = set(
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+BLOCKS = HEADINGS | set(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
-    footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol p pre section summary table
-    tbody td tfoot th thead tr ul""".split()
+    footer form head header hgroup hr html legend li main menu nav ol p pre section summary table tbody td tfoot th
+    thead tr ul""".split()
 )
 # The open elements that a start tag ends without an end tag, besides the paragraph that any block ends.
 IMPLIED_ENDS = {
@@ -40,6 +41,9 @@ DESCRIBING_WORDS = {"category", "has", "no", "tag", "with", "without"}
 
 TEXT, LINK_TEXT, GAP = "#text", "#link", "#gap"
 
+# How strongly an element claims to be the content. Holding a top heading adds to its claim.
+_MAIN, _ARTICLE, _TITLED = 1, 2, 2
+
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z)) | <[!?][^>]*+>?
     | <(/?)([a-zA-Z][^\s/>]*+) ((?:[^>=]++ | =\s*+(?:"[^"]*+"|'[^']*+')?+)*+) >?""",
@@ -70,7 +74,6 @@ class _Element(NamedTuple):
     name: str
     start: int
     is_furniture: bool
-    # How definitely the element is declared to be the content: 2 for an article, 1 for the main region.
     claim: int
     # How many main regions, top headings and paragraphs came before it.
     landmarks: tuple[int, int, int]
@@ -137,9 +140,14 @@ class _Reader:
         while self._open:
             self._close_innermost()
         before = [0, *accumulate(token.words for token in self._tokens)]
-        sized = [(claim, before[span.stop] - before[span.start], span) for claim, span in self._claims]
-        best = max((found for found in sized if found[1]), key=lambda found: found[:2], default=(range(0),))
-        return Page(self._tokens, best[-1])
+        articles = sum(rank == _ARTICLE for rank, _ in self._claims)
+        best, marked = (0, 0), range(0)
+        for rank, span in self._claims:
+            words = before[span.stop] - before[span.start]
+            is_teaser = rank == _ARTICLE and articles > 1 and 2 * words < before[-1]
+            if words and not is_teaser and (rank, words) > best:
+                best, marked = (rank, words), span
+        return Page(self._tokens, marked)
 
     def _close_innermost(self) -> str:
         element = self._open.pop()
@@ -155,7 +163,7 @@ class _Reader:
                 self._claims.pop()
             return element.name
         if element.claim:
-            self._claims.append((element.claim + 2 * bool(headings), range(element.start + 1, len(self._tokens))))
+            self._claims.append((element.claim + _TITLED * bool(headings), range(element.start + 1, len(self._tokens))))
         self._tokens.append(Token(f"/{element.name}"))
         return element.name
 
@@ -167,10 +175,12 @@ def _declarations(name: str, attributes: str) -> tuple[bool, int]:
     """Whether a start tag declares its element to be furniture, and its claim to be the content."""
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
     is_article = "article" in (name, values.get("role")) or values.get("itemprop") == "articleBody"
-    claim = 2 if is_article else int("main" in (name, values.get("role")))
+    claim = _ARTICLE if is_article else _MAIN * ("main" in (name, values.get("role")))
     if not values or name in ("html", "body", "main"):
         return name in FURNITURE_TAGS, claim
-    labels = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
+    # The id of a heading is usually made from its words, and says nothing about its purpose.
+    keys = ("class", "role") if name in HEADINGS else ("class", "id", "role")
+    labels = " ".join(values.get(key, "") for key in keys).split()
     worded = ([part.lower() for part in _NAME_PART.findall(label)] for label in labels)
     is_named = any(FURNITURE_WORDS.intersection(parts) and DESCRIBING_WORDS.isdisjoint(parts) for parts in worded)
     is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedbook.llm.html_tokens import BLOCKS, GAP, LINK_TEXT, TEXT, Page, Token, is_block_edge, read_page
+from deedbook.llm.html_tokens import BLOCKS, GAP, HEADINGS, LINK_TEXT, TEXT, Page, Token, is_block_edge, read_page
 from deedbook.llm.words import per_text
 
 # A weight for each zone and kind of token. The zone says whether the token lies in the element that its page marks
@@ -27,9 +27,10 @@ ZONES = ("inside", "outside", "unmarked")
 INLINE = "#inline"
 
 # The belief, before any labelled page is seen, that a token of each kind lies in the article.
-_PROSE_BLOCKS = set("blockquote dd dt figcaption figure h1 h2 h3 h4 h5 h6 p pre".split())
-PRIORS = {TEXT: 0.9, LINK_TEXT: 0.2, INLINE: 0.9, GAP: 0.9, "a": 0.6, "br": 0.9, "li": 0.6, "td": 0.6} | {
-    name: 0.9 if name in _PROSE_BLOCKS else 0.2 for name in sorted(BLOCKS - {"li", "td"})
+PRIORS = {
+    **dict.fromkeys([*BLOCKS, LINK_TEXT], 0.2),
+    **dict.fromkeys(["a", "li", "td"], 0.6),
+    **dict.fromkeys([TEXT, INLINE, GAP, *HEADINGS, "blockquote", "br", "dd", "dt", "figcaption", "p", "pre"], 0.9),
 }
 _TRUST_IN_MARKS = 0.98
 
@@ -46,8 +47,11 @@ def extract_main_text(pages: DataFrame, weights: Weights, name: str = "text") ->
 
 
 def label_by_markup(pages: DataFrame) -> DataFrame:
-    """Labelled pages at no cost: the ``html`` of those that mark their article, with its text as ``main_text``."""
-    marked_text = partial(_each_page, lambda page: _joined(page.tokens, page.marked))
+    """Labelled pages at no cost: the ``html`` of those that mark their article, with its text as ``main_text``.
+
+    Blocks of nothing but links at either end of the article are taken for menus and left out of the label.
+    """
+    marked_text = partial(_each_page, _marked_text)
     labelled = pages.select("html", per_text("html", "string", lambda: marked_text).alias("main_text"))
     return labelled.where("main_text <> ''")
 
@@ -114,6 +118,12 @@ def _main_text(weights: Weights, page: Page) -> str:
     return _joined(page.tokens, best_region(weights[zone, kind] * size for zone, kind, size in _features(page)))
 
 
+def _marked_text(page: Page) -> str:
+    is_prose = [token.kind in HEADINGS or token.kind == TEXT and token.words > 0 for token in page.tokens]
+    prose = [span for _, span in _blocks(page.tokens, page.marked) if any(is_prose[span.start : span.stop])]
+    return _joined(page.tokens, range(prose[0].start, prose[-1].stop)) if prose else ""
+
+
 def _features(page: Page) -> Iterator[tuple[str, str, int]]:
     """The zone, kind and size of each token. A run of text is as large as it has words."""
     elsewhere = "outside" if page.marked else "unmarked"

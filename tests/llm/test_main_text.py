@@ -32,6 +32,9 @@ CASES = {
     f"<article><p>Short</p></article><section id=comments><article><p>{prose(1, 90)}</article></section>": "Short",
     f"<div><p>{prose(2, 30)}</p></div><main><ul><li>a<li>b</ul><table><td>c<td>d</table></main>": "a\n\nb\n\nc\n\nd",
     "<form><div class='has-sidebar'><article><h1>T</h1><p>a<p>b</article><p hidden>c</div></form>": "T\n\na\n\nb",
+    f"<div><h2 id=social-policy>Policy</h2><p>{'word ' * 40}</div>" + "<article><a>Read on</a></article>" * 3: (
+        f"Policy\n\n{'word ' * 39}word"
+    ),
     "<article><p>Cut off in a <a href='x": "Cut off in a",
 }
 
@@ -83,6 +86,13 @@ def test_weights_from_labelled_pages_extract_held_out_pages_better_than_the_prio
     assert all((weight > 0) == (kind in (TEXT, LINK_TEXT)) for (_, kind), weight in learned.items())
 
 
+@pytest.mark.scenario
+def test_a_menu_that_a_site_puts_inside_its_articles_is_learned(spark):
+    page = "<article><h1><a>Title</a></h1><p>Body</p><ul><li><a>Older</a><li><a>Newer</a></ul></article>"
+    pages = frame(spark, [(page,)] * 30, "html string")
+    assert extract_main_text(pages, fit_weights(label_by_markup(pages))).first().text == "Title\n\nBody"
+
+
 @pytest.mark.scenario
 def test_the_job_returns_each_sample_article_though_fitted_on_a_few(spark):
     expected = []
