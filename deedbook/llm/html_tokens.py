@@ -118,6 +118,9 @@ class _Reader:
             self._tokens.append(Token(LINK_TEXT if self._depths["a"] else TEXT, text, len(text.split())))
 
     def start_tag(self, name: str, attributes: str) -> None:
+        # A title that links to its own page is no menu entry.
+        if name == "a" and self._depths["h1"]:
+            return
         ended = ("p", *IMPLIED_ENDS.get(name, ())) if name in BLOCKS else ()
         while self._open_blocks and self._open_blocks[-1] in ended:
             self.end_tag(self._open_blocks[-1])
@@ -130,11 +133,11 @@ class _Reader:
         self._tokens.append(Token(name, " " if name == "br" else ""))
 
     def end_tag(self, name: str) -> None:
-        if not self._depths[name]:
+        if self._depths[name]:
+            while self._close_innermost() != name:
+                pass
+        elif name in BLOCKS:
             self._tokens.append(Token(f"/{name}"))
-            return
-        while self._close_innermost() != name:
-            pass
 
     def finish(self) -> Page:
         while self._open:

@@ -119,7 +119,7 @@ def _main_text(weights: Weights, page: Page) -> str:
 
 
 def _marked_text(page: Page) -> str:
-    is_prose = [token.kind in HEADINGS or token.kind == TEXT and token.words > 0 for token in page.tokens]
+    is_prose = [token.kind == TEXT and token.words > 0 for token in page.tokens]
     prose = [span for _, span in _blocks(page.tokens, page.marked) if any(is_prose[span.start : span.stop])]
     return _joined(page.tokens, range(prose[0].start, prose[-1].stop)) if prose else ""
 
@@ -149,11 +149,14 @@ def _observations(page: Page, main_text: str) -> Counter:
     """Count tokens by zone, kind and whether they lie between the first and the last block of the label."""
     wanted = {" ".join(line.split()) for line in main_text.split("\n")}
     found = [span for text, span in _blocks(page.tokens, range(len(page.tokens))) if text in wanted]
-    found = [span for span in found if span.stop - 1 in page.marked] or found
-    start, stop = (found[0].start, found[-1].stop + 1) if found else (0, 0)
+    marked = [span for span in found if span.stop - 1 in page.marked]
+    start, stop = ((marked or found)[0].start, (marked or found)[-1].stop + 1) if found else (0, 0)
+    # Tags that merely wrap the text within its marked element belong to it.
+    if marked and not any(token.words for token in page.tokens[page.marked.start : start]):
+        start = page.marked.start
+    if marked and not any(token.words for token in page.tokens[stop : page.marked.stop]):
+        stop = page.marked.stop
     seen = Counter()
     for position, (zone, kind, size) in enumerate(_features(page)):
-        # Tags that merely wrap the text within its marked element say nothing about where the text ends.
-        if start <= position < stop or zone != "inside" or kind in (TEXT, LINK_TEXT):
-            seen[zone, kind, start <= position < stop] += size
+        seen[zone, kind, start <= position < stop] += size
     return seen
