@@ -77,7 +77,7 @@ def decide_creations(tables: Mapping[str, DataFrame], requests: DataFrame, as_of
     of each pair of parties also has their ``link`` as stored, and a ``link_rank`` that counts the new links so far.
     """
     resolved, count = materialize_and_measure(resolve_requests(tables, requests, as_of), "count(*)")
-    numbered = number_documents(resolved.where("outcome = 'RESOLVED'"), tables)
+    numbered = number_documents(resolved.where("outcome = 'RESOLVED'"), count, tables)
     decided = (
         resolved.selectExpr("* EXCEPT (outcome)", "IF(outcome = 'RESOLVED', 'PARENT_NOT_FOUND', outcome) AS rejection")
         .join(numbered.drop(*PAIR), "request_seq", "left")

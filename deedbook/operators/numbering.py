@@ -16,8 +16,8 @@ from deedbook.functions.sql import first_that_applies, lookup, matches
 from deedbook.model.codes import NUMBER_SUFFIXES
 from deedbook.model.tables import MAX_NUMBER_LENGTH
 from deedbook.operators.groups import first_per_group, skew_join
-from deedbook.operators.lineage import materialize_and_measure, union_all
-from deedbook.operators.sequences import number_rows, ordered_groups, running_total
+from deedbook.operators.lineage import materialize, materialize_and_measure, union_all
+from deedbook.operators.sequences import number_rows, ordered_groups, previous, running_total
 
 PAIR = ["legal_entity_id", "counterparty_id"]
 _PARENT = ["parent_document_number", *PAIR]
@@ -57,32 +57,33 @@ def with_parties(index: DataFrame, links: DataFrame) -> DataFrame:
     return skew_join(index, links.select("contract_id", *PAIR), "contract_id")
 
 
-def number_contracts(requests: DataFrame, index: DataFrame) -> DataFrame:
-    """The ``serial`` and ``document_number`` of each resolved CONTRACT request, given an index with the parties."""
+def number_contracts(requests: DataFrame, count: int, index: DataFrame) -> DataFrame:
+    """The ``serial`` and ``document_number`` of ``count`` resolved CONTRACT requests, given an index with parties."""
     contracts = _with_series(requests.where("document_type_code = 'CONTRACT'"))
-    known, count = materialize_and_measure(_bearing_on(contracts, index), "count(*)")
-    return _draw(_contract_claims(contracts, known), _used_serials(known), count)[0]
+    known, known_count = materialize_and_measure(_bearing_on(contracts, index), "count(*)")
+    return _draw(_contract_claims(contracts, known), _used_serials(known), count + known_count)[0]
 
 
-def number_documents(requests: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+def number_documents(requests: DataFrame, count: int, tables: Mapping[str, DataFrame]) -> DataFrame:
     """The ``outcome`` and ``document_number`` of each resolved request whose parent, if it needs one, exists.
 
     A stored parent is given as ``parent_document_id``, and one that an earlier request creates as ``parent_seq``.
-    The stored documents are narrowed at once to those that bear on the requests.
+    The stored documents are first narrowed to those that bear on the at most ``count`` requests.
     """
     requests, documents = _with_series(requests), tables["contract_documents"]
     known = with_parties(_bearing_on(requests, index_documents(documents)), tables["contract_links"])
-    known, count = materialize_and_measure(known, "count(*)")
+    known, known_count = materialize_and_measure(known, "count(*)")
     contracts = _contract_claims(requests.where("document_type_code = 'CONTRACT'"), known)
     children = _child_claims(requests.where("document_type_code <> 'CONTRACT'"), known, documents)
-    drawn, pending_count = _draw(union_all([contracts, children]), _used_serials(known), count)
+    drawn, pending_count = _draw(union_all([contracts, children]), _used_serials(known), count + known_count)
     numbered = drawn.where("NOT is_pending").selectExpr("*", "bigint(NULL) AS parent_seq")
     if pending_count:
-        numbered = union_all([numbered, _under_new_parents(drawn.where("is_pending"), pending_count, numbered)])
+        pending = _under_new_parents(drawn.where("is_pending"), pending_count, numbered, count)
+        numbered = union_all([numbered, pending])
     return numbered.select("request_seq", "outcome", "document_number", "parent_document_id", "parent_seq", *PAIR)
 
 
-def _under_new_parents(pending: DataFrame, count: int, settled: DataFrame) -> DataFrame:
+def _under_new_parents(pending: DataFrame, count: int, settled: DataFrame, total: int) -> DataFrame:
     """Number the claims whose parent is not stored, keeping those for which an earlier request creates it.
 
     Chains are not built level by level. All claims are numbered at once as if their parents existed, each pair of
@@ -95,9 +96,17 @@ def _under_new_parents(pending: DataFrame, count: int, settled: DataFrame) -> Da
         claims = pending.select("request_seq", "series", *_PARENT)
         ranked = number_rows(claims, "turn", ["request_seq"], ["series", *PAIR], count)
         numbered = ranked.join(offers, ["series", "turn"])
-        parents = union_all([settled, numbered]).where("outcome = 'CREATED'")
-        parents = parents.selectExpr("document_number AS parent_document_number", "request_seq AS parent_seq", *PAIR)
-        supported = numbered.join(parents, _PARENT).where("parent_seq < request_seq")
+        # Each claim stands once under its parent's number, and once under its own for its children to find.
+        own = "IF(outcome = 'CREATED', document_number, NULL)"
+        family = union_all(
+            [
+                _by_role(numbered, {"CHILD": "parent_document_number", "PARENT": own}, "*"),
+                _by_role(settled, {"PARENT": own}, "request_seq", *PAIR),
+            ]
+        )
+        family = ordered_groups(family, ["lookup", *PAIR], ["request_seq"], total + count, is_costly=True)
+        family = family.scan(parent_seq=previous("IF(role = 'PARENT', request_seq, NULL)")).rows
+        supported = family.where("role = 'CHILD' AND parent_seq IS NOT NULL")
         pending, remaining = materialize_and_measure(supported, "count(*)")
         if remaining in (0, count):
             return pending
@@ -160,18 +169,19 @@ def _used_serials(known: DataFrame) -> DataFrame:
     return known.where("role = 'USED'").selectExpr("lookup AS series", "serial").distinct()
 
 
-def _draw(claims: DataFrame, used: DataFrame, used_count: int) -> tuple[DataFrame, int]:
+def _draw(claims: DataFrame, used: DataFrame, largest: int) -> tuple[DataFrame, int]:
     """Give every claim its turn, serial, number and outcome, and count the claims whose parent is not stored.
 
     Two counters can feed one series: days a century apart print alike, and a stored number may occur twice.
     They are independent until one reaches a serial that the other has handed out, and act as one counter from
     then on. So such a series is kept up to its first collision, and the rest is drawn again.
     """
-    claims, claim_count, pending_count = materialize_and_measure(claims, "count(*)", "count_if(is_pending)")
-    drawn = _draw_independently(claims, used, claim_count + used_count)
+    drawn = _draw_independently(claims, used, largest)
     # A serial is drawn at most once per counter, so these windows are tiny.
     rival = "lag(start) OVER (PARTITION BY concat(series, ' ', serial), is_pending ORDER BY request_seq)"
-    drawn, collisions = materialize_and_measure(drawn.selectExpr("*", f"{rival} AS rival_start"), "count(rival_start)")
+    drawn, pending_count, collisions = materialize_and_measure(
+        drawn.selectExpr("*", f"{rival} AS rival_start"), "count_if(is_pending)", "count(rival_start)"
+    )
     if not collisions:
         return drawn, pending_count
 
@@ -182,8 +192,8 @@ def _draw(claims: DataFrame, used: DataFrame, used_count: int) -> tuple[DataFram
     kept = marked.where(f"NOT {is_void}").select(drawn.columns)
     merged = marked.where(is_void).withColumn("start", F.expr("IF(array_contains(starts, start), starts[0], start)"))
     used = used.unionByName(kept.where("NOT is_pending").select("series", "serial"))
-    used, used_count = materialize_and_measure(used.join(first, "series", "left_semi"), "count(*)")
-    redrawn, _ = _draw(merged.select(claims.columns), used, used_count)
+    used = materialize(used.join(first, "series", "left_semi"))
+    redrawn, _ = _draw(merged.select(claims.columns), used, largest)
     return kept.unionByName(redrawn), pending_count
 
 

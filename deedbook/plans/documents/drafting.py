@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deedbook.functions.sql import only_if
 from deedbook.operators import creation, numbering
 from deedbook.operators.ids import last_used_ids
-from deedbook.operators.lineage import materialize, materialize_and_measure
+from deedbook.operators.lineage import materialize_and_measure
 from deedbook.operators.marts import documents_with_parties
 from deedbook.operators.sequences import descending, number_rows
 from deedbook.plans.documents.requests import requests_of_kind
@@ -24,18 +24,19 @@ def resolve_document_requests(spark: SparkSession, folder: str) -> DataFrame:
 def number_contracts(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The number that each requested contract gets: the next free serial of its company and day."""
     tables = Tables(spark, folder)
-    resolved = materialize(_resolved(tables, as_of).where("outcome = 'RESOLVED' AND document_type_code = 'CONTRACT'"))
+    resolved = _resolved(tables, as_of).where("outcome = 'RESOLVED' AND document_type_code = 'CONTRACT'")
+    resolved, count = materialize_and_measure(resolved, "count(*)")
     index = numbering.with_parties(numbering.index_documents(tables["contract_documents"]), tables["contract_links"])
-    numbered = numbering.number_contracts(resolved, index)
+    numbered = numbering.number_contracts(resolved, count, index)
     return numbered.select("request_seq", "legal_entity_id", "document_date", "serial", "document_number")
 
 
 def number_child_documents(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The number that each requested addendum, edition or protocol gets, its parent stored or new, or why none."""
     tables = Tables(spark, folder)
-    resolved = materialize(_resolved(tables, as_of).where("outcome = 'RESOLVED'"))
+    resolved, count = materialize_and_measure(_resolved(tables, as_of).where("outcome = 'RESOLVED'"), "count(*)")
     children = resolved.where("document_type_code <> 'CONTRACT'").select("request_seq")
-    numbered = numbering.number_documents(resolved, tables)
+    numbered = numbering.number_documents(resolved, count, tables)
     return children.join(numbered, "request_seq", "left").selectExpr(
         "request_seq",
         "coalesce(outcome, 'PARENT_NOT_FOUND') AS outcome",

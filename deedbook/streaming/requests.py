@@ -73,9 +73,10 @@ def stream_number_contracts(
         requests = requests_of_kind(warehouse.unseen(rows, "numbered_contracts"), "CREATE")
         named = parties.join(rows.select("counterparty_inn").distinct(), "counterparty_inn", "left_semi")
         resolved = creation.resolve_requests(warehouse, requests, as_of, named).where("outcome = 'RESOLVED'")
+        resolved, count = materialize_and_measure(resolved, "count(*)")
         handed_out = warehouse["numbered_contracts"].selectExpr("*", "'CONTRACT' AS document_type_code")
         taken = union_all([index, numbering.index_documents(handed_out)])
-        return [Append("numbered_contracts", numbering.number_contracts(materialize(resolved), taken))]
+        return [Append("numbered_contracts", numbering.number_contracts(resolved, count, taken))]
 
     stream = read_stream(spark, "document_requests", folder, pace)
     stream = stream.where("request_kind = 'CREATE' AND document_type_code = 'CONTRACT'")
