@@ -21,11 +21,13 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from deedbook.llm.corpus import text_key
 from deedbook.llm.words import SPACE, WORD, Words, ngram_hashes, offsets, portions, ranges, runs, split_words
+from deedbook.operators.groups import skew_join
 from deedbook.session import shuffle_partitions
 
 _ANCHOR_WORDS = 5
@@ -46,12 +48,34 @@ def find_repeats(docs: DataFrame, window: int = 13, shard_bytes: int = 4 << 20,
     trim each other, and a row with a null id neither trims nor is trimmed. ``shard_bytes`` and ``crowded_above``,
     the number of occurrences from which an anchor is split up, affect only how the work is spread.
     """
-    total_bytes = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 0
-    count = max(shuffle_partitions(docs.sparkSession), -(-total_bytes // shard_bytes))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
+    piles = docs.groupBy(F.xxhash64("doc_id", "text")).agg(F.sum(size).alias("all"), F.max(size).alias("one"))
+    total_bytes, repeated_bytes = piles.select(F.sum("all"), F.max(F.col("all") - F.col("one"))).first()
+    count = max(shuffle_partitions(docs.sparkSession), -(-(total_bytes or 0) // shard_bytes))
+    if (repeated_bytes or 0) <= shard_bytes:
+        return _trim(docs, window, count, crowded_above)
+    # Rows with the same id and text share a shard. So many would overfill it, so one stands for them all.
+    keyed = docs.select(text_key("doc_id").alias("row_key"), "doc_id", "text", _other_columns())
+    trimmed = _trim(keyed.drop("others").distinct(), window, count, crowded_above)
+    trimmed = trimmed.selectExpr("others.row_key", "* EXCEPT (doc_id, others)")
+    return skew_join(keyed.drop("text"), trimmed, "row_key").drop("row_key")
+
+
+def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
+    """``docs`` with the texts that ``find_repeats`` leaves, and without the rows that lose all of their words."""
+    trimmed = find_repeats(docs, window).where("n_removed = 0 OR n_removed < n_words")
+    return trimmed.select(*(name if name == "text" else F.col("others")[name].alias(name) for name in docs.columns))
+
+
+def _other_columns() -> Column:
+    return F.struct("*").dropFields("text").alias("others")
+
+
+def _trim(docs: DataFrame, window: int, count: int, crowded_above: int) -> DataFrame:
     dealt = docs.select(
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).alias("shard"),
         F.col("doc_id").cast("long"),
-        F.struct("*").dropFields("text").alias("others"),
+        _other_columns(),
         "text",
     )
     shards = dealt.repartition("shard").groupBy("shard")
@@ -74,12 +98,6 @@ def find_repeats(docs: DataFrame, window: int = 13, shard_bytes: int = 4 << 20,
     return shards.cogroup(passages.groupBy("home")).applyInArrow(_trim_shard, result)
 
 
-def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
-    """``docs`` with the texts that ``find_repeats`` leaves, and without the rows that lose all of their words."""
-    trimmed = find_repeats(docs, window).where("n_removed = 0 OR n_removed < n_words")
-    return trimmed.select(*(name if name == "text" else F.col("others")[name].alias(name) for name in docs.columns))
-
-
 def _read_shard(shard: pa.Table) -> tuple[pa.Table, Words, np.ndarray]:
     """A shard's rows, words and ids, in an order that gives a word the same position in every step."""
     shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])

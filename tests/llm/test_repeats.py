@@ -33,6 +33,14 @@ def test_every_repeat_is_removed_however_the_work_is_spread(strained, crowded_ab
     assert outcome(trimmed) == bag(without_repeats(rows))
 
 
+def test_a_pile_of_equal_rows_that_would_overfill_a_shard(spark):
+    rows = [(1, prose(1, 20)), (3, prose(1, 40)), (None, None)] + [(2, prose(1, 30))] * 200
+    docs = corpora.with_clashing_columns(frame(spark, rows))
+    trimmed = find_repeats(docs, shard_bytes=5000)
+    assert outcome(trimmed) == bag(without_repeats(rows))
+    assert trimmed.dtypes == find_repeats(docs).dtypes
+
+
 def test_a_window_shorter_than_an_anchor(spark):
     rows = [(seed, prose(seed % 7, 5) + " " + prose(seed, 4)) for seed in range(30)]
     assert outcome(find_repeats(frame(spark, rows), window=3)) == bag(without_repeats(rows, 3))
