@@ -32,17 +32,18 @@ def assign_shards(docs: DataFrame, capacity: int | None = None, shards: int | No
 
     For a number of shards the capacity is an even share, and the last few groups that fit nowhere go to the emptiest
     shard, so sizes differ by no more than such a group. Shards stay empty only if there are fewer groups than shards.
-    Null texts are one group and have no bytes. Ids may be null or repeated, and repeated rows each get a slot.
+    A null text counts as an empty one. Ids may be null or repeated, and repeated rows each get a slot.
     """
     if (capacity is None) == (shards is None) or (capacity or shards or 0) < 1:
         raise ValueError("Give either a positive capacity or a positive number of shards.")
     content = F.coalesce("text", F.lit("")).cast("binary")
     size = (F.octet_length(content).cast("long") + ROW_OVERHEAD).alias("size")
     rows = materialize(docs.select("doc_id", size, F.crc32(content).alias("text_crc32"), text_key().alias("text_key")))
-    groups = materialize(rows.groupBy("text_key").agg(F.sum("size").alias("size")))
-    ranked = number_rows(groups, "rank", ["text_key"], by=["size"])
-    homes = ranked.join(_pack(groups, capacity, shards), ["size", "rank"]).select("text_key", "shard")
-    placed = number_rows(materialize(skew_join(rows, homes, "text_key")), "slot", ["text_key", "doc_id"], by=["shard"])
+    rows = rows.selectExpr("*", f"IF(size = {ROW_OVERHEAD}, X'', text_key) AS group_key")
+    groups = materialize(rows.groupBy("group_key").agg(F.sum("size").alias("size")))
+    ranked = number_rows(groups, "rank", ["group_key"], by=["size"])
+    homes = ranked.join(_pack(groups, capacity, shards), ["size", "rank"]).select("group_key", "shard")
+    placed = number_rows(materialize(skew_join(rows, homes, "group_key")), "slot", ["text_key", "doc_id"], by=["shard"])
     return placed.selectExpr("doc_id", "size", "text_crc32", "shard", "slot - 1 AS slot", "text_key")
 
 
