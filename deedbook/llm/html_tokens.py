@@ -52,6 +52,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to convert a number of thousands of digits.
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 _RAW_TEXT_END = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*+>?|\Z", re.IGNORECASE) for name in RAW_TEXT}
 
 
@@ -114,7 +116,7 @@ class _Reader:
 
     def add_text(self, raw: str) -> None:
         if raw:
-            text = html.unescape(raw)
+            text = html.unescape(_ENDLESS_NUMBER.sub("\ufffd", raw))
             self._tokens.append(Token(LINK_TEXT if self._depths["a"] else TEXT, text, len(text.split())))
 
     def start_tag(self, name: str, attributes: str) -> None:

@@ -19,7 +19,7 @@ LABELLED = "html string, main_text string"
 CASES = {
     None: "",
     "": "",
-    "bare  text": "bare text",
+    f"bare  text &#{'9' * 5000};": "bare text \ufffd",
     "<nav><a href=/>Home</a></nav><footer>All ours</footer>": "",
     "<title>T</title><script>a = '<p>x</p>'</script><style>p {}</style><p>a &amp; b&#33; &lt;p&gt;": "a & b! <p>",
     "<article><h1>One</h1><p>un<b>bro</b>ken<br>line\n\t two<p>x < y<!-- <p>no --></article>": (
