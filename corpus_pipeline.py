@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedbook.llm.bpe import decode_tokens, encode_texts, load_vocabulary
-from deedbook.llm.corpus import read_table, tokenizer_file
+from deedbook.llm.corpus import read_for_all_cores, read_table, tokenizer_file
 from deedbook.llm.decontamination import drop_contaminated, split_items
 from deedbook.llm.jobs import BYTE_TOKENIZER
 from deedbook.llm.near_duplicates import drop_near_duplicates
@@ -63,7 +63,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     Each stage is written as Parquet under ``output``, by default a new folder in the cluster's shared folder, and
     read again for the next.
     """
-    docs, target = read_table(spark, sf_dir, "documents"), output_folder(spark, output)
+    docs, target = read_for_all_cores(spark, sf_dir, "documents"), output_folder(spark, output)
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{target}/{name}.parquet")
         docs = read_table(spark, target, name)

@@ -6,12 +6,25 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deedbook.sources.folders import Folder
+
+_SMALL_FILE_BYTES = 64 << 20
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<name>.parquet`` of a folder on any file system that Spark can read."""
     return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
 
 
+def read_for_all_cores(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table whose rows are costly to work on. A few small files would keep few cores busy, so these are dealt out."""
+    table, cores = read_table(spark, folder, name), spark.sparkContext.defaultParallelism
+    files = len(table.inputFiles())
+    if 2 * files <= cores and Folder(spark, folder).stamp(f"{name}.parquet")[0] < files * _SMALL_FILE_BYTES:
+        return table.repartition(cores)
+    return table
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in the folder, by default the one that ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

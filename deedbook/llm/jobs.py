@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedbook.llm.bpe import decode_tokens, encode_texts, load_vocabulary
-from deedbook.llm.corpus import read_table, tokenizer_file
+from deedbook.llm.corpus import read_for_all_cores, read_table, tokenizer_file
 from deedbook.llm.decontamination import split_items, with_benchmark_matches
 from deedbook.llm.licenses import with_license_notices
 from deedbook.llm.main_text import extract_main_text, fit_weights, label_by_markup, sample_pages
@@ -26,14 +26,14 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 
 def repeated_passages(spark: SparkSession, folder: str, window: int = 13) -> DataFrame:
     """How many words of each document repeat a passage of an earlier one, and a checksum of the words that stay."""
-    trimmed = find_repeats(_texts(spark, folder), window)
+    trimmed = find_repeats(read_table(spark, folder, "documents").select("doc_id", "text"), window)
     kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), f"{SPACE}+", " "))
     return trimmed.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality counts, and whether it is normal for its language and source."""
-    return judge_quality(read_table(spark, folder, "documents")).drop("row_key")
+    return judge_quality(read_for_all_cores(spark, folder, "documents")).drop("row_key")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +62,7 @@ def token_round_trips(spark: SparkSession, folder: str, tokenizer: str | None =
 
 def page_texts(spark: SparkSession, folder: str, training_pages: int = 2000) -> DataFrame:
     """The main text of each web page. The weights are fitted on at most ``training_pages`` that mark their article."""
-    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    pages = read_for_all_cores(spark, folder, "pages").select("page_id", "url", "html")
     extracted = extract_main_text(pages, fit_weights(label_by_markup(sample_pages(pages, training_pages))))
     return extracted.selectExpr("page_id", "url", "text", "bigint(char_length(text)) AS n_chars")
 
@@ -85,7 +85,7 @@ def near_duplicate_classes(spark: SparkSession, folder: str, threshold: float =
 
 def balanced_shards(spark: SparkSession, folder: str, shards: int = 40, output: str | None = None) -> DataFrame:
     """Each document's place among shards of near-equal bytes. With ``output``, the shards are also written there."""
-    docs = _texts(spark, folder)
+    docs = read_table(spark, folder, "documents")
     placed = assign_shards(docs, shards=shards)
     if output:
         write_shards(docs, placed, output)
@@ -95,7 +95,7 @@ def balanced_shards(spark: SparkSession, folder: str, shards: int = 40, output:
 
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "documents").select("doc_id", "text")
+    return read_for_all_cores(spark, folder, "documents").select("doc_id", "text")
 
 
 def _checksums(token_ids: pa.Array) -> pa.Array:
