@@ -12,6 +12,7 @@ from typing import NamedTuple
 # Kinds of HTML elements, by the HTML standard.
 RAW_TEXT = {"iframe", "noembed", "noframes", "noscript", "script", "style", "textarea", "title"}
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+FORMATTING = set("b big code em font i s small strike strong tt u".split())
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 BLOCKS = HEADINGS | set(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
@@ -66,10 +67,11 @@ class Token(NamedTuple):
 
 
 class Page(NamedTuple):
-    """A page's tokens, and those inside the element that it marks as its article, if it marks one."""
+    """A page's tokens, and those inside the element that it marks as its article or main region, if it marks one."""
 
     tokens: list[Token]
     marked: range
+    marks_article: bool
 
 
 class _Element(NamedTuple):
@@ -126,8 +128,11 @@ class _Reader:
         ended = ("p", *IMPLIED_ENDS.get(name, ())) if name in BLOCKS else ()
         while self._open_blocks and self._open_blocks[-1] in ended:
             self.end_tag(self._open_blocks[-1])
-        if name not in VOID and not (attributes.endswith("/") and name not in BLOCKS and name != "a"):
-            self._open.append(_Element(name, len(self._tokens), *_declarations(name, attributes), self._landmarks()))
+        is_furniture, claim = _declarations(name, attributes)
+        is_empty = name in VOID or attributes.endswith("/") and name not in BLOCKS and name != "a"
+        # Plain formatting is often misnested, and its end must not end a block.
+        if not is_empty and (is_furniture or name not in FORMATTING):
+            self._open.append(_Element(name, len(self._tokens), is_furniture, claim, self._landmarks()))
             self._depths[name] += 1
             self._seen[name] += 1
             if name in BLOCKS:
@@ -152,7 +157,7 @@ class _Reader:
             is_teaser = rank == _ARTICLE and articles > 1 and 2 * words < before[-1]
             if words and not is_teaser and (rank, words) > best:
                 best, marked = (rank, words), span
-        return Page(self._tokens, marked)
+        return Page(self._tokens, marked, best[0] in (_ARTICLE, _ARTICLE + _TITLED))
 
     def _close_innermost(self) -> str:
         element = self._open.pop()

@@ -20,10 +20,10 @@ from deedbook.llm.html_tokens import BLOCKS, GAP, HEADINGS, LINK_TEXT, TEXT, Pag
 from deedbook.llm.words import per_text
 
 # A weight for each zone and kind of token. The zone says whether the token lies in the element that its page marks
-# as the article, outside it, or on a page that marks none.
+# as the article or as the main region, outside that element, or on a page that marks none.
 Weights = Mapping[tuple[str, str], float]
 
-ZONES = ("inside", "outside", "unmarked")
+ZONES = ("article", "main", "outside", "unmarked")
 INLINE = "#inline"
 
 # The belief, before any labelled page is seen, that a token of each kind lies in the article.
@@ -91,7 +91,7 @@ def fit_weights(labelled: DataFrame, prior_tokens: int = 20) -> Weights:
 
     weights = {}
     for kind, prior in PRIORS.items():
-        beliefs = _TRUST_IN_MARKS, 1 - _TRUST_IN_MARKS, (prior + estimate(ZONES, kind, prior)) / 2
+        beliefs = _TRUST_IN_MARKS, _TRUST_IN_MARKS, 1 - _TRUST_IN_MARKS, (prior + estimate(ZONES, kind, prior)) / 2
         for zone, belief in zip(ZONES, beliefs):
             chance = estimate([zone], kind, belief)
             weights[zone, kind] = chance if kind in (TEXT, LINK_TEXT) else math.log(chance)
@@ -126,11 +126,11 @@ def _marked_text(page: Page) -> str:
 
 def _features(page: Page) -> Iterator[tuple[str, str, int]]:
     """The zone, kind and size of each token. A run of text is as large as it has words."""
-    elsewhere = "outside" if page.marked else "unmarked"
+    inside, elsewhere = "article" if page.marks_article else "main", "outside" if page.marked else "unmarked"
     for position, token in enumerate(page.tokens):
         kind = token.kind.lstrip("/")
         size = token.words if kind in (TEXT, LINK_TEXT) else 1
-        yield "inside" if position in page.marked else elsewhere, kind if kind in PRIORS else INLINE, size
+        yield inside if position in page.marked else elsewhere, kind if kind in PRIORS else INLINE, size
 
 
 def _blocks(tokens: list[Token], region: range) -> Iterator[tuple[str, range]]:

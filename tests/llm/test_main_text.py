@@ -35,6 +35,7 @@ CASES = {
     f"<div><h2 id=social-policy>Policy</h2><p>{'word ' * 40}</div>" + "<article><a>Read on</a></article>" * 3: (
         f"Policy\n\n{'word ' * 39}word"
     ),
+    "<article><b><p>Bold</b> and plain</p></article>": "Bold and plain",
     "<article><p>Cut off in a <a href='x": "Cut off in a",
 }
 
