@@ -55,7 +55,7 @@ def _walk_blocks(contested: DataFrame, count: int) -> DataFrame:
     """Per batch, a certain winner that it is ``beaten_by``, and the first and last of its undecided rivals."""
     queued = ordered_groups(contested, ["inn"], ["load_batch_id"], count)
     queued = queued.scan(nearest_batch=previous("IF(can_win, load_batch_id, NULL)")).rows
-    lined_up = ordered_groups(materialize(queued), [], ["load_batch_id", "inn"], count)
+    lined_up = ordered_groups(queued, [], ["load_batch_id", "inn"], count, is_costly=True)
     lined_up = lined_up.scan(place=running_total(), batch_before=previous("load_batch_id")).rows
     blocks = lined_up.selectExpr("*", f"(place - 1) DIV {task_rows(contested.sparkSession)} AS block").groupBy("block")
     # A large batch spans several blocks, each of which has seen only some of its claims.
