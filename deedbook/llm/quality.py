@@ -4,8 +4,8 @@ What is normal differs by language and source: German words are long, and a foru
 So the quartiles of each signal are taken per language and source, and a document is rejected if it lies far outside
 them (Tukey's fences). Unlike a cut at a fixed percentile, that removes nothing from a group without outliers.
 
-The quartiles come from Greenwald-Khanna sketches, which are built in each task and then merged, so a source with a
-third of all rows shuffles only one small sketch per task.
+The quartiles come from mergeable sketches. Those of a language and of the whole corpus, which stand in for groups
+that are too small, are merged from the sketches of the sources.
 """
 
 from collections.abc import Sequence
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.functions.sql import quoted
+from deedbook.llm import quantile_sketch
 from deedbook.llm.corpus import text_key, without
 from deedbook.llm.words import WORD
 from deedbook.operators.lineage import materialize
@@ -25,8 +26,6 @@ REPEAT_WINDOW = 8
 SYMBOLS = "[#*$%&|<>]"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
-_SKETCH_ACCURACY = 2000
-
 
 class Signal(NamedTuple):
     """A ratio of a document's counts, and the sides on which it can be abnormal.
@@ -144,18 +143,18 @@ def _with_signals(counted: DataFrame) -> DataFrame:
 
 def _limits(measured: DataFrame, scopes: Sequence[str], fence: float, min_group_size: int) -> DataFrame:
     """The ``limits`` of each signal for every ``scope`` that is large enough, by its ``level`` among the scopes."""
-    in_scopes = measured.where("NOT base_failed").select("*", F.posexplode(F.array(*scopes)).alias("level", "scope"))
-    quartiles = in_scopes.groupBy("level", "scope").agg(
-        F.count("*").alias("size"),
-        *(F.percentile_approx(signal.name, [0.25, 0.75], _SKETCH_ACCURACY).alias(signal.name) for signal in SIGNALS),
-    )
+    values = measured.where("NOT base_failed").unpivot(scopes, [signal.name for signal in SIGNALS], "signal", "value")
+    finest = quantile_sketch.sketch(values, [*scopes, "signal"], "value")
+    key = ["level", "scope", "signal"]
+    merged = quantile_sketch.merge(finest.select("*", F.posexplode(F.array(*scopes)).alias("level", "scope")), key)
+    quartiles = quantile_sketch.quantiles(merged, key, lower=0.25, upper=0.75)
     fences = []
     for signal in SIGNALS:
-        lower, upper = F.col(signal.name)[0], F.col(signal.name)[1]
-        margin = fence * F.greatest(upper - lower, F.lit(signal.least_spread))
-        fences.append(F.struct((lower - margin).alias("low"), (upper + margin).alias("high")).alias(signal.name))
-    usable = quartiles.where(f"size >= {min_group_size} OR level = {len(scopes) - 1}")
-    return usable.select("level", "scope", F.struct(fences).alias("limits"))
+        margin = fence * F.greatest(F.col("upper") - F.col("lower"), F.lit(signal.least_spread))
+        ends = F.struct((F.col("lower") - margin).alias("low"), (F.col("upper") + margin).alias("high"))
+        fences.append(F.max(F.when(F.col("signal") == signal.name, ends)).alias(signal.name))
+    usable = quartiles.where(f"count >= {min_group_size} OR level = {len(scopes) - 1}")
+    return usable.groupBy("level", "scope").agg(F.struct(fences).alias("limits"))
 
 
 def _name_if_outside(signal: Signal) -> str:

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from deedbook.llm import jobs
+from deedbook.llm import jobs, quantile_sketch
 from deedbook.llm.quality import filter_quality, judge_quality
 from tests.llm import corpora
 from tests.llm.corpora import ODD_TEXTS, bag, frame, ngrams, prose, words_of
@@ -29,6 +29,17 @@ def starred(seed):
     return prose(seed, 80).replace(" ", "* ")
 
 
+def test_merged_sketches_equal_one_of_all_values_and_have_the_stated_error(spark):
+    pick = random.Random(0)
+    values = sorted([0.0] * 150 + [pick.lognormvariate(0, 5) for _ in range(850)])
+    rows = frame(spark, [(0, place % 7, value) for place, value in enumerate(values)], "g int, part int, v double")
+    merged = quantile_sketch.merge(quantile_sketch.sketch(rows, ["g", "part"], "v"), ["g"])
+    assert bag(merged.collect()) == bag(quantile_sketch.sketch(rows, ["g"], "v").collect())
+    found = quantile_sketch.quantiles(merged, ["g"], low=0.1, quarter=0.25, half=0.5, top=1).first()
+    expected = 1000, 0, values[249], values[499], values[999]
+    assert found[1:] == pytest.approx(expected, rel=quantile_sketch.RELATIVE_ERROR)
+
+
 def test_counts_equal_a_plain_count(strained):
     pick, twice = random.Random(0), prose(1, 15)
     texts = [" ".join(pick.choices("ab", k=size)) for size in range(5, 70, 3)]
