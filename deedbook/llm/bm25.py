@@ -5,7 +5,9 @@ reaches, and one threshold serves short and long entries alike.
 
 All posting lists are cut into blocks at the same entry numbers (Dimopoulos, Nepomnyachiy and Suel, "Optimizing Top-k
 Document Retrieval Strategies for Block-Max Indexes", 2013). The block-max test of many queries is then one array
-operation, and the cursors of a query move only through the blocks that pass it.
+operation, and the cursors of a query move only through the blocks that pass it. An entry's commonest terms, which
+nearly every query has and which weigh little, enter its block's bound as one constant. So a query touches only the
+blocks of its rarer terms, however many entries there are.
 """
 
 from bisect import bisect_left, bisect_right
@@ -21,6 +23,8 @@ from deedbook.llm.words import offsets, portions, ranges, runs
 K1, B = 1.2, 0.75
 
 BLOCK_ENTRIES = 4
+# The share of the threshold that the terms of an entry which count as common may add up to.
+_COMMON_SHARE = 0.55
 _BOUND_CELLS = 1 << 20
 # Sums of weights are rounded, and a bound must never fall short of the score that it bounds.
 _ROUNDING = 1e-9
@@ -36,10 +40,12 @@ class Index(NamedTuple):
     block_bounds: np.ndarray
     blocks: np.ndarray
     block_maxima: np.ndarray
+    common_weights: np.ndarray
+    threshold: float
 
 
-def build_index(terms: np.ndarray, lengths: np.ndarray, vocabulary_size: int) -> Index:
-    """Index at least one entry. ``terms`` holds the term numbers of all entries end to end."""
+def build_index(terms: np.ndarray, lengths: np.ndarray, vocabulary_size: int, threshold: float) -> Index:
+    """Index at least one entry for a positive threshold. ``terms`` holds all entries' term numbers end to end."""
     count = len(lengths)
     keys = terms.astype(np.int64) * count + np.repeat(np.arange(count), lengths)
     postings, frequencies = np.unique(keys, return_counts=True)
@@ -51,32 +57,35 @@ def build_index(terms: np.ndarray, lengths: np.ndarray, vocabulary_size: int) ->
     weights /= np.bincount(entries, weights)[entries]
     term_maxima = np.zeros(vocabulary_size)
     np.maximum.at(term_maxima, terms, weights)
-    firsts, _ = runs(terms, entries // BLOCK_ENTRIES)
-    block_bounds = offsets(np.bincount(terms[firsts], minlength=vocabulary_size))
-    blocks, block_maxima = entries[firsts] // BLOCK_ENTRIES, np.maximum.reduceat(weights, firsts)
-    return Index(offsets(holders), entries, weights, term_maxima, block_bounds, blocks, block_maxima)
-
-
-def search(index: Index, queries: np.ndarray, terms: np.ndarray, threshold: float) -> Iterator[tuple[int, int, float]]:
+    commonest_first = np.lexsort((-holders[terms], entries))
+    is_rare = np.empty(len(terms), bool)
+    # The weights of each entry add up to 1, so those of all earlier entries add up to its number.
+    is_rare[commonest_first] = weights[commonest_first].cumsum() - entries[commonest_first] > _COMMON_SHARE * threshold
+    common = np.maximum.reduceat(np.bincount(entries, weights * ~is_rare), np.arange(0, count, BLOCK_ENTRIES))
+    rare_terms, blocks = terms[is_rare], entries[is_rare] // BLOCK_ENTRIES
+    firsts, _ = runs(rare_terms, blocks)
+    bounds = offsets(np.bincount(rare_terms[firsts], minlength=vocabulary_size))
+    maxima = np.maximum.reduceat(weights[is_rare], firsts)
+    return Index(offsets(holders), entries, weights, term_maxima, bounds, blocks[firsts], maxima, common, threshold)
+
+
+def search(index: Index, queries: np.ndarray, terms: np.ndarray) -> Iterator[tuple[int, int, float]]:
     """Every query, entry and score that reaches the threshold. Query ``queries[i]`` has the term ``terms[i]``."""
-    threshold -= _ROUNDING
+    threshold = index.threshold - _ROUNDING
     keys = np.sort(queries.astype(np.int64) << 32 | terms)
     keys = keys[np.diff(keys, prepend=-1) > 0]
     queries, terms = keys >> 32, keys & 0xFFFFFFFF
-    firsts, lengths = runs(queries)
-    bounds, block_count = offsets(lengths), int(index.blocks.max()) + 1
-    spread = np.diff(index.block_bounds)[terms]
-    for part in portions(np.diff(offsets(spread)[bounds]) + block_count, _BOUND_CELLS):
+    bounds, spread = offsets(np.bincount(queries)), np.diff(index.block_bounds)[terms]
+    for part in portions(np.diff(offsets(spread)[bounds]), _BOUND_CELLS):
         own = slice(bounds[part.start], bounds[part.stop])
         cells = ranges(index.block_bounds[terms[own]], spread[own])
-        rows = np.repeat(np.repeat(np.arange(part.stop - part.start) * block_count, lengths[part]), spread[own])
-        ceilings = np.bincount(rows + index.blocks[cells], index.block_maxima[cells])
-        hopeful, blocks = np.divmod(np.flatnonzero(ceilings >= threshold), block_count)
+        touched, which = np.unique_inverse(np.repeat(queries[own], spread[own]) << 32 | index.blocks[cells])
+        ceilings = np.bincount(which, index.block_maxima[cells]) + index.common_weights[touched & 0xFFFFFFFF]
+        hopeful, blocks = np.divmod(touched[ceilings >= threshold], 1 << 32)
         for first, count in zip(*runs(hopeful)):
-            query = part.start + hopeful[first]
-            live_blocks = blocks[first : first + count].tolist()
+            query, live_blocks = int(hopeful[first]), blocks[first : first + count].tolist()
             for entry, score in _wand(index, terms[bounds[query] : bounds[query + 1]], live_blocks, threshold):
-                yield int(queries[firsts[query]]), entry, score
+                yield query, entry, score
 
 
 def _wand(index: Index, terms: np.ndarray, live_blocks: list[int], threshold: float) -> Iterator[tuple[int, float]]:

@@ -74,11 +74,11 @@ def with_benchmark_matches(
     """
     marked = docs.withColumn(name, F.array().cast(_MATCHES))
     for number, batch in enumerate(_batches(items, index_chars)):
-        if indexed := _index_items(batch):
+        if indexed := _index_items(batch, min_score):
             # Plain tuples, because a broadcast value is unpickled by class name and executors lack this package.
             plain = indexed.item_ids, tuple(indexed.words), indexed.entry_items, tuple(indexed.index)
             shared = docs.sparkSession.sparkContext.broadcast(plain)
-            found = per_text("text", _MATCHES, partial(_start_search, shared, min_score, min_overlap))
+            found = per_text("text", _MATCHES, partial(_start_search, shared, min_overlap))
             marked = (materialize(marked) if number else marked).withColumn(name, F.concat(name, found))
     return marked
 
@@ -101,7 +101,7 @@ def _batches(items: DataFrame, index_chars: int) -> Iterator[list[Row]]:
     yield batch
 
 
-def _index_items(batch: list[Row]) -> _Items | None:
+def _index_items(batch: list[Row], min_score: float) -> _Items | None:
     """Index each item whole, and also its question alone where a longer answer would drown it."""
     words = split_terms(pa.array([part for item in batch for part in (item.question, item.answer)], pa.string()))
     questions, answers = words.counts[0::2], words.counts[1::2]
@@ -115,16 +115,16 @@ def _index_items(batch: list[Row]) -> _Items | None:
     items, sizes, pieces = (np.repeat(column, pieces) for column in (items, sizes, pieces))
     starts, ends = sizes * piece // pieces, sizes * (piece + 1) // pieces
     terms = words.ids[ranges(words.bounds[2 * items] + starts, ends - starts)]
-    index = bm25.build_index(terms, ends - starts, len(words.vocabulary))
+    index = bm25.build_index(terms, ends - starts, len(words.vocabulary), min_score)
     return _Items([item.item_id for item in batch], words, items, index)
 
 
-def _start_search(shared: Broadcast, min_score: float, min_overlap: float) -> Callable:
+def _start_search(shared: Broadcast, min_overlap: float) -> Callable:
     item_ids, words, entry_items, index = shared.value
-    return partial(_match, _Items(item_ids, Words(*words), entry_items, bm25.Index(*index)), min_score, min_overlap)
+    return partial(_match, _Items(item_ids, Words(*words), entry_items, bm25.Index(*index)), min_overlap)
 
 
-def _match(items: _Items, min_score: float, min_overlap: float, texts: pa.Array) -> list[list[tuple]]:
+def _match(items: _Items, min_overlap: float, texts: pa.Array) -> list[list[tuple]]:
     words = split_terms(texts).numbered_as(items.words.vocabulary)
     passages = np.maximum(-(-words.counts // ENTRY_WORDS) - 1, 1)
     docs = np.repeat(np.arange(len(texts)), passages)
@@ -132,7 +132,7 @@ def _match(items: _Items, min_score: float, min_overlap: float, texts: pa.Array)
     lengths = np.minimum(2 * ENTRY_WORDS, words.bounds[docs + 1] - starts)
     queries, terms = np.repeat(np.arange(len(starts)), lengths), words.ids[ranges(starts, lengths)]
     best = [{} for _ in range(len(texts))]
-    for passage, entry, score in bm25.search(items.index, queries[terms >= 0], terms[terms >= 0], min_score):
+    for passage, entry, score in bm25.search(items.index, queries[terms >= 0], terms[terms >= 0]):
         doc, item = docs[passage], int(items.entry_items[entry])
         first, middle, last = items.words.bounds[2 * item : 2 * item + 3]
         begin = max(starts[passage] - (last - first), words.bounds[doc])

@@ -36,9 +36,9 @@ def test_wand_retrieves_exactly_the_entries_above_the_threshold(threshold, monke
         for size in (20, 60)
     )
     queries += entries[:5]
-    index = bm25.build_index(np.concatenate(entries), np.array(list(map(len, entries))), 150)
+    index = bm25.build_index(np.concatenate(entries), np.array(list(map(len, entries))), 150, threshold)
     numbers = np.repeat(np.arange(len(queries)) * 2, list(map(len, queries)))
-    hits = bm25.search(index, numbers, np.concatenate(queries), threshold)
+    hits = bm25.search(index, numbers, np.concatenate(queries))
     found = {(query, entry): score for query, entry, score in hits}
     expected = {
         (2 * number, entry): score
