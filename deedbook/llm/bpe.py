@@ -26,7 +26,7 @@ from tokenizers.pre_tokenizers import Split
 
 from deedbook.llm.words import SLICE_BYTES, offsets, per_text, portions
 
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 1_000_000
 _CACHED_WORD_CHARS = 64
 _MERGED = -1
 
@@ -35,8 +35,10 @@ class Vocabulary(NamedTuple):
     """A tokenizer file, in the form that encoding and decoding need."""
 
     byte_ids: list[int]
-    # The rank and the resulting id for each pair of ids that can merge.
-    merges: dict[tuple[int, int], tuple[int, int]]
+    # ``ranks[left][right]`` counts the merges from 1, and ``results[rank]`` is the id that a merge gives. The ranks
+    # have an empty last entry, for the symbols that have been merged away.
+    ranks: list[dict[int, int]]
+    results: list[int]
     added_tokens: dict[str, int]
     spellings: list[bytes]
 
@@ -47,14 +49,17 @@ def load_vocabulary(path: str) -> Vocabulary:
     if not _is_plain_byte_level(definition):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer.")
     ids, letters = definition["model"]["vocab"], _byte_letters()
-    pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in definition["model"]["merges"])
-    merges = {(ids[left], ids[right]): (rank, ids[left + right]) for rank, (left, right) in enumerate(pairs)}
+    ranks, results = [{} for _ in range(max(ids.values()) + 2)], [_MERGED]
+    for rank, merge in enumerate(definition["model"]["merges"], 1):
+        left, right = merge.split(" ") if isinstance(merge, str) else merge
+        ranks[ids[left]][ids[right]] = rank
+        results.append(ids[left + right])
     added = {token["content"]: token["id"] for token in definition["added_tokens"]}
     byte_of = {letter: byte for byte, letter in enumerate(letters)}
     spellings = [b""] * (max((ids | added).values()) + 1)
     for token, token_id in (ids | added).items():
         spellings[token_id] = bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode()
-    return Vocabulary([ids[letter] for letter in letters], merges, added, spellings)
+    return Vocabulary([ids[letter] for letter in letters], ranks, results, added, spellings)
 
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, name: str = "token_ids") -> DataFrame:
@@ -89,25 +94,27 @@ def decode_tokens(
     return rows.withColumn(name, F.arrow_udf(decode, "string")(ids))
 
 
-def merge_symbols(symbols: list[int], merges: dict[tuple[int, int], tuple[int, int]]) -> list[int]:
-    """Apply the merges to a word's symbols, the lowest rank first and the leftmost among equals."""
-    queue = [(*merge, at) for at, merge in enumerate(map(merges.get, zip(symbols, symbols[1:]))) if merge]
-    heapify(queue)
+def merge_symbols(symbols: list[int], ranks: list[dict[int, int]], results: list[int]) -> list[int]:
+    """Apply the merges of a ``Vocabulary`` to a word's symbols, the lowest rank first and the leftmost among equals."""
     # The last symbol is a sentinel that merges with nothing. Index -1 makes it precede the first one as well.
     symbols = [*symbols, _MERGED]
-    before, after = list(range(-1, len(symbols) - 1)), list(range(1, len(symbols) + 1))
+    size = len(symbols)
+    before, after = list(range(-1, size - 1)), list(range(1, size + 1))
+    # Rank and position are packed into one number, which compares faster than a pair.
+    queue = [rank * size + at for at in range(size - 2) if (rank := ranks[symbols[at]].get(symbols[at + 1]))]
+    heapify(queue)
     while queue:
-        rank, merged, at = heappop(queue)
+        rank, at = divmod(heappop(queue), size)
         partner = after[at]
-        if merges.get((symbols[at], symbols[partner])) != (rank, merged):
+        if ranks[symbols[at]].get(symbols[partner]) != rank:
             continue
+        merged, left, right = results[rank], before[at], after[partner]
         symbols[at], symbols[partner] = merged, _MERGED
-        left, right = before[at], after[partner]
         after[at], before[right] = right, at
-        if merge := merges.get((symbols[left], merged)):
-            heappush(queue, (*merge, left))
-        if merge := merges.get((merged, symbols[right])):
-            heappush(queue, (*merge, at))
+        if rank := ranks[symbols[left]].get(merged):
+            heappush(queue, rank * size + left)
+        if rank := ranks[merged].get(symbols[right]):
+            heappush(queue, rank * size + at)
     return [symbol for symbol in symbols if symbol != _MERGED]
 
 
@@ -132,15 +139,17 @@ class _Encoder(dict):
         return b"".join(parts)
 
     def __missing__(self, word: str) -> bytes:
-        byte_ids, merges, _, _ = self._vocabulary
-        ids = array("i")
-        for pre_token in self._pre_tokens(word):
-            ids.extend(merge_symbols([byte_ids[byte] for byte in pre_token.encode()], merges))
+        pre_tokens = self._pre_tokens(word)
+        if len(pre_tokens) > 1:
+            packed = b"".join(map(self.__getitem__, pre_tokens))
+        else:
+            byte_ids, ranks, results, _, _ = self._vocabulary
+            packed = array("i", merge_symbols([byte_ids[byte] for byte in word.encode()], ranks, results)).tobytes()
         if len(self) >= _CACHED_WORDS:
             self.clear()
         if len(word) <= _CACHED_WORD_CHARS:
-            self[word] = ids.tobytes()
-        return ids.tobytes()
+            self[word] = packed
+        return packed
 
 
 def _start_encoding(shared: Broadcast, classes: tuple[str, str, str]) -> Callable:

@@ -1,6 +1,7 @@
 """Each corpus operator applied, with its production settings, to a whole table of a folder."""
 
 import hashlib
+from collections.abc import Iterator
 from itertools import pairwise
 
 import pyarrow as pa
@@ -98,7 +99,8 @@ def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_for_all_cores(spark, folder, "documents").select("doc_id", "text")
 
 
-def _checksums(token_ids: pa.Array) -> pa.Array:
+def _checksums(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """The SHA-256 of each list's ids as little-endian unsigned 32-bit integers."""
-    ids, bounds = token_ids.values.to_numpy().astype("<u4"), token_ids.offsets.to_pylist()
-    return pa.array([hashlib.sha256(ids[start:end]).hexdigest() for start, end in pairwise(bounds)], pa.string())
+    for lists in batches:
+        ids, bounds = lists.values.to_numpy().astype("<u4"), lists.offsets.to_pylist()
+        yield pa.array([hashlib.sha256(ids[start:end]).hexdigest() for start, end in pairwise(bounds)], pa.string())

@@ -5,6 +5,7 @@ import random
 import struct
 import sys
 from array import array
+from collections import defaultdict
 from functools import cache
 
 import pytest
@@ -85,9 +86,15 @@ def test_characters_of_all_planes_are_classed_as_the_library_does():
 
 
 def test_a_stale_entry_is_skipped_and_equal_ranks_merge_from_the_left():
-    assert bpe.merge_symbols([1, 2, 3], {(2, 3): (0, 23), (1, 2): (1, 12)}) == [1, 23]
-    assert bpe.merge_symbols([1] * 5, {(1, 1): (0, 11), (11, 11): (1, 1111)}) == [1111, 1]
-    assert bpe.merge_symbols([], {}) == []
+    def merged(symbols, *merges):
+        ranks = defaultdict(dict)
+        for rank, (left, right, _) in enumerate(merges, 1):
+            ranks[left][right] = rank
+        return bpe.merge_symbols(symbols, ranks, [None, *(result for _, _, result in merges)])
+
+    assert merged([1, 2, 3], (2, 3, 23), (1, 2, 12)) == [1, 23]
+    assert merged([1] * 5, (1, 1, 11), (11, 11, 1111)) == [1111, 1]
+    assert merged([]) == []
 
 
 def test_another_kind_of_tokenizer_is_refused():
