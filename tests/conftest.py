@@ -54,7 +54,7 @@ def sample(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def awkward(strained, tmp_path_factory):
     folder = write_export(tmp_path_factory.mktemp("awkward"), **awkward_tables())
-    stored_twice = [["document_number"], ["legal_entity_id", "counterparty_id"]]
+    stored_twice = [["username"], ["document_number"], ["legal_entity_id", "counterparty_id"]]
     export = Export(strained, folder, tmp_path_factory.mktemp("from-awkward"), stored_twice)
     yield export
     export.close()
