@@ -6,9 +6,12 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deedbook.operators.lineage import materialize_and_measure
 from deedbook.sources.folders import Folder
 
 _SMALL_FILE_BYTES = 64 << 20
+# So many keys of sixteen bytes are 8 MB.
+_BROADCAST_KEYS = 500_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -37,10 +40,14 @@ def text_key(*other_columns: str) -> Column:
 
 
 def without(docs: DataFrame, key: Column, unwanted_keys: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose key is not in the one column of ``unwanted_keys``."""
+    """The rows of ``docs``, with all their columns, whose key is not in the one column of ``unwanted_keys``.
+
+    The keys are counted first. If they are few they travel to the texts, which are then not shuffled.
+    """
     name = unused_name()
-    kept = docs.withColumn(name, key).join(unwanted_keys.toDF(name), name, "left_anti")
-    return kept.drop(name)
+    unwanted, count = materialize_and_measure(unwanted_keys.toDF(name).distinct(), "count(*)")
+    unwanted = F.broadcast(unwanted) if count <= _BROADCAST_KEYS else unwanted
+    return docs.withColumn(name, key).join(unwanted, name, "left_anti").drop(name)
 
 
 def unused_name() -> str:

@@ -88,8 +88,8 @@ def judge_quality(
 
 def filter_quality(docs: DataFrame, groups: Sequence[str] = ("lang", "source"), **options) -> DataFrame:
     """The rows of ``docs``, unchanged, that ``judge_quality`` keeps."""
-    rejected = judge_quality(docs, groups, **options).where("NOT kept").select("row_key").distinct()
-    return without(docs, text_key(*groups), materialize(rejected))
+    rejected = judge_quality(docs, groups, **options).where("NOT kept").select("row_key")
+    return without(docs, text_key(*groups), rejected)
 
 
 def _with_counts(docs: DataFrame) -> DataFrame:
