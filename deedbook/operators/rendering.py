@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.functions import naming
-from deedbook.functions.sql import exprs, first_that_applies, one_of, only_if, timestamp
+from deedbook.functions.sql import first_that_applies, one_of, only_if, timestamp
 from deedbook.model.codes import GENERATION_STATUSES
 from deedbook.model.form import BANK_FIELDS, SIGNATORY_FIELDS
 from deedbook.model.tables import MAX_FILE_NAME_LENGTH
 from deedbook.operators.groups import first_per_group, skew_join
-from deedbook.operators.lineage import materialize
+from deedbook.operators.lineage import materialize, union_all
 from deedbook.operators.marts import active_templates, documents_with_parties
 from deedbook.operators.parties import named_by, with_document, with_user_id
 from deedbook.sources.document_files import SAVING_ORDER, TEMPLATE_KEY, render_files
@@ -108,14 +108,17 @@ def render_documents(tables: Mapping[str, DataFrame], documents: DataFrame, fold
     return materialize(rendered.selectExpr("*", status))
 
 
-def file_clashes(attempts: DataFrame, as_of: datetime) -> DataFrame:
-    """The rendered documents whose file another one replaced in the same run, each with that ``saved_document_id``."""
-    saved = attempts.where("generation_status_code = 'SUCCESS'")
+def file_clashes(attempts: DataFrame, log: DataFrame, as_of: datetime) -> DataFrame:
+    """The documents whose file holds another one after these attempts, each with that ``saved_document_id``.
+
+    A replaced document was saved by one of the attempts themselves or, as the stored ``log`` shows, by an earlier run.
+    """
+    succeeded, path = "generation_status_code = 'SUCCESS'", "generated_file_path"
     last = f"max(struct({', '.join(SAVING_ORDER)})).document_id AS saved_document_id"
-    shared = saved.groupBy("generated_file_path").agg(*exprs(last, "count(*) AS documents")).where("documents > 1")
-    replaced = saved.join(shared, "generated_file_path").where("document_id <> saved_document_id")
-    found_at = f"{timestamp(as_of)} AS found_at"
-    return replaced.selectExpr("generated_file_path", "document_id", "saved_document_id", found_at)
+    saved = attempts.where(succeeded).groupBy(path).agg(F.expr(last))
+    claimants = union_all(rows.where(succeeded).select(path, "document_id") for rows in (attempts, log))
+    replaced = skew_join(claimants, saved, path, "inner").where("document_id <> saved_document_id").distinct()
+    return replaced.selectExpr("*", f"{timestamp(as_of)} AS found_at")
 
 
 def decide_render_requests(

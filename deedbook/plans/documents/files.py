@@ -44,7 +44,8 @@ def render_queued_documents(
     numbered = assign_ids(attempts, "generation_id", last_ids.result()[LOG], ["document_id"], count)
     # Behind a stored attempt of a later date, a success would leave its document in the queue for good.
     logged = stamped(warehouse, LOG, numbered, as_of, after_stored=True)
-    warehouse.commit(Append(LOG, logged), Append("file_clashes", rendering.file_clashes(attempts, as_of)))
+    clashes = rendering.file_clashes(attempts, warehouse[LOG], as_of)
+    warehouse.commit(Append(LOG, logged), Append("file_clashes", clashes))
     worked_off = queue.select("document_id", "queue_reason").join(attempts, "document_id", "left")
     return worked_off.selectExpr(
         "document_id",

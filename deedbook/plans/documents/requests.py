@@ -117,7 +117,7 @@ def apply_requests(
     changes = [Append(ledger.rejections, effects.rejections(outcomes, as_of)), *(effect.change for effect in made)]
     for attempts in (part.attempts for part in decided if part.attempts is not None):
         numbered = skew_join(numbered, attempts.select(*rendering.ATTEMPT_KEY, "body_text"), rendering.ATTEMPT_KEY)
-        changes.append(Append("file_clashes", rendering.file_clashes(attempts, as_of)))
+        changes.append(Append("file_clashes", rendering.file_clashes(attempts, warehouse[LOG], as_of)))
     if audited:
         trail = effects.audit_trail(made, outcomes, as_of)
         changes.append(effects.append_to_audit_log(warehouse, trail, ["request_seq", "table_name"]))

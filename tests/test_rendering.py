@@ -61,6 +61,22 @@ def test_of_documents_with_one_path_the_last_is_saved_and_the_clash_recorded(spa
     assert by(Tables(spark, output)["file_clashes"], "document_id", "saved_document_id") == {1: 3, 2: 3}
 
 
+@pytest.mark.parametrize(
+    "first, second, requested, clashes",
+    [
+        (generate_documents, render_queued_documents, "А_1", [(2, 1)]),
+        (render_queued_documents, generate_documents, "А/1", [(1, 2), (2, 1)]),
+    ],
+)
+def test_replacing_the_file_of_an_earlier_run_is_recorded(spark, tmp_path, first, second, requested, clashes):
+    folder, output = office(tmp_path, ["А/1", "А_1", "Б"], *map(rows.render, [requested, requested, "Б"]))
+    first(spark, folder, output)
+    second(spark, folder, output)
+    assert read_docx((tmp_path / CONTRACTS / "Договор А_1 (Ёлка 1).docx").read_bytes()).startswith("№ А/1")
+    recorded = Tables(spark, output)["file_clashes"].select("document_id", "saved_document_id")
+    assert sorted(recorded.collect()) == clashes
+
+
 def test_a_name_that_no_file_can_have_fails_alone(spark, tmp_path):
     outcomes = render_queued_documents(spark, *office(tmp_path, ["А", "Б\0"]))
     assert by(outcomes, "document_id", "body_text") == {1: "№ А с Общество «Ёлка 1»", 2: None}
