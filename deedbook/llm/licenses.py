@@ -43,6 +43,7 @@ class _Catalog(NamedTuple):
 
     licenses: list[str]
     bigram_sets: list[set[int]]
+    word_counts: list[int]
     vocabulary: pa.Array
     bigrams: np.ndarray
     holder_bounds: np.ndarray
@@ -52,7 +53,8 @@ class _Catalog(NamedTuple):
 def load_templates(folder: str | Path = TEMPLATE_FOLDER) -> list[Template]:
     """Read one ``<SPDX identifier>.txt`` per license, whose wordings are separated by lines of ``---``.
 
-    Each license is also known by its ``SPDX-License-Identifier`` tag.
+    A wording is a notice, a short license in full, or a passage that only one long license has. Each license is also
+    known by its ``SPDX-License-Identifier`` tag.
     """
     return [
         Template(file.stem, text)
@@ -68,8 +70,9 @@ def with_license_notices(
 
     A notice is a struct of ``license``, ``dice`` and the character offsets ``start`` and ``end``. Case, punctuation,
     line breaks and British spellings do not matter. Of notices that overlap, the one stays that agrees with its
-    template in the most bigrams beyond those in which it differs; ties go to the earlier one, then to the license
-    that sorts first. Null and empty texts have no notices, and every row is scanned on its own.
+    template in the most bigrams beyond those in which it differs; ties go to the one nearest to its template's
+    length, then to the earlier one, then to the license that sorts first. Null and empty texts have no notices, and
+    every row is scanned on its own.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must lie in (0, 1].")
@@ -97,7 +100,8 @@ def _catalog(templates: Sequence[Template]) -> _Catalog:
     bigrams, holders = np.array(held, np.int64).reshape(-1, 2).T
     firsts, lengths = runs(bigrams)
     licenses, sets = [templates[template].license for template in order], [sets[template] for template in order]
-    return _Catalog(licenses, sets, words.vocabulary, bigrams[firsts], offsets(lengths), holders)
+    word_counts = words.counts[order].tolist()
+    return _Catalog(licenses, sets, word_counts, words.vocabulary, bigrams[firsts], offsets(lengths), holders)
 
 
 def _scan(catalog: _Catalog, threshold: float, texts: pa.Array) -> list[list[tuple]]:
@@ -146,7 +150,9 @@ def _matches(
             shared = len(bigrams & catalog.bigram_sets[template])
             if (dice := 2 * shared / (len(bigrams) + size)) >= threshold:
                 differing = len(bigrams) + size - 2 * shared
-                yield differing - shared, start, stop, catalog.licenses[template], dice
+                # A last line that only repeats earlier bigrams changes no set, yet it belongs to the notice.
+                length_gap = abs(bounds[stop] - bounds[start] - catalog.word_counts[template])
+                yield (differing - shared, length_gap), start, stop, catalog.licenses[template], dice
 
 
 def _candidates(codes: np.ndarray, bounds: list[int], largest: float) -> Iterator[tuple[int, int, set[int]]]:
