@@ -43,6 +43,21 @@ def test_reworded_repeated_and_absent_notices(spark):
     assert scan(spark, ["All rights reserved."], templates=[]) == [[]]
 
 
+def test_a_license_file_without_a_notice_and_an_older_version_get_their_own_names(spark):
+    heading = """
+                     Apache License
+               Version 2.0, January 2004
+            https://www.apache.org/licenses/
+
+        TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION
+    """
+    older = """Permission is granted to copy, distribute and/or modify this manual under the terms of the GNU Free
+        Documentation License, Version 1.2 or any later version published by the Free Software Foundation; with no
+        Invariant Sections, no Front-Cover Texts and no Back-Cover Texts."""
+    found = scan(spark, [heading + prose(1, 1500), older])
+    assert [[notice.license for notice in notices] for notices in found] == [["Apache-2.0"], ["GFDL-1.2"]]
+
+
 def test_size_bounds_lose_no_match(spark):
     pick = random.Random(0)
     templates = [Template(f"L{size}", " ".join(prose(size, size).split())) for size in range(3, 40, 3)]
