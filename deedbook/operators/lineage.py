@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from deedbook.sources.folders import scratch_folder
+from deedbook.sources.folders import Scratch, scratch_folder, shared_root
 
 
 def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
@@ -34,6 +34,22 @@ def materialize_by(rows: DataFrame, *key: str) -> DataFrame:
     return materialize(rows.orderBy(*key))
 
 
+class LoopState:
+    """A large table that each pass of a loop rewrites. Only the newest version is kept on disk."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        self.rows, self._scratch = rows, None
+
+    def advance(self, rows: DataFrame) -> None:
+        """Write the next version, which may be computed from ``self.rows``, and then remove the last."""
+        spark = rows.sparkSession
+        scratch = Scratch(spark, shared_root(spark))
+        rows.write.parquet(f"{scratch}/rows")
+        if self._scratch:
+            self._scratch.remove()
+        self.rows, self._scratch = spark.read.schema(rows.schema).parquet(f"{scratch}/rows"), scratch
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. A column that a part lacks is null in its rows."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)

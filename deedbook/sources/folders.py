@@ -93,7 +93,7 @@ def scratch_folder(spark: SparkSession) -> str:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the intermediate results that this thread makes inside the block, so that endless jobs leave none."""
-    context, scratch = spark.sparkContext, _Scratch(spark, shared_root(spark))
+    context, scratch = spark.sparkContext, Scratch(spark, shared_root(spark))
     outer = context.getLocalProperty(_SCOPE_PROPERTY)
     context.setLocalProperty(_SCOPE_PROPERTY, str(scratch))
     try:
@@ -103,7 +103,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         scratch.remove()
 
 
-class _Scratch(Folder):
+class Scratch(Folder):
     """A new folder under a random name. These are the only folders that the library ever removes."""
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
@@ -112,10 +112,11 @@ class _Scratch(Folder):
         self._files.deleteOnExit(self._path)
 
     def remove(self) -> None:
+        """Remove the folder now rather than when the application ends."""
         self._files.delete(self._path, True)
         self._files.cancelDeleteOnExit(self._path)
 
 
 @lru_cache(maxsize=16)
 def _session_scratch(spark: SparkSession, parent: str) -> str:
-    return str(_Scratch(spark, parent))
+    return str(Scratch(spark, parent))
