@@ -5,10 +5,12 @@ from collections.abc import Iterator
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedbook.llm.bpe import decode_tokens, encode_texts, load_vocabulary
+from deedbook.llm.chosen_paths import find_components
+from deedbook.llm.clustering import cluster_vectors
 from deedbook.llm.corpus import read_for_all_cores, read_table, tokenizer_file
 from deedbook.llm.decontamination import split_items, with_benchmark_matches
 from deedbook.llm.licenses import with_license_notices
@@ -19,7 +21,10 @@ from deedbook.llm.quotations import format_chats, link_replies
 from deedbook.llm.repeats import find_repeats
 from deedbook.llm.sharding import assign_shards, write_shards
 from deedbook.llm.token_counts import count_tokens
+from deedbook.llm.vectors import is_finite, quantized
+from deedbook.llm.whitening import Moments, fit_whitening, identity_error, whiten
 from deedbook.llm.words import SPACE
+from deedbook.operators.lineage import materialize
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -95,6 +100,66 @@ def balanced_shards(spark: SparkSession, folder: str, shards: int = 40, output:
     return placed.selectExpr("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
+def whitened_embeddings(spark: SparkSession, folder: str, components: int = 4) -> DataFrame:
+    """Each finite embedding's whitened coordinate on each leading component, in steps of 1/256.
+
+    The fit counts each distinct vector once, so that a pile of copies does not become a component. Of these ``n``
+    vectors with the sum ``S``, a vector ``x`` has the ``deviation`` ``|n * x - S|^2``, or null if no long can hold it.
+    ``explained`` is the component's share of the variance, and ``identity_error`` tells how white the result is.
+    """
+    vectors = _quantized_embeddings(spark, folder)
+    distinct = materialize(vectors.select("vector").distinct())
+    model = fit_whitening(distinct, components, "vector")
+    error = identity_error(materialize(whiten(distinct, model, "vector").select("whitened")))
+    whitened = whiten(vectors, model, "vector").withColumn("deviation", _deviation(model.moments))
+    shares = F.lit(model.explained.tolist()).cast("array<double>")
+    return whitened.select("*", F.posexplode(shares).alias("place", "explained")).select(
+        "vec_id",
+        F.expr("place + 1 AS component"),
+        F.lit(model.moments.count).cast("long").alias("n"),
+        "deviation",
+        F.expr("whitened[place] AS whitened"),
+        "explained",
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def near_duplicate_components(spark: SparkSession, folder: str, shingle: int = 3, threshold: float = 0.85) -> DataFrame:
+    """Each document's component of near duplicates, and whether it is the one of them that is kept."""
+    return find_components(_texts(spark, folder), shingle, threshold).drop("row_key")
+
+
+def embedding_clusters(
+    spark: SparkSession, folder: str, dimension: int = 64, clusters: int = 40, rounds: int = 5, seed: int = 2
+) -> DataFrame:
+    """Each finite embedding's cluster and squared distance from its centroid, in steps of 1/256.
+
+    The distances are summed per cluster and over all, or null if no long can hold the sum. ``centroid_sha256`` is the
+    checksum of the centroid's components, joined by commas.
+    """
+    assignments, centroids = cluster_vectors(_quantized_embeddings(spark, folder), dimension, clusters, rounds, seed)
+    spreads = dict(assignments.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(28)"))).collect())
+    inertias = [str(spreads.get(cluster, 0)) for cluster in range(len(centroids))]
+    checksums = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in centroids.tolist()]
+    return assignments.select(
+        "*",
+        F.get(F.lit(inertias).try_cast("array<long>"), "cluster").alias("cluster_inertia"),
+        F.lit(str(sum(map(int, inertias)))).try_cast("long").alias("inertia"),
+        F.get(F.lit(checksums).cast("array<string>"), "cluster").alias("centroid_sha256"),
+    )
+
+
+def _quantized_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    finite = read_table(spark, folder, "embeddings").where(is_finite("embedding"))
+    return finite.select("vec_id", quantized("embedding").alias("vector"))
+
+
+def _deviation(moments: Moments) -> Column:
+    sums = F.lit([str(total) for total in moments.sums]).try_cast("array<long>")
+    gaps = F.zip_with("vector", sums, lambda x, total: F.try_subtract(F.try_multiply(x, F.lit(moments.count)), total))
+    return F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_for_all_cores(spark, folder, "documents").select("doc_id", "text")
 

@@ -1,5 +1,6 @@
 """Small made-up corpora, and plain one-at-a-time versions of what the operators compute."""
 
+import math
 import os
 import random
 import re
@@ -14,8 +15,12 @@ SYLLABLES = "ba de fi go ku la me ni po ru sa té vü zo".split()
 # Texts at the edges of every definition: absent, empty, only white space, and white space that is not ASCII.
 ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "no break here \x1c 😀 é", "\n\nlead and trail \n"]
 
+# Vectors that are absent or have an entry that is no finite number.
+ODD_VECTORS = [None, [None, 1.0], [math.nan, 1.0], [1.0, math.inf], [-math.inf, 1.0]]
+
 # Names that the operators use for working and result columns.
-CLASHING = "shard bucket home others words lines text_key row_key node block count size rank matches kept".split()
+CLASHING = """shard bucket home others words lines text_key row_key node block count size rank matches kept
+    sketch path component vector cluster distance products""".split()
 
 
 def prose(seed: int, words: int) -> str:
@@ -39,6 +44,18 @@ def with_clashing_columns(docs):
     return docs.selectExpr("*", *(f"'{name}' AS {name}" for name in CLASHING), "map(1, 2) AS `a.b`")
 
 
+def write_embeddings(spark, folder: Path, rows) -> str:
+    embeddings = with_clashing_columns(frame(spark, list(rows), "vec_id long, embedding array<float>"))
+    embeddings.write.parquet(str(folder / "embeddings.parquet"))
+    return str(folder)
+
+
+def quantized_rows(rows) -> list[tuple]:
+    """The ids and finite vectors, in steps of 1/256."""
+    finite = [row for row in rows if row[1] is not None and all(c is not None and math.isfinite(c) for c in row[1])]
+    return [(vec_id, tuple(math.floor(256 * c) for c in vector)) for vec_id, vector in finite]
+
+
 def bag(rows) -> Counter:
     return Counter(map(tuple, rows))
 
