@@ -1,98 +1,64 @@
 """Which batches lose a tax number to an earlier batch, when each takes all of its numbers or none.
 
-A batch's fate depends on its *rivals*, the earlier batches that share a number with it, and theirs on their rivals.
-The contested claims are lined up by batch and cut into blocks of equal size, which are walked side by side. A walk
-decides whatever does not depend on another block. A batch with a single undecided rival wins exactly if that one
-loses, so chains of such batches are settled by pointer doubling, in one pass whatever their length. Only batches
-with several undecided rivals wait for another pass.
-"""
+A batch's fate depends on the earlier batches that share a number with it, and theirs on still earlier ones. The
+contested claims are lined up by batch and wired into a circuit with two gates for each claim:
+
+- The batch is *beaten* so far if it was at its previous claim, or if this claim's number is taken.
+- The number is *taken* from now on if it was before, or if the batch can win and is unbeaten at its last claim.
 
-from itertools import groupby
-from operator import itemgetter
+Every gate has two inputs, so a huge batch or a number that a third of all batches claim is spread over tasks like any
+other rows.
+"""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from deedbook.functions.sql import exprs
-from deedbook.operators.graphs import trace_roots
+from deedbook.operators.circuits import NEVER, evaluate_circuit
 from deedbook.operators.groups import skew_join
-from deedbook.operators.lineage import materialize, materialize_and_measure, union_all
-from deedbook.operators.sequences import ordered_groups, previous, running_total
-from deedbook.session import task_rows
-
-_VERDICT = pa.schema(
-    [("load_batch_id", pa.int64()), ("beaten_by", pa.int64()), ("first_rival", pa.int64()), ("last_rival", pa.int64())]
-)
+from deedbook.operators.lineage import materialize_and_measure
+from deedbook.operators.sequences import following, ordered_groups, previous, running_total
 
 
 def beaten_batches(claims: DataFrame) -> DataFrame:
-    """The batches that claim an ``inn`` which an earlier batch takes, because it ``can_win`` and is unbeaten."""
-    beaten = [claims.select("load_batch_id").limit(0)]
-    while True:
-        contested, count = materialize_and_measure(_contested(claims), "count(*)")
-        if not count:
-            return union_all(beaten)
-        verdicts, undecided = materialize_and_measure(
-            _walk_blocks(contested, count), "count_if(beaten_by IS NULL AND first_rival IS NOT NULL)"
-        )
-        if not undecided:
-            return union_all([*beaten, verdicts.where("beaten_by IS NOT NULL").select("load_batch_id")])
-        settled = materialize(_follow_chains(contested, verdicts))
-        beaten.append(settled.where("is_beaten").select("load_batch_id"))
-        claims = skew_join(contested.drop("first_batch"), settled, "load_batch_id", "left_anti")
+    """The batches that claim an ``inn`` which an earlier batch takes, because it ``can_win`` and is unbeaten.
+
+    A batch claims each of its numbers once.
+    """
+    contested, count = materialize_and_measure(_contested(claims), "count(*)")
+    if not count:
+        return contested.select("load_batch_id")
+    return evaluate_circuit(_wire(contested, count)).where("value").selectExpr("label AS load_batch_id")
 
 
 def _contested(claims: DataFrame) -> DataFrame:
-    """The claims on numbers for which somebody stands behind the ``first_batch`` that can win, from that batch on."""
+    """The claims on numbers for which somebody stands behind the first batch that can win, from that batch on."""
     queues = claims.groupBy("inn").agg(
         *exprs("min(load_batch_id) FILTER (WHERE can_win) AS first_batch", "max(load_batch_id) AS last_batch")
     )
-    contested = skew_join(claims, queues.where("last_batch > first_batch").drop("last_batch"), "inn", "inner")
-    return contested.where("load_batch_id >= first_batch")
+    contested = skew_join(claims, queues.where("last_batch > first_batch"), "inn", "inner")
+    return contested.where("load_batch_id >= first_batch").select(claims.columns)
 
 
-def _walk_blocks(contested: DataFrame, count: int) -> DataFrame:
-    """Per batch, a certain winner that it is ``beaten_by``, and the first and last of its undecided rivals."""
-    queued = ordered_groups(contested, ["inn"], ["load_batch_id"], count)
-    queued = queued.scan(nearest_batch=previous("IF(can_win, load_batch_id, NULL)")).rows
-    lined_up = ordered_groups(queued, [], ["load_batch_id", "inn"], count, is_costly=True)
-    lined_up = lined_up.scan(place=running_total(), batch_before=previous("load_batch_id")).rows
-    blocks = lined_up.selectExpr("*", f"(place - 1) DIV {task_rows(contested.sparkSession)} AS block").groupBy("block")
-    # A large batch spans several blocks, each of which has seen only some of its claims.
-    parts = blocks.applyInArrow(_walk, ", ".join(f"{name} bigint" for name in _VERDICT.names))
-    return parts.groupBy("load_batch_id").agg(
-        *exprs("min(beaten_by) AS beaten_by", "min(first_rival) AS first_rival", "max(last_rival) AS last_rival")
+def _wire(claims: DataFrame, count: int) -> DataFrame:
+    """The gates of the claims. Those of one batch are numbered together, first all beaten gates and then the others."""
+    end = "IF(next_batch = load_batch_id, NULL, place)"
+    lined_up = (
+        ordered_groups(claims, [], ["load_batch_id", "inn"], count)
+        .scan(place=running_total(), next_batch=following("load_batch_id"))
+        .scan(end_before=previous(end), end_after=following(end))
     )
-
-
-def _walk(block: pa.Table) -> pa.Table:
-    winners, waiting, verdicts = {}, {}, []
-    for batch, claims in groupby(block.sort_by("place").to_pylist(), itemgetter("load_batch_id")):
-        claims = list(claims)
-        for claim in claims:
-            # Two of a number's undecided claimants are enough to tell none from one, and one from several.
-            waiting.setdefault(claim["inn"], {claim["first_batch"], claim["nearest_batch"]} - {batch, None})
-        numbers = [claim["inn"] for claim in claims]
-        beaten_by = next((winners[inn] for inn in numbers if inn in winners), None)
-        rivals = set().union(*map(waiting.get, numbers))
-        verdicts.append((batch, beaten_by, min(rivals, default=None), max(rivals, default=None)))
-        if beaten_by is not None or not claims[0]["can_win"]:
-            continue
-        is_certain = not rivals and claims[0]["batch_before"] != batch
-        for inn in numbers:
-            if is_certain:
-                winners[inn] = batch
-            elif len(waiting[inn]) < 2:
-                waiting[inn].add(batch)
-    return pa.table(list(zip(*verdicts)), schema=_VERDICT)
-
-
-def _follow_chains(contested: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The batches whose fate is now known, with ``is_beaten``. Along a chain, winners and losers take turns."""
-    chained = verdicts.where("beaten_by IS NOT NULL OR first_rival <=> last_rival")
-    depths = trace_roots(chained.selectExpr("load_batch_id AS node", "coalesce(beaten_by, first_rival) AS parent"))
-    traced = depths.selectExpr("node AS load_batch_id", "depth % 2 = 1 AS is_beaten")
-    taken = skew_join(contested.where("can_win"), traced.where("NOT is_beaten"), "load_batch_id", "left_semi")
-    behind = skew_join(contested, taken.selectExpr("inn", "load_batch_id AS winner"), "inn", "inner")
-    losers = behind.where("load_batch_id > winner").selectExpr("load_batch_id", "true AS is_beaten")
-    return traced.unionByName(losers).distinct()
+    numbered = lined_up.rows.selectExpr(
+        *claims.columns,
+        "coalesce(end_before, 0) + place AS beaten",
+        f"coalesce({end}, end_after) + place AS taken",
+        f"coalesce({end}, end_after) + coalesce(end_before, 0) AS verdict",
+        "place = coalesce(end_before, 0) + 1 AS is_first",
+    )
+    queues = ordered_groups(numbered, ["inn"], ["load_batch_id"], count, is_costly=True)
+    queued = queues.scan(taken_before=previous("IF(can_win, taken, NULL)")).rows
+    was_taken = f"coalesce(taken_before, {NEVER})"
+    was_beaten = f"IF(is_first, {NEVER}, beaten - 1)"
+    gates = f"""stack(2,
+        beaten, IF(beaten = verdict, load_batch_id, NULL), array({was_taken}, 0, 1, {was_beaten}, 2, 1),
+        IF(can_win, taken, NULL), NULL, array({was_taken}, 0, 1, verdict, 1, 2)) AS (gate, label, diagram)"""
+    return queued.selectExpr(gates).where("gate IS NOT NULL")

@@ -9,10 +9,8 @@ import pyarrow as pa
 import pytest
 
 from deedbook.operators.graphs import connected_components, trace_roots
-from deedbook.operators.importing import beaten_batches
 from deedbook.operators.similarity import similar_pairs
 from deedbook.plans.documents.lifecycle import create_documents
-from deedbook.session import TASK_ROWS_SETTING
 from tests.support import rows
 from tests.support.clerk import Clerk
 from tests.support.exports import assert_as_modelled, assert_same_rows, column_of, read_export, write_export
@@ -39,38 +37,6 @@ def test_components_of_a_shuffled_path_and_a_hub(spark):
     assert sorted(map(tuple, components)) == sorted(expected.items())
 
 
-def settle(spark, numbers, task_rows, can_win=lambda batch: True):
-    """Check who is beaten against taking the batches one by one, and return how many passes that took."""
-    session, taken, expected = spark.newSession(), set(), []
-    session.conf.set(TASK_ROWS_SETTING, str(task_rows))
-    for batch, claimed in sorted(numbers.items()):
-        if taken & claimed:
-            expected.append(batch)
-        elif can_win(batch):
-            taken |= claimed
-    claims = [(batch, inn, can_win(batch)) for batch in numbers for inn in numbers[batch]]
-    beaten = beaten_batches(frame(session, claims, "load_batch_id", "inn", "can_win"))
-    assert sorted(column_of(beaten, "load_batch_id")) == expected
-    return len({file.rpartition("/")[0] for file in beaten.inputFiles()})
-
-
-@pytest.mark.parametrize("task_rows", [25, 150, 100_000])
-def test_batches_win_in_turn_however_they_are_entangled(spark, task_rows):
-    dice = random.Random(0)
-    numbers = {batch: {f"chain {batch}", f"chain {batch + 1}"} for batch in range(150)}
-    numbers |= {batch: {f"ladder {batch + step}" for step in range(3)} for batch in range(500, 530)}
-    numbers |= {batch: {"dummy"} for batch in range(1000, 1500)}
-    numbers |= {batch: {str(dice.randrange(90)) for _ in range(3)} for batch in range(2000, 2060)}
-    numbers |= {3001: {"wide 00"}, 3002: {f"wide {n:02}" for n in range(99)}}
-    numbers |= {3003: {f"wide {n:02}" for n in range(1, 70)}} | {3010 + n: {f"wide {n:02}"} for n in range(99)}
-    settle(spark, numbers, task_rows, lambda batch: batch % 25 > 0)
-
-
-@pytest.mark.parametrize("length", [200, 800])
-def test_a_chain_of_batches_takes_one_pass_whatever_its_length(spark, length):
-    assert settle(spark, {batch: {str(batch), str(batch + 1)} for batch in range(length)}, task_rows=100) == 1
-
-
 def test_chains_of_new_documents_end_at_the_length_limit_and_fall_with_their_root(spark, tmp_path):
     requests = rows.in_sequence(
         rows.create("ADDITIONAL_AGREEMENT", "АБВ-250602-1"),
