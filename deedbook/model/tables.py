@@ -16,6 +16,7 @@ class Table(NamedTuple):
     key: tuple[str, ...]
     schema: str | None = None
     partition_by: tuple[str, ...] = ()
+    write_options: dict[str, str] = {}
 
 
 class Nested(NamedTuple):
@@ -201,14 +202,14 @@ LIVE = {
         """document_id bigint, status_history_id bigint, current_status_code string, delivery_channel_code string,
         last_status_date timestamp_ntz, requires_action boolean, event_count bigint""",
     ),
-    "document_standings": Table(
-        ("document_id",),
-        """document_id bigint, document_number string, current_status_code string, last_status_date timestamp_ntz,
-        is_archived boolean, applied_count bigint, rejected_count bigint, last_applied_seq bigint""",
-    ),
     "numbered_contracts": Table(
         ("request_seq",), "request_seq bigint, legal_entity_id bigint, document_date date, document_number string"
     ),
+    "numbered_documents": Table(
+        ("request_seq",),
+        """request_seq bigint, document_type_code string, legal_entity_id bigint, counterparty_id bigint,
+        outcome string, document_number string""",
+    ),
     "live_generation_queue": Table(
         ("document_id",),
         """document_id bigint, document_number string, queue_reason string, last_generated_at timestamp_ntz,
@@ -228,6 +229,54 @@ LIVE = {
     ),
 }
 
+
+def _keyed(key: tuple[str, ...], columns: str) -> Table:
+    """A table that is looked up by the first column of its key, in small row groups with a Bloom filter each."""
+    options = {
+        "parquet.block.row.count.limit": "10000",
+        "parquet.page.row.count.limit": "1000",
+        f"parquet.enable.dictionary#{key[0]}": "false",
+        f"parquet.bloom.filter.enabled#{key[0]}": "true",
+        f"parquet.bloom.filter.fpp#{key[0]}": "0.00001",
+        "parquet.bloom.filter.adaptive.enabled": "true",
+        "parquet.bloom.filter.max.bytes": "65536",
+    }
+    return Table(("bucket", *key), f"{columns}, bucket int", ("bucket",), options)
+
+
+# What streams look up by key: their own state, and indexes of the core tables.
+KEYED = {
+    "document_standings": _keyed(
+        ("document_number",),
+        f"""{CORE["contract_documents"].schema}, current_status_code string, last_status_date timestamp_ntz,
+        applied_count bigint, rejected_count bigint, last_applied_seq bigint""",
+    ),
+    "serial_ranges": _keyed(("series", "first_serial"), "series string, first_serial bigint, last_serial bigint"),
+    "contract_counters": _keyed(("entity_day",), "entity_day string, contract_count bigint"),
+    "addendum_counters": _keyed(
+        ("parent_document_number", "legal_entity_id", "counterparty_id"),
+        """parent_document_number string, legal_entity_id bigint, counterparty_id bigint, parent_document_id bigint,
+        addendum_count bigint""",
+    ),
+    "signing_counterparties": _keyed(
+        ("counterparty_inn",),
+        """counterparty_inn string, counterparty_id bigint, counterparty_short_name string,
+        counterparty_full_name string, counterparty_signatory_id bigint""",
+    ),
+    "known_tax_numbers": _keyed(("inn",), "inn string"),
+}
+
+# For each search, the rows that it shows and the pages of rows in which each trigram occurs.
+SEARCHES = ("registry", "generation_queue", "documents", "ready_counterparties")
+SEARCH_INDEXES = {f"search_{name}_{part}": Table(()) for name in SEARCHES for part in ("rows", "postings")}
+
+# The core tables that can be cleaned, each after those that it refers to, and where their broken rows go.
+QUARANTINES = {name: f"quarantined_{name}" for name in CORE if name not in ("legal_entities", "app_users")}
+CLEANING = {
+    quarantine: Table(CORE[name].key, f"{CORE[name].schema}, reason string, distance bigint")
+    for name, quarantine in QUARANTINES.items()
+} | {"core_reconciliation": Table(("table_name",))}
+
 # Validation and import change two columns of a raw row and never its form. Those two are written to a narrow table
 # of their own, which readers lay over the wide rows.
 OVERLAYS = {"requisites_raw": "raw_row_states"}
@@ -246,7 +295,7 @@ CHILDREN = {
     "individual_entrepreneur_details": Table(("counterparty_id",)),
 }
 
-TABLES = EXPORTED | LEDGERS | CODE_LISTS | REPORTS | LIVE | CHILDREN
+TABLES = EXPORTED | LEDGERS | CODE_LISTS | REPORTS | LIVE | KEYED | SEARCH_INDEXES | CLEANING | CHILDREN
 
 FOREIGN_KEYS = (
     ForeignKey("load_batches", "uploaded_by", "app_users"),
@@ -266,6 +315,26 @@ FOREIGN_KEYS = (
     ForeignKey("document_generation_log", "generated_by", "app_users"),
 )
 
+# The foreign keys that may be null.
+OPTIONAL_KEYS = (
+    "uploaded_by",
+    "processed_counterparty_id",
+    "parent_document_id",
+    "counterparty_signatory_id",
+    "legal_entity_signatory_id",
+    "changed_by",
+    "generated_by",
+)
+
+# The table and column in which the codes of each code list are used.
+CODE_COLUMNS = {
+    "document_types": ("contract_documents", "document_type_code"),
+    "document_statuses": ("document_status_history", "status_code"),
+    "delivery_channels": ("document_status_history", "delivery_channel_code"),
+    "generation_statuses": ("document_generation_log", "generation_status_code"),
+    "user_roles": ("app_users", "role_code"),
+}
+
 # Declared lengths in characters.
 MAX_NUMBER_LENGTH = 100
 MAX_FILE_NAME_LENGTH = 255

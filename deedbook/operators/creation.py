@@ -11,7 +11,8 @@ from deedbook.functions.sql import blank, exprs, filled, first_that_applies, one
 from deedbook.model.codes import DOCUMENT_TYPES
 from deedbook.operators.groups import first_per_group, skew_join
 from deedbook.operators.lineage import materialize, materialize_and_measure
-from deedbook.operators.numbering import PAIR, number_documents
+from deedbook.operators.number_book import PAIR, pages_for, with_series
+from deedbook.operators.numbering import number_documents
 from deedbook.operators.parties import entities_by_name, with_user_id
 from deedbook.operators.sequences import ordered_groups, running_total
 
@@ -77,7 +78,8 @@ def decide_creations(tables: Mapping[str, DataFrame], requests: DataFrame, as_of
     of each pair of parties also has their ``link`` as stored, and a ``link_rank`` that counts the new links so far.
     """
     resolved, count = materialize_and_measure(resolve_requests(tables, requests, as_of), "count(*)")
-    numbered = number_documents(resolved.where("outcome = 'RESOLVED'"), count, tables)
+    sound = with_series(resolved.where("outcome = 'RESOLVED'"))
+    numbered = number_documents(sound, count, *pages_for(sound, tables))
     decided = (
         resolved.selectExpr("* EXCEPT (outcome)", "IF(outcome = 'RESOLVED', 'PARENT_NOT_FOUND', outcome) AS rejection")
         .join(numbered.drop(*PAIR), "request_seq", "left")

@@ -1,28 +1,11 @@
 """Surrogate keys for new rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedbook.functions.sql import quoted
-from deedbook.model.tables import FOREIGN_KEYS, id_column
-from deedbook.operators.lineage import union_all
-from deedbook.operators.sequences import number_rows
-
-
-def greatest_ids(tables: Mapping[str, DataFrame], *names: str) -> dict[str, int]:
-    """The greatest id stored in each named table, 0 for an empty one."""
-    return _maxima(tables, names, [(name, id_column(name), name) for name in names])
-
-
-def last_used_ids(tables: Mapping[str, DataFrame], *names: str) -> dict[str, int]:
-    """The greatest id of each named table that is stored or that any foreign key points at.
-
-    Exports hold a few dangling foreign keys. A new row that took such an id would adopt the orphaned rows.
-    """
-    columns = [(name, id_column(name), name) for name in names]
-    return _maxima(tables, names, columns + [key for key in FOREIGN_KEYS if key.target in names])
+from deedbook.operators.sequences import ordered_groups, running_total
 
 
 def assign_ids(rows: DataFrame, name: str, after: int, order: Sequence[str], count: int | None = None) -> DataFrame:
@@ -30,16 +13,5 @@ def assign_ids(rows: DataFrame, name: str, after: int, order: Sequence[str], cou
 
     ``count`` is an upper bound on the number of rows, if one is known.
     """
-    return number_rows(rows, name, order, largest=count).withColumn(name, F.expr(f"{name} + {after}"))
-
-
-def _maxima(
-    tables: Mapping[str, DataFrame], names: Sequence[str], columns: Sequence[tuple[str, str, str]]
-) -> dict[str, int]:
-    ids = [
-        tables[table].selectExpr(f"{quoted(target)} AS target", f"{column} AS id")
-        for table, column, target in columns
-        if table in tables
-    ]
-    found = dict(union_all(ids).groupBy("target").max("id").collect()) if ids else {}
-    return {name: found.get(name) or 0 for name in names}
+    counted = ordered_groups(rows, [], order, count, is_costly=True).scan(**{name: running_total()})
+    return counted.rows.withColumn(name, F.expr(f"{name} + {after}"))

@@ -7,20 +7,16 @@ the start is 2 and the next two serials are 3 and 5. Two ordered scans find thes
 a parent can have only one is a series whose only serial is 1 and is not printed.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedbook.functions.sql import first_that_applies, lookup, matches
-from deedbook.model.codes import NUMBER_SUFFIXES
+from deedbook.functions.sql import first_that_applies
 from deedbook.model.tables import MAX_NUMBER_LENGTH
 from deedbook.operators.groups import first_per_group, skew_join
 from deedbook.operators.lineage import materialize, materialize_and_measure, union_all
+from deedbook.operators.number_book import IS_ADDENDUM, IS_CONTRACT, PAIR, PARENT, NumberBook, by_role
 from deedbook.operators.sequences import number_rows, ordered_groups, previous, running_total
 
-PAIR = ["legal_entity_id", "counterparty_id"]
-_PARENT = ["parent_document_number", *PAIR]
 _COUNTER = ["series", "start", "is_pending"]
 
 _HAS_SERIAL = "endswith(series, '-')"
@@ -34,48 +30,20 @@ _OUTCOME = first_that_applies(
 )
 
 
-def index_documents(documents: DataFrame) -> DataFrame:
-    """Each document once for every ``role`` in which it can bear on a new number, under the ``lookup`` for that role.
-
-    Its number makes it a PARENT, and is a ``serial`` that is USED in some series, whatever its type, link or date.
-    A contract also COUNTS on its date.
-    """
-    is_serial = matches("tail", "[1-9][0-9]{0,17}")
-    series = f"left(document_number, length(document_number) - IF({is_serial}, length(tail), 0))"
-    lookups = {
-        "PARENT": "document_number",
-        "USED": f"IF(tail <> '', {series}, NULL)",
-        "COUNTS": "IF(document_type_code = 'CONTRACT', string(document_date), NULL)",
-    }
-    tails = documents.selectExpr("*", "substring_index(document_number, '-', -1) AS tail")
-    kept = [name for name in ("document_id", "contract_id", "document_date", *PAIR) if name in documents.columns]
-    return _by_role(tails, lookups, *kept, f"IF({is_serial}, bigint(tail), 1) AS serial")
-
-
-def with_parties(index: DataFrame, links: DataFrame) -> DataFrame:
-    """Add the parties of each indexed document's link; null if it has none."""
-    return skew_join(index, links.select("contract_id", *PAIR), "contract_id")
-
+def number_contracts(requests: DataFrame, count: int, pages: NumberBook, ranges: int) -> DataFrame:
+    """The ``serial`` and ``document_number`` of the contracts among the requests of ``number_documents``."""
+    return _draw(_contract_claims(requests, pages.days), pages.serials, count + ranges)[0]
 
-def number_contracts(requests: DataFrame, count: int, index: DataFrame) -> DataFrame:
-    """The ``serial`` and ``document_number`` of ``count`` resolved CONTRACT requests, given an index with parties."""
-    contracts = _with_series(requests.where("document_type_code = 'CONTRACT'"))
-    known, known_count = materialize_and_measure(_bearing_on(contracts, index), "count(*)")
-    return _draw(_contract_claims(contracts, known), _used_serials(known), count + known_count)[0]
 
-
-def number_documents(requests: DataFrame, count: int, tables: Mapping[str, DataFrame]) -> DataFrame:
+def number_documents(requests: DataFrame, count: int, pages: NumberBook, ranges: int) -> DataFrame:
     """The ``outcome`` and ``document_number`` of each resolved request whose parent, if it needs one, exists.
 
-    A stored parent is given as ``parent_document_id``, and one that an earlier request creates as ``parent_seq``.
-    The stored documents are first narrowed to those that bear on the at most ``count`` requests.
+    The at most ``count`` requests have their series, and the pages of the number book that bear on them have at most so
+    many ``ranges``. A stored parent is given as ``parent_document_id``, and one that an earlier one of these requests
+    creates as ``parent_seq``.
     """
-    requests, documents = _with_series(requests), tables["contract_documents"]
-    known = with_parties(_bearing_on(requests, index_documents(documents)), tables["contract_links"])
-    known, known_count = materialize_and_measure(known, "count(*)")
-    contracts = _contract_claims(requests.where("document_type_code = 'CONTRACT'"), known)
-    children = _child_claims(requests.where("document_type_code <> 'CONTRACT'"), known, documents)
-    drawn, pending_count = _draw(union_all([contracts, children]), _used_serials(known), count + known_count)
+    claims = union_all([_contract_claims(requests, pages.days), _child_claims(requests, pages.parents)])
+    drawn, pending_count = _draw(claims, pages.serials, count + ranges)
     numbered = drawn.where("NOT is_pending").selectExpr("*", "bigint(NULL) AS parent_seq")
     if pending_count:
         pending = _under_new_parents(drawn.where("is_pending"), pending_count, numbered, count)
@@ -84,7 +52,7 @@ def number_documents(requests: DataFrame, count: int, tables: Mapping[str, DataF
 
 
 def _under_new_parents(pending: DataFrame, count: int, settled: DataFrame, total: int) -> DataFrame:
-    """Number the claims whose parent is not stored, keeping those for which an earlier request creates it.
+    """Number the claims whose parent is not in the book, keeping those for which an earlier request creates it.
 
     Chains are not built level by level. All claims are numbered at once as if their parents existed, each pair of
     parties on its own. Those whose parent then turns out to come later or never are dropped, and their siblings
@@ -93,15 +61,15 @@ def _under_new_parents(pending: DataFrame, count: int, settled: DataFrame, total
     """
     offers = pending.select("series", "turn", "document_number", "outcome")
     while True:
-        claims = pending.select("request_seq", "series", *_PARENT)
+        claims = pending.select("request_seq", "series", *PARENT)
         ranked = number_rows(claims, "turn", ["request_seq"], ["series", *PAIR], count)
         numbered = ranked.join(offers, ["series", "turn"])
         # Each claim stands once under its parent's number, and once under its own for its children to find.
         own = "IF(outcome = 'CREATED', document_number, NULL)"
         family = union_all(
             [
-                _by_role(numbered, {"CHILD": "parent_document_number", "PARENT": own}, "*"),
-                _by_role(settled, {"PARENT": own}, "request_seq", *PAIR),
+                by_role(numbered, {"CHILD": "parent_document_number", "PARENT": own}, "*"),
+                by_role(settled, {"PARENT": own}, "request_seq", *PAIR),
             ]
         )
         family = ordered_groups(family, ["lookup", *PAIR], ["request_seq"], total + count, is_costly=True)
@@ -113,64 +81,32 @@ def _under_new_parents(pending: DataFrame, count: int, settled: DataFrame, total
         count = remaining
 
 
-def _with_series(requests: DataFrame) -> DataFrame:
-    daily = "concat(legal_entity_short_name, '-', date_format(document_date, 'yyMMdd'), '-')"
-    under_parent = f"concat(parent_document_number, {lookup('document_type_code', NUMBER_SUFFIXES)})"
-    return requests.selectExpr("*", f"IF(document_type_code = 'CONTRACT', {daily}, {under_parent}) AS series")
-
-
-def _by_role(rows: DataFrame, lookups: Mapping[str, str], *columns: str) -> DataFrame:
-    roles = ", ".join(f"struct('{role}' AS role, {key} AS lookup)" for role, key in lookups.items())
-    return rows.selectExpr(*columns, f"inline(array({roles}))").where("lookup IS NOT NULL")
-
-
-def _bearing_on(requests: DataFrame, index: DataFrame) -> DataFrame:
-    lookups = {
-        "PARENT": "parent_document_number",
-        "USED": "series",
-        "COUNTS": "IF(document_type_code = 'CONTRACT', string(document_date), NULL)",
-    }
-    return skew_join(index, _by_role(requests, lookups).distinct(), ["role", "lookup"], "left_semi")
-
-
-def _contract_claims(contracts: DataFrame, known: DataFrame) -> DataFrame:
-    day = ["legal_entity_id", "document_date"]
-    return skew_join(contracts, known.where("role = 'COUNTS'").groupBy(day).count(), day).selectExpr(
+def _contract_claims(requests: DataFrame, days: DataFrame) -> DataFrame:
+    return skew_join(requests.where(IS_CONTRACT), days, "entity_day").selectExpr(
         "request_seq",
         *PAIR,
         "document_type_code",
         "document_date",
         "series",
-        "coalesce(count, 0) AS start",
+        "coalesce(contract_count, 0) AS start",
         "false AS is_pending",
     )
 
 
-def _child_claims(children: DataFrame, known: DataFrame, documents: DataFrame) -> DataFrame:
-    parents = known.where("role = 'PARENT'").selectExpr(
-        "lookup AS parent_document_number", *PAIR, "document_id AS parent_document_id"
-    )
-    siblings = ["parent_document_id", "document_type_code"]
-    addenda = documents.where("document_type_code = 'ADDITIONAL_AGREEMENT'")
-    addenda = skew_join(addenda, parents, "parent_document_id", "left_semi").groupBy(siblings).count()
-    lowest = parents.groupBy(_PARENT).agg(F.min("parent_document_id").alias("parent_document_id"))
-    return skew_join(skew_join(children, lowest, _PARENT), addenda, siblings).selectExpr(
+def _child_claims(requests: DataFrame, parents: DataFrame) -> DataFrame:
+    return skew_join(requests.where(f"NOT {IS_CONTRACT}"), parents, PARENT).selectExpr(
         "request_seq",
-        *_PARENT,
+        *PARENT,
         "document_type_code",
         "parent_document_id",
         "series",
-        "coalesce(count, 0) AS start",
-        "parent_document_id IS NULL AS is_pending",
+        f"IF({IS_ADDENDUM}, coalesce(addendum_count, 0), 0) AS start",
+        "addendum_count IS NULL AS is_pending",
     )
 
 
-def _used_serials(known: DataFrame) -> DataFrame:
-    return known.where("role = 'USED'").selectExpr("lookup AS series", "serial").distinct()
-
-
 def _draw(claims: DataFrame, used: DataFrame, largest: int) -> tuple[DataFrame, int]:
-    """Give every claim its turn, serial, number and outcome, and count the claims whose parent is not stored.
+    """Give every claim its turn, serial, number and outcome, and count the claims whose parent is not in the book.
 
     Two counters can feed one series: days a century apart print alike, and a stored number may occur twice.
     They are independent until one reaches a serial that the other has handed out, and act as one counter from
@@ -191,24 +127,25 @@ def _draw(claims: DataFrame, used: DataFrame, largest: int) -> tuple[DataFrame,
     is_void = "coalesce(NOT is_pending AND request_seq >= collision_seq, false)"
     kept = marked.where(f"NOT {is_void}").select(drawn.columns)
     merged = marked.where(is_void).withColumn("start", F.expr("IF(array_contains(starts, start), starts[0], start)"))
-    used = used.unionByName(kept.where("NOT is_pending").select("series", "serial"))
-    used = materialize(used.join(first, "series", "left_semi"))
+    handed_out = kept.where("NOT is_pending").selectExpr("series", "serial AS first_serial", "serial AS last_serial")
+    used = materialize(used.unionByName(handed_out).join(first, "series", "left_semi"))
     redrawn, _ = _draw(merged.select(claims.columns), used, largest)
     return kept.unionByName(redrawn), pending_count
 
 
 def _draw_independently(claims: DataFrame, used: DataFrame, largest: int) -> DataFrame:
-    """Line up each counter's claims with the used serials above its start, and count how many each must skip."""
-    obstacles = skew_join(used, claims.select(_COUNTER).distinct(), "series", "inner").where("serial > start")
-    is_obstacle = "int(serial IS NOT NULL)"
-    line = ordered_groups(union_all([claims, obstacles]), _COUNTER, ["serial", "request_seq"], largest, is_costly=True)
-    ranked = line.scan(turn=running_total("int(serial IS NULL)"), obstacle_rank=running_total(is_obstacle))
+    """Line up each counter's claims with the used ranges above its start, and count the serials that each must skip."""
+    above = skew_join(used, claims.select(_COUNTER).distinct(), "series", "inner").where("last_serial > start")
+    obstacles = above.selectExpr(*_COUNTER, "last_serial", "last_serial - greatest(first_serial - 1, start) AS width")
+    order, width = ["last_serial", "request_seq"], "coalesce(width, 0)"
+    line = ordered_groups(union_all([claims, obstacles]), _COUNTER, order, largest, is_costly=True)
+    ranked = line.scan(turn=running_total("int(width IS NULL)"), blocked=running_total(width))
     # An obstacle with k free serials below it stands right behind the claim whose turn is k.
-    place = "coalesce(serial - start - obstacle_rank, turn)"
-    lined_up = ranked.reordered([place, "serial"]).scan(skipped=running_total(is_obstacle))
+    place = "coalesce(last_serial - start - blocked, turn)"
+    lined_up = ranked.reordered([place, "last_serial"]).scan(skipped=running_total(width))
     number = f"IF({_HAS_SERIAL}, concat(series, serial), series)"
     return (
-        lined_up.rows.where("serial IS NULL")
+        lined_up.rows.where("width IS NULL")
         .selectExpr(*claims.columns, "turn", "start + turn + skipped AS serial")
         .selectExpr("*", f"{number} AS document_number", f"{_OUTCOME} AS outcome")
     )

@@ -11,23 +11,17 @@ from pyspark.sql import functions as F
 from deedbook.functions.sql import exprs, first_that_applies, one_of, only_if, quoted, timestamp
 from deedbook.model.codes import DICTIONARIES, DOCUMENT_TYPES, FINAL_STATUSES, USER_ROLES
 from deedbook.model.form import SIGNATORY_FIELDS
+from deedbook.model.tables import CODE_COLUMNS
 from deedbook.operators.groups import first_per_group
-from deedbook.operators.ids import assign_ids, greatest_ids, last_used_ids
+from deedbook.operators.ids import assign_ids
 from deedbook.operators.lineage import materialize, materialize_and_measure, union_all
 from deedbook.operators.parties import current_signatories, entities_by_name
 from deedbook.operators.sequences import number_rows, ordered_groups, running_total
+from deedbook.sources.last_ids import greatest_ids, last_used_ids
 from deedbook.sources.warehouse import Merge, Replace, Tables, Warehouse
 
 UNLISTED_SORT_ORDER = 99
 
-# Where the codes of each list are used. An export carries no code lists, only the codes.
-_CODE_COLUMNS = {
-    "document_types": ("contract_documents", "document_type_code"),
-    "document_statuses": ("document_status_history", "status_code"),
-    "delivery_channels": ("document_status_history", "delivery_channel_code"),
-    "generation_statuses": ("document_generation_log", "generation_status_code"),
-    "user_roles": ("app_users", "role_code"),
-}
 _TEMPLATE_FIELDS = "template_id, document_type_code, template_name, template_path, template_version, is_active, content"
 
 
@@ -146,7 +140,7 @@ def _stored_codes(tables: Tables, dictionary: str) -> DataFrame:
     if dictionary in tables:
         codes = tables[dictionary].select("id", "code", "name")
     else:
-        table, column = _CODE_COLUMNS[dictionary]
+        table, column = CODE_COLUMNS[dictionary]
         in_use = tables[table].selectExpr(f"{column} AS code").dropna().distinct()
         codes = in_use.selectExpr("bigint(NULL) AS id", "code", "code AS name")
     return codes.selectExpr("*", f"{quoted(dictionary)} AS dictionary", "true AS is_stored")

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from deedbook.functions.sql import blank_to_null, first_that_applies, timestamp
 from deedbook.model.form import CHANGEABLE_FIELDS
 from deedbook.operators.groups import first_per_group, skew_join
-from deedbook.operators.ids import greatest_ids, last_used_ids
+from deedbook.operators.ids import assign_ids
 from deedbook.operators.importing import new_counterparties
 from deedbook.operators.lineage import materialize, materialize_and_measure, union_all
 from deedbook.operators.sequences import collapse_runs
 from deedbook.operators.validation import without_errors
-from deedbook.plans.documents.effects import append_to_audit_log
 from deedbook.session import DEFAULT_AS_OF, side_by_side
+from deedbook.sources.last_ids import greatest_ids, last_used_ids
 from deedbook.sources.warehouse import Append, Merge, Replace, Tables, Warehouse
 
 _TRIMMED = [f"{blank_to_null(field)} AS {field}" for field in CHANGEABLE_FIELDS]
@@ -57,7 +57,7 @@ def upsert_counterparties(
         spark,
         lambda: materialize_and_measure(winners, "count(*)"),
         lambda: greatest_ids(warehouse, "counterparties"),
-        lambda: last_used_ids(warehouse, "counterparty_signatories", "bank_accounts"),
+        lambda: last_used_ids(warehouse, "counterparty_signatories", "bank_accounts", "audit_log"),
     )
     unknown, known = winners.where("old IS NULL"), winners.where("old IS NOT NULL")
     inserted = materialize(new_counterparties(unknown, last_counterparty | last_others, ["raw_id"], count))
@@ -81,7 +81,7 @@ def upsert_counterparties(
         Append("counterparties", inserted),
         Merge("counterparties", warehouse["counterparties"].drop(*CHANGEABLE_FIELDS).join(updates, "counterparty_id")),
         Append("counterparty_signatories", inserted),
-        append_to_audit_log(warehouse, audit, ["source_raw_id"]),
+        Append("audit_log", assign_ids(audit, "audit_id", last_others["audit_log"], ["source_raw_id"], count)),
     )
     others = stored.join(winners, "inn", "left_anti").selectExpr("*", f"{_DETAILS} AS new", "'KEPT' AS change")
     everyone = union_all([merged, others])

@@ -5,13 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from deedbook.functions.sql import only_if
-from deedbook.operators import creation, numbering
-from deedbook.operators.ids import last_used_ids
+from deedbook.operators import creation, number_book, numbering
 from deedbook.operators.lineage import materialize_and_measure
 from deedbook.operators.marts import documents_with_parties
 from deedbook.operators.sequences import descending, number_rows
 from deedbook.plans.documents.requests import requests_of_kind
 from deedbook.session import DEFAULT_AS_OF, in_background
+from deedbook.sources.last_ids import last_used_ids
 from deedbook.sources.warehouse import Merge, Tables, Warehouse
 
 
@@ -25,18 +25,18 @@ def number_contracts(spark: SparkSession, folder: str, as_of: datetime = DEFAULT
     """The number that each requested contract gets: the next free serial of its company and day."""
     tables = Tables(spark, folder)
     resolved = _resolved(tables, as_of).where("outcome = 'RESOLVED' AND document_type_code = 'CONTRACT'")
-    resolved, count = materialize_and_measure(resolved, "count(*)")
-    index = numbering.with_parties(numbering.index_documents(tables["contract_documents"]), tables["contract_links"])
-    numbered = numbering.number_contracts(resolved, count, index)
+    resolved, count = materialize_and_measure(number_book.with_series(resolved), "count(*)")
+    numbered = numbering.number_contracts(resolved, count, *number_book.pages_for(resolved, tables))
     return numbered.select("request_seq", "legal_entity_id", "document_date", "serial", "document_number")
 
 
 def number_child_documents(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The number that each requested addendum, edition or protocol gets, its parent stored or new, or why none."""
     tables = Tables(spark, folder)
-    resolved, count = materialize_and_measure(_resolved(tables, as_of).where("outcome = 'RESOLVED'"), "count(*)")
+    resolved = _resolved(tables, as_of).where("outcome = 'RESOLVED'")
+    resolved, count = materialize_and_measure(number_book.with_series(resolved), "count(*)")
     children = resolved.where("document_type_code <> 'CONTRACT'").select("request_seq")
-    numbered = numbering.number_documents(resolved, count, tables)
+    numbered = numbering.number_documents(resolved, count, *number_book.pages_for(resolved, tables))
     return children.join(numbered, "request_seq", "left").selectExpr(
         "request_seq",
         "coalesce(outcome, 'PARENT_NOT_FOUND') AS outcome",
@@ -45,6 +45,19 @@ def number_child_documents(spark: SparkSession, folder: str, as_of: datetime = D
     )
 
 
+def used_serial_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """The serials that new documents have to skip, as unbroken ranges per series.
+
+    A series is a number up to its last hyphen. A number that does not end in a serial is serial 1 of its own series.
+    """
+    return stored_serial_ranges(Tables(spark, folder))
+
+
+def stored_serial_ranges(tables: Tables) -> DataFrame:
+    """The ``used_serial_ranges`` of open tables."""
+    return number_book.join_ranges(*materialize_and_measure(number_book.whole_book(tables).serials, "count(*)"))
+
+
 def upsert_contract_links(
     spark: SparkSession, folder: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from deedbook.functions.sql import one_of, quoted, timestamp
 from deedbook.model.tables import id_column
 from deedbook.operators.groups import skew_join
-from deedbook.operators.ids import assign_ids, greatest_ids
-from deedbook.operators.lineage import materialize_and_measure, union_all
+from deedbook.operators.ids import assign_ids
+from deedbook.operators.lineage import union_all
 from deedbook.operators.sequences import ordered_groups, running_total
 from deedbook.sources.warehouse import Append, Change, Merge, declared_schema
 
-HISTORY, LOG = "document_status_history", "document_generation_log"
+HISTORY, LOG, AUDIT_LOG = "document_status_history", "document_generation_log", "audit_log"
 FIRST_EVENT_COMMENT = "Документ заведён в реестре"
 
 # Per log: the column of its time, and the outcomes that add a row to it. Every other outcome is a rejection.
@@ -98,19 +98,17 @@ def stamped(
     return skew_join(rows, ahead, "document_id").withColumn(time, F.expr(f"coalesce({time}, {now})"))
 
 
-def audit_trail(effects: Sequence[Effect], outcomes: DataFrame, as_of: datetime) -> DataFrame:
-    """One row for each row of the effects: all of it before and after as JSON, and who asked for the change."""
+def audit_trail(effects: Sequence[Effect], outcomes: DataFrame, count: int, last_id: int, as_of: datetime) -> Change:
+    """An audit entry for each row of the effects of ``count`` decided requests, with ids that count on from the last.
+
+    An entry has the whole row before and after as JSON, and the user who asked for the change.
+    """
     requests = outcomes.selectExpr(
         "request_seq", "document_number", "user_id AS changed_by", f"{timestamp(as_of)} AS changed_at"
     )
-    return union_all(map(_before_and_after, effects)).join(requests, "request_seq")
-
-
-def append_to_audit_log(tables: Mapping[str, DataFrame], rows: DataFrame, order: Sequence[str]) -> Change:
-    """Append rows to ``audit_log`` under new ids that rise in the given order."""
-    rows, count = materialize_and_measure(rows, "count(*)")
-    last_id = greatest_ids(tables, "audit_log")["audit_log"]
-    return Append("audit_log", assign_ids(rows, "audit_id", last_id, order, count))
+    entries = union_all(map(_before_and_after, effects)).join(requests, "request_seq")
+    in_order = ["request_seq", "table_name"]
+    return Append(AUDIT_LOG, assign_ids(entries, "audit_id", last_id, in_order, count * len(effects)))
 
 
 def _before_and_after(effect: Effect) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from deedbook.functions.naming import OUTPUT_BASE
 from deedbook.operators import marts, rendering
-from deedbook.operators.ids import assign_ids, last_used_ids
+from deedbook.operators.ids import assign_ids
 from deedbook.operators.lineage import materialize_and_measure
 from deedbook.plans.documents.effects import LOG, stamped
 from deedbook.session import DEFAULT_AS_OF, in_background
+from deedbook.sources.last_ids import last_used_ids
 from deedbook.sources.warehouse import Append, Tables, Warehouse
 
 

@@ -91,12 +91,13 @@ def replay_document_requests(
 def record_audit_trail(
     spark: SparkSession, folder: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Apply the requests of all kinds, and enter every row that they insert or change in ``audit_log``.
+    """Apply the requests that are left, and return the entries that all requests so far have made in ``audit_log``.
 
-    An entry has the whole row before and after as JSON, and the user who asked. It is committed with its change.
+    An entry has a whole inserted or changed row before and after as JSON, and the user who asked. Every job that
+    applies requests commits these entries together with their changes.
     """
     warehouse = Warehouse(spark, folder, output)
-    apply_requests(warehouse, warehouse["document_requests"], as_of, audited=True)
+    apply_requests(warehouse, warehouse["document_requests"], as_of)
     entries = warehouse["audit_log"].where("request_seq IS NOT NULL")
     what = ["request_seq", "table_name", "operation", "document_number", "record_id"]
     return entries.select(*what, "old_data", "new_data", "changed_by", "changed_at")

@@ -17,12 +17,12 @@ from deedbook.functions.sql import one_of, quoted
 from deedbook.model.tables import REQUEST_ARGUMENTS
 from deedbook.operators import creation, rendering, statuses
 from deedbook.operators.groups import skew_join
-from deedbook.operators.ids import last_used_ids
 from deedbook.operators.lineage import materialize, materialize_and_measure, union_all
 from deedbook.operators.parties import named_by
 from deedbook.plans.documents import effects
-from deedbook.plans.documents.effects import HISTORY, LOG, Effect
+from deedbook.plans.documents.effects import AUDIT_LOG, HISTORY, LOG, Effect
 from deedbook.session import in_background, side_by_side
+from deedbook.sources.last_ids import last_used_ids
 from deedbook.sources.warehouse import Append, Warehouse, declared_schema
 
 # The tables in which each kind of request makes new ids. OTHER stands for every kind that is not known.
@@ -69,13 +69,12 @@ def apply_requests(
     formats: Sequence[str] = ("DOCX",),
     ledger: Ledger = Ledger(),
     after_stored: bool = False,
-    audited: bool = False,
 ) -> None:
     """Decide the requests of the given kinds and commit all their effects in one step.
 
     Requests that the ledger holds are skipped, so a restart applies none twice. Argument columns that no request
     uses may be left out. New events and attempts are dated ``as_of``; ``after_stored`` moves them behind any stored
-    ones of a later date. If ``audited``, the same commit enters every inserted or changed row in ``audit_log``.
+    ones of a later date. The same commit enters every inserted or changed row in ``audit_log``.
     """
     requests = requests.to(declared_schema("document_requests"))
     if ledger.outcomes in warehouse:
@@ -83,7 +82,7 @@ def apply_requests(
         if not count:
             return
     targets = sorted({table for kind in kinds for table in _APPENDS_TO[kind]})
-    last_ids = in_background(warehouse.spark, lambda: last_used_ids(warehouse, *targets))
+    last_ids = in_background(warehouse.spark, lambda: last_used_ids(warehouse, *targets, AUDIT_LOG))
     later_kinds = [kind for kind in kinds if kind != "CREATE"]
 
     tables, decided, made = warehouse, [], []
@@ -104,9 +103,9 @@ def apply_requests(
 
     decide = partial(_decide, tables, requests, warehouse.folder, formats, None if after_stored else as_of)
     decided += side_by_side(warehouse.spark, *(partial(decide, kind) for kind in later_kinds))
-    outcomes = union_all(part.outcomes for part in decided)
+    outcomes, count = union_all(part.outcomes for part in decided), sum(part.count for part in decided)
     if later_kinds:
-        numbered = effects.with_log_ids(outcomes, sum(part.count for part in decided), last_ids.result())
+        numbered = effects.with_log_ids(outcomes, count, last_ids.result())
     else:
         event_id = f"IF(outcome = 'CREATED', {last_ids.result()[HISTORY]} + creation_rank, NULL)"
         numbered = outcomes.selectExpr("*", f"{event_id} AS status_history_id")
@@ -118,10 +117,8 @@ def apply_requests(
     for attempts in (part.attempts for part in decided if part.attempts is not None):
         numbered = skew_join(numbered, attempts.select(*rendering.ATTEMPT_KEY, "body_text"), rendering.ATTEMPT_KEY)
         changes.append(Append("file_clashes", rendering.file_clashes(attempts, warehouse[LOG], as_of)))
-    if audited:
-        trail = effects.audit_trail(made, outcomes, as_of)
-        changes.append(effects.append_to_audit_log(warehouse, trail, ["request_seq", "table_name"]))
-    warehouse.commit(Append(ledger.outcomes, numbered), *changes)
+    trail = effects.audit_trail(made, outcomes, count, last_ids.result()[AUDIT_LOG], as_of)
+    warehouse.commit(Append(ledger.outcomes, numbered), trail, *changes)
 
 
 def named_standings(tables: Mapping[str, DataFrame], requests: DataFrame) -> DataFrame:

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from deedbook.functions.sql import timestamp
 from deedbook.model.form import BANK_FIELDS
 from deedbook.operators import importing, validation
-from deedbook.operators.ids import greatest_ids, last_used_ids
 from deedbook.operators.importing import IMPORT_TARGETS, IMPORTED_FIELDS
 from deedbook.operators.lineage import materialize, materialize_and_measure, union_all
 from deedbook.operators.marts import counterparty_completeness
 from deedbook.plans.intake.uploads import staging_changes
 from deedbook.plans.intake.validation import check_batches, choose_batches, refusals, replace_findings
 from deedbook.session import DEFAULT_AS_OF, in_background
+from deedbook.sources.last_ids import greatest_ids, last_used_ids
 from deedbook.sources.warehouse import Append, Change, Merge, Tables, Warehouse
 
 _IS_IMPORTED = "outcome = 'IMPORTED'"

@@ -11,7 +11,7 @@ from deedbook.operators.groups import skew_join
 from deedbook.operators.lineage import materialize, materialize_and_measure
 from deedbook.operators.sequences import ordered_groups, running_total
 from deedbook.session import DEFAULT_AS_OF, side_by_side
-from deedbook.sources.id_marks import last_id_mark, marked_last_ids
+from deedbook.sources.last_ids import last_id_mark, marked_last_ids
 from deedbook.sources.upload_folders import list_uploads, with_content
 from deedbook.sources.warehouse import Append, Change, Replace, Tables, Warehouse
 from deedbook.sources.workbooks import spread_over_cores

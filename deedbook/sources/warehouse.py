@@ -119,6 +119,10 @@ class Tables(Mapping[str, DataFrame]):
         """The folder that holds a table as it was last written whole."""
         return self._manifest["tables"][name]["parts"][0]
 
+    def folders(self, name: str) -> list[str]:
+        """All folders of a table, from its ``location`` on. They may hold rows that later ones overwrite."""
+        return self._manifest["tables"][name]["parts"] + self._manifest["tables"][name]["changes"]
+
     def changed_in(self, name: str) -> int:
         """The version in which the rows of a table last changed; 0 if they are those that the first job found."""
         sources = (NESTED[name].owner,) if name in NESTED else (name, OVERLAYS.get(name))
@@ -270,7 +274,7 @@ class Warehouse(Tables):
                     rows = first_per_group(rows, table.key, "_version DESC")
                     stored["changes"].clear()
                 stored["changes"].append(folder)
-        return lambda: rows.write.partitionBy(*table.partition_by).parquet(folder)
+        return lambda: rows.write.options(**table.write_options).partitionBy(*table.partition_by).parquet(folder)
 
 
 def _carried_folders(appends: int) -> int:

@@ -4,6 +4,7 @@ By default a job works off what has arrived, stops, and returns its table; a ``P
 again with the same ``output``, it goes on from where it was; no other job should write there. No job has a
 watermark: a row counts however late it comes, and results do not depend on how the stream is cut.
 
-What a job looks up in tables that do not change is prepared once when it starts. A micro-batch takes its new ids from
-marks, and reads stored rows only in the range of its own keys or times, so that scans skip the files of older ones.
+A micro-batch reads about as much as it brings. What it looks up by name lies in keyed tables, which are built once and
+outlive a restart. It takes its new ids from marks, and reads other stored rows only in the range of its own keys or
+times, so that scans skip the files of older ones.
 """

@@ -12,6 +12,7 @@ from deedbook.operators.lineage import materialize, union_all
 from deedbook.operators.validation import BATCH_STATUS, ROW_COUNTERS, check_rows, count_by_status
 from deedbook.plans.intake.uploads import staging_changes
 from deedbook.session import DEFAULT_AS_OF
+from deedbook.sources.keyed_tables import KeyedTable
 from deedbook.sources.warehouse import Change, Merge, Warehouse
 from deedbook.streaming.runner import Pace, read_stream, run_stream
 
@@ -44,15 +45,16 @@ def stream_validate_batches(
 
     A later row with the same tax number makes an earlier one invalid. So the counters are also kept per batch and
     tax number, and a verdict moves by the difference between their old and new values; no row is read again.
+    Stored tax numbers are looked up in an index, which a start rebuilds only if the counterparties have changed.
     """
     warehouse = Warehouse(spark, folder, output)
-    key, known_numbers = ["load_batch_id", "inn"], materialize(warehouse["counterparties"].select("inn").distinct())
+    key, known = ["load_batch_id", "inn"], KeyedTable(warehouse, "known_tax_numbers")
+    warehouse.commit(*known.fill(lambda: warehouse["counterparties"].select("inn").distinct(), ["counterparties"]))
 
     def changes_for(rows: DataFrame) -> list[Change]:
         is_near = in_range_of(rows, "load_batch_id")
-        known = known_numbers.join(rows.select("inn").distinct(), "inn", "left_semi")
         # Rows without a tax number are invalid anyway, so they may share a tally.
-        checked = check_rows(rows, known).fillna({"inn": ""})
+        checked = check_rows(rows, known.lookup(rows)).fillna({"inn": ""})
         stored = warehouse["inn_tallies"].where(is_near)
         stored = stored.selectExpr(*key, *(f"{name} AS old_{name}" for name in ROW_COUNTERS))
         tallies = count_by_status(checked, *key).join(stored, key, "left").fillna(0)

@@ -1,4 +1,4 @@
-"""Answering document requests as they arrive.
+"""Answering status requests as they arrive.
 
 Files must arrive in ascending ranges of ``request_seq``. A repeated request may come at any time and counts once.
 """
@@ -6,17 +6,19 @@ Files must arrive in ascending ranges of ``request_seq``. A repeated request may
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deedbook.functions.sql import exprs, timestamp
-from deedbook.operators import creation, numbering, statuses
-from deedbook.operators.groups import first_per_group, in_range_of
-from deedbook.operators.lineage import materialize, materialize_and_measure, union_all
+from deedbook.operators import statuses
+from deedbook.operators.groups import first_per_group
+from deedbook.operators.lineage import materialize, materialize_and_measure
 from deedbook.plans.documents import effects
-from deedbook.plans.documents.effects import HISTORY
+from deedbook.plans.documents.effects import AUDIT_LOG, HISTORY
 from deedbook.plans.documents.requests import requests_of_kind
 from deedbook.session import DEFAULT_AS_OF, in_background
-from deedbook.sources.id_marks import last_id_mark, marked_last_ids
-from deedbook.sources.warehouse import Append, Change, Merge, Replace, Warehouse
+from deedbook.sources.keyed_tables import KeyedTable
+from deedbook.sources.last_ids import last_id_mark, marked_last_ids
+from deedbook.sources.warehouse import Append, Change, Tables, Warehouse
 from deedbook.streaming.runner import Pace, read_stream, run_stream
 
 
@@ -25,63 +27,46 @@ def stream_status_requests(
 ) -> DataFrame:
     """Accept or refuse STATUS requests, and return where each document that one of them named stands.
 
-    The history is reduced to ``document_standings`` once, at the first start. Micro-batches carry that table
-    forward, and append their events and rejections as the batch job does.
+    The documents and their history are reduced to ``document_standings`` once, at the first start. A micro-batch reads
+    and rewrites only the standings that it names, and appends its events, rejections and audit entries as the batch
+    job does.
     """
     warehouse = Warehouse(spark, folder, output)
-    if "document_standings" not in warehouse:
-        documents = first_per_group(warehouse["contract_documents"], ["document_number"], "document_id")
-        start = statuses.document_standings(documents, warehouse[HISTORY])
-        start = start.selectExpr("*", "0 AS applied_count", "0 AS rejected_count")
-        warehouse.commit(Replace("document_standings", start))
+    stored = KeyedTable(warehouse, "document_standings")
+    warehouse.commit(*stored.fill(lambda: _first_standings(warehouse)))
 
     def changes_for(rows: DataFrame) -> list[Change]:
-        last_ids = in_background(spark, lambda: marked_last_ids(warehouse, HISTORY))
+        last_ids = in_background(spark, lambda: marked_last_ids(warehouse, HISTORY, AUDIT_LOG))
         requests = requests_of_kind(warehouse.unseen(rows, "request_outcomes"), "STATUS")
-        named = rows.select("document_number").distinct()
-        standings = materialize(warehouse["document_standings"].join(named, "document_number", "left_semi"))
-        decided = statuses.decide_status_requests(requests, standings, warehouse["app_users"], as_of)
+        standings = materialize(stored.lookup(rows))
+        decided = statuses.decide_status_requests(requests, standings.drop("comment"), warehouse["app_users"], as_of)
         decided, count, applied = materialize_and_measure(decided, "count(*)", "count_if(outcome = 'APPLIED')")
-        numbered = effects.with_log_ids(decided, count, last_ids.result())
+        numbered = effects.with_log_ids(decided, count, last := last_ids.result())
         (events,) = effects.log_effects(warehouse, numbered, as_of)
-        nearby = {"contract_documents": warehouse["contract_documents"].where(in_range_of(standings, "document_id"))}
+        archivings = effects.archivings({"contract_documents": standings}, decided)
         return [
-            Merge("document_standings", _moved(standings, decided, as_of)),
+            stored.merge(_moved(standings, decided, as_of)),
             Append("request_outcomes", numbered),
             Append("rejected_requests", effects.rejections(decided, as_of)),
             events.change,
-            effects.archivings(nearby, decided).change,
-            last_id_mark(warehouse, HISTORY, last_ids.result()[HISTORY] + applied),
+            archivings.change,
+            effects.audit_trail([events, archivings], decided, count, last[AUDIT_LOG], as_of),
+            last_id_mark(warehouse, HISTORY, last[HISTORY] + applied),
+            last_id_mark(warehouse, AUDIT_LOG, last[AUDIT_LOG] + applied + archivings.rows.count()),
         ]
 
     stream = read_stream(spark, "document_requests", folder, pace).where("request_kind = 'STATUS'")
     run_stream("status_requests", stream, warehouse, changes_for, pace)
     named = warehouse["document_standings"].where("applied_count > 0 OR rejected_count > 0")
-    return named.drop("document_number", "last_status_date")
-
-
-def stream_number_contracts(
-    spark: SparkSession, folder: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF, pace: Pace = Pace()
-) -> DataFrame:
-    """Hand out contract numbers into ``numbered_contracts``. A number never changes and is never given twice."""
-    warehouse = Warehouse(spark, folder, output)
-    parties = materialize(creation.signing_counterparties(warehouse))
-    index = numbering.index_documents(warehouse["contract_documents"]).where("role <> 'PARENT'")
-    index = materialize(numbering.with_parties(index, warehouse["contract_links"]))
+    return named.select(
+        "document_id", "current_status_code", "is_archived", "applied_count", "rejected_count", "last_applied_seq"
+    )
 
-    def changes_for(rows: DataFrame) -> list[Change]:
-        requests = requests_of_kind(warehouse.unseen(rows, "numbered_contracts"), "CREATE")
-        named = parties.join(rows.select("counterparty_inn").distinct(), "counterparty_inn", "left_semi")
-        resolved = creation.resolve_requests(warehouse, requests, as_of, named).where("outcome = 'RESOLVED'")
-        resolved, count = materialize_and_measure(resolved, "count(*)")
-        handed_out = warehouse["numbered_contracts"].selectExpr("*", "'CONTRACT' AS document_type_code")
-        taken = union_all([index, numbering.index_documents(handed_out)])
-        return [Append("numbered_contracts", numbering.number_contracts(resolved, count, taken))]
 
-    stream = read_stream(spark, "document_requests", folder, pace)
-    stream = stream.where("request_kind = 'CREATE' AND document_type_code = 'CONTRACT'")
-    run_stream("number_contracts", stream, warehouse, changes_for, pace)
-    return warehouse["numbered_contracts"]
+def _first_standings(tables: Tables) -> DataFrame:
+    documents = first_per_group(tables["contract_documents"], ["document_number"], "document_id")
+    standings = statuses.document_standings(documents, tables[HISTORY])
+    return standings.selectExpr("*", "0 AS applied_count", "0 AS rejected_count")
 
 
 def _moved(standings: DataFrame, decided: DataFrame, as_of: datetime) -> DataFrame:
@@ -94,13 +79,12 @@ def _moved(standings: DataFrame, decided: DataFrame, as_of: datetime) -> DataFra
         )
     )
     stays = f"applied = 0 OR last_status_date > {timestamp(as_of)}"
-    return standings.join(moves, "document_id").selectExpr(
-        "document_id",
-        "document_number",
-        f"IF({stays}, current_status_code, last.new_status_code) AS current_status_code",
-        f"IF({stays}, last_status_date, {timestamp(as_of)}) AS last_status_date",
-        "is_archived OR last.new_status_code <=> 'ARCHIVED' AS is_archived",
-        "applied_count + applied AS applied_count",
-        "rejected_count + rejected AS rejected_count",
-        "coalesce(last.request_seq, last_applied_seq) AS last_applied_seq",
-    )
+    moved = {
+        "current_status_code": f"IF({stays}, current_status_code, last.new_status_code)",
+        "last_status_date": f"IF({stays}, last_status_date, {timestamp(as_of)})",
+        "is_archived": "is_archived OR last.new_status_code <=> 'ARCHIVED'",
+        "applied_count": "applied_count + applied",
+        "rejected_count": "rejected_count + rejected",
+        "last_applied_seq": "coalesce(last.request_seq, last_applied_seq)",
+    }
+    return standings.join(moves, "document_id").withColumns({name: F.expr(value) for name, value in moved.items()})

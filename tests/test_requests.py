@@ -192,6 +192,27 @@ def test_the_audit_trail_leads_from_the_stored_tables_to_the_final_ones(export):
     assert sorted(column_of(export.written(job)["audit_log"], "audit_id")) == list(range(1, len(trail) + 1))
 
 
+def test_the_audit_trail_is_whole_after_another_job_applied_the_requests(export):
+    job = lifecycle.replay_document_requests
+    export.result(job)
+    trail = lifecycle.record_audit_trail(export.spark, export.folder, str(export.output(job)))
+    assert_same_rows(trail, export.result(lifecycle.record_audit_trail))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        lifecycle.create_documents,
+        lifecycle.update_document_statuses,
+        lifecycle.register_generations,
+        lifecycle.generate_documents,
+    ],
+)
+def test_each_job_audits_every_request_that_it_accepts(export, job):
+    accepted = {row["request_seq"] for row in export.result(job) if row["outcome"] in ACCEPTED}
+    assert set(column_of(export.written(job)["audit_log"], "request_seq")) == accepted
+
+
 @pytest.mark.parametrize("job", [lifecycle.replay_document_requests, lifecycle.record_audit_trail])
 def test_a_restart_applies_no_request_twice(export, job):
     first = export.result(job)
@@ -206,5 +227,6 @@ def test_cutting_the_requests_into_consecutive_runs_gives_the_same_tables(spark,
         folder = write_export(tmp_path / name, **awkward.tables | {"document_requests": part})
         outcomes = job(spark, folder, str(tmp_path / "out"))
     assert_same_rows(outcomes, awkward.result(job))
-    for table in ("contract_links", "contract_documents", "document_status_history", "document_generation_log"):
+    logs = "document_status_history", "document_generation_log", "audit_log"
+    for table in ("contract_links", "contract_documents", *logs):
         assert_same_rows(Tables(spark, str(tmp_path / "out"))[table], awkward.written(job)[table])

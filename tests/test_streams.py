@@ -10,12 +10,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from deedbook.sources.warehouse import Tables, Warehouse
-from deedbook.streaming import attempts, events, intake, requests
+from deedbook.streaming import attempts, events, intake, numbers, requests
 from deedbook.streaming.runner import Pace
 from tests.support.clerk import Clerk, once, stage
 from tests.support.exports import (
     assert_as_modelled,
     assert_same_rows,
+    by,
     column_of,
     shaped_rows,
     stated,
@@ -26,7 +27,8 @@ from tests.support.rows import event
 
 STREAMED_TABLES = {
     requests.stream_status_requests: "document_requests",
-    requests.stream_number_contracts: "document_requests",
+    numbers.stream_number_contracts: "document_requests",
+    numbers.stream_number_documents: "document_requests",
     intake.stream_ingest_workbooks: "form_uploads",
     intake.stream_validate_batches: "requisites_raw",
     events.stream_current_status: "document_status_history",
@@ -78,7 +80,7 @@ def runs(spark, awkward, tmp_path_factory):
         }
 
 
-@pytest.mark.parametrize("job", list(STREAMED_TABLES)[3:], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", list(STREAMED_TABLES)[4:], ids=lambda job: job.__name__)
 def test_live_table_equals_its_statement(runs, awkward, job):
     assert_same_rows(runs[job].result()[0], stated(awkward.folder, job.__name__))
 
@@ -115,11 +117,28 @@ def test_status_requests_carry_each_document_forward(runs, awkward):
     ids = column_of(stored["document_status_history"], "status_history_id")
     assert len(ids) == len(set(ids)) == len(awkward.tables["document_status_history"]) + applied
     assert stored["rejected_requests"].count() == len(outcomes) - applied
+    assert_as_modelled(stored["contract_documents"], clerk.documents)
+    before = awkward.tables["contract_documents"]
+    archived = sum(column_of(clerk.documents, "is_archived")) - sum(column_of(before, "is_archived"))
+    assert Counter(column_of(stored["audit_log"], "operation")) == {"INSERT": applied, "UPDATE": archived}
+    assert sorted(column_of(stored["audit_log"], "audit_id")) == list(range(1, applied + archived + 1))
 
 
 def test_no_number_is_handed_out_twice(runs, awkward):
     expected = [row for row in Clerk(awkward.tables).answer("CREATE") if row["document_type_code"] == "CONTRACT"]
-    assert_as_modelled(runs[requests.stream_number_contracts].result()[0], expected)
+    assert_as_modelled(runs[numbers.stream_number_contracts].result()[0], expected)
+
+
+def test_children_are_numbered_under_parents_from_any_earlier_point(runs, awkward):
+    resolved = {row["request_seq"]: row for row in stated(awkward.folder, "resolve_document_requests")}
+    types = by(awkward.tables["document_requests"], "request_seq", "document_type_code")
+    expected = [
+        dict(resolved[seq], document_type_code=types[seq], outcome=row["outcome"], document_number=number)
+        for row in Clerk(awkward.tables).answer("CREATE")
+        for seq, number in [(row["request_seq"], row["document_number"])]
+        if resolved[seq]["outcome"] == "RESOLVED"
+    ]
+    assert_as_modelled(runs[numbers.stream_number_documents].result()[0], expected)
 
 
 @pytest.mark.scenario

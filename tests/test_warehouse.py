@@ -25,7 +25,7 @@ from deedbook.plans.registry import exports
 from deedbook.plans.registry.incremental import REGISTRY, refresh_registry
 from deedbook.session import in_background
 from deedbook.sources import folders, warehouse
-from deedbook.sources.id_marks import last_id_mark, marked_last_ids
+from deedbook.sources.last_ids import last_id_mark, marked_last_ids
 from deedbook.sources.reports import read_report
 from deedbook.sources.warehouse import Append, Merge, StaleTableError, Tables, Warehouse
 from tests.support import rows
