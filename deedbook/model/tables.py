@@ -182,6 +182,8 @@ REPORTS = {
     "document_generation_queue": Table(("document_id",)),
     "counterparty_completeness": Table(("counterparty_id",)),
     "incremental_registry": Table(("document_id",)),
+    "latest_events": Table(("document_id",)),
+    "latest_attempts": Table(("document_id",)),
     "counterparty_history": Table(("inn", "version")),
     "source_manifest": Table(("upload_id",)),
     "importable_rows": Table(("raw_id",)),
@@ -267,8 +269,11 @@ KEYED = {
 }
 
 # For each search, the rows that it shows and the pages of rows in which each trigram occurs.
-SEARCHES = ("registry", "generation_queue", "documents", "ready_counterparties")
-SEARCH_INDEXES = {f"search_{name}_{part}": Table(()) for name in SEARCHES for part in ("rows", "postings")}
+SEARCH_INDEXES = {
+    f"search_{name}_{part}": Table((), write_options={"parquet.page.row.count.limit": "1000"})
+    for name in ("registry", "generation_queue", "documents", "ready_counterparties")
+    for part in ("rows", "postings")
+}
 
 # The core tables that can be cleaned, each after those that it refers to, and where their broken rows go.
 QUARANTINES = {name: f"quarantined_{name}" for name in CORE if name not in ("legal_entities", "app_users")}
@@ -326,6 +331,13 @@ OPTIONAL_KEYS = (
     "generated_by",
 )
 
+# The business keys that no two rows of a core table may share.
+UNIQUE_KEYS = {
+    "counterparties": ("inn",),
+    "contract_links": ("legal_entity_id", "counterparty_id"),
+    "contract_documents": ("document_number",),
+}
+
 # The table and column in which the codes of each code list are used.
 CODE_COLUMNS = {
     "document_types": ("contract_documents", "document_type_code"),

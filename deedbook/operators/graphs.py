@@ -30,6 +30,31 @@ def trace_roots(nodes: DataFrame) -> DataFrame:
         )
 
 
+def inherited_distances(nodes: DataFrame) -> DataFrame:
+    """For rows of ``node``, ``parent`` and ``distance``, each node's least distance of its own or through an ancestor.
+
+    Every step to a parent adds one. Nodes that get no distance are left out, and chains may run in circles. Each pass
+    doubles how many ancestors a node has seen. If one brings no node nearer, then no farther ancestor can.
+    """
+    step, reach, finished = nodes.selectExpr("node", "parent", "distance", "distance IS NOT NULL AS is_nearer"), 1, []
+    while True:
+        step = step.withColumn("parent", F.expr(f"IF(distance <= {reach}, NULL, parent)"))
+        step = step.where("parent IS NOT NULL OR distance IS NOT NULL")
+        step, nearer, climbing = materialize_and_measure(step, "count_if(is_nearer)", "count(parent)")
+        known = union_all([*finished, step])
+        if not nearer or not climbing:
+            return known.where("distance IS NOT NULL").select("node", "distance")
+        finished.append(step.where("parent IS NULL"))
+        ancestors = known.selectExpr("node AS parent", "parent AS further", f"distance + {reach} AS inherited")
+        step = skew_join(step.where("parent IS NOT NULL"), ancestors, "parent").selectExpr(
+            "node",
+            "further AS parent",
+            "NOT least(distance, inherited) <=> distance AS is_nearer",
+            "least(distance, inherited) AS distance",
+        )
+        reach *= 2
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges between ``node`` and ``neighbour``, the lowest node of each node's component as ``component``.
 
