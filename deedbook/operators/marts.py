@@ -166,6 +166,11 @@ MARTS = {
 }
 
 
+def tables_in(definition: str) -> list[str]:
+    """The names of the tables that a definition reads."""
+    return [name for name in Template(definition).get_identifiers() if name != "as_of"]
+
+
 def bind(definition: str, table_names: Mapping[str, str], as_of: datetime | None = None) -> str:
     """A definition as runnable SQL over the given table names. Without ``as_of`` rows are stamped when read."""
     return Template(definition).substitute(table_names, as_of=timestamp(as_of) if as_of else "localtimestamp()")
@@ -173,7 +178,7 @@ def bind(definition: str, table_names: Mapping[str, str], as_of: datetime | None
 
 def evaluate(definition: str, tables: Mapping[str, DataFrame], as_of: datetime | None = None) -> DataFrame:
     """A definition as a lazy DataFrame over the given tables."""
-    inputs = {name: tables[name] for name in Template(definition).get_identifiers() if name != "as_of"}
+    inputs = {name: tables[name] for name in tables_in(definition)}
     spark = next(iter(inputs.values())).sparkSession
     return spark.sql(bind(definition, {name: f"{{{name}}}" for name in inputs}, as_of), **inputs)
 

@@ -1,66 +1,131 @@
-"""Free-text searches over the marts. Each takes several texts at once and has saved searches as its default."""
+"""Free-text searches over the marts. Each takes several texts at once and has saved searches as its default.
+
+A search builds its mart and scans it, unless ``index_searches`` has stored an index and no job has since changed a
+table behind it. The results are the same either way.
+"""
 
 from collections.abc import Sequence
+from functools import partial
+from itertools import chain
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedbook.operators import marts
+from deedbook.functions.sql import exprs
+from deedbook.operators import marts, trigrams
+from deedbook.operators.lineage import materialize, union_all
 from deedbook.operators.search import ranked_search
 from deedbook.operators.sequences import descending, nulls_last
-from deedbook.sources.warehouse import Tables
+from deedbook.session import side_by_side
+from deedbook.sources.warehouse import Change, Mark, Replace, Tables, Warehouse
+
+
+class _Search(NamedTuple):
+    """The rows that a search shows, led by their id, their order, and the text columns that it does not look in."""
+
+    definition: str
+    order: Sequence[str] = (descending("document_id"),)
+    only_shown: Sequence[str] = ()
+
+    def columns_of(self, rows: DataFrame) -> list[str]:
+        return [name for name, kind in rows.dtypes if kind == "string" and name not in self.only_shown]
 
-_NEWEST_FIRST = [descending("document_id")]
-_DOCUMENT_COLUMNS = (
-    "document_id",
-    "document_number",
-    "document_type_code",
-    "legal_entity_short_name",
-    "counterparty_short_name",
-)
+
+_DOCUMENT = "document_id, document_number, document_type_code, legal_entity_short_name, counterparty_short_name"
+_SEARCHES = {
+    "search_registry": _Search(
+        f"""SELECT {_DOCUMENT}, counterparty_full_name, inn, current_status_code, delivery_channel_code,
+            last_status_date, generation_status_code, generated_file_name, generated_file_path, is_generated,
+            requires_action
+        FROM ({marts.DOCUMENT_STATES})"""
+    ),
+    "search_generation_queue": _Search(
+        f"""SELECT {_DOCUMENT}, template_name, has_active_template, last_generation_status_code, queue_reason,
+            last_generation_error
+        FROM ({marts.GENERATION_QUEUE})"""
+    ),
+    "search_documents": _Search(
+        f"""SELECT {_DOCUMENT}, inn, current_status_code, generation_status_code, generated_file_name
+        FROM ({marts.DOCUMENT_STATES})""",
+        only_shown=["legal_entity_short_name"],
+    ),
+    "search_ready_counterparties": _Search(
+        f"""SELECT counterparty_id, counterparty_type, short_name, full_name, inn
+        FROM ({marts.COUNTERPARTY_COMPLETENESS}) WHERE is_ready_for_contract""",
+        order=[*nulls_last("short_name"), "full_name", "counterparty_id"],
+    ),
+}
 
 
 def search_registry(
     spark: SparkSession, folder: str, texts: Sequence[str] = ("УЧЕТ signed", "тёс -дс- .pdf", "100%")
 ) -> DataFrame:
     """Search the registry by number, type, parties, status and file, newest documents first."""
-    rows = marts.document_states(Tables(spark, folder)).select(
-        *_DOCUMENT_COLUMNS,
-        *("counterparty_full_name", "inn", "current_status_code", "delivery_channel_code", "last_status_date"),
-        *("generation_status_code", "generated_file_name", "generated_file_path", "is_generated", "requires_action"),
-    )
-    return ranked_search(rows, texts, _text_columns(rows), _NEWEST_FIRST)
+    return _answer(Tables(spark, folder), "search_registry", texts)
 
 
 def search_generation_queue(
     spark: SparkSession, folder: str, texts: Sequence[str] = ("retry ПОВРЕЖДЕН", "влн not_generated")
 ) -> DataFrame:
     """Search the generation queue, error messages included, newest documents first."""
-    rows = marts.generation_queue(Tables(spark, folder)).select(
-        *_DOCUMENT_COLUMNS,
-        *("template_name", "has_active_template"),
-        *("last_generation_status_code", "queue_reason", "last_generation_error"),
-    )
-    return ranked_search(rows, texts, _text_columns(rows), _NEWEST_FIRST)
+    return _answer(Tables(spark, folder), "search_generation_queue", texts)
 
 
 def search_documents(
     spark: SparkSession, folder: str, texts: Sequence[str] = ("ВЛН-25 contract", "-ред success")
 ) -> DataFrame:
     """Pick documents to render or update, archived ones included. The own company is shown but not searched."""
-    rows = marts.document_states(Tables(spark, folder)).select(
-        *_DOCUMENT_COLUMNS, "inn", "current_status_code", "generation_status_code", "generated_file_name"
-    )
-    return ranked_search(rows, texts, _text_columns(rows.drop("legal_entity_short_name")), _NEWEST_FIRST)
+    return _answer(Tables(spark, folder), "search_documents", texts)
 
 
 def search_ready_counterparties(
     spark: SparkSession, folder: str, texts: Sequence[str] = ("учёт LEGAL", "ИП 96", "")
 ) -> DataFrame:
     """Search the counterparties that are ready for a contract by name, tax number and type, sorted by name."""
-    ready = marts.counterparty_completeness(Tables(spark, folder)).where("is_ready_for_contract")
-    rows = ready.select("counterparty_id", "counterparty_type", "short_name", "full_name", "inn")
-    return ranked_search(rows, texts, _text_columns(rows), [*nulls_last("short_name"), "full_name", "counterparty_id"])
+    return _answer(Tables(spark, folder), "search_ready_counterparties", texts)
+
+
+def index_searches(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store a trigram index under ``output`` for each search that has no current one, and tell their sizes.
+
+    Searches in that warehouse then read only the postings of their own trigrams and the rows that have them all.
+    """
+    warehouse = Warehouse(spark, folder, output)
+    builds = (partial(_index_changes, warehouse, name) for name in _SEARCHES if not _is_indexed(warehouse, name))
+    warehouse.commit(*chain(*side_by_side(spark, *builds)))
+    sizes = exprs(
+        "count(DISTINCT trigram) AS trigram_count",
+        "count(*) AS posting_count",
+        "coalesce(sum(bit_count(bits)), 0) AS occurrence_count",
+    )
+    totals = {name: warehouse[f"{name}_postings"].agg(*sizes) for name in _SEARCHES}
+    return union_all(total.selectExpr(f"'{name}' AS search_name", "*") for name, total in totals.items())
+
+
+def rows_to_search(tables: Tables, name: str, texts: Sequence[str]) -> DataFrame:
+    """The rows in which the search of that name has to look for the texts: few with an index, or else all."""
+    if _is_indexed(tables, name):
+        return trigrams.possible_hits(tables[f"{name}_rows"], tables[f"{name}_postings"], texts)
+    return marts.evaluate(_SEARCHES[name].definition, tables)
+
+
+def _answer(tables: Tables, name: str, texts: Sequence[str]) -> DataFrame:
+    rows = rows_to_search(tables, name, texts)
+    return ranked_search(rows, texts, _SEARCHES[name].columns_of(rows), _SEARCHES[name].order)
+
+
+def _is_indexed(tables: Tables, name: str) -> bool:
+    version = tables.marks.get(f"indexed:{name}", -1)
+    return all(tables.changed_in(source) <= version for source in marts.tables_in(_SEARCHES[name].definition))
 
 
-def _text_columns(rows: DataFrame) -> list[str]:
-    return [name for name, kind in rows.dtypes if kind == "string"]
+def _index_changes(warehouse: Warehouse, name: str) -> list[Change]:
+    paged = trigrams.with_page(marts.evaluate(_SEARCHES[name].definition, warehouse))
+    # With the rows of a page in one file, their trigrams are merged before the shuffle.
+    paged = materialize(paged.repartition("page").sortWithinPartitions("page"))
+    postings = trigrams.postings_of(paged, _SEARCHES[name].columns_of(paged))
+    return [
+        Replace(f"{name}_rows", paged.orderBy("page")),
+        Replace(f"{name}_postings", postings.orderBy("trigram", "page")),
+        Mark(f"indexed:{name}", warehouse.version),
+    ]
