@@ -1,6 +1,7 @@
 """Russian labels and headers for the reports that go to business users."""
 
-from collections.abc import Mapping
+from collections import ChainMap
+from collections.abc import Container, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from deedbook.functions.sql import lookup
 from deedbook.model import codes
 from deedbook.model.form import FORM_FIELDS
+from deedbook.operators.marts import evaluate
 
 # The columns of the completeness report, in order, with their headers.
 COUNTERPARTY_HEADERS = {
@@ -23,9 +25,8 @@ COUNTERPARTY_HEADERS = {
     "is_ready_for_contract": "Готов к договору",
 }
 
-_TYPE_NAME = lookup("document_type_code", codes.DOCUMENT_TYPES, "document_type_code")
 _DOCUMENT = {
-    "Документ": f"concat({_TYPE_NAME}, ' № ', document_number)",
+    "Документ": "concat(coalesce(document_type_name, document_type_code), ' № ', document_number)",
     "С кем заключается": "coalesce(nullif(counterparty_short_name, ''), counterparty_full_name)",
     "От чьего имени": "legal_entity_short_name",
 }
@@ -47,7 +48,7 @@ CORRECTION_LIST = {
 # For the managers who see documents through: how far each has come, and whose move it is.
 PROGRESS_SHEET = _DOCUMENT | {
     "От какого числа": "document_date",
-    "На каком этапе": lookup("current_status_code", codes.DOCUMENT_STATUSES, "current_status_code"),
+    "На каком этапе": "coalesce(current_status_name, current_status_code)",
     "С какого времени": "last_status_date",
     "Ход за нами": "IF(requires_action, 'да', 'нет')",
     "Где взять готовый файл": "IF(generation_status_code = 'SUCCESS', generated_file_path, NULL)",
@@ -64,13 +65,13 @@ RENDER_WORKLIST = _DOCUMENT | {
 # Columns whose codes are replaced by labels, and columns whose codes get a name beside them.
 LABELLED_COLUMNS = {"load_status": codes.LOAD_STATUSES, "counterparty_type": codes.COUNTERPARTY_TYPES}
 NAMED_COLUMNS = {
-    "document_type_code": codes.DOCUMENT_TYPES,
-    "current_status_code": codes.DOCUMENT_STATUSES,
-    "status_code": codes.DOCUMENT_STATUSES,
-    "delivery_channel_code": codes.DELIVERY_CHANNELS,
-    "generation_status_code": codes.GENERATION_STATUSES,
-    "last_generation_status_code": codes.GENERATION_STATUSES,
-    "role_code": codes.USER_ROLES,
+    "document_type_code": "document_types",
+    "current_status_code": "document_statuses",
+    "status_code": "document_statuses",
+    "delivery_channel_code": "delivery_channels",
+    "generation_status_code": "generation_statuses",
+    "last_generation_status_code": "generation_statuses",
+    "role_code": "user_roles",
 }
 
 
@@ -89,11 +90,21 @@ def lay_out(rows: DataFrame, layout: Mapping[str, str]) -> DataFrame:
     return rows.select([F.expr(value).alias(caption) for caption, value in layout.items()])
 
 
-def with_code_names(rows: DataFrame) -> DataFrame:
-    """Put a ``*_name`` column after each ``*_code`` column of a code list; an unknown code has no name."""
-    columns = []
-    for column in rows.columns:
-        columns.append(column)
-        if column in NAMED_COLUMNS:
-            columns.append(f"{lookup(column, NAMED_COLUMNS[column])} AS {column.removesuffix('_code')}_name")
-    return rows.selectExpr(*columns)
+def with_code_names(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows with their ``named_columns``."""
+    return evaluate(f"SELECT {named_columns(rows.columns, tables)} FROM $rows", ChainMap({"rows": rows}, tables))
+
+
+def named_columns(columns: Sequence[str], stored: Container[str]) -> str:
+    """A select list with a ``*_name`` after each ``*_code`` column of a code list; an unknown code has no name.
+
+    Names come from the list's dictionary if that is among the stored tables, and are else the standard ones.
+    """
+    selected = []
+    for column in columns:
+        selected.append(column)
+        if dictionary := NAMED_COLUMNS.get(column):
+            stored_name = f"(SELECT max(name) FROM ${dictionary} WHERE code = {column})"
+            name = stored_name if dictionary in stored else lookup(column, codes.DICTIONARIES[dictionary])
+            selected.append(f"{name} AS {column.removesuffix('_code')}_name")
+    return ", ".join(selected)

@@ -23,7 +23,8 @@ def active_users(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_directory(spark: SparkSession, folder: str) -> DataFrame:
     """All users, active or not, with the display name of their role."""
-    return with_code_names(Tables(spark, folder)["app_users"])
+    tables = Tables(spark, folder)
+    return with_code_names(tables["app_users"], tables)
 
 
 def entity_directory(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 Offered rows come as a DataFrame whose ``position`` column gives their order; new ids follow it.
 """
 
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from deedbook.operators.groups import first_per_group
 from deedbook.operators.ids import assign_ids
 from deedbook.operators.lineage import materialize, materialize_and_measure, union_all
 from deedbook.operators.parties import current_signatories, entities_by_name
-from deedbook.operators.sequences import number_rows, ordered_groups, running_total
+from deedbook.operators.sequences import nulls_last, number_rows, ordered_groups, running_total
 from deedbook.sources.last_ids import greatest_ids, last_used_ids
 from deedbook.sources.warehouse import Merge, Replace, Tables, Warehouse
 
@@ -32,29 +33,44 @@ def seed_dictionaries(spark: SparkSession, folder: str, output: str | None = Non
     never stored starts from the codes in use.
     """
     warehouse = Warehouse(spark, folder, output)
-    entries = ", ".join(
-        f"({quoted(dictionary)}, {quoted(code)}, {quoted(name)}, {place})"
-        for dictionary, names in DICTIONARIES.items()
-        for place, (code, name) in enumerate(names.items(), 1)
-    )
-    standard = spark.sql(f"VALUES {entries} AS standard(dictionary, code, standard_name, place)")
-    stored = union_all(_stored_codes(warehouse, dictionary) for dictionary in DICTIONARIES)
-    merged = stored.join(standard, ["dictionary", "code"], "full").selectExpr(
-        "dictionary",
-        "code",
-        "id",
-        "coalesce(standard_name, name) AS name",
-        f"{first_that_applies({'KEPT': 'place IS NULL', 'UPDATED': 'is_stored'}, 'INSERTED')} AS change",
-        f"coalesce(place, {UNLISTED_SORT_ORDER}) AS sort_order",
-        f"IF(dictionary = 'document_statuses', {one_of('code', FINAL_STATUSES)}, NULL) AS is_final",
-    )
-    merged, count = materialize_and_measure(merged, "count(*)")
-    sizes = merged.groupBy("dictionary").agg(*exprs("count(*) AS dictionary_rows", "coalesce(max(id), 0) AS last_id"))
-    counted = ordered_groups(merged, ["dictionary"], ["sort_order", "code"], count)
-    counted = counted.scan(new_codes=running_total("int(id IS NULL)")).rows.join(sizes, "dictionary")
-    codes = materialize(counted.withColumn("id", F.expr("coalesce(id, last_id + new_codes)")))
-    warehouse.commit(*(Replace(name, codes.where(f"dictionary = {quoted(name)}")) for name in DICTIONARIES))
-    return codes.select("dictionary", "code", "change", "sort_order", "is_final", "dictionary_rows")
+    stored = {name: warehouse[name] if name in warehouse else _codes_in_use(warehouse, name) for name in DICTIONARIES}
+    standard = _labelled({name: _standard_codes(spark, name) for name in DICTIONARIES})
+    codes = _merge_codes(warehouse, stored, standard.withColumnRenamed("id", "position"))
+    sort_order = f"int(coalesce(position, {UNLISTED_SORT_ORDER})) AS sort_order"
+    return codes.selectExpr("dictionary", "code", "change", sort_order, "is_final", "dictionary_rows")
+
+
+def edit_dictionary(
+    spark: SparkSession,
+    folder: str,
+    dictionary: str,
+    codes: Sequence[str],
+    names: Sequence[str],
+    output: str | None = None,
+) -> DataFrame:
+    """Give codes of one code list the display names in the same places, adding the codes that it lacks."""
+    entries = [(position, dictionary, *entry) for position, entry in enumerate(zip(codes, names, strict=True))]
+    offered = spark.createDataFrame(entries, "position int, dictionary string, code string, name string")
+    return upsert_codes(Warehouse(spark, folder, output), offered)
+
+
+def upsert_codes(warehouse: Warehouse, offered: DataFrame) -> DataFrame:
+    """Add or rename codes, and return every code of the lists concerned with its ``change``.
+
+    ``offered`` has ``dictionary``, ``code`` and ``name``, and the last offer for a code counts. Stored codes keep their
+    ids, and no other table is written. A name is only shown: it does not make its code acceptable in requests.
+    """
+    offered = first_per_group(offered.where("code IS NOT NULL"), ["dictionary", "code"], "position DESC")
+    offered, named = materialize_and_measure(offered, "collect_set(coalesce(dictionary, 'null'))")
+    if unknown := set(named) - set(DICTIONARIES):
+        raise ValueError(f"There is no code list {', '.join(sorted(unknown))}.")
+    codes = _merge_codes(warehouse, {name: code_list(warehouse, name) for name in named or DICTIONARIES}, offered)
+    return codes.select("dictionary", "id", "code", "name", "change")
+
+
+def code_list(tables: Tables, dictionary: str) -> DataFrame:
+    """The ``id``, ``code``, ``name`` and ``is_final`` of a code list: as stored, or else the standard ones."""
+    return tables[dictionary] if dictionary in tables else _standard_codes(tables.spark, dictionary)
 
 
 def upsert_users(warehouse: Warehouse, offered: DataFrame, as_of: datetime) -> DataFrame:
@@ -136,14 +152,44 @@ def upsert_templates(warehouse: Warehouse, offered: DataFrame) -> DataFrame:
     return numbered.selectExpr("template_path", "outcome", "legal_entity_id", *only_if(is_accepted, "template_id"))
 
 
-def _stored_codes(tables: Tables, dictionary: str) -> DataFrame:
-    if dictionary in tables:
-        codes = tables[dictionary].select("id", "code", "name")
-    else:
-        table, column = CODE_COLUMNS[dictionary]
-        in_use = tables[table].selectExpr(f"{column} AS code").dropna().distinct()
-        codes = in_use.selectExpr("bigint(NULL) AS id", "code", "code AS name")
-    return codes.selectExpr("*", f"{quoted(dictionary)} AS dictionary", "true AS is_stored")
+def _standard_codes(spark: SparkSession, dictionary: str) -> DataFrame:
+    names = enumerate(DICTIONARIES[dictionary].items(), 1)
+    entries = ", ".join(f"({place}L, {quoted(code)}, {quoted(name)})" for place, (code, name) in names)
+    return spark.sql(f"SELECT *, {_is_final(quoted(dictionary))} FROM VALUES {entries} AS standard(id, code, name)")
+
+
+def _codes_in_use(tables: Tables, dictionary: str) -> DataFrame:
+    """An export carries no code lists, only the codes."""
+    table, column = CODE_COLUMNS[dictionary]
+    in_use = tables[table].selectExpr(f"{column} AS code").dropna().distinct()
+    return in_use.selectExpr("bigint(NULL) AS id", "code", "code AS name")
+
+
+def _is_final(dictionary: str) -> str:
+    return f"IF({dictionary} = 'document_statuses', {one_of('code', FINAL_STATUSES)}, NULL) AS is_final"
+
+
+def _labelled(lists: Mapping[str, DataFrame]) -> DataFrame:
+    return union_all(rows.selectExpr(f"'{name}' AS dictionary", "id", "code", "name") for name, rows in lists.items())
+
+
+def _merge_codes(warehouse: Warehouse, stored: Mapping[str, DataFrame], offered: DataFrame) -> DataFrame:
+    """Commit the stored lists with the offered codes merged in, and return all their codes."""
+    offered = offered.selectExpr("dictionary", "code", "name AS offered_name", "position")
+    matched = _labelled(stored).withColumn("is_stored", F.lit(True)).join(offered, ["dictionary", "code"], "full")
+    merged = matched.selectExpr(
+        *("dictionary", "code", "id", "position"),
+        "IF(position IS NULL, name, offered_name) AS name",
+        f"{first_that_applies({'KEPT': 'position IS NULL', 'UPDATED': 'is_stored'}, 'INSERTED')} AS change",
+        _is_final("dictionary"),
+    )
+    merged, count = materialize_and_measure(merged, "count(*)")
+    sizes = merged.groupBy("dictionary").agg(*exprs("count(*) AS dictionary_rows", "coalesce(max(id), 0) AS last_id"))
+    counted = ordered_groups(merged, ["dictionary"], [*nulls_last("position"), "code"], count)
+    counted = counted.scan(new_codes=running_total("int(id IS NULL)")).rows.join(sizes, "dictionary")
+    codes = materialize(counted.withColumn("id", F.expr("coalesce(id, last_id + new_codes)")))
+    warehouse.commit(*(Replace(name, codes.where(f"dictionary = {quoted(name)}")) for name in stored))
+    return codes
 
 
 def _decide_templates(tables: Tables, offered: DataFrame) -> DataFrame:

@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 
 from deedbook.operators import marts
 from deedbook.operators.lineage import materialize_and_measure
-from deedbook.operators.presentation import COUNTERPARTY_HEADERS, PROGRESS_SHEET, RENDER_WORKLIST, lay_out, localize
+from deedbook.operators.presentation import (
+    COUNTERPARTY_HEADERS,
+    PROGRESS_SHEET,
+    RENDER_WORKLIST,
+    lay_out,
+    localize,
+    with_code_names,
+)
 from deedbook.operators.sequences import descending, number_rows
 from deedbook.plans.registry.marts import with_missing_fields_as_text
 from deedbook.sources.folders import output_folder
@@ -33,39 +40,42 @@ def export_completeness_report(
     spark: SparkSession, folder: str, output: str | None = None, file_format: str = "parquet"
 ) -> DataFrame:
     """Export what each counterparty lacks and whether it is ready, newest counterparties first."""
-    completeness = with_missing_fields_as_text(marts.counterparty_completeness(Tables(spark, folder)))
-    rows = completeness.select(*COUNTERPARTY_HEADERS)
-    return _export(rows, partial(localize, headers=COUNTERPARTY_HEADERS), output, file_format)
+    tables = Tables(spark, folder)
+    rows = with_missing_fields_as_text(marts.counterparty_completeness(tables)).select(*COUNTERPARTY_HEADERS)
+    return _export(tables, rows, partial(localize, headers=COUNTERPARTY_HEADERS), output, file_format)
 
 
 def export_registry_report(
     spark: SparkSession, folder: str, output: str | None = None, file_format: str = "parquet"
 ) -> DataFrame:
     """Export how far each document has come and whose move it is, newest documents first."""
-    rows = marts.document_states(Tables(spark, folder)).select(
+    tables = Tables(spark, folder)
+    rows = marts.document_states(tables).select(
         *_DOCUMENT_COLUMNS,
         *("document_date", "current_status_code", "last_status_date", "requires_action"),
         *("generation_status_code", "generated_file_path"),
     )
-    return _export(rows, partial(lay_out, layout=PROGRESS_SHEET), output, file_format)
+    return _export(tables, rows, partial(lay_out, layout=PROGRESS_SHEET), output, file_format)
 
 
 def export_queue_report(
     spark: SparkSession, folder: str, output: str | None = None, file_format: str = "parquet"
 ) -> DataFrame:
     """Export the next step for each document that waits to be rendered, newest documents first."""
-    rows = marts.generation_queue(Tables(spark, folder)).select(
+    tables = Tables(spark, folder)
+    rows = marts.generation_queue(tables).select(
         *_DOCUMENT_COLUMNS,
         *("has_active_template", "queue_reason", "template_name", "last_generated_at", "last_generation_error"),
     )
-    return _export(rows, partial(lay_out, layout=RENDER_WORKLIST), output, file_format)
+    return _export(tables, rows, partial(lay_out, layout=RENDER_WORKLIST), output, file_format)
 
 
 def _export(
-    rows: DataFrame, present: Callable[[DataFrame], DataFrame], output: str | None, file_format: str
+    tables: Tables, rows: DataFrame, present: Callable[[DataFrame], DataFrame], output: str | None, file_format: str
 ) -> DataFrame:
     key = rows.columns[0]
     rows, count = materialize_and_measure(rows, "count(*)")
-    write_report(present(rows.orderBy(F.desc(key))), output_folder(rows.sparkSession, output), file_format)
+    newest_first = with_code_names(rows, tables).orderBy(F.desc(key))
+    write_report(present(newest_first), output_folder(tables.spark, output), file_format)
     ranked = number_rows(localize(rows), "sort_position", [descending(key)], largest=count)
     return ranked.select("sort_position", *rows.columns)

@@ -43,12 +43,14 @@ def mart_counterparty_completeness(spark: SparkSession, folder: str, as_of: date
 
 def named_registry(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The document registry with the display name beside each type, status and channel code."""
-    return with_code_names(marts.contract_status(Tables(spark, folder), as_of))
+    tables = Tables(spark, folder)
+    return with_code_names(marts.contract_status(tables, as_of), tables)
 
 
 def named_generation_queue(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The generation queue with the display names of each document's type and last render status."""
-    return with_code_names(marts.generation_queue(Tables(spark, folder), as_of))
+    tables = Tables(spark, folder)
+    return with_code_names(marts.generation_queue(tables, as_of), tables)
 
 
 def outdated_renders(spark: SparkSession, folder: str) -> DataFrame:
