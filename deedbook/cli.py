@@ -75,13 +75,17 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--files-per-batch", type=int)
         command.add_argument("--interval", help="keep running and look for new files this often, e.g. '1 minute'")
         return
+    option = "--" + parameter.name.replace("_", "-")
+    if kind is bool:
+        command.add_argument(option, action=argparse.BooleanOptionalAction, default=parameter.default)
+        return
     if isinstance(kind, UnionType):
         kind = get_args(kind)[0]
     is_list = get_origin(kind) is Sequence
     if is_list:
         kind = get_args(kind)[0]
     command.add_argument(
-        "--" + parameter.name.replace("_", "-"),
+        option,
         type=_PARSERS.get(kind, kind),
         nargs="+" if is_list else None,
         required=parameter.default is parameter.empty,

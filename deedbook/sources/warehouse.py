@@ -24,7 +24,7 @@ from deedbook.operators.lineage import union_all
 from deedbook.session import side_by_side
 from deedbook.sources.folders import Folder, output_folder
 
-_CHANGE_FIELDS = [StructField("_version", LongType()), StructField("_removed", BooleanType())]
+CHANGE_FIELDS = [StructField("_version", LongType()), StructField("_removed", BooleanType())]
 
 # A table's change folders are folded into one when there are this many, which keeps reads of a long-running
 # stream's tables cheap.
@@ -54,10 +54,11 @@ class Merge:
 
 @dataclass(frozen=True)
 class Replace:
-    """Make the rows the table's whole content."""
+    """Make the rows the table's whole content. ``write`` may put them into the given folder in a layout of its own."""
 
     table: str
     rows: DataFrame
+    write: Callable[[DataFrame, str], None] | None = None
 
 
 @dataclass(frozen=True)
@@ -149,7 +150,7 @@ class Tables(Mapping[str, DataFrame]):
         return union_all(self.spark.read.schema(schema).parquet(*paths) for paths in scans if paths)
 
     def _changes(self, name: str, stored: dict) -> DataFrame:
-        return self._scan(name, StructType(self._schema(name).fields + _CHANGE_FIELDS), stored["changes"])
+        return self._scan(name, StructType(self._schema(name).fields + CHANGE_FIELDS), stored["changes"])
 
     def _read(self, name: str, stored: dict | None = None) -> DataFrame:
         if name in EXPORTED and name not in self:
@@ -250,7 +251,8 @@ class Warehouse(Tables):
         table, rows = TABLES[change.table], change.rows
         stored = manifest["tables"].setdefault(change.table, {"parts": [], "changes": []})
         stored["version"] = manifest["version"]
-        folder = f"{self.folder}/{change.table}/{manifest['version']}-{uuid.uuid4().hex}"
+        kind = "changes" if isinstance(change, Merge) and stored["parts"] else "parts"
+        folder = f"{self.folder}/{change.table}/{kind}/write={manifest['version']}-{uuid.uuid4().hex}"
         if table.schema:
             rows = rows.to(declared_schema(change.table))
         else:
@@ -265,7 +267,9 @@ class Warehouse(Tables):
                 stored["parts"].append(folder)
             case Replace():
                 stored.update(parts=[folder], changes=[], appends=0)
-            case Merge() if not stored["parts"] and not stored["changes"]:
+                if change.write:
+                    return lambda: change.write(rows, folder)
+            case Merge() if kind == "parts":
                 stored["parts"].append(folder)
             case Merge():
                 rows = _change_rows(rows, change.removed, list(table.key), manifest["version"])
