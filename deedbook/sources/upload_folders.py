@@ -1,13 +1,16 @@
 """A folder of uploaded files as rows of ``form_uploads``.
 
 Spark's own file source passes over empty files and names that begin with a dot or an underscore. Every upload must
-get an outcome, so the folders are listed and the files read on the executors instead.
+get an outcome, so the folders are listed and the files read on the executors instead. The task that lists a folder only
+passes on the names, page by page, and all tasks share the work of looking at each file.
 """
 
+import os
 from collections.abc import Iterator
+from itertools import batched
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,13 +30,19 @@ def list_uploads(spark: SparkSession, folder: str, username: str, sheet_name: st
     def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, top = FileSystem.from_uri(root)
         for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            entries = files.get_file_info(FileSelector(path or top))
+            yield from (pa.record_batch([page], ["path"]) for page in list_pages(files, path or top))
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, _ = FileSystem.from_uri(root)
+        for batch in batches:
+            entries = (e for e in files.get_file_info(batch["path"].to_pylist()) if e.type != FileType.NotFound)
             if rows := [(e.path, e.type == FileType.Directory, (e.mtime_ns or 0) // 1000) for e in entries]:
                 yield pa.record_batch(list(zip(*rows)), ["path", "is_folder", "modified"])
 
     levels, folders, count = [], spark.range(1, numPartitions=1).selectExpr("string(NULL) AS path"), 1
     while count:
-        entries = folders.mapInArrow(list_entries, "path string, is_folder boolean, modified bigint")
+        paths = folders.mapInArrow(list_entries, "path string").repartition(shuffle_partitions(spark), "path")
+        entries = paths.mapInArrow(describe, "path string, is_folder boolean, modified bigint")
         entries, count = materialize_and_measure(entries, "count_if(is_folder)")
         levels.append(entries.where("NOT is_folder"))
         folders = entries.where("is_folder").select("path").repartition(shuffle_partitions(spark), "path")
@@ -47,6 +56,18 @@ def list_uploads(spark: SparkSession, folder: str, username: str, sheet_name: st
     )
 
 
+def list_pages(files: FileSystem, folder: str, page_size: int = 10_000) -> Iterator[tuple[str, ...]]:
+    """The paths directly in a folder, a page at a time.
+
+    A mounted folder is read as the pages are taken, in constant memory. PyArrow lists other storage only whole.
+    """
+    if isinstance(files, LocalFileSystem):
+        with os.scandir(folder) as entries:
+            yield from batched((entry.path for entry in entries), page_size)
+    else:
+        yield from batched((entry.path for entry in files.get_file_info(FileSelector(folder))), page_size)
+
+
 def with_content(uploads: DataFrame, folder: str) -> DataFrame:
     """Replace the ``path`` of uploads that were listed under the folder by the file's ``content``."""
     root = Folder(uploads.sparkSession, folder).uri

@@ -3,12 +3,14 @@
 from datetime import date, timedelta
 
 import pytest
+from pyarrow.fs import LocalFileSystem
 
 from deedbook.model.rules import ALL_RULES, ERROR
 from deedbook.operators.validation import check_rows, findings
 from deedbook.plans import workflow
 from deedbook.plans.intake import imports, uploads, validation
 from deedbook.plans.registry import marts
+from deedbook.sources.upload_folders import list_pages
 from deedbook.sources.warehouse import Merge, Tables, Warehouse
 from tests.support import rows
 from tests.support.exports import by, column_of, rows_of, shaped_rows, write_export, write_table
@@ -106,6 +108,18 @@ def test_every_file_of_a_folder_gets_one_outcome(spark, tmp_path):
     assert Tables(spark, output)["rejected_uploads"].count() == 3
 
 
+def test_a_large_folder_is_listed_page_by_page(tmp_path):
+    for number in range(1000):
+        (tmp_path / f"{number}.xlsx").touch()
+
+    class NeverListedWhole(LocalFileSystem):
+        get_file_info = None
+
+    pages = list(list_pages(NeverListedWhole(), str(tmp_path), page_size=300))
+    assert [len(page) for page in pages] == [300, 300, 300, 100]
+    assert {path for page in pages for path in page} == set(map(str, tmp_path.iterdir()))
+
+
 def test_an_imported_batch_keeps_its_status_counters_and_warnings(spark, tmp_path):
     raw = [rows.raw(1, 1, rows.company_form(2, email_address=None)), rows.raw(2, 2, rows.company_form(2, kpp=None))]
     folder = write_export(tmp_path / "in", load_batches=map(rows.batch, [1, 2]), requisites_raw=raw)
