@@ -1,7 +1,8 @@
 """The quality rules for staged counterparty forms.
 
 Rules are independent of each other. An error keeps the row's whole batch from being imported; a warning does
-not. Emptiness is tested after trimming spaces but formats are not, so a padded number is malformed.
+not. Emptiness is tested after trimming spaces but formats are not, so a padded number is malformed. The messages
+are in Russian, because they go to the firms that sent the forms.
 """
 
 from typing import NamedTuple
@@ -33,24 +34,25 @@ class Rule(NamedTuple):
 
 def required(field: str, code: str, scope: str | None = None, severity: str = ERROR) -> Rule:
     """The field must be filled in."""
-    return Rule(field, code, f"{field} is not filled in.", blank(field), scope, severity)
+    return Rule(field, code, "Этот пункт остался пустым.", blank(field), scope, severity)
 
 
 def unwanted(field: str, code: str, scope: str, severity: str = ERROR) -> Rule:
     """The field belongs to the other type of counterparty."""
-    return Rule(field, code, f"{field} does not apply to this type of counterparty.", filled(field), scope, severity)
+    message = f"Лишний пункт для анкеты вида «{COUNTERPARTY_TYPES[scope]}»."
+    return Rule(field, code, message, filled(field), scope, severity)
 
 
 def numeric(field: str, length: int, code: str, scope: str | None = None) -> Rule:
     """The field, if filled in, must be a fixed number of digits."""
     condition = f"{filled(field)} AND NOT {digits(field, length)}"
-    return Rule(field, code, f"{field} must be exactly {length} digits.", condition, scope)
+    return Rule(field, code, f"Нужно ровно {length} цифр, без пробелов и других знаков.", condition, scope)
 
 
 def plausible(field: str, pattern: str, code: str) -> Rule:
     """The field, if filled in, should follow a pattern."""
     condition = f"{filled(field)} AND NOT {matches(field, pattern)}"
-    return Rule(field, code, f"{field} has an unusual format.", condition, severity=WARNING)
+    return Rule(field, code, "Запись выглядит необычно, возможна опечатка.", condition, severity=WARNING)
 
 
 def optional_bank_slot(slot: int) -> list[Rule]:
@@ -59,7 +61,7 @@ def optional_bank_slot(slot: int) -> list[Rule]:
     incomplete = Rule(
         f"bank_account_{slot}",
         f"INCOMPLETE_BANK_ACCOUNT_{slot}",
-        f"Bank account {slot} needs all of its four fields or none.",
+        f"По счёту {slot} нужны либо все четыре сведения, либо ни одного.",
         f"{filled_fields} NOT IN (0, {len(BANK_FIELDS)})",
     )
     formats = [
@@ -74,7 +76,7 @@ IDENTITY_RULES = (
     Rule(
         "counterparty_type",
         "INVALID_COUNTERPARTY_TYPE",
-        f"counterparty_type must be {COMPANY} or {ENTREPRENEUR}.",
+        "Непонятно, кто прислал анкету: юрлицо или ИП.",
         f"{filled('counterparty_type')} AND NOT {one_of('counterparty_type', COUNTERPARTY_TYPES)}",
     ),
     required("full_name", "REQUIRED_FIELD_MISSING"),
@@ -125,11 +127,11 @@ INN_RULES = (
     Rule(
         "inn",
         "COUNTERPARTY_ALREADY_EXISTS",
-        "A counterparty with this tax number is already stored.",
+        "Этот ИНН у нас уже записан.",
         "inn_is_stored",
         severity=WARNING,
     ),
-    Rule("inn", "DUPLICATE_INN_IN_BATCH", "Another row of the batch has the same tax number.", "inn_is_repeated"),
+    Rule("inn", "DUPLICATE_INN_IN_BATCH", "Тот же ИНН стоит и в другой анкете этой загрузки.", "inn_is_repeated"),
 )
 
 ALL_RULES = FIELD_RULES + INN_RULES
