@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from deedbook.functions.sql import exprs
 from deedbook.model.tables import id_column
 from deedbook.operators import marts
-from deedbook.operators.groups import in_range_of
-from deedbook.operators.lineage import materialize, union_all
+from deedbook.operators.groups import in_range_of, skew_join
+from deedbook.operators.lineage import materialize, materialize_and_measure, union_all
 from deedbook.session import DEFAULT_AS_OF
 from deedbook.sources.warehouse import Merge, Replace, Tables, Warehouse
 
@@ -49,7 +49,7 @@ def merge_increments(warehouse: Warehouse, tables: Mapping[str, DataFrame], as_o
     Older log rows are not read: the filter on the id reaches the Parquet scan, and the stored row remembers the
     time and id of what it shows, so a back-dated row in the increment is seen to be older. Only a document that
     enters the registry has its older rows looked up. Documents and their parties carry no mark, so they are compared
-    with the stored rows.
+    with the stored rows in one join of ids and checksums. Whole rows are fetched only where something changed.
     """
     marks = warehouse.marks[REGISTRY]
     increments = {log: tables[log].where(f"{id_column(log)} > {marks[log]}") for log in _LOGS}
@@ -57,24 +57,21 @@ def merge_increments(warehouse: Warehouse, tables: Mapping[str, DataFrame], as_o
     counts = arrivals.groupBy("document_id").agg(
         *exprs("count(status_history_id) AS new_events", "count(generation_id) AS new_attempts")
     )
-    stored = warehouse[REGISTRY].selectExpr("document_id", "struct(*) AS stored")
-    listed = marts.documents_with_parties(tables).select("document_id")
-    entering = materialize(listed.join(stored, "document_id", "left_anti"))
-    may_enter, logs = in_range_of(entering, "document_id"), {}
-    for log, increment in increments.items():
-        older = tables[log].where(f"{id_column(log)} <= {marks[log]}").where(may_enter)
-        logs[log] = increment.unionByName(older.join(entering, "document_id", "left_semi"))
-    fresh = marts.evaluate(marts.TRACED_REGISTRY, ChainMap(logs, tables), as_of)
-
     newest = {}
     for part, (time, row_id) in _LOGS.values():
         is_outdated = f"{row_id} IS NULL OR (stored.{time}, stored.{row_id}) > ({time}, {row_id})"
         for column in marts.evaluate(part, tables).drop("document_id").columns:
             newest[column] = F.expr(f"IF({is_outdated}, stored.{column}, {column})")
-    own_columns = [name for name in fresh.columns if name not in {*newest, *marts.REGISTRY_FLAGS, "mart_updated_at"}]
-    is_unchanged = " AND ".join(["new_events IS NULL", *(f"{name} <=> stored.{name}" for name in own_columns)])
-    merged = fresh.join(counts, "document_id", "left").join(stored, "document_id", "left")
-    merged = merged.where(f"NOT ({is_unchanged})").withColumns(newest)
+    heads = warehouse[REGISTRY].drop(*newest, *marts.REGISTRY_FLAGS, "mart_updated_at")
+    touched, count = materialize_and_measure(_touched(marts.documents_with_parties(tables), heads, counts), "count(*)")
+
+    inputs = {"contract_documents": _only(tables["contract_documents"], touched)}
+    for log, increment in increments.items():
+        older = tables[log].where(f"{id_column(log)} <= {marks[log]}")
+        inputs[log] = increment.unionByName(_only(older, touched.where("NOT was_listed")))
+    fresh = marts.evaluate(marts.TRACED_REGISTRY, ChainMap(inputs, tables), as_of)
+    stored = _only(warehouse[REGISTRY], touched).selectExpr("document_id", "struct(*) AS stored")
+    merged = fresh.join(touched, "document_id").join(stored, "document_id", "left").withColumns(newest)
     merged = merged.withColumns({flag: F.expr(condition) for flag, condition in marts.REGISTRY_FLAGS.items()})
     merged = materialize(
         merged.selectExpr(
@@ -84,8 +81,8 @@ def merge_increments(warehouse: Warehouse, tables: Mapping[str, DataFrame], as_o
         )
     )
     reached = {log: max(marks[log], greatest) for log, greatest in _high_water_marks(increments).items()}
-    gone = stored.join(listed, "document_id", "left_anti")
-    if reached != marks or not merged.isEmpty() or not gone.isEmpty():
+    if count or reached != marks:
+        gone = touched.where("NOT is_listed")
         warehouse.commit(Merge(REGISTRY, merged.select(fresh.columns), removed=gone), marks={REGISTRY: reached})
     return merged.where("new_events IS NOT NULL").selectExpr(
         "document_id",
@@ -99,6 +96,21 @@ def merge_increments(warehouse: Warehouse, tables: Mapping[str, DataFrame], as_o
     )
 
 
+def _touched(listed: DataFrame, stored: DataFrame, counts: DataFrame) -> DataFrame:
+    """The documents that entered or left the registry, differ from their stored columns, or have new log rows."""
+    checksum = F.unhex(F.md5(F.to_json(F.struct(stored.columns))))
+    current = listed.select("document_id", checksum.alias("now")).join(counts, "document_id", "left")
+    compared = current.join(stored.select("document_id", checksum.alias("old")), "document_id", "full")
+    return compared.where("new_events IS NOT NULL OR NOT now <=> old").selectExpr(
+        *counts.columns, "now IS NOT NULL AS is_listed", "old IS NOT NULL AS was_listed"
+    )
+
+
+def _only(rows: DataFrame, documents: DataFrame) -> DataFrame:
+    nearby = rows.where(in_range_of(documents, "document_id"))
+    return skew_join(nearby, documents.select("document_id"), "document_id", "left_semi")
+
+
 def _high_water_marks(logs: Mapping[str, DataFrame]) -> dict[str, int]:
     """The greatest id of each log; for an empty one, a value below any id."""
     marks = (logs[log].selectExpr(f"'{log}' AS log", f"max({id_column(log)}) AS mark") for log in _LOGS)

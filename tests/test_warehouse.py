@@ -1,6 +1,7 @@
 """Commits, shared folders, seeds and the tables that are kept up to date."""
 
 import csv
+import re
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from deedbook.cli import jobs, main
 from deedbook.model.codes import DICTIONARIES
+from deedbook.model.rules import ALL_RULES
 from deedbook.operators.lineage import materialize
 from deedbook.operators.presentation import COUNTERPARTY_HEADERS
 from deedbook.plans.admin import deployment, seeds
@@ -39,6 +41,7 @@ from tests.support.exports import (
     write_export,
     write_table,
 )
+from tests.support.scans import intermediate_tables
 
 
 @pytest.fixture
@@ -276,6 +279,20 @@ def test_a_refreshed_registry_follows_documents_that_get_no_log_row(spark, tmp_p
     assert_same_rows(registry, stated(tmp_path / "after", "mart_contract_status"))
 
 
+@pytest.mark.scenario
+def test_a_refresh_fetches_and_writes_only_the_rows_that_differ(spark, tmp_path):
+    documents, output = [*map(rows.document, range(1, 500)), rows.document(500, contract_id=2)], str(tmp_path / "out")
+    office = rows.small_office(contract_documents=documents, contract_links=[rows.link(), rows.link(2, 1, 2)])
+    office["counterparties"] += [rows.counterparty(2)]
+    refresh_registry(spark, write_export(tmp_path / "before", **office), output)
+    office["counterparties"][1]["short_name"], office["document_status_history"] = "Сосна", [rows.event(1, 7, "SENT")]
+    with intermediate_tables(spark) as written:
+        assert refresh_registry(spark, write_export(tmp_path / "after", **office), output).count() == 1
+    assert [table.rows for table in written] == [2, 2]
+    registry = Tables(spark, output)[REGISTRY].drop("status_history_id", "generation_id")
+    assert_same_rows(registry, stated(tmp_path / "after", "mart_contract_status"))
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "csv", "json"])
 def test_an_exported_report_reads_back_unchanged_and_in_order(spark, tmp_path, file_format):
     names = [None, "", ' "А", Б\\ ', "две\nстроки"]
@@ -327,10 +344,11 @@ def test_each_report_file_has_its_captions_and_order(spark, tmp_path):
     ]
     captions, *corrections = csv.reader(lines(export_findings_report))
     assert captions == ["Присланный файл", "Анкета по счёту", "Пункт анкеты", "Что не так", "Что сделать"]
-    assert [(file, item, action) for file, _, item, _, action in corrections] == [
-        ("form.xlsx (загрузка 7)", "кпп", "Исправить и прислать заново"),
-        ("form.xlsx (загрузка 7)", "e-mail", "Проверить, исправлять не обязательно"),
+    assert corrections == [
+        ["form.xlsx (загрузка 7)", "1", "кпп", "Этот пункт остался пустым.", "Исправить и прислать заново"],
+        ["form.xlsx (загрузка 7)", "1", "e-mail", "Этот пункт остался пустым.", "Проверить, исправлять не обязательно"],
     ]
+    assert not any(re.search("[A-Za-z]", rule.error_message) for rule in ALL_RULES)
     assert lines(exports.export_completeness_report)[0] == (
         "ID,Тип,Форма,Сокр. наименование,Полное наименование,ИНН,Активных подписантов,Банковских счетов,Не хватает,"
         "Готов к договору"
