@@ -50,6 +50,20 @@ def without(docs: DataFrame, key: Column, unwanted_keys: DataFrame) -> DataFrame
     return docs.withColumn(name, key).join(unwanted, name, "left_anti").drop(name)
 
 
+def possibly_among(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """All rows whose column ``key`` is in that of ``wanted``, and a few others, found without shuffling the rows.
+
+    The keys are folded into a Bloom filter of at most 8 MB, however many they are. It lets through under 1% of the
+    other rows for two million keys, and more as it fills.
+    """
+    word, bits, digest = unused_name(), unused_name(), f"xxhash64({key})"
+    place = F.expr(f"shiftrightunsigned({digest}, 18) % {_BROADCAST_KEYS}")
+    mask = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (0, 6, 12)))
+    words = wanted.groupBy(place.alias(word)).agg(F.bit_or(mask).alias(bits))
+    probed = rows.withColumn(word, place).join(F.broadcast(words), word)
+    return probed.where(F.col(bits).bitwiseAND(mask) == mask).drop(word, bits)
+
+
 def unused_name() -> str:
     """A name for a working column that cannot clash with the caller's columns."""
     return f"_{uuid.uuid4().hex}"

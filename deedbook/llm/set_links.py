@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.functions.sql import exprs
+from deedbook.llm.corpus import possibly_among
 from deedbook.llm.shingles import Shingling, merge_linked
 from deedbook.llm.words import offsets, per_text
 from deedbook.operators.graphs import connected_components
@@ -48,7 +49,7 @@ class SetLinker:
         found. ``keys`` has each node's ``text_key``, and ``contents`` the ``text`` of each key at least once.
         """
         members = materialize(_neighbourhoods(candidates).join(keys, "node"))
-        wanted = skew_join(contents, members, "text_key", "inner")
+        wanted = skew_join(possibly_among(contents, "text_key", members), members, "text_key", "inner")
         texts = materialize(
             first_per_group(wanted, ["node"], "node").selectExpr(
                 "node", "area", "text", f"greatest(octet_length(text), {self.block_bytes // _BLOCK_TEXTS}) AS weight"
