@@ -13,7 +13,6 @@ there. Only signatures take part in this; pairs that these cannot rule out are t
 
 import math
 from collections.abc import Iterator
-from fractions import Fraction
 from functools import partial
 from itertools import count, pairwise
 from typing import NamedTuple
@@ -100,7 +99,7 @@ def find_components(
     distinct = copies.agg(F.min("doc_id").alias("first_id"))
     texts = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    linker = SetLinker(shingling, Fraction(threshold).limit_denominator(1_000_000), block_bytes)
+    linker = SetLinker(shingling, threshold, block_bytes)
     candidates = _candidates(texts, forest, max(block_bytes // TOKENS, 2))
     classes = linker.classes(candidates, texts.select("node", "text_key"), docs.select(keys[0], "text"))
     placed = texts.join(classes, "node", "left").selectExpr("text_key", "first_id", "coalesce(component, node) AS root")
@@ -143,13 +142,8 @@ def _candidates(texts: DataFrame, forest: Forest, task_texts: int) -> DataFrame:
 def _sketch(shingling: Shingling, forest: Forest, texts: pa.Array) -> pa.Array:
     """Each text's number of shingles, the lowest byte of each of its tokens, and its paths at the first depth."""
     sets = shingling.sets(texts)
-    hashes, worded = sets.hashes.astype(np.uint32), np.flatnonzero(sets.sizes)
-    firsts, permuted = offsets(sets.sizes)[worded], np.empty_like(hashes)
-    tokens = np.zeros((len(texts), TOKENS), np.uint64)
-    # Multiplying by an odd number permutes the 32-bit hashes.
-    for index, multiplier in enumerate(_mixed(np.arange(TOKENS, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)):
-        tokens[worded, index] = np.minimum.reduceat(np.multiply(hashes, multiplier, out=permuted), firsts)
-    tokens, roots = _mixed(tokens), _mixed(~np.arange(forest.trees, dtype=np.uint64))
+    tokens, worded = _mixed(sets.min_hashes(TOKENS)), np.flatnonzero(sets.sizes)
+    roots = _mixed(~np.arange(forest.trees, dtype=np.uint64))
     paths, rows = np.tile(roots, len(worded)), np.repeat(worded, forest.trees)
     for _ in range(FIRST_DEPTH):
         paths, rows = forest.children(paths, rows, tokens)

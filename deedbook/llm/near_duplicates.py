@@ -1,12 +1,8 @@
 """An n-gram Jaccard self-join by MinHash banding.
 
 Equal texts are joined as one. Distinct texts that share the hash of a band are candidates, and their similarity is
-computed on their full n-gram sets, so every link is true.
-
-Pairs never become rows. The candidates are packed into blocks of bounded size, each text beside the others of its
-largest bucket, and two blocks that share a bucket make a *tile*. One matrix product verifies all pairs of a tile,
-which returns only a count of links and one spanning edge for each text. Every pair lies in exactly one tile, and a
-huge bucket is spread over many.
+verified on their full n-gram sets, so every link is true. Pairs never become rows: a bucket only ties its texts to the
+first of them, and ``set_links`` does the rest.
 """
 
 import math
@@ -20,15 +16,21 @@ from pyspark.sql import functions as F
 
 from deedbook.functions.sql import exprs
 from deedbook.llm.corpus import text_key, unused_name
-from deedbook.llm.words import Words, ngram_hashes, offsets, per_text, split_words
+from deedbook.llm.set_links import BLOCK_BYTES, SetLinker
+from deedbook.llm.shingles import Shingling
+from deedbook.llm.words import ngram_hashes, offsets, per_text
 from deedbook.operators.graphs import connected_components
 from deedbook.operators.groups import first_per_group, skew_join
 from deedbook.operators.lineage import materialize
 
-BLOCK_BYTES = 2 << 20
-# However short its texts, a block holds about this many at most, which bounds the pairs of a tile.
-_BLOCK_TEXTS = 512
-_MATRIX_CELLS = 1 << 22
+
+class _Candidates(NamedTuple):
+    """All rows by their keys, the distinct texts as nodes, the pairs that buckets make of these, and their contents."""
+
+    rows: DataFrame
+    texts: DataFrame
+    pairs: DataFrame
+    contents: DataFrame
 
 
 class Banding(NamedTuple):
@@ -64,147 +66,57 @@ def join_similar(
 
     A text of fewer than ``n`` words is one n-gram. A null text, or one without words, is similar to nothing and is
     its own class. Repeated rows are copies of each other. Null ids are linked like others but name no class, so a
-    class of nothing else has a null ``class_id``. ``block_bytes`` affects only how the work is spread.
+    class of nothing else has a null ``class_id``. Other columns are ignored, and an empty table gives no rows.
+    ``block_bytes`` affects only how the work is spread.
     """
-    return _classify(docs, n, threshold, recall, block_bytes).select("doc_id", "class_id", "n_links", "text_key")
+    rows, texts, pairs, contents = _find_candidates(docs, n, choose_banding(threshold, recall))
+    links = materialize(SetLinker(Shingling(n), threshold, block_bytes).link_counts(pairs, texts, contents))
+    classes = _with_leaders(texts, connected_components(links.select("node", "neighbour")))
+    counted = classes.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+    return skew_join(rows, counted, "text_key").selectExpr(
+        "doc_id",
+        "IF(leader IS NULL, doc_id, leader.first_id) AS class_id",
+        "coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links",
+        "text_key",
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8, recall: float = 0.999999) -> DataFrame:
     """One row of each class of ``join_similar``, unchanged: the one with the smallest id, also if it is repeated.
 
-    Rows without words stay, once for each id and text.
+    Rows without words stay, once for each id and text. Other columns may have any name, and no rows give none.
     """
-    leaders = _classify(docs, n, threshold, recall, BLOCK_BYTES).where("is_leader").select("row_key").distinct()
+    rows, texts, pairs, contents = _find_candidates(docs, n, choose_banding(threshold, recall))
+    classes = _with_leaders(texts, SetLinker(Shingling(n), threshold).classes(pairs, texts, contents))
+    is_leader = "leader IS NULL OR leader.text_key = text_key AND leader.first_id <=> doc_id"
+    leaders = skew_join(rows, classes, "text_key").where(is_leader).select("row_key").distinct()
     key, row = unused_name(), unused_name()
     once = first_per_group(docs.select(text_key("doc_id").alias(key), F.struct("*").alias(row)), [key], key)
     return once.join(materialize(leaders).toDF(key), key, "left_semi").select(f"{row}.*")
 
 
-def _classify(docs: DataFrame, n: int, threshold: float, recall: float, block_bytes: int) -> DataFrame:
-    sketch = partial(_band_hashes, n, choose_banding(threshold, recall))
-    rows = materialize(
-        docs.select(
-            "doc_id",
-            text_key().alias("text_key"),
-            text_key("doc_id").alias("row_key"),
-            F.greatest(F.octet_length("text"), F.lit(block_bytes // _BLOCK_TEXTS)).alias("weight"),
-            per_text("text", "array<long>", lambda: sketch).alias("buckets"),
-        )
-    )
-    distinct = (
-        rows.where("size(buckets) > 0")
-        .groupBy("text_key", "weight", "buckets")
-        .agg(*exprs("count(*) AS copies", "min(doc_id) AS first_id"))
-    )
+def _find_candidates(docs: DataFrame, n: int, banding: Banding) -> _Candidates:
+    key = text_key().alias("text_key")
+    buckets = per_text("text", "array<long>", lambda: partial(_band_hashes, n, banding))
+    rows = materialize(docs.select("doc_id", key, text_key("doc_id").alias("row_key"), buckets.alias("buckets")))
+    copies = rows.where("size(buckets) > 0").groupBy("text_key", "buckets")
+    distinct = copies.agg(*exprs("count(*) AS copies", "min(doc_id) AS first_id"))
     texts = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
-    contents = first_per_group(docs.select(text_key().alias("text_key"), "text"), ["text_key"], "text_key")
-    candidates = materialize(_plan_tiles(texts, block_bytes)).join(contents, "text_key")
-    tiles = candidates.selectExpr("node", "copies", "block", "text", "explode(partners) AS partner").selectExpr(
-        "* EXCEPT (partner)", "least(block, partner) AS left_block", "greatest(block, partner) AS right_block"
-    )
-    links = materialize(
-        tiles.groupBy("left_block", "right_block").applyInArrow(
-            lambda tile: _verify_tile(tile, n, threshold), "node long, neighbour long, links long"
-        )
-    )
-    return rows.join(materialize(_classes(texts, links)), "text_key", "left").selectExpr(
-        "doc_id",
-        "IF(leader IS NULL, doc_id, leader.first_id) AS class_id",
-        "coalesce(n_links, 0) AS n_links",
-        "leader IS NULL OR leader.text_key = text_key AND leader.first_id <=> doc_id AS is_leader",
-        "text_key",
-        "row_key",
-    )
-
-
-def _plan_tiles(texts: DataFrame, block_bytes: int) -> DataFrame:
-    """For each text that shares a bucket, its ``block`` and the ``partners``: the blocks of its bucket mates."""
     members = texts.select("node", F.explode("buckets").alias("bucket"))
-    shared = skew_join(members, members.groupBy("bucket").count().where("count > 1"), "bucket", "inner")
-    housed = shared.groupBy("node").agg(
-        *exprs("max(struct(count, bucket)).bucket AS home", "collect_list(bucket) AS buckets")
-    )
-    housed = materialize(housed.join(texts.drop("buckets"), "node"))
-    homes = housed.groupBy("home").agg(F.ceil(F.sum("weight") / block_bytes).alias("blocks"))
-    seats = skew_join(housed, homes, "home").selectExpr(
-        "node", "xxhash64(home, pmod(xxhash64(text_key), blocks)) AS block", "explode(buckets) AS bucket"
-    )
-    present = seats.groupBy("bucket").agg(F.collect_set("block").alias("blocks"))
-    partners = F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("partners")
-    planned = skew_join(seats, present, "bucket").groupBy("node", "block").agg(partners)
-    return planned.join(housed.select("node", "text_key", "copies"), "node")
-
-
-def _classes(texts: DataFrame, links: DataFrame) -> DataFrame:
-    """For each distinct text, its number of links and the ``leader`` of its class."""
-    components = connected_components(links.select("node", "neighbour"))
-    degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
-    placed = (
-        texts.join(components, "node", "left")
-        .join(degrees, "node", "left")
-        .selectExpr(
-            "text_key", "first_id", "coalesce(component, node) AS root", "copies - 1 + coalesce(links, 0) AS n_links"
-        )
-    )
-    leaders = placed.groupBy("root").agg(F.expr("min(struct(first_id IS NULL, first_id, text_key)) AS leader"))
-    return skew_join(placed, leaders, "root").select("text_key", "n_links", "leader")
+    shared = members.groupBy("bucket").agg(*exprs("count(*) AS size", "min(node) AS neighbour")).where("size > 1")
+    pairs = skew_join(members, shared, "bucket", "inner")
+    return _Candidates(rows, texts.drop("buckets"), pairs, docs.select(key, "text"))
 
 
-def _ngrams(texts: pa.Array, n: int) -> tuple[Words, np.ndarray]:
-    """The words, those of a short text filled up to ``n`` with empty ones, and where the n-grams start."""
-    words = split_words(texts)
-    missing = np.where(words.counts > 0, np.maximum(n - words.counts, 0), 0)
-    filled = Words(
-        np.insert(words.ids, np.repeat(words.bounds[1:], missing), len(words.vocabulary)),
-        offsets(words.counts + missing),
-        pa.concat_arrays([words.vocabulary, pa.array([""], words.vocabulary.type)]),
-    )
-    return filled, filled.ngram_starts(n)
+def _with_leaders(texts: DataFrame, components: DataFrame) -> DataFrame:
+    """Add the ``leader`` of each text's class: its smallest ``first_id`` and the ``text_key`` that goes with that."""
+    placed = texts.join(components, "node", "left").selectExpr("*", "coalesce(component, node) AS root")
+    leaders = placed.groupBy("root").agg(F.expr("min(struct(first_id IS NULL, first_id, text_key)) AS leader"))
+    return skew_join(placed, leaders, "root")
 
 
 def _band_hashes(n: int, banding: Banding, texts: pa.Array) -> pa.Array:
-    words, starts = _ngrams(texts, n)
-    hashes = ngram_hashes(words.hashes(), n)[starts].astype(np.uint32)
-    firsts = np.searchsorted(starts, words.bounds[:-1][words.counts > 0])
-    # Multiplying by an odd number permutes the 32-bit hashes.
-    permutations = np.random.RandomState(0).randint(0, 1 << 32, banding, np.uint32) | np.uint32(1)
-    signatures = np.empty((len(firsts), *banding), np.uint64)
-    permuted = np.empty_like(hashes)
-    for (band, row), multiplier in np.ndenumerate(permutations):
-        signatures[:, band, row] = np.minimum.reduceat(np.multiply(hashes, multiplier, out=permuted), firsts)
+    sets = Shingling(n).sets(texts)
+    signatures = sets.min_hashes(banding.bands * banding.rows)[sets.sizes > 0]
     buckets = ngram_hashes(signatures.ravel(), banding.rows)[:: banding.rows].astype(np.int64)
-    return pa.ListArray.from_arrays(offsets((words.counts > 0) * banding.bands), buckets)
-
-
-def _verify_tile(tile: pa.Table, n: int, threshold: float) -> pa.Table:
-    """For each text with links in the tile, how many rows these reach and the lowest node that they lead to."""
-    nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
-    left = np.flatnonzero(blocks == tile["left_block"][0].as_py())
-    right = np.flatnonzero(blocks == tile["right_block"][0].as_py())
-    sizes, common = _overlaps(tile["text"].combine_chunks(), n, left, right)
-    linked = np.zeros((len(nodes), len(nodes)), bool)
-    linked[np.ix_(left, right)] = common / (sizes[left, None] + sizes[right] - common) >= threshold
-    linked |= linked.T
-    np.fill_diagonal(linked, False)
-    lowest = nodes
-    while ((reached := np.where(linked, lowest, lowest[:, None]).min(axis=1)) != lowest).any():
-        lowest = reached
-    return pa.table({"node": nodes, "neighbour": lowest, "links": linked @ copies}).filter(linked.any(axis=1))
-
-
-def _overlaps(texts: pa.Array, n: int, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How many distinct n-grams each text has, and how many each left text has in common with each right one."""
-    words, starts = _ngrams(texts, n)
-    cells = np.sort(words.ngram_ids(starts, n).astype(np.int64) * len(texts) + words.text_at(starts))
-    ngrams, owners = np.divmod(cells[np.diff(cells, prepend=-1) > 0], len(texts))
-    sizes = np.bincount(owners, minlength=len(texts))
-    is_shared = np.bincount(ngrams) > 1
-    columns, owners = offsets(is_shared)[ngrams[is_shared[ngrams]]], owners[is_shared[ngrams]]
-    common = np.zeros((len(left), len(right)))
-    total, width = int(is_shared.sum()), max(_MATRIX_CELLS // len(texts), 1)
-    for first in range(0, total, width):
-        part = slice(*np.searchsorted(columns, [first, first + width]))
-        incidence = np.zeros((len(texts), min(width, total - first)), np.float32)
-        incidence[owners[part], columns[part] - first] = 1
-        common += incidence[left] @ incidence[right].T
-    return sizes, common
+    return pa.ListArray.from_arrays(offsets((sets.sizes > 0) * banding.bands), buckets)

@@ -1,132 +1,170 @@
 """Confirming candidate near duplicates on their full shingle sets, without ever listing the pairs of a group.
 
 Texts that candidate links connect form a *neighbourhood*. Each text travels once, to its neighbourhood, where all
-pairs are compared and only enough links to span each class are passed on.
+pairs are compared. Only enough links to span each class are passed on, and a count of the links if that is wanted.
 
-A neighbourhood that is too large for one task is a *crowd*. It is cut into blocks that all get the same few anchor
-texts, which joins a crowd of near copies into one class. Links between the remaining classes are then found exactly.
-Two similar texts share one of the rarest shingles of either (Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for
-Near Duplicate Detection", 2008), which rules out texts that have only a template in common. What is left is compared
-block against block, but for the pairs within its largest class.
+A neighbourhood that is too large for one task is a *crowd*. Two similar texts share one of the rarest shingles of
+either (Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate Detection", 2008), which splits a crowd
+exactly and rules out the texts that have only a template in common. What remains has a *core* of texts that are
+already known to belong together. Only the texts outside of it are compared with the others, block against block.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.functions.sql import exprs
 from deedbook.llm.corpus import possibly_among
-from deedbook.llm.shingles import Shingling, merge_linked
+from deedbook.llm.shingles import ShingleSets, Shingling, merge_linked, unite
 from deedbook.llm.words import offsets, per_text
 from deedbook.operators.graphs import connected_components
 from deedbook.operators.groups import first_per_group, skew_join
-from deedbook.operators.lineage import materialize, materialize_and_measure
+from deedbook.operators.lineage import materialize, materialize_and_measure, union_all
 
 BLOCK_BYTES = 4 << 20
-# However short its texts, a block holds about this many at most, which bounds its pairs.
-_BLOCK_TEXTS = 4096
+# However short its texts, a neighbourhood of more than these is a crowd, and a block of one holds about these at most.
+_CROWD_TEXTS, _BLOCK_TEXTS = 256, 1024
 # The anchors of a crowd add up to about this fraction of a block.
 _ANCHOR_SHARE = 16
 _PAIRS_AT_ONCE = 1 << 19
+_TILE = ["area", "low_block", "high_block"]
 
 
 @dataclass(frozen=True)
 class SetLinker:
-    """Links texts whose shingle sets have a Jaccard similarity of at least the threshold, compared as fractions."""
+    """Links texts whose shingle sets have a Jaccard similarity of at least the threshold, compared as fractions.
+
+    Both methods take ``candidates`` that pair a ``node`` with a ``neighbour``, and find every link between nodes that
+    these pairs connect. ``keys`` has each node's ``text_key``, and ``contents`` the ``text`` of each key at least once.
+    """
 
     shingling: Shingling
-    threshold: Fraction
+    threshold: float
     block_bytes: int = BLOCK_BYTES
 
     def classes(self, candidates: DataFrame, keys: DataFrame, contents: DataFrame) -> DataFrame:
         """The ``component`` of each ``node`` that is linked to a lower one, directly or through others.
 
-        ``candidates`` pairs a ``node`` with a ``neighbour``; every link between nodes that these pairs connect is
-        found. ``keys`` has each node's ``text_key``, and ``contents`` the ``text`` of each key at least once.
+        A crowd is first cut into parts that all get the same few anchor texts. That joins near copies into one class,
+        and the largest class is the core.
         """
-        members = materialize(_neighbourhoods(candidates).join(keys, "node"))
-        wanted = skew_join(possibly_among(contents, "text_key", members), members, "text_key", "inner")
-        texts = materialize(
-            first_per_group(wanted, ["node"], "node").selectExpr(
-                "node", "area", "text", f"greatest(octet_length(text), {self.block_bytes // _BLOCK_TEXTS}) AS weight"
-            )
-        )
-        areas, crowds = materialize_and_measure(texts.groupBy("area").agg(self._blocks()), "count_if(blocks > 1)")
-        is_anchor = f"node = area OR pmod(xxhash64(node, area), {_ANCHOR_SHARE} * blocks) = 0"
-        seated = skew_join(texts, areas, "area").selectExpr(
-            "*",
-            "node AS component",
-            f"explode(IF({is_anchor}, sequence(0, blocks - 1), array(pmod(xxhash64(node), blocks)))) AS block",
-        )
-        classes = connected_components(self._compare(seated, "area", "block"))
+        texts, crowds = self._gather(candidates, keys, contents)
+        is_anchor = f"node = area OR pmod(xxhash64(node, area), {_ANCHOR_SHARE} * parts) = 0"
+        part = f"explode(IF({is_anchor}, sequence(0, parts - 1), array(pmod(xxhash64(node), parts)))) AS part"
+        classes = connected_components(self._span(texts.selectExpr("*", part), ["area", "part"]))
         if not crowds:
             return classes
-        crowded = skew_join(texts, areas.where("blocks > 1"), "area", "left_semi").join(classes, "node", "left")
-        crowded = crowded.selectExpr("node", "text", "weight", "coalesce(component, node) AS component")
-        doubtful, count = materialize_and_measure(
-            crowded.join(_neighbourhoods(self._sharing_rare_shingles(crowded)), "node"), "count(*)"
-        )
+        crowded = texts.where("parts > 1").drop("component").join(classes, "node", "left")
+        crowded = crowded.withColumn("component", F.coalesce("component", "node"))
+        divided = crowded.where("component <> area").select("area").distinct()
+        crowded, count = materialize_and_measure(skew_join(crowded, divided, "area", "left_semi"), "count(*)")
         if not count:
             return classes
-        further = self._compare(self._tiles(doubtful), "area", "low_block", "high_block")
-        return connected_components(further.union(classes))
+        doubtful = crowded.drop("area").join(self._split_by_rare_shingles(self._held_shingles(crowded)), "node")
+        cores = doubtful.groupBy("area", "component").count().groupBy("area")
+        cores = cores.agg(F.expr("max(struct(count, component)).component AS core"))
+        tiles = self._tiles(skew_join(doubtful, cores, "area").selectExpr("*", "component = core AS in_core"))
+        return connected_components(self._span(tiles, _TILE).union(classes))
+
+    def link_counts(self, candidates: DataFrame, keys: DataFrame, contents: DataFrame) -> DataFrame:
+        """Rows of ``node``, ``neighbour`` and ``links`` that span the classes and add up to each node's links.
 
-    def _blocks(self, condition: str = "true", name: str = "blocks") -> Column:
-        return F.expr(f"ceil(sum(IF({condition}, weight, 0)) / {self.block_bytes}) AS {name}")
+        A link to a node counts once for each of its ``copies`` in ``keys``. The core of a crowd are the texts so near
+        to its consensus that all their pairs are linked, and these are counted without being compared.
+        """
+        texts, crowds = self._gather(candidates, keys, contents)
+        whole = texts.where("parts = 1").withColumns(dict.fromkeys(["block", "low_block", "high_block"], F.lit(0)))
+        if not crowds:
+            return self._count(whole)
+        held = self._held_shingles(crowded := texts.where("parts > 1").drop("area"))
+        doubtful = crowded.join(materialize(self._near_consensus(held, self._split_by_rare_shingles(held))), "node")
+        cores = doubtful.where("in_core").groupBy("area").agg(*exprs("min(node) AS neighbour", "sum(copies) AS rows"))
+        sure = skew_join(doubtful.where("in_core"), cores, "area")
+        sure = sure.selectExpr("node", "neighbour", "rows - copies AS links")
+        return union_all([self._count(whole), self._count(self._tiles(doubtful)), sure])
+
+    @property
+    def _ratio(self) -> tuple[int, int]:
+        return Fraction(self.threshold).limit_denominator(1_000_000).as_integer_ratio()
+
+    def _gather(self, candidates: DataFrame, keys: DataFrame, contents: DataFrame) -> tuple[DataFrame, int]:
+        """The candidates' texts with their ``area`` and its number of ``parts``, and how many areas are crowds."""
+        members = materialize(_neighbourhoods(candidates).join(keys, "node"))
+        wanted = skew_join(possibly_among(contents, "text_key", members), members, "text_key", "inner")
+        once = first_per_group(wanted, ["node"], "node")
+        texts = materialize(once.selectExpr("*", "octet_length(text) AS bytes", "node AS component"))
+        areas = texts.groupBy("area").agg(F.expr(f"{self._blocks(_CROWD_TEXTS)} AS parts"))
+        areas, crowds = materialize_and_measure(areas, "count_if(parts > 1)")
+        return skew_join(texts, areas.where("parts > 1"), "area").fillna({"parts": 1}), crowds
 
-    def _sharing_rare_shingles(self, texts: DataFrame) -> DataFrame:
-        """Candidate links that connect all similar texts of different components.
+    def _blocks(self, texts_each: int, condition: str = "true") -> str:
+        weight = f"IF({condition}, greatest(bytes, {self.block_bytes // texts_each}), 0)"
+        return f"ceil(sum({weight}) / {self.block_bytes})"
+
+    def _held_shingles(self, texts: DataFrame) -> DataFrame:
+        hashes = per_text("text", "array<long>", lambda: self._hashes)
+        hashed = materialize(texts.select("node", "component", hashes.alias("hashes")))
+        return hashed.selectExpr("node", "component", "bigint(size(hashes)) AS size", "explode(hashes) AS shingle")
+
+    def _split_by_rare_shingles(self, held: DataFrame) -> DataFrame:
+        """The ``area`` of each ``node`` in smaller neighbourhoods that hold all links between different components.
 
         Rank each text's shingles from the commonest on. Two texts have no more in common than the rank of their rarest
         common shingle, so only shingles whose rank reaches the least overlap of a link need to be looked at.
         """
-        hashes = per_text("text", "array<long>", lambda: self._hashes)
-        hashed = materialize(texts.select("node", "component", hashes.alias("hashes")))
-        held = hashed.selectExpr("node", "component", "size(hashes) AS size", "explode(hashes) AS shingle")
+        part, whole = self._ratio
         holders = held.groupBy("shingle").agg(*exprs("count(*) AS holders", "min(size) AS smallest"))
         ranked = skew_join(held, holders.where("holders > 1"), "shingle", "inner").selectExpr(
-            "*", "row_number() OVER (PARTITION BY node ORDER BY holders DESC, shingle) AS rank"
+            "*", "bigint(row_number() OVER (PARTITION BY node ORDER BY holders DESC, shingle)) AS rank"
         )
-        part, whole = (f"{number}L" for number in self.threshold.as_integer_ratio())
-        least_partner = f"greatest(smallest, size * {part} DIV {whole})"
-        rare = ranked.where(f"rank * ({part} + {whole}) >= {part} * (size + {least_partner})")
+        rare = ranked.where(f"rank * {part + whole} >= {part} * (size + greatest(smallest, size * {part} DIV {whole}))")
         rare = materialize(rare.select("node", "component", "shingle"))
         summary = exprs("min(node) AS neighbour", "min(component) < max(component) AS is_mixed")
-        return skew_join(rare, rare.groupBy("shingle").agg(*summary).where("is_mixed"), "shingle", "inner")
+        mixed = rare.groupBy("shingle").agg(*summary).where("is_mixed")
+        return _neighbourhoods(skew_join(rare, mixed, "shingle", "inner"))
 
-    def _tiles(self, texts: DataFrame) -> DataFrame:
-        """Each text once for every pair of blocks in which it has to be compared.
+    def _near_consensus(self, held: DataFrame, members: DataFrame) -> DataFrame:
+        """The members with ``in_core``, judged by the consensus: the shingles that most texts of the area have.
 
-        Blocks from 0 on hold the texts outside their neighbourhood's largest class, and negative ones those inside.
+        At the threshold ``t``, two sets are linked if they differ in at most ``(1 - t) / (1 + t)`` of their summed
+        sizes. By the triangle inequality they do if each differs from the consensus in at most that share of its own.
         """
-        weights = texts.groupBy("area", "component").agg(F.sum("weight").alias("weight"))
-        largest = weights.groupBy("area").agg(F.expr("max(struct(weight, component)).component AS largest"))
-        sides = self._blocks("component = largest", "inside"), self._blocks("component <> largest", "outside")
-        areas = skew_join(weights, largest, "area").groupBy("area", "largest").agg(*sides)
-        block = "IF(component = largest, -1 - pmod(xxhash64(node), inside), pmod(xxhash64(node), outside))"
-        blocked = skew_join(texts, areas, "area").selectExpr("*", f"{block} AS block")
-        paired = blocked.selectExpr("*", "explode(sequence(IF(block < 0, 0, -inside), outside - 1)) AS partner")
-        return paired.selectExpr("*", "least(block, partner) AS low_block", "greatest(block, partner) AS high_block")
+        (part, whole), cell = self._ratio, ["area", "shingle"]
+        held = held.join(members, "node")
+        votes = skew_join(held.groupBy(cell).count(), members.groupBy("area").agg(F.expr("count(*) AS texts")), "area")
+        consensus = materialize(votes.where("2 * count > texts").selectExpr(*cell, "true AS is_agreed"))
+        agreements = skew_join(held, consensus, cell).groupBy("node", "area", "size")
+        agreements = agreements.agg(F.count("is_agreed").alias("agreed"))
+        is_near = f"(size + coalesce(count, 0) - 2 * agreed) * {whole + part} <= {whole - part} * size"
+        compared = skew_join(agreements, consensus.groupBy("area").count(), "area")
+        return compared.selectExpr("node", "area", f"{is_near} AS in_core")
 
-    def _compare(self, texts: DataFrame, *group: str) -> DataFrame:
-        grouped = texts.select(*group, "node", "component", "text").groupBy(*group)
-        return grouped.applyInArrow(lambda rows: self._spanning_links(rows), "node long, neighbour long")
+    def _tiles(self, texts: DataFrame) -> DataFrame:
+        """Each text once for every pair of blocks in which it has to be compared. The core's blocks are negative."""
+        sides = {"inside": "in_core", "outside": "NOT in_core"}
+        blocks = exprs(*(f"{self._blocks(_BLOCK_TEXTS, condition)} AS {side}" for side, condition in sides.items()))
+        areas = texts.groupBy("area").agg(*blocks).where("outside > 0")
+        block = "IF(in_core, -1 - pmod(xxhash64(node), inside), pmod(xxhash64(node), outside))"
+        blocked = skew_join(texts, areas, "area", "inner").selectExpr("*", f"{block} AS block")
+        paired = blocked.selectExpr("*", "explode(sequence(IF(in_core, 0, -inside), outside - 1)) AS partner")
+        return paired.selectExpr("*", "least(block, partner) AS low_block", "greatest(block, partner) AS high_block")
 
-    def _spanning_links(self, rows: pa.Table) -> pa.Table:
-        sets, (part, whole) = self.shingling.sets(rows["text"].combine_chunks()), self.threshold.as_integer_ratio()
+    def _span(self, texts: DataFrame, group: list[str]) -> DataFrame:
+        rows = texts.select(*group, "component", "text")
+        return self._compare(rows, group, partial(_spanning_links, self.shingling, self._ratio))
 
-        def are_linked(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-            common = sets.overlaps(left, right)
-            return whole * common >= part * (sets.sizes[left, None] + sets.sizes[right] - common)
+    def _count(self, tiles: DataFrame) -> DataFrame:
+        rows = tiles.select(*_TILE, "block", "node", "copies", "text")
+        return self._compare(rows, _TILE, partial(_counted_links, self.shingling, self._ratio), ", links long")
 
-        components = rows["component"].to_numpy()
-        known, firsts, which = np.unique(components, return_index=True, return_inverse=True)
-        merged = components[merge_linked(firsts[which], are_linked, _PAIRS_AT_ONCE)[firsts]]
-        return pa.table({"node": known, "neighbour": merged}).filter(known != merged)
+    def _compare(self, texts: DataFrame, group: list[str], compare: Callable, more_columns: str = "") -> DataFrame:
+        return texts.groupBy(group).applyInArrow(lambda rows: compare(rows), f"node long, neighbour long{more_columns}")
 
     def _hashes(self, texts: pa.Array) -> pa.Array:
         sets = self.shingling.sets(texts)
@@ -137,3 +175,26 @@ def _neighbourhoods(candidates: DataFrame) -> DataFrame:
     """Each ``node`` that has a candidate link, with the lowest node of its neighbourhood as ``area``."""
     led = connected_components(candidates.select("node", "neighbour")).withColumnRenamed("component", "area")
     return led.union(led.selectExpr("area AS node", "area").distinct())
+
+
+def _are_linked(sets: ShingleSets, ratio: tuple[int, int], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    (part, whole), common = ratio, sets.overlaps(left, right)
+    return (whole * common >= part * (sets.sizes[left, None] + sets.sizes[right] - common)) & (left[:, None] != right)
+
+
+def _spanning_links(shingling: Shingling, ratio: tuple[int, int], rows: pa.Table) -> pa.Table:
+    are_linked = partial(_are_linked, shingling.sets(rows["text"].combine_chunks()), ratio)
+    components = rows["component"].to_numpy()
+    known, firsts, which = np.unique(components, return_index=True, return_inverse=True)
+    merged = components[merge_linked(firsts[which], are_linked, _PAIRS_AT_ONCE)[firsts]]
+    return pa.table({"node": known, "neighbour": merged}).filter(known != merged)
+
+
+def _counted_links(shingling: Shingling, ratio: tuple[int, int], tile: pa.Table) -> pa.Table:
+    nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
+    left, right = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("low_block", "high_block"))
+    linked = np.zeros((len(nodes), len(nodes)), bool)
+    linked[np.ix_(left, right)] = _are_linked(shingling.sets(tile["text"].combine_chunks()), ratio, left, right)
+    linked |= linked.T
+    roots = unite(np.arange(len(nodes)), *np.nonzero(linked))
+    return pa.table({"node": nodes, "neighbour": nodes[roots], "links": linked @ copies}).filter(linked.any(axis=1))

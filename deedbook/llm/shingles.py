@@ -20,6 +20,16 @@ class ShingleSets(NamedTuple):
     hashes: np.ndarray
     sizes: np.ndarray
 
+    def min_hashes(self, count: int) -> np.ndarray:
+        """Each text's least shingle under so many fixed random orders, as a row of hashes; zeros if it has none."""
+        hashes, worded = self.hashes.astype(np.uint32), np.flatnonzero(self.sizes)
+        firsts, permuted = offsets(self.sizes)[worded], np.empty_like(hashes)
+        least = np.zeros((len(self.sizes), count), np.uint64)
+        # Multiplying by an odd number permutes the 32-bit hashes.
+        for order, multiplier in enumerate(np.random.RandomState(0).randint(0, 1 << 32, count, np.uint32) | 1):
+            least[worded, order] = np.minimum.reduceat(np.multiply(hashes, multiplier, out=permuted), firsts)
+        return least
+
     def overlaps(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """How many shingles each of the left texts has in common with each other text on the right."""
         is_left = np.bincount(left, minlength=len(self.sizes)) > 0
@@ -74,12 +84,13 @@ def merge_linked(roots: np.ndarray, are_linked: Callable, pairs_at_once: int) ->
             break
         taken = outsiders[: max(pairs_at_once // len(waiting), 1)]
         left, right = np.nonzero(are_linked(taken, waiting))
-        roots = _unite(roots, taken[left], waiting[right])
+        roots = unite(roots, taken[left], waiting[right])
         waiting = np.delete(waiting, np.searchsorted(waiting, taken))
     return roots
 
 
-def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Each item's root after merging the classes of ``left[i]`` and ``right[i]``. The given roots are overwritten."""
     while (is_apart := roots[left] != roots[right]).any():
         left, right = roots[left[is_apart]], roots[right[is_apart]]
         np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))

@@ -2,7 +2,6 @@
 
 import re
 from collections import Counter
-from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +9,6 @@ import pytest
 
 from deedbook.llm import chosen_paths, jobs
 from deedbook.llm.chosen_paths import FIRST_DEPTH, LAST_DEPTH, find_components, keep_first_of_components, plan_forest
-from deedbook.llm.set_links import SetLinker
 from deedbook.llm.shingles import Shingling, merge_linked
 from tests.llm import corpora
 from tests.llm.corpora import ODD_TEXTS, bag, edited, frame, ngrams, prose, words_of
@@ -33,7 +31,7 @@ def test_the_forest_reaches_the_recall_with_no_tree_to_spare(threshold, recall):
 
 def test_one_tree_keeps_pairs_together_as_often_as_the_theory_says():
     # Two texts of 39 words that differ in their last three share 34 of 40 shingles.
-    texts = [f"{prose(seed, 36)} {side}1 {side}2 {side}3" for seed in range(400) for side in ("left", "right")]
+    texts = [f"{prose(number // 2, 36)} a{number} b{number} c{number}" for number in range(800)]
     forest = plan_forest(0.85, 0.99999)._replace(trees=400)
     sketches = chosen_paths._sketch(Shingling(3), forest, pa.array(texts))
     tokens = np.array([list(signature) for signature in sketches.field("signature").to_pylist()], np.uint8)
@@ -73,26 +71,6 @@ def test_components_equal_those_of_all_pairs(strained, block_bytes):
     assert bag(found.drop("row_key").collect()) == bag(all_pairs(rows))
 
 
-@pytest.mark.scenario
-@pytest.mark.parametrize("kind", ["near copies", "one template"])
-def test_the_texts_of_a_crowd_travel_about_once(spark, kind):
-    shipped = []
-
-    class CountingLinker(SetLinker):
-        def _compare(self, texts, *group):
-            shipped.append(texts.count())
-            return SetLinker(self.shingling, self.threshold, self.block_bytes)._compare(texts, *group)
-
-    base = prose(1, 150)
-    texts = [edited(base, seed, 2) if kind == "near copies" else f"{base} {prose(seed, 20)}" for seed in range(2, 1502)]
-    keyed = frame(spark, list(enumerate(texts)), "node long, text string").selectExpr("*", "node AS text_key")
-    candidates = keyed.selectExpr("node", "0L AS neighbour")
-    linker = CountingLinker(Shingling(3), Fraction(17, 20), block_bytes=100_000)
-    classes = linker.classes(candidates, keyed.select("node", "text_key"), keyed.select("text_key", "text"))
-    assert classes.count() == (len(texts) - 1 if kind == "near copies" else 0)
-    assert sum(shipped) < 1.2 * len(texts)
-
-
 @pytest.mark.scenario
 def test_the_first_rows_of_each_component_stay_unchanged(spark):
     text = prose(1, 200)
