@@ -204,13 +204,10 @@ LIVE = {
         """document_id bigint, status_history_id bigint, current_status_code string, delivery_channel_code string,
         last_status_date timestamp_ntz, requires_action boolean, event_count bigint""",
     ),
-    "numbered_contracts": Table(
-        ("request_seq",), "request_seq bigint, legal_entity_id bigint, document_date date, document_number string"
-    ),
     "numbered_documents": Table(
         ("request_seq",),
         """request_seq bigint, document_type_code string, legal_entity_id bigint, counterparty_id bigint,
-        outcome string, document_number string""",
+        document_date date, parent_document_number string, outcome string, document_number string""",
     ),
     "live_generation_queue": Table(
         ("document_id",),

@@ -65,12 +65,12 @@ def pages_for(requests: DataFrame, tables: Mapping[str, DataFrame]) -> tuple[Num
 
 
 def with_entries(pages: NumberBook, created: DataFrame, count: int) -> NumberBook:
-    """The pages after the created requests are entered: all their ranges, and the counters that changed.
+    """The pages after the created requests are entered. Each counter tells whether it ``is_changed``.
 
     ``count`` is an upper bound on the requests and ranges together.
     """
     serials = join_ranges(pages.serials.unionByName(_serials(_index(created))), count)
-    contracts = created.where(IS_CONTRACT).selectExpr("entity_day", "1L AS contract_count")
+    contracts = created.where(IS_CONTRACT).selectExpr(f"{_ENTITY_DAY} AS entity_day", "1L AS contract_count")
     addenda = created.where(IS_ADDENDUM).selectExpr(*PARENT, "1L AS addendum_count")
     new_parents = created.selectExpr("document_number AS parent_document_number", *PAIR, "0L AS addendum_count")
     parent_totals = "min(parent_document_id) AS parent_document_id", "sum(addendum_count) AS addendum_count"
@@ -137,4 +137,4 @@ def _book(index: DataFrame, tables: Mapping[str, DataFrame]) -> NumberBook:
 
 def _raised(counters: DataFrame, additions: DataFrame, key: list[str], *totals: str) -> DataFrame:
     together = union_all([counters, additions.selectExpr("*", "true AS is_added")]).groupBy(key)
-    return together.agg(*exprs(*totals, "any(is_added) AS is_raised")).where("is_raised").drop("is_raised")
+    return together.agg(*exprs(*totals, "count(is_added) > 0 AS is_changed"))

@@ -50,12 +50,8 @@ def used_serial_ranges(spark: SparkSession, folder: str) -> DataFrame:
 
     A series is a number up to its last hyphen. A number that does not end in a serial is serial 1 of its own series.
     """
-    return stored_serial_ranges(Tables(spark, folder))
-
-
-def stored_serial_ranges(tables: Tables) -> DataFrame:
-    """The ``used_serial_ranges`` of open tables."""
-    return number_book.join_ranges(*materialize_and_measure(number_book.whole_book(tables).serials, "count(*)"))
+    serials = number_book.whole_book(Tables(spark, folder)).serials
+    return number_book.join_ranges(*materialize_and_measure(serials, "count(*)"))
 
 
 def upsert_contract_links(

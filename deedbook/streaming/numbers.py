@@ -1,14 +1,14 @@
 """Handing out document numbers as creation requests arrive.
 
-The stored documents are reduced to a number book once, at the first start. A micro-batch reads only the pages of its
-own series, days and parents, and commits them again together with the numbers that it gave.
+The stored documents are reduced to a number book at the first start, and again only if they have changed since. A
+micro-batch reads only the pages of its own series, days and parents, and commits them together with the numbers that
+it gave, which go to ``numbered_documents``.
 
 Files must arrive in ascending ranges of ``request_seq``. A repeated request may come at any time and counts once.
 """
 
 from datetime import datetime
-from functools import partial
-from itertools import chain
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,30 +16,33 @@ from deedbook.functions.sql import only_if
 from deedbook.operators import creation, number_book, numbering
 from deedbook.operators.lineage import materialize, materialize_and_measure
 from deedbook.operators.number_book import IS_CONTRACT, PAIR, NumberBook
-from deedbook.plans.documents.drafting import stored_serial_ranges
 from deedbook.plans.documents.requests import requests_of_kind
 from deedbook.session import DEFAULT_AS_OF, side_by_side
 from deedbook.sources.keyed_tables import KeyedTable
 from deedbook.sources.warehouse import Append, Change, Warehouse
 from deedbook.streaming.runner import Pace, read_stream, run_stream
 
+_LEDGER = "numbered_documents"
+
 
 def stream_number_contracts(
     spark: SparkSession, folder: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF, pace: Pace = Pace()
 ) -> DataFrame:
-    """Hand out contract numbers into ``numbered_contracts``. A number never changes and is never given twice."""
-    return _run(Warehouse(spark, folder, output), folder, IS_CONTRACT, "numbered_contracts", as_of, pace)
+    """Hand out contract numbers. A number never changes and is never given twice."""
+    numbered = _run("number_contracts", Warehouse(spark, folder, output), folder, IS_CONTRACT, as_of, pace)
+    return numbered.select("request_seq", "legal_entity_id", "document_date", "document_number")
 
 
 def stream_number_documents(
     spark: SparkSession, folder: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF, pace: Pace = Pace()
 ) -> DataFrame:
-    """Hand out the numbers of contracts, addenda, editions and protocols into ``numbered_documents``.
+    """Hand out the numbers of contracts, addenda, editions and protocols.
 
     Each request whose parties and user are known gets its number, or an ``outcome`` that tells why not. Its parent may
     be stored or have got its number at any earlier point of the stream.
     """
-    return _run(Warehouse(spark, folder, output), folder, "true", "numbered_documents", as_of, pace)
+    numbered = _run("number_documents", Warehouse(spark, folder, output), folder, "true", as_of, pace)
+    return numbered.drop("document_date", "parent_document_number")
 
 
 class StoredBook:
@@ -52,22 +55,28 @@ class StoredBook:
         )
 
     def opening_changes(self) -> list[Change]:
-        """The changes that enter the stored documents; none if that has been done."""
-        book = number_book.whole_book(self._warehouse)
-        fills = (
-            partial(self._serials.fill, lambda: stored_serial_ranges(self._warehouse)),
-            partial(self._days.fill, lambda: book.days),
-            partial(self._parents.fill, lambda: book.parents),
-        )
-        return list(chain(*side_by_side(self._warehouse.spark, *fills)))
+        """The changes that write the book anew from the stored and numbered documents; none while it is current."""
+        tables, sources = self._warehouse, ["contract_documents", "contract_links"]
+
+        @cache
+        def book() -> NumberBook:
+            stored, numbered = tables["contract_documents"], tables[_LEDGER].where("outcome = 'CREATED'")
+            unstored = numbered.join(stored, "document_number", "left_anti")
+            return number_book.with_entries(number_book.whole_book(tables), unstored, stored.count() + numbered.count())
+
+        return [
+            *self._serials.fill(lambda: book().serials, sources),
+            *self._days.fill(lambda: book().days, sources),
+            *self._parents.fill(lambda: book().parents, sources),
+        ]
 
     def pages_for(self, requests: DataFrame) -> NumberBook:
         """The pages that requests with their series need."""
         lookups = (partial(table.lookup, requests) for table in (self._serials, self._days, self._parents))
         return NumberBook(*side_by_side(self._warehouse.spark, *lookups))
 
-    def draw(self, resolved: DataFrame) -> tuple[DataFrame, list[Change]]:
-        """The resolved requests with their ``outcome`` and ``document_number``, and the changes that enter these."""
+    def draw(self, resolved: DataFrame) -> list[Change]:
+        """The changes that give each resolved request its ``outcome`` and number, and enter these in the book."""
         requests, count = materialize_and_measure(number_book.with_series(resolved).drop("outcome"), "count(*)")
         readings = (partial(materialize_and_measure, rows, "count(*)") for rows in self.pages_for(requests))
         parts, (ranges, _, _) = zip(*side_by_side(self._warehouse.spark, *readings))
@@ -82,14 +91,15 @@ class StoredBook:
         )
         after = number_book.with_entries(pages, decided.where("outcome = 'CREATED'"), count + ranges)
         serials = materialize(after.serials)
-        return decided, [
+        return [
+            Append(_LEDGER, decided),
             self._serials.merge(serials.subtract(pages.serials), removed=pages.serials.subtract(serials)),
-            self._days.merge(after.days),
-            self._parents.merge(after.parents),
+            self._days.merge(after.days.where("is_changed")),
+            self._parents.merge(after.parents.where("is_changed")),
         ]
 
 
-def _run(warehouse: Warehouse, folder: str, is_wanted: str, ledger: str, as_of: datetime, pace: Pace) -> DataFrame:
+def _run(name: str, warehouse: Warehouse, folder: str, is_wanted: str, as_of: datetime, pace: Pace) -> DataFrame:
     book, parties = StoredBook(warehouse), KeyedTable(warehouse, "signing_counterparties")
     party_sources = ["counterparties", "counterparty_signatories"]
     warehouse.commit(
@@ -97,11 +107,10 @@ def _run(warehouse: Warehouse, folder: str, is_wanted: str, ledger: str, as_of:
     )
 
     def changes_for(rows: DataFrame) -> list[Change]:
-        requests = requests_of_kind(warehouse.unseen(rows, ledger), "CREATE")
+        requests = requests_of_kind(warehouse.unseen(rows, _LEDGER), "CREATE")
         resolved = creation.resolve_requests(warehouse, requests, as_of, parties.lookup(rows))
-        decided, entries = book.draw(resolved.where("outcome = 'RESOLVED'"))
-        return [Append(ledger, decided), *entries]
+        return book.draw(resolved.where("outcome = 'RESOLVED'"))
 
     stream = read_stream(warehouse.spark, "document_requests", folder, pace)
-    run_stream(ledger, stream.where(f"request_kind = 'CREATE' AND {is_wanted}"), warehouse, changes_for, pace)
-    return warehouse[ledger]
+    run_stream(name, stream.where(f"request_kind = 'CREATE' AND {is_wanted}"), warehouse, changes_for, pace)
+    return warehouse[_LEDGER].where(is_wanted)

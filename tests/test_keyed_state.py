@@ -12,7 +12,7 @@ from deedbook.sources.keyed_tables import MAX_PUSHED_KEYS, KeyedTable
 from deedbook.sources.last_ids import footer_maxima, greatest_ids, last_used_ids
 from deedbook.sources.warehouse import Append, Tables, Warehouse
 from deedbook.streaming.intake import stream_validate_batches
-from deedbook.streaming.numbers import StoredBook
+from deedbook.streaming.numbers import StoredBook, stream_number_contracts
 from deedbook.streaming.requests import stream_status_requests
 from tests.support import rows
 from tests.support.exports import by, column_of, write_export, write_table
@@ -94,15 +94,15 @@ def test_the_number_book_fills_gaps_joins_ranges_and_reads_only_its_series(spark
     documents += [rows.document(1000 + n, f"ДР{n}-1", document_date=date.fromordinal(730_000 + n)) for n in range(1500)]
     folder = write_export(tmp_path / "in", **rows.small_office(contract_documents=documents))
     parties = {"legal_entity_id": 1, "counterparty_id": 1}
-    asked = rows.in_sequence(rows.create(**parties), rows.create("ADDITIONAL_AGREEMENT", parent, **parties))
-    requests, numbers = session.createDataFrame(asked), []
-    for _ in range(2):
+    asked = rows.create(**parties), rows.create("ADDITIONAL_AGREEMENT", parent, **parties)
+    for start in (1, 3):
+        requests = session.createDataFrame(rows.in_sequence(*asked, start=start))
         restarted = Warehouse(session, folder, output)
         book = StoredBook(restarted)
         restarted.commit(*book.opening_changes())
-        decided, entries = book.draw(requests)
-        restarted.commit(*entries)
-        numbers += column_of(decided.orderBy("request_seq"), "document_number")
+        restarted.commit(*book.draw(requests))
+    assert restarted.version == 3
+    numbers = column_of(restarted["numbered_documents"].orderBy("request_seq"), "document_number")
     assert numbers == ["АБВ-250602-6", f"{parent}-ДС-504", "АБВ-250602-7", f"{parent}-ДС-508"]
 
     pages = book.pages_for(with_series(requests))
@@ -113,6 +113,16 @@ def test_the_number_book_fills_gaps_joins_ranges_and_reads_only_its_series(spark
         assert 0 < rows_scanned(page.select("*"), table) < 300 <= restarted[table].count() / 5
 
 
+def test_a_newer_export_is_entered_in_the_book_beside_the_numbers_handed_out(spark, tmp_path):
+    folder = write_export(tmp_path / "in", **rows.small_office(document_requests=None))
+    for start, stored in {1: [], 3: [1, 5]}.items():
+        requests = rows.in_sequence(rows.create(), rows.create(), start=start)
+        write_table(f"{folder}/contract_documents.parquet", "contract_documents", map(rows.document, stored))
+        write_table(f"{folder}/document_requests.parquet/{start}.parquet", "document_requests", requests)
+        numbered = stream_number_contracts(spark, folder, str(tmp_path / "out")).orderBy("request_seq")
+    assert column_of(numbered, "document_number") == [f"АБВ-250602-{serial}" for serial in (1, 2, 4, 6)]
+
+
 def test_greatest_ids_come_from_the_footers(spark, tmp_path):
     history = [rows.event(7, 1, "SENT"), rows.event(3, 40, "SENT", changed_by=None)]
     documents = [rows.document(1, parent_document_id=50), rows.document(2)]
