@@ -47,7 +47,8 @@ def evaluate_circuit(gates: DataFrame) -> DataFrame:
         blocks = places.withColumn("block", F.expr(f"(place - 1) DIV {block_gates}"))
     for level in reversed(levels):
         decided = level.where("value IS NOT NULL")
-        summaries = decided.union(materialize(_summarize(_with_known(_undecided(level), decided.union(summaries)))))
+        wanted = _undecided(level.where("label IS NOT NULL") if level is levels[0] else level)
+        summaries = decided.union(materialize(_summarize(_with_known(wanted, decided.union(summaries)))))
     return summaries.where("label IS NOT NULL").select("label", "value")
 
 
