@@ -18,6 +18,8 @@ from deedbook.operators.lineage import materialize_and_measure
 
 # Up to so many pages are named in the scan of the rows, which then skips all others.
 MAX_PUSHED_PAGES = 128
+# Further trigrams of a long text would enlarge the plan and hardly narrow the rows.
+_TRIGRAMS_PER_TEXT = 32
 
 
 def with_page(rows: DataFrame) -> DataFrame:
@@ -35,8 +37,8 @@ def postings_of(paged: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def possible_hits(paged: DataFrame, postings: DataFrame, texts: Sequence[str]) -> DataFrame:
-    """The rows that have all trigrams of all words of some text. Every row that matches a text is among them."""
-    demands = [_prefixes(paged, text) for text in texts]
+    """The rows that have the trigrams of the words of some text. Every row that matches a text is among them."""
+    demands = [_prefixes(paged, text)[:_TRIGRAMS_PER_TEXT] for text in texts]
     if not demands or not all(demands):
         return paged.drop("page", "bit")
     is_for = {prefix: F.col("trigram").startswith(prefix) for prefixes in demands for prefix in prefixes}
