@@ -44,15 +44,25 @@ class Index(NamedTuple):
     threshold: float
 
 
-def build_index(terms: np.ndarray, lengths: np.ndarray, vocabulary_size: int, threshold: float) -> Index:
-    """Index at least one entry for a positive threshold. ``terms`` holds all entries' term numbers end to end."""
-    count = len(lengths)
+class Statistics(NamedTuple):
+    """Of a whole collection: how many entries hold each term, how many entries there are, and their mean length."""
+
+    holders: np.ndarray
+    entries: int
+    mean_length: float
+
+
+def build_index(terms: np.ndarray, lengths: np.ndarray, collection: Statistics, threshold: float) -> Index:
+    """Index at least one entry of a collection for a positive threshold.
+
+    ``terms`` holds the entries' term numbers end to end. Scores do not depend on which entries share an index.
+    """
+    count, holders, vocabulary_size = len(lengths), collection.holders, len(collection.holders)
     keys = terms.astype(np.int64) * count + np.repeat(np.arange(count), lengths)
     postings, frequencies = np.unique(keys, return_counts=True)
     terms, entries = np.divmod(postings, count)
-    holders = np.bincount(terms, minlength=vocabulary_size)
-    rarity = np.log1p((count - holders + 0.5) / (holders + 0.5))
-    damping = K1 * (1 - B + B * lengths / lengths.mean())
+    rarity = np.log1p((collection.entries - holders + 0.5) / (holders + 0.5))
+    damping = K1 * (1 - B + B * lengths / collection.mean_length)
     weights = rarity[terms] * frequencies * (K1 + 1) / (frequencies + damping[entries])
     weights /= np.bincount(entries, weights)[entries]
     term_maxima = np.zeros(vocabulary_size)
@@ -66,7 +76,8 @@ def build_index(terms: np.ndarray, lengths: np.ndarray, vocabulary_size: int, th
     firsts, _ = runs(rare_terms, blocks)
     bounds = offsets(np.bincount(rare_terms[firsts], minlength=vocabulary_size))
     maxima = np.maximum.reduceat(weights[is_rare], firsts)
-    return Index(offsets(holders), entries, weights, term_maxima, bounds, blocks[firsts], maxima, common, threshold)
+    starts = offsets(np.bincount(terms, minlength=vocabulary_size))
+    return Index(starts, entries, weights, term_maxima, bounds, blocks[firsts], maxima, common, threshold)
 
 
 def search(index: Index, queries: np.ndarray, terms: np.ndarray) -> Iterator[tuple[int, int, float]]:

@@ -6,20 +6,23 @@ Retrieval ignores word order; the overlap check then counts only words that stan
 The index travels to the documents, which are never shuffled.
 """
 
-from collections.abc import Callable, Iterator
+import pickle
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.llm import bm25
 from deedbook.llm.corpus import unused_name
-from deedbook.llm.words import WORD, Words, per_text, ranges, split_terms
-from deedbook.operators.lineage import materialize
+from deedbook.llm.words import WORD, Words, offsets, per_text, ranges, split_terms
+from deedbook.operators.lineage import LoopState, materialize, materialize_and_measure
+from deedbook.operators.sequences import ordered_groups, running_total
 
 ENTRY_WORDS = 64
 NGRAM = 4
@@ -27,6 +30,17 @@ MIN_SHARED_WORDS = 8
 
 _MATCHES = "array<struct<item_id: long, score: double, question_overlap: double, answer_overlap: double>>"
 
+# Where an item's entries lie among its terms. A question or answer that is too short to match alone takes in the
+# adjoining words of the other, and one that is too long for a passage is cut into equal pieces.
+_PARTS = f"""array_distinct(array(
+    struct(0 AS start, least(greatest(asked, {MIN_SHARED_WORDS}), size(terms)) AS end),
+    struct(greatest(least(asked, size(terms) - {MIN_SHARED_WORDS}), 0) AS start, size(terms) AS end)))"""
+_PIECES = f"ceil((part.end - part.start) / {ENTRY_WORDS})"
+_CUT = f"int(part.start + (part.end - part.start) * ({{}}) DIV {_PIECES})"
+_ENTRIES = f"""flatten(transform({_PARTS}, part -> transform(sequence(1, {_PIECES}), piece ->
+    struct({_CUT.format("piece - 1")} AS start, {_CUT.format("piece")} - {_CUT.format("piece - 1")} AS length))))"""
+_ENTRY_TERMS = "transform(entries, entry -> array_distinct(slice(terms, entry.start + 1, entry.length)))"
+
 
 class _Items(NamedTuple):
     """Indexed items. Item ``i`` has its question in text ``2 * i`` of ``words`` and its answer in the next."""
@@ -62,25 +76,30 @@ def with_benchmark_matches(
 ) -> DataFrame:
     """``docs`` with the column ``name`` added or replaced: the items of ``item_id, question, answer`` that each holds.
 
-    A passage retrieves every item of whose BM25 score it reaches the share ``min_score``. An item's word is shared
-    if it lies in four consecutive words that the document has near the passage, whatever their case and punctuation.
+    Question and answer are indexed apart, and a passage retrieves every one of whose BM25 score it reaches the share
+    ``min_score``. An item's word is shared if it lies in four consecutive words, or in all of a shorter item, that the
+    document has near the passage. Case and punctuation do not count, and a letter of an unspaced script is a word.
     The item matches if ``min_overlap`` of its question or of its answer is shared, and eight words or all it has.
-    A match is a struct of ``item_id``, ``score``, ``question_overlap`` and ``answer_overlap``.
+    A match is a struct of ``item_id``, ``score``, ``question_overlap`` and ``answer_overlap``, and they sort by item.
+
+    Every row is judged on its own text and keeps its other columns, so ids may be null or repeated. Null and empty
+    texts and items match nothing, and no documents give no rows. Repeated items count once, and a missing question or
+    answer has an overlap of 0. An item of one or two common words is found in nearly every document.
 
-    Every row is judged on its own text, so ids may be null or repeated; null and empty texts match nothing. Repeated
-    items count once, a missing question or answer has an overlap of 0, and items of under four words cannot be told
-    from chance and never match. One index is broadcast for at most ``index_chars`` characters of items plus one item.
-    More items get further indexes, each with its own pass over the documents.
+    One index holds ``index_chars`` characters of items plus at most one item. More items get further indexes, each
+    with its own pass over the documents, and only one is broadcast at a time. The result does not depend on this.
     """
-    marked = docs.withColumn(name, F.array().cast(_MATCHES))
-    for number, batch in enumerate(_batches(items, index_chars)):
-        if indexed := _index_items(batch, min_score):
-            # Plain tuples, because a broadcast value is unpickled by class name and executors lack this package.
-            plain = indexed.item_ids, tuple(indexed.words), indexed.entry_items, tuple(indexed.index)
-            shared = docs.sparkSession.sparkContext.broadcast(plain)
-            found = per_text("text", _MATCHES, partial(_start_search, shared, min_overlap))
-            marked = (materialize(marked) if number else marked).withColumn(name, F.concat(name, found))
-    return marked
+    indexes, shards = _build_indexes(items, min_score, index_chars)
+    marked, shared = LoopState(docs.withColumn(name, F.array().cast(_MATCHES))), None
+    rows = marked.rows
+    for shard in shards:
+        if shared:
+            marked.advance(rows)
+            shared.destroy()
+        shared = docs.sparkSession.sparkContext.broadcast(indexes.where(f"shard = {shard}").first().packed)
+        found = per_text("text", _MATCHES, partial(_start_search, shared, min_overlap))
+        rows = marked.rows.withColumn(name, F.concat(name, found))
+    return rows
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
@@ -89,38 +108,54 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame
     return with_benchmark_matches(docs, items, name, **options).where(F.size(name) == 0).drop(name)
 
 
-def _batches(items: DataFrame, index_chars: int) -> Iterator[list[Row]]:
-    distinct = items.selectExpr("item_id", "coalesce(question, '') AS question", "coalesce(answer, '') AS answer")
-    batch, size = [], 0
-    for item in distinct.distinct().orderBy(distinct.columns).toLocalIterator():
-        batch.append(item)
-        size += len(item.question) + len(item.answer) + 1
-        if size >= index_chars:
-            yield batch
-            batch, size = [], 0
-    yield batch
-
-
-def _index_items(batch: list[Row], min_score: float) -> _Items | None:
-    """Index each item whole, and also its question alone where a longer answer would drown it."""
-    words = split_terms(pa.array([part for item in batch for part in (item.question, item.answer)], pa.string()))
-    questions, answers = words.counts[0::2], words.counts[1::2]
-    whole = np.flatnonzero(questions + answers >= NGRAM)
-    drowned = np.flatnonzero((questions >= MIN_SHARED_WORDS) & (answers >= questions))
-    if not len(whole):
-        return None
-    items, sizes = np.concatenate([whole, drowned]), np.concatenate([(questions + answers)[whole], questions[drowned]])
-    pieces = -(-sizes // ENTRY_WORDS)
-    piece = ranges(np.zeros_like(pieces), pieces)
-    items, sizes, pieces = (np.repeat(column, pieces) for column in (items, sizes, pieces))
-    starts, ends = sizes * piece // pieces, sizes * (piece + 1) // pieces
-    terms = words.ids[ranges(words.bounds[2 * items] + starts, ends - starts)]
-    index = bm25.build_index(terms, ends - starts, len(words.vocabulary), min_score)
-    return _Items([item.item_id for item in batch], words, items, index)
+def _build_indexes(items: DataFrame, min_score: float, index_chars: int) -> tuple[DataFrame, list[int]]:
+    """One row with a ``packed`` index for each ``shard`` of the items, and the shards in order."""
+    distinct = items.selectExpr("bigint(item_id) AS item_id", "question", "answer").fillna("").distinct()
+    terms = {f"{part}_terms": per_text(part, "array<string>", lambda: _terms) for part in ("question", "answer")}
+    worded = distinct.withColumns(terms).selectExpr(
+        "*", "concat(question_terms, answer_terms) AS terms", "size(question_terms) AS asked", f"{_ENTRIES} AS entries"
+    )
+    worded, count, entries, length = materialize_and_measure(
+        worded.where("size(terms) > 0").drop(*terms),
+        *("count(*)", "sum(size(entries))", "sum(aggregate(entries, 0, (total, entry) -> total + entry.length))"),
+    )
+    if not count:
+        return worded, []
+    size = "length(question) + length(answer)"
+    lined_up = ordered_groups(worded, [], distinct.columns, count).scan(reach=running_total(size)).rows
+    number = f"(reach - ({size})) DIV {index_chars}"
+    sharded = materialize(lined_up.selectExpr("* EXCEPT (question, answer)", f"{number} AS shard"))
+    held = sharded.selectExpr("shard", f"explode(flatten({_ENTRY_TERMS})) AS term").groupBy("shard", "term").count()
+    vocabularies = held.selectExpr("shard AS owner", "term", "sum(count) OVER (PARTITION BY term) AS holders")
+
+    def build(shard: pa.Table, vocabulary: pa.Table) -> pa.Table:
+        collection = bm25.Statistics(vocabulary["holders"].to_numpy(), entries, length / entries)
+        packed = _pack_index(shard.sort_by("reach"), vocabulary["term"].combine_chunks(), collection, min_score)
+        return pa.table({"shard": shard["shard"][:1], "packed": [packed]})
+
+    pairs = sharded.groupBy("shard").cogroup(vocabularies.groupBy("owner"))
+    built = pairs.applyInArrow(build, "shard long, packed binary")
+    return materialize_and_measure(built, "sort_array(collect_set(shard))")
+
+
+def _terms(texts: pa.Array) -> pa.Array:
+    words = split_terms(texts)
+    return pa.ListArray.from_arrays(words.bounds, words.vocabulary.take(words.ids))
+
+
+def _pack_index(items: pa.Table, vocabulary: pa.Array, collection: bm25.Statistics, min_score: float) -> bytes:
+    terms, entries = items["terms"].combine_chunks(), items["entries"].combine_chunks()
+    ids, bounds = pc.index_in(terms.flatten(), vocabulary).to_numpy(), offsets(terms.value_lengths().to_numpy())
+    owners = entries.value_parent_indices().to_numpy()
+    starts, lengths = (entries.flatten().field(name).to_numpy() for name in ("start", "length"))
+    index = bm25.build_index(ids[ranges(bounds[owners] + starts, lengths)], lengths, collection, min_score)
+    part_bounds = np.sort(np.concatenate([bounds, bounds[:-1] + items["asked"].to_numpy()]))
+    # Plain tuples, because a class is unpickled by its name and executors lack this package.
+    return pickle.dumps((items["item_id"].to_pylist(), (ids, part_bounds, vocabulary), owners, tuple(index)))
 
 
 def _start_search(shared: Broadcast, min_overlap: float) -> Callable:
-    item_ids, words, entry_items, index = shared.value
+    item_ids, words, entry_items, index = pickle.loads(shared.value)
     return partial(_match, _Items(item_ids, Words(*words), entry_items, bm25.Index(*index)), min_overlap)
 
 
@@ -146,6 +181,7 @@ def _match(items: _Items, min_overlap: float, texts: pa.Array) -> list[list[tupl
 
 def _shared_words(item: list[int], context: list[int]) -> np.ndarray:
     """For each word of the item, whether it lies in an n-gram that the context has too."""
-    present = set(zip(*(context[offset:] for offset in range(NGRAM))))
-    hits = [ngram in present for ngram in zip(*(item[offset:] for offset in range(NGRAM)))]
-    return np.convolve(hits, np.ones(NGRAM)) > 0
+    n = min(NGRAM, len(item))
+    present = set(zip(*(context[offset:] for offset in range(n))))
+    hits = [ngram in present for ngram in zip(*(item[offset:] for offset in range(n)))]
+    return np.convolve(hits, np.ones(n)) > 0

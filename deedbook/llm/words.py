@@ -1,6 +1,6 @@
 """Texts as flat arrays of word numbers, so that a task treats thousands of documents in one NumPy call."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +18,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 SLICE_BYTES = 4 << 20
 
+_UNSPACED_LETTER = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]\pM*"
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -68,10 +69,16 @@ def split_words(texts: pa.Array) -> Words:
     return _number(pc.ascii_split_whitespace(texts))
 
 
-def split_terms(texts: pa.Array) -> Words:
-    """The runs of letters and digits in the texts, regardless of case and of Unicode's variant spellings."""
+def split_terms(texts: pa.Array, rewrites: Mapping[str, str] | None = None) -> Words:
+    """The runs of letters and digits in the texts, regardless of case and of Unicode's variant spellings.
+
+    In scripts that put no spaces between words, each letter is a term. ``rewrites`` maps regular expressions to their
+    replacements within a word, which are made while it still has its punctuation.
+    """
     words = split_words(texts)
     folded = pc.utf8_lower(pc.utf8_upper(pc.utf8_normalize(words.vocabulary, "NFKD")))
+    for pattern, replacement in {**(rewrites or {}), _UNSPACED_LETTER: r" \0 "}.items():
+        folded = pc.replace_substring_regex(folded, pattern, replacement)
     parts = _number(pc.split_pattern_regex(pc.replace_substring(folded, "ß", "ss"), r"[^\pL\pM\pN]+"))
     counts = parts.counts[words.ids]
     return Words(parts.ids[ranges(parts.bounds[words.ids], counts)], offsets(counts)[words.bounds], parts.vocabulary)

@@ -10,7 +10,7 @@ import pytest
 from deedbook.llm import bm25, jobs
 from deedbook.llm.decontamination import drop_contaminated, split_items, with_benchmark_matches
 from tests.llm import corpora
-from tests.llm.corpora import ODD_TEXTS, bag, edited, frame, prose
+from tests.llm.corpora import ODD_TEXTS, bag, edited, frame, ngrams, prose
 
 ITEMS = "item_id long, question string, answer string"
 
@@ -36,7 +36,9 @@ def test_wand_retrieves_exactly_the_entries_above_the_threshold(threshold, monke
         for size in (20, 60)
     )
     queries += entries[:5]
-    index = bm25.build_index(np.concatenate(entries), np.array(list(map(len, entries))), 150, threshold)
+    lengths, holders = np.array(list(map(len, entries))), [sum(term in e for e in entries) for term in range(150)]
+    collection = bm25.Statistics(np.array(holders), len(entries), lengths.mean())
+    index = bm25.build_index(np.concatenate(entries), lengths, collection, threshold)
     numbers = np.repeat(np.arange(len(queries)) * 2, list(map(len, queries)))
     hits = bm25.search(index, numbers, np.concatenate(queries))
     found = {(query, entry): score for query, entry, score in hits}
@@ -54,7 +56,8 @@ def test_wand_retrieves_exactly_the_entries_above_the_threshold(threshold, monke
 def test_items_are_found_wherever_and_however_they_stand(spark, index_chars):
     items = [(item, prose(item, 10 + 2 * item), prose(100 + item, 1 + item)) for item in range(1, 20)]
     items += [items[0], (20, prose(20, 300), prose(120, 200)), (21, prose(21, 12), prose(121, 90))]
-    items += [(22, None, prose(22, 9)), (23, "ba", "de"), (24, None, None), (None, prose(25, 15), "")]
+    items += [(22, None, prose(22, 9)), (23, "Who wrote", "it?"), (24, None, None), (None, prose(25, 15), "")]
+    items += [(26, "世界上最高的山是哪一座？", "珠穆朗玛峰"), (27, prose(27, 60), prose(127, 8))]
     whole = {item: f"{question or ''} {answer}" for item, question, answer in items}
     leaks = [(f"{prose(500 + offset, offset)} {whole[19]} {prose(700, 90)}", [19]) for offset in range(0, 200, 7)]
     leaks += [
@@ -64,8 +67,12 @@ def test_items_are_found_wherever_and_however_they_stand(spark, index_chars):
         (f"{whole[3]} {prose(702, 30_000)} {whole[20]} {whole[3]}", [3, 20]),
         (f"{prose(703, 99)} {prose(21, 12)} {prose(704, 99)}", [21]),
         (f"{whole[None]} {whole[22]}", [None, 22]),
+        (f"{prose(705, 70)} who wrote it {prose(706, 70)}", [23]),
+        ("老师问世界上最高的山是哪一座珠穆朗玛峰学生答道", [26]),
+        (f"{prose(707, 99)} {prose(127, 8)} {prose(708, 99)}", [27]),
     ]
-    clean = [prose(seed, 400) for seed in range(800, 830)] + [" ".join(sorted(whole[9].split())), "ba de", *ODD_TEXTS]
+    clean = [prose(seed, 400) for seed in range(800, 830)] + [" ".join(sorted(whole[9].split())), *ODD_TEXTS]
+    clean += ["who wrote", "it wrote who", prose(106, 7)]
     cases = leaks + [(text, []) for text in clean]
     docs = frame(spark, [(doc_id, text) for doc_id, (text, _) in enumerate(cases)])
     found = with_benchmark_matches(docs, frame(spark, items, ITEMS), index_chars=index_chars).collect()
@@ -74,6 +81,29 @@ def test_items_are_found_wherever_and_however_they_stand(spark, index_chars):
     assert (overlaps[19], overlaps[20], overlaps[21], overlaps[22]) == ((1, 1), (1, 1), (1, 0), (0, 1))
 
 
+@pytest.mark.scenario
+def test_partial_copies_match_as_in_a_search_of_all_pairs_however_the_items_are_cut(spark):
+    pick, expected = random.Random(0), {}
+    items = [[prose(seed + 99 * most, pick.randint(8, most)).split() for most in (40, 20)] for seed in range(30)]
+    texts = [[*item[0], *item[1]][pick.randrange(25) :][: pick.randrange(5, 45)] for item in items * 4]
+    texts = [edited(" ".join(words), 0, min(number % 3, len(words))).split() for number, words in enumerate(texts)]
+    for doc_id, words in enumerate(texts):
+        scores, present = list(plain_scores([part for item in items for part in item], words)), ngrams(words, 4)
+        for item_id, (question, answer) in enumerate(items):
+            hits = [start for start, ngram in enumerate(ngrams(question + answer, 4)) if ngram in present]
+            shared = {place for start in hits for place in range(start, start + 4)}
+            asked, score = sum(place < len(question) for place in shared), max(scores[2 * item_id : 2 * item_id + 2])
+            overlaps = asked / len(question), (len(shared) - asked) / len(answer)
+            if score >= 0.45 and max(overlaps) >= 0.6 and len(shared) >= 8:
+                expected[doc_id, item_id] = (round(score, 6), *overlaps)
+    docs = frame(spark, [(doc_id, " ".join(words)) for doc_id, words in enumerate(texts)])
+    table = frame(spark, [(item_id, *map(" ".join, item)) for item_id, item in enumerate(items)], ITEMS)
+    for index_chars in (16 << 20, 2000):
+        found = with_benchmark_matches(docs, table, index_chars=index_chars).collect()
+        assert {(row.doc_id, match.item_id): match[1:] for row in found for match in row.matches} == expected
+    assert 20 < len(expected) < 100
+
+
 @pytest.mark.scenario
 def test_items_in_one_text_are_split_at_their_label_or_their_last_third(spark):
     items = frame(spark, [(1, "Why? Answer: so\nit is"), (2, "a b c d e f"), (3, None)], "item_id long, text string")
