@@ -1,13 +1,15 @@
 """License notices in documents, by the Dice coefficient over word bigrams.
 
-A notice is usually a small part of its document, so every run of consecutive sentences or lines is a candidate.
-Two sets can reach a Dice coefficient of ``t`` only if the smaller has ``t / (2 - t)`` of the larger one's size. That
-bound prunes twice: a template is dropped for a document that has too few of its bigrams anywhere, which settles most
-documents in a few array operations, and a candidate is compared only with the templates of about its own size.
+A notice is usually a small part of its document, so every window of consecutive words is a candidate. Two sets can
+reach a Dice coefficient of ``t`` only if the smaller has ``t / (2 - t)`` of the larger one's size. That bound prunes
+twice: a template is dropped for a document that has too few of its bigrams anywhere, which settles most documents in
+a few array operations, and a window grows only while it has few enough distinct bigrams. Text that repeats itself adds
+none and is passed over at no cost, so a window may be of any length.
+
+SPDX tags are exact by design, and are read rather than compared.
 """
 
 import re
-from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import pairwise
@@ -19,14 +21,22 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from deedbook.llm.words import Words, offsets, per_text, ranges, runs, split_terms
+from deedbook.llm.words import WORD, Words, offsets, per_text, ranges, runs, split_terms
 
 TEMPLATE_FOLDER = Path(__file__).with_name("license_templates")
+UNKNOWN = "LicenseRef-Unknown"
 
 # Spellings that mean the same in a license.
 SPELLINGS = {"licenc": "licens", "neighbour": "neighbor", "organis": "organiz", "authoris": "authoriz", "https": "http"}
-
-_SENTENCE = re.compile(r"\S.*?(?:[.!?](?=\s)|$)", re.MULTILINE)
+# The words that tell licenses of much the same wording apart.
+NAMING_WORDS = set(
+    """affero apache artistic attribution boost bsd cc cc0 eclipse font gnu isc lesser library mit mozilla nc nd
+    noderivatives noncommercial perl sa sharealike""".split()
+)
+
+_SPDX_NAME = r"[a-z0-9][a-z0-9.+:-]*(?<![.:-])"
+_SPDX_OPERATOR = r"[ \t)]+(and|or|with)[ \t(]+"
+_SPDX_TAG = re.compile(rf"SPDX-License-Identifier:[ \t(]*({_SPDX_NAME}(?:{_SPDX_OPERATOR}{_SPDX_NAME})*)\)*", re.I)
 _ROUNDING = 1e-9
 _NOTICES = "array<struct<license: string, dice: double, start: long, end: long>>"
 
@@ -38,29 +48,44 @@ class Template(NamedTuple):
     text: str
 
 
+class _Wording(NamedTuple):
+    """A template as numbers. A notice must have all of its ``key_terms`` to be of its license."""
+
+    license: str
+    bigrams: np.ndarray
+    length: int
+    key_terms: list[int]
+
+
 class _Catalog(NamedTuple):
-    """Templates from the smallest to the largest, and for each known bigram the templates that have it."""
+    """The templates, and for each known bigram those that have it."""
 
-    licenses: list[str]
-    bigram_sets: list[set[int]]
-    word_counts: list[int]
+    wordings: list[_Wording]
     vocabulary: pa.Array
     bigrams: np.ndarray
     holder_bounds: np.ndarray
     holders: np.ndarray
 
 
+class _Match(NamedTuple):
+    """A window from the term ``first`` to the term ``last``. The fields sort the best match first."""
+
+    is_unknown: bool
+    disagreement: int
+    length_gap: int
+    first: int
+    license: str
+    last: int
+    dice: float
+
+
 def load_templates(folder: str | Path = TEMPLATE_FOLDER) -> list[Template]:
     """Read one ``<SPDX identifier>.txt`` per license, whose wordings are separated by lines of ``---``.
 
-    A wording is a notice, a short license in full, or a passage that only one long license has. Each license is also
-    known by its ``SPDX-License-Identifier`` tag.
+    A wording is a notice, a short license in full, or a passage that only one long license has.
     """
-    return [
-        Template(file.stem, text)
-        for file in sorted(Path(folder).glob("*.txt"))
-        for text in [*file.read_text(encoding="utf-8").split("\n---\n"), f"SPDX-License-Identifier: {file.stem}"]
-    ]
+    files = sorted(Path(folder).glob("*.txt"))
+    return [Template(file.stem, text) for file in files for text in file.read_text(encoding="utf-8").split("\n---\n")]
 
 
 def with_license_notices(
@@ -69,10 +94,13 @@ def with_license_notices(
     """``docs`` with the column ``name`` added or replaced: the license notices in each whole text, the best first.
 
     A notice is a struct of ``license``, ``dice`` and the character offsets ``start`` and ``end``. Case, punctuation,
-    line breaks and British spellings do not matter. Of notices that overlap, the one stays that agrees with its
-    template in the most bigrams beyond those in which it differs; ties go to the one nearest to its template's
-    length, then to the earlier one, then to the license that sorts first. Null and empty texts have no notices, and
-    every row is scanned on its own.
+    line breaks and British spellings do not matter. A notice that lacks the version or one of the ``NAMING_WORDS`` of
+    its template is of the license ``UNKNOWN``. An SPDX tag gives one notice for each license that it names.
+
+    Tags are best, then known licenses, then the notices that agree with their template in the most bigrams beyond those
+    in which they differ. Ties go to the one nearest to its template's length, then to the earlier one, then to the
+    license that sorts first. A notice that overlaps a better one is dropped. Null and empty texts have no notices.
+    Every row is scanned on its own and keeps its other columns, and an empty table gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must lie in (0, 1].")
@@ -81,7 +109,9 @@ def with_license_notices(
 
 
 def _normalized(texts: pa.Array) -> Words:
-    ids, bounds, terms = split_terms(texts)
+    """The terms of the texts. A version is one term, the same for "2", "2.0" and "v2"."""
+    versions = {r"\bv(\d)\b": r"\1", r"\b(\d)\.0\b": r"\1", r"\b(\d)\.(\d)\b": r"\1point\2"}
+    ids, bounds, terms = split_terms(texts, versions)
     for variant, standard in SPELLINGS.items():
         terms = pc.replace_substring(terms, variant, standard)
     return Words(ids, bounds, terms)
@@ -92,81 +122,102 @@ def _bigram_codes(ids: np.ndarray) -> np.ndarray:
 
 
 def _catalog(templates: Sequence[Template]) -> _Catalog:
-    words = _normalized(pa.array([template.text for template in templates], pa.string()))
+    versions = [" ".join(re.findall(r"\b\d\.\d\b", template.license)) for template in templates]
+    words = _normalized(pa.array([template.text for template in templates] + versions, pa.string()))
     words = words.numbered_as(words.vocabulary.unique())
-    sets = [set(_bigram_codes(words.ids[start:end]).tolist()) for start, end in pairwise(words.bounds)]
-    order = sorted(range(len(sets)), key=lambda template: len(sets[template]))
-    held = sorted((bigram, rank) for rank, template in enumerate(order) for bigram in sets[template])
+    naming = [number for number, term in enumerate(words.vocabulary.to_pylist()) if term in NAMING_WORDS]
+    terms = [words.ids[start:end] for start, end in pairwise(words.bounds)]
+    wordings = [
+        _Wording(template.license, np.unique(_bigram_codes(ids)), len(ids), sorted({*naming, *version} & {*ids}))
+        for template, ids, version in zip(templates, terms, terms[len(templates) :])
+    ]
+    held = sorted((bigram, number) for number, wording in enumerate(wordings) for bigram in wording.bigrams.tolist())
     bigrams, holders = np.array(held, np.int64).reshape(-1, 2).T
     firsts, lengths = runs(bigrams)
-    licenses, sets = [templates[template].license for template in order], [sets[template] for template in order]
-    word_counts = words.counts[order].tolist()
-    return _Catalog(licenses, sets, word_counts, words.vocabulary, bigrams[firsts], offsets(lengths), holders)
+    return _Catalog(wordings, words.vocabulary, bigrams[firsts], offsets(lengths), holders)
 
 
 def _scan(catalog: _Catalog, threshold: float, texts: pa.Array) -> list[list[tuple]]:
-    hopeful = _hopeful_templates(catalog, _size_ratio(threshold), texts)
-    sentences = [list(_SENTENCE.finditer(texts[row].as_py())) for row in hopeful]
-    words = _normalized(pa.array([sentence[0] for found in sentences for sentence in found], pa.string()))
-    words = words.numbered_as(pa.concat_arrays([catalog.vocabulary, words.vocabulary]).unique())
-    codes, firsts = _bigram_codes(words.ids), offsets(np.array([len(found) for found in sentences], int))
     notices = [[] for _ in range(len(texts))]
-    for (row, templates), found, first in zip(hopeful.items(), sentences, firsts):
-        bounds = words.bounds[first : first + len(found) + 1].tolist()
-        is_taken = np.zeros(len(found), bool)
-        for _, start, stop, license_id, dice in sorted(_matches(catalog, templates, threshold, codes, bounds)):
-            if not is_taken[start:stop].any():
-                is_taken[start:stop] = True
-                notices[row].append((license_id, dice, found[start].start(), found[stop - 1].end()))
+    for row in np.flatnonzero(pc.match_substring(texts, "SPDX-License-Identifier:", ignore_case=True)):
+        notices[row] += _tagged(catalog, texts[row].as_py())
+    words = _normalized(texts)
+    words = words.numbered_as(pa.concat_arrays([catalog.vocabulary, words.vocabulary.cast(pa.string())]).unique())
+    for row, wordings in _hopeful_wordings(catalog, _size_ratio(threshold), words):
+        terms = words.ids[words.bounds[row] : words.bounds[row + 1]]
+        earlier = _earlier_occurrences(_bigram_codes(terms))
+        if matches := sorted(match for wording in wordings for match in _matches(wording, threshold, terms, earlier)):
+            notices[row] += _without_overlaps(matches, notices[row], texts[row].as_py())
     return notices
 
 
-def _hopeful_templates(catalog: _Catalog, size_ratio: float, texts: pa.Array) -> dict[int, list[int]]:
+def _tagged(catalog: _Catalog, text: str) -> Iterator[tuple]:
+    """The licenses of the SPDX expressions in the text, without the exceptions that follow a WITH."""
+    spellings = {wording.license.lower(): wording.license for wording in catalog.wordings}
+    for tag in _SPDX_TAG.finditer(text):
+        pieces = ["or", *re.split(_SPDX_OPERATOR, tag[1], flags=re.I)]
+        names = (name for operator, name in zip(pieces[0::2], pieces[1::2]) if operator.lower() != "with")
+        yield from ((spellings.get(name.lower(), name), 1.0, *tag.span()) for name in dict.fromkeys(names))
+
+
+def _hopeful_wordings(catalog: _Catalog, size_ratio: float, words: Words) -> Iterator[tuple[int, list[_Wording]]]:
     """For the texts that have any, the templates of which they hold enough distinct bigrams."""
-    words = _normalized(texts).numbered_as(catalog.vocabulary)
-    starts = words.ngram_starts(2)
-    starts = starts[(words.ids[starts] >= 0) & (words.ids[starts + 1] >= 0)]
+    starts, is_known = words.ngram_starts(2), words.ids < len(catalog.vocabulary)
+    starts = starts[is_known[starts] & is_known[starts + 1]]
     known = pc.index_in(_bigram_codes(words.ids)[starts], pa.array(catalog.bigrams)).fill_null(-1).to_numpy()
     present = np.unique(words.text_at(starts[known >= 0]) << 32 | known[known >= 0])
     rows, bigrams = np.divmod(present, 1 << 32)
     spread = np.diff(catalog.holder_bounds)[bigrams]
     pairs = np.repeat(rows, spread) << 32 | catalog.holders[ranges(catalog.holder_bounds[bigrams], spread)]
     pairs, shared = np.unique(pairs, return_counts=True)
-    rows, templates = np.divmod(pairs, 1 << 32)
-    is_enough = shared >= size_ratio * np.array([len(bigrams) for bigrams in catalog.bigram_sets])[templates]
-    rows, templates = rows[is_enough], templates[is_enough]
-    return {int(rows[first]): templates[first : first + count].tolist() for first, count in zip(*runs(rows))}
-
-
-def _matches(
-    catalog: _Catalog, templates: list[int], threshold: float, codes: np.ndarray, bounds: list[int]
-) -> Iterator[tuple]:
-    """Each run of sentences that reaches the threshold with a template, led by a key that sorts the best first."""
-    size_ratio = _size_ratio(threshold)
-    sizes = [len(catalog.bigram_sets[template]) for template in templates]
-    for start, stop, bigrams in _candidates(codes, bounds, sizes[-1] / size_ratio):
-        fitting = slice(bisect_left(sizes, len(bigrams) * size_ratio), bisect_right(sizes, len(bigrams) / size_ratio))
-        for template, size in zip(templates[fitting], sizes[fitting]):
-            shared = len(bigrams & catalog.bigram_sets[template])
-            if (dice := 2 * shared / (len(bigrams) + size)) >= threshold:
-                differing = len(bigrams) + size - 2 * shared
-                # A last line that only repeats earlier bigrams changes no set, yet it belongs to the notice.
-                length_gap = abs(bounds[stop] - bounds[start] - catalog.word_counts[template])
-                yield (differing - shared, length_gap), start, stop, catalog.licenses[template], dice
-
-
-def _candidates(codes: np.ndarray, bounds: list[int], largest: float) -> Iterator[tuple[int, int, set[int]]]:
-    """The runs of sentences with at most ``largest`` distinct bigrams. Sentence ``i`` begins at word ``bounds[i]``."""
-    worded = [sentence for sentence, (first, end) in enumerate(pairwise(bounds)) if first < end]
-    for index, start in enumerate(worded):
-        bigrams, covered = set(), bounds[start]
-        for last in map(worded.__getitem__, range(index, len(worded))):
-            bigrams.update(codes[covered : bounds[last + 1] - 1].tolist())
-            covered = bounds[last + 1] - 1
-            # Text that repeats itself never outgrows the set, so its length is bounded as well.
-            if len(bigrams) > largest or covered - bounds[start] > 2 * largest:
-                break
-            yield start, last + 1, bigrams
+    rows, numbers = np.divmod(pairs, 1 << 32)
+    is_enough = shared >= size_ratio * np.array([len(wording.bigrams) for wording in catalog.wordings])[numbers]
+    rows, numbers = rows[is_enough], numbers[is_enough]
+    for first, count in zip(*runs(rows)):
+        yield int(rows[first]), [catalog.wordings[number] for number in numbers[first : first + count]]
+
+
+def _earlier_occurrences(codes: np.ndarray) -> np.ndarray:
+    """For each place, the last one before it with the same code, or -1."""
+    order, earlier = np.argsort(codes, kind="stable"), np.full(len(codes), -1)
+    earlier[order[1:]] = np.where(np.diff(codes[order]) == 0, order[:-1], -1)
+    return earlier
+
+
+def _matches(wording: _Wording, threshold: float, terms: np.ndarray, earlier: np.ndarray) -> Iterator[_Match]:
+    """For each place where a bigram of the template stands, the window from there with the greatest coefficient."""
+    size, is_shared = len(wording.bigrams), np.isin(_bigram_codes(terms), wording.bigrams)
+    key_places = [np.append(np.flatnonzero(terms == term), len(terms)) for term in wording.key_terms]
+    # Going backwards, the places at which a window gains a bigram follow from those of the window before.
+    gains, end = np.zeros(0, int), len(earlier)
+    for first in np.flatnonzero(is_shared)[::-1].tolist():
+        gains, end = np.append(np.arange(first, end), gains), first
+        gains = gains[earlier[gains] < first][: int(size / _size_ratio(threshold))]
+        shared = is_shared[gains].cumsum()
+        coefficients = 2 * shared / (size + np.arange(1, len(gains) + 1))
+        best = coefficients.argmax()
+        if coefficients[best] < threshold:
+            continue
+        # Last words that only repeat earlier bigrams change no set, yet they belong to the notice.
+        last = gains[best] + 1 + is_shared[gains[best] + 1 : first + wording.length - 1].cumprod().sum()
+        is_unknown = any(places[places.searchsorted(first)] > last for places in key_places)
+        ranking = is_unknown, best + 1 + size - 3 * shared[best], abs(last + 1 - first - wording.length)
+        yield _Match(*ranking, first, UNKNOWN if is_unknown else wording.license, last, coefficients[best])
+
+
+def _without_overlaps(matches: list[_Match], tags: list[tuple], text: str) -> list[tuple]:
+    """The sorted matches that overlap no tag and no better match, as notices that span whole words."""
+    words = list(re.finditer(WORD, text))
+    counts = _normalized(pa.array([word[0] for word in words], pa.string())).counts
+    starts, ends = np.repeat([word.span() for word in words], counts, axis=0).T
+    is_taken, notices = np.zeros(len(starts), bool), []
+    for *_, start, end in tags:
+        is_taken[ends.searchsorted(start, "right") : starts.searchsorted(end)] = True
+    for match in matches:
+        if not (window := is_taken[match.first : match.last + 1]).any():
+            window[:] = True
+            notices.append((match.license, match.dice, starts[match.first], ends[match.last]))
+    return notices
 
 
 def _size_ratio(threshold: float) -> float:

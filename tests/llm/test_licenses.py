@@ -6,7 +6,7 @@ from itertools import pairwise
 import pytest
 
 from deedbook.llm import jobs
-from deedbook.llm.licenses import Template, load_templates, with_license_notices
+from deedbook.llm.licenses import UNKNOWN, Template, load_templates, with_license_notices
 from tests.llm import corpora
 from tests.llm.corpora import ODD_TEXTS, edited, frame, prose
 
@@ -35,7 +35,7 @@ def test_reworded_repeated_and_absent_notices(spark):
             "LicenseRef-All-Rights-Reserved",
         ],
         f"{prose(1, 50_000)}\n" + "Released under the MIT License.\n" * 300: ["MIT"] * 300,
-        "Licensed under the Apache License, Version 1.1.": [],
+        "Licensed under the Apache License, Version 1.1.": [UNKNOWN],
         "The license of the MIT museum shop was under review.": [],
     } | dict.fromkeys(ODD_TEXTS, [])
     assert [[notice.license for notice in found] for found in scan(spark, cases)] == list(cases.values())
@@ -58,21 +58,50 @@ def test_a_license_file_without_a_notice_and_an_older_version_get_their_own_name
     assert [[notice.license for notice in notices] for notices in found] == [["Apache-2.0"], ["GFDL-1.2"]]
 
 
-def test_size_bounds_lose_no_match(spark):
-    pick = random.Random(0)
-    templates = [Template(f"L{size}", " ".join(prose(size, size).split())) for size in range(3, 40, 3)]
-    texts, expected = [], []
+def test_everyday_notices_that_are_no_templates(spark):
+    mit = max((text for license_id, text in load_templates() if license_id == "MIT"), key=len)
+    cases = {
+        "This project is licensed under the MIT License - see the LICENSE file for details.": ["MIT"],
+        "Copyright 2020 Example Corp, all rights reserved": ["LicenseRef-All-Rights-Reserved"],
+        "The code (not the data) is distributed under the Apache License, version 2, like its parent.": ["Apache-2.0"],
+        "Our tool is licensed under the GNU General Public License v3.0.": ["GPL-3.0"],
+        "Photo by Kim, licensed under CC BY-NC 3.0.": [UNKNOWN],
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 3.0 Unported License.": [UNKNOWN],
+        "This project is licensed under the terms of the Example License.": [UNKNOWN],
+        "// SPDX-License-Identifier: MIT OR Apache-2.0": ["MIT", "Apache-2.0"],
+        "/* spdx-license-identifier: (mit AND (GPL-2.0+ WITH Linux-syscall-note)) */": ["MIT", "GPL-2.0+"],
+        "SPDX-License-Identifier: MIT-0\nor not": ["MIT-0"],
+        "SPDX-License-Identifier: BSD-2-Clause-Patent.": ["BSD-2-Clause-Patent"],
+        mit.replace("\n\n", "\n" + "la la la\n" * 20_000): ["MIT"],
+    }
+    assert [[notice.license for notice in found] for found in scan(spark, cases)] == list(cases.values())
+
+
+def test_ties_go_to_the_nearest_length_then_the_earlier_notice_then_the_first_name(spark):
+    templates = [Template("B", "a b c"), Template("A", "a b c"), Template("0", "c d e")]
+    templates += [Template("Long", "x y x y x"), Template("Short", "x y x")]
+    found = scan(spark, ["a b c d e", "x y x"], templates=templates)
+    assert found == [[("A", 1, 0, 5)], [("Short", 1, 0, 5)]]
+
+
+def test_size_bounds_lose_no_window(spark):
+    pick, texts, expected = random.Random(0), [], []
+    templates = [Template(f"L{size}", " ".join(f"w{size}x{n}" for n in range(size))) for size in range(3, 40, 3)]
     for seed in range(200):
-        words = f"{edited(pick.choice(templates).text, seed, pick.randint(0, 3))} {prose(seed + 50, seed % 9)}".split()
-        lines = [words[start : start + 4] for start in range(0, len(words), 4)]
-        runs = [set(pairwise(sum(lines[a:b], []))) for a in range(len(lines)) for b in range(a + 1, len(lines) + 1)]
-        wordings = [(name, set(pairwise(text.split()))) for name, text in templates]
-        texts.append("\n".join(map(" ".join, lines)))
-        expected.append(
-            {name for name, known in wordings for run in runs if 2 * len(run & known) / (len(run) + len(known)) >= 0.7}
-        )
+        name, text = pick.choice(templates)
+        words, known, best = edited(text, seed, pick.randint(0, 3)).split(), set(pairwise(text.split())), 0
+        for filler in (prose(seed, seed % 5).split(), ["la", "di"] * pick.choice([0, 0, 60])):
+            place = pick.randint(0, len(words))
+            words[place:place] = filler
+        for start in range(len(words)):
+            window = set()
+            for bigram in pairwise(words[start:]):
+                window.add(bigram)
+                best = max(best, 2 * len(window & known) / (len(window) + len(known)))
+        texts.append(" ".join(words))
+        expected.append([name] if best >= 0.7 else [])
     found = scan(spark, texts, templates=templates, threshold=0.7)
-    assert [{notice.license for notice in notices} for notices in found] == expected
+    assert [[notice.license for notice in notices] for notices in found] == expected
     assert 50 < sum(map(bool, expected)) < 190
 
 
