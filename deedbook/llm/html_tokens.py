@@ -1,6 +1,7 @@
 """A web page as a sequence of tags and runs of text, read in one pass that forgives broken markup.
 
-Scripts, styles and the elements that declare themselves to be page furniture are left out.
+Only what a reader never sees as text is left out: scripts, styles, controls and hidden elements. What the tags and
+class words of the other elements suggest is passed on as their *labels*, to be weighed.
 """
 
 import html
@@ -29,18 +30,35 @@ IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
-# Elements that hold no article text, and the words by which a class, id or role says the same.
-FURNITURE_TAGS = set("aside button dialog footer form header menu nav select svg template".split())
-FURNITURE_WORDS = set(
-    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies disqus footer gdpr header masthead menu modal nav navbar navigation newsletter
-    notice pagination popup promo related replies share sharing sidebar social sponsor sponsored subscribe toolbar
-    topbar widget""".split()
+# Controls and drawings, whose words are no text of the page.
+TEXTLESS = {"button", "select", "svg", "template"}
+# The elements whose class, id and role describe a region of the page rather than a style of its text.
+REGIONS = set(
+    """article aside center details dialog div dl fieldset figure footer form header menu nav ol p section table
+    ul""".split()
+)
+
+# Tags and class words that suggest page furniture. Those of the first set hold other articles or comments, whereas
+# those of the second are also found on elements that wrap the whole page.
+ASIDE_WORDS = set(
+    """ad ads advert advertisement advertising adverts aside comment comments complementary contentinfo disqus footer
+    promo related replies sponsor sponsored""".split()
+)
+FURNITURE_WORDS = ASIDE_WORDS | set(
+    """banner breadcrumb breadcrumbs consent cookie cookies dialog form gdpr header masthead menu modal nav navbar
+    navigation newsletter notice pagination popup share sharing sidebar social subscribe toolbar topbar
+    widget""".split()
+)
+# Words that say where furniture stands or what it consists of, as in "top-ad" and "related-posts".
+PLACING_WORDS = set(
+    """area article articles bar block body bottom box buttons col column container content entry global inline inner
+    item items left links list main mobile outer page panel post posts primary reader right secondary section side
+    signup site slot stories text top unit user wrap wrapper""".split()
 )
-# A class such as "has-sidebar" or "tag-social" describes the content and not the element.
-DESCRIBING_WORDS = {"category", "has", "no", "tag", "with", "without"}
 
 TEXT, LINK_TEXT, GAP = "#text", "#link", "#gap"
+# Follows a label that may well not mean what its word suggests, such as that of "comments-open".
+DOUBTFUL = "?"
 
 # How strongly an element claims to be the content. Holding a top heading adds to its claim.
 _MAIN, _ARTICLE, _TITLED = 1, 2, 2
@@ -53,33 +71,43 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# Python refuses to convert a number of thousands of digits.
-_ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
+# Python refuses to convert thousands of digits. Eight that are not leading zeros already lie beyond Unicode.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _RAW_TEXT_END = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*+>?|\Z", re.IGNORECASE) for name in RAW_TEXT}
 
 
 class Token(NamedTuple):
-    """A tag such as ``p`` or ``/p``, a run of ``TEXT`` or ``LINK_TEXT``, or the ``GAP`` that a removed block leaves."""
+    """A tag such as ``p`` or ``/p``, a run of ``TEXT`` or ``LINK_TEXT``, or the ``GAP`` that a hidden block leaves."""
 
     kind: str
+    region: int
     text: str = ""
     words: int = 0
 
 
+class Region(NamedTuple):
+    """An element that has labels, and the number of the nearest such element around it. Region 0 is the page."""
+
+    parent: int
+    labels: list[str]
+
+
 class Page(NamedTuple):
-    """A page's tokens, and those inside the element that it marks as its article or main region, if it marks one."""
+    """A page's tokens and regions, and the tokens of the element that it marks as its article, if it marks one."""
 
     tokens: list[Token]
+    regions: list[Region]
     marked: range
-    marks_article: bool
 
 
 class _Element(NamedTuple):
     name: str
     start: int
-    is_furniture: bool
+    is_hidden: bool
+    is_aside: bool
     claim: int
-    # How many main regions, top headings and paragraphs came before it.
+    region: int
+    # How many top headings, headings of any rank, and paragraphs came before it.
     landmarks: tuple[int, int, int]
 
 
@@ -106,20 +134,22 @@ def is_block_edge(token: Token) -> bool:
 
 
 class _Reader:
-    """Follows which elements are open, to cut furniture out as it closes and to note the marked article."""
+    """Follows which elements are open, to label them, to cut out hidden ones and to note the marked article."""
 
     def __init__(self) -> None:
         self._tokens: list[Token] = []
-        self._open: list[_Element] = []
+        self._regions = [Region(0, [])]
+        self._open = [_Element("", 0, False, False, 0, 0, (0, 0, 0))]
         self._open_blocks: list[str] = []
         self._depths: Counter[str] = Counter()
         self._seen: Counter[str] = Counter()
-        self._claims: list[tuple[int, range]] = []
+        self._claims: list[tuple[int, range, int]] = []
+        self._titled_paragraphs: dict[int, int] = {}
 
     def add_text(self, raw: str) -> None:
         if raw:
-            text = html.unescape(_ENDLESS_NUMBER.sub("\ufffd", raw))
-            self._tokens.append(Token(LINK_TEXT if self._depths["a"] else TEXT, text, len(text.split())))
+            text, kind = html.unescape(_LONG_NUMBER.sub(r"&#\1", raw)), LINK_TEXT if self._depths["a"] else TEXT
+            self._tokens.append(Token(kind, self._open[-1].region, text, len(text.split())))
 
     def start_tag(self, name: str, attributes: str) -> None:
         # A title that links to its own page is no menu entry.
@@ -128,70 +158,92 @@ class _Reader:
         ended = ("p", *IMPLIED_ENDS.get(name, ())) if name in BLOCKS else ()
         while self._open_blocks and self._open_blocks[-1] in ended:
             self.end_tag(self._open_blocks[-1])
-        is_furniture, claim = _declarations(name, attributes)
+        is_hidden, claim, labels = _declarations(name, attributes)
         is_empty = name in VOID or attributes.endswith("/") and name not in BLOCKS and name != "a"
         # Plain formatting is often misnested, and its end must not end a block.
-        if not is_empty and (is_furniture or name not in FORMATTING):
-            self._open.append(_Element(name, len(self._tokens), is_furniture, claim, self._landmarks()))
+        if not is_empty and (is_hidden or name not in FORMATTING):
+            region, is_aside = self._open[-1].region, self._open[-1].is_aside or not ASIDE_WORDS.isdisjoint(labels)
+            if labels:
+                self._regions.append(Region(region, labels))
+                region = len(self._regions) - 1
+            self._open.append(_Element(name, len(self._tokens), is_hidden, is_aside, claim, region, self._landmarks()))
             self._depths[name] += 1
             self._seen[name] += 1
+            self._seen["heading"] += name in HEADINGS
             if name in BLOCKS:
                 self._open_blocks.append(name)
-        self._tokens.append(Token(name, " " if name == "br" else ""))
+        self._tokens.append(Token(name, self._open[-1].region, " " if name == "br" else ""))
 
     def end_tag(self, name: str) -> None:
         if self._depths[name]:
-            while self._close_innermost() != name:
+            while self._close_innermost(name) != name:
                 pass
         elif name in BLOCKS:
-            self._tokens.append(Token(f"/{name}"))
+            self._tokens.append(Token(f"/{name}", self._open[-1].region))
 
     def finish(self) -> Page:
-        while self._open:
+        while len(self._open) > 1:
             self._close_innermost()
-        before = [0, *accumulate(token.words for token in self._tokens)]
-        articles = sum(rank == _ARTICLE for rank, _ in self._claims)
-        best, marked = (0, 0), range(0)
-        for rank, span in self._claims:
-            words = before[span.stop] - before[span.start]
-            is_teaser = rank == _ARTICLE and articles > 1 and 2 * words < before[-1]
-            if words and not is_teaser and (rank, words) > best:
-                best, marked = (rank, words), span
-        return Page(self._tokens, marked, best[0] in (_ARTICLE, _ARTICLE + _TITLED))
-
-    def _close_innermost(self) -> str:
+        for region, paragraphs in self._titled_paragraphs.items():
+            if paragraphs == self._seen["p"]:
+                self._doubt(region)
+        before = [0, *accumulate(token.words * (token.kind == TEXT) for token in self._tokens)]
+        claims = [(rank, before[span.stop] - before[span.start], span, region) for rank, span, region in self._claims]
+        # Several articles without a top heading are a list of teasers, or else the scan has to choose among them.
+        ambiguous = _ARTICLE if sum(rank == _ARTICLE for rank, *_ in claims) > 1 else None
+        claims = [claim for claim in claims if claim[0] != ambiguous and claim[1]]
+        *_, marked, region = max(claims, key=lambda claim: claim[:2], default=(range(0), 0))
+        while region:
+            self._doubt(region)
+            region = self._regions[region].parent
+        return Page(self._tokens, self._regions, marked)
+
+    def _close_innermost(self, end_tag: str | None = None) -> str:
         element = self._open.pop()
         self._depths[element.name] -= 1
         if element.name in BLOCKS:
             self._open_blocks.pop()
-        mains, headings, paragraphs = (now - then for now, then in zip(self._landmarks(), element.landmarks))
-        # Some sites wrap the whole page in a form, or in a container that is named after its sidebar.
-        may_wrap = element.name == "form" or element.name not in FURNITURE_TAGS
-        if element.is_furniture and not (mains or may_wrap and headings and paragraphs > 1):
-            self._tokens[element.start :] = [Token(GAP)] if element.name in BLOCKS else []
+        if element.is_hidden:
+            self._tokens[element.start :] = [Token(GAP, self._open[-1].region)] if element.name in BLOCKS else []
             while self._claims and self._claims[-1][1].start > element.start:
                 self._claims.pop()
             return element.name
-        if element.claim:
-            self._claims.append((element.claim + _TITLED * bool(headings), range(element.start + 1, len(self._tokens))))
-        self._tokens.append(Token(f"/{element.name}"))
+        titles, headings, paragraphs = (now - then for now, then in zip(self._landmarks(), element.landmarks))
+        if element.region != self._open[-1].region:
+            heads_article = headings and "header" in self._regions[element.region].labels and self._is_in_content()
+            has_swallowed = end_tag != element.name and (titles if element.is_aside else headings or paragraphs)
+            if heads_article or has_swallowed or titles and paragraphs > 1:
+                self._doubt(element.region)
+            elif headings and paragraphs and not element.is_aside:
+                self._titled_paragraphs[element.region] = paragraphs
+        if element.claim and (titles or not element.is_aside):
+            rank = 0 if element.is_aside else element.claim + _TITLED * bool(titles)
+            self._claims.append((rank, range(element.start + 1, len(self._tokens)), element.region))
+        self._tokens.append(Token(f"/{element.name}", element.region))
         return element.name
 
+    def _doubt(self, region: int) -> None:
+        """Furniture that holds the article, its title or all paragraphs is a wrapper, or was left open by mistake."""
+        labels = self._regions[region].labels
+        labels[:] = [label + DOUBTFUL if label in FURNITURE_WORDS else label for label in labels]
+
+    def _is_in_content(self) -> bool:
+        return bool(self._depths["article"] or self._depths["main"])
+
     def _landmarks(self) -> tuple[int, int, int]:
-        return self._seen["main"], self._seen["h1"], self._seen["p"]
+        return self._seen["h1"], self._seen["heading"], self._seen["p"]
 
 
-def _declarations(name: str, attributes: str) -> tuple[bool, int]:
-    """Whether a start tag declares its element to be furniture, and its claim to be the content."""
+def _declarations(name: str, attributes: str) -> tuple[bool, int, list[str]]:
+    """Whether a start tag hides its element, its claim to be the content, and its labels."""
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
     is_article = "article" in (name, values.get("role")) or values.get("itemprop") == "articleBody"
     claim = _ARTICLE if is_article else _MAIN * ("main" in (name, values.get("role")))
-    if not values or name in ("html", "body", "main"):
-        return name in FURNITURE_TAGS, claim
-    # The id of a heading is usually made from its words, and says nothing about its purpose.
-    keys = ("class", "role") if name in HEADINGS else ("class", "id", "role")
-    labels = " ".join(values.get(key, "") for key in keys).split()
-    worded = ([part.lower() for part in _NAME_PART.findall(label)] for label in labels)
-    is_named = any(FURNITURE_WORDS.intersection(parts) and DESCRIBING_WORDS.isdisjoint(parts) for parts in worded)
-    is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-    return name in FURNITURE_TAGS or is_named or is_hidden, claim
+    labels = [name] if name in FURNITURE_WORDS else []
+    if values and name in REGIONS:
+        for label in " ".join(values.get(key, "") for key in ("class", "id", "role")).split():
+            words = {part.lower() for part in _NAME_PART.findall(label)}
+            doubt = DOUBTFUL if words - FURNITURE_WORDS - PLACING_WORDS else ""
+            labels += [word + doubt for word in words & FURNITURE_WORDS] or words
+    is_hidden = name in TEXTLESS or "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
+    return is_hidden, claim, labels

@@ -4,6 +4,12 @@ Words score positive and tags negative, so the article is the stretch of a page
 linear scan finds (Pasternack and Roth, "Extracting Article Text from the Web with Maximum Subsequence Segmentation",
 2009). The weights come from labelled pages. If a token of some kind lies in the article with probability ``p``, each
 of its words scores ``p`` and a tag scores ``log p``: a paragraph tag is nearly free, and a layout tag is dear.
+
+The tags and class words of the elements around a word are learned in the same way. One that is seldom found around
+article text lowers the word's score, at the most to nothing, and such words are no text even within the best stretch.
+
+Whether a token lies in the element that its page marks as the article is never shown to the fit, so marked pages can
+serve as labels. In extraction the mark shifts the chances by a fixed amount.
 """
 
 import math
@@ -11,45 +17,87 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedbook.llm.html_tokens import BLOCKS, GAP, HEADINGS, LINK_TEXT, TEXT, Page, Token, is_block_edge, read_page
+from deedbook.llm.html_tokens import (
+    BLOCKS,
+    FURNITURE_WORDS,
+    GAP,
+    HEADINGS,
+    LINK_TEXT,
+    TEXT,
+    Page,
+    Token,
+    is_block_edge,
+    read_page,
+)
 from deedbook.llm.words import per_text
+from deedbook.operators.lineage import materialize
 
-# A weight for each zone and kind of token. The zone says whether the token lies in the element that its page marks
-# as the article or as the main region, outside that element, or on a page that marks none.
-Weights = Mapping[tuple[str, str], float]
-
-ZONES = ("article", "main", "outside", "unmarked")
 INLINE = "#inline"
-
-# The belief, before any labelled page is seen, that a token of each kind lies in the article.
-PRIORS = {
+_KINDS = {
     **dict.fromkeys([*BLOCKS, LINK_TEXT], 0.2),
     **dict.fromkeys(["a", "li", "td"], 0.6),
     **dict.fromkeys([TEXT, INLINE, GAP, *HEADINGS, "blockquote", "br", "dd", "dt", "figcaption", "p", "pre"], 0.9),
 }
-_TRUST_IN_MARKS = 0.98
+
+# The chance of an unknown label, and those at which a label begins to lower the score of words and leaves them none.
+_NEUTRAL, _SUSPECT, _FURNITURE = 0.7, 0.5, 0.15
+# How much of a tag's doubt is left inside the marked article, and how much of any chance outside of it.
+_DOUBT_INSIDE, _CHANCE_OUTSIDE = 0.15, 0.02
+
+
+class Weights(NamedTuple):
+    """The chance of lying in the article for each kind of token, and for words within an element with each label."""
+
+    kinds: Mapping[str, float]
+    labels: Mapping[str, float]
+
+    def worth(self, page: Page) -> list[float]:
+        """For each region of the page, the share of their score that its words keep."""
+        shares = [1.0]
+        for region in page.regions[1:]:
+            chance = min(self.labels.get(label, _NEUTRAL) for label in region.labels)
+            shares.append(min(shares[region.parent], max(chance - _FURNITURE, 0) / (_SUSPECT - _FURNITURE)))
+        return shares
+
+    def scores(self, page: Page) -> Iterator[float]:
+        """The score of each token of the page."""
+        worth = self.worth(page)
+        for position, token in enumerate(page.tokens):
+            is_marked, chance = position in page.marked, self.kinds[_kind(token)]
+            if page.marked and not is_marked:
+                chance *= _CHANCE_OUTSIDE
+            if token.kind in (TEXT, LINK_TEXT):
+                yield chance * worth[token.region] * token.words
+            else:
+                yield math.log(1 - (1 - chance) * _DOUBT_INSIDE * worth[token.region] if is_marked else chance)
+
+
+# The beliefs before any labelled page is seen.
+PRIORS = Weights(_KINDS, dict.fromkeys(FURNITURE_WORDS, 0.02))
 
 
 def extract_main_text(pages: DataFrame, weights: Weights, name: str = "text") -> DataFrame:
     """``pages`` with the column ``name`` added or replaced: the main text of each whole ``html``.
 
-    Character references are decoded, white space and ``<br>`` within a block become one space, and the trimmed
-    blocks are joined by an empty line. A null page, or one without such text, gives an empty text. Unclosed elements
-    end with their parent or the page. Every row is treated on its own, whatever its other columns hold.
+    Character references are decoded, white space and ``<br>`` within a block become one space, and the trimmed blocks
+    that the best stretch touches are joined by an empty line. Of equally good stretches the first counts. A null page,
+    or one without such text, gives an empty text. Unclosed elements end with their parent or the page. Every row is
+    treated on its own and keeps its other columns, and an empty table gives no rows.
     """
-    extract = partial(_each_page, partial(_main_text, dict(weights)))
+    extract = partial(_each_page, partial(_main_text, weights))
     return pages.withColumn(name, per_text("html", "string", lambda: extract))
 
 
 def label_by_markup(pages: DataFrame) -> DataFrame:
     """Labelled pages at no cost: the ``html`` of those that mark their article, with its text as ``main_text``.
 
-    Blocks of nothing but links at either end of the article are taken for menus and left out of the label.
+    What calls itself furniture is left out of the label, and so are blocks of nothing but links at either end.
     """
     marked_text = partial(_each_page, _marked_text)
     labelled = pages.select("html", per_text("html", "string", lambda: marked_text).alias("main_text"))
@@ -60,42 +108,19 @@ def sample_pages(pages: DataFrame, max_pages: int = 2000) -> DataFrame:
     """At most so many distinct ``html`` values to fit on, chosen by hash and so the same in every run."""
     stride = max(pages.count() // max_pages, 1)
     chosen = pages.select("html").where(F.pmod(F.xxhash64("html"), F.lit(stride)) == 0)
-    return chosen.distinct().orderBy(F.xxhash64("html")).limit(max_pages)
+    sample = chosen.distinct().orderBy(F.xxhash64("html")).limit(max_pages)
+    return sample.repartition(pages.sparkSession.sparkContext.defaultParallelism)
 
 
-def fit_weights(labelled: DataFrame, prior_tokens: int = 20) -> Weights:
-    """Learn the weights from pages of ``html`` and ``main_text``. Without any pages they follow from the ``PRIORS``.
+def fit_weights(labelled: DataFrame, prior_pages: int = 3, prior_tokens: int = 20) -> Weights:
+    """Learn the weights from pages of ``html`` and ``main_text``. Without any pages they are the ``PRIORS``.
 
-    Each estimate starts from ``prior_tokens`` imagined tokens. On a page that marks its article these trust the mark.
-    On other pages they lie halfway between the prior and what the kind shows in all zones together, so pages that
-    mark their article also teach how to read those that do not.
+    The labels come first, with one vote for each page that has them. The kinds are then counted outside of what has
+    proved to be furniture. Each estimate starts from so many imagined pages or tokens that follow the prior.
     """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = Counter()
-        for batch in batches:
-            for markup, main_text in zip(batch["html"], batch["main_text"]):
-                seen.update(_observations(read_page(markup.as_py() or ""), main_text.as_py() or ""))
-        if seen:
-            yield pa.record_batch([*zip(*seen), list(seen.values())], ["zone", "kind", "is_content", "tokens"])
-
-    counts = labelled.select("html", "main_text").mapInArrow(
-        count, "zone string, kind string, is_content boolean, tokens long"
-    )
-    totals = counts.groupBy("zone", "kind", "is_content").sum("tokens").collect()
-    seen = Counter({(zone, kind, is_content): tokens for zone, kind, is_content, tokens in totals})
-
-    def estimate(zones: Iterable[str], kind: str, belief: float) -> float:
-        content, other = (sum(seen[zone, kind, is_content] for zone in zones) for is_content in (True, False))
-        return (content + belief * prior_tokens) / (content + other + prior_tokens)
-
-    weights = {}
-    for kind, prior in PRIORS.items():
-        beliefs = _TRUST_IN_MARKS, _TRUST_IN_MARKS, 1 - _TRUST_IN_MARKS, (prior + estimate(ZONES, kind, prior)) / 2
-        for zone, belief in zip(ZONES, beliefs):
-            chance = estimate([zone], kind, belief)
-            weights[zone, kind] = chance if kind in (TEXT, LINK_TEXT) else math.log(chance)
-    return weights
+    labelled = materialize(labelled.select("html", "main_text"))
+    weights = PRIORS._replace(labels=_estimate(labelled, _label_votes, PRIORS.labels, prior_pages))
+    return weights._replace(kinds=_estimate(labelled, partial(_kind_votes, weights), PRIORS.kinds, prior_tokens))
 
 
 def best_region(scores: Iterable[float]) -> range:
@@ -115,48 +140,84 @@ def _each_page(function: Callable[[Page], str], markups: pa.Array) -> list[str]:
 
 
 def _main_text(weights: Weights, page: Page) -> str:
-    return _joined(page.tokens, best_region(weights[zone, kind] * size for zone, kind, size in _features(page)))
+    best, blocks = best_region(weights.scores(page)), _blocks(page, weights.worth(page))
+    return "\n\n".join(text for text, span in blocks if span.start < best.stop and best.start < span.stop)
 
 
 def _marked_text(page: Page) -> str:
+    blocks = [(text, span) for text, span in _blocks(page, PRIORS.worth(page)) if span.stop - 1 in page.marked]
     is_prose = [token.kind == TEXT and token.words > 0 for token in page.tokens]
-    prose = [span for _, span in _blocks(page.tokens, page.marked) if any(is_prose[span.start : span.stop])]
-    return _joined(page.tokens, range(prose[0].start, prose[-1].stop)) if prose else ""
+    prose = [number for number, (_, span) in enumerate(blocks) if any(is_prose[span.start : span.stop])]
+    return "\n\n".join(text for text, _ in blocks[prose[0] : prose[-1] + 1]) if prose else ""
 
 
-def _features(page: Page) -> Iterator[tuple[str, str, int]]:
-    """The zone, kind and size of each token. A run of text is as large as it has words."""
-    inside, elsewhere = "article" if page.marks_article else "main", "outside" if page.marked else "unmarked"
-    for position, token in enumerate(page.tokens):
-        kind = token.kind.lstrip("/")
-        size = token.words if kind in (TEXT, LINK_TEXT) else 1
-        yield inside if position in page.marked else elsewhere, kind if kind in PRIORS else INLINE, size
+def _kind(token: Token) -> str:
+    name = token.kind.lstrip("/")
+    return "div" if name in ("article", "main") else name if name in _KINDS else INLINE
 
 
-def _blocks(tokens: list[Token], region: range) -> Iterator[tuple[str, range]]:
-    """The text and the tokens of each block of the region that has words."""
-    edges = [region.start, *(position for position in region if is_block_edge(tokens[position])), region.stop]
+def _blocks(page: Page, worth: list[float]) -> Iterator[tuple[str, range]]:
+    """The text and the tokens of each block that has words of any worth."""
+    edges = [0, *(position for position, token in enumerate(page.tokens) if is_block_edge(token)), len(page.tokens)]
     for start, stop in pairwise(edges):
-        if words := "".join(token.text for token in tokens[start:stop]).split():
+        if words := "".join(token.text for token in page.tokens[start:stop] if worth[token.region]).split():
             yield " ".join(words), range(start, stop)
 
 
-def _joined(tokens: list[Token], region: range) -> str:
-    return "\n\n".join(text for text, _ in _blocks(tokens, region))
-
+def _estimate(labelled: DataFrame, vote: Callable, priors: Mapping[str, float], prior_votes: int) -> dict[str, float]:
+    """For each feature, the share of its votes that say "article"."""
 
-def _observations(page: Page, main_text: str) -> Counter:
-    """Count tokens by zone, kind and whether they lie between the first and the last block of the label."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ayes, votes = Counter(), Counter()
+        for batch in batches:
+            for markup, main_text in zip(batch["html"], batch["main_text"]):
+                page = read_page(markup.as_py() or "")
+                for feature, is_article, weight in vote(page, _in_label(page, main_text.as_py() or "")):
+                    ayes[feature] += float(is_article * weight)
+                    votes[feature] += float(weight)
+        if votes:
+            yield pa.record_batch([[*votes], [*ayes.values()], [*votes.values()]], ["feature", "ayes", "votes"])
+
+    totals = labelled.mapInArrow(count, "feature string, ayes double, votes double").groupBy("feature").sum().collect()
+    return dict(priors) | {
+        feature: round((ayes + priors.get(feature, _NEUTRAL) * prior_votes) / (votes + prior_votes), 12)
+        for feature, ayes, votes in totals
+    }
+
+
+def _in_label(page: Page, main_text: str) -> list[bool]:
+    """For each token, whether it is a word of the label or a tag between two such words."""
     wanted = {" ".join(line.split()) for line in main_text.split("\n")}
-    found = [span for text, span in _blocks(page.tokens, range(len(page.tokens))) if text in wanted]
-    marked = [span for span in found if span.stop - 1 in page.marked]
-    start, stop = ((marked or found)[0].start, (marked or found)[-1].stop + 1) if found else (0, 0)
-    # Tags that merely wrap the text within its marked element belong to it.
-    if marked and not any(token.words for token in page.tokens[page.marked.start : start]):
-        start = page.marked.start
-    if marked and not any(token.words for token in page.tokens[stop : page.marked.stop]):
-        stop = page.marked.stop
-    seen = Counter()
-    for position, (zone, kind, size) in enumerate(_features(page)):
-        seen[zone, kind, start <= position < stop] += size
-    return seen
+    blocks, is_content = list(_blocks(page, [1] * len(page.regions))), [False] * len(page.tokens)
+    # A title may recur in a menu, so the label is placed where its blocks stand together.
+    together = best_region(len(text) if text in wanted else -1 - math.log(len(text)) for text, _ in blocks)
+    if spans := [span for text, span in blocks[together.start : together.stop] if text in wanted]:
+        for position in range(spans[0].start, min(spans[-1].stop + 1, len(page.tokens))):
+            is_content[position] = not page.tokens[position].words
+    for span in spans:
+        is_content[span.start : span.stop] = [True] * len(span)
+    return is_content
+
+
+def _label_votes(page: Page, is_content: list[bool]) -> Iterator[tuple[str, bool, int]]:
+    """Each label of the page, and whether any word of the article lies within an element that has it."""
+    worded = [(token.region, is_article) for token, is_article in zip(page.tokens, is_content) if token.words]
+    around_article = _labels_around(page, (region for region, is_article in worded if is_article))
+    for label in _labels_around(page, (region for region, _ in worded)):
+        yield label, label in around_article, 1
+
+
+def _labels_around(page: Page, regions: Iterable[int]) -> set[str]:
+    reached = set()
+    for region in regions:
+        while region not in reached:
+            reached.add(region)
+            region = page.regions[region].parent
+    return {label for region in reached for label in page.regions[region].labels}
+
+
+def _kind_votes(weights: Weights, page: Page, is_content: list[bool]) -> Iterator[tuple[str, bool, int]]:
+    worth = weights.worth(page)
+    for token, is_article in zip(page.tokens, is_content):
+        if worth[token.region]:
+            yield _kind(token), is_article, token.words if token.kind in (TEXT, LINK_TEXT) else 1

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from deedbook.llm import jobs
 from deedbook.llm.html_tokens import LINK_TEXT, TEXT, read_page
-from deedbook.llm.main_text import best_region, extract_main_text, fit_weights, label_by_markup, sample_pages
+from deedbook.llm.main_text import PRIORS, best_region, extract_main_text, fit_weights, label_by_markup, sample_pages
 from tests.llm import corpora
 from tests.llm.corpora import frame, prose
 
@@ -37,6 +37,22 @@ CASES = {
     ),
     "<article><b><p>Bold</b> and plain</p></article>": "Bold and plain",
     "<article><p>Cut off in a <a href='x": "Cut off in a",
+    f"<p>&#{'0' * 5000}65; &#000000000; &#x{'0' * 5000}42;": "A \ufffd B",
+    "<div class=ad>Nothing but an advert</div>": "",
+    "<article><p>Body</article><div class=comments><h3>Comments</h3><p>Cut off in a long comment": "Body",
+}
+
+# Articles in or around markup that looks like furniture and is none.
+LOOKALIKES = {
+    "<article class='post comments-open'><p>One two<p>Three</article>": "One two\n\nThree",
+    "<div class='layout sidebar-right'><article><h2>Title</h2><p>Body</article></div>": "Title\n\nBody",
+    "<div class='layout sidebar-right'><h2>Title</h2><p>Body</div>": "Title\n\nBody",
+    "<nav><a href=/>Home</a><article><p>One two<p>Three</article>": "One two\n\nThree",
+    "<p>Our share is <span class=market-share>42 percent</span> this year.": "Our share is 42 percent this year.",
+    "<article><p>One<section id=related-work><h2>Two</h2><p>Three</section></article>": "One\n\nTwo\n\nThree",
+    "<article><table><tr class=header><th>Year<tr><td>2020</table></article>": "Year\n\n2020",
+    "<article><pre>x = 1 <span class=hljs-comment># one</span></pre></article>": "x = 1 # one",
+    "<header><h1>Site</h1></header><article><header><h1>Title</h1></header><p>Body</article>": "Title\n\nBody",
 }
 
 
@@ -62,6 +78,10 @@ def test_the_scan_finds_the_best_of_all_stretches(scores):
     assert sum(scores[place] for place in best_region(scores)) == max(sums, default=0)
 
 
+def test_the_first_of_equally_good_stretches_wins():
+    assert best_region([2, -5, 1, 1, -5, 2]) == range(1)
+
+
 @pytest.mark.parametrize("piece", ["<", "<a ", "<a b='", "<!--", "<div>", "</div>", "<article>x", "<p class=ad>", "&#"])
 def test_broken_markup_is_read_in_linear_time(piece):
     assert len(read_page(piece * 30_000).tokens) <= 90_000
@@ -71,10 +91,12 @@ def test_broken_markup_is_read_in_linear_time(piece):
 def test_odd_and_broken_pages(spark):
     long_article = [" ".join(prose(seed, 50).split()) for seed in range(3000)]
     cases = [*CASES.items(), (f"<article><p>{'<p>'.join(long_article)}", "\n\n".join(long_article)), ("", "")]
+    cases += LOOKALIKES.items()
     pages = corpora.with_clashing_columns(frame(spark, cases, "html string, text string"))
-    weights = fit_weights(label_by_markup(sample_pages(pages)))
-    assert [row.text for row in extract_main_text(pages, weights).collect()] == [text for _, text in cases]
-    assert extract_main_text(pages.limit(0), fit_weights(label_by_markup(sample_pages(pages.limit(0))))).count() == 0
+    for training in (pages, spark.read.parquet(f"{corpora.sample_folder('sf0.01')}/pages.parquet"), pages.limit(0)):
+        weights = fit_weights(label_by_markup(sample_pages(training)))
+        assert [row.text for row in extract_main_text(pages, weights).collect()] == [text for _, text in cases]
+    assert extract_main_text(pages.limit(0), weights).count() == 0
 
 
 @pytest.mark.scenario
@@ -84,7 +106,33 @@ def test_weights_from_labelled_pages_extract_held_out_pages_better_than_the_prio
     learned, untrained = fit_weights(training), fit_weights(training.limit(0))
     right = [extract_main_text(held_out, weights).where("text = main_text").count() for weights in (learned, untrained)]
     assert right[0] >= 98 and right[0] > right[1]
-    assert all((weight > 0) == (kind in (TEXT, LINK_TEXT)) for (_, kind), weight in learned.items())
+    page = read_page(pages[0][0])
+    assert [score > 0 for score in learned.scores(page)] == [token.kind in (TEXT, LINK_TEXT) for token in page.tokens]
+
+
+@pytest.mark.scenario
+def test_the_job_needs_both_fit_and_scan_for_pages_that_mark_nothing(spark, tmp_path):
+    layouts = [
+        "<div class=kopf>{0}</div><div><div>{1}</div></div>{article}<div class=leserbriefe><p>{2}<p>{3}</div>",
+        "<table><tr><td><a>{0}</a><td>{1}</table><div class=rahmen>{article}<div class=reklame><p>{2}</div></div>",
+        "<div id=marge><h2>{0}</h2><p>{2}</div>{article}<div><div>{1}</div></div><ul class=avis><li>{3}</ul>",
+    ]
+    pages, expected = [], {}
+    for seed in range(240):
+        tag, blocks = "article" if seed < 150 else "div", unmarked_page(seed)[1].split("\n\n")
+        article = f"<{tag}><h1>{blocks[0]}</h1><p>{'<p>'.join(blocks[1:])}</{tag}>"
+        others = (prose(seed + 1000 * words, words) for words in (3, 2, 40, 90))
+        pages.append((seed, None, layouts[seed % 3].format(*others, article=article)))
+        expected[seed] = "\n\n".join(blocks)
+    table = frame(spark, pages, "page_id long, url string, html string")
+    table.write.parquet(str(tmp_path / "pages.parquet"))
+    assert {row.page_id: row.text for row in jobs.page_texts(spark, str(tmp_path)).collect()} == expected
+
+    # Where tags cost nothing, the best stretch is the whole page.
+    learned = fit_weights(label_by_markup(table))
+    for weights in (PRIORS, learned._replace(kinds=dict.fromkeys(learned.kinds, 1.0))):
+        extracted = extract_main_text(table.where("page_id >= 150"), weights).collect()
+        assert not any(row.text == expected[row.page_id] for row in extracted)
 
 
 @pytest.mark.scenario
