@@ -66,7 +66,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, name: str = "token_ids
     """``docs`` with the column ``name`` added or replaced: the token ids of each whole text.
 
     No special token is added, but one that a text spells out gets its own id. Null and empty texts give an empty
-    list. Every row is encoded on its own, whatever its other columns hold.
+    list. Every row is encoded on its own and keeps its other columns, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
     return docs.withColumn(name, per_text("text", "array<int>", partial(_start_encoding, shared, _character_classes())))
@@ -78,6 +78,7 @@ def decode_tokens(
     """``rows`` with the column ``name`` added or replaced: the text that the token ids spell, special tokens included.
 
     A null list gives an empty text, null and unknown ids are skipped, and bytes that are no UTF-8 become U+FFFD.
+    Every row is decoded on its own and keeps its other columns, and an empty table gives no rows.
     """
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary.spellings)
 

@@ -63,7 +63,7 @@ def judge_quality(
 
     A group of fewer than ``min_group_size`` documents is judged like the group without the last column, and at last
     like the whole corpus. Null is a language or source like any other. Null and empty texts have no words and so
-    fail; repeated rows each count and get the same verdict.
+    fail; repeated rows each count and get the same verdict. Other columns are ignored, and no rows give none.
     """
     scopes = [f"scope_{level}" for level in reversed(range(len(groups) + 1))]
     keyed = docs.select(
@@ -87,7 +87,7 @@ def judge_quality(
 
 
 def filter_quality(docs: DataFrame, groups: Sequence[str] = ("lang", "source"), **options) -> DataFrame:
-    """The rows of ``docs``, unchanged, that ``judge_quality`` keeps."""
+    """The rows of ``docs`` that ``judge_quality`` keeps, with all their columns unchanged whatever their names."""
     rejected = judge_quality(docs, groups, **options).where("NOT kept").select("row_key")
     return without(docs, text_key(*groups), rejected)
 

@@ -45,8 +45,9 @@ def find_repeats(docs: DataFrame, window: int = 13, shard_bytes: int = 4 << 20,
     Windows are judged on the input. A kept word keeps the white space that follows it.
 
     A text that loses nothing is returned as it is, so null and empty texts stay so. Rows with the same id do not
-    trim each other, and a row with a null id neither trims nor is trimmed. ``shard_bytes`` and ``crowded_above``,
-    the number of occurrences from which an anchor is split up, affect only how the work is spread.
+    trim each other, and a row with a null id neither trims nor is trimmed. Other columns may have any name, and an
+    empty table gives no rows. ``shard_bytes`` and ``crowded_above``, the number of occurrences from which an anchor is
+    split up, affect only how the work is spread.
     """
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
     piles = docs.groupBy(F.xxhash64("doc_id", "text")).agg(F.sum(size).alias("all"), F.max(size).alias("one"))

@@ -32,7 +32,8 @@ def assign_shards(docs: DataFrame, capacity: int | None = None, shards: int | No
 
     For a number of shards the capacity is an even share, and the last few groups that fit nowhere go to the emptiest
     shard, so sizes differ by no more than such a group. Shards stay empty only if there are fewer groups than shards.
-    A null text counts as an empty one. Ids may be null or repeated, and repeated rows each get a slot.
+    A null text counts as an empty one. Ids may be null or repeated, and repeated rows each get a slot. Other columns
+    are ignored, and an empty table gives no rows.
     """
     if (capacity is None) == (shards is None) or (capacity or shards or 0) < 1:
         raise ValueError("Give either a positive capacity or a positive number of shards.")
@@ -48,7 +49,11 @@ def assign_shards(docs: DataFrame, capacity: int | None = None, shards: int | No
 
 
 def write_shards(docs: DataFrame, assignment: DataFrame, folder: str) -> None:
-    """Write ``doc_id``, ``slot`` and ``text`` into a new folder, as one Parquet file per shard in slot order."""
+    """Write ``doc_id``, ``slot`` and ``text`` into a new folder, as one Parquet file per shard in slot order.
+
+    Every row of the assignment is written, with null and empty texts as they are. Other columns of ``docs`` are left
+    out, and no rows give a folder without shards.
+    """
     texts = first_per_group(docs.select(text_key().alias("text_key"), "text"), ["text_key"], "text_key")
     filled = skew_join(assignment.select("shard", "slot", "doc_id", "text_key"), texts, "text_key").drop("text_key")
     filled.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)

@@ -8,8 +8,11 @@ from collections import Counter
 from itertools import combinations
 from pathlib import Path
 
+import duckdb
 import pyarrow.parquet as pq
 
+from deedbook.statements import statement
+
 SYLLABLES = "ba de fi go ku la me ni po ru sa té vü zo".split()
 
 # Texts at the edges of every definition: absent, empty, only white space, and white space that is not ASCII.
@@ -68,6 +71,13 @@ def sample_rows(table: str, *columns: str, scale: str = "sf0.001") -> list[tuple
     return list(zip(*pq.read_table(f"{sample_folder(scale)}/{table}.parquet").select(columns).to_pydict().values()))
 
 
+def stated_rows(name: str, table: str) -> list[tuple]:
+    """The rows that the SQL statement of that name gives for one sample table."""
+    with duckdb.connect() as database:
+        database.register(table, pq.read_table(f"{sample_folder()}/{table}.parquet"))
+        return database.execute(statement(name)).fetchall()
+
+
 def words_of(text: str | None) -> list[str]:
     return re.findall("[^ \t\n\x0b\x0c\r]+", text or "")
 

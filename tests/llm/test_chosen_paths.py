@@ -93,3 +93,9 @@ def test_the_job_on_the_sample(spark):
     expected = all_pairs(corpora.sample_rows("documents", "doc_id", "text", scale="sf0.01"))
     assert bag(jobs.near_duplicate_components(spark, corpora.sample_folder("sf0.01")).collect()) == bag(expected)
     assert not all(kept for *_, kept in expected)
+
+
+@pytest.mark.scenario
+def test_the_job_matches_its_sql(spark):
+    found = jobs.near_duplicate_components(spark, corpora.sample_folder()).collect()
+    assert bag(found) == bag(corpora.stated_rows("near_duplicate_components", "documents"))

@@ -88,3 +88,9 @@ def test_distances_are_exact_up_to_the_largest_component(spark):
     for rounds in (0, 1):
         found = cluster_vectors(vectors, 2, 1, rounds).assignments.collect()
         assert bag(found) == bag(plain_k_means(rows, 1, rounds, seed=0)[0])
+
+
+@pytest.mark.scenario
+def test_the_job_matches_its_sql(spark):
+    found = jobs.embedding_clusters(spark, corpora.sample_folder()).collect()
+    assert bag(found) == bag(corpora.stated_rows("embedding_clusters", "embeddings"))

@@ -47,5 +47,16 @@ def test_no_documents_give_no_rows(spark, tmp_path):
     assert result == [] and not any(map(len, stages))
 
 
+@pytest.mark.scenario
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[1:])
+def test_each_later_stage_passes_on_null_and_empty_texts(spark, name, stage):
+    rows = [*enumerate(ODD_TEXTS), (None, None)]
+    result = stage(spark, corpora.with_clashing_columns(frame(spark, rows)), corpora.sample_folder()).collect()
+    if name == "bpe_encoding":
+        assert {row.doc_id: row.n_tokens > 0 for row in result} == {doc_id: bool(text) for doc_id, text in rows}
+    else:
+        assert corpora.bag(row[:2] for row in result) == corpora.bag(rows)
+
+
 def test_the_command_line_offers_a_job_for_each_operator():
-    assert len(jobs_of(jobs)) == 10
+    assert len(jobs_of(jobs)) == 13

@@ -1,6 +1,8 @@
 """Quality counts against plain Python, and limits that follow each group."""
 
+import math
 import random
+import unicodedata
 from collections import Counter
 
 import pytest
@@ -72,6 +74,35 @@ def test_filtering_keeps_rows_as_they_are(spark):
     assert filter_quality(docs.limit(0)).collect() == []
 
 
+def test_verdicts_equal_those_of_exact_quartiles_up_to_the_error_of_the_sketch(spark):
+    def signals(text):
+        words, lines = words_of(text), [line for line in text.split("\n") if words_of(line)]
+        characters = "".join(words)
+        return (
+            len(characters) / len(words),
+            sum(letter in "#*$%&|<>" for letter in characters) / len(words),
+            sum(unicodedata.category(letter)[0] in "LM" for letter in characters) / len(characters),
+            1 - len(set(lines)) / len(lines),
+            math.log(len(set(words)), len(words)),
+        )
+
+    docs = corpora.sample_rows("documents", "doc_id", "text", "lang", "source", scale="sf0.01")
+    sound = [(doc_id, signals(text), group) for doc_id, text, *group in docs if not counts(doc_id, text)[-1]]
+    rules = [(0.6, "low high"), (0.04, "high"), (0.1, "low"), (0.15, "high"), (0.06, "low")]
+    kept, undecided = dict(jobs.quality_verdicts(spark, corpora.sample_folder("sf0.01"))["doc_id", "kept"].collect()), 0
+    for doc_id, values, group in sound:
+        scopes = [[other for _, other, its in sound if its[:level] == group[:level]] for level in (2, 1, 0)]
+        excesses = []
+        for value, peers, (spread, sides) in zip(values, zip(*next(s for s in scopes if len(s) >= 50)), rules):
+            lower, upper = (sorted(peers)[math.ceil(len(peers) * share) - 1] for share in (0.25, 0.75))
+            beyond = max({"low": lower - value, "high": value - upper}[side] for side in sides.split())
+            excesses.append((beyond - 3 * max(upper - lower, spread), 7 * upper * quantile_sketch.RELATIVE_ERROR))
+        verdicts = {all(excess <= sign * error for excess, error in excesses) for sign in (-1, 1)}
+        assert kept[doc_id] in verdicts
+        undecided += len(verdicts) - 1
+    assert undecided < 10 < len(sound) - sum(kept.values())
+
+
 def test_verdicts_agree_with_labels_that_the_rules_never_saw(spark):
     labels = dict(corpora.sample_rows("labels", "doc_id", "quality", scale="sf0.01"))
     judged = jobs.quality_verdicts(spark, corpora.sample_folder("sf0.01")).collect()
