@@ -81,9 +81,8 @@ def read_export(folder):
 def run_sql(folder, text):
     """The rows that DuckDB returns for SQL over an export folder."""
     with duckdb.connect() as connection:
-        for table in EXPORTED:
-            path = Path(folder) / f"{table}.parquet"
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         result = connection.execute(text)
         names = [column[0] for column in result.description]
         return [dict(zip(names, row)) for row in result.fetchall()]
