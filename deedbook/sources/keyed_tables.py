@@ -38,7 +38,7 @@ class KeyedTable:
         rows, count = materialize_and_measure(build(), "count(*)")
         buckets = min(math.ceil(count / task_rows(rows.sparkSession)) or 1, MAX_BUCKETS)
         mark = Mark(self._mark, {"buckets": buckets, "version": self._warehouse.version})
-        return [Replace(self._name, self._laid_out(rows, buckets)), mark]
+        return [Replace(self._name, self._with_bucket(rows, buckets)), mark]
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The stored rows whose key is in the column of that name in ``wanted``, which is read now."""
@@ -57,7 +57,7 @@ class KeyedTable:
     def merge(self, rows: DataFrame, removed: DataFrame | None = None) -> Change:
         """The change that inserts or overwrites the rows, and drops those of ``removed`` that are not among them."""
         removed = removed and self._with_bucket(removed, self._buckets)
-        return Merge(self._name, self._laid_out(rows, self._buckets), removed)
+        return Merge(self._name, self._with_bucket(rows, self._buckets), removed)
 
     @property
     def _buckets(self) -> int:
@@ -66,10 +66,6 @@ class KeyedTable:
     def _with_bucket(self, rows: DataFrame, buckets: int) -> DataFrame:
         return rows.withColumn("bucket", F.pmod(F.xxhash64(self._key), buckets).cast("int"))
 
-    def _laid_out(self, rows: DataFrame, buckets: int) -> DataFrame:
-        """One sorted file per partition, or several where one key has many rows."""
-        return self._with_bucket(rows, buckets).hint("rebalance", "bucket").sortWithinPartitions("bucket", self._key)
-
 
 def _is_among(column: str, literals: Collection[int | str]) -> str:
     return f"{column} IN ({', '.join(map(str, sorted(literals)))})" if literals else "false"

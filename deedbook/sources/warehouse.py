@@ -26,13 +26,9 @@ from deedbook.sources.folders import Folder, output_folder
 
 CHANGE_FIELDS = [StructField("_version", LongType()), StructField("_removed", BooleanType())]
 
-# A table's change folders are folded into one when there are this many, which keeps reads of a long-running
-# stream's tables cheap.
-MAX_CHANGE_FOLDERS = 16
-
-# Appended folders are folded like the digits of a counter in this base. After n appends a table has O(log n)
-# folders, and no row has been rewritten more than log n times.
-APPEND_FOLDING = 8
+# Folders of appended and of changed rows are folded like the digits of a counter in these bases. After n commits a
+# table has O(log n) folders, and no row has been rewritten more than log n times. Changes cost a reader more.
+APPEND_FOLDING, MERGE_FOLDING = 8, 4
 
 
 @dataclass(frozen=True)
@@ -149,8 +145,8 @@ class Tables(Mapping[str, DataFrame]):
         scans = [[folder] for folder in folders[:alone]] + [folders[alone:]]
         return union_all(self.spark.read.schema(schema).parquet(*paths) for paths in scans if paths)
 
-    def _changes(self, name: str, stored: dict) -> DataFrame:
-        return self._scan(name, StructType(self._schema(name).fields + CHANGE_FIELDS), stored["changes"])
+    def _changes(self, name: str, folders: list[str]) -> DataFrame:
+        return self._scan(name, StructType(self._schema(name).fields + CHANGE_FIELDS), folders)
 
     def _read(self, name: str, stored: dict | None = None) -> DataFrame:
         if name in EXPORTED and name not in self:
@@ -160,7 +156,7 @@ class Tables(Mapping[str, DataFrame]):
         rows = self._scan(name, schema, stored["parts"])
         if not stored["changes"]:
             return rows
-        changes = self._changes(name, stored)
+        changes = self._changes(name, stored["changes"])
         newest = changes if len(stored["changes"]) == 1 else first_per_group(changes, key, "_version DESC")
         current = union_all([rows.join(changes, key, "left_anti"), newest.where("NOT _removed")])
         return current.selectExpr(*schema.names)
@@ -260,30 +256,33 @@ class Warehouse(Tables):
         match change:
             case Append():
                 stored["appends"] = stored.get("appends", 0) + 1
-                if carried := _carried_folders(stored["appends"]):
+                if carried := _carried_folders(stored["appends"], APPEND_FOLDING):
                     folded = self._manifest["tables"][change.table]["parts"][-carried:]
                     rows = rows.unionByName(self._scan(change.table, self._schema(change.table), folded))
                     stored["parts"] = [part for part in stored["parts"] if part not in folded]
                 stored["parts"].append(folder)
             case Replace():
-                stored.update(parts=[folder], changes=[], appends=0)
+                stored.update(parts=[folder], changes=[], appends=0, merges=0)
                 if change.write:
                     return lambda: change.write(rows, folder)
             case Merge() if kind == "parts":
                 stored["parts"].append(folder)
             case Merge():
                 rows = _change_rows(rows, change.removed, list(table.key), manifest["version"])
-                if len(stored["changes"]) >= MAX_CHANGE_FOLDERS:
-                    rows = rows.unionByName(self._changes(change.table, stored))
+                stored["merges"] = stored.get("merges", 0) + 1
+                if carried := _carried_folders(stored["merges"], MERGE_FOLDING):
+                    rows = rows.unionByName(self._changes(change.table, stored["changes"][-carried:]))
                     rows = first_per_group(rows, table.key, "_version DESC")
-                    stored["changes"].clear()
+                    del stored["changes"][-carried:]
                 stored["changes"].append(folder)
+        if table.partition_by:
+            rows = rows.hint("rebalance", *table.partition_by).sortWithinPartitions(*table.key)
         return lambda: rows.write.options(**table.write_options).partitionBy(*table.partition_by).parquet(folder)
 
 
-def _carried_folders(appends: int) -> int:
-    """How many earlier folders the append with this number takes in: one less than the base for each carry."""
-    return 0 if appends % APPEND_FOLDING else APPEND_FOLDING - 1 + _carried_folders(appends // APPEND_FOLDING)
+def _carried_folders(number: int, base: int) -> int:
+    """How many earlier folders the write with this number takes in: one less than the base for each carry."""
+    return 0 if number % base else base - 1 + _carried_folders(number // base, base)
 
 
 def _change_rows(rows: DataFrame, removed: DataFrame | None, key: list[str], version: int) -> DataFrame:

@@ -62,7 +62,7 @@ def offer(spark, *offered):
 
 
 def test_later_changes_win_also_after_folding_and_compaction(spark, office, tmp_path, monkeypatch):
-    monkeypatch.setattr(warehouse, "MAX_CHANGE_FOLDERS", 2)
+    monkeypatch.setattr(warehouse, "MERGE_FOLDING", 3)
     office.commit(Append("app_users", users(spark, boris=2, vera=3)))
     office.commit(Merge("app_users", users(spark, ann=1, gleb=4), removed=users(spark, anna=1, boris=2)))
     office.commit(Merge("app_users", users(spark, bob=2), removed=users(spark, vera=3)))
@@ -83,6 +83,15 @@ def test_appended_folders_stay_few(spark, office, monkeypatch):
     assert len({file.rpartition("/")[0] for file in office["app_users"].inputFiles()}) == 4
 
 
+def test_changed_rows_are_seldom_rewritten(spark, office, monkeypatch):
+    monkeypatch.setattr(warehouse, "MERGE_FOLDING", 2)
+    for user_id in range(2, 13):
+        office.commit(Merge("app_users", users(spark, someone=user_id), removed=users(spark, gone=user_id // 2)))
+    assert sorted(column_of(office["app_users"], "user_id")) == list(range(7, 13))
+    # The export's folder, and one each for the first eight changes, the next two and the last.
+    assert [spark.read.parquet(folder).count() for folder in office.folders("app_users")] == [1, 9, 3, 2]
+
+
 def test_a_marked_id_counts_until_another_job_changes_its_tables(spark, office):
     office.commit(Append("app_users", users(spark, boris=2)), last_id_mark(office, "app_users", 50))
     office.commit(Append("contract_links", office["contract_links"].limit(0)))
