@@ -14,7 +14,7 @@ from deedbook.llm.jobs import BYTE_TOKENIZER
 from deedbook.llm.near_duplicates import drop_near_duplicates
 from deedbook.llm.quality import filter_quality
 from deedbook.llm.repeats import remove_repeats
-from deedbook.sources.folders import output_folder
+from deedbook.operators.lineage import LoopState
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,7 +28,10 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def trim_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that an earlier document has, drop what loses all its words, and recount ``n_chars``."""
+    """Cut out the passages that an earlier document has, drop what loses all its words, and recount ``n_chars``.
+
+    Null and empty texts lose nothing and stay.
+    """
     trimmed = remove_repeats(docs)
     if "n_chars" not in docs.columns:
         return trimmed
@@ -60,11 +63,16 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the folder's ``documents`` and return the result of the last.
 
-    Each stage is written as Parquet under ``output``, by default a new folder in the cluster's shared folder, and
-    read again for the next.
+    Each stage is written as Parquet and read again for the next. With ``output`` all stages are kept there. Without,
+    they lie in the cluster's shared folder, each only until the next is written and the last until the session ends.
     """
-    docs, target = read_for_all_cores(spark, sf_dir, "documents"), output_folder(spark, output)
+    docs = read_for_all_cores(spark, sf_dir, "documents")
+    scratch = LoopState(docs)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{target}/{name}.parquet")
-        docs = read_table(spark, target, name)
+        if output:
+            stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}.parquet")
+            docs = read_table(spark, output, name)
+        else:
+            scratch.advance(stage(spark, docs, sf_dir))
+            docs = scratch.rows
     return docs
