@@ -12,15 +12,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.functions.sql import exprs
-from deedbook.llm.corpus import text_key
-from deedbook.llm.quote_levels import passages, split_levels
+from deedbook.llm.corpus import possibly_among, text_key
+from deedbook.llm.quote_levels import passages, split_message
 from deedbook.llm.words import per_text
 from deedbook.operators.graphs import trace_roots
-from deedbook.operators.groups import first_per_group
-from deedbook.operators.lineage import materialize
-from deedbook.operators.sequences import number_rows, ordered_groups, previous
+from deedbook.operators.groups import first_per_group, skew_join
+from deedbook.operators.lineage import materialize, materialize_and_measure
+from deedbook.operators.sequences import number_rows, ordered_groups, previous, running_total
 
-_PARSED = "struct<content: string, passages: array<struct<level: int, hash: long, weight: double>>>"
+_PASSAGES = "array<struct<level: int, hash: long, weight: double>>"
+_PARSED = f"struct<parts: array<struct<levels: array<int>, text: string>>, wholes: {_PASSAGES}, sentences: {_PASSAGES}>"
+# Parts hold no carriage return, so one can mark the place of a quotation until that is closed up to one empty line.
+_CONTENT = r"""btrim(regexp_replace(
+    array_join(transform(parts, part -> CASE
+        WHEN size(part.levels) > 0 AND btrim(part.text, '\n') = '' OR arrays_overlap(part.levels, linked) THEN '\r'
+        ELSE part.text END), '\n'),
+    '(?<!\n)\n*+\r[\r\n]*+', '\n\n'), '\n')"""
 
 
 def link_replies(
@@ -28,17 +35,18 @@ def link_replies(
 ) -> DataFrame:
     """Find the message that each one answers. ``messages`` has ``role``, ``text`` and the named columns.
 
-    ``order`` says in which order the messages were sent, nulls first. A quote level is linked to the message that
-    wins the votes of its passages, if that explains ``min_share`` of it; a tie goes to the later message. A message
-    answers the original of its shallowest linked level, so a missing message is bridged. If ``thread`` columns are
-    named, quotations are sought only within a thread, and a message without a linked one answers its predecessor.
+    ``order`` says in which order the messages were sent, nulls first. A quote level is linked to the last message
+    that said all of it, or else to the one that wins the votes of its sentences, if that explains ``min_share`` of it;
+    a tie goes to the later message. A message answers the original of its shallowest linked level, so a missing message
+    is bridged. If ``thread`` columns are named, quotations are sought only within a thread, and a message without a
+    linked one answers its predecessor. Lines with ``>`` that are neither linked nor attributed stay in the content.
 
     Returns ``conversation_id`` (the id of the first message), ``position`` from 0, in which a reply follows what it
     answers, ``message_id`` (from 1 in sending order), ``reply_to``, ``quote_level`` (null unless a quotation made
     the link), ``depth``, ``role``, ``content`` without quotations, and the named columns as the struct ``source``.
 
     Rows that agree in all these columns count once; other ties in the order are broken by a hash of role and text.
-    A null text is empty, and null is a role or thread like any other.
+    A null text is empty, and null is a role or thread like any other. Other columns are ignored, and no rows give none.
     """
     named = list(dict.fromkeys([*thread, *order]))
     keyed = messages.select(
@@ -48,26 +56,24 @@ def link_replies(
         "role",
         per_text("text", _PARSED, lambda: _parse).alias("parsed"),
     )
-    parsed = materialize(first_per_group(keyed, ["row_key"], "row_key").selectExpr("* EXCEPT (parsed)", "parsed.*"))
-    ids = materialize(number_rows(parsed.select("source", "thread", "row_key"), "message_id", ["source", "row_key"]))
-    quoted = _quoted_originals(parsed.join(ids.select("row_key", "message_id"), "row_key"), min_share)
-    followers = ids.where(F.lit(bool(thread))).selectExpr("message_id + 1 AS message_id", "thread", "true AS follows")
-    links = materialize(
-        ids.join(quoted, "message_id", "left")
-        .join(followers, ["message_id", "thread"], "left")
-        .selectExpr(
-            "row_key", "message_id", "coalesce(original, IF(follows, message_id - 1, NULL)) AS reply_to", "quote_level"
-        )
-    )
+    parsed, count = materialize_and_measure(keyed.selectExpr("* EXCEPT (parsed)", "parsed.*"), "count(*)")
+    distinct = parsed.select("source", "thread", "row_key").distinct()
+    sent = ordered_groups(distinct, [], ["source", "row_key"], count, is_costly=True)
+    sent = sent.scan(message_id=running_total(), thread_before=previous("thread")).rows
+    ids = materialize(sent.selectExpr("row_key", "message_id", f"{bool(thread)} AND thread = thread_before AS follows"))
+    nearest = exprs("min(level) AS quote_level", "min_by(original, level) AS original", "collect_list(level) AS linked")
+    quoted = _originals(parsed, ids, min_share).groupBy("message_id").agg(*nearest)
+    reply_to = "coalesce(original, IF(follows, message_id - 1, NULL)) AS reply_to"
+    links = materialize(ids.join(quoted, "message_id", "left").selectExpr("* EXCEPT (original, follows)", reply_to))
     roots = trace_roots(links.selectExpr("message_id AS node", "reply_to AS parent"))
     placed = number_rows(roots, "place", ["node"], by=["root"]).withColumnRenamed("node", "message_id")
     return (
         placed.join(links, "message_id")
-        .join(parsed, "row_key")
+        .join(first_per_group(parsed, ["row_key"], "row_key"), "row_key")
         .selectExpr(
             "root AS conversation_id",
             "place - 1 AS position",
-            *("message_id", "reply_to", "quote_level", "depth", "role", "content", "source"),
+            *("message_id", "reply_to", "quote_level", "depth", "role", f"{_CONTENT} AS content", "source"),
         )
     )
 
@@ -88,22 +94,33 @@ def format_chats(linked: DataFrame, messages_per_part: int = 64) -> DataFrame:
 
 
 def _parse(texts: pa.Array) -> list[tuple]:
-    return [(levels.get(0, ""), passages(levels)) for levels in map(split_levels, texts.to_pylist())]
+    return [(message.parts, *passages(message.levels)) for message in map(split_message, texts.to_pylist())]
 
 
-def _quoted_originals(messages: DataFrame, min_share: float) -> DataFrame:
-    """For each message with a linked quotation, the shallowest such ``quote_level`` and its ``original``."""
-    mentions = messages.selectExpr("message_id", "thread", "inline(passages)").selectExpr(
-        "message_id", "level", "xxhash64(thread, hash) AS passage", "weight"
-    )
+def _originals(parsed: DataFrame, ids: DataFrame, min_share: float) -> DataFrame:
+    """The ``original`` of each linked ``level`` of each message. Sentences vote only where no whole level is found."""
+    wholes = _elect(_mentions(parsed, "wholes"), ids)
+    wholes, unknown = materialize_and_measure(wholes, "count_if(original IS NULL)")
+    if not unknown:
+        return wholes
+    sentences, open_levels = _mentions(parsed, "sentences"), wholes.where("original IS NULL").join(ids, "message_id")
+    quoted = possibly_among(sentences, "row_key", open_levels).join(open_levels, ["row_key", "level"], "left_semi")
+    quoted = materialize(quoted)
+    partial = _elect(quoted.unionByName(possibly_among(sentences.where("level = 0"), "passage", quoted)), ids)
+    return wholes.union(partial.where(F.col("share") >= min_share)).where("original IS NOT NULL")
+
+
+def _mentions(parsed: DataFrame, passages_column: str) -> DataFrame:
+    mentions = parsed.select("row_key", "thread", F.inline(passages_column))
+    return mentions.selectExpr("row_key", "level", "xxhash64(thread, hash) AS passage", "weight")
+
+
+def _elect(mentions: DataFrame, ids: DataFrame) -> DataFrame:
+    """For each quoted level of a message, the ``original`` with the greatest ``share`` of its votes, if it has any."""
+    numbered = skew_join(mentions, ids.select("row_key", "message_id"), "row_key", "inner").drop("row_key")
+    numbered, count = materialize_and_measure(numbered.distinct(), "count(*)")
     # A message's quotations sort before its own words, so that it cannot be taken for its own original.
-    by_passage = ordered_groups(materialize(mentions), ["passage"], ["message_id", "-level"])
-    votes = by_passage.scan(original=previous("IF(level = 0, message_id, NULL)")).rows
-    tally = (
-        votes.where("level > 0 AND original IS NOT NULL")
-        .groupBy("message_id", "level", "original")
-        .agg(F.round(F.sum("weight"), 9).alias("share"))
-        .where(F.col("share") >= min_share)
-    )
-    winners = first_per_group(tally, ["message_id"], "level, share DESC, original DESC")
-    return winners.selectExpr("message_id", "level AS quote_level", "original")
+    by_passage = ordered_groups(numbered, ["passage"], ["message_id", "-level"], count)
+    votes = by_passage.scan(original=previous("IF(level = 0, message_id, NULL)")).rows.where("level > 0")
+    tally = votes.groupBy("message_id", "level", "original").agg(F.round(F.sum("weight"), 9).alias("share"))
+    return first_per_group(tally, ["message_id", "level"], "original IS NULL, share DESC, original DESC")

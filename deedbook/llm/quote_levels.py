@@ -3,29 +3,93 @@
 import re
 import unicodedata
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple
 
 import xxhash
 
-_MARKS = re.compile(r"(?:[ \t]*+>)++ ?")
+_MARKS = re.compile(r"(?:[ \t]*+>(?!=))++ ?")
 _FENCE = re.compile(r" {0,3}(?:```|~~~)")
 # How mail programs introduce a quotation, in English, German, French and Spanish.
-_ATTRIBUTION = re.compile(r"\b(?:wrote|writes|schrieb|a écrit|escribió)\b[^:]{0,200}:\s*$")
+_ATTRIBUTION_VERB = re.compile(r"\b(?:wrote|writes|schrieb|a écrit|escribió)\b")
+_ATTRIBUTION_DATE = re.compile(r"(?:On|Am|Le|El) \D*+\d")
 _ORIGINAL_BELOW = re.compile(
     r"\s*+-{2,}+ ?(?:Original Message|Ursprüngliche Nachricht|Message d'origine|Mensaje original) ?-{2,}\s*$",
     re.IGNORECASE,
 )
 _HEADER = re.compile(r"(?:From|Sent|Date|To|Cc|Subject|Von|Gesendet|An|Betreff|De|Envoyé|À|Objet|Para|Asunto) ?: ")
+_PARAGRAPH_END = re.compile(r"\n\s*\n")
 _SENTENCE_END = re.compile(r"(?<=[.!?]) ")
 
 
-def split_levels(text: str) -> dict[int, str]:
-    """The text of each quote level, without quote marks and attributions. Level 0 is the author's own.
+class Part(NamedTuple):
+    """Lines of a message as they are written. They are a quotation if one of their ``levels`` proves to be one."""
+
+    levels: list[int]
+    text: str
+
+
+class Message(NamedTuple):
+    """The text of each quote level without its marks, and its parts. Those of announced quotations are blank."""
+
+    levels: dict[int, str]
+    parts: list[Part]
+
+
+def split_message(text: str) -> Message:
+    """Sort the lines of a message by quote level. Level 0 is the author's own, and attributions belong to none.
 
     A line's level is its number of leading ``>``, plus one for each "Original Message" rule above it. A fenced code
-    block keeps the level at which it opens, so ``>>>`` in it is no quotation.
+    block keeps the level at which it opens, and ``>=`` is no mark. Marked lines that neither a rule nor an attribution
+    announces may also be a prompt or an arrow, so they remain among the parts.
     """
-    lines, rules, fence_marks, in_headers = [], 0, None, False
+    stretches = [(level, list(lines)) for level, lines in groupby(_lines(text), itemgetter(0))]
+    levels, parts, is_announced = defaultdict(list), [], False
+    for (level, lines), (next_level, _) in zip(stretches, [*stretches[1:], (0, None)]):
+        _, is_ruled, contents, written = zip(*lines)
+        stretch = said = "\n".join(contents).rstrip().lstrip("\n")
+        if next_level > level:
+            said = _without_attribution(stretch)
+        if said:
+            levels[level].append(said)
+        if not level:
+            parts.append(Part([], "\n".join(written) if said == stretch else said))
+            is_announced = said != stretch or is_announced and not said
+        elif is_announced or any(is_ruled):
+            parts.append(Part([level], ""))
+        elif parts and parts[-1].levels:
+            parts[-1].levels.append(level)
+            parts.append(Part(parts[-1].levels, "\n".join(written)))
+        else:
+            parts.append(Part([level], "\n".join(written)))
+    runs = [Part(sorted({*held}), "\n".join(part.text for part in run)) for held, run in groupby(parts, itemgetter(0))]
+    return Message({level: "\n\n".join(levels[level]) for level in sorted(levels)}, runs)
+
+
+def passages(levels: dict[int, str]) -> tuple[list[tuple], list[tuple]]:
+    """The level, hash and weight of the passages by which levels are recognized elsewhere: whole ones, and sentences.
+
+    Case, white space and line breaks do not count. A whole level weighs 1, and 3 more together with the level below
+    it: many messages say "Yes.", but few say it to the same question. A sentence weighs its share of its level.
+    """
+    paragraphs = {level: list(map(_normalized, _PARAGRAPH_END.split(text))) for level, text in levels.items()}
+    texts = {level: " ".join(filter(None, parts)) for level, parts in paragraphs.items()}
+    wholes = [(level, _hash(text), 1) for level, text in texts.items()]
+    wholes += [(level, _hash(f"{text}\n{texts[level + 1]}"), 3) for level, text in texts.items() if level + 1 in texts]
+    shares = Counter()
+    for level, parts in paragraphs.items():
+        sentences = [sentence for part in parts if part for sentence in _SENTENCE_END.split(part)]
+        total = sum(map(len, sentences))
+        for sentence in sentences:
+            shares[level, _hash(sentence)] += len(sentence) / total
+    return wholes, [(*sentence, share) for sentence, share in shares.items()]
+
+
+def _lines(text: str) -> Iterator[tuple[int, bool, str, str]]:
+    """Each line's level, whether it stands below a rule, its content, and the line with its marks."""
+    rules, fence_marks, in_headers = 0, None, False
     for line in text.splitlines():
         prefix = found[0] if (found := _MARKS.match(line)) else ""
         marks, content = prefix.count(">"), line[len(prefix) :]
@@ -38,38 +102,17 @@ def split_levels(text: str) -> dict[int, str]:
         if _ORIGINAL_BELOW.match(content):
             rules, in_headers = rules + 1, True
         elif not (in_headers := in_headers and bool(_HEADER.match(content))):
-            lines.append((rules + marks, content))
-    stretches = [(level, [content for _, content in group]) for level, group in groupby(lines, lambda line: line[0])]
-    levels = defaultdict(list)
-    for (level, contents), (next_level, _) in zip(stretches, [*stretches[1:], (0, None)]):
-        stretch = "\n".join(contents).rstrip()
-        before, _, last_line = stretch.rpartition("\n")
-        if next_level > level and _ATTRIBUTION.search(last_line):
-            stretch = before.rstrip()
-        if stretch:
-            levels[level].append(stretch.lstrip("\n"))
-    return {level: "\n\n".join(levels[level]) for level in sorted(levels)}
-
-
-def passages(levels: dict[int, str]) -> list[tuple[int, int, float]]:
-    """The level, hash and weight of each passage by which a level can be recognized elsewhere.
-
-    Case, white space and line breaks do not count. Each sentence weighs its share of the level, so that a partial
-    quotation is found. The whole level weighs 1, and 3 more together with the level below it: many messages say
-    "Yes.", but few say it to the same question.
-    """
-    paragraphs = {level: list(map(_normalized, re.split(r"\n\s*\n", text))) for level, text in levels.items()}
-    whole = {level: " ".join(filter(None, parts)) for level, parts in paragraphs.items()}
-    weights = Counter()
-    for level, parts in paragraphs.items():
-        sentences = [sentence for part in parts if part for sentence in _SENTENCE_END.split(part)]
-        total = sum(map(len, sentences))
-        for sentence in sentences:
-            weights[level, sentence] += len(sentence) / total
-        weights[level, f"{whole[level]}\n"] += 1
-        if level + 1 in whole:
-            weights[level, f"{whole[level]}\n{whole[level + 1]}"] += 3
-    return [(level, _hash(passage), weight) for (level, passage), weight in weights.items()]
+            yield rules + marks, rules > 0, content, line
+
+
+def _without_attribution(stretch: str) -> str:
+    """The lines before a final one such as "Kim wrote:", and before its date if that was wrapped onto its own line."""
+    before, _, last = stretch.rpartition("\n")
+    if not (last.endswith(":") and _ATTRIBUTION_VERB.search(last)):
+        return stretch
+    further, _, opening = before.rpartition("\n")
+    is_wrapped = _ATTRIBUTION_DATE.match(opening) and opening[-1] not in ".!?" and not _ATTRIBUTION_DATE.match(last)
+    return (further if is_wrapped else before).rstrip()
 
 
 def _normalized(text: str) -> str:

@@ -7,7 +7,7 @@ import pytest
 
 from deedbook.llm import jobs
 from deedbook.llm.quotations import format_chats, link_replies
-from deedbook.llm.quote_levels import split_levels
+from deedbook.llm.quote_levels import split_message
 from tests.llm import corpora
 from tests.llm.corpora import frame, prose
 
@@ -28,10 +28,13 @@ def quote(text):
         ("Fine.\n-----Original Message-----\nFrom: Kim\nTo: Lee\n\nWell?\n> Hi", {0: "Fine.", 1: "Well?", 2: "Hi"}),
         ("```\n>>> 1 + 1\n```\n> Try it", {0: "```\n>>> 1 + 1\n```", 1: "Try it"}),
         ("As Kim wrote:\nnothing", {0: "As Kim wrote:\nnothing"}),
+        ("Sure.\nOn 3 May 2021 at 10:15, Kim <kim@mail.example>\nwrote:\n> Well?", {0: "Sure.", 1: "Well?"}),
+        (f"On 3 May we met.\nKim wrote to {'Lee, ' * 99}Sam:\n> Well?", {0: "On 3 May we met.", 1: "Well?"}),
+        (">= 5 to filter\n> >= 6", {0: ">= 5 to filter", 1: ">= 6"}),
     ],
 )
 def test_quote_levels(text, levels):
-    assert split_levels(text) == levels
+    assert split_message(text).levels == levels
 
 
 @pytest.mark.scenario
@@ -77,7 +80,50 @@ def test_ambiguous_missing_and_odd_messages(spark):
     mails = corpora.with_clashing_columns(frame(spark, [*rows, rows[0], (99, None, None)], MAILS))
     linked = link_replies(mails, ["sent"]).orderBy("message_id").collect()
     assert [row.reply_to for row in linked] == [*texts.values(), None]
-    assert [row.content for row in linked[-3:]] == ["", "", ""]
+    assert [row.content for row in linked[-3:]] == ["> > > only a quotation", "", ""]
+
+
+@pytest.mark.scenario
+def test_marked_lines_stay_unless_they_are_linked_or_attributed(spark):
+    session = "Try this:\n>>> 1 + 1\n2\n\n\n>= 5 to filter"
+    contents = {
+        session: session,
+        f"Before\n\n{textwrap.indent(session, '> ', lambda line: True)}\n\nAfter": "Before\n\nAfter",
+        "Kim wrote:\n> Lost.\n\n> > Also lost.\nSee\n> dir": "See\n> dir",
+    }
+    mails = frame(spark, [(sent, "user", text) for sent, text in enumerate(contents)], MAILS)
+    linked = link_replies(mails, ["sent"]).orderBy("message_id").collect()
+    assert [(row.reply_to, row.content) for row in linked] == list(zip([None, 1, None], contents.values()))
+
+
+@pytest.mark.scenario
+def test_links_equal_those_of_a_search_through_all_earlier_messages(strained):
+    pick, said, quoted, expected = random.Random(0), [], [], []
+
+    def last(is_wanted):
+        return max((number + 1 for number in range(len(said)) if is_wanted(number)), default=None)
+
+    for _ in range(200):
+        own, near, far = (pick.sample([f"S{n}." for n in range(10, 22)], pick.randint(n, 2)) for n in (1, 0, 0))
+        levels, originals = [near, far] if near else [], []
+        for level, below in zip(levels, [far, []]):
+            votes = [voter for sentence in level if (voter := last(lambda number: sentence in said[number]))]
+            in_context = below and last(lambda number: (said[number], quoted[number]) == (level, below))
+            originals.append(in_context or last(lambda number: said[number] == level) or max(votes, default=None))
+        text = "\n".join(f"{'>' * depth} {' '.join(level)}" for depth, level in enumerate([own, *levels]) if level)
+        expected.append((text, next(filter(None, originals), None)))
+        said.append(own)
+        quoted.append(near)
+    mails = frame(strained, [(sent, "user", text) for sent, (text, _) in enumerate(expected)] * 2, MAILS)
+    linked = link_replies(mails, ["sent"]).orderBy("message_id").collect()
+    assert [row.reply_to for row in linked] == [original for _, original in expected]
+
+
+@pytest.mark.scenario
+def test_messages_sent_at_the_same_time_get_the_same_order_however_they_arrive(spark):
+    rows = [(1, "user", f"Message {number}") for number in range(9)]
+    orders = (link_replies(frame(spark, given, MAILS), ["sent"]).collect() for given in (rows, rows[::-1]))
+    assert sorted(next(orders)) == sorted(next(orders))
 
 
 @pytest.mark.scenario
@@ -86,7 +132,7 @@ def test_threads_without_quotations_keep_their_order_and_long_ones_go_on_in_part
     turns = frame(spark, rows, "conv_id long, turn long, role string, text string")
     chats = sorted(format_chats(link_replies(turns, ["turn"], ["conv_id"]), messages_per_part=2).collect())
     assert [(*chat[:4], chat.text) for chat in chats] == [
-        (1, 0, 1, 0, "<|im_start|>user\n<|im_end|>\n"),
+        (1, 0, 1, 0, "<|im_start|>user\n> Hi<|im_end|>\n"),
         (2, 0, 2, 0, "<|im_start|>user\nHi<|im_end|>\n<|im_start|>assistant\nHey<|im_end|>\n"),
         (2, 1, 1, 1, "<|im_start|>user\nBye<|im_end|>\n"),
     ]
