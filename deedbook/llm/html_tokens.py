@@ -38,11 +38,11 @@ REGIONS = set(
     ul""".split()
 )
 
-# Tags and class words that suggest page furniture. Those of the first set hold other articles or comments, whereas
-# those of the second are also found on elements that wrap the whole page.
-ASIDE_WORDS = set(
-    """ad ads advert advertisement advertising adverts aside comment comments complementary contentinfo disqus footer
-    promo related replies sponsor sponsored""".split()
+# Tags and class words that suggest page furniture. An advert is one whatever else its class says, an aside holds other
+# articles or comments, and the rest are also found on elements that wrap the whole page.
+ADVERT_WORDS = set("ad ads advert advertisement advertising adverts sponsored".split())
+ASIDE_WORDS = ADVERT_WORDS | set(
+    "aside comment comments complementary contentinfo disqus footer promo related replies sponsor".split()
 )
 FURNITURE_WORDS = ASIDE_WORDS | set(
     """banner breadcrumb breadcrumbs consent cookie cookies dialog form gdpr header masthead menu modal nav navbar
@@ -55,6 +55,9 @@ PLACING_WORDS = set(
     item items left links list main mobile outer page panel post posts primary reader right secondary section side
     signup site slot stories text top unit user wrap wrapper""".split()
 )
+# A class such as "has-ads" or "tag-advertising" describes the content and not the element.
+DESCRIBING_WORDS = {"category", "free", "has", "no", "tag", "with", "without"}
+CONTENT_WORDS = {"article", "entry", "post", "story"}
 
 TEXT, LINK_TEXT, GAP = "#text", "#link", "#gap"
 # Follows a label that may well not mean what its word suggests, such as that of "comments-open".
@@ -105,6 +108,7 @@ class _Element(NamedTuple):
     start: int
     is_hidden: bool
     is_aside: bool
+    is_content: bool
     claim: int
     region: int
     # How many top headings, headings of any rank, and paragraphs came before it.
@@ -139,7 +143,7 @@ class _Reader:
     def __init__(self) -> None:
         self._tokens: list[Token] = []
         self._regions = [Region(0, [])]
-        self._open = [_Element("", 0, False, False, 0, 0, (0, 0, 0))]
+        self._open = [_Element("", 0, False, False, False, 0, 0, (0, 0, 0))]
         self._open_blocks: list[str] = []
         self._depths: Counter[str] = Counter()
         self._seen: Counter[str] = Counter()
@@ -162,11 +166,14 @@ class _Reader:
         is_empty = name in VOID or attributes.endswith("/") and name not in BLOCKS and name != "a"
         # Plain formatting is often misnested, and its end must not end a block.
         if not is_empty and (is_hidden or name not in FORMATTING):
-            region, is_aside = self._open[-1].region, self._open[-1].is_aside or not ASIDE_WORDS.isdisjoint(labels)
+            outer = self._open[-1]
+            is_aside = outer.is_aside or not ASIDE_WORDS.isdisjoint(labels)
+            is_content = outer.is_content or claim > 0 or not CONTENT_WORDS.isdisjoint(labels)
+            region = len(self._regions) if labels else outer.region
             if labels:
-                self._regions.append(Region(region, labels))
-                region = len(self._regions) - 1
-            self._open.append(_Element(name, len(self._tokens), is_hidden, is_aside, claim, region, self._landmarks()))
+                self._regions.append(Region(outer.region, labels))
+            element = _Element(name, len(self._tokens), is_hidden, is_aside, is_content, claim, region, self._landmarks)
+            self._open.append(element)
             self._depths[name] += 1
             self._seen[name] += 1
             self._seen["heading"] += name in HEADINGS
@@ -208,9 +215,9 @@ class _Reader:
             while self._claims and self._claims[-1][1].start > element.start:
                 self._claims.pop()
             return element.name
-        titles, headings, paragraphs = (now - then for now, then in zip(self._landmarks(), element.landmarks))
+        titles, headings, paragraphs = (now - then for now, then in zip(self._landmarks, element.landmarks))
         if element.region != self._open[-1].region:
-            heads_article = headings and "header" in self._regions[element.region].labels and self._is_in_content()
+            heads_article = headings and "header" in self._regions[element.region].labels and element.is_content
             has_swallowed = end_tag != element.name and (titles if element.is_aside else headings or paragraphs)
             if heads_article or has_swallowed or titles and paragraphs > 1:
                 self._doubt(element.region)
@@ -227,9 +234,7 @@ class _Reader:
         labels = self._regions[region].labels
         labels[:] = [label + DOUBTFUL if label in FURNITURE_WORDS else label for label in labels]
 
-    def _is_in_content(self) -> bool:
-        return bool(self._depths["article"] or self._depths["main"])
-
+    @property
     def _landmarks(self) -> tuple[int, int, int]:
         return self._seen["h1"], self._seen["heading"], self._seen["p"]
 
@@ -243,7 +248,8 @@ def _declarations(name: str, attributes: str) -> tuple[bool, int, list[str]]:
     if values and name in REGIONS:
         for label in " ".join(values.get(key, "") for key in ("class", "id", "role")).split():
             words = {part.lower() for part in _NAME_PART.findall(label)}
-            doubt = DOUBTFUL if words - FURNITURE_WORDS - PLACING_WORDS else ""
+            is_advert = words & ADVERT_WORDS and not words & DESCRIBING_WORDS
+            doubt = "" if is_advert or not words - FURNITURE_WORDS - PLACING_WORDS else DOUBTFUL
             labels += [word + doubt for word in words & FURNITURE_WORDS] or words
     is_hidden = name in TEXTLESS or "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
     return is_hidden, claim, labels

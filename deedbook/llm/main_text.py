@@ -39,6 +39,7 @@ from deedbook.llm.words import per_text
 from deedbook.operators.lineage import materialize
 
 INLINE = "#inline"
+_MARKS = ("article", "main")
 _KINDS = {
     **dict.fromkeys([*BLOCKS, LINK_TEXT], 0.2),
     **dict.fromkeys(["a", "li", "td"], 0.6),
@@ -153,7 +154,7 @@ def _marked_text(page: Page) -> str:
 
 def _kind(token: Token) -> str:
     name = token.kind.lstrip("/")
-    return "div" if name in ("article", "main") else name if name in _KINDS else INLINE
+    return "div" if name in _MARKS else name if name in _KINDS else INLINE
 
 
 def _blocks(page: Page, worth: list[float]) -> Iterator[tuple[str, range]]:
@@ -219,5 +220,5 @@ def _labels_around(page: Page, regions: Iterable[int]) -> set[str]:
 def _kind_votes(weights: Weights, page: Page, is_content: list[bool]) -> Iterator[tuple[str, bool, int]]:
     worth = weights.worth(page)
     for token, is_article in zip(page.tokens, is_content):
-        if worth[token.region]:
+        if worth[token.region] and token.kind.lstrip("/") not in _MARKS:
             yield _kind(token), is_article, token.words if token.kind in (TEXT, LINK_TEXT) else 1

@@ -38,6 +38,7 @@ CASES = {
     "<article><b><p>Bold</b> and plain</p></article>": "Bold and plain",
     "<article><p>Cut off in a <a href='x": "Cut off in a",
     f"<p>&#{'0' * 5000}65; &#000000000; &#x{'0' * 5000}42;": "A \ufffd B",
+    "<article class=has-ads><p>One<div id=div-gpt-ad-300x250>Buy now</div><p>Two</article>": "One\n\nTwo",
     "<div class=ad>Nothing but an advert</div>": "",
     "<article><p>Body</article><div class=comments><h3>Comments</h3><p>Cut off in a long comment": "Body",
 }
@@ -52,6 +53,7 @@ LOOKALIKES = {
     "<article><p>One<section id=related-work><h2>Two</h2><p>Three</section></article>": "One\n\nTwo\n\nThree",
     "<article><table><tr class=header><th>Year<tr><td>2020</table></article>": "Year\n\n2020",
     "<article><pre>x = 1 <span class=hljs-comment># one</span></pre></article>": "x = 1 # one",
+    "<div class=post><header><h1>A long title</h1></header><p>Its short body</div>": "A long title\n\nIts short body",
     "<header><h1>Site</h1></header><article><header><h1>Title</h1></header><p>Body</article>": "Title\n\nBody",
 }
 
