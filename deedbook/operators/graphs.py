@@ -1,10 +1,16 @@
 """Chains of parents and groups of linked rows, in a number of passes that grows with the logarithm of their length."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deedbook.functions.union_find import unite
 from deedbook.operators.groups import skew_join
-from deedbook.operators.lineage import materialize_and_measure, union_all
+from deedbook.operators.lineage import materialize, materialize_and_measure, union_all
+from deedbook.session import task_rows
 
 
 def trace_roots(nodes: DataFrame) -> DataFrame:
@@ -60,16 +66,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The lowest nodes themselves are not listed. This is the alternating large-star and small-star algorithm of
     Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Neighbourhoods are only ever
-    aggregated to their minimum, so a node with millions of neighbours is never gathered in one task.
+    aggregated to their minimum, so a node with millions of neighbours is never gathered in one task. Once so few edges
+    are left that one task may take them all, it does the remaining passes without a shuffle.
     """
     edges = edges.where("node <> neighbour").selectExpr(
         "greatest(node, neighbour) AS node", "least(node, neighbour) AS neighbour", "true AS moved"
     )
     while True:
         edges = edges.groupBy("node", "neighbour").agg(F.bool_or("moved").alias("moved"))
-        edges, moved = materialize_and_measure(edges, "count_if(moved)")
+        edges, count, moved = materialize_and_measure(edges, "count(*)", "count_if(moved)")
+        stars = edges.selectExpr("node", "neighbour AS component")
         if not moved:
-            return edges.selectExpr("node", "neighbour AS component")
+            return stars
+        if count <= task_rows(edges.sparkSession):
+            return materialize(stars.coalesce(1).mapInArrow(_contract, stars.schema))
         onward = _lowest_neighbours(edges).withColumnRenamed("node", "neighbour")
         jumped = skew_join(edges, onward, "neighbour").selectExpr(
             "node", "coalesce(lowest, neighbour) AS neighbour", "lowest IS NOT NULL AS moved"
@@ -81,5 +91,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
 
 
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    edges = pa.concat_batches(list(batches))
+    nodes, ends = np.unique([column.to_numpy(zero_copy_only=False) for column in edges.columns], return_inverse=True)
+    lowest = nodes[unite(np.arange(len(nodes)), *ends)]
+    yield pa.record_batch([nodes, lowest], edges.schema).filter(nodes != lowest)
+
+
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("neighbour").alias("lowest"))

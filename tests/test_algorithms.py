@@ -29,12 +29,13 @@ def test_roots_of_a_long_chain_beside_circles_and_strays(spark):
     assert_same_rows(traced, [{"node": node, "root": 0, "depth": node} for node in range(100)])
 
 
-def test_components_of_a_shuffled_path_and_a_hub(spark):
+def test_components_of_a_shuffled_path_and_a_hub(spark, strained):
     path = random.Random(0).sample(range(200), 200)
     edges = [*zip(path, path[1:]), *((2000, node) for node in range(1000, 1300)), (7000, 7000)]
     expected = dict.fromkeys(range(1, 200), 0) | dict.fromkeys([*range(1001, 1300), 2000], 1000)
-    components = connected_components(frame(spark, edges, "node", "neighbour")).collect()
-    assert sorted(map(tuple, components)) == sorted(expected.items())
+    for session in (spark, strained):
+        components = connected_components(frame(session, edges, "node", "neighbour")).collect()
+        assert sorted(map(tuple, components)) == sorted(expected.items())
 
 
 def test_chains_of_new_documents_end_at_the_length_limit_and_fall_with_their_root(spark, tmp_path):
