@@ -16,20 +16,21 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.functions.sql import exprs
+from deedbook.functions.union_find import unite
 from deedbook.llm.corpus import possibly_among
-from deedbook.llm.shingles import ShingleSets, Shingling, merge_linked, unite
+from deedbook.llm.shingles import ShingleSets, Shingling, merge_linked
 from deedbook.llm.words import offsets, per_text
 from deedbook.operators.graphs import connected_components
 from deedbook.operators.groups import first_per_group, skew_join
 from deedbook.operators.lineage import materialize, materialize_and_measure, union_all
 
 BLOCK_BYTES = 4 << 20
-# However short its texts, a neighbourhood of more than these is a crowd, and a block of one holds about these at most.
-_CROWD_TEXTS, _BLOCK_TEXTS = 256, 1024
+# However short its texts, a block holds about this many at most, which bounds its pairs.
+_BLOCK_TEXTS = 1024
 # The anchors of a crowd add up to about this fraction of a block.
 _ANCHOR_SHARE = 16
 _PAIRS_AT_ONCE = 1 << 19
@@ -66,7 +67,7 @@ class SetLinker:
         crowded, count = materialize_and_measure(skew_join(crowded, divided, "area", "left_semi"), "count(*)")
         if not count:
             return classes
-        doubtful = crowded.drop("area").join(self._split_by_rare_shingles(self._held_shingles(crowded)), "node")
+        doubtful = crowded.drop("area").join(self._split_by_rare_shingles(self._hashed(crowded)), "node")
         cores = doubtful.groupBy("area", "component").count().groupBy("area")
         cores = cores.agg(F.expr("max(struct(count, component)).component AS core"))
         tiles = self._tiles(skew_join(doubtful, cores, "area").selectExpr("*", "component = core AS in_core"))
@@ -82,8 +83,9 @@ class SetLinker:
         whole = texts.where("parts = 1").withColumns(dict.fromkeys(["block", "low_block", "high_block"], F.lit(0)))
         if not crowds:
             return self._count(whole)
-        held = self._held_shingles(crowded := texts.where("parts > 1").drop("area"))
-        doubtful = crowded.join(materialize(self._near_consensus(held, self._split_by_rare_shingles(held))), "node")
+        hashed = self._hashed(crowded := texts.where("parts > 1").drop("area"))
+        members = materialize(hashed.join(self._split_by_rare_shingles(hashed), "node"))
+        doubtful = materialize(crowded.join(self._near_consensus(members), "node"))
         cores = doubtful.where("in_core").groupBy("area").agg(*exprs("min(node) AS neighbour", "sum(copies) AS rows"))
         sure = skew_join(doubtful.where("in_core"), cores, "area")
         sure = sure.selectExpr("node", "neighbour", "rows - copies AS links")
@@ -99,26 +101,25 @@ class SetLinker:
         wanted = skew_join(possibly_among(contents, "text_key", members), members, "text_key", "inner")
         once = first_per_group(wanted, ["node"], "node")
         texts = materialize(once.selectExpr("*", "octet_length(text) AS bytes", "node AS component"))
-        areas = texts.groupBy("area").agg(F.expr(f"{self._blocks(_CROWD_TEXTS)} AS parts"))
+        areas = texts.groupBy("area").agg(self._blocks("parts"))
         areas, crowds = materialize_and_measure(areas, "count_if(parts > 1)")
         return skew_join(texts, areas.where("parts > 1"), "area").fillna({"parts": 1}), crowds
 
-    def _blocks(self, texts_each: int, condition: str = "true") -> str:
-        weight = f"IF({condition}, greatest(bytes, {self.block_bytes // texts_each}), 0)"
-        return f"ceil(sum({weight}) / {self.block_bytes})"
+    def _blocks(self, name: str, condition: str = "true") -> Column:
+        weight = f"IF({condition}, greatest(bytes, {self.block_bytes // _BLOCK_TEXTS}), 0)"
+        return F.expr(f"ceil(sum({weight}) / {self.block_bytes}) AS {name}")
 
-    def _held_shingles(self, texts: DataFrame) -> DataFrame:
+    def _hashed(self, texts: DataFrame) -> DataFrame:
         hashes = per_text("text", "array<long>", lambda: self._hashes)
-        hashed = materialize(texts.select("node", "component", hashes.alias("hashes")))
-        return hashed.selectExpr("node", "component", "bigint(size(hashes)) AS size", "explode(hashes) AS shingle")
+        return materialize(texts.select("node", "component", hashes.alias("hashes")))
 
-    def _split_by_rare_shingles(self, held: DataFrame) -> DataFrame:
+    def _split_by_rare_shingles(self, hashed: DataFrame) -> DataFrame:
         """The ``area`` of each ``node`` in smaller neighbourhoods that hold all links between different components.
 
         Rank each text's shingles from the commonest on. Two texts have no more in common than the rank of their rarest
         common shingle, so only shingles whose rank reaches the least overlap of a link need to be looked at.
         """
-        part, whole = self._ratio
+        (part, whole), held = self._ratio, _each_shingle(hashed)
         holders = held.groupBy("shingle").agg(*exprs("count(*) AS holders", "min(size) AS smallest"))
         ranked = skew_join(held, holders.where("holders > 1"), "shingle", "inner").selectExpr(
             "*", "bigint(row_number() OVER (PARTITION BY node ORDER BY holders DESC, shingle)) AS rank"
@@ -129,14 +130,13 @@ class SetLinker:
         mixed = rare.groupBy("shingle").agg(*summary).where("is_mixed")
         return _neighbourhoods(skew_join(rare, mixed, "shingle", "inner"))
 
-    def _near_consensus(self, held: DataFrame, members: DataFrame) -> DataFrame:
+    def _near_consensus(self, members: DataFrame) -> DataFrame:
         """The members with ``in_core``, judged by the consensus: the shingles that most texts of the area have.
 
         At the threshold ``t``, two sets are linked if they differ in at most ``(1 - t) / (1 + t)`` of their summed
         sizes. By the triangle inequality they do if each differs from the consensus in at most that share of its own.
         """
-        (part, whole), cell = self._ratio, ["area", "shingle"]
-        held = held.join(members, "node")
+        (part, whole), held, cell = self._ratio, _each_shingle(members), ["area", "shingle"]
         votes = skew_join(held.groupBy(cell).count(), members.groupBy("area").agg(F.expr("count(*) AS texts")), "area")
         consensus = materialize(votes.where("2 * count > texts").selectExpr(*cell, "true AS is_agreed"))
         agreements = skew_join(held, consensus, cell).groupBy("node", "area", "size")
@@ -147,8 +147,7 @@ class SetLinker:
 
     def _tiles(self, texts: DataFrame) -> DataFrame:
         """Each text once for every pair of blocks in which it has to be compared. The core's blocks are negative."""
-        sides = {"inside": "in_core", "outside": "NOT in_core"}
-        blocks = exprs(*(f"{self._blocks(_BLOCK_TEXTS, condition)} AS {side}" for side, condition in sides.items()))
+        blocks = self._blocks("inside", "in_core"), self._blocks("outside", "NOT in_core")
         areas = texts.groupBy("area").agg(*blocks).where("outside > 0")
         block = "IF(in_core, -1 - pmod(xxhash64(node), inside), pmod(xxhash64(node), outside))"
         blocked = skew_join(texts, areas, "area", "inner").selectExpr("*", f"{block} AS block")
@@ -177,6 +176,10 @@ def _neighbourhoods(candidates: DataFrame) -> DataFrame:
     return led.union(led.selectExpr("area AS node", "area").distinct())
 
 
+def _each_shingle(hashed: DataFrame) -> DataFrame:
+    return hashed.selectExpr("* EXCEPT (hashes)", "bigint(size(hashes)) AS size", "explode(hashes) AS shingle")
+
+
 def _are_linked(sets: ShingleSets, ratio: tuple[int, int], left: np.ndarray, right: np.ndarray) -> np.ndarray:
     (part, whole), common = ratio, sets.overlaps(left, right)
     return (whole * common >= part * (sets.sizes[left, None] + sets.sizes[right] - common)) & (left[:, None] != right)
