@@ -10,9 +10,7 @@ nearly every query has and which weigh little, enter its block's bound as one co
 blocks of its rarer terms, however many entries there are.
 """
 
-from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
-from itertools import accumulate, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -27,14 +25,15 @@ BLOCK_ENTRIES = 4
 _COMMON_SHARE = 0.55
 _BOUND_CELLS = 1 << 20
 # Sums of weights are rounded, and a bound must never fall short of the score that it bounds.
-_ROUNDING = 1e-9
+_ROUNDING, _PIVOT_SLACK = 1e-9, 1e-6
+_DONE = 0xFFFFFFFF
 
 
 class Index(NamedTuple):
-    """Term ``t`` owns postings ``posting_bounds[t]:posting_bounds[t + 1]``, and likewise its blocks."""
+    """Postings are sorted numbers ``term << 32 | entry``. Bounds say where a term's postings and blocks begin."""
 
+    postings: np.ndarray
     posting_bounds: np.ndarray
-    entries: np.ndarray
     weights: np.ndarray
     term_maxima: np.ndarray
     block_bounds: np.ndarray
@@ -58,9 +57,9 @@ def build_index(terms: np.ndarray, lengths: np.ndarray, collection: Statistics,
     ``terms`` holds the entries' term numbers end to end. Scores do not depend on which entries share an index.
     """
     count, holders, vocabulary_size = len(lengths), collection.holders, len(collection.holders)
-    keys = terms.astype(np.int64) * count + np.repeat(np.arange(count), lengths)
+    keys = terms.astype(np.int64) << 32 | np.repeat(np.arange(count), lengths)
     postings, frequencies = np.unique(keys, return_counts=True)
-    terms, entries = np.divmod(postings, count)
+    terms, entries = np.divmod(postings, 1 << 32)
     rarity = np.log1p((collection.entries - holders + 0.5) / (holders + 0.5))
     damping = K1 * (1 - B + B * lengths / collection.mean_length)
     weights = rarity[terms] * frequencies * (K1 + 1) / (frequencies + damping[entries])
@@ -77,7 +76,7 @@ def build_index(terms: np.ndarray, lengths: np.ndarray, collection: Statistics,
     bounds = offsets(np.bincount(rare_terms[firsts], minlength=vocabulary_size))
     maxima = np.maximum.reduceat(weights[is_rare], firsts)
     starts = offsets(np.bincount(terms, minlength=vocabulary_size))
-    return Index(starts, entries, weights, term_maxima, bounds, blocks[firsts], maxima, common, threshold)
+    return Index(postings, starts, weights, term_maxima, bounds, blocks[firsts], maxima, common, threshold)
 
 
 def search(index: Index, queries: np.ndarray, terms: np.ndarray) -> Iterator[tuple[int, int, float]]:
@@ -92,30 +91,34 @@ def search(index: Index, queries: np.ndarray, terms: np.ndarray) -> Iterator[tup
         cells = ranges(index.block_bounds[terms[own]], spread[own])
         touched, which = np.unique_inverse(np.repeat(queries[own], spread[own]) << 32 | index.blocks[cells])
         ceilings = np.bincount(which, index.block_maxima[cells]) + index.common_weights[touched & 0xFFFFFFFF]
-        hopeful, blocks = np.divmod(touched[ceilings >= threshold], 1 << 32)
-        for first, count in zip(*runs(hopeful)):
-            query, live_blocks = int(hopeful[first]), blocks[first : first + count].tolist()
-            for entry, score in _wand(index, terms[bounds[query] : bounds[query + 1]], live_blocks, threshold):
-                yield query, entry, score
-
-
-def _wand(index: Index, terms: np.ndarray, live_blocks: list[int], threshold: float) -> Iterator[tuple[int, float]]:
-    """One query's cursors, as ``(entry, posting, end, term maximum)``, skipping all but the live blocks."""
-    entries, weights = memoryview(index.entries), memoryview(index.weights)
-    starts, ends = index.posting_bounds[terms], index.posting_bounds[terms + 1]
-    cursors = list(zip(repeat(0), starts.tolist(), ends.tolist(), index.term_maxima[terms].tolist()))
-    target = 0
-    while (live := bisect_left(live_blocks, target // BLOCK_ENTRIES)) < len(live_blocks):
-        target = max(target, live_blocks[live] * BLOCK_ENTRIES)
-        moved = ((bisect_left(entries, target, at, end), end, most) for _, at, end, most in cursors)
-        cursors = sorted((entries[at], at, end, most) for at, end, most in moved if at < end)
-        pivot = bisect_left(list(accumulate(most for *_, most in cursors)), threshold)
-        if pivot == len(cursors):
-            return
-        if cursors[pivot][0] > target:
-            target = cursors[pivot][0]
-            continue
-        aligned = cursors[: bisect_right(cursors, (target + 1,))]
-        if (score := sum(weights[at] for _, at, _, _ in aligned)) >= threshold:
-            yield target, score
-        target += 1
+        yield from _wand(index, queries[own], terms[own], touched[ceilings >= threshold], threshold)
+
+
+def _wand(
+    index: Index, queries: np.ndarray, terms: np.ndarray, live_blocks: np.ndarray, threshold: float
+) -> Iterator[tuple[int, int, float]]:
+    """Move the cursors of all queries in step, one for each query and term, skipping all but the live blocks."""
+    targets, live_blocks = np.zeros(queries.max(initial=0) + 1, np.int64), np.append(live_blocks, 1 << 62)
+    active, at = queries[runs(queries)[0]], index.posting_bounds[terms]
+    while len(active):
+        next_live = live_blocks.searchsorted(active << 32 | targets[active] // BLOCK_ENTRIES)
+        holders, blocks = np.divmod(live_blocks[next_live], 1 << 32)
+        targets[active] = np.where(holders == active, np.maximum(targets[active], blocks * BLOCK_ENTRIES), _DONE)
+        goes_on = targets[queries] < _DONE
+        queries, terms, at = queries[goes_on], terms[goes_on], at[goes_on]
+        sought = terms << 32 | targets[queries]
+        is_behind = index.postings.take(at, mode="clip") < sought
+        at[is_behind] = index.postings.searchsorted(sought[is_behind])
+        goes_on = at < index.posting_bounds[terms + 1]
+        queries, terms, at = queries[goes_on], terms[goes_on], at[goes_on]
+        entries = index.postings[at] & 0xFFFFFFFF
+
+        # The pivot is the first entry at which the maxima of the cursors up to there reach the threshold.
+        by_entry, (firsts, counts) = np.argsort(queries << 32 | entries), runs(queries)
+        reach, active = np.append(0, index.term_maxima[terms[by_entry]].cumsum()), queries[firsts]
+        needed = np.maximum(reach.searchsorted(reach[firsts] + threshold - _PIVOT_SLACK) - firsts, 1)
+        pivots = np.where(needed <= counts, entries[by_entry[firsts + np.minimum(needed, counts) - 1]], _DONE)
+        scores = np.add.reduceat(index.weights[at] * (entries == targets[queries]), firsts)
+        hits = scores >= threshold
+        yield from zip(active[hits].tolist(), targets[active[hits]].tolist(), scores[hits].tolist())
+        targets[active] = np.maximum(pivots, targets[active] + 1)

@@ -169,19 +169,20 @@ def _match(items: _Items, min_overlap: float, texts: pa.Array) -> list[list[tupl
     best = [{} for _ in range(len(texts))]
     for passage, entry, score in bm25.search(items.index, queries[terms >= 0], terms[terms >= 0]):
         doc, item = docs[passage], int(items.entry_items[entry])
-        first, middle, last = items.words.bounds[2 * item : 2 * item + 3]
+        first, middle, last = items.words.bounds[2 * item : 2 * item + 3].tolist()
         begin = max(starts[passage] - (last - first), words.bounds[doc])
         end = min(starts[passage] + lengths[passage] + (last - first), words.bounds[doc + 1])
-        is_shared = _shared_words(items.words.ids[first:last].tolist(), words.ids[begin:end].tolist())
-        overlaps = [part.sum() / max(len(part), 1) for part in np.split(is_shared, [middle - first])]
-        if max(overlaps) >= min_overlap and is_shared.sum() >= min(MIN_SHARED_WORDS, len(is_shared)):
-            best[doc][item] = max(best[doc].get(item, ()), (is_shared.sum(), round(score, 6), *overlaps))
+        shared = _shared_words(items.words.ids[first:last].tolist(), words.ids[begin:end].tolist())
+        asked = sum(place < middle - first for place in shared)
+        overlaps = asked / max(middle - first, 1), (len(shared) - asked) / max(last - middle, 1)
+        if max(overlaps) >= min_overlap and len(shared) >= min(MIN_SHARED_WORDS, last - first):
+            best[doc][item] = max(best[doc].get(item, ()), (len(shared), round(score, 6), *overlaps))
     return [[(items.item_ids[item], *found[item][1:]) for item in sorted(found)] for found in best]
 
 
-def _shared_words(item: list[int], context: list[int]) -> np.ndarray:
-    """For each word of the item, whether it lies in an n-gram that the context has too."""
+def _shared_words(item: list[int], context: list[int]) -> set[int]:
+    """The places of the item's words that lie in an n-gram which the context has too."""
     n = min(NGRAM, len(item))
-    present = set(zip(*(context[offset:] for offset in range(n))))
-    hits = [ngram in present for ngram in zip(*(item[offset:] for offset in range(n)))]
-    return np.convolve(hits, np.ones(n)) > 0
+    ngrams = list(zip(*(item[offset:] for offset in range(n))))
+    common = set(ngrams).intersection(zip(*(context[offset:] for offset in range(n))))
+    return {start + offset for start, ngram in enumerate(ngrams) if ngram in common for offset in range(n)}
