@@ -8,7 +8,8 @@ both begin a pre-token (a word, number or run of marks), and which is clear of b
 Such a splice is exact. The model never merges across pre-tokens, and the pre-tokenizer scans from left to right
 without looking back, so two scans that begin a pre-token at one place agree from there on. The first chunk starts
 in step with the whole text, and each boundary hands that on to the next. If an overlap has no stable boundary, as
-inside one endless word, the text is cut again with wider overlaps.
+inside one endless word, only its two chunks are encoded again with a wider one. Only a word that is longer than a whole
+chunk has its text cut anew, into longer chunks.
 """
 
 import json
@@ -21,7 +22,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Encoding, Tokenizer
 
@@ -31,6 +32,7 @@ from deedbook.llm.words import offsets, per_text, split_words
 from deedbook.operators.groups import first_per_group
 from deedbook.operators.lineage import materialize, materialize_and_measure, union_all
 
+_CHUNK = ["text_key", "place"]
 _WIDENING = 8
 _LOOKAHEAD_CHARS = 4
 _VOCABULARY_BYTES = 16 << 20
@@ -57,7 +59,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, chunk_chars: int = 32768,
 
     Returns one row for each row of ``docs``: ``doc_id``, ``n_bytes`` in UTF-8, ``n_tokens``, and ``n_chunks`` that
     were spliced. A text of at most ``chunk_chars`` is a single chunk and is counted where it is read. The file's
-    truncation and padding are ignored. A null text counts as empty, and ids may be null or repeated.
+    truncation and padding are ignored. A null text counts as empty, and ids may be null or repeated. Other columns
+    are ignored, and an empty table gives no rows.
     """
     if not 0 < 2 * overlap <= chunk_chars:
         raise ValueError("The overlap must be positive and at most half a chunk.")
@@ -67,25 +70,35 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, chunk_chars: int = 32768,
     is_long = (F.col("n_bytes") > chunk_chars) & (F.char_length("text") > chunk_chars)
     count = per_text("text", "long", partial(_start_counting, definition), _VOCABULARY_BYTES)
     single = rows.where(~is_long).withColumns({"n_tokens": count, "n_chunks": F.lit(1).cast("long")})
-    long_rows = rows.where(is_long).withColumn("text_key", text_key())
+    long_rows = materialize(rows.where(is_long).withColumn("text_key", text_key()))
     counts = _count_long_texts(long_rows.select("text_key", "text"), definition, chunk_chars, overlap)
     spliced = long_rows.drop("text").join(counts, "text_key", "left")
     return union_all(part.select("doc_id", "n_bytes", "n_tokens", "n_chunks") for part in (single, spliced))
 
 
 def _count_long_texts(texts: DataFrame, definition: Broadcast, chunk_chars: int, overlap: int) -> DataFrame:
-    counted, pending = [], texts
+    def summary(column: str, width: int) -> Column:
+        return per_text(column, _SUMMARY, partial(_start_summarizing, definition, chunk_chars, width))
+
+    chunks = materialize(_chunks(texts, chunk_chars, overlap).withColumn("own", summary("chunk", overlap)))
+    following = chunks.selectExpr("text_key", "place - 1 AS place", "chunk AS next_chunk", "own AS next")
+    seams, spliced = chunks.join(following, _CHUNK, "left"), []
     while True:
-        summary = per_text("chunk", _SUMMARY, partial(_start_summarizing, definition, chunk_chars, overlap))
-        encoded = _chunks(pending, chunk_chars, overlap).withColumn("summary", summary)
-        spliced = _splice(materialize(encoded.select("text_key", "place", "summary.*")))
-        counts, unaligned = materialize_and_measure(spliced, "count_if(NOT aligned)")
-        counted.append(counts.where("aligned"))
-        if not unaligned:
-            return union_all(counted)
-        pending = texts.join(counts.where("NOT aligned"), "text_key", "left_semi")
-        overlap *= _WIDENING
-        chunk_chars = max(chunk_chars, 2 * overlap)
+        gains, failures = materialize_and_measure(_splice(seams), "count_if(gained IS NULL)")
+        spliced.append(gains.where("gained IS NOT NULL"))
+        failed = gains.where("gained IS NULL").select(_CHUNK)
+        if not failures or overlap == chunk_chars:
+            break
+        overlap = min(overlap * _WIDENING, chunk_chars)
+        longer = F.expr(f"concat(left(chunk, {chunk_chars}), left(next_chunk, {overlap}))")
+        widened = failed.join(chunks, _CHUNK).join(following, _CHUNK).withColumn("chunk", longer)
+        seams = widened.withColumn("own", summary("chunk", overlap)).withColumn("next", summary("next_chunk", overlap))
+    counts = union_all(spliced).groupBy("text_key").agg(*exprs("sum(gained) AS n_tokens", "count(*) AS n_chunks"))
+    if not failures:
+        return counts
+    unaligned = texts.join(failed, "text_key", "left_semi")
+    recounted = _count_long_texts(unaligned, definition, chunk_chars * _WIDENING, chunk_chars * _WIDENING // 2)
+    return counts.join(failed, "text_key", "left_anti").union(recounted)
 
 
 def _chunks(texts: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:
@@ -95,19 +108,18 @@ def _chunks(texts: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:
     chunks = cut.selectExpr("text_key", f"posexplode({extended}) AS (place, chunk)")
     # A last part that fits into the overlap is already whole in the chunk before it.
     needed = chunks.where(f"place = 0 OR char_length(chunk) > {overlap}")
-    return first_per_group(needed, ["text_key", "place"], "place")
+    return first_per_group(needed, _CHUNK, "place")
 
 
-def _splice(chunks: DataFrame) -> DataFrame:
-    """Add up the tokens between boundaries. ``head`` and ``tail`` map a boundary to the tokens before it."""
-    following = chunks.selectExpr("text_key", "place - 1 AS place", "head AS next_head")
-    seams = chunks.join(following, ["text_key", "place"], "left").selectExpr(
-        "text_key",
-        "array_min(array_intersect(map_keys(tail), map_keys(next_head))) AS boundary",
-        "IF(next_head IS NULL, n_tokens, tail[boundary] - next_head[boundary]) AS gained",
-    )
-    return seams.groupBy("text_key").agg(
-        *exprs("sum(gained) AS n_tokens", "count(*) AS n_chunks", "count(gained) = count(*) AS aligned")
+def _splice(seams: DataFrame) -> DataFrame:
+    """What each chunk adds to the count, or null if it does not align with the next.
+
+    ``head`` and ``tail`` map a boundary to the tokens before it.
+    """
+    return seams.selectExpr(
+        *_CHUNK,
+        "array_min(array_intersect(map_keys(own.tail), map_keys(next.head))) AS boundary",
+        "IF(next IS NULL, own.n_tokens, own.tail[boundary] - next.head[boundary]) AS gained",
     )
 
 

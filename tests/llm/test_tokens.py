@@ -18,6 +18,7 @@ from deedbook.llm.corpus import tokenizer_file
 from deedbook.llm.token_counts import count_tokens
 from tests.llm import corpora
 from tests.llm.corpora import ODD_TEXTS, bag, frame, prose
+from tests.support.scans import intermediate_tables
 
 # Pieces whose tokens depend on their neighbours: contractions, special tokens, combining marks, runs of white space.
 TRICKY = [
@@ -66,11 +67,13 @@ def test_spliced_counts_equal_those_of_whole_texts(strained, name):
 
 
 @pytest.mark.scenario
-def test_only_a_text_that_fails_to_align_gets_wider_overlaps(spark):
-    rows = [(1, "word " * 2000), (2, "word " * 190 + "x" * 200 + " word" * 1770)]
-    counted = count_tokens(frame(spark, rows), tokenizer_file(jobs.WORD_TOKENIZER), chunk_chars=200, overlap=64)
-    tokens = [len(library_ids(text, jobs.WORD_TOKENIZER)) for _, text in rows]
-    assert sorted(counted.collect()) == [(1, 10_000, tokens[0], 50), (2, 10_000, tokens[1], 10)]
+def test_only_a_seam_that_fails_to_align_gets_a_wider_overlap(spark):
+    rows = [(size, "word " * 190 + "x" * size + " word" * (1810 - size // 5)) for size in (0, 200, 700)]
+    with intermediate_tables(spark) as written:
+        counted = count_tokens(frame(spark, rows), tokenizer_file(jobs.WORD_TOKENIZER), 200, overlap=64).collect()
+    expected = [(size, 10_000, len(library_ids(text, jobs.WORD_TOKENIZER))) for size, text in rows]
+    assert sorted(counted) == [(*row, n_chunks) for row, n_chunks in zip(expected, [50, 50, 6])]
+    assert sorted(table.rows for table in written if "gained" in table.columns) == [5, 6, 150]
 
 
 @settings(max_examples=500, deadline=None)
