@@ -23,17 +23,15 @@ K1, B = 1.2, 0.75
 BLOCK_ENTRIES = 4
 # The share of the threshold that the terms of an entry which count as common may add up to.
 _COMMON_SHARE = 0.55
-_BOUND_CELLS = 1 << 20
+_BOUND_CELLS = 1 << 17
 # Sums of weights are rounded, and a bound must never fall short of the score that it bounds.
 _ROUNDING, _PIVOT_SLACK = 1e-9, 1e-6
-_DONE = 0xFFFFFFFF
 
 
 class Index(NamedTuple):
-    """Postings are sorted numbers ``term << 32 | entry``. Bounds say where a term's postings and blocks begin."""
+    """Postings are sorted numbers ``term << 32 | entry``, then a sentinel. ``block_bounds`` is by term."""
 
     postings: np.ndarray
-    posting_bounds: np.ndarray
     weights: np.ndarray
     term_maxima: np.ndarray
     block_bounds: np.ndarray
@@ -75,8 +73,7 @@ def build_index(terms: np.ndarray, lengths: np.ndarray, collection: Statistics,
     firsts, _ = runs(rare_terms, blocks)
     bounds = offsets(np.bincount(rare_terms[firsts], minlength=vocabulary_size))
     maxima = np.maximum.reduceat(weights[is_rare], firsts)
-    starts = offsets(np.bincount(terms, minlength=vocabulary_size))
-    return Index(postings, starts, weights, term_maxima, bounds, blocks[firsts], maxima, common, threshold)
+    return Index(np.append(postings, 1 << 62), weights, term_maxima, bounds, blocks[firsts], maxima, common, threshold)
 
 
 def search(index: Index, queries: np.ndarray, terms: np.ndarray) -> Iterator[tuple[int, int, float]]:
@@ -91,34 +88,31 @@ def search(index: Index, queries: np.ndarray, terms: np.ndarray) -> Iterator[tup
         cells = ranges(index.block_bounds[terms[own]], spread[own])
         touched, which = np.unique_inverse(np.repeat(queries[own], spread[own]) << 32 | index.blocks[cells])
         ceilings = np.bincount(which, index.block_maxima[cells]) + index.common_weights[touched & 0xFFFFFFFF]
-        yield from _wand(index, queries[own], terms[own], touched[ceilings >= threshold], threshold)
+        hopeful, blocks = np.divmod(touched[ceilings >= threshold], 1 << 32)
+        cursors = np.diff(bounds)[hopeful]
+        for live in portions(cursors, _BOUND_CELLS):
+            visits = np.repeat(np.arange(live.stop - live.start), cursors[live])
+            found = _wand(index, visits, terms[ranges(bounds[hopeful[live]], cursors[live])], blocks[live], threshold)
+            yield from ((int(hopeful[live.start + visit]), entry, score) for visit, entry, score in found)
 
 
 def _wand(
-    index: Index, queries: np.ndarray, terms: np.ndarray, live_blocks: np.ndarray, threshold: float
+    index: Index, visits: np.ndarray, terms: np.ndarray, blocks: np.ndarray, threshold: float
 ) -> Iterator[tuple[int, int, float]]:
-    """Move the cursors of all queries in step, one for each query and term, skipping all but the live blocks."""
-    targets, live_blocks = np.zeros(queries.max(initial=0) + 1, np.int64), np.append(live_blocks, 1 << 62)
-    active, at = queries[runs(queries)[0]], index.posting_bounds[terms]
-    while len(active):
-        next_live = live_blocks.searchsorted(active << 32 | targets[active] // BLOCK_ENTRIES)
-        holders, blocks = np.divmod(live_blocks[next_live], 1 << 32)
-        targets[active] = np.where(holders == active, np.maximum(targets[active], blocks * BLOCK_ENTRIES), _DONE)
-        goes_on = targets[queries] < _DONE
-        queries, terms, at = queries[goes_on], terms[goes_on], at[goes_on]
-        sought = terms << 32 | targets[queries]
-        is_behind = index.postings.take(at, mode="clip") < sought
-        at[is_behind] = index.postings.searchsorted(sought[is_behind])
-        goes_on = at < index.posting_bounds[terms + 1]
-        queries, terms, at = queries[goes_on], terms[goes_on], at[goes_on]
-        entries = index.postings[at] & 0xFFFFFFFF
+    """Move many queries through one block each, in step. Every such visit has a cursor for each of its terms."""
+    targets, ends = blocks * BLOCK_ENTRIES, (blocks + 1) * BLOCK_ENTRIES
+    while len(visits):
+        at = index.postings.searchsorted(terms << 32 | targets[visits])
+        entries = index.postings[at] - (terms << 32)
+        is_inside = entries < ends[visits]
+        visits, terms, at, entries = visits[is_inside], terms[is_inside], at[is_inside], entries[is_inside]
 
         # The pivot is the first entry at which the maxima of the cursors up to there reach the threshold.
-        by_entry, (firsts, counts) = np.argsort(queries << 32 | entries), runs(queries)
-        reach, active = np.append(0, index.term_maxima[terms[by_entry]].cumsum()), queries[firsts]
+        by_entry, (firsts, counts) = np.argsort(visits << 32 | entries), runs(visits)
+        reach, active = np.append(0, index.term_maxima[terms[by_entry]].cumsum()), visits[firsts]
         needed = np.maximum(reach.searchsorted(reach[firsts] + threshold - _PIVOT_SLACK) - firsts, 1)
-        pivots = np.where(needed <= counts, entries[by_entry[firsts + np.minimum(needed, counts) - 1]], _DONE)
-        scores = np.add.reduceat(index.weights[at] * (entries == targets[queries]), firsts)
+        pivots = np.where(needed <= counts, entries[by_entry[firsts + np.minimum(needed, counts) - 1]], ends[active])
+        scores = np.add.reduceat(index.weights[at] * (entries == targets[visits]), firsts)
         hits = scores >= threshold
         yield from zip(active[hits].tolist(), targets[active[hits]].tolist(), scores[hits].tolist())
         targets[active] = np.maximum(pivots, targets[active] + 1)
