@@ -106,8 +106,8 @@ class SetLinker:
         return skew_join(texts, areas.where("parts > 1"), "area").fillna({"parts": 1}), crowds
 
     def _blocks(self, name: str, condition: str = "true") -> Column:
-        weight = f"IF({condition}, greatest(bytes, {self.block_bytes // _BLOCK_TEXTS}), 0)"
-        return F.expr(f"ceil(sum({weight}) / {self.block_bytes}) AS {name}")
+        weight = f"least(greatest(bytes, {self.block_bytes // _BLOCK_TEXTS}), {self.block_bytes})"
+        return F.expr(f"ceil(sum(IF({condition}, {weight}, 0)) / {self.block_bytes}) AS {name}")
 
     def _hashed(self, texts: DataFrame) -> DataFrame:
         hashes = per_text("text", "array<long>", lambda: self._hashes)
