@@ -23,11 +23,10 @@ from deedbook.operators.sequences import number_rows, ordered_groups, previous,
 _PASSAGES = "array<struct<level: int, hash: long, weight: double>>"
 _PARSED = f"struct<parts: array<struct<levels: array<int>, text: string>>, wholes: {_PASSAGES}, sentences: {_PASSAGES}>"
 # Parts hold no carriage return, so one can mark the place of a quotation until that is closed up to one empty line.
-_CONTENT = r"""btrim(regexp_replace(
-    array_join(transform(parts, part -> CASE
-        WHEN size(part.levels) > 0 AND btrim(part.text, '\n') = '' OR arrays_overlap(part.levels, linked) THEN '\r'
-        ELSE part.text END), '\n'),
-    '(?<!\n)\n*+\r[\r\n]*+', '\n\n'), '\n')"""
+_MARKED = r"""array_join(transform(parts, part -> CASE
+    WHEN size(part.levels) > 0 AND btrim(part.text, '\n') = '' OR arrays_overlap(part.levels, linked) THEN '\r'
+    ELSE part.text END), '\n')"""
+_CONTENT = rf"array_join(array_remove(transform(split({_MARKED}, '\r'), said -> btrim(said, '\n')), ''), '\n\n')"
 
 
 def link_replies(

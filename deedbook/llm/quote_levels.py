@@ -60,6 +60,7 @@ def split_message(text: str) -> Message:
         elif is_announced or any(is_ruled):
             parts.append(Part([level], ""))
         elif parts and parts[-1].levels:
+            # Adjacent quoted stretches share one list of levels, and so stay or go together.
             parts[-1].levels.append(level)
             parts.append(Part(parts[-1].levels, "\n".join(written)))
         else:
