@@ -16,9 +16,10 @@ _MANIFEST = "tables map<string, struct<parts array<string>, changes array<string
 
 
 def prepare_for_views(warehouse: Warehouse, table: str) -> None:
-    """Give a table's folder of changes an empty file, from which Spark can take the columns before the first change."""
-    no_changes = empty_rows(warehouse.spark, StructType(declared_schema(table).fields + CHANGE_FIELDS))
-    no_changes.write.mode("ignore").parquet(f"{warehouse.folder}/{table}/changes/write=none")
+    """Give a table's parts and changes an empty file each, from which Spark can take the columns before any row."""
+    for kind, more_fields in {"parts": [], "changes": CHANGE_FIELDS}.items():
+        nothing = empty_rows(warehouse.spark, StructType(declared_schema(table).fields + more_fields))
+        nothing.write.mode("ignore").parquet(f"{warehouse.folder}/{table}/{kind}/write=none")
 
 
 def live_query(warehouse: Warehouse, definition: str) -> str:

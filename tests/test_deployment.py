@@ -9,7 +9,7 @@ from deedbook.operators import marts
 from deedbook.operators.presentation import with_code_names
 from deedbook.plans.admin.deployment import deploy_warehouse, live_mart_summary
 from deedbook.plans.admin.seeds import edit_dictionary
-from deedbook.plans.documents.lifecycle import replay_document_requests
+from deedbook.plans.documents.lifecycle import create_documents, replay_document_requests
 from deedbook.plans.registry.exports import export_registry_report
 from deedbook.plans.registry.marts import named_registry
 from deedbook.sources.warehouse import Append, Merge, Tables, Warehouse
@@ -77,6 +77,14 @@ def test_live_marts_show_every_commit_and_nothing_unfinished(spark, tmp_path):
     assert rows_scanned(reader.table("live_mart.contract_status"), "contract_documents") == 4
 
 
+def test_live_marts_may_be_deployed_before_there_is_any_document(spark, tmp_path):
+    folder = write_export(tmp_path / "in", **rows.small_office(document_requests=rows.in_sequence(rows.create())))
+    deploy_warehouse(spark, folder, str(tmp_path / "out"), "new_", live=True)
+    assert spark.table("new_mart.document_generation_queue").isEmpty()
+    create_documents(spark, folder, str(tmp_path / "out"))
+    assert column_of(spark.table("new_mart.document_generation_queue"), "document_number") == ["АБВ-250602-1"]
+
+
 def test_edited_names_keep_their_ids_and_reach_the_reports(spark, tmp_path):
     folder = write_export(tmp_path / "in", **rows.small_office(contract_documents=DOCUMENTS))
     output, codes = str(tmp_path / "out"), ["ANNEX", "CONTRACT", "ACT", "ANNEX"]
