@@ -87,8 +87,8 @@ def _collect(queries: Iterable[DataFrame]) -> dict[str, int]:
 
 @lru_cache(maxsize=16)
 def _pushdown_session(spark: SparkSession) -> SparkSession:
-    """A session like the given one, whose own plans must not change, that reads maxima from footers."""
-    session = spark.newSession()
-    for name, value in (dict(spark.conf.getAll.items() - session.conf.getAll.items()) | _PUSHDOWN).items():
+    """A copy of the session, with its storage settings, that reads maxima from footers. The original is unchanged."""
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in _PUSHDOWN.items():
         session.conf.set(name, value)
     return session
