@@ -12,6 +12,7 @@ from array import array
 from collections.abc import Callable, Iterator
 from functools import cache, partial
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -24,10 +25,11 @@ from pyspark.sql import functions as F
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
+from deedbook.llm.corpus import unused_name
 from deedbook.llm.words import SLICE_BYTES, offsets, per_text, portions
 
-_CACHED_WORDS = 1_000_000
-_CACHED_WORD_CHARS = 64
+# How much memory the remembered words of a task may take, and what each costs besides its characters and ids.
+_CACHE_BYTES, _ENTRY_BYTES = 96 << 20, 130
 _MERGED = -1
 
 
@@ -83,18 +85,36 @@ def decode_tokens(
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary.spellings)
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        spellings, unknown = pa.array([*shared.value, b""], pa.binary()), len(shared.value)
+        spell = _start_decoding(shared.value)
         for lists in batches:
             lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-            for part in portions(lengths, SLICE_BYTES // 4):
-                tokens = lists[part].flatten().fill_null(-1).to_numpy()
-                spelled = spellings.take(np.where((0 <= tokens) & (tokens < unknown), tokens, unknown))
-                joined = pc.binary_join(pa.ListArray.from_arrays(offsets(lengths[part]), spelled), b"")
-                yield pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
+            yield from (spell(lists[part]) for part in portions(lengths, SLICE_BYTES // 4))
 
     return rows.withColumn(name, F.arrow_udf(decode, "string")(ids))
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> DataFrame:
+    """``encode_texts`` followed by ``decode_tokens``, with one Python worker for each task instead of two.
+
+    If ``packed``, the ``token_ids`` are bytes: little-endian unsigned 32-bit integers.
+    """
+    shared, classes = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary)), _character_classes()
+    names, both = ["token_ids", "decoded_text"], unused_name()
+
+    def start_task() -> Callable:
+        encode, spell = _start_encoding(shared, classes), _start_decoding(Vocabulary(*shared.value).spellings)
+
+        def convert(texts: pa.Array) -> pa.Array:
+            lists = encode(texts)
+            return pa.StructArray.from_arrays([_packed(lists) if packed else lists, spell(lists)], names)
+
+        return convert
+
+    result_type = f"struct<token_ids: {'binary' if packed else 'array<int>'}, decoded_text: string>"
+    converted = docs.withColumn(both, per_text("text", result_type, start_task))
+    return converted.withColumns({name: F.col(both)[name] for name in names}).drop(both)
+
+
 def merge_symbols(symbols: list[int], ranks: list[dict[int, int]], results: list[int]) -> list[int]:
     """Apply the merges of a ``Vocabulary`` to a word's symbols, the lowest rank first and the leftmost among equals."""
     # The last symbol is a sentinel that merges with nothing. Index -1 makes it precede the first one as well.
@@ -120,10 +140,10 @@ def merge_symbols(symbols: list[int], ranks: list[dict[int, int]], results: list
 
 
 class _Encoder(dict):
-    """Encodes texts as packed 32-bit ids, and remembers those of a bounded number of short words."""
+    """Encodes texts as packed 32-bit ids, and remembers those of its words in bounded memory."""
 
     def __init__(self, vocabulary: Vocabulary, letter: str, number: str, space: str) -> None:
-        self._vocabulary = vocabulary
+        self._vocabulary, self._bytes = vocabulary, 0
         # No pre-token runs from a word into the white space after it, so texts can be cut there first, and cheaply.
         self._words = re.compile(f"[{space}]*+[^{space}]+|[{space}]+").findall
         self._pre_tokens = re.compile(
@@ -146,10 +166,11 @@ class _Encoder(dict):
         else:
             byte_ids, ranks, results, _, _ = self._vocabulary
             packed = array("i", merge_symbols([byte_ids[byte] for byte in word.encode()], ranks, results)).tobytes()
-        if len(self) >= _CACHED_WORDS:
+        self[word] = packed
+        self._bytes += _ENTRY_BYTES + 4 * len(word) + len(packed)
+        if self._bytes > _CACHE_BYTES:
             self.clear()
-        if len(word) <= _CACHED_WORD_CHARS:
-            self[word] = packed
+            self._bytes = 0
         return packed
 
 
@@ -164,6 +185,23 @@ def _start_encoding(shared: Broadcast, classes: tuple[str, str, str]) -> Callabl
     return encode
 
 
+def _start_decoding(known: list[bytes]) -> Callable:
+    spellings, unknown = pa.array([*known, b""], pa.binary()), len(known)
+
+    def spell(lists: pa.Array) -> pa.Array:
+        tokens, lengths = lists.flatten().fill_null(-1).to_numpy(), pc.list_value_length(lists).fill_null(0).to_numpy()
+        spelled = spellings.take(np.where((0 <= tokens) & (tokens < unknown), tokens, unknown))
+        joined = pc.binary_join(pa.ListArray.from_arrays(offsets(lengths), spelled), b"")
+        return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
+
+    return spell
+
+
+def _packed(lists: pa.Array) -> pa.Array:
+    ids = lists.values.to_numpy().astype("<u4")
+    return pa.array([ids[start:end].tobytes() for start, end in pairwise(lists.offsets.to_pylist())], pa.binary())
+
+
 @cache
 def _character_classes() -> tuple[str, ...]:
     """Letters, numbers and white space as ranges for Python patterns.

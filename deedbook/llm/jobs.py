@@ -1,14 +1,11 @@
 """Each corpus operator applied, with its production settings, to a whole table of a folder."""
 
 import hashlib
-from collections.abc import Iterator
-from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedbook.llm.bpe import decode_tokens, encode_texts, load_vocabulary
+from deedbook.llm.bpe import encode_and_decode, load_vocabulary
 from deedbook.llm.chosen_paths import find_components
 from deedbook.llm.clustering import cluster_vectors
 from deedbook.llm.corpus import read_for_all_cores, read_table, tokenizer_file
@@ -58,11 +55,11 @@ def token_counts(spark: SparkSession, folder: str, tokenizer: str | None = None,
 def token_round_trips(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Encode and decode each document, and return checksums of its token ids and of the decoded text."""
     vocabulary = load_vocabulary(tokenizer or tokenizer_file(BYTE_TOKENIZER))
-    return decode_tokens(encode_texts(_texts(spark, folder), vocabulary), vocabulary).select(
+    return encode_and_decode(_texts(spark, folder), vocabulary, packed=True).selectExpr(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_checksums, "string")("token_ids").alias("ids_sha256"),
-        F.sha2("decoded_text", 256).alias("decoded_sha256"),
+        "octet_length(token_ids) DIV 4 AS n_tokens",
+        "sha2(token_ids, 256) AS ids_sha256",
+        "sha2(decoded_text, 256) AS decoded_sha256",
     )
 
 
@@ -162,10 +159,3 @@ def _deviation(moments: Moments) -> Column:
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_for_all_cores(spark, folder, "documents").select("doc_id", "text")
-
-
-def _checksums(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """The SHA-256 of each list's ids as little-endian unsigned 32-bit integers."""
-    for lists in batches:
-        ids, bounds = lists.values.to_numpy().astype("<u4"), lists.offsets.to_pylist()
-        yield pa.array([hashlib.sha256(ids[start:end]).hexdigest() for start, end in pairwise(bounds)], pa.string())
