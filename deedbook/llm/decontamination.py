@@ -111,12 +111,10 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame
 def _build_indexes(items: DataFrame, min_score: float, index_chars: int) -> tuple[DataFrame, list[int]]:
     """One row with a ``packed`` index for each ``shard`` of the items, and the shards in order."""
     distinct = items.selectExpr("bigint(item_id) AS item_id", "question", "answer").fillna("").distinct()
-    terms = {f"{part}_terms": per_text(part, "array<string>", lambda: _terms) for part in ("question", "answer")}
-    worded = distinct.withColumns(terms).selectExpr(
-        "*", "concat(question_terms, answer_terms) AS terms", "size(question_terms) AS asked", f"{_ENTRIES} AS entries"
-    )
+    split = F.arrow_udf(_terms, "struct<terms: array<string>, asked: int>").asNondeterministic()("question", "answer")
+    worded = distinct.withColumn("split", split).select(*distinct.columns, "split.*").where("size(terms) > 0")
     worded, count, entries, length = materialize_and_measure(
-        worded.where("size(terms) > 0").drop(*terms),
+        worded.selectExpr("*", f"{_ENTRIES} AS entries"),
         *("count(*)", "sum(size(entries))", "sum(aggregate(entries, 0, (total, entry) -> total + entry.length))"),
     )
     if not count:
@@ -138,9 +136,11 @@ def _build_indexes(items: DataFrame, min_score: float, index_chars: int) -> tupl
     return materialize_and_measure(built, "sort_array(collect_set(shard))")
 
 
-def _terms(texts: pa.Array) -> pa.Array:
-    words = split_terms(texts)
-    return pa.ListArray.from_arrays(words.bounds, words.vocabulary.take(words.ids))
+def _terms(questions: pa.Array, answers: pa.Array) -> pa.Array:
+    """The terms of each item, and how many of them are the question's."""
+    words = split_terms(pc.binary_join_element_wise(questions, answers, pa.scalar(" ", questions.type)))
+    terms = pa.ListArray.from_arrays(words.bounds, words.vocabulary.take(words.ids))
+    return pa.StructArray.from_arrays([terms, split_terms(questions).counts.astype(np.int32)], ["terms", "asked"])
 
 
 def _pack_index(items: pa.Table, vocabulary: pa.Array, collection: bm25.Statistics, min_score: float) -> bytes:
