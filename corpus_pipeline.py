@@ -7,7 +7,7 @@ columns that they were given. Ids may be null or repeated, and no documents give
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedbook.llm.bpe import decode_tokens, encode_texts, load_vocabulary
+from deedbook.llm.bpe import encode_and_decode, load_vocabulary
 from deedbook.llm.corpus import read_for_all_cores, read_table, tokenizer_file
 from deedbook.llm.decontamination import drop_contaminated, split_items
 from deedbook.llm.jobs import BYTE_TOKENIZER
@@ -46,7 +46,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``token_ids``, their number, and whether they decode to its text. A null text is empty."""
     vocabulary = load_vocabulary(tokenizer_file(BYTE_TOKENIZER))
-    decoded = decode_tokens(encode_texts(docs.select("doc_id", "text"), vocabulary), vocabulary)
+    decoded = encode_and_decode(docs.select("doc_id", "text"), vocabulary)
     round_trips = "decoded_text = coalesce(text, '') AS round_trips"
     return decoded.selectExpr("doc_id", "token_ids", "bigint(size(token_ids)) AS n_tokens", round_trips)
 
