@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 
 from deedbook.model.tables import TABLES
 from deedbook.operators.groups import skew_join
-from deedbook.operators.lineage import materialize_and_measure
+from deedbook.operators.lineage import materialize_and_measure, union_all
 from deedbook.session import task_rows
-from deedbook.sources.warehouse import Change, Mark, Merge, Replace, Warehouse
+from deedbook.sources.warehouse import Change, Mark, Merge, Replace, Warehouse, declared_schema
 
 # Each lookup lists all partitions, so there must not be too many. Larger tables have more row groups in each.
 MAX_BUCKETS = 1024
 # More keys than this would make the plan itself slow. They are joined instead, to the rows of their partitions.
 MAX_PUSHED_KEYS = 2000
+# A table is partitioned anew once its files hold this many times the rows that its partitions were made for.
+GROWTH = 4
 
 
 class KeyedTable:
@@ -31,14 +33,14 @@ class KeyedTable:
         self._mark = f"keyed:{name}"
 
     def fill(self, build: Callable[[], DataFrame], sources: Sequence[str] = ()) -> list[Change]:
-        """The changes that store the built rows, unless the table exists and none of its sources has changed since."""
+        """The changes that store the built rows, unless the table exists and none of its sources has changed since.
+
+        Such a table keeps its rows, but is spread over more partitions if it has outgrown those that it has.
+        """
         stored = self._warehouse.marks.get(self._mark)
-        if stored and all(self._warehouse.changed_in(source) <= stored["version"] for source in sources):
-            return []
-        rows, count = materialize_and_measure(build(), "count(*)")
-        buckets = min(math.ceil(count / task_rows(rows.sparkSession)) or 1, MAX_BUCKETS)
-        mark = Mark(self._mark, {"buckets": buckets, "version": self._warehouse.version})
-        return [Replace(self._name, self._with_bucket(rows, buckets)), mark]
+        if not stored or any(self._warehouse.changed_in(source) > stored["version"] for source in sources):
+            return self._replace(build())
+        return self._replace(self._warehouse[self._name].drop("bucket")) if self._is_outgrown() else []
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The stored rows whose key is in the column of that name in ``wanted``, which is read now."""
@@ -59,6 +61,24 @@ class KeyedTable:
         removed = removed and self._with_bucket(removed, self._buckets)
         return Merge(self._name, self._with_bucket(rows, self._buckets), removed)
 
+    def kept_current(self) -> Mark:
+        """The mark for a commit that changes the table's sources and the table alike, so that no ``fill`` is due."""
+        return Mark(self._mark, {"buckets": self._buckets, "version": self._warehouse.version + 1})
+
+    def _replace(self, rows: DataFrame) -> list[Change]:
+        rows, count = materialize_and_measure(rows, "count(*)")
+        buckets = min(math.ceil(count / task_rows(rows.sparkSession)) or 1, MAX_BUCKETS)
+        mark = Mark(self._mark, {"buckets": buckets, "version": self._warehouse.version})
+        return [Replace(self._name, self._with_bucket(rows, buckets)), mark]
+
+    def _is_outgrown(self) -> bool:
+        """Only the footers are read, so overwritten rows count too. They cost a lookup as much as the others."""
+        spark, folders = self._warehouse.spark, self._warehouse.folders(self._name)
+        if len(folders) == 1 or self._buckets == MAX_BUCKETS:
+            return False
+        files = union_all(spark.read.schema(declared_schema(self._name)).parquet(folder) for folder in folders)
+        return files.count() > GROWTH * self._buckets * task_rows(spark)
+
     @property
     def _buckets(self) -> int:
         return self._warehouse.marks[self._mark]["buckets"]

@@ -145,3 +145,23 @@ def test_files_without_statistics_are_searched(spark, tmp_path):
     path = f"{write_export(tmp_path, app_users=[rows.user(5), rows.user(8)])}/app_users.parquet"
     pq.write_table(pq.read_table(path), path, write_statistics=False)
     assert last_used_ids(Tables(spark, str(tmp_path)), "app_users") == {"app_users": 8}
+
+
+def test_a_table_that_has_outgrown_its_partitions_gets_more_and_keeps_its_rows(spark, tmp_path):
+    session = in_buckets_of(spark, 100)
+    warehouse = Warehouse(session, write_export(tmp_path / "in"), str(tmp_path / "out"))
+    known = KeyedTable(warehouse, "known_tax_numbers")
+
+    def numbers(first=0, end=50):
+        return session.range(first, end).selectExpr("string(id) AS inn")
+
+    warehouse.commit(*known.fill(numbers))
+    warehouse.commit(known.merge(numbers(50, 300), removed=numbers(0, 10)))
+    assert known.fill(numbers) == []
+    warehouse.commit(known.merge(numbers(300, 1000)))
+    warehouse.commit(*known.fill(numbers))
+    stored = warehouse["known_tax_numbers"]
+    assert sorted(map(int, column_of(stored, "inn"))) == list(range(10, 1000))
+    assert len(set(column_of(stored, "bucket"))) == 10 and known.fill(numbers) == []
+    found = known.lookup(keys(session, "inn", "5", "777"))
+    assert column_of(found, "inn") == ["777"] and rows_scanned(found, "known_tax_numbers") < 300
