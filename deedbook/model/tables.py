@@ -263,13 +263,14 @@ KEYED = {
         counterparty_full_name string, counterparty_signatory_id bigint""",
     ),
     "known_tax_numbers": _keyed(("inn",), "inn string"),
+    "known_uploads": _keyed(("upload_key",), "upload_key string"),
 }
 
 # For each search, the rows that it shows and the pages of rows in which each trigram occurs.
 SEARCH_INDEXES = {
-    f"search_{name}_{part}": Table((), write_options={"parquet.page.row.count.limit": "1000"})
+    f"search_{name}_{part}": Table(key, write_options={"parquet.page.row.count.limit": "1000"})
     for name in ("registry", "generation_queue", "documents", "ready_counterparties")
-    for part in ("rows", "postings")
+    for part, key in (("rows", ("page", "bit")), ("postings", ()))
 }
 
 # The core tables that can be cleaned, each after those that it refers to, and where their broken rows go.

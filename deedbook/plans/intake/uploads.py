@@ -93,7 +93,7 @@ def ingest_workbook_files(
     """Stage the files under the folder ``workbooks`` in a user's name. Each gets one outcome, whatever it holds."""
     warehouse = Warehouse(spark, folder, output)
     waiting = warehouse.unseen(list_uploads(spark, workbooks, username, sheet_name), "upload_outcomes")
-    warehouse.commit(*_stage(warehouse, with_content(waiting, workbooks), as_of))
+    warehouse.commit(*stage_new_uploads(warehouse, with_content(waiting, workbooks), as_of))
     return warehouse["upload_outcomes"].drop("uploaded_at", "byte_count")
 
 
@@ -107,10 +107,11 @@ def staging_changes(warehouse: Warehouse, uploads: DataFrame, as_of: datetime) -
 
     Uploads that an earlier commit dealt with are skipped, so staging them again changes nothing.
     """
-    return _stage(warehouse, warehouse.unseen(spread_over_cores(uploads), "upload_outcomes"), as_of)
+    return stage_new_uploads(warehouse, warehouse.unseen(spread_over_cores(uploads), "upload_outcomes"), as_of)
 
 
-def _stage(warehouse: Warehouse, uploads: DataFrame, as_of: datetime) -> list[Change]:
+def stage_new_uploads(warehouse: Warehouse, uploads: DataFrame, as_of: datetime) -> list[Change]:
+    """The ``staging_changes`` for uploads of which none has an outcome yet."""
     is_staged, now = "outcome = 'STAGED'", timestamp(as_of)
     screening = forms.screen_uploads(uploads, warehouse["app_users"])
     (screened, count, staged_count), last = side_by_side(

@@ -1,7 +1,8 @@
 """Session defaults and helpers for running Spark actions."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor, wait
+from contextlib import contextmanager
 from datetime import datetime
 from typing import Any
 
@@ -37,6 +38,26 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def with_settings(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A copy of the session, with its storage settings, that has these settings too. The original is unchanged."""
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
+@contextmanager
+def activated(spark: SparkSession) -> Iterator[None]:
+    """Make the session this thread's active one inside the block. Spark looks up Python data sources only there."""
+    sessions = spark._jvm.org.apache.spark.sql.classic.SparkSession
+    earlier = sessions.getActiveSession()
+    sessions.setActiveSession(spark._jsparkSession)
+    try:
+        yield
+    finally:
+        sessions.setActiveSession(earlier.get() if earlier.isDefined() else None)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

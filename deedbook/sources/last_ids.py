@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deedbook.functions.sql import quoted
 from deedbook.model.tables import FOREIGN_KEYS, NESTED, OPTIONAL_KEYS, QUARANTINES, ForeignKey, id_column
 from deedbook.operators.lineage import union_all
+from deedbook.session import with_settings
 from deedbook.sources.warehouse import Mark, Tables, Warehouse, declared_schema
 
 # Only Spark's second-generation Parquet source pushes aggregates down, and neither is used by default.
@@ -87,8 +88,4 @@ def _collect(queries: Iterable[DataFrame]) -> dict[str, int]:
 
 @lru_cache(maxsize=16)
 def _pushdown_session(spark: SparkSession) -> SparkSession:
-    """A copy of the session, with its storage settings, that reads maxima from footers. The original is unchanged."""
-    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
-    for name, value in _PUSHDOWN.items():
-        session.conf.set(name, value)
-    return session
+    return with_settings(spark, _PUSHDOWN)

@@ -20,11 +20,7 @@ from deedbook.sources.folders import Folder
 
 
 def list_uploads(spark: SparkSession, folder: str, username: str, sheet_name: str | None = None) -> DataFrame:
-    """Every file anywhere under a folder as an upload of one user, with its ``path`` in place of its content.
-
-    The id is a hash of the path and the modification time, so a file keeps it from run to run and is staged once.
-    It is negative, which keeps it apart from the ids of the uploads table.
-    """
+    """Every file anywhere under a folder as an upload of one user, with its ``path`` in place of its content."""
     root = Folder(spark, folder).uri
 
     def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,7 +42,16 @@ def list_uploads(spark: SparkSession, folder: str, username: str, sheet_name: st
         entries, count = materialize_and_measure(entries, "count_if(is_folder)")
         levels.append(entries.where("NOT is_folder"))
         folders = entries.where("is_folder").select("path").repartition(shuffle_partitions(spark), "path")
-    return union_all(levels).select(
+    return as_uploads(union_all(levels), username, sheet_name)
+
+
+def as_uploads(files: DataFrame, username: str, sheet_name: str | None = None) -> DataFrame:
+    """Files, known by their ``path`` and the Unix microseconds at which they were ``modified``, as one user's uploads.
+
+    The id is a hash of the two, so a file keeps it from run to run and is staged once. It is negative, which keeps it
+    apart from the ids of the uploads table.
+    """
+    return files.select(
         F.expr("xxhash64(path, modified) | shiftleft(1L, 63) AS upload_id"),
         F.expr("substring_index(path, '/', -1) AS source_file_name"),
         F.lit(username).cast("string").alias("username"),

@@ -1,5 +1,6 @@
 """Staging uploads and validating batches while rows arrive."""
 
+import hashlib
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +9,14 @@ from pyspark.sql import functions as F
 from deedbook.functions.sql import exprs
 from deedbook.model.codes import ENTREPRENEUR
 from deedbook.operators.groups import in_range_of
-from deedbook.operators.lineage import materialize, union_all
+from deedbook.operators.lineage import materialize, materialize_and_measure, union_all
 from deedbook.operators.validation import BATCH_STATUS, ROW_COUNTERS, check_rows, count_by_status
-from deedbook.plans.intake.uploads import staging_changes
+from deedbook.plans.intake.uploads import stage_new_uploads, staging_changes
 from deedbook.session import DEFAULT_AS_OF
+from deedbook.sources.arrivals import read_arrivals
+from deedbook.sources.folders import Folder
 from deedbook.sources.keyed_tables import KeyedTable
+from deedbook.sources.upload_folders import as_uploads, with_content
 from deedbook.sources.warehouse import Change, Merge, Warehouse
 from deedbook.streaming.runner import Pace, read_stream, run_stream
 
@@ -38,6 +42,42 @@ def stream_ingest_workbooks(
     )
 
 
+def stream_ingest_workbook_files(
+    spark: SparkSession,
+    folder: str,
+    workbooks: str,
+    username: str,
+    sheet_name: str | None = None,
+    output: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    settle_seconds: float = 60,
+    pace: Pace = Pace(),
+) -> DataFrame:
+    """Watch the folder ``workbooks`` and stage each file that arrives, in a user's name. Each gets one outcome.
+
+    A file waits until it has lain unchanged for ``settle_seconds``, so that none is read half written. Files that are
+    offered again, or that ``ingest_workbook_files`` has staged, are recognized in an index and not opened.
+    """
+    if pace.files_per_batch:
+        raise ValueError("A watched folder is cut into micro-batches by time, not by a number of files.")
+    warehouse = Warehouse(spark, folder, output)
+    known, key = KeyedTable(warehouse, "known_uploads"), "string(upload_id) AS upload_key"
+    warehouse.commit(*known.fill(lambda: warehouse["upload_outcomes"].selectExpr(key), ["upload_outcomes"]))
+
+    def changes_for(files: DataFrame) -> list[Change]:
+        offered = as_uploads(files, username, sheet_name).selectExpr("*", key)
+        new, count = materialize_and_measure(offered.join(known.lookup(offered), "upload_key", "left_anti"), "count(*)")
+        if not count:
+            return []
+        staged = stage_new_uploads(warehouse, with_content(new.drop("upload_key"), workbooks), as_of)
+        return [*staged, known.merge(new), known.kept_current()]
+
+    # Each watched folder has offsets of its own.
+    name = f"ingest_workbook_files-{hashlib.sha256(Folder(spark, workbooks).uri.encode()).hexdigest()[:16]}"
+    run_stream(name, read_arrivals(spark, workbooks, settle_seconds), warehouse, changes_for, pace)
+    return warehouse["upload_outcomes"].drop("uploaded_at", "byte_count")
+
+
 def stream_validate_batches(
     spark: SparkSession, folder: str, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
