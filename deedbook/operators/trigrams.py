@@ -4,6 +4,8 @@ Rows are taken in *pages* of 64 consecutive ids. A posting names a trigram, a pa
 rows of that page in which the trigram occurs. So no posting list is ever gathered, however common its trigram, and
 lists are intersected by bitwise operations. Every character starts a trigram, which makes a word of one or two letters
 a prefix of those that it can occur in.
+
+A changed row is followed by further postings that flip its bit for the trigrams that it has gained or lost.
 """
 
 from collections.abc import Sequence
@@ -36,8 +38,13 @@ def postings_of(paged: DataFrame, columns: Sequence[str]) -> DataFrame:
     return occurrences.groupBy("trigram", "page").agg(F.bit_or("bit").alias("bits"))
 
 
+def net_postings(postings: DataFrame) -> DataFrame:
+    """One posting per trigram and page that has any bit left after all flips."""
+    return postings.groupBy("trigram", "page").agg(F.bit_xor("bits").alias("bits")).where("bits <> 0")
+
+
 def possible_hits(paged: DataFrame, postings: DataFrame, texts: Sequence[str]) -> DataFrame:
-    """The rows that have the trigrams of the words of some text. Every row that matches a text is among them."""
+    """The rows that have, or once had, the trigrams of the words of some text. Every matching row is among them."""
     demands = [_prefixes(paged, text)[:_TRIGRAMS_PER_TEXT] for text in texts]
     if not demands or not all(demands):
         return paged.drop("page", "bit")

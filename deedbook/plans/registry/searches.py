@@ -1,11 +1,10 @@
 """Free-text searches over the marts. Each takes several texts at once and has saved searches as its default.
 
-A search builds its mart and scans it, unless ``index_searches`` has stored an index and no job has since changed a
-table behind it. The results are the same either way.
+A search builds its mart and scans it, unless ``index_searches`` has stored an index. Then it builds only the rows that
+jobs have changed since. The results are the same either way.
 """
 
 from collections.abc import Sequence
-from functools import partial
 from itertools import chain
 from typing import NamedTuple
 
@@ -13,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedbook.functions.sql import exprs
 from deedbook.operators import marts, trigrams
-from deedbook.operators.lineage import materialize, union_all
+from deedbook.operators.lineage import union_all
 from deedbook.operators.search import ranked_search
 from deedbook.operators.sequences import descending, nulls_last
 from deedbook.session import side_by_side
-from deedbook.sources.warehouse import Change, Mark, Replace, Tables, Warehouse
+from deedbook.sources.search_indexes import SearchIndex
+from deedbook.sources.warehouse import Tables, Warehouse
 
 
 class _Search(NamedTuple):
@@ -86,27 +86,24 @@ def search_ready_counterparties(
 
 
 def index_searches(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Store a trigram index under ``output`` for each search that has no current one, and tell their sizes.
+    """Store a trigram index for each search under ``output``, or bring it up to date, and tell their sizes.
 
     Searches in that warehouse then read only the postings of their own trigrams and the rows that have them all.
     """
     warehouse = Warehouse(spark, folder, output)
-    builds = (partial(_index_changes, warehouse, name) for name in _SEARCHES if not _is_indexed(warehouse, name))
-    warehouse.commit(*chain(*side_by_side(spark, *builds)))
+    warehouse.commit(*chain(*side_by_side(spark, *(_index(warehouse, name).changes for name in _SEARCHES))))
     sizes = exprs(
         "count(DISTINCT trigram) AS trigram_count",
         "count(*) AS posting_count",
         "coalesce(sum(bit_count(bits)), 0) AS occurrence_count",
     )
-    totals = {name: warehouse[f"{name}_postings"].agg(*sizes) for name in _SEARCHES}
+    totals = {name: trigrams.net_postings(warehouse[f"{name}_postings"]).agg(*sizes) for name in _SEARCHES}
     return union_all(total.selectExpr(f"'{name}' AS search_name", "*") for name, total in totals.items())
 
 
 def rows_to_search(tables: Tables, name: str, texts: Sequence[str]) -> DataFrame:
     """The rows in which the search of that name has to look for the texts: few with an index, or else all."""
-    if _is_indexed(tables, name):
-        return trigrams.possible_hits(tables[f"{name}_rows"], tables[f"{name}_postings"], texts)
-    return marts.evaluate(_SEARCHES[name].definition, tables)
+    return _index(tables, name).rows_for(texts)
 
 
 def _answer(tables: Tables, name: str, texts: Sequence[str]) -> DataFrame:
@@ -114,18 +111,5 @@ def _answer(tables: Tables, name: str, texts: Sequence[str]) -> DataFrame:
     return ranked_search(rows, texts, _SEARCHES[name].columns_of(rows), _SEARCHES[name].order)
 
 
-def _is_indexed(tables: Tables, name: str) -> bool:
-    version = tables.marks.get(f"indexed:{name}", -1)
-    return all(tables.changed_in(source) <= version for source in marts.tables_in(_SEARCHES[name].definition))
-
-
-def _index_changes(warehouse: Warehouse, name: str) -> list[Change]:
-    paged = trigrams.with_page(marts.evaluate(_SEARCHES[name].definition, warehouse))
-    # With the rows of a page in one file, their trigrams are merged before the shuffle.
-    paged = materialize(paged.repartition("page").sortWithinPartitions("page"))
-    postings = trigrams.postings_of(paged, _SEARCHES[name].columns_of(paged))
-    return [
-        Replace(f"{name}_rows", paged.orderBy("page")),
-        Replace(f"{name}_postings", postings.orderBy("trigram", "page")),
-        Mark(f"indexed:{name}", warehouse.version),
-    ]
+def _index(tables: Tables, name: str) -> SearchIndex:
+    return SearchIndex(tables, name, _SEARCHES[name].definition, _SEARCHES[name].columns_of)

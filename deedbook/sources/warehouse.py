@@ -120,6 +120,10 @@ class Tables(Mapping[str, DataFrame]):
         """All folders of a table, from its ``location`` on. They may hold rows that later ones overwrite."""
         return self._manifest["tables"][name]["parts"] + self._manifest["tables"][name]["changes"]
 
+    def layout(self, name: str) -> dict:
+        """A table's entry in the manifest. It can be kept in a mark, and differs whenever the rows do."""
+        return copy.deepcopy(self._manifest["tables"].get(name, {"parts": [], "changes": []}))
+
     def changed_in(self, name: str) -> int:
         """The version in which the rows of a table last changed; 0 if they are those that the first job found."""
         sources = (NESTED[name].owner,) if name in NESTED else (name, OVERLAYS.get(name))

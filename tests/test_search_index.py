@@ -4,12 +4,15 @@ import random
 
 import pytest
 
-from deedbook.operators import trigrams
+from deedbook.model.tables import EXPORTED, SEARCH_INDEXES
+from deedbook.operators import marts, trigrams
 from deedbook.operators.search import search
 from deedbook.plans.registry import searches
-from deedbook.sources.warehouse import Merge, Tables, Warehouse
+from deedbook.sources.increments import written_since
+from deedbook.sources.search_indexes import SearchIndex
+from deedbook.sources.warehouse import APPEND_FOLDING, Append, Merge, Tables, Warehouse, declared_schema
 from tests.support import rows
-from tests.support.exports import assert_same_rows, column_of, write_export
+from tests.support.exports import assert_same_rows, column_of, rows_of, stated, write_export, write_table
 from tests.support.scans import rows_scanned
 
 pytestmark = pytest.mark.scenario
@@ -36,7 +39,7 @@ def test_words_of_any_length_and_place_are_found(spark):
         assert_same_rows(search(narrowed, texts, ["a", "b"]), search(table, texts, ["a", "b"]))
 
 
-def test_a_rare_word_reads_few_rows_and_an_outdated_index_is_not_used(spark, tmp_path):
+def test_a_rare_word_reads_few_rows_and_an_outdated_index_hides_no_change(spark, tmp_path):
     office = rows.small_office(contract_documents=map(rows.document, range(10_000, 40_000)))
     folder, output = write_export(tmp_path / "in", **office), str(tmp_path / "out")
     for _ in range(2):
@@ -53,3 +56,95 @@ def test_a_rare_word_reads_few_rows_and_an_outdated_index_is_not_used(spark, tmp
     assert sorted(column_of(searches.search_registry(spark, output, ["-12345"]), "document_id")) == [10_000, 12_345]
     untouched = searches.rows_to_search(Tables(spark, output), "search_ready_counterparties", ["елка"])
     assert rows_scanned(untouched, "search_ready_counterparties_rows") == 1
+
+
+def table_of(spark, name, *values):
+    return name, spark.createDataFrame(list(values), declared_schema(name))
+
+
+def test_an_index_follows_changes_of_every_table_and_a_refresh_equals_a_new_index(spark, tmp_path):
+    office = rows.small_office(
+        legal_entities=[rows.entity(1), rows.entity(2, "ГДЕ")],
+        counterparties=map(rows.counterparty, range(1, 41)),
+        counterparty_signatories=[rows.signatory(n, n) for n in range(2, 41)],
+        contract_links=[rows.link(n, 2 if n == 7 else 1, n) for n in range(1, 41)],
+        contract_documents=[rows.document(n, contract_id=n % 40 + 1) for n in range(400)],
+        document_status_history=[rows.event(n, n, "SENT") for n in range(0, 400, 10)],
+    )
+    folder, output = write_export(tmp_path / "in", **office), str(tmp_path / "out")
+    searches.index_searches(spark, folder, output)
+    warehouse = Warehouse(spark, folder, output)
+    built = {name: warehouse.location(name) for name in SEARCH_INDEXES}
+    gone = warehouse["contract_documents"].where("document_id = 30")
+    firms = rows.counterparty(3, short_name="Новая"), rows.counterparty(4, kpp="")
+    warehouse.commit(
+        Merge(*table_of(spark, "legal_entities", rows.entity(2, "НОВАЯ"))),
+        Merge(*table_of(spark, "counterparties", *firms)),
+        Append(*table_of(spark, "counterparty_signatories", rows.signatory(1, 1))),
+        Merge(*table_of(spark, "contract_links", rows.link(5, 1, 9))),
+        Merge(*table_of(spark, "contract_documents", rows.document(8, "Новая-8"), rows.document(9000)), removed=gone),
+        Append(*table_of(spark, "document_status_history", rows.event(500, 20, "SIGNED"))),
+        Append(*table_of(spark, "document_generation_log", rows.attempt(1, 11, "SUCCESS"))),
+    )
+    now = write_export(tmp_path / "now", **{name: rows_of(warehouse[name]) for name in EXPORTED})
+    texts = ["новая", "sent", "signed", "-11", "0000000001", "0000000004", "0000000009"]
+    jobs = searches.search_registry, searches.search_generation_queue, searches.search_ready_counterparties
+    scanned = {job: rows_of(job(spark, now, texts)) for job in jobs}
+    for job in jobs:
+        assert_same_rows(job(spark, output, texts), scanned[job])
+
+    assert_same_rows(searches.index_searches(spark, folder, output), stated(now, "index_searches"))
+    assert_same_rows(searches.search_registry(spark, output, texts), scanned[searches.search_registry])
+    searches.index_searches(spark, now, str(tmp_path / "anew"))
+    refreshed, anew = Tables(spark, output), Tables(spark, str(tmp_path / "anew"))
+    for name, location in built.items():
+        assert refreshed.location(name) == location
+        stored = trigrams.net_postings(refreshed[name]) if name.endswith("postings") else refreshed[name]
+        assert_same_rows(stored, anew[name])
+
+
+def test_a_new_status_costs_a_few_rows_and_large_or_untraceable_changes_rebuild(spark, tmp_path):
+    office = rows.small_office(contract_documents=map(rows.document, range(5000)))
+    warehouse = Warehouse(spark, write_export(tmp_path / "in", **office), str(tmp_path / "out"))
+    definition = f"SELECT document_id, current_status_code FROM ({marts.DOCUMENT_STATES})"
+    log = "document_status_history"
+
+    def index():
+        return SearchIndex(warehouse, "search_documents", definition, lambda _: ["current_status_code"])
+
+    def signed():
+        return column_of(search(index().rows_for(["signed"]), ["signed"], ["current_status_code"]), "document_id")
+
+    def sizes_after_refresh(table):
+        warehouse.commit(*index().changes())
+        return [spark.read.parquet(folder).count() for folder in warehouse.folders(f"search_documents_{table}")]
+
+    assert sizes_after_refresh("rows") == [5000]
+    warehouse.commit(Append(*table_of(spark, log, rows.event(1, 4000, "SIGNED"))))
+    assert index().rows_for(["signed"]).count() == 1
+    assert (sizes_after_refresh("rows"), sizes_after_refresh("postings")) == ([5000, 1], [0, len("signed")])
+
+    # The new folder does not tell which document the event has left.
+    warehouse.commit(Merge(*table_of(spark, log, rows.event(1, 7, "SIGNED"))))
+    assert signed() == [7] and sizes_after_refresh("rows") == [5000]
+    warehouse.commit(Append(*table_of(spark, log, *(rows.event(n, n, "SENT") for n in range(2000, 5000)))))
+    assert sizes_after_refresh("rows") == [5000] and signed() == [7]
+
+
+def test_written_rows_are_found_through_folding_but_not_through_rewriting(spark, tmp_path):
+    log, output = "document_status_history", str(tmp_path / "out")
+    folder = write_export(tmp_path / "in", document_status_history=[rows.event(100, 100, "SENT")])
+    warehouse = Warehouse(spark, folder, output)
+    layouts = {name: warehouse.layout(name) for name in warehouse}
+    for number in range(APPEND_FOLDING):
+        before_last = warehouse.layout(log)
+        warehouse.commit(Append(*table_of(spark, log, rows.event(number, number, "SENT"))))
+    for earlier in (layouts[log], before_last):
+        written = written_since(warehouse, log, "document_id", earlier)
+        assert sorted(column_of(written, "document_id")) == list(range(APPEND_FOLDING))
+    warehouse.compact(log)
+    write_table(tmp_path / "in" / "contract_links.parquet", "contract_links", [rows.link()])
+    warehouse = Warehouse(spark, folder, output)
+    assert written_since(warehouse, log, "document_id", layouts[log]) is None
+    assert written_since(warehouse, "contract_links", "contract_id", layouts["contract_links"]) is None
+    assert written_since(warehouse, "counterparties", "counterparty_id", layouts["counterparties"]).isEmpty()
