@@ -6,7 +6,8 @@ move, so only the nonzero components of the moves cost anything, and they get fe
 the clusters are likewise corrected only by the vectors that changed sides. All of this is integer arithmetic: nothing
 drifts, and the result does not depend on how the rows are partitioned.
 
-Vectors are never shuffled. The driver holds the centroids and one sum per cluster and dimension.
+Vectors are never shuffled. Between rounds they and their products are stored as bytes, in the narrowest integer type
+that holds them. The driver holds the centroids and one sum per cluster and dimension.
 """
 
 import math
@@ -16,14 +17,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedbook.functions.sql import exprs
-from deedbook.llm.vectors import as_matrix, as_vectors
+from deedbook.llm.vectors import as_matrix
 from deedbook.operators.lineage import LoopState
 
-_STATE = "vec_id long, vector array<long>, products array<long>, cluster int, former_cluster int, distance long"
+_STATE = "vec_id long, vector binary, products binary, cluster int, former_cluster int, distance long"
 
 
 class Clustering(NamedTuple):
@@ -62,14 +63,12 @@ def cluster_vectors(
     if not starts:
         return Clustering(usable.limit(0).selectExpr("vec_id", "0 AS cluster", "0L AS distance"), centroids)
 
-    # The first move is from the origin, where every product is zero.
-    state = LoopState(usable.selectExpr("*", f"array_repeat(0L, {len(starts)}) AS products", "int(NULL) AS cluster"))
-    state.advance(state.rows.mapInArrow(partial(_reassign, centroids, centroids), _STATE))
-    sums, sizes = np.zeros_like(centroids), np.zeros_like(centroids)
+    state = LoopState(usable.selectExpr("*", "int(NULL) AS cluster"))
+    state.advance(state.rows.mapInArrow(partial(_assign, centroids), _STATE))
+    totals = np.zeros((len(centroids), dimension + 1), np.int64)
     for _ in range(rounds):
-        cluster, component, sum_change, size_change = (changes.to_numpy() for changes in _migration(state.rows).columns)
-        sums[cluster, component] += sum_change
-        sizes[cluster, component] += size_change
+        totals += _migration(state.rows, *centroids.shape)
+        sums, sizes = totals[:, :-1], totals[:, -1:]
         moves = np.where(sizes > 0, sums // np.maximum(sizes, 1) - centroids, 0)
         if not moves.any():
             break
@@ -87,28 +86,69 @@ def update_products(products: np.ndarray, vectors: np.ndarray, moves: np.ndarray
     return by_centroid.T
 
 
+def packed(matrix: np.ndarray) -> pa.Array:
+    """Each row of an integer matrix as bytes, in the narrowest signed type that holds all of the matrix."""
+    width = np.min_scalar_type(min(matrix.min(initial=0), ~matrix.max(initial=0))).itemsize
+    content = pa.py_buffer(matrix.astype(f"<i{width}").tobytes())
+    return pa.Array.from_buffers(pa.binary(width * matrix.shape[1]), len(matrix), [None, content]).cast(pa.binary())
+
+
+def unpacked(rows: pa.Array, length: int) -> np.ndarray:
+    """Packed rows of one length as a matrix of longs. Their types may differ, and are told by their sizes."""
+    widths, matrix = pc.binary_length(rows).to_numpy() // length, np.empty((len(rows), length), np.int64)
+    for width in np.unique(widths):
+        content = b"".join(rows.filter(widths == width).to_numpy(zero_copy_only=False))
+        matrix[widths == width] = np.frombuffer(content, f"<i{width}").reshape(-1, length)
+    return matrix
+
+
+def _assign(centroids: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compute every product, for the only time, and give each vector to the nearest centroid."""
+    for batch in batches:
+        vectors = as_matrix(batch["vector"], centroids.shape[1])
+        yield _with_nearest(batch, vectors, vectors @ centroids.T, centroids)
+
+
 def _reassign(centroids: np.ndarray, moves: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Follow the moves that led to the centroids, and give each vector to the nearest."""
     clusters, dimension = centroids.shape
     for batch in batches:
-        vectors = as_matrix(batch["vector"], dimension)
-        products = update_products(as_matrix(batch["products"], clusters), vectors, moves)
-        distances = np.square(vectors).sum(axis=1, keepdims=True) - 2 * products + np.square(centroids).sum(axis=1)
-        yield pa.record_batch(
-            {
-                "vec_id": batch["vec_id"],
-                "vector": batch["vector"],
-                "products": as_vectors(products),
-                "cluster": distances.argmin(axis=1).astype(np.int32),
-                "former_cluster": batch["cluster"],
-                "distance": distances.min(axis=1),
-            }
-        )
-
-
-def _migration(state: DataFrame) -> pa.Table:
-    """Per cluster and component, how the vectors that just entered or left it change its sum and its size."""
-    sides = "stack(2, cluster, 1, former_cluster, -1) AS (cluster, sign)"
-    moved = state.where("NOT cluster <=> former_cluster").selectExpr("vector", sides).where("cluster IS NOT NULL")
-    components = moved.selectExpr("cluster", "sign", "posexplode(vector) AS (component, value)")
-    return components.groupBy("cluster", "component").agg(*exprs("sum(sign * value)", "sum(sign)")).toArrow()
+        vectors = unpacked(batch["vector"], dimension)
+        products = update_products(unpacked(batch["products"], clusters), vectors, moves)
+        yield _with_nearest(batch, vectors, products, centroids)
+
+
+def _with_nearest(
+    batch: pa.RecordBatch, vectors: np.ndarray, products: np.ndarray, centroids: np.ndarray
+) -> pa.RecordBatch:
+    distances = np.square(vectors).sum(axis=1, keepdims=True) - 2 * products + np.square(centroids).sum(axis=1)
+    return pa.record_batch(
+        {
+            "vec_id": batch["vec_id"],
+            "vector": packed(vectors),
+            "products": packed(products),
+            "cluster": distances.argmin(axis=1).astype(np.int32),
+            "former_cluster": batch["cluster"],
+            "distance": distances.min(axis=1),
+        }
+    )
+
+
+def _migration(state: DataFrame, clusters: int, dimension: int) -> np.ndarray:
+    """Per cluster, how the vectors that just entered or left it change its sums and, in the last column, its size."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        changes = np.zeros((clusters, dimension + 1), np.int64)
+        for batch in batches:
+            counted = np.pad(unpacked(batch["vector"], dimension), [(0, 0), (0, 1)], constant_values=1)
+            former = batch["former_cluster"].fill_null(-1).to_numpy()
+            np.add.at(changes, batch["cluster"].to_numpy(), counted)
+            np.subtract.at(changes, former[former >= 0], counted[former >= 0])
+        cells = np.flatnonzero(changes)
+        yield pa.record_batch([cells, changes.flat[cells]], ["cell", "change"])
+
+    moved = state.where("NOT cluster <=> former_cluster").select("vector", "cluster", "former_cluster")
+    cells, sums = moved.mapInArrow(add_up, "cell long, change long").groupBy("cell").sum("change").toArrow().columns
+    total = np.zeros((clusters, dimension + 1), np.int64)
+    total.flat[cells.to_numpy()] = sums.to_numpy()
+    return total

@@ -4,10 +4,11 @@ import hashlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from deedbook.llm import jobs
-from deedbook.llm.clustering import cluster_vectors, largest_component, update_products
+from deedbook.llm.clustering import cluster_vectors, largest_component, packed, unpacked, update_products
 from tests.llm import corpora
 from tests.llm.corpora import ODD_VECTORS, bag, frame
 
@@ -55,6 +56,15 @@ def test_updated_products_equal_fresh_ones_and_unmoved_components_are_not_read()
     assert (updated == vectors @ (centroids + moves).T).all()
 
 
+def test_packing_takes_the_narrowest_type_and_rows_of_mixed_types_come_back():
+    widths = {0: 1, 127: 1, -128: 1, 128: 2, -129: 2, 2**15: 4, -(2**31): 4, 2**31: 8, 2**63 - 1: 8, -(2**63): 8}
+    matrices = [np.array([[entry, 1], [-1, 0], [5, entry]]).T for entry in widths]
+    parts = [packed(matrix) for matrix in matrices]
+    assert [len(part[0].as_py()) for part in parts] == [3 * width for width in widths.values()]
+    assert (unpacked(pa.concat_arrays(parts)[1:], 3) == np.concatenate(matrices)[1:]).all()
+    assert unpacked(packed(np.zeros((0, 3), np.int64)), 3).shape == (0, 3)
+
+
 @pytest.mark.scenario
 def test_the_job_on_the_sample(spark):
     rows = corpora.sample_rows("embeddings", "vec_id", "embedding")
