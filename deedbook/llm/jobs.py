@@ -2,7 +2,7 @@
 
 import hashlib
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedbook.llm.bpe import encode_and_decode, load_vocabulary
@@ -19,7 +19,7 @@ from deedbook.llm.repeats import find_repeats
 from deedbook.llm.sharding import assign_shards, write_shards
 from deedbook.llm.token_counts import count_tokens
 from deedbook.llm.vectors import is_finite, quantized
-from deedbook.llm.whitening import Moments, fit_whitening, identity_error, whiten
+from deedbook.llm.whitening import fit_whitening, identity_error, scaled_deviation, whiten
 from deedbook.llm.words import SPACE
 from deedbook.operators.lineage import materialize
 
@@ -108,7 +108,7 @@ def whitened_embeddings(spark: SparkSession, folder: str, components: int = 4) -
     distinct = materialize(vectors.select("vector").distinct())
     model = fit_whitening(distinct, components, "vector")
     error = identity_error(materialize(whiten(distinct, model, "vector").select("whitened")))
-    whitened = whiten(vectors, model, "vector").withColumn("deviation", _deviation(model.moments))
+    whitened = whiten(vectors, model, "vector").withColumn("deviation", scaled_deviation(model.moments, "vector"))
     shares = F.lit(model.explained.tolist()).cast("array<double>")
     return whitened.select("*", F.posexplode(shares).alias("place", "explained")).select(
         "vec_id",
@@ -151,11 +151,5 @@ def _quantized_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return finite.select("vec_id", quantized("embedding").alias("vector"))
 
 
-def _deviation(moments: Moments) -> Column:
-    sums = F.lit([str(total) for total in moments.sums]).try_cast("array<long>")
-    gaps = F.zip_with("vector", sums, lambda x, total: F.try_subtract(F.try_multiply(x, F.lit(moments.count)), total))
-    return F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
-
-
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_for_all_cores(spark, folder, "documents").select("doc_id", "text")

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,11 +17,24 @@ def quantized(vector: Column | str, steps: int = 256) -> Column:
     return F.transform(vector, lambda entry: F.floor(entry.cast("double") * steps))
 
 
+def finite_lengths(vectors: pa.Array) -> np.ndarray:
+    """The length of each vector for which ``is_finite`` holds, and -1 for every other."""
+    lengths = pc.list_value_length(vectors).fill_null(-1).to_numpy().copy()
+    flaws = np.flatnonzero(~np.isfinite(vectors.flatten().to_numpy(zero_copy_only=False)))
+    lengths[np.searchsorted(lengths.clip(0).cumsum(), flaws, "right")] = -1
+    return lengths
+
+
 def as_matrix(vectors: pa.Array, length: int) -> np.ndarray:
     """Vectors of one length, none with a null, as the rows of a matrix."""
     return vectors.flatten().to_numpy().reshape(len(vectors), length)
 
 
+def placed_at(values: pa.Array, is_present: np.ndarray) -> pa.Array:
+    """The values in turn at the places that are present, and nulls at all others."""
+    return values.take(pa.array(is_present.cumsum() - 1, mask=~is_present))
+
+
 def as_vectors(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as an Arrow array of lists."""
     rows, length = matrix.shape

@@ -5,17 +5,20 @@ them and passes on one matrix. Only sums reach the driver, which holds a matrix
 vectors there are. The components are then broadcast and applied without a shuffle.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import IntegralType
 
+from deedbook.functions.sql import exprs
 from deedbook.llm.eigenpairs import leading_eigenpairs
-from deedbook.llm.vectors import as_matrix, as_vectors, is_finite
+from deedbook.llm.vectors import as_matrix, as_vectors, finite_lengths, placed_at
 
 # A variance below this share of the total is rounding noise, which scaling would blow up.
 _NOISE_SHARE = 1e-12
@@ -54,14 +57,11 @@ def measure_moments(vectors: DataFrame, column: str = "embedding") -> Moments:
     than the most common one; of equally common lengths the longest counts. Repeated vectors count each time.
     No vectors give a count of 0 and no dimensions.
     """
-    finite = vectors.select(F.col(column).alias("vector")).where(is_finite("vector"))
-    lengths = finite.groupBy(F.size("vector").alias("length")).count().where("length > 0")
-    dimension, count = lengths.orderBy(F.desc("count"), F.desc("length")).first() or (0, 0)
+    vectors = vectors.select(F.col(column).alias("vector"))
+    count, sums = _sums(vectors)
     if not count:
         return Moments(0, [], np.zeros((0, 0)))
-    usable = finite.where(F.size("vector") == dimension)
-    sums = _sums(usable)
-    return Moments(count, sums, _scatter(usable, np.array([total / count for total in sums])) / count)
+    return Moments(count, sums, _scatter(vectors, np.array([total / count for total in sums])) / count)
 
 
 def fit_whitening(vectors: DataFrame, components: int, column: str = "embedding") -> Whitening:
@@ -90,13 +90,31 @@ def whiten(vectors: DataFrame, model: Whitening, column: str = "embedding", name
     def project(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         mean, scaled_components = shared.value
         for batch in batches:
-            is_usable = batch.is_valid().to_numpy(zero_copy_only=False)
-            projected = as_vectors((as_matrix(batch.drop_null(), dimension) - mean) @ scaled_components)
-            yield projected.take(pa.array(is_usable.cumsum() - 1, mask=~is_usable))
+            is_usable = finite_lengths(batch) == dimension
+            centred = as_matrix(batch.filter(is_usable), dimension) - mean
+            yield placed_at(as_vectors(centred @ scaled_components), is_usable)
 
-    usable = F.when(is_finite(column) & (F.size(column) == dimension), F.col(column))
     # The mark keeps the optimizer from computing the column a second time for a filter on it.
-    return vectors.withColumn(name, F.arrow_udf(project, "array<double>").asNondeterministic()(usable))
+    return vectors.withColumn(name, F.arrow_udf(project, "array<double>").asNondeterministic()(column))
+
+
+def scaled_deviation(moments: Moments, column: str = "embedding") -> Column:
+    """Each integer vector's squared distance from the mean, times the squared count, which makes it an exact integer.
+
+    It is null where ``whiten`` gives null, or if no long can hold it.
+    """
+    count, sums, most = moments.count, moments.sums, 2**63 - 1
+
+    def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            is_usable = finite_lengths(batch) == len(sums)
+            matrix = as_matrix(batch.filter(is_usable), len(sums))
+            reach = count * max(int(matrix.max(initial=0)), -int(matrix.min(initial=0))) + max(map(abs, [0, *sums]))
+            kind = np.int64 if len(sums) * reach**2 <= most else object
+            deviations = np.square(count * matrix.astype(kind) - np.array(sums, kind)).sum(axis=1)
+            yield placed_at(pa.array(np.minimum(deviations, most), pa.int64(), deviations > most), is_usable)
+
+    return F.arrow_udf(measure, "long")(column)
 
 
 def identity_error(whitened: DataFrame, column: str = "whitened") -> float:
@@ -105,12 +123,34 @@ def identity_error(whitened: DataFrame, column: str = "whitened") -> float:
     return float(np.abs(covariance - np.eye(len(covariance))).max(initial=0))
 
 
-def _sums(vectors: DataFrame) -> list[int | float]:
+def _sums(vectors: DataFrame) -> tuple[int, list[int | float]]:
+    """The number and the sums of the finite vectors of the most common length. A task passes on one row per length."""
     is_integral = isinstance(vectors.schema["vector"].dataType.elementType, IntegralType)
-    sql_type, python_type = ("decimal(28)", int) if is_integral else ("double", float)
-    entries = vectors.selectExpr("posexplode(vector) AS (dimension, entry)")
-    totals = entries.groupBy("dimension").agg(F.sum(F.col("entry").cast(sql_type)))
-    return [python_type(total) for _, total in sorted(totals.collect())]
+    kind, number = (pa.decimal128(28), int) if is_integral else (pa.float64(), float)
+    schema = pa.schema({"count": pa.int64(), "sums": pa.list_(kind)})
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, sums = defaultdict(int), defaultdict(int)
+        for batch in batches:
+            lengths = finite_lengths(batch["vector"])
+            for length in np.unique(lengths[lengths > 0]):
+                matrix = as_matrix(batch["vector"].filter(lengths == length), length)
+                counts[length] += len(matrix)
+                sums[length] += _exact_sums(matrix) if is_integral else matrix.sum(axis=0, dtype=float)
+        yield pa.record_batch([list(counts.values()), [total.tolist() for total in sums.values()]], schema)
+
+    parts = vectors.mapInArrow(add_up, from_arrow_schema(schema))
+    entries = parts.selectExpr("size(sums) AS length", "count", "posexplode(sums) AS (place, part)")
+    totals = entries.groupBy("length", "place").agg(*exprs("sum(count) AS count", "sum(part) AS total"))
+    by_length = totals.groupBy("count", "length").agg(F.expr("sort_array(collect_list(struct(place, total))).total"))
+    count, _, sums = by_length.orderBy(F.desc("count"), F.desc("length")).first() or (0, 0, [])
+    return count, list(map(number, sums))
+
+
+def _exact_sums(matrix: np.ndarray) -> np.ndarray:
+    """The sum of each column as a Python integer. The two halves of the entries are added apart, so none overflows."""
+    longs = matrix.astype(np.int64, copy=False)
+    return ((longs >> 32).sum(axis=0).astype(object) << 32) + (longs & 0xFFFFFFFF).sum(axis=0).astype(object)
 
 
 def _scatter(vectors: DataFrame, mean: np.ndarray) -> np.ndarray:
@@ -120,7 +160,8 @@ def _scatter(vectors: DataFrame, mean: np.ndarray) -> np.ndarray:
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         products = np.zeros((dimension, dimension))
         for batch in batches:
-            centred = as_matrix(batch["vector"], dimension) - mean
+            usable = batch["vector"].filter(finite_lengths(batch["vector"]) == dimension)
+            centred = as_matrix(usable, dimension) - mean
             products += centred.T @ centred
         cells = np.flatnonzero(np.triu(products))
         yield pa.record_batch([cells, products.flat[cells]], ["cell", "product"])

@@ -7,7 +7,7 @@ import pytest
 
 from deedbook.llm import jobs
 from deedbook.llm.eigenpairs import leading_eigenpairs, sturm_counts, tridiagonalize
-from deedbook.llm.whitening import fit_whitening, identity_error, measure_moments, whiten
+from deedbook.llm.whitening import fit_whitening, identity_error, measure_moments, scaled_deviation, whiten
 from tests.llm import corpora
 from tests.llm.corpora import ODD_VECTORS, frame
 
@@ -113,6 +113,26 @@ def test_a_distant_mean_costs_no_precision(spark):
     assert moments.covariance == pytest.approx(np.cov(near.T, bias=True), abs=1e-6)
 
 
+@pytest.mark.scenario
+@pytest.mark.parametrize("centre, step", [(0, 1), (0, 10**8), (2**63 - 50, 1), (50 - 2**63, 1)])
+def test_sums_and_deviations_are_exact_up_to_the_ends_of_a_long(spark, centre, step):
+    usable = [[centre + step * a, centre - step * b] for a, b in [(0, 0), (1, 2), (-9, 4), (1, 2), (7, -9)]]
+    rows = list(enumerate([None, [1, None], *usable, [], [1, 2, 3]]))
+    vectors = frame(spark, rows, "vec_id long, embedding array<long>").coalesce(1)
+    moments, sums = measure_moments(vectors), [sum(entries) for entries in zip(*usable)]
+    assert (moments.count, moments.sums) == (5, sums)
+    exact = [sum((5 * entry - total) ** 2 for entry, total in zip(vector, sums)) for vector in usable]
+    found = [value for _, value in sorted(vectors.select("vec_id", scaled_deviation(moments)).collect())]
+    assert found == [None, None, *(value if value < 2**63 else None for value in exact), None, None]
+
+
+@pytest.mark.scenario
+def test_of_equally_common_lengths_the_longest_counts(spark):
+    vectors = [[1.0], [2.0], [1.0, 2.0], [3.0, 6.0], [1.0] * 3, [math.inf] * 3, [], [], []]
+    moments = measure_moments(frame(spark, [(vector,) for vector in vectors], "embedding array<float>"))
+    assert (moments.count, moments.sums) == (2, [4.0, 8.0])
+
+
 @pytest.mark.scenario
 def test_every_row_and_column_stays_and_unusable_vectors_get_null(spark):
     usable = (np.random.default_rng(3).normal(size=(50, 3)) * [100, 1, 0.01]).tolist()
