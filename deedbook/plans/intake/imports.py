@@ -15,18 +15,19 @@ from deedbook.operators.marts import counterparty_completeness
 from deedbook.plans.intake.uploads import staging_changes
 from deedbook.plans.intake.validation import check_batches, choose_batches, refusals, replace_findings
 from deedbook.session import DEFAULT_AS_OF, in_background
-from deedbook.sources.last_ids import greatest_ids, last_used_ids
+from deedbook.sources.last_ids import greatest_ids, last_id_mark, marked_last_ids
 from deedbook.sources.warehouse import Append, Change, Merge, Tables, Warehouse
 
 _IS_IMPORTED = "outcome = 'IMPORTED'"
 
 
 class _Import(NamedTuple):
-    """Batches with their counters and outcome, their checked rows, and the counterparties that they add."""
+    """Batches with their counters and outcome, their checked rows, and the counterparties and accounts they add."""
 
     batches: DataFrame
     checked: DataFrame
     records: DataFrame
+    last_account_id: int | None = None
 
 
 def import_batches(
@@ -102,7 +103,7 @@ def onboard_uploads(warehouse: Warehouse, uploads: DataFrame, as_of: datetime) -
 
 
 def _plan_import(tables: Tables, batches: DataFrame, dry_run: bool = False) -> _Import:
-    find_last_ids = greatest_ids if dry_run else last_used_ids
+    find_last_ids = greatest_ids if dry_run else marked_last_ids
     last_ids = in_background(tables.spark, lambda: find_last_ids(tables, *IMPORT_TARGETS))
     checked = materialize(check_batches(tables, batches))
     decided = importing.decide_imports(validation.roll_up_batches(batches, checked), checked)
@@ -111,7 +112,10 @@ def _plan_import(tables: Tables, batches: DataFrame, dry_run: bool = False) -> _
     )
     forms = validation.rows_of(decided.where(_IS_IMPORTED), _starting_at(tables["requisites_raw"], first_id))
     records = importing.new_counterparties(forms, last_ids.result(), ["load_batch_id", "raw_id"], row_count)
-    return _Import(decided, checked, records if dry_run else materialize(records))
+    if dry_run:
+        return _Import(decided, checked, records)
+    records, accounts = materialize_and_measure(records, "coalesce(sum(size(bank_accounts)), 0)")
+    return _Import(decided, checked, records, last_ids.result()["bank_accounts"] + accounts)
 
 
 def _dry_run(tables: Tables) -> DataFrame:
@@ -136,6 +140,8 @@ def _import_changes(warehouse: Warehouse, planned: _Import, as_of: datetime, *al
     return [
         Append("counterparties", planned.records),
         Append("counterparty_signatories", planned.records),
+        # Spark takes no maximum of a list from the footers, so the next import would scan all counterparties for it.
+        last_id_mark(warehouse, "bank_accounts", planned.last_account_id),
         Merge("raw_row_states", union_all([imported, validation.rows_of(refused, planned.checked)])),
         Merge("load_batches", batches),
         replace_findings(warehouse, planned.batches, planned.checked, as_of),

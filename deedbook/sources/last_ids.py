@@ -2,7 +2,7 @@
 
 Parquet footers hold the maximum of each column, and Spark can answer ``max`` from them alone. It cannot where a row
 group holds only nulls. So an optional foreign key is searched for values above what the other columns gave, which skips
-row groups by the same statistics. Streams go further and keep their last ids as marks.
+row groups by the same statistics. Streams and imports go further and keep last ids as marks.
 """
 
 from collections.abc import Iterable, Sequence
@@ -35,14 +35,14 @@ def last_used_ids(tables: Tables, *names: str) -> dict[str, int]:
     return _maxima(tables, names, [holder for name in names for holder in _holders(name)])
 
 
-def marked_last_ids(warehouse: Warehouse, *names: str) -> dict[str, int]:
+def marked_last_ids(tables: Tables, *names: str) -> dict[str, int]:
     """``last_used_ids``, read from a table's mark unless it or a table that points at it has changed since."""
     found = {}
     for name in names:
-        last_id, version = warehouse.marks.get(f"last_id:{name}", (None, -1))
-        if all(warehouse.changed_in(holder.table) <= version for holder in _holders(name)):
+        last_id, version = tables.marks.get(f"last_id:{name}", (None, -1))
+        if all(tables.changed_in(holder.table) <= version for holder in _holders(name)):
             found[name] = last_id
-    return found | last_used_ids(warehouse, *(name for name in names if name not in found))
+    return found | last_used_ids(tables, *(name for name in names if name not in found))
 
 
 def last_id_mark(warehouse: Warehouse, name: str, last_id: int) -> Mark:

@@ -7,10 +7,11 @@ import pytest
 
 from deedbook.model.tables import ForeignKey
 from deedbook.operators.number_book import with_series
+from deedbook.plans.intake.imports import import_batches
 from deedbook.session import TASK_ROWS_SETTING
 from deedbook.sources.keyed_tables import MAX_PUSHED_KEYS, KeyedTable
-from deedbook.sources.last_ids import footer_maxima, greatest_ids, last_used_ids
-from deedbook.sources.warehouse import Append, Tables, Warehouse
+from deedbook.sources.last_ids import footer_maxima, greatest_ids, last_used_ids, marked_last_ids
+from deedbook.sources.warehouse import Append, Tables, Warehouse, declared_schema
 from deedbook.streaming.intake import stream_validate_batches
 from deedbook.streaming.numbers import StoredBook, stream_number_contracts
 from deedbook.streaming.requests import stream_status_requests
@@ -141,6 +142,24 @@ def test_greatest_ids_come_from_the_footers(spark, tmp_path):
     assert list(last_used_ids(warehouse, *names).values()) == [9, 50, 1, 0, 0]
 
 
+def test_imports_remember_the_last_account_until_another_job_changes_the_counterparties(spark, tmp_path):
+    raw = [rows.raw(n, n, rows.company_form(10 + n) | rows.bank_slot(2)) for n in (1, 2, 3)]
+    office = rows.small_office(load_batches=map(rows.batch, [1, 2, 3]), requisites_raw=raw)
+    folder, output = write_export(tmp_path / "in", **office), str(tmp_path / "out")
+
+    class NeverScanned(Tables):
+        __getitem__ = None
+
+    for batch, last_id in [(1, 3), (2, 5)]:
+        import_batches(spark, folder, output, batch_ids=[batch])
+        assert marked_last_ids(NeverScanned(spark, output), "bank_accounts") == {"bank_accounts": last_id}
+    firm = rows.counterparty(50, bank_accounts=[rows.account(70)])
+    entered = spark.createDataFrame([firm], declared_schema("counterparties"))
+    Warehouse(spark, folder, output).commit(Append("counterparties", entered))
+    import_batches(spark, folder, output)
+    assert sorted(column_of(Tables(spark, output)["bank_accounts"], "bank_account_id")) == [1, 2, 3, 4, 5, 70, 71, 72]
+
+
 def test_files_without_statistics_are_searched(spark, tmp_path):
     path = f"{write_export(tmp_path, app_users=[rows.user(5), rows.user(8)])}/app_users.parquet"
     pq.write_table(pq.read_table(path), path, write_statistics=False)
