@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from deedbook.operators.groups import skew_join
 from deedbook.operators.sequences import number_rows
+from deedbook.operators.validation import roll_up_batches
 from deedbook.plans.analytics.history import action_backlog
 from deedbook.plans.documents import drafting, files, requests
 from deedbook.plans.intake import uploads, validation
@@ -39,6 +40,17 @@ def test_validation_shuffles_rule_hits_and_not_forms(unbroadcast, sample, capsys
     assert "rule_hits" in shuffled and "email_address" not in shuffled
 
 
+def test_validation_collects_no_keys_of_whole_tables_however_small_their_files(spark, sample, tmp_path):
+    for _ in range(2):
+        validation.validate_batches(spark, sample.folder, str(tmp_path))
+    validated, tables = Tables(spark, str(tmp_path)), Tables(spark, sample.folder)
+    for table in ("load_batches", "raw_row_states", "validation_findings"):
+        assert "Broadcast" not in plan_of(validated[table])
+    plan = plan_of(roll_up_batches(tables["load_batches"], validation.check_batches(tables, tables["load_batches"])))
+    # Only the tax numbers that repeat within a batch, which are few, may be broadcast.
+    assert all("load_batch_id" in join and "inn" in join for join in re.findall("BroadcastHashJoin.*", plan))
+
+
 def test_recent_batches_push_their_ids_into_every_scan_of_the_raw_rows(unbroadcast, sample):
     scans = re.findall(r"FileScan.*requisites_raw.*", plan_of(validation.recent_batches(unbroadcast, sample.folder)))
     assert scans and all("In(load_batch_id" in scan for scan in scans)
