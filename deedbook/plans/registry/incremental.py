@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedbook.functions.sql import exprs
+from deedbook.functions.sql import exprs, timestamp
 from deedbook.model.tables import id_column
 from deedbook.operators import marts
 from deedbook.operators.groups import in_range_of, skew_join
@@ -49,7 +49,8 @@ def merge_increments(warehouse: Warehouse, tables: Mapping[str, DataFrame], as_o
     Older log rows are not read: the filter on the id reaches the Parquet scan, and the stored row remembers the
     time and id of what it shows, so a back-dated row in the increment is seen to be older. Only a document that
     enters the registry has its older rows looked up. Documents and their parties carry no mark, so they are compared
-    with the stored rows in one join of ids and checksums. Whole rows are fetched only where something changed.
+    with the stored rows in one join of ids and checksums. Whole rows are made only where something changed,
+    and the wide details of the parties join them last, so even a large increment shuffles no whole registry row.
     """
     marks = warehouse.marks[REGISTRY]
     increments = {log: tables[log].where(f"{id_column(log)} > {marks[log]}") for log in _LOGS}
@@ -65,17 +66,22 @@ def merge_increments(warehouse: Warehouse, tables: Mapping[str, DataFrame], as_o
     heads = warehouse[REGISTRY].drop(*newest, *marts.REGISTRY_FLAGS, "mart_updated_at")
     touched, count = materialize_and_measure(_touched(marts.documents_with_parties(tables), heads, counts), "count(*)")
 
-    inputs = {"contract_documents": _only(tables["contract_documents"], touched)}
-    for log, increment in increments.items():
+    registry, is_near = warehouse[REGISTRY], in_range_of(touched, "document_id")
+    # Each side has one row per document, so these joins have no hot key and can share one partitioning.
+    stored = registry.where(is_near).join(touched, "document_id", "left_semi")
+    states = tables["contract_documents"].where(is_near).join(touched, "document_id")
+    states = states.join(stored.select("document_id", F.struct(*newest).alias("stored")), "document_id", "left")
+    for log, (part, _) in _LOGS.items():
         older = tables[log].where(f"{id_column(log)} <= {marks[log]}")
-        inputs[log] = increment.unionByName(_only(older, touched.where("NOT was_listed")))
-    fresh = marts.evaluate(marts.TRACED_REGISTRY, ChainMap(inputs, tables), as_of)
-    stored = _only(warehouse[REGISTRY], touched).selectExpr("document_id", "struct(*) AS stored")
-    merged = fresh.join(touched, "document_id").join(stored, "document_id", "left").withColumns(newest)
-    merged = merged.withColumns({flag: F.expr(condition) for flag, condition in marts.REGISTRY_FLAGS.items()})
+        unmerged = increments[log].unionByName(_only(older, touched.where("NOT was_listed")))
+        states = states.join(marts.evaluate(part, ChainMap({log: unmerged}, tables)), "document_id", "left")
+    merged = marts.documents_with_parties(ChainMap({"contract_documents": states.withColumns(newest)}, tables))
+    derived = marts.REGISTRY_FLAGS | {"mart_updated_at": timestamp(as_of)}
     merged = materialize(
-        merged.selectExpr(
-            "* EXCEPT (stored)",
+        merged.withColumns({column: F.expr(value) for column, value in derived.items()}).selectExpr(
+            *registry.columns,
+            "new_events",
+            "new_attempts",
             "stored.current_status_code AS previous_status_code",
             "stored.generation_status_code AS previous_generation_status_code",
         )
@@ -83,7 +89,7 @@ def merge_increments(warehouse: Warehouse, tables: Mapping[str, DataFrame], as_o
     reached = {log: max(marks[log], greatest) for log, greatest in _high_water_marks(increments).items()}
     if count or reached != marks:
         gone = touched.where("NOT is_listed")
-        warehouse.commit(Merge(REGISTRY, merged.select(fresh.columns), removed=gone), marks={REGISTRY: reached})
+        warehouse.commit(Merge(REGISTRY, merged.select(registry.columns), removed=gone), marks={REGISTRY: reached})
     return merged.where("new_events IS NOT NULL").selectExpr(
         "document_id",
         "new_events",

@@ -23,7 +23,7 @@ from deedbook.plans.documents.lifecycle import create_documents
 from deedbook.plans.documents.requests import apply_requests
 from deedbook.plans.intake.imports import onboard_uploads
 from deedbook.plans.intake.validation import classify_staged_rows, export_findings_report, validate_batches
-from deedbook.plans.registry import exports
+from deedbook.plans.registry import exports, incremental
 from deedbook.plans.registry.incremental import REGISTRY, refresh_registry
 from deedbook.session import in_background
 from deedbook.sources import folders, warehouse
@@ -302,6 +302,24 @@ def test_a_refresh_fetches_and_writes_only_the_rows_that_differ(spark, tmp_path)
     assert_same_rows(registry, stated(tmp_path / "after", "mart_contract_status"))
 
 
+def test_a_refresh_shuffles_no_details_of_the_parties_per_document(spark, tmp_path, monkeypatch, capsys):
+    session, output = spark.newSession(), str(tmp_path / "out")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def explained(merged):
+        if merged.sparkSession is session:
+            merged.explain("formatted")
+        return materialize(merged)
+
+    monkeypatch.setattr(incremental, "materialize", explained)
+    for name, history in {"before": [], "after": [rows.event(1, 1, "SENT")]}.items():
+        office = rows.small_office(contract_documents=[rows.document(1)], document_status_history=history)
+        assert refresh_registry(session, write_export(tmp_path / name, **office), output).count() == len(history)
+    shuffles = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    of_parties = [columns for columns in shuffles if "counterparty_full_name" in columns]
+    assert of_parties and not any("document_id" in columns for columns in of_parties)
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "csv", "json"])
 def test_an_exported_report_reads_back_unchanged_and_in_order(spark, tmp_path, file_format):
     names = [None, "", ' "А", Б\\ ', "две\nстроки"]
