@@ -5,6 +5,9 @@ rows of that page in which the trigram occurs. So no posting list is ever gather
 lists are intersected by bitwise operations. Every character starts a trigram, which makes a word of one or two letters
 a prefix of those that it can occur in.
 
+Postings are many times larger than their text, so they are never shuffled. The pages are dealt into *segments* of
+bounded size instead, and one task makes and sorts the postings of each. A search looks its trigrams up in each segment.
+
 A changed row is followed by further postings that flip its bit for the trigrams that it has gained or lost.
 """
 
@@ -22,6 +25,8 @@ from deedbook.operators.lineage import materialize_and_measure
 MAX_PUSHED_PAGES = 128
 # Further trigrams of a long text would enlarge the plan and hardly narrow the rows.
 _TRIGRAMS_PER_TEXT = 32
+# So many registry rows have about a million postings, which a task groups and sorts in memory.
+SEGMENT_ROWS = 50_000
 
 
 def with_page(rows: DataFrame) -> DataFrame:
@@ -30,12 +35,12 @@ def with_page(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", f"shiftright(bigint({key}), 6) AS page", f"shiftleft(1L, int({key} & 63)) AS bit")
 
 
-def postings_of(paged: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The ``trigram``, ``page`` and ``bits`` of the case-folded text in the columns."""
-    text = fold_case(F.concat_ws(" ", *columns, F.lit(" ")))
-    trigrams = F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=([^ ]..)).")))
-    occurrences = paged.select("page", "bit", F.explode(trigrams).alias("trigram"))
-    return occurrences.groupBy("trigram", "page").agg(F.bit_or("bit").alias("bits"))
+def postings_of(paged: DataFrame, columns: Sequence[str], count: int | None = None) -> DataFrame:
+    """The ``trigram``, ``page`` and ``bits`` of the case-folded text in the columns, in sorted segments.
+
+    ``count`` is an upper bound on the number of rows, if one is known.
+    """
+    return _segments(paged, columns, "bit_or(bit)", paged.count() if count is None else count)
 
 
 def net_postings(postings: DataFrame) -> DataFrame:
@@ -59,6 +64,15 @@ def possible_hits(paged: DataFrame, postings: DataFrame, texts: Sequence[str]) -
     return paged.join(pages, "page").where("bits & bit <> 0").drop("page", "bit", "bits")
 
 
+def _segments(paged: DataFrame, columns: Sequence[str], bits: str, count: int) -> DataFrame:
+    """Postings with the SQL aggregate ``bits`` over the rows of a page that have a trigram, one partition a segment."""
+    text = fold_case(F.concat_ws(" ", *columns, F.lit(" ")))
+    trigrams = F.regexp_extract_all(text, F.lit("(?s)(?=([^ ]..))."))
+    occurrences = paged.repartition(count // SEGMENT_ROWS + 1, "page").withColumn("trigram", F.explode(trigrams))
+    postings = occurrences.groupBy("trigram", "page").agg(F.expr(bits).alias("bits"))
+    return postings.where("bits <> 0").sortWithinPartitions("trigram", "page")
+
+
 def _prefixes(rows: DataFrame, text: str) -> list[str]:
     """The trigrams of the text's words, and the words that are shorter, folded by the same rules as the rows."""
     (folded,) = rows.sparkSession.sql("VALUES (0)").select(fold_case(F.lit(text))).first()

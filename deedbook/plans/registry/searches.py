@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from deedbook.functions.sql import exprs
-from deedbook.operators import marts, trigrams
+from deedbook.operators import marts
 from deedbook.operators.lineage import union_all
 from deedbook.operators.search import ranked_search
 from deedbook.operators.sequences import descending, nulls_last
@@ -97,7 +97,7 @@ def index_searches(spark: SparkSession, folder: str, output: str | None = None)
         "count(*) AS posting_count",
         "coalesce(sum(bit_count(bits)), 0) AS occurrence_count",
     )
-    totals = {name: trigrams.net_postings(warehouse[f"{name}_postings"]).agg(*sizes) for name in _SEARCHES}
+    totals = {name: _index(warehouse, name).postings().agg(*sizes) for name in _SEARCHES}
     return union_all(total.selectExpr(f"'{name}' AS search_name", "*") for name, total in totals.items())
 
 

@@ -48,6 +48,11 @@ class SearchIndex:
             return self._build()
         return self._refresh(outdated, count)
 
+    def postings(self) -> DataFrame:
+        """The stored postings, one per trigram and page. Only a refreshed index has flips to set against them."""
+        postings = self._tables[self._postings]
+        return trigrams.net_postings(postings) if self._stored["refreshed"] else postings
+
     @property
     def _is_current(self) -> bool:
         return bool(self._stored) and self._stored["layouts"] == self._layouts
@@ -71,12 +76,10 @@ class SearchIndex:
 
     def _build(self) -> list[Change]:
         paged = trigrams.with_page(marts.evaluate(self._definition, self._tables))
-        # With the rows of a page in one file, their trigrams are merged before the shuffle.
-        paged, count = materialize_and_measure(paged.repartition("page").sortWithinPartitions("page"), "count(*)")
-        postings = trigrams.postings_of(paged, self._searched(paged))
+        paged, count = materialize_and_measure(paged, "count(*)")
         return [
             Replace(self._rows, paged.orderBy("page")),
-            Replace(self._postings, postings.orderBy("trigram", "page")),
+            Replace(self._postings, trigrams.postings_of(paged, self._searched(paged), count)),
             Mark(self._mark, {"layouts": self._layouts, "built": count, "refreshed": 0}),
         ]
 

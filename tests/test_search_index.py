@@ -1,6 +1,7 @@
 """A search through the trigram index finds what a full scan finds, and reads little."""
 
 import random
+import re
 
 import pytest
 
@@ -13,7 +14,7 @@ from deedbook.sources.search_indexes import SearchIndex
 from deedbook.sources.warehouse import APPEND_FOLDING, Append, Merge, Tables, Warehouse, declared_schema
 from tests.support import rows
 from tests.support.exports import assert_same_rows, column_of, rows_of, stated, write_export, write_table
-from tests.support.scans import rows_scanned
+from tests.support.scans import plan_of, rows_scanned
 
 pytestmark = pytest.mark.scenario
 
@@ -148,3 +149,16 @@ def test_written_rows_are_found_through_folding_but_not_through_rewriting(spark,
     assert written_since(warehouse, log, "document_id", layouts[log]) is None
     assert written_since(warehouse, "contract_links", "contract_id", layouts["contract_links"]) is None
     assert written_since(warehouse, "counterparties", "counterparty_id", layouts["counterparties"]).isEmpty()
+
+
+def test_postings_are_made_in_segments_and_counted_without_being_shuffled(spark, tmp_path):
+    count = 64 * 1000
+    paged = trigrams.with_page(spark.range(count).selectExpr("id", "'аааа' AS text"))
+    postings = trigrams.postings_of(paged, ["text"])
+    assert "partitioning(trigram" not in plan_of(postings) and postings.rdd.getNumPartitions() > 1
+    assert sorted(map(tuple, postings.collect())) == [
+        (trigram, page, -1) for trigram in ("а  ", "аа ", "ааа") for page in range(count // 64)
+    ]
+    folder = write_export(tmp_path / "in", **rows.small_office(contract_documents=[rows.document(1)]))
+    sizes = searches.index_searches(spark, folder, str(tmp_path / "out"))
+    assert not re.search(r"partitioning\(trigram#\d+, page", plan_of(sizes))
