@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.functions.text import fold_case
-from deedbook.operators.lineage import materialize_and_measure
+from deedbook.operators.lineage import materialize_and_measure, union_all
 
 # Up to so many pages are named in the scan of the rows, which then skips all others.
 MAX_PUSHED_PAGES = 128
@@ -43,6 +43,12 @@ def postings_of(paged: DataFrame, columns: Sequence[str], count: int | None = No
     return _segments(paged, columns, "bit_or(bit)", paged.count() if count is None else count)
 
 
+def flips_between(before: DataFrame, after: DataFrame, columns: Sequence[str], count: int) -> DataFrame:
+    """The bits in which the postings of two versions of at most ``count`` rows differ, in sorted segments."""
+    versions = union_all([before.selectExpr("*", "false AS _is_new"), after.selectExpr("*", "true AS _is_new")])
+    return _segments(versions, columns, "bit_or(IF(_is_new, 0, bit)) ^ bit_or(IF(_is_new, bit, 0))", 2 * count)
+
+
 def net_postings(postings: DataFrame) -> DataFrame:
     """One posting per trigram and page that has any bit left after all flips."""
     return postings.groupBy("trigram", "page").agg(F.bit_xor("bits").alias("bits")).where("bits <> 0")

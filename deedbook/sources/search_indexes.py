@@ -87,10 +87,8 @@ class SearchIndex:
         places = trigrams.with_page(outdated)
         before = self._tables[self._rows].where(in_range_of(places, "page")).join(places, ["page", "bit"], "left_semi")
         after = materialize(trigrams.with_page(evaluate_for(self._definition, self._tables, outdated)))
-        old, new = (trigrams.postings_of(rows, self._searched(after)) for rows in (before, after))
-        flips = trigrams.net_postings(old.union(new))
         return [
             Merge(self._rows, after.orderBy("page"), removed=places),
-            Append(self._postings, flips.orderBy("trigram", "page")),
+            Append(self._postings, trigrams.flips_between(before, after, self._searched(after), count)),
             Mark(self._mark, self._stored | {"layouts": self._layouts, "refreshed": self._stored["refreshed"] + count}),
         ]

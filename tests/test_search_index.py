@@ -162,3 +162,18 @@ def test_postings_are_made_in_segments_and_counted_without_being_shuffled(spark,
     folder = write_export(tmp_path / "in", **rows.small_office(contract_documents=[rows.document(1)]))
     sizes = searches.index_searches(spark, folder, str(tmp_path / "out"))
     assert not re.search(r"partitioning\(trigram#\d+, page", plan_of(sizes))
+
+
+def test_a_refresh_finds_its_flips_without_shuffling_postings(spark, tmp_path):
+    office = rows.small_office(contract_documents=[rows.document(n, "аб") for n in range(10)])
+    warehouse = Warehouse(spark, write_export(tmp_path / "in", **office), str(tmp_path / "out"))
+    definition = "SELECT document_id, document_number FROM $contract_documents"
+
+    def changes():
+        return SearchIndex(warehouse, "search_documents", definition, lambda _: ["document_number"]).changes()
+
+    warehouse.commit(*changes())
+    warehouse.commit(Merge(*table_of(spark, "contract_documents", rows.document(3, "вб"))))
+    (flips,) = (change.rows for change in changes() if isinstance(change, Append))
+    assert "partitioning(trigram" not in plan_of(flips)
+    assert sorted(map(tuple, flips.collect())) == [("аб ", 0, 1 << 3), ("вб ", 0, 1 << 3)]
