@@ -6,10 +6,12 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from deedbook.sources import workbooks
+from deedbook.sources.office import open_package, stream_xml
 from deedbook.sources.warehouse import Tables
 from tests.support import rows
 from tests.support.exports import by, write_export
-from tests.support.office import xlsx
+from tests.support.memory import peak_bytes
+from tests.support.office import package, xlsx
 
 
 def uploads_with(spark, folder, contents):
@@ -41,3 +43,16 @@ def test_files_of_any_length_are_put_together_across_batches(spark, tmp_path):
     unreadable = [None, b"", files[2][:-100]]
     sheets = by(workbooks.read_sheets(uploads_with(session, tmp_path, unreadable + files)), "upload_id", "sheets")
     assert [sheets[number] and sheets[number][0]["cells"][0]["value"] for number in range(6)] == [None] * 3 + values
+
+
+def read_numbered_rows(content, count):
+    for number, row in zip(range(count), stream_xml(open_package(content), "part", "row"), strict=True):
+        assert row.findtext("c") == str(number)
+
+
+def test_a_worker_holds_no_more_for_a_longer_sheet():
+    def peak(count):
+        numbered = "".join(f"<row><c>{number}</c></row>" for number in range(count))
+        return peak_bytes(read_numbered_rows, package({"part": f"<sheet><rows>{numbered}</rows></sheet>"}), count)
+
+    assert max(peak(100), peak(100_000)) < 1.5 * peak(10_000)
