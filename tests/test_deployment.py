@@ -1,6 +1,7 @@
 """The marts that SQL users see: fast on the deployed state, or live on every commit."""
 
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -77,6 +78,32 @@ def test_live_marts_show_every_commit_and_nothing_unfinished(spark, tmp_path):
     assert rows_scanned(reader.table("live_mart.contract_status"), "contract_documents") == 4
 
 
+def test_live_marts_read_a_whole_log_only_once_its_deployed_rows_have_changed(spark, tmp_path):
+    def events(*entries):
+        columns = "status_history_id long, document_id long, status_code string, status_date timestamp_ntz"
+        return spark.createDataFrame([(key, 1, code, datetime(2025, 7, day)) for key, code, day in entries], columns)
+
+    def commit(change):
+        Warehouse(spark, folder, output).commit(change)
+
+    def registry():
+        return spark.table("indexed_mart.contract_status").select("current_status_code")
+
+    folder = write_export(tmp_path / "in", **rows.small_office(contract_documents=DOCUMENTS[:1]))
+    output, history = str(tmp_path / "out"), "document_status_history"
+    commit(Append(history, events(*((day, "SENT", day) for day in range(1, 20)), (20, "SIGNED", 20))))
+    deploy_warehouse(spark, folder, output, "indexed_", live=True)
+
+    commit(Append(history, events((21, "DELIVERED", 5))))
+    assert (rows_scanned(read := registry(), history), read.collect()) == (1, [("SIGNED",)])
+    commit(Merge(history, events(), removed=events((20, "SIGNED", 20))))
+    assert registry().collect() == [("SENT",)]
+    Warehouse(spark, folder, output).compact(history)
+    assert registry().collect() == [("SENT",)]
+    deploy_warehouse(spark, folder, output, "indexed_", live=True)
+    assert (rows_scanned(read := registry(), history), read.collect()) == (0, [("SENT",)])
+
+
 def test_live_marts_may_be_deployed_before_there_is_any_document(spark, tmp_path):
     folder = write_export(tmp_path / "in", **rows.small_office(document_requests=rows.in_sequence(rows.create())))
     deploy_warehouse(spark, folder, str(tmp_path / "out"), "new_", live=True)

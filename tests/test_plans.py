@@ -12,7 +12,11 @@ from deedbook.plans.analytics.history import action_backlog
 from deedbook.plans.documents import drafting, files, requests
 from deedbook.plans.intake import uploads, validation
 from deedbook.plans.registry import marts
-from deedbook.sources.warehouse import Tables
+from deedbook.session import DEFAULT_AS_OF
+from deedbook.sources.warehouse import Tables, Warehouse
+from tests.support import rows
+from tests.support.exports import write_export
+from tests.support.scans import intermediate_tables
 
 
 def plan_of(rows):
@@ -97,6 +101,21 @@ def test_cuts_are_a_constant_of_the_plan(strained):
     assert "json" not in plan_of(number_rows(strained.range(500), "place", ["id"])).lower()
 
 
+def test_blocks_are_counted_without_sorting_their_rows(strained):
+    plan = plan_of(number_rows(strained.range(500), "place", ["id"]))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_log_ids_are_counted_once_and_without_the_names_of_the_parties(spark, tmp_path):
+    asked = rows.in_sequence(rows.create(), rows.change("АБВ-250602-1", "SENT"), rows.register("АБВ-250602-1"))
+    folder = write_export(tmp_path / "in", **rows.small_office(document_requests=asked))
+    warehouse = Warehouse(spark, folder, str(tmp_path / "out"))
+    with intermediate_tables(spark) as written:
+        requests.apply_requests(warehouse, warehouse["document_requests"], DEFAULT_AS_OF)
+    (numbered,) = [table for table in written if "status_history_id" in table.columns]
+    assert numbered.rows == 3 and "counterparty_full_name" not in numbered.columns
+
+
 def test_a_hot_key_is_split_although_the_other_side_was_just_grouped(unbroadcast):
     session = unbroadcast.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
